@@ -7,31 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeintake.functions.text import matches
-from lakeintake.functions.times import parse_date
 
 NUMERIC_TYPES = ("INTEGER", "DECIMAL")
 NUMBER = "decimal(20,2)"
 
 _SPARK_TYPES = {"INTEGER": "bigint", "DECIMAL": NUMBER, "DATE": "date", "BOOLEAN": "boolean"}
-_INTEGER_PATTERN = "-?[0-9]{1,18}"
-_DECIMAL_PATTERN = r"-?[0-9]{1,18}(?:\.[0-9]{1,2})?"
+
+_DAY_OF_ANY_YEAR = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+
+# The text that each type accepts. A type that is not listed accepts any.
+VALUE_PATTERNS = {
+    "INTEGER": "-?[0-9]{1,18}+",
+    "DECIMAL": r"-?[0-9]{1,18}+(?:\.[0-9]{1,2})?",
+    "DATE": f"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)",
+    "BOOLEAN": "true|false",
+}
 
 
 def fits(value: Column, data_type: Column) -> Column:
     """Whether ``value`` is legal for ``data_type``. Null fits every type; anything fits an unknown one."""
-    return (
-        F.when(value.isNull(), True)
-        .when(data_type == "INTEGER", matches(value, _INTEGER_PATTERN))
-        .when(data_type == "DECIMAL", matches(value, _DECIMAL_PATTERN))
-        .when(data_type == "DATE", parse_date(value).isNotNull())
-        .when(data_type == "BOOLEAN", value.isin("true", "false"))
-        .otherwise(True)
-    )
+    verdict = F.when(value.isNull(), True)
+    for name, pattern in VALUE_PATTERNS.items():
+        verdict = verdict.when(data_type == name, matches(value, pattern))
+    return verdict.otherwise(True)
 
 
-def as_number(value: Column, data_type: Column) -> Column:
+def as_number(value: Column, data_type: Column, number_type: str = NUMBER) -> Column:
     """The number that ``value`` spells if its type is numeric and it fits, else null."""
-    return F.when(data_type.isin(*NUMERIC_TYPES) & fits(value, data_type), value.try_cast(NUMBER))
+    is_integer, is_decimal = ((data_type == name) & matches(value, VALUE_PATTERNS[name]) for name in NUMERIC_TYPES)
+    return F.when(is_integer | is_decimal, value.try_cast(number_type))
 
 
 def typed(value: Column, data_type: str | None) -> Column:

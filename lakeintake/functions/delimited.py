@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeintake.functions.datatypes import VALUE_PATTERNS
 from lakeintake.functions.text import (
     BYTE_ORDER_MARK,
     CONTROL_Z,
@@ -48,8 +49,11 @@ class TextFormat:
     file_suffix: str = ".csv"
 
     def __post_init__(self) -> None:
-        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
-            raise ValueError("The delimiter and the quote must be two different single characters")
+        marks = {self.delimiter, self.quote}
+        if len(marks) != 2 or any(len(mark) != 1 or mark.isalnum() or mark in "-." for mark in marks):
+            raise ValueError(
+                "The delimiter and the quote must be two different characters that no number or word holds"
+            )
 
     @property
     def max_fields(self) -> int:
@@ -76,20 +80,19 @@ class TextFormat:
             proper &= line.endswith(self.delimiter)
         return ~self.is_oversized(line) & proper
 
-    def fields(self, line: Column) -> Column:
-        """The fields of a well-formed ``line``, unquoted but not trimmed."""
-        quote, delimiter = self.quote, regex_literal(self.delimiter)
+    def cut(self, line: Column) -> Column:
+        """The fields of a well-formed ``line`` as they are written, quotes included."""
+        return self._without_trailing(F.when(line.contains(self.quote), self._scan(line)).otherwise(self._split(line)))
 
-        def unquoted(field: Column) -> Column:
-            inner = F.substr(field, F.lit(2), F.length(field) - 2)
-            return F.when(field.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
+    def unquoted(self, field: Column) -> Column:
+        """One field of ``cut`` without its enclosing quotes and with inner ones single."""
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit(self.quote * 2), F.lit(self.quote))
+        return F.when(field.startswith(self.quote), inner).otherwise(field)
 
-        terminated = F.concat(line, F.lit(self.delimiter))
-        cut = F.regexp_extract_all(terminated, F.lit(f"({self._field_pattern}){delimiter}"), 1)
-        # The JVM splits on one plain or backslash-escaped character without compiling a pattern.
-        separator = self.delimiter if self.delimiter.isalnum() else "\\" + self.delimiter
-        fields = F.when(line.contains(quote), F.transform(cut, unquoted)).otherwise(F.split(line, separator))
-        return F.slice(fields, 1, F.size(fields) - 1) if self.trailing_delimiter else fields
+    def fields(self, line: Column) -> Column:
+        """The fields of a well-formed ``line``, unquoted but not trimmed."""
+        unquoted = F.transform(self._scan(line), lambda field: self.unquoted(field))
+        return self._without_trailing(F.when(line.contains(self.quote), unquoted).otherwise(self._split(line)))
 
     def values(self, line: Column) -> Column:
         """The cleaned values of ``line``, or null if it is not well formed."""
@@ -99,6 +102,27 @@ class TextFormat:
         """The names in a header line, which may start with a byte-order mark."""
         return self.values(without_prefix(line, BYTE_ORDER_MARK))
 
+    def good_record_pattern(self, data_types: Column) -> Column:
+        """A pattern for the lines that have exactly one field for each of ``data_types``, with a value that fits it."""
+        quote, delimiter = regex_literal(self.quote), regex_literal(self.delimiter)
+        padding = "" if " " in (self.delimiter, self.quote) else " *+"
+        padded = [f"{padding}(?:{value}|){padding}" for value in VALUE_PATTERNS.values()]
+        typed_fields = F.map_from_arrays(F.lit(list(VALUE_PATTERNS)), F.lit([f"{quote}{v}{quote}|{v}" for v in padded]))
+        fields = F.transform(data_types, lambda name: F.coalesce(typed_fields[name], F.lit(self._field_pattern)))
+        ending = delimiter if self.trailing_delimiter else ""
+        return F.concat(F.lit(r"\A(?>"), F.array_join(fields, f"){delimiter}(?>"), F.lit(rf"){ending}\z"))
+
+    def _split(self, line: Column) -> Column:
+        # The JVM splits on one backslash-escaped character without compiling a pattern.
+        return F.split(line, "\\" + self.delimiter)
+
+    def _scan(self, line: Column) -> Column:
+        field_and_delimiter = f"({self._field_pattern}){regex_literal(self.delimiter)}"
+        return F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), F.lit(field_and_delimiter), 1)
+
+    def _without_trailing(self, fields: Column) -> Column:
+        return F.slice(fields, 1, F.size(fields) - 1) if self.trailing_delimiter else fields
+
     @property
     def _field_pattern(self) -> str:
         quote, delimiter = regex_literal(self.quote), regex_literal(self.delimiter)

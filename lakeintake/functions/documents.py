@@ -22,6 +22,7 @@ _ACCEPTED_KINDS = {
     "double": "BIGINT|DECIMAL|DOUBLE",
     "boolean": "BOOLEAN",
 }
+_FLAW = "_unreadable"
 
 
 def is_json_object(text: Column) -> Column:
@@ -32,7 +33,12 @@ def is_json_object(text: Column) -> Column:
 
     # Text that closes the enclosing array by itself has the same length under both endings.
     stands_alone = (elements("]") == 1) & (~text.contains("]") | (elements(",0]") == 2))
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*+\{") & stands_alone, F.lit(False))
+    # That check lets single quotes and raw control characters pass, so text with any is parsed once more.
+    strictly_read = F.from_json(
+        text, f"{_FLAW} string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FLAW}
+    )
+    is_standard = ~text.rlike(r"['\x00-\x1F]") | strictly_read[_FLAW].isNull()
+    return F.coalesce(text.rlike(r"\A[ \t\r\n]*+\{") & stands_alone & is_standard, F.lit(False))
 
 
 def parse_object(text: Column, schema: str) -> Column:

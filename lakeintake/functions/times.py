@@ -16,8 +16,7 @@ from lakeintake.functions.text import matches
 
 UTC = "UTC"
 EPOCH = datetime(1970, 1, 1)
-DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_PATTERN = f"{DATE_PATTERN} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def naive_utc(moment: datetime) -> datetime:
@@ -41,11 +40,6 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat(' ')}'")
 
 
-def parse_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` date from year 1, else null."""
-    return F.when(matches(text, DATE_PATTERN), text.try_cast("date"))
-
-
 def parse_compact_date(text: Column) -> Column:
     """A real ``yyyyMMdd`` date from year 1, else null."""
     return key_to_time(F.concat(text, F.lit("000000"))).cast("date")

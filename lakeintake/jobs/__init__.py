@@ -8,12 +8,26 @@ Further parameters have defaults and can be set from the command line. A job tha
 
 from __future__ import annotations
 
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
+from lakeintake.jobs import catalog, dock, ledger, lineage, loads, logs, metadata
+
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
+def all_jobs() -> dict[str, Callable]:
+    """Every job of this package, by name."""
+    return {
+        name: job
+        for module in (loads, dock, catalog, metadata, lineage, ledger, logs)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def expected_sql(name: str, folder: Path = SQL_FOLDER) -> str:
     """The statement in ``<name>.sql``, with each ``-- include: part`` line replaced by that shared part."""
 

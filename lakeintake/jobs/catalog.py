@@ -50,7 +50,14 @@ def entity_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the registered entities with the newest scan of their database."""
-    return discovery.differences(Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "discovered_schemas"))
+    return discovery.differences(
+        Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "discovered_schemas")
+    )
+
+
+def catalog_dangling_nids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sources, entities and fields that catalog rows point to but that do not exist."""
+    return catalog.dangling_nids(Catalog.from_folder(spark, data_dir))
 
 
 def register_discovered_schemas(
@@ -62,7 +69,9 @@ def register_discovered_schemas(
 ) -> DataFrame:
     """Register newly scanned database schemas as sources, and list the fields that the catalog gained."""
     lake = Lake.open(spark, out_dir, data_dir)
-    added = catalog_updates.register_schemas(lake, read_table(spark, data_dir, "discovered_schemas"), placement, exclude)
+    added = catalog_updates.register_schemas(
+        lake, read_table(spark, data_dir, "discovered_schemas"), placement, exclude
+    )
     stored = lake.catalog()
     fields = stored.fields.selectExpr("entity_nid AS nid", "field_position", "sname AS field_name", "data_type")
     return (
@@ -84,7 +93,9 @@ def detect_new_tables(
     """Add the tables that have appeared in the databases of the named sources, or of all, to the catalog."""
     lake = Lake.open(spark, out_dir, data_dir)
     chosen = catalog.named(lake.catalog().sources, sources)
-    return catalog_updates.register_new_tables(lake, read_table(spark, data_dir, "discovered_schemas"), chosen, placement)
+    return catalog_updates.register_new_tables(
+        lake, read_table(spark, data_dir, "discovered_schemas"), chosen, placement
+    )
 
 
 def apply_ingest_connection(
@@ -115,7 +126,9 @@ def apply_import_options(
     return applied.drop("action")
 
 
-def rename_sources(spark: SparkSession, data_dir: str, substring: str = "TMP_", out_dir: str | None = None) -> DataFrame:
+def rename_sources(
+    spark: SparkSession, data_dir: str, substring: str = "TMP_", out_dir: str | None = None
+) -> DataFrame:
     """Remove a substring from the names of external sources, refusing renames that would collide."""
     return catalog_updates.rename_sources(Lake.open(spark, out_dir, data_dir), substring)
 

@@ -11,7 +11,7 @@ from lakeintake.plans import summaries
 from lakeintake.runtime import store, work_folder
 from lakeintake.schemas import LINE
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.tables import read_table
+from lakeintake.sources.tables import Catalog, read_table
 
 POSTING_FIELDS = (
     FixedField("account_code", 10),
@@ -34,11 +34,14 @@ def clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that break their entity's type, length and character rules."""
-    return records.rule_violations(_values(spark, data_dir), read_table(spark, data_dir, "cat_properties"))
+    catalog = Catalog.from_folder(spark, data_dir)
+    return records.rule_violations(_lines(spark, data_dir), catalog.fields, catalog.properties)
 
 
 def fixed_length_scan(
-    spark: SparkSession, data_dir: str, record_bytes: int = 40, fields: tuple[FixedField, ...] = POSTING_FIELDS, suffix: str = ".dat"
+    spark: SparkSession, data_dir: str, record_bytes: int = 40, fields: tuple[
+        FixedField, ...
+    ] = POSTING_FIELDS, suffix: str = ".dat"
 ) -> DataFrame:
     """Cut blocks of fixed-size records into typed fields by byte widths."""
     blocks = _lines(spark, data_dir).where(F.col("file_name").endswith(suffix))
@@ -63,6 +66,11 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.reconcile(_lines(spark, data_dir), read_table(spark, data_dir, "cat_properties"))
 
 
+def reconcile_trailers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each file's record count with the count in its own trailer, which shows files that were cut off."""
+    return manifests.reconcile_trailers(_lines(spark, data_dir))
+
+
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the files whose header differs from their entity's fields, and list added and dropped columns."""
     return drift.detect(_lines(spark, data_dir), read_table(spark, data_dir, "cat_fields"))
@@ -95,7 +103,9 @@ def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quantiles(_values(spark, data_dir))
 
 
-def profile_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+def profile_sample(
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0, out_dir: str | None = None
+) -> DataFrame:
     """Store a small, repeatable, unbiased sample of every delivery's records."""
     sample = profiling.sample(records.record_lines(_lines(spark, data_dir)), size, seed)
     return store(sample, out_dir or work_folder(spark, "samples"))

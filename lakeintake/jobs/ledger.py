@@ -55,7 +55,9 @@ def terminate_running_workflows(
     return requests.selectExpr("order_id", "workflow_name", *_NEW_STATE)
 
 
-def flatten_work_orders(spark: SparkSession, data_dir: str, captures: str = "/captures/", out_dir: str | None = None) -> DataFrame:
+def flatten_work_orders(
+    spark: SparkSession, data_dir: str, captures: str = "/captures/", out_dir: str | None = None
+) -> DataFrame:
     """Turn saved JSON pages of the load listing into load and property rows."""
     pages = read_table(spark, data_dir, "log_lines").where(F.col("file_path").startswith(captures))
     listing = ledger_updates.flatten_pages(pages, out_dir or work_folder(spark, "listing"))

@@ -19,7 +19,9 @@ def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_report(
-    spark: SparkSession, data_dir: str, entities: tuple[str, ...] = (), group: str = WATCHED_GROUP, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, entities: tuple[
+        str, ...
+    ] = (), group: str = WATCHED_GROUP, out_dir: str | None = None
 ) -> DataFrame:
     """Report all that feeds the named entities, or else a group's entities, and all that they feed."""
     catalog = Catalog.from_folder(spark, data_dir)
@@ -27,13 +29,17 @@ def lineage_report(
     return reports.write_lineage_report(catalog, seeds, out_dir or work_folder(spark, "lineage"))
 
 
-def lineage_downstream(spark: SparkSession, data_dir: str, entities: tuple[str, ...] = (), group: str = WATCHED_GROUP) -> DataFrame:
+def lineage_downstream(
+    spark: SparkSession, data_dir: str, entities: tuple[str, ...] = (), group: str = WATCHED_GROUP
+) -> DataFrame:
     """For each named entity, or else each of a group, find every edge that it feeds and how far away."""
     catalog = Catalog.from_folder(spark, data_dir)
     return lineage.downstream(catalog, entities or lineage.group_members(catalog, group))
 
 
-def lineage_upstream(spark: SparkSession, data_dir: str, entities: tuple[str, ...] = (), group: str = WATCHED_GROUP) -> DataFrame:
+def lineage_upstream(
+    spark: SparkSession, data_dir: str, entities: tuple[str, ...] = (), group: str = WATCHED_GROUP
+) -> DataFrame:
     """For each named entity, or else each of a group, find every edge that leads to it and from how far."""
     catalog = Catalog.from_folder(spark, data_dir)
     return lineage.upstream(catalog, entities or lineage.group_members(catalog, group))
@@ -73,4 +79,6 @@ def dropped_column_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables that are stale because the newest load of something upstream failed."""
     newest = ledger.newest_loads(read_table(spark, data_dir, "work_orders"))
-    return impact.stale_tables(Catalog.from_folder(spark, data_dir), newest.where(F.col("load_status") == ledger.FAILED))
+    return impact.stale_tables(
+        Catalog.from_folder(spark, data_dir), newest.where(F.col("load_status") == ledger.FAILED)
+    )

@@ -13,7 +13,7 @@ from lakeintake.functions.times import delivery_id, delivery_key_at, epoch_milli
 from lakeintake.operators import catalog, ledger, records
 from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import dock_loads, evolution, exports, merges, table_loads
-from lakeintake.runtime import in_parallel, work_folder
+from lakeintake.runtime import in_parallel, materialize, work_folder
 from lakeintake.schemas import DELIVERY
 from lakeintake.sources import sql_catalog
 from lakeintake.sources.formats import PARQUET, STORED_FORMATS, stored_format
@@ -72,6 +72,7 @@ def redeliver_partitions(spark: SparkSession, data_dir: str, out_dir: str | None
     folder, properties = out_dir or work_folder(spark, "monthly"), read_table(spark, data_dir, "cat_properties")
     lines = read_table(spark, data_dir, "landed_lines")
     first = records.record_lines(lines).groupBy("entity_nid").agg(F.min("delivery_key").alias("delivery_key"))
+    first = materialize(first)
     for deliveries in (lines.join(first, DELIVERY, "left_semi"), lines.join(first, DELIVERY, "left_anti")):
         dock_loads.redeliver(deliveries, properties, folder)
     stored = PARQUET.read(spark, folder, dock_loads.MONTHLY_SCHEMA)
@@ -92,7 +93,9 @@ def load_by_partition(
         return good.union(rejected).withColumn("key_format", F.lit(by_entity[entity].key_format))
 
     stored = reduce(DataFrame.union, in_parallel(spark, *[partial(stored_rows, entity) for entity in by_entity]))
-    return stored.groupBy("key_format", "delivery_key").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum"))
+    return stored.groupBy("key_format", "delivery_key").agg(
+        F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum")
+    )
 
 
 def load_by_utc_timestamp(
@@ -109,7 +112,9 @@ def load_by_utc_timestamp(
     table_loads.load_by_partition(lake, rows, source, entity, Partitioning(column, "Timestamp", zone, from_utc=True))
     counts = lake.table_rows(source, entity, rows.schema).groupBy("delivery_key").agg(F.count("*").alias("row_count"))
     orders = lake.finished_deliveries("delivery_id", "load_time")
-    return _identified(counts, source, entity).join(orders, "delivery_id").select("delivery_key", *orders.columns, "row_count")
+    return _identified(counts, source, entity).join(orders, "delivery_id").select(
+        "delivery_key", *orders.columns, "row_count"
+    )
 
 
 def delivery_identity(
@@ -124,13 +129,25 @@ def delivery_identity(
     return planned.select("delivery_key", "delivery_id", "load_time", "row_count")
 
 
+def distinct_partitions(spark: SparkSession, data_dir: str, columns: Mapping[str, str] = TIME_COLUMNS) -> DataFrame:
+    """List the raw values of each time column with the delivery they would go to; rejected ones have none."""
+    rows = read_table(spark, data_dir, ENTITY)
+    listings = [
+        Partitioning(column, key_format).values(rows).select(F.lit(key_format).alias("key_format"), "*")
+        for key_format, column in columns.items()
+    ]
+    return reduce(DataFrame.union, listings)
+
+
 def partition_slice(spark: SparkSession, data_dir: str, keys: Mapping[str, str] = RELOAD_KEYS) -> DataFrame:
     """Fetch the source rows of a single delivery for each format and its key."""
     rows = read_table(spark, data_dir, ENTITY)
 
     def fetch(key_format: str, key: str) -> DataFrame:
         return rows.where(Partitioning(TIME_COLUMNS.get(key_format), key_format).has_key(key)).select(
-            F.lit(key_format).alias("key_format"), "solicitation_id", F.lit(key).alias("delivery_key"), "customer_id", "amount"
+            F.lit(key_format).alias("key_format"), "solicitation_id", F.lit(key).alias(
+                "delivery_key"
+            ), "customer_id", "amount"
         )
 
     return reduce(DataFrame.union, [fetch(key_format, key) for key_format, key in keys.items()])
@@ -145,7 +162,9 @@ def merge_change_rows(
     is_history = (F.col("close_ms") < epoch_millis(history_before)).eqNullSafe(True)
     for run, condition in (("history", is_history), ("recent", ~is_history), ("recent", ~is_history)):
         merges.merge_changes(changes.where(condition), table, f"{folder}/quarantine", run)
-    return table.read(spark, changes.schema).select("customer_id", "solicitation_id", "last_update_ts", "contact_channel", "amount")
+    return table.read(spark, changes.schema).select(
+        "customer_id", "solicitation_id", "last_update_ts", "contact_channel", "amount"
+    )
 
 
 def stored_format_sink(

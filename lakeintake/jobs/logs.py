@@ -15,14 +15,18 @@ from lakeintake.sources.tables import read_table
 ERROR_TIME = datetime(2024, 6, 15, 9, 47)
 
 
-def support_log_bundle(spark: SparkSession, data_dir: str, error_time: datetime = ERROR_TIME, out_dir: str | None = None) -> DataFrame:
+def support_log_bundle(
+    spark: SparkSession, data_dir: str, error_time: datetime = ERROR_TIME, out_dir: str | None = None
+) -> DataFrame:
     """Collect from all servers the lines after an error, restart context, log tails and the newest side logs."""
     lines = read_table(spark, data_dir, "log_lines")
     bundle = reports.write_support_bundle(lines, error_time, out_dir or work_folder(spark, "support"))
     return bundle.select("section", "file_path", "line_no", "line_text")
 
 
-def log_error_context(spark: SparkSession, data_dir: str, error_time: datetime = ERROR_TIME, radius: int = 1000) -> DataFrame:
+def log_error_context(
+    spark: SparkSession, data_dir: str, error_time: datetime = ERROR_TIME, radius: int = 1000
+) -> DataFrame:
     """Extract the lines on either side of every mention of an error time from all application logs."""
     return logs.context(_application_lines(spark, data_dir), logs.mentions_minute(error_time), radius)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeintake.operators import catalog, glossary, metadata_sync
 from lakeintake.plans import catalog_updates, reports
@@ -13,22 +16,34 @@ from lakeintake.sources.tables import Catalog, read_table
 
 def changed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the attributes that a batch of edits really changes."""
-    return metadata_sync.net_changes(Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "metadata_edits"))
+    return metadata_sync.net_changes(
+        Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "metadata_edits")
+    )
 
 
-def sync_field_metadata(spark: SparkSession, data_dir: str, max_hops: int | None = None, out_dir: str | None = None) -> DataFrame:
+def sync_field_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a batch of field edits and cascade them between external and internal fields."""
-    return _sync(spark, data_dir, metadata_sync.FIELD, max_hops, out_dir)
+    return _sync(spark, data_dir, metadata_sync.FIELD, out_dir)
 
 
-def sync_entity_metadata(spark: SparkSession, data_dir: str, max_hops: int | None = None, out_dir: str | None = None) -> DataFrame:
+def sync_entity_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a batch of entity edits and cascade them between linked entities."""
-    return _sync(spark, data_dir, metadata_sync.ENTITY, max_hops, out_dir)
+    return _sync(spark, data_dir, metadata_sync.ENTITY, out_dir)
 
 
-def sync_source_metadata(spark: SparkSession, data_dir: str, max_hops: int | None = None, out_dir: str | None = None) -> DataFrame:
+def sync_source_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply a batch of source edits and cascade them between linked sources."""
-    return _sync(spark, data_dir, metadata_sync.SOURCE, max_hops, out_dir)
+    return _sync(spark, data_dir, metadata_sync.SOURCE, out_dir)
+
+
+def direct_metadata_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview, at all three levels, what a batch of edits changes in the edited objects and their neighbours."""
+    known, edits = Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "metadata_edits")
+    per_level = [
+        metadata_sync.push_once(known, edits, level).select(F.lit(level.name).alias("object_level"), "*")
+        for level in metadata_sync.LEVELS
+    ]
+    return reduce(DataFrame.union, per_level)
 
 
 def replay_field_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +52,9 @@ def replay_field_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return catalog_updates.replay_field_edits(Lake.open(spark, out_dir, data_dir), edits)
 
 
-def glossary_export(spark: SparkSession, data_dir: str, category: str = "lake_terms", out_dir: str | None = None) -> DataFrame:
+def glossary_export(
+    spark: SparkSession, data_dir: str, category: str = "lake_terms", out_dir: str | None = None
+) -> DataFrame:
     """Export the fields' business names and descriptions as JSON term documents."""
     destination = out_dir or work_folder(spark, "glossary")
     return reports.write_glossary(Catalog.from_folder(spark, data_dir), category, destination)
@@ -53,6 +70,6 @@ def metadata_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.coverage(Catalog.from_folder(spark, data_dir))
 
 
-def _sync(spark: SparkSession, data_dir: str, level: metadata_sync.Level, max_hops: int | None, out_dir: str | None) -> DataFrame:
+def _sync(spark: SparkSession, data_dir: str, level: metadata_sync.Level, out_dir: str | None) -> DataFrame:
     edits = read_table(spark, data_dir, "metadata_edits")
-    return catalog_updates.sync_metadata(Lake.open(spark, out_dir, data_dir), edits, level, max_hops)
+    return catalog_updates.sync_metadata(Lake.open(spark, out_dir, data_dir), edits, level)

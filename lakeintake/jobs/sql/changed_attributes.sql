@@ -1,11 +1,6 @@
-WITH held AS (
-    SELECT 'source' AS object_level, nid, attr_name, old_value
-    FROM cat_sources UNPIVOT INCLUDE NULLS (old_value FOR attr_name IN (business_name, business_desc))
-    UNION ALL SELECT 'entity', nid, attr_name, old_value
-    FROM cat_entities UNPIVOT INCLUDE NULLS (old_value FOR attr_name IN (business_name, business_desc, full_name))
-    UNION ALL SELECT 'field', nid, attr_name, old_value
-    FROM cat_fields UNPIVOT INCLUDE NULLS (old_value FOR attr_name IN (business_name, business_desc, technical_desc))
-)
+WITH
+-- include: held_attributes
 SELECT object_level, nid, attr_name, old_value, new_value, edit_seq
 FROM metadata_edits JOIN held USING (object_level, nid, attr_name)
-QUALIFY edit_seq = max(edit_seq) OVER (PARTITION BY object_level, nid, attr_name) AND old_value IS DISTINCT FROM new_value
+QUALIFY edit_seq = max(edit_seq) OVER (PARTITION BY object_level, nid, attr_name)
+    AND old_value IS DISTINCT FROM new_value

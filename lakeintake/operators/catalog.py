@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +103,31 @@ def coverage(catalog: Catalog) -> DataFrame:
     )
 
 
+def dangling_nids(catalog: Catalog) -> DataFrame:
+    """The nids that catalog rows point to but that do not exist, and how many rows point to each.
+
+    Lineage, synchronisation and the glossary all pass over such rows in silence.
+    """
+    pointers = [
+        ("cat_entities", catalog.entities, "source_nid", "cat_sources"),
+        ("cat_fields", catalog.fields, "entity_nid", "cat_entities"),
+        ("field_relations", catalog.relations, "parent_field_nid", "cat_fields"),
+        ("field_relations", catalog.relations, "child_field_nid", "cat_fields"),
+        ("cat_properties", catalog.properties.where("prop_scope = 'source'"), "owner_nid", "cat_sources"),
+        ("cat_properties", catalog.properties.where("prop_scope = 'entity'"), "owner_nid", "cat_entities"),
+    ]
+    findings = [
+        rows.groupBy(F.col(column).alias("nid"))
+        .count()
+        .join(catalog.table(target), "nid", "left_anti")
+        .select(F.lit(table), F.lit(column), F.lit(target), "nid", "count")
+        for table, rows, column, target in pointers
+    ]
+    return reduce(DataFrame.union, findings).toDF(
+        "table_name", "column_name", "missing_from", "missing_nid", "row_count"
+    )
+
+
 def source_renames(sources: DataFrame, substring: str) -> DataFrame:
     """What removing ``substring`` does to each external source's name.
 

@@ -21,10 +21,10 @@ def against_layout(
     rows: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV, layout_of: str = "entity_nid"
 ) -> DataFrame:
     """Add ``matches_layout``: whether ``header_names`` are exactly the field names of the entity in ``layout_of``."""
-    expected = records.layouts(fields, text_format.max_fields).withColumnRenamed("entity_nid", layout_of)
+    expected = records.layouts(fields, rows.selectExpr(f"{layout_of} AS entity_nid"), text_format.max_fields)
     return (
         rows.withColumn("field_count", records.width("header_names"))
-        .join(expected, [layout_of, "field_count"], "left")
+        .join(expected.withColumnRenamed("entity_nid", layout_of), [layout_of, "field_count"], "left")
         .selectExpr(*rows.columns, "coalesce(header_names = field_names, false) AS matches_layout")
     )
 
@@ -32,9 +32,11 @@ def against_layout(
 def detect(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """Per file: ``drift`` as ``none``, ``reordered``, ``changed`` or ``unreadable``, and the columns that differ."""
     files = records.data_lines(lines, text_format).select(*FILE).distinct()
-    observed = headers(lines, text_format).selectExpr(*FILE, "transform(header_names, n -> coalesce(n, '')) AS observed")
+    observed = headers(lines, text_format).selectExpr(
+        *FILE, "transform(header_names, n -> coalesce(n, '')) AS observed"
+    )
     # The answer names every field that a header lacks, so no layout can be left out here.
-    expected = records.layouts(fields.join(files, "entity_nid", "left_semi"), max_fields=None)
+    expected = records.layouts(fields, lines, max_fields=None)
     return (
         files.join(observed, FILE, "left")
         .join(expected, "entity_nid", "left")

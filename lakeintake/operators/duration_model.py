@@ -37,7 +37,9 @@ def timed_orders(states: DataFrame) -> DataFrame:
             "day_quarter": F.expr("pmod(start_time DIV 21600000, 4)"),
         }
     )
-    orders = current_orders(states, "load_status", "load_time", "order_size", "actual_ms", "order_props", *_TRAIT_COLUMNS)
+    orders = current_orders(
+        states, "load_status", "load_time", "order_size", "actual_ms", "order_props", *_TRAIT_COLUMNS
+    )
     described = F.array(*[F.expr(f"concat('{name}=', {name})") for name in _TRAIT_COLUMNS])
     settings = F.expr("coalesce(transform(order_props, p -> concat(p.prop_name, '=', p.prop_value)), array())")
     return orders.where(f"load_status = '{FINISHED}' AND order_size > 0 AND actual_ms > 0").select(

@@ -16,6 +16,7 @@ from lakeintake.functions.text import BYTE_ORDER_MARK, CONTROL_Z, has_text, matc
 from lakeintake.operators.ordering import running_totals
 from lakeintake.operators.properties import as_columns
 from lakeintake.operators.records import data_lines, text_rule
+from lakeintake.runtime import measured
 from lakeintake.schemas import FILE, LINE
 
 _DEFAULT_LINES = {"header": 1, "trailer": 0}
@@ -31,21 +32,20 @@ def split_parts(lines: DataFrame, properties: DataFrame, text_format: TextFormat
     file_ends = lines.groupBy(*FILE).agg(F.max("line_no").alias("last_line"))
     is_eof = (F.col("line_no") == F.col("last_line")) & (F.col("line_text") == CONTROL_Z)
     weighed = (
-        lines.join(file_ends, FILE)
-        .join(_part_sizes(properties), "entity_nid", "left")
+        lines.join(measured(file_ends.join(_part_sizes(properties), "entity_nid", "left")), FILE)
         .fillna({f"{part}_size": size for part, size in _DEFAULT_LINES.items()})
         .withColumn("is_eof", is_eof)
         .withColumns({f"{part}_weight": _weight(F.col(f"{part}_unit"), text_format) for part in _DEFAULT_LINES})
     )
     counted = running_totals(weighed, FILE, "line_no", head=F.col("header_weight"), tail=F.col("trailer_weight"))
     # How much of the header is still to come at the line's start, and of the trailer at its end.
-    measured = counted.withColumns(
+    placed = counted.withColumns(
         {
             "header_left": F.expr("greatest(header_size - (head - header_weight), 0)"),
             "trailer_left": F.expr("greatest(trailer_size - (tail_total - tail), 0)"),
         }
     )
-    return measured.withColumn(
+    return placed.withColumn(
         "part",
         F.expr(
             """CASE WHEN is_eof THEN 'eof'

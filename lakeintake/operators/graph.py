@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators.ordering import top_per_group
-from lakeintake.runtime import LoopState, in_parallel, materialize
+from lakeintake.runtime import LoopState, in_parallel, materialize, materialize_counted, measured
 
 # Jumps are doubled only while that joins at most this many rows per edge, or is small in any case.
 JUMPS_PER_EDGE = 16
 SMALL_JOIN_ROWS = 1_000_000
 # How many ancestors and descendants each node remembers while cycles are searched.
 LANDMARKS = 16
-FLOOD_HOPS_PER_PASS = 4
 
 # Takes the state, the jumps, the path length covered so far and the jumps' length.
 # Returns the next state and whether it is final.
@@ -37,6 +36,12 @@ def nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def through_pairs(edges: DataFrame) -> DataFrame:
+    """For every ``node``, the number of ``pairs`` of an edge into it and an edge out of it."""
+    ends = edges.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, arriving, leaving)")
+    return ends.groupBy("node").agg(F.expr("sum(arriving) * sum(leaving) AS pairs"))
+
+
 def facing(forward: Column, node: Column | str) -> Column:
     """A node of the graph that ``both_ways`` builds."""
     return F.named_struct(F.lit("forward"), forward, F.lit("name"), node)
@@ -44,55 +49,102 @@ def facing(forward: Column, node: Column | str) -> Column:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The graph beside its mirror image, so that one walk covers both directions without mixing them."""
-    ahead, back = F.lit(True), F.lit(False)
-    forward = edges.select(facing(ahead, "src").alias("src"), facing(ahead, "dst").alias("dst"))
-    return forward.union(edges.select(facing(back, "dst"), facing(back, "src")))
+    twice = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
+    return twice.select(*[facing(F.col("forward"), end).alias(end) for end in ("src", "dst")])
+
+
+def hops_both_ways(edges: DataFrame, origins: DataFrame, least_origins: int | None = None) -> DataFrame:
+    """``(origin, forward, node, hops)``: ``shortest_hops`` from each ``node`` of ``origins``, along edges and against them."""
+    starts = origins.selectExpr("node AS origin", "explode(array(true, false)) AS forward")
+    starts = starts.withColumn("node", facing(F.col("forward"), "origin"))
+    reached = shortest_hops(both_ways(edges), starts, least_origins)
+    return reached.selectExpr("origin", "node.forward", "node.name AS node", "hops")
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None = None) -> DataFrame:
     """``(origin, node, hops)`` for all that the ``(origin, node)`` rows of ``starts`` reach; those have 0 hops.
 
-    With ``least_origins``, each node keeps exactly the that many least of the origins reaching it.
+    With ``least_origins``, each node keeps only that many: exactly the least of the origins that reach it.
     """
     state = LoopState()
 
     def step(known: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
-        frontier = known.where(F.col("hops") > covered - stride).withColumnRenamed("node", "src")
-        further = frontier.join(jumps, "src").selectExpr("origin", "dst AS node", f"hops + {stride} AS hops")
-        merged = known.union(further).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+        frontier = known.where(f"hops > {covered - stride}").withColumnRenamed("node", "src")
+        further = frontier.join(jumps, "src").selectExpr("origin", "dst", f"hops + {stride}")
+        merged = known.union(further).groupBy("origin", "node").agg(F.expr("min(hops) AS hops"))
         if least_origins:
             merged = top_per_group(merged, ["node"], ["origin"], least_origins).drop("rank")
         known, farthest = state.advance(merged, F.max("hops"))
         return known, farthest != covered + stride
 
-    return _walk(edges, starts.selectExpr("origin", "node", "0 AS hops").distinct(), step)
+    known = starts.selectExpr("origin", "node", "0 AS hops").distinct()
+    return _walk(edges.select("src", "dst"), known, step, _shortcuts)
+
+
+def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Spread the ``(lane, node, label)`` rows of ``starts`` and keep the greatest label per lane and node.
+
+    Each edge has a sorted list ``closed`` of the lanes that may not use it. Labels must be unique.
+    """
+    state = LoopState()
+
+    def step(known: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
+        frontier = known.where(f"hops > {covered - stride}").withColumnRenamed("node", "src")
+        further = frontier.join(jumps, "src").where("NOT array_contains(closed, lane)")
+        merged = (
+            known.union(further.selectExpr("lane", "dst", "label", f"hops + {stride}"))
+            .groupBy("lane", "node")
+            .agg(F.expr("max(label) AS label"), F.expr("max_by(hops, struct(label, -hops)) AS hops"))
+        )
+        known, farthest = state.advance(merged, F.max("hops"))
+        return known, farthest != covered + stride
+
+    known = starts.groupBy("lane", "node").agg(F.expr("max(label) AS label"), F.expr("0 AS hops"))
+    return _walk(edges.select("src", "dst", "closed"), known, step, _shortcuts).drop("hops")
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """``(node, length)``: the longest path into each node, null on or behind a cycle. Loops are ignored."""
     state = LoopState()
-    endless = 0
+    endless = -1
 
     def step(lengths: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
         nonlocal endless
-        endless = covered + stride
+        cap = covered + stride
         longer = lengths.withColumnRenamed("node", "src").join(jumps, "src").selectExpr("dst", f"length + {stride}")
-        merged = lengths.union(longer).groupBy("node").agg(F.max("length").alias("length"))
-        # Finite lengths leave no gaps, so a gap just below the cap means that only endless ones are capped.
-        unsettled = F.expr(f"any(length = {endless}) AND any(length = {endless - 1})")
-        lengths, go_on = state.advance(merged, unsettled)
-        return lengths, not go_on
+        merged = lengths.union(longer).groupBy("node").agg(F.expr("max(length) AS length"))
+        # Finite lengths leave no gaps, so a gap just below the cap means that only endless ones have reached it.
+        lengths, unsettled = state.advance(merged, F.expr(f"any(length = {cap}) AND any(length = {cap - 1})"))
+        if not unsettled:
+            endless = cap
+        return lengths, not unsettled
 
-    lengths = _walk(edges, nodes(edges).withColumn("length", F.lit(0)), step)
-    return lengths.select("node", F.nullif("length", F.lit(endless)).alias("length"))
+    lengths = _walk(edges.select("src", "dst"), nodes(edges).withColumn("length", F.lit(0)), step, _all_walks)
+    return lengths.selectExpr("node", f"nullif(length, {endless}) AS length")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` with edges taken as undirected; a component is named by its least node."""
-    undirected = edges.select("src", "dst").union(edges.select("dst", "src"))
-    local_minima = undirected.groupBy("src").agg(F.min("dst").alias("dst")).where("src <= dst")
-    reached = shortest_hops(undirected, local_minima.selectExpr("src AS origin", "src AS node"), least_origins=1)
-    return reached.selectExpr("node", "origin AS component")
+    """``(node, component)`` for the ends of edges other than loops; a component is named by any one of its nodes.
+
+    In each pass every node takes the name of the neighbour, or its own, that hashes lowest. This
+    shrinks the graph by a constant factor whatever its shape, and a finished component drops out.
+    """
+    renamings = []
+    while True:
+        between_others = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, edge_count = materialize_counted(between_others.distinct())
+        if not edge_count:
+            break
+        offers = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, name)")
+        renaming = offers.groupBy("node").agg(F.expr("min_by(name, xxhash64(name)) AS component"))
+        renamings.append(measured(renaming))
+        for end in ("src", "dst"):
+            edges = edges.withColumnRenamed(end, "node").join(renamings[-1].toDF("node", end), "node").drop("node")
+    components = edges.toDF("node", "component").limit(0)
+    for renaming in reversed(renamings):
+        renamed_again = renaming.join(components.toDF("component", "final"), "component", "left")
+        components = renamed_again.selectExpr("node", "coalesce(final, component) AS component")
+    return components
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -104,26 +156,22 @@ def cycles(edges: DataFrame) -> DataFrame:
     """
     found = []
     while True:
-        forward = F.explode(F.array(F.lit(True), F.lit(False))).alias("forward")
-        starts = nodes(edges).select("node", forward)
-        starts = starts.select(F.col("node").alias("origin"), facing(F.col("forward"), "node").alias("node"))
         landmarks = materialize(
-            shortest_hops(both_ways(edges), starts, least_origins=LANDMARKS)
-            .groupBy(F.col("node.name").alias("name"))
+            hops_both_ways(edges, nodes(edges), LANDMARKS)
+            .groupBy("node")
             .agg(
-                F.expr("sort_array(collect_list(origin) FILTER (WHERE node.forward)) AS ancestors"),
-                F.expr("sort_array(collect_list(origin) FILTER (WHERE NOT node.forward)) AS descendants"),
+                F.expr("sort_array(collect_list(origin) FILTER (WHERE forward)) AS ancestors"),
+                F.expr("sort_array(collect_list(origin) FILTER (WHERE NOT forward)) AS descendants"),
             )
             .withColumn("component", F.array_min(F.array_intersect("ancestors", "descendants")))
         )
-        found.append(landmarks.where("component IS NOT NULL").selectExpr("name AS node", "component"))
+        found.append(landmarks.where("component IS NOT NULL").select("node", "component"))
         undecided = landmarks.where("component IS NULL").drop("component")
-        edges, edge_count = LoopState().advance(
+        edges, edge_count = materialize_counted(
             edges.where("src != dst")
-            .join(undecided.withColumnRenamed("name", "src"), "src")
-            .join(undecided.withColumnRenamed("name", "dst"), ["dst", "ancestors", "descendants"])
-            .select("src", "dst"),
-            F.count("*"),
+            .join(undecided.withColumnRenamed("node", "src"), "src")
+            .join(undecided.withColumnRenamed("node", "dst"), ["dst", "ancestors", "descendants"])
+            .select("src", "dst")
         )
         if not edge_count:
             break
@@ -132,61 +180,44 @@ def cycles(edges: DataFrame) -> DataFrame:
     return members.join(sizes, "component").select("node", "component", "size")
 
 
-def flood(edges: DataFrame, starts: DataFrame, barriers: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """Spread the ``(lane, node, label)`` rows of ``starts`` and keep the greatest label per lane and node.
-
-    A lane never enters the nodes that the ``(lane, node)`` rows of ``barriers`` name. Barriers differ
-    by lane, so jumps cannot be shared; each pass takes a few single hops instead.
-    """
-
-    def admitted(offers: DataFrame) -> DataFrame:
-        best = offers.groupBy("lane", "node").agg(F.max("label").alias("label"))
-        return best.join(barriers, ["lane", "node"], "left_anti")
-
-    state = LoopState()
-    reached = frontier = admitted(starts)
-    hops_taken = 0
-    while hops_taken != max_hops:
-        hops = FLOOD_HOPS_PER_PASS if max_hops is None else min(FLOOD_HOPS_PER_PASS, max_hops - hops_taken)
-        arrivals = reached.withColumn("lead", F.lit(hops))
-        for lead in reversed(range(hops)):
-            moved = frontier.withColumnRenamed("node", "src").join(edges, "src")
-            frontier = admitted(moved.withColumnRenamed("dst", "node"))
-            arrivals = arrivals.union(frontier.withColumn("lead", F.lit(lead)))
-        best = arrivals.groupBy("lane", "node").agg(F.max(F.struct("label", "lead")).alias("best"))
-        # Only the labels that first arrived on the last hop have not been passed on yet.
-        best, spreading = state.advance(best.select("lane", "node", "best.*"), F.expr("any(lead = 0)"))
-        reached, frontier = best.drop("lead"), best.where("lead = 0").drop("lead")
-        if not spreading:
-            break
-        hops_taken += hops
-    return reached
+def _walk(edges: DataFrame, state: DataFrame, step: _Step, double: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` with ever longer jumps until it reports a final state or no jump is left."""
+    spark, tables = edges.sparkSession, LoopState()
+    store_jumps = partial(tables.advance, progress=F.count("*"))
+    (jumps, jump_count), state = in_parallel(
+        spark, partial(store_jumps, edges.where("src != dst").distinct()), partial(materialize, state)
+    )
+    budget = max(jump_count * JUMPS_PER_EDGE, SMALL_JOIN_ROWS)
 
+    def lengthen() -> tuple[DataFrame, int] | None:
+        affordable = jump_count**2 <= budget or through_pairs(jumps).agg(F.sum("pairs")).first()[0] <= budget
+        return store_jumps(double(jumps)) if affordable else None
 
-def _walk(edges: DataFrame, state: DataFrame, step: _Step) -> DataFrame:
-    """Apply ``step`` with ever longer jumps until it reports a final state."""
-    jumps, edge_count = LoopState().advance(edges.select("src", "dst").where("src != dst").distinct(), F.count("*"))
-    budget = max(edge_count * JUMPS_PER_EDGE, SMALL_JOIN_ROWS)
     covered, stride, growing = 0, 1, True
-    while True:
+    while jump_count:
         advance = partial(step, state, jumps, covered, stride)
-        if growing:
-            (state, final), doubled = in_parallel(edges.sparkSession, advance, partial(_doubled, jumps, budget))
-        else:
-            (state, final), doubled = advance(), None
+        (state, final), longer = in_parallel(spark, advance, lengthen) if growing else (advance(), None)
         if final:
-            return state
+            break
         covered += stride
-        growing = doubled is not None
-        if growing:
-            jumps, stride = doubled, 2 * stride
-
-
-def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
-    """Jumps of twice the length, or None if building them would join more than ``budget`` rows."""
-    ends = jumps.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, arriving, leaving)")
-    through = ends.groupBy("node").agg(F.expr("sum(arriving) * sum(leaving) AS pairs"))
-    if (through.agg(F.sum("pairs")).first()[0] or 0) > budget:
-        return None
-    joined = jumps.withColumnRenamed("dst", "via").join(jumps.withColumnRenamed("src", "via"), "via")
-    return materialize(joined.select("src", "dst").distinct())
+        if growing := longer is not None:
+            (jumps, jump_count), stride = longer, 2 * stride
+    return state
+
+
+def _two_jumps(jumps: DataFrame) -> DataFrame:
+    """Every way to take two jumps in a row, closed to whatever lanes either of them is."""
+    joined = jumps.alias("first").join(jumps.alias("second"), F.expr("first.dst = second.src"))
+    closed = ["sort_array(array_union(first.closed, second.closed)) AS closed"] if "closed" in jumps.columns else []
+    return joined.selectExpr("first.src", "second.dst", *closed)
+
+
+def _all_walks(jumps: DataFrame) -> DataFrame:
+    return _two_jumps(jumps).distinct()
+
+
+def _shortcuts(jumps: DataFrame) -> DataFrame:
+    """``_two_jumps`` without those that no shortest path takes: back to the start, or where one jump would do."""
+    twice = _two_jumps(jumps).where("src != dst").selectExpr("*", "true AS needed")
+    both = twice.union(jumps.selectExpr("*", "false")).groupBy(*jumps.columns)
+    return both.agg(F.expr("every(needed) AS needed")).where("needed").drop("needed")

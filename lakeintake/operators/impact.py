@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators import graph, lineage
-from lakeintake.runtime import materialize
+from lakeintake.operators import graph, lineage, reach
+from lakeintake.runtime import in_parallel, materialize
 from lakeintake.sources.tables import Catalog
 
 
@@ -16,25 +16,31 @@ def table_graph(catalog: Catalog) -> DataFrame:
 
 
 def field_graph(catalog: Catalog, relations: DataFrame) -> DataFrame:
-    """Those of ``relations`` that join two different existing fields, as a stored graph of nids."""
+    """Those of ``relations`` that join two different existing fields, as a graph of nids."""
     links = relations.selectExpr("parent_field_nid AS src", "child_field_nid AS dst").where("src != dst")
     for end in ("src", "dst"):
         links = links.join(catalog.fields.selectExpr(f"nid AS {end}"), end, "left_semi")
-    return materialize(links.select("src", "dst"))
+    return links.select("src", "dst")
 
 
 def dependency_counts(catalog: Catalog) -> DataFrame:
     """For every table, how many others it feeds directly, reaches at all and is reached by."""
     links = table_graph(catalog)
-    paths = graph.shortest_hops(links, graph.nodes(links).selectExpr("node AS origin", "node"))
-    below = paths.groupBy(F.col("origin").alias("entity_name")).agg(
-        F.expr("count_if(hops = 1) AS direct_count"),
-        F.expr("count_if(hops > 0) AS downstream_count"),
-        F.max("hops").alias("max_hops"),
-    )
-    above = paths.groupBy(F.col("node").alias("entity_name")).agg(F.expr("count_if(hops > 0) AS upstream_count"))
-    return below.join(above, "entity_name").select(
-        "entity_name", "direct_count", "downstream_count", "upstream_count", "max_hops"
+    tables = graph.nodes(links)
+    paths = reach.paths_from(links, tables)
+    above = reach.ancestors(paths, tables.selectExpr("node AS origin", "1L AS weight", "0 AS mark"))
+    direct = links.where("src != dst").groupBy(F.col("src").alias("origin")).count()
+    return (
+        reach.descendants(paths)
+        .join(above.withColumnRenamed("node", "origin"), "origin")
+        .join(direct, "origin", "left")
+        .selectExpr(
+            "origin AS entity_name",
+            "coalesce(count, 0) AS direct_count",
+            "reached - 1 AS downstream_count",
+            "weight - 1 AS upstream_count",
+            "farthest AS max_hops",
+        )
     )
 
 
@@ -52,21 +58,14 @@ def refresh_waves(catalog: Catalog) -> DataFrame:
 def stale_tables(catalog: Catalog, failures: DataFrame) -> DataFrame:
     """The tables at or below the ``(entity_nid, load_time)`` rows of ``failures``, one per entity."""
     entities = catalog.entities.selectExpr("nid AS entity_nid", "upper(sname) AS origin")
-    failing = materialize(
-        failures.join(entities, "entity_nid")
-        .groupBy("origin")
-        .agg(F.count("*").alias("entities"), F.min("load_time").alias("load_time"))
-    )
-    paths = graph.shortest_hops(lineage.table_links(lineage.edges(catalog)), failing.withColumn("node", F.col("origin")))
-    return (
-        paths.join(failing, "origin")
-        .groupBy(F.col("node").alias("entity_name"))
-        .agg(
-            F.sum("entities").alias("failing_count"),
-            F.min("hops").alias("hops"),
-            F.min("load_time").alias("oldest_failure"),
-        )
+    per_name = failures.join(entities, "entity_nid").groupBy("origin")
+    failing, links = in_parallel(
+        failures.sparkSession,
+        lambda: materialize(per_name.agg(F.count("*").alias("weight"), F.min("load_time").alias("mark"))),
+        lambda: table_graph(catalog),
     )
+    stale = reach.ancestors(reach.paths_from(links, failing.selectExpr("origin AS node")), failing)
+    return stale.selectExpr("node AS entity_name", "weight AS failing_count", "hops", "mark AS oldest_failure")
 
 
 def field_origins(catalog: Catalog) -> DataFrame:
@@ -92,17 +91,18 @@ def broken_fields(catalog: Catalog, dropped: DataFrame) -> DataFrame:
 def copy_groups(catalog: Catalog) -> DataFrame:
     """Fields that are plain copies of each other, and whether their business names agree."""
     copies = catalog.relations.where("coalesce(relation_info, '') IN ('', 'copy')")
-    members = graph.connected_components(field_graph(catalog, copies)).toDF("field_nid", "group_nid")
+    members = materialize(graph.connected_components(field_graph(catalog, copies)))
     groups = (
-        members.join(catalog.fields.selectExpr("nid AS field_nid", "business_name"), "field_nid")
-        .groupBy("group_nid", "business_name")
-        .agg(F.count("*").alias("fields"))
-        .groupBy("group_nid")
+        members.join(catalog.fields.selectExpr("nid AS node", "business_name"), "node")
+        .groupBy("component", "business_name")
+        .agg(F.count("*").alias("fields"), F.min("node").alias("least_nid"))
+        .groupBy("component")
         .agg(
+            F.min("least_nid").alias("group_nid"),
             F.sum("fields").alias("group_size"),
             F.count("business_name").alias("name_count"),
             F.expr("sum(if(business_name IS NULL, fields, 0)) AS unnamed_count"),
             F.expr("count(*) = 1 AS in_sync"),
         )
     )
-    return members.join(groups, "group_nid").select("field_nid", *groups.columns)
+    return members.withColumnRenamed("node", "field_nid").join(groups, "component").drop("component")

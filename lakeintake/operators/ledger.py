@@ -76,8 +76,6 @@ def monthly_health(states: DataFrame) -> DataFrame:
     month = ["source_nid", "load_month"]
     facts = {
         "load_month": F.substring(time_to_key(millis_to_time(F.col("load_time"))), 1, 6),
-        "schema_change": F.col("load_status").contains(HEADER_MISMATCH)
-        | F.col("info_message").contains(HEADER_MISMATCH),
         "outcome": outcome(),
         "records": F.expr("coalesce(record_count, 0)"),
         "rejects": F.expr("coalesce(bad_count, 0) + coalesce(ugly_count, 0)"),
@@ -88,8 +86,8 @@ def monthly_health(states: DataFrame) -> DataFrame:
     finished = F.col("outcome") == FINISHED
     totals = loads.groupBy(*month).agg(
         F.count("*").alias("load_count"),
-        F.count_if("schema_change").alias("schema_change_count"),
-        (F.count_if(F.col("outcome").startswith(FAILED)) - F.count_if("schema_change")).alias("failed_count"),
+        F.count_if(F.col("outcome") == FAILED_SCHEMA_CHANGE).alias("schema_change_count"),
+        F.count_if(F.col("outcome") == FAILED).alias("failed_count"),
         F.count_if(finished).alias("finished_count"),
         F.sum(F.when(finished, F.col("records")).otherwise(0)).alias("record_total"),
         F.sum(F.when(finished, F.col("rejects")).otherwise(0)).alias("reject_total"),
@@ -136,7 +134,9 @@ def setting_changes(states: DataFrame) -> DataFrame:
 def parse_pages(lines: DataFrame) -> DataFrame:
     """Saved pages of the load listing with their ``orders``, null if unreadable. A final status code is ignored."""
     page = F.regexp_replace("line_text", r"[0-9]{3}\z", "")
-    return lines.withColumn("_page", page).withColumn("orders", parse_object(F.col("_page"), PAGE_SCHEMA)["subList"]).drop("_page")
+    return lines.withColumn("_page", page).withColumn(
+        "orders", parse_object(F.col("_page"), PAGE_SCHEMA)["subList"]
+    ).drop("_page")
 
 
 def page_loads(pages: DataFrame) -> DataFrame:

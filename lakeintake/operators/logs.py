@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeintake.functions.text import capture, contains_any, without_prefix
 from lakeintake.functions.times import TIME_PATTERN
 from lakeintake.operators.ordering import latest, running_totals, top_per_group, with_previous
+from lakeintake.runtime import measured
 
 APPLICATION_LOG = "catalina.out"
 SIDE_LOG_PREFIXES = ("localhost", "gc.")
@@ -75,7 +76,9 @@ def context(lines: DataFrame, is_match: Column, radius: int, keep: Column | None
         line_no - F.coalesce(F.max(match_no).over(so_far.orderBy(line_no)), "match_before"),
         F.coalesce(F.min(match_no).over(so_far.orderBy(line_no.desc())), "match_after") - line_no,
     )
-    near = blocked.join(neighbours, ["file_path", "block"]).distinct().select(*_LINE, distance.alias("distance"))
+    near = blocked.join(measured(neighbours), ["file_path", "block"]).distinct().select(
+        *_LINE, distance.alias("distance")
+    )
     near = near.where(F.col("distance") <= radius)
     return near if keep is None else near.where(keep)
 
@@ -83,7 +86,7 @@ def context(lines: DataFrame, is_match: Column, radius: int, keep: Column | None
 def after_first_match(lines: DataFrame, is_match: Column, count: int) -> DataFrame:
     """The ``count`` lines of each file that follow its first match."""
     first = lines.where(is_match).groupBy("file_path").agg(F.min("line_no").alias("first_match"))
-    later = lines.join(first, "file_path").where("line_no > first_match").select(*_PLACE).distinct()
+    later = lines.join(measured(first), "file_path").where("line_no > first_match").select(*_PLACE).distinct()
     return _text_of_run(lines, top_per_group(later, ["file_path"], ["line_no"], count))
 
 
@@ -105,7 +108,7 @@ def newest_files(lines: DataFrame, prefixes: Sequence[str]) -> DataFrame:
         .where(name.startswith(F.col("family")))
     )
     newest = latest(files, ["folder", "family"], ["flushed_at", "file_path"])
-    return lines.join(newest, "file_path", "left_semi").select(*_LINE).distinct()
+    return lines.join(measured(newest), "file_path", "left_semi").select(*_LINE).distinct()
 
 
 def support_extracts(lines: DataFrame, error_time: datetime) -> DataFrame:
@@ -185,7 +188,8 @@ def delivery_errors(lines: DataFrame) -> DataFrame:
 def _text_of_run(lines: DataFrame, run: DataFrame) -> DataFrame:
     """The lines of one unbroken ``run`` of line numbers per file. Only these ever have their text shuffled."""
     extent = run.groupBy("file_path").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
-    return lines.join(extent, "file_path").where("line_no BETWEEN first_no AND last_no").select(*_LINE).distinct()
+    in_run = lines.join(measured(extent), "file_path").where("line_no BETWEEN first_no AND last_no")
+    return in_run.select(*_LINE).distinct()
 
 
 def _opening_time(opening: Column) -> Column:

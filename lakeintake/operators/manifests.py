@@ -1,4 +1,4 @@
-"""Checking deliveries against their manifests, whose lines are ``file name|expected records|time``."""
+"""Checking deliveries against what they announce: in trailers, or in manifest lines ``file name|records|time``."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.functions.text import whole_number
+from lakeintake.functions.text import whole_number, without_prefix
 from lakeintake.functions.times import parse_time
 from lakeintake.operators.ordering import latest
 from lakeintake.operators.properties import as_columns
-from lakeintake.operators.records import is_record
+from lakeintake.operators.records import data_lines, is_record
 from lakeintake.schemas import DELIVERY, FILE
 
 MANIFEST_SUFFIX = ".mf"
@@ -65,7 +65,7 @@ def reconcile(lines: DataFrame, properties: DataFrame, text_format: TextFormat =
         F.count_if(is_data).alias("line_count"), F.count_if(is_data & is_record(text_format)).alias("record_count")
     )
     announced = entries(lines).groupBy(*DELIVERY).agg(F.sum("expected_count").alias("announced"))
-    return (
+    counts = (
         actual.join(announced, DELIVERY, "left")
         .join(rules, "entity_nid", "left")
         .selectExpr(
@@ -73,9 +73,25 @@ def reconcile(lines: DataFrame, properties: DataFrame, text_format: TextFormat =
             "announced + coalesce(adjustment, 0) AS expected_count",
             "if(excludes_chaff = 'false', line_count, record_count) AS actual_count",
         )
-        .withColumn("difference", F.col("actual_count") - F.col("expected_count"))
-        .withColumn(
-            "verdict",
-            F.expr("CASE sign(difference) WHEN 0 THEN 'match' WHEN -1 THEN 'short' WHEN 1 THEN 'over' ELSE 'unknown' END"),
+    )
+    return _with_verdict(counts)
+
+
+def reconcile_trailers(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
+    """Each delimited file's record count against the number in its last trailer line, with a ``verdict``."""
+    line, prefix = F.col("line_text"), text_format.trailer_prefix
+    trailer_no = F.when(line.startswith(prefix), F.col("line_no"))
+    announced = F.when(line.startswith(prefix), whole_number(without_prefix(line, prefix), 12))
+    files = data_lines(lines, text_format).groupBy(*FILE)
+    counts = files.agg(
+        F.max_by(announced, trailer_no).alias("expected_count"), F.count_if(is_record(text_format)).alias(
+            "actual_count"
         )
     )
+    return _with_verdict(counts)
+
+
+def _with_verdict(counts: DataFrame) -> DataFrame:
+    difference = F.col("actual_count") - F.col("expected_count")
+    verdict = F.when(difference == 0, "match").when(difference < 0, "short").when(difference > 0, "over")
+    return counts.withColumns({"difference": difference, "verdict": verdict.otherwise("unknown")})

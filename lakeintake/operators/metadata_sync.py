@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph
-from lakeintake.operators.ordering import latest, with_previous
+from lakeintake.operators.ordering import latest, top_per_group, with_previous
 from lakeintake.runtime import LoopState, in_parallel, materialize
 from lakeintake.sources.tables import Catalog
 
@@ -34,6 +34,8 @@ FIELD = Level("field", "cat_fields", ("business_name", "business_desc", "technic
 LEVELS = (SOURCE, ENTITY, FIELD)
 
 _CELL = ["nid", "attr_name"]
+_CHANGE = [*_CELL, "old_value", "new_value", "edit_seq"]
+_DIFFERS = "old_value IS DISTINCT FROM new_value"
 
 
 def attribute_values(catalog: Catalog, level: Level) -> DataFrame:
@@ -48,8 +50,8 @@ def net_changes(catalog: Catalog, edits: DataFrame) -> DataFrame:
     return (
         latest(edits.select(*cell, "new_value", "edit_seq"), cell, ["edit_seq"])
         .join(reduce(DataFrame.union, held), cell)
-        .where("old_value IS DISTINCT FROM new_value")
-        .select(*cell, "old_value", "new_value", "edit_seq")
+        .where(_DIFFERS)
+        .select("object_level", *_CHANGE)
     )
 
 
@@ -68,35 +70,43 @@ def push_graph(catalog: Catalog, level: Level) -> DataFrame:
     )
 
 
-def cascade(catalog: Catalog, edits: DataFrame, level: Level, max_hops: int | None = None) -> DataFrame:
+def push_once(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
+    """What ``cascade`` would change if the objects that receive a value did not push it on."""
+    held = attribute_values(catalog, level)
+    effective = _edits_of(edits, level).join(held, _CELL).where(_DIFFERS).select(*_CELL, "new_value", "edit_seq")
+    # A receiver refuses at most one value, so only an attribute's two newest values can win anywhere.
+    per_value = latest(effective, [*_CELL, "new_value"], ["edit_seq"])
+    contenders = top_per_group(per_value, _CELL, [F.desc("edit_seq")], 2).drop("rank")
+    pushed = contenders.join(push_graph(catalog, level), F.expr("src = nid"))
+    offers = contenders.union(pushed.select("dst", "attr_name", "new_value", "edit_seq"))
+    return latest(offers.join(held, _CELL).where(_DIFFERS), _CELL, ["edit_seq"]).select(*_CHANGE)
+
+
+def cascade(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     """The values that a batch of edits changes, when each is judged against the catalog before the batch.
 
     Of the edits that reach an attribute, the one with the highest ``edit_seq`` wins. Edits that can
     be stopped by the same objects travel in one lane, where only the newest goes on, so a much
-    edited object does not multiply the work. ``max_hops=1`` pushes to direct neighbours only.
+    edited object does not multiply the work.
     """
-    spark = edits.sparkSession
     held = attribute_values(catalog, level)
+    effective = _edits_of(edits, level).join(held, _CELL).where(_DIFFERS)
     links, edits = in_parallel(
-        spark, lambda: materialize(push_graph(catalog, level)), lambda: _numbered_edits(catalog, edits, level)
-    )
-    holders = materialize(_holders(held, edits))
-    # Nothing stops a value that no object holds, so all such values of an attribute share lane 0.
-    stoppable = holders.selectExpr("value_id", "true AS stoppable").distinct()
-    starts = edits.join(stoppable, "value_id", "left").selectExpr(
-        "concat_ws('/', attr_name, if(stoppable, value_id, NULL)) AS lane", "nid AS node", "edit_seq AS label"
+        edits.sparkSession, lambda: materialize(push_graph(catalog, level)), lambda: _with_value_ids(effective)
     )
-    barriers = holders.selectExpr("concat_ws('/', attr_name, value_id) AS lane", "nid AS node")
-    winners = (
-        graph.flood(links, starts, barriers, max_hops)
-        .groupBy(F.col("node").alias("nid"), F.substring_index("lane", "/", 1).alias("attr_name"))
-        .agg(F.max("label").alias("edit_seq"))
+    holders = _holders(held, edits)
+    closed = holders.groupBy(F.col("nid").alias("dst")).agg(
+        F.expr("sort_array(collect_list(string(value_id))) AS closed")
     )
-    return (
-        winners.join(edits.select("edit_seq", "new_value"), "edit_seq")
-        .join(held, _CELL)
-        .select(*_CELL, "old_value", "new_value", "edit_seq")
+    # Nothing stops a value that no object holds, so all such values of an attribute share a lane.
+    stoppable = holders.selectExpr("value_id", "string(value_id) AS own_lane").distinct()
+    starts = edits.join(stoppable, "value_id", "left").selectExpr(
+        "coalesce(own_lane, attr_name) AS lane", "nid AS node", "edit_seq AS label"
     )
+    gated_links = links.join(closed, "dst", "left").withColumn("closed", F.coalesce("closed", F.array()))
+    reached = graph.flood(gated_links, starts).selectExpr("node AS nid", "label AS edit_seq")
+    winners = latest(reached.join(edits.select("edit_seq", "attr_name", "new_value"), "edit_seq"), _CELL, ["edit_seq"])
+    return winners.join(held, _CELL).select(*_CHANGE)
 
 
 def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
@@ -107,16 +117,17 @@ def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     again, which corrects the history, until it no longer changes. An edit depends only on earlier
     ones, so the history that remains is the sequential one.
     """
-    spark = edits.sparkSession
     held = attribute_values(catalog, level)
+    usable = _edits_of(edits, level).join(catalog.table(level.table), "nid", "left_semi")
     links, edits = in_parallel(
-        spark, lambda: materialize(push_graph(catalog, level)), lambda: _numbered_edits(catalog, edits, level)
+        edits.sparkSession, lambda: materialize(push_graph(catalog, level)), lambda: _with_value_ids(usable)
     )
     reach = graph.shortest_hops(links, edits.selectExpr("nid AS origin", "nid AS node"))
     history = (
         edits.withColumnRenamed("nid", "origin")
         .join(reach, "origin")
-        .selectExpr("edit_seq", "node AS nid", "attr_name", "value_id", "true AS changed", "false AS was_stopped")
+        .selectExpr("edit_seq", "node AS nid", "attr_name", "value_id", "hops = 0 AS is_target")
+        .withColumns({"changed": F.lit(True), "was_stopped": F.lit(False)})
         .join(_holders(held, edits).withColumnRenamed("value_id", "first_value_id"), _CELL, "left")
     )
     state = LoopState()
@@ -128,7 +139,7 @@ def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
         judged, unsettled = state.advance(judged, F.expr("any(stopped != was_stopped)"))
         if not unsettled:
             break
-        history = _spread_again(judged, edits, links)
+        history = _spread_again(judged, links)
     return (
         judged.where("changed")
         .withColumn("previous_seq", F.col("previous.edit_seq"))
@@ -165,15 +176,15 @@ def _field_owners(catalog: Catalog, level: Level) -> DataFrame:
     return fields.join(entities, "entity_nid", "left").selectExpr("field_nid", "field_nid AS nid", "is_external")
 
 
-def _numbered_edits(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
-    """The usable edits of ``level``. ``value_id`` stands for the attribute and text, so walks carry no text."""
-    usable = (
-        edits.where((F.col("object_level") == level.name) & F.col("attr_name").isin(*level.attributes))
-        .join(catalog.table(level.table), "nid", "left_semi")
-        .selectExpr("edit_seq", *_CELL, "new_value", "array(attr_name, new_value) AS setting")
-    )
-    value_ids = usable.groupBy("setting").agg(F.min("edit_seq").alias("value_id"))
-    return materialize(usable.join(value_ids, "setting").drop("setting"))
+def _edits_of(edits: DataFrame, level: Level) -> DataFrame:
+    return edits.where((F.col("object_level") == level.name) & F.col("attr_name").isin(*level.attributes))
+
+
+def _with_value_ids(edits: DataFrame) -> DataFrame:
+    """``edits``, stored with a ``value_id`` that stands for their attribute and text, so that walks carry no text."""
+    edits = edits.selectExpr("edit_seq", *_CELL, "new_value", "array(attr_name, new_value) AS setting")
+    value_ids = edits.groupBy("setting").agg(F.min("edit_seq").alias("value_id"))
+    return materialize(edits.join(value_ids, "setting").drop("setting"))
 
 
 def _holders(held: DataFrame, edits: DataFrame) -> DataFrame:
@@ -183,21 +194,26 @@ def _holders(held: DataFrame, edits: DataFrame) -> DataFrame:
     return holding.join(settings, "setting").select(*_CELL, "value_id")
 
 
-def _spread_again(judged: DataFrame, edits: DataFrame, links: DataFrame) -> DataFrame:
+def _spread_again(judged: DataFrame, links: DataFrame) -> DataFrame:
     """The next guess at the history: edits whose stops have moved are spread anew, the others stay."""
-    moved = judged.where("stopped != was_stopped").selectExpr("edit_seq", "true AS moved").distinct()
-    starts = edits.join(moved, "edit_seq").selectExpr("edit_seq AS lane", "nid AS node", "edit_seq AS label")
-    barriers = judged.where("stopped").selectExpr("edit_seq AS lane", "nid AS node")
-    reached = graph.flood(links, starts, barriers).selectExpr("lane AS edit_seq", "node AS nid", "true AS reached")
+    moved = (
+        judged.groupBy("edit_seq")
+        .agg(F.expr("any(stopped != was_stopped) AS moved"), F.expr("any(is_target AND NOT stopped) AS starts"))
+        .where("moved")
+    )
+    passable = materialize(judged.where("NOT stopped").join(moved.where("starts"), "edit_seq", "left_semi"))
+    # Each edit walks its own copy of the objects that let it pass.
+    passable = passable.selectExpr("edit_seq", "nid", "is_target", "array(edit_seq, nid) AS node")
+    steps = (
+        passable.selectExpr("edit_seq", "nid AS src", "node AS near")
+        .join(links, "src")
+        .join(passable.selectExpr("edit_seq", "nid AS dst", "node AS far"), ["edit_seq", "dst"])
+        .selectExpr("near AS src", "far AS dst")
+    )
+    reached = graph.shortest_hops(steps, passable.where("is_target").withColumnRenamed("edit_seq", "origin"))
     return (
         judged.join(moved, "edit_seq", "left")
-        .join(reached, ["edit_seq", "nid"], "left")
-        .selectExpr(
-            "edit_seq",
-            *_CELL,
-            "value_id",
-            "first_value_id",
-            "if(moved, reached IS NOT NULL, changed) AS changed",
-            "stopped AS was_stopped",
-        )
+        .join(reached.selectExpr("origin AS edit_seq", "node[1] AS nid", "hops"), ["edit_seq", "nid"], "left")
+        .withColumns({"changed": F.expr("if(moved, hops IS NOT NULL, changed)"), "was_stopped": F.col("stopped")})
+        .drop("previous", "stopped", "moved", "starts", "hops")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import as_number
 from lakeintake.operators.ordering import top_per_group
+from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, LINE
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -43,7 +44,8 @@ def field_profiles(values: DataFrame) -> DataFrame:
 
 def top_values(values: DataFrame, limit: int) -> DataFrame:
     """Each field's ``limit`` most frequent values, and their share of its non-null values."""
-    counts = values.where("field_value IS NOT NULL AND field_nid IS NOT NULL").groupBy("field_nid", "field_value").count()
+    counts = values.groupBy("field_nid", "field_value").agg(F.count("field_value").alias("count"))
+    counts = materialize(counts.where("count > 0"))
     totals = counts.groupBy("field_nid").agg(F.sum("count").alias("total"))
     top = top_per_group(counts, ["field_nid"], [F.desc("count"), "field_value"], limit, rank="value_rank")
     return top.join(totals, "field_nid").selectExpr(
@@ -69,7 +71,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def quantiles(values: DataFrame) -> DataFrame:
     """Estimated ``QUANTILES`` of each numeric field, over the values that fit its type."""
-    numbers = values.select("field_nid", as_number(F.col("field_value"), F.col("data_type")).cast("double").alias("number"))
+    numbers = values.select("field_nid", as_number(F.col("field_value"), F.col("data_type"), "double").alias("number"))
     estimates = F.percentile_approx("number", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         numbers.groupBy("field_nid")

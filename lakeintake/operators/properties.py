@@ -74,7 +74,9 @@ def as_columns(properties: DataFrame, scope: str, **names: str) -> DataFrame:
 
 def copied_scope(name: Column) -> Column:
     """The scope that a work order's setting was copied from: ``entity``, ``source``, or else ``load``."""
-    return F.when(name.startswith(ENTITY_PREFIX), "entity").when(name.startswith(SOURCE_PREFIX), "source").otherwise("load")
+    return F.when(
+        name.startswith(ENTITY_PREFIX), "entity"
+    ).when(name.startswith(SOURCE_PREFIX), "source").otherwise("load")
 
 
 def query_schema(query: Column) -> Column:

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import fits
-from lakeintake.functions.delimited import QUOTED_CSV, TextFormat, clean_value
+from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import checked_regex, empty_as_null, matches, matches_rule, whole_number
 from lakeintake.operators.properties import as_columns
+from lakeintake.runtime import measured
 from lakeintake.schemas import DELIVERY, LINE
 
 RECORD_CLASSES = ("good", "bad", "ugly", "chaff")
 CLASS_COUNTS = [f"{name}_count" for name in RECORD_CLASSES]
 # Lines meet layouts on both columns, so no line is ever joined to a layout wider than itself.
 LAYOUT_KEY = ["entity_nid", "field_count"]
+# Layouts up to this width are also compiled into one pattern; wider ones are only checked value by value.
+MAX_PATTERN_FIELDS = 250
 
 
 def data_lines(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
@@ -46,17 +49,23 @@ def width(values: str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(-1))
 
 
-def layouts(fields: DataFrame, max_fields: int | None = QUOTED_CSV.max_fields) -> DataFrame:
-    """Per entity: its ``field_count`` and the ``field_nids``, ``field_names`` and ``field_types`` in order.
+def of_entities(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a catalog ``table`` that concerns the entities in ``rows``, which is usually small enough to broadcast."""
+    return table.join(measured(rows.select("entity_nid").distinct()), "entity_nid", "left_semi")
 
-    An entity with more than ``max_fields`` fields can match no line, so its list is not built.
+
+def layouts(fields: DataFrame, rows: DataFrame, max_fields: int | None = QUOTED_CSV.max_fields) -> DataFrame:
+    """For each entity in ``rows``: its ``field_count``, ``field_nids``, ``field_names`` and ``field_types``.
+
+    An entity with more than ``max_fields`` fields can match no line, so its lists are not built.
     """
+    wanted = of_entities(fields, rows)
     if max_fields:
         too_wide = fields.groupBy("entity_nid").count().where(F.col("count") > max_fields)
-        fields = fields.join(too_wide, "entity_nid", "left_anti")
+        wanted = wanted.join(too_wide, "entity_nid", "left_anti")
     in_order = F.expr("sort_array(collect_list(struct(field_position, nid, sname, data_type))) AS layout")
-    return (
-        fields.groupBy("entity_nid")
+    return measured(
+        wanted.groupBy("entity_nid")
         .agg(in_order)
         .selectExpr(
             "entity_nid",
@@ -69,50 +78,59 @@ def layouts(fields: DataFrame, max_fields: int | None = QUOTED_CSV.max_fields) -
 
 
 def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """Every line of the delimited files with its ``record_class``, ``reason``, ``unfit_fields`` and values.
+    """Every line of the delimited files with its ``record_class``, its ``reason`` and its ``unfit_fields``.
 
-    *Chaff* holds no record. A *bad* record has the wrong size, quoting, pattern or number of
+    *Chaff* holds no record. A *bad* record has the wrong size, pattern, quoting or number of
     fields. An *ugly* one has a value that does not fit its field's type. The rest are *good*.
+
+    Most records are good, and one match against their layout's pattern proves it. Only the others
+    are cut into values, to find out what is wrong with them.
     """
-    line, framing = F.col("line_text"), F.col("framing")
-    unfit = F.filter(
-        "field_names", lambda _, index: ~fits(F.get("field_values", index), F.get("field_types", index))
+    line, shapes = F.col("line_text"), layouts(fields, lines, text_format.max_fields)
+    patterns = shapes.where(F.col("field_count") <= MAX_PATTERN_FIELDS).select(
+        "entity_nid", text_format.good_record_pattern(F.col("field_types")).alias("good_pattern")
     )
-    flaw = F.when(text_format.is_oversized(line), "size").when(F.isnull("field_values"), "quoting")
+    first_look = text_format.framing(F.col("line_no"), line).when(text_format.is_oversized(line), "size")
     if text_format.record_pattern is not None:
-        flaw = flaw.when(~matches(line, text_format.record_pattern), "pattern")
+        first_look = first_look.when(~matches(line, text_format.record_pattern), "pattern")
+    unfit = F.filter("field_names", lambda _, place: ~fits(F.get("field_values", place), F.get("field_types", place)))
+    closer_look = F.expr(
+        """CASE WHEN field_values IS NULL THEN 'quoting'
+                WHEN field_types IS NULL THEN 'field_count'
+                WHEN size(unfit_fields) > 0 THEN 'type'
+                ELSE 'good' END"""
+    )
     return (
         data_lines(lines, text_format)
-        .withColumn("framing", text_format.framing(F.col("line_no"), line))
-        .withColumn("field_values", F.when(framing.isNull(), text_format.values(line)))
-        .withColumn("field_count", width("field_values"))
-        .join(layouts(fields, text_format.max_fields), LAYOUT_KEY, "left")
-        .withColumns(
-            {"flaw": flaw.when(F.isnull("field_types"), "field_count"), "unfit_fields": F.coalesce(unfit, F.array())}
+        .join(patterns, "entity_nid", "left")
+        .select(
+            *lines.columns, first_look.when(F.regexp_instr(line, F.col("good_pattern")) > 0, "good").alias("finding")
         )
+        .withColumn("field_values", F.when(F.isnull("finding"), text_format.values(line)))
+        .withColumn("field_count", width("field_values"))
+        .join(shapes, LAYOUT_KEY, "left")
+        .withColumn("unfit_fields", F.coalesce(unfit, F.array()))
+        .withColumn("finding", F.coalesce("finding", closer_look))
         .selectExpr(
             *lines.columns,
-            """CASE WHEN framing IS NOT NULL THEN 'chaff'
-                    WHEN flaw IS NOT NULL THEN 'bad'
-                    WHEN size(unfit_fields) > 0 THEN 'ugly'
-                    ELSE 'good' END AS record_class""",
-            "coalesce(framing, flaw, if(size(unfit_fields) > 0, 'type', NULL)) AS reason",
+            """CASE WHEN finding = 'good' THEN 'good'
+                    WHEN finding = 'type' THEN 'ugly'
+                    WHEN finding IN ('header', 'trailer', 'blank') THEN 'chaff'
+                    ELSE 'bad' END AS record_class""",
+            "nullif(finding, 'good') AS reason",
             "unfit_fields",
-            "field_values",
         )
     )
 
 
 def accept_all(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """The columns of ``classify`` without validation: every record is good."""
-    line = F.col("line_text")
-    framing = text_format.framing(F.col("line_no"), line)
+    framing = text_format.framing(F.col("line_no"), F.col("line_text"))
     return data_lines(lines, text_format).withColumns(
         {
             "record_class": F.when(framing.isNull(), "good").otherwise("chaff"),
             "reason": framing,
             "unfit_fields": F.array().cast("array<string>"),
-            "field_values": F.when(framing.isNull(), text_format.values(line)),
         }
     )
 
@@ -128,14 +146,14 @@ def class_counts() -> list[Column]:
 
 
 def complete_records(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """The well-formed records with one value per field, with their untrimmed ``raw_fields`` and their layout."""
+    """The well-formed records with one value per field, with their ``raw_fields`` as written and their layout."""
     line = F.col("line_text")
     return (
         record_lines(lines, text_format)
         .where(text_format.is_well_formed(line))
-        .select(*LINE, text_format.fields(line).alias("raw_fields"))
+        .select(*LINE, text_format.cut(line).alias("raw_fields"))
         .withColumn("field_count", width("raw_fields"))
-        .join(layouts(fields, text_format.max_fields), LAYOUT_KEY)
+        .join(layouts(fields, lines, text_format.max_fields), LAYOUT_KEY)
     )
 
 
@@ -148,8 +166,8 @@ def field_values(lines: DataFrame, fields: DataFrame, text_format: TextFormat =
         *DELIVERY,
         F.expr("field_nids[place] AS field_nid"),
         F.expr("field_types[place] AS data_type"),
-        clean_value(F.col("raw_field")).alias("field_value"),
-    )
+        F.trim(text_format.unquoted(F.col("raw_field"))).alias("field_value"),
+    ).withColumn("field_value", empty_as_null(F.col("field_value")))
 
 
 def text_rule(pattern: str, is_regex: str) -> tuple[Column, Column]:
@@ -177,24 +195,27 @@ def clean(lines: DataFrame, properties: DataFrame, text_format: TextFormat = QUO
         left = F.when(F.col("trim_left") == "false", value).otherwise(F.ltrim(value))
         return F.when(F.col("trim_right") == "false", left).otherwise(F.rtrim(left))
 
-    def unless_marker(value: Column) -> Column:
-        return F.when(~matches_rule(value, F.col("literal"), F.col("regex")), value)
+    def is_marker(value: Column) -> Column:
+        return (value != "") & matches_rule(value, F.col("literal"), F.col("regex"))
+
+    def kept(value: Column) -> Column:
+        return F.when((value != "") & ~F.array_contains("markers", value), value)
 
     line = F.col("line_text")
     return (
         record_lines(lines, text_format)
         .where(text_format.is_well_formed(line))
-        .join(rules, "entity_nid", "left")
-        .withColumn("trimmed", F.transform(F.transform(text_format.fields(line), trimmed), empty_as_null))
-        .withColumn("field_values", F.transform("trimmed", unless_marker))
-        .selectExpr(
-            *LINE, "field_values", "size(array_compact(trimmed)) - size(array_compact(field_values)) AS marker_count"
-        )
+        .join(measured(of_entities(rules, lines)), "entity_nid", "left")
+        .select(*LINE, "literal", "regex", F.transform(text_format.fields(line), trimmed).alias("trimmed"))
+        .withColumn("markers", F.filter("trimmed", is_marker))
+        .select(*LINE, F.transform("trimmed", kept).alias("field_values"), F.size("markers").alias("marker_count"))
     )
 
 
-def rule_violations(values: DataFrame, properties: DataFrame) -> DataFrame:
-    """Per field, delivery and rule, how many of ``field_values`` break it. A length limit of 0 is no limit."""
+def rule_violations(
+    lines: DataFrame, fields: DataFrame, properties: DataFrame, text_format: TextFormat = QUOTED_CSV
+) -> DataFrame:
+    """Per field, delivery and rule, how many values of complete records break it. A length limit of 0 is no limit."""
     rules = as_columns(
         properties,
         "entity",
@@ -213,7 +234,8 @@ def rule_violations(values: DataFrame, properties: DataFrame) -> DataFrame:
     }
     place = ["field_nid", "delivery_key", "entity_nid"]
     return (
-        values.join(rules, "entity_nid", "left")
+        field_values(lines, fields, text_format)
+        .join(measured(of_entities(rules, lines)), "entity_nid", "left")
         .groupBy(*place)
         .agg(*[F.count_if(test).alias(rule) for rule, test in broken.items()])
         .unpivot(place, list(broken), "rule_name", "violation_count")

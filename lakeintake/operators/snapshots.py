@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.functions.delimited import QUOTED_CSV, TextFormat, clean_value
+from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import records
 from lakeintake.operators.drift import delivery_day
 from lakeintake.operators.ordering import with_previous
-from lakeintake.runtime import materialize
+from lakeintake.runtime import materialize, measured
 from lakeintake.schemas import DELIVERY, LINE
 
 
@@ -20,12 +20,15 @@ def delta(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_
     counts. Each record is sent to the one or two comparisons that it takes part in, and one
     aggregation by record key then settles all of them.
     """
-    keyed = (
-        records.complete_records(lines, fields, text_format)
-        .select(*LINE, F.transform("raw_fields", clean_value).alias("field_values"))
-        .withColumn("record_key", F.get("field_values", 0))
-    )
-    deliveries = materialize(keyed.groupBy(*DELIVERY).agg(F.count("record_key").alias("keys")).where("keys > 0"))
+    widths = records.of_entities(fields, lines).groupBy("entity_nid")
+    widths = widths.agg(F.expr("int(count(*)) AS field_count"), F.lit(True).alias("is_complete"))
+    keyed = materialize(
+        records.parse(lines, text_format)
+        .withColumn("field_count", records.width("field_values"))
+        .join(measured(widths), records.LAYOUT_KEY, "left")
+        .select(*LINE, "field_values", F.expr("if(is_complete, get(field_values, 0), NULL) AS record_key"))
+    ).where("record_key IS NOT NULL")
+    deliveries = materialize(keyed.select(*DELIVERY).distinct())
     pairs = with_previous(
         deliveries, ["entity_nid"], ["delivery_key"], F.col("delivery_key"), "previous_key", block=delivery_day()
     ).where("previous_key IS NOT NULL")
@@ -33,11 +36,11 @@ def delta(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_
     last_record = "max_by(field_values, struct(file_name, line_no))"
     return (
         keyed.withColumnRenamed("delivery_key", "side")
-        .join(sides, ["entity_nid", "side"])
+        .join(measured(sides), ["entity_nid", "side"])
         .groupBy(*DELIVERY, "record_key", "previous_key")
         .agg(
-            F.expr(f"{last_record} FILTER (WHERE record_key IS NOT NULL AND side = previous_key) AS old"),
-            F.expr(f"{last_record} FILTER (WHERE record_key IS NOT NULL AND side = delivery_key) AS new"),
+            F.expr(f"{last_record} FILTER (WHERE side = previous_key) AS old"),
+            F.expr(f"{last_record} FILTER (WHERE side = delivery_key) AS new"),
         )
         .where("old IS DISTINCT FROM new")
         .withColumn(

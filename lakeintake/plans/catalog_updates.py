@@ -65,7 +65,9 @@ def register_schemas(
     return _commit_entities(lake, catalog, placement.for_entities(owned), cat_sources=sources).select("nid")
 
 
-def register_new_tables(lake: Lake, scans: DataFrame, sources: DataFrame, placement: Placement = Placement()) -> DataFrame:
+def register_new_tables(
+    lake: Lake, scans: DataFrame, sources: DataFrame, placement: Placement = Placement()
+) -> DataFrame:
     """Add the tables that have appeared in the databases of ``sources``, and return them."""
     catalog = lake.catalog()
     owners = sources.selectExpr("nid AS source_nid", "sname AS source_name")
@@ -77,7 +79,10 @@ def register_new_tables(lake: Lake, scans: DataFrame, sources: DataFrame, placem
 def describe_tables(spark: SparkSession, schemas: Mapping[str, StructType]) -> DataFrame:
     """Spark schemas, by table name, in the form that ``register_tables`` takes."""
     tables = [
-        {"entity_name": name, "columns": [{"field_name": c.name, "data_type": catalog_type(c.dataType)} for c in schema]}
+        {
+            "entity_name": name,
+            "columns": [{"field_name": c.name, "data_type": catalog_type(c.dataType)} for c in schema],
+        }
         for name, schema in schemas.items()
     ]
     return small_table(spark, tables, f"entity_name string, columns {COLUMN_LIST}")
@@ -133,10 +138,10 @@ def rename_sources(lake: Lake, substring: str) -> DataFrame:
     return renames
 
 
-def sync_metadata(lake: Lake, edits: DataFrame, level: metadata_sync.Level, max_hops: int | None = None) -> DataFrame:
+def sync_metadata(lake: Lake, edits: DataFrame, level: metadata_sync.Level) -> DataFrame:
     """Apply a batch of edits with all that follows from them, and return the changed values."""
     catalog = lake.catalog()
-    changes = materialize(metadata_sync.cascade(catalog, edits, level, max_hops))
+    changes = materialize(metadata_sync.cascade(catalog, edits, level))
     lake.commit(**{level.table: metadata_sync.apply_changes(catalog.table(level.table), changes, level)})
     return changes
 
@@ -150,7 +155,9 @@ def replay_field_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     applied = catalog.table("field_audit").agg(F.max("edit_seq")).first()[0]
     fresh = edits if applied is None else edits.where(F.col("edit_seq") > applied)
     trail = materialize(metadata_sync.replay(catalog, fresh, level))
-    lake.commit(cat_fields=metadata_sync.apply_changes(catalog.fields, trail, level), **extended(catalog, field_audit=trail))
+    lake.commit(
+        cat_fields=metadata_sync.apply_changes(catalog.fields, trail, level), **extended(catalog, field_audit=trail)
+    )
     return trail
 
 
@@ -163,6 +170,10 @@ def grant_permissions(lake: Lake, grants: DataFrame, new_roles: DataFrame | None
 
 def _commit_entities(lake: Lake, catalog: Catalog, tables: DataFrame, **other_additions: DataFrame) -> DataFrame:
     entities, fields = new_entities(catalog, tables)
-    settings = entities.selectExpr("nid AS owner_nid", "'entity' AS prop_scope", "explode(settings) AS (prop_name, prop_value)")
-    lake.commit(**extended(catalog, cat_entities=entities, cat_fields=fields, cat_properties=settings, **other_additions))
+    settings = entities.selectExpr(
+        "nid AS owner_nid", "'entity' AS prop_scope", "explode(settings) AS (prop_name, prop_value)"
+    )
+    lake.commit(
+        **extended(catalog, cat_entities=entities, cat_fields=fields, cat_properties=settings, **other_additions)
+    )
     return entities

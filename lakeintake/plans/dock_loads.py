@@ -17,7 +17,7 @@ from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.times import delivery_key_at
 from lakeintake.operators import drift, ledger, profiling, records, rejects
 from lakeintake.operators.properties import as_columns
-from lakeintake.runtime import in_parallel, materialize, store, work_folder
+from lakeintake.runtime import in_parallel, materialize, measured, store, work_folder
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, now_millis
@@ -53,11 +53,13 @@ def load_deliveries(
         return f"{lake.path(kind)}/run_id={run_id}"
 
     lines = _not_yet_loaded(lake, records.data_lines(lines, text_format))
+    if lines.isEmpty():
+        return
     if switches.validation:
         judged = records.classify(lines, catalog.fields, text_format)
     else:
         judged = records.accept_all(lines, text_format)
-    judged = store(judged.drop("field_values"), place("archive") if switches.archiving else work_folder(spark, "lines"))
+    judged = store(judged, place("archive") if switches.archiving else work_folder(spark, "lines"))
     rejected = judged.where(records.is_rejected())
 
     def store_good_records() -> None:
@@ -143,7 +145,7 @@ def redeliver(lines: DataFrame, properties: DataFrame, folder: str, text_format:
     increments = deliveries.where("base_type IS NOT NULL").select(*MONTH, "delivery_key")
     snapshots = deliveries.where("base_type IS NULL").groupBy(*MONTH).agg(F.max("delivery_key").alias("delivery_key"))
     stored = PARQUET.read(lines.sparkSession, folder, MONTHLY_SCHEMA).join(increments, increments.columns, "left_semi")
-    missing = rows.join(increments, DELIVERY, "left_semi").join(stored, LINE, "left_anti")
+    missing = rows.join(increments, DELIVERY, "left_semi").join(measured(stored.select(*LINE)), LINE, "left_anti")
     PARQUET.write_partitions(missing, folder, MONTH, append=True)
     PARQUET.write_partitions(rows.join(snapshots, DELIVERY, "left_semi"), folder, MONTH)
 
@@ -151,4 +153,4 @@ def redeliver(lines: DataFrame, properties: DataFrame, folder: str, text_format:
 def _not_yet_loaded(lake: Lake, lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"))
     loaded = lake.finished_deliveries(*sizes.columns).join(sizes, sizes.columns, "left_semi")
-    return lines.join(loaded, DELIVERY, "left_anti")
+    return lines.join(measured(loaded), DELIVERY, "left_anti")

@@ -48,8 +48,8 @@ def version_rows(lake: Lake, version_nid: int) -> DataFrame:
     """The records of one version of an entity, under that version's own column names."""
     catalog = lake.catalog()
     deliveries = catalog.table("schema_history").where(F.col("version_nid") == version_nid)
-    layout = records.layouts(catalog.fields.where(F.col("entity_nid") == version_nid)).first()
-    columns = [F.get("field_values", place).alias(name) for place, name in enumerate(layout.field_names if layout else [])]
+    layout = catalog.fields.where(F.col("entity_nid") == version_nid).orderBy("field_position", "nid").select("sname")
+    columns = [F.get("field_values", place).alias(field.sname) for place, field in enumerate(layout.collect())]
     return lake.records().join(deliveries, DELIVERY, "left_semi").select("delivery_key", *columns)
 
 
@@ -67,11 +67,13 @@ def _pending_deliveries(catalog: Catalog, lines: DataFrame, text_format: TextFor
     sizes = records.data_lines(lines, text_format).groupBy(*DELIVERY)
     sizes = sizes.agg(F.count_if(records.is_record(text_format)).alias("record_count"))
     headed = drift.delivery_headers(lines, text_format).join(history, DELIVERY, "left_anti").join(current, "entity_nid")
-    checked = drift.against_layout(headed, catalog.fields, text_format, layout_of="current_nid")
+    checked = drift.against_layout(
+        materialize(headed.join(sizes, DELIVERY)), catalog.fields, text_format, layout_of="current_nid"
+    )
     day = drift.delivery_day().alias("day")
     earlier_changes = history.where("reloaded").groupBy("entity_nid", day).agg(F.count("*").alias("earlier"))
     return (
-        drift.schema_changes(materialize(checked.join(sizes, DELIVERY)))
+        drift.schema_changes(materialize(checked))
         .select("*", day)
         .join(earlier_changes, ["entity_nid", "day"], "left")
         .withColumns(
@@ -86,7 +88,9 @@ def _pending_deliveries(catalog: Catalog, lines: DataFrame, text_format: TextFor
 def _evolved_tables(catalog: Catalog, pending: DataFrame) -> dict[str, DataFrame]:
     """The entity, field and history tables once ``pending`` is loaded."""
     inherited = catalog.entities.withColumnRenamed("nid", "current_nid")
-    columns = F.expr("transform(header_names, name -> named_struct('field_name', coalesce(name, ''), 'data_type', 'STRING'))")
+    columns = F.expr(
+        "transform(header_names, name -> named_struct('field_name', coalesce(name, ''), 'data_type', 'STRING'))"
+    )
     entities, fields = new_entities(
         catalog, pending.where("reloaded").withColumn("columns", columns).join(inherited, "current_nid")
     )

@@ -23,7 +23,9 @@ class Listing(NamedTuple):
     quarantine: DataFrame
 
 
-def terminate_loads(lake: Lake, source: str | None = None, entity: str | None = None, newest: int = NEWEST_LOADS) -> DataFrame:
+def terminate_loads(
+    lake: Lake, source: str | None = None, entity: str | None = None, newest: int = NEWEST_LOADS
+) -> DataFrame:
     """Request termination of the running loads among each entity's ``newest``, and return the new states.
 
     ``source`` and ``entity`` narrow this to the entities that the ledger knows by those names.

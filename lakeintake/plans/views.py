@@ -40,15 +40,15 @@ def create_view(
     bound_query = f"({'WITH ' + bindings if bindings else ''} SELECT * FROM (\n{query}\n))"
     try:
         schema = spark.sql(f"SELECT * FROM {bound_query}").schema
-        definition = f"SELECT {', '.join(map(_shown, schema))} FROM {bound_query}"
-        spark.sql(definition)
     except AnalysisException as error:
         raise InvalidView(f"The query of {source}.{name} is not valid: {error}") from error
+    if len({column.name.lower() for column in schema}) < len(schema):
+        raise InvalidView(f"The query of {source}.{name} has two columns of the same name")
     _refuse_other_definition(lake, source, name, query)
 
     view = identifier(source, name)
     ensure_database(spark, source, lake.path("databases", source))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(_shown, schema))} FROM {bound_query}")
     settings = F.create_map(*map(F.lit, [properties.SOURCE_QUERY, query, VIEW_INPUTS, json.dumps(dict(inputs))]))
     described = describe_tables(spark, {name: schema}).withColumn("settings", settings)
     register_tables(lake, source, "INTERNAL", described, placement, entity_type="USER")

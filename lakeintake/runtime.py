@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -65,38 +65,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, "step"))
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows."""
+    return LoopState().advance(rows, F.count("*"))
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows``, ready to be joined to a large table that should not be shuffled without need.
+
+    Spark takes a summary of a large table to be large too, and has shuffled the other side of the
+    join before it finds out otherwise. So unless the estimate already allows a broadcast, the rows
+    are stored first. Spark then broadcasts them if they really are small, and shuffles if not.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if estimated_bytes(rows) <= threshold else materialize(rows)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; nothing is computed."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 class LoopState:
-    """The state of an iterative job: one table in the shared folder, replaced on every pass."""
+    """The state of an iterative job, as a table in the shared folder that every pass replaces."""
 
     def __init__(self) -> None:
-        self._own_folder: str | None = None
+        self._own_folders: list[str] = []
 
     def advance(self, rows: DataFrame, progress: Column) -> tuple[DataFrame, Any]:
         """Store the next state and return it with the aggregate ``progress``, measured while writing.
 
-        The table that the previous call made is removed and must not be read again.
+        The state before it stays readable. The one before that, which this object made, is removed.
         """
-        spark = rows.sparkSession
-        observation = Observation()
-        folder = work_folder(spark, "pass")
-        stored = store(rows.observe(observation, progress.alias("progress")), folder)
-        if self._own_folder:
-            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
+        spark, observation = rows.sparkSession, Observation()
+        self._own_folders.append(work_folder(spark, "pass"))
+        stored = store(rows.observe(observation, progress.alias("progress")), self._own_folders[-1])
+        if len(self._own_folders) > 2:
+            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._own_folders.pop(0))
             superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
-        self._own_folder = folder
         return stored, observation.get["progress"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

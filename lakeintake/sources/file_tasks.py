@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 CHUNK_BYTES = 8 * 1024 * 1024
@@ -39,6 +39,19 @@ def published(qualified_path: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def list_matches(name_regex: str, of_files: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``source`` and ``size`` of the files, or else the folders, in each ``source`` folder whose name matches."""
+    for batch in batches:
+        sources, sizes = [], []
+        for folder in batch["source"].to_pylist():
+            file_system, path = locate(folder)
+            for entry in file_system.get_file_info(FileSelector(path)):
+                if entry.is_file == of_files and re.fullmatch(name_regex, entry.base_name):
+                    sources.append(f"{folder}/{entry.base_name}")
+                    sizes.append(entry.size)
+        yield pa.record_batch({"source": pa.array(sources, pa.string()), "size": pa.array(sizes, pa.int64())})
+
+
 def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each ``source`` to its ``target`` in chunks, and report the size and SHA-256 of what was written."""
     for batch in batches:

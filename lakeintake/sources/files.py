@@ -1,12 +1,13 @@
 """Reading and landing files by pattern.
 
 In a pattern, ``*`` stands for any run of characters within one name and ``?`` for one character.
-As everywhere in Spark, files and folders whose name starts with ``_`` or ``.`` are not seen.
+Names that start with ``.`` are not seen, and Spark's text reader also skips those with ``_``.
 """
 
 from __future__ import annotations
 
 import re
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import BYTE_ORDER_MARK, matches, regex_literal, without_prefix
-from lakeintake.runtime import materialize
+from lakeintake.runtime import materialize, measured
 from lakeintake.sources import file_tasks, folders
 
 BLOCK_BYTES = 1024 * 1024
@@ -70,7 +71,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
     text = F.make_valid_utf8(F.col("content").cast("string")) if charset == "UTF-8" else F.decode("content", charset)
     return (
         lines.withColumn("bytes_in_split", F.sum("size").over(through_line) - F.col("size"))
-        .join(splits, ["uri", "split"])
+        .join(measured(splits), ["uri", "split"])
         .withColumn("line_no", F.col("position") + F.col("line_shift"))
         .select(
             "file_path",
@@ -95,20 +96,25 @@ def dock_place(path: str) -> list[Column]:
     def from_end(place: int) -> Column:
         return F.substring_index(F.substring_index(path, "/", -place), "/", 1)
 
-    return [from_end(3).try_cast("bigint").alias("entity_nid"), from_end(2).alias("delivery_key"), from_end(1).alias("file_name")]
+    return [
+        from_end(3).try_cast("bigint").alias("entity_nid"),
+        from_end(2).alias("delivery_key"),
+        from_end(1).alias("file_name"),
+    ]
 
 
 def read_blocks(spark: SparkSession, pattern: str, record_bytes: int) -> DataFrame:
     """Files without line ends as ``(file_path, byte_offset, content)`` blocks of whole records, read in parallel."""
     length = max(BLOCK_BYTES // record_bytes, 1) * record_bytes
-    files = _listing(spark, pattern).where("size > 0")
+    files = materialize(_listing(spark, pattern).where("size > 0"))
     total_bytes = files.agg(F.sum("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // (length * BLOCKS_PER_TASK))
     ranges = files.selectExpr(
-        "source", "file_path", f"explode(sequence(0L, size - 1, {length})) AS byte_offset", f"{length} AS length"
+        "source", f"explode(sequence(0L, size - 1, {length})) AS byte_offset", f"{length} AS length"
     ).repartition(tasks)
-    schema = "source string, file_path string, byte_offset bigint, length int, content binary"
-    return ranges.mapInArrow(file_tasks.read_ranges, schema).select("file_path", "byte_offset", "content")
+    schema = "source string, byte_offset bigint, length int, content binary"
+    blocks = ranges.mapInArrow(file_tasks.read_ranges, schema)
+    return blocks.select(F.regexp_replace("source", _FILE_SYSTEM, "").alias("file_path"), "byte_offset", "content")
 
 
 def land_files(spark: SparkSession, pattern: str, destination: str) -> DataFrame:
@@ -117,18 +123,27 @@ def land_files(spark: SparkSession, pattern: str, destination: str) -> DataFrame
     A file keeps the part of its path from the pattern's first wildcard on. It is streamed by an
     executor, so its size is not limited by memory. Landing it again replaces it with the same bytes.
     """
-    *parents, _ = _plain_path(folders.qualified(spark, pattern)).split("/")
-    fixed_part = "/".join(takewhile(lambda name: not _WILDCARDS.keys() & set(name), parents))
-    target = F.concat(F.lit(folders.qualified(spark, destination)), F.substr("file_path", F.lit(len(fixed_part) + 1)))
+    target = F.concat(F.lit(folders.qualified(spark, destination)), "varying_part")
     copies = _listing(spark, pattern).select("source", target.alias("target"))
     landed = copies.mapInArrow(file_tasks.copy_files, "source string, target string, byte_count bigint, sha256 string")
     return materialize(landed.selectExpr("target AS landed_path", "byte_count", "sha256"))
 
 
 def _listing(spark: SparkSession, pattern: str) -> DataFrame:
-    """The matching files, spread over tasks by size. Their content is not read."""
-    files = _matching(spark, spark.read.format("binaryFile"), pattern)
-    return files.select(F.col("path").alias("source"), _file_path().alias("file_path"), F.col("length").alias("size"))
+    """The ``source`` and ``size`` of each matching file, and the ``varying_part`` of its path.
+
+    The executors expand the pattern one level at a time, so the list is never held in one place.
+    """
+    names = folders.qualified(spark, pattern).split("/")
+    fixed = list(takewhile(lambda name: not _WILDCARDS.keys() & set(name), names[:-1]))
+    root = "/".join(fixed)
+    found = spark.range(1, numPartitions=1).select(F.lit(root).alias("source"))
+    for depth in range(len(fixed), len(names)):
+        name_regex = r"(?!\.)" + "".join(_WILDCARDS.get(char) or re.escape(char) for char in names[depth])
+        expand = partial(file_tasks.list_matches, name_regex, depth == len(names) - 1)
+        found = found.mapInArrow(expand, "source string, size bigint")
+        found = found.repartition(spark.sparkContext.defaultParallelism, "source")
+    return found.withColumn("varying_part", F.substr("source", F.lit(len(root) + 1)))
 
 
 def _matching(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
@@ -141,14 +156,10 @@ def _matching(spark: SparkSession, reader: DataFrameReader, pattern: str) -> Dat
     *parents, name = re.sub(r"([\[\]{}\\])", r"\\\1", pattern).split("/")
     root = "/".join(takewhile(lambda parent: parent != "*", parents))
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=name).load(root + "/")
-    regex = "".join(_WILDCARDS.get(char) or regex_literal(char) for char in _plain_path(pattern))
+    regex = "".join(_WILDCARDS.get(char) or regex_literal(char) for char in re.sub(_FILE_SYSTEM, "", pattern))
     return files.where(matches(_file_path(), regex))
 
 
-def _plain_path(qualified_path: str) -> str:
-    return re.sub(_FILE_SYSTEM, "", qualified_path)
-
-
 def _file_path(uri: str = "_metadata.file_path") -> Column:
     """A file's URI as a plain path. Unlike in a web form, a plus sign there is not a space."""
     return F.url_decode(F.replace(F.regexp_replace(uri, _FILE_SYSTEM, ""), F.lit("+"), F.lit("%2B")))

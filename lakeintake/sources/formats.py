@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from lakeintake.functions.times import millisecond_text
+from lakeintake.runtime import estimated_bytes
 from lakeintake.sources import folders
 from lakeintake.sources.tables import empty_table
 
 # Text with line breaks inside values cannot be split for reading, so its files are kept small.
 TEXT_ROWS_PER_FILE = 1_000_000
+SMALL_LOAD_BYTES = 16 * 1024 * 1024
 ROW_DELIMITERS = "\n\r\x01"
 
 
@@ -42,10 +44,16 @@ class StoredFormat:
     def write_partitions(self, rows: DataFrame, folder: str, by: Sequence[str], append: bool = False) -> None:
         """Replace, or ``append`` to, the partitions that ``rows`` belong to, and leave the others alone.
 
-        Rebalancing gives a small partition a single file and spreads a hot one over many tasks.
+        Rebalancing gives a small partition a single file and spreads a hot one over many tasks. It
+        would also give a small load to a single task, though, which then has to open all its files in turn.
         """
-        mode = "overwrite" if not append and folders.exists(rows.sparkSession, folder) else "append"
-        writer = self.writer(rows.hint("rebalance", *by)).option("partitionOverwriteMode", "dynamic")
+        spark = rows.sparkSession
+        if estimated_bytes(rows) <= SMALL_LOAD_BYTES:
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, *by)
+        else:
+            rows = rows.hint("rebalance", *by)
+        mode = "overwrite" if not append and folders.exists(spark, folder) else "append"
+        writer = self.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(folder, mode=mode, partitionBy=list(by))
 
 
@@ -57,6 +65,7 @@ def delimited_text(delimiter: str, quote_all: bool = False) -> StoredFormat:
             "sep": delimiter,
             "quote": '"',
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "quoteAll": str(quote_all).lower(),
             "lineSep": "\n",
             "multiLine": "true",

@@ -61,7 +61,9 @@ def once_per_message(handle: BatchHandler, destination: str) -> BatchHandler:
                 fresh = fresh.join(seen.where(F.col("batch_id") < batch_id), MESSAGE, "left_anti")
         offsets = batch.select(*MESSAGE, F.lit(batch_id).cast("bigint").alias("batch_id"), day)
         in_parallel(
-            spark, lambda: handle(fresh, batch_id), lambda: PARQUET.write_partitions(offsets, index, ["day"], append=True)
+            spark, lambda: handle(fresh, batch_id), lambda: PARQUET.write_partitions(
+                offsets, index, ["day"], append=True
+            )
         )
 
     return handle_new_messages

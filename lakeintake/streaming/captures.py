@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeintake.functions.documents import Member
 from lakeintake.functions.text import utf8_text
 from lakeintake.functions.times import naive_utc, time_literal, time_to_key
-from lakeintake.operators.messages import parse_json
+from lakeintake.operators.messages import ACCOUNT_CHANGE, parse_json
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import JSON_LINES, PARQUET
@@ -29,7 +29,9 @@ _TEXT_SCHEMA = "partition_no bigint, offset_no bigint, appended_at timestamp_ntz
 
 
 def capture_backlog(
-    spark: SparkSession, broker: Broker, destination: str, topics: Sequence[str] | None = None, from_beginning: bool = True
+    spark: SparkSession, broker: Broker, destination: str, topics: Sequence[
+        str
+    ] | None = None, from_beginning: bool = True
 ) -> DataFrame:
     """Land the messages that ``topics``, or all topics, hold by now, byte for byte; return all landed so far.
 
@@ -78,13 +80,9 @@ class JsonLanding:
     """
 
     destination: str
-    members: Sequence[Member]
+    members: Sequence[Member] = ACCOUNT_CHANGE
     hourly_by: str | None = None
 
-    def capture(self, spark: SparkSession, broker: Broker, topic: str, polling: Polling | None = None) -> None:
-        """Land ``topic`` for as long as ``polling`` says, and then until nothing is left."""
-        run(broker.subscribe(spark, [topic]), once_per_message(self.land, self.destination), self.destination, polling)
-
     def land(self, messages: DataFrame, batch_id: int) -> None:
         """Parse and store one batch, valid and invalid messages in a single write."""
         is_valid = F.col("is_valid")
@@ -93,7 +91,9 @@ class JsonLanding:
             hour = F.rpad(F.substring(time_to_key(F.col(self.hourly_by)), 1, 10), 14, "0")
             place["delivery_key"] = F.coalesce(hour, F.lit(REJECTED_KEY))
         place["batch_id"] = F.lit(batch_id)
-        rows = parse_json(messages, self.members).withColumns({**place, "msg_value": F.when(~is_valid, F.col("msg_value"))})
+        rows = parse_json(messages, self.members).withColumns(
+            {**place, "msg_value": F.when(~is_valid, F.col("msg_value"))}
+        )
         PARQUET.write_partitions(rows, self._folder, list(place))
 
     def messages(self, spark: SparkSession) -> DataFrame:
@@ -116,6 +116,18 @@ class JsonLanding:
         return ", ".join([SCHEMAS["topic_messages"], "is_valid boolean", *members, *key])
 
 
+def capture_json(
+    spark: SparkSession, broker: Broker, topic: str, landing: JsonLanding, polling: Polling | None = None
+) -> None:
+    """Land a JSON topic for as long as ``polling`` says, and then until nothing is left."""
+    run(
+        broker.subscribe(spark, [topic]),
+        once_per_message(landing.land, landing.destination),
+        landing.destination,
+        polling,
+    )
+
+
 def _first_started(spark: SparkSession, destination: str) -> datetime:
     """When the capture into ``destination`` was first started; a restart gets the same answer."""
     path = f"{destination}/first_started.json"

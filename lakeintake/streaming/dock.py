@@ -32,7 +32,8 @@ def validate_arrivals(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         zone = F.when(records.is_rejected(), QUARANTINE).when(F.col("record_class") == "good", GOOD).otherwise("chaff")
-        judged, folder = batch.withColumn("lake_zone", zone), f"{destination}/lines/batch_id={batch_id}"
+        judged = records.classify(batch, fields, text_format).withColumn("lake_zone", zone)
+        folder = f"{destination}/lines/batch_id={batch_id}"
         judged.write.parquet(folder, mode="overwrite", partitionBy="lake_zone")
         own = PARQUET.read(spark, folder, judged.schema).groupBy("entity_nid")
         (
@@ -46,7 +47,7 @@ def validate_arrivals(
             .write.parquet(counts_folder(batch_id), mode="overwrite")
         )
 
-    run(records.classify(lines, fields, text_format), store_batch, destination, polling)
+    run(lines, store_batch, destination, polling)
     last_batch = max(map(int, folders.children(spark, f"{destination}/counts")), default=0)
     reject_share = F.expr("try_divide(bad_count + ugly_count, good_count + bad_count + ugly_count)")
     return PARQUET.read(spark, counts_folder(last_batch), _COUNTS_SCHEMA).withColumn("reject_share", reject_share)
