@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeintake.functions.text import matches
+from lakeintake.functions.times import date_pattern
 
 NUMERIC_TYPES = ("INTEGER", "DECIMAL")
 NUMBER = "decimal(20,2)"
 
 _SPARK_TYPES = {"INTEGER": "bigint", "DECIMAL": NUMBER, "DATE": "date", "BOOLEAN": "boolean"}
 
-_DAY_OF_ANY_YEAR = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
-_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-
 # The text that each type accepts. A type that is not listed accepts any.
 VALUE_PATTERNS = {
     "INTEGER": "-?[0-9]{1,18}+",
     "DECIMAL": r"-?[0-9]{1,18}+(?:\.[0-9]{1,2})?",
-    "DATE": f"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)",
+    "DATE": date_pattern("-"),
     "BOOLEAN": "true|false",
 }
 

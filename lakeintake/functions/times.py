@@ -19,6 +19,17 @@ EPOCH = datetime(1970, 1, 1)
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
+def date_pattern(separator: str) -> str:
+    """A pattern for the real dates from year 1, written as year, month and day with ``separator`` between."""
+    day_of_any_year = (
+        f"(?:0[1-9]|1[0-2]){separator}(?:0[1-9]|1[0-9]|2[0-8])"
+        f"|(?:0[13-9]|1[0-2]){separator}(?:29|30)"
+        f"|(?:0[13578]|1[02]){separator}31"
+    )
+    leap_year = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+    return f"(?!0000)(?:[0-9]{{4}}{separator}(?:{day_of_any_year})|(?:{leap_year}){separator}02{separator}29)"
+
+
 def naive_utc(moment: datetime) -> datetime:
     """``moment`` on the UTC clock; a time without a zone is taken to be there already."""
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
@@ -59,7 +70,10 @@ def key_to_time(key: Column) -> Column:
 def time_to_key(time: Column) -> Column:
     """The delivery key of ``time``, fractions dropped; null outside the years 1 to 9999."""
     in_range = time.between(time_literal(datetime.min), time_literal(datetime.max))
-    return F.when(in_range, F.translate(F.substring(time.cast("string"), 1, 19), "-: ", ""))
+    digits = F.year(time).cast("bigint")
+    for part in (F.month, F.day, F.hour, F.minute, F.second):
+        digits = digits * 100 + part(time)
+    return F.when(in_range, F.lpad(digits.cast("string"), 14, "0"))
 
 
 def millis_to_time(millis: Column) -> Column:

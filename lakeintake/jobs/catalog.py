@@ -30,7 +30,7 @@ OFFERS_QUERY = (
 
 def catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the source and entity names in the ledger to catalog ids and source queries."""
-    return catalog.lookup(Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "work_orders"))
+    return catalog.resolve_names(Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "work_orders"))
 
 
 def catalog_page(
@@ -115,15 +115,18 @@ def apply_ingest_connection(
 def apply_import_options(
     spark: SparkSession,
     data_dir: str,
+    entities: tuple[str, ...] = (),
     connection: str = "bulk_ingest",
     options: properties.ImportOptions = INCREMENTAL_IMPORT,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Configure the entities that use a connection for incremental import by query."""
+    """Configure the named entities of a connection, or all of them, for incremental import by query."""
     lake = Lake.open(spark, out_dir, data_dir)
-    connections = properties.as_columns(lake.catalog().properties, "entity", connection=properties.CONNECTION_NAME)
-    applied = catalog_updates.apply_import_options(lake, connections.where(F.col("connection") == connection), options)
-    return applied.drop("action")
+    known = lake.catalog()
+    connections = properties.as_columns(known.properties, "entity", connection=properties.CONNECTION_NAME)
+    chosen = catalog.named(known.entities, entities).selectExpr("nid AS entity_nid")
+    connected = chosen.join(connections.where(F.col("connection") == connection), "entity_nid", "left_semi")
+    return catalog_updates.apply_import_options(lake, connected, options).drop("action")
 
 
 def rename_sources(

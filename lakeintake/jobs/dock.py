@@ -52,7 +52,7 @@ def strip_header_trailer(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store each file's body under ``part=body``, apart from its header and trailer, and check the header."""
     properties, folder = read_table(spark, data_dir, "cat_properties"), out_dir or work_folder(spark, "parts")
     parts = framing.split_parts(_lines(spark, data_dir), properties)
-    parts.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy="part")
+    parts.write.parquet(folder, partitionBy="part")
     return framing.summarize(PARQUET.read(spark, folder, parts.schema), properties).drop("trailer_ok")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.times import delivery_id, delivery_key_at, epoch_millis
 from lakeintake.operators import catalog, ledger, records
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import dock_loads, evolution, exports, merges, table_loads
 from lakeintake.runtime import in_parallel, materialize, work_folder
@@ -71,10 +72,10 @@ def redeliver_partitions(spark: SparkSession, data_dir: str, out_dir: str | None
     """Start a monthly table from each entity's first delivery, then apply the others to it."""
     folder, properties = out_dir or work_folder(spark, "monthly"), read_table(spark, data_dir, "cat_properties")
     lines = read_table(spark, data_dir, "landed_lines")
-    first = records.record_lines(lines).groupBy("entity_nid").agg(F.min("delivery_key").alias("delivery_key"))
-    first = materialize(first)
-    for deliveries in (lines.join(first, DELIVERY, "left_semi"), lines.join(first, DELIVERY, "left_anti")):
-        dock_loads.redeliver(deliveries, properties, folder)
+    per_entity = records.record_lines(lines).groupBy("entity_nid")
+    first = materialize(per_entity.agg(F.min("delivery_key").alias("delivery_key")))
+    for selection in ("left_semi", "left_anti"):
+        dock_loads.redeliver(lookup(lines, first, DELIVERY, selection), properties, folder)
     stored = PARQUET.read(spark, folder, dock_loads.MONTHLY_SCHEMA)
     return stored.groupBy(*DELIVERY, "load_month").agg(F.count("*").alias("record_count"))
 
@@ -174,7 +175,7 @@ def stored_format_sink(
     root, rows = out_dir or work_folder(spark, "formats"), read_table(spark, data_dir, ENTITY)
 
     def stored_as(name: str) -> DataFrame:
-        stored_format(name).writer(rows).save(f"{root}/{name}", mode="overwrite")
+        stored_format(name).writer(rows).save(f"{root}/{name}")
         return stored_format(name).read(spark, f"{root}/{name}", rows.schema).withColumn("stored_format", F.lit(name))
 
     stored = reduce(DataFrame.union, in_parallel(spark, *[partial(stored_as, name) for name in formats]))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeintake.operators import ledger, logs, messages, rejects
+from lakeintake.operators.joins import lookup
 from lakeintake.plans import reports
 from lakeintake.runtime import work_folder
 from lakeintake.sources.tables import read_table
@@ -41,7 +42,7 @@ def failed_load_log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     states = read_table(spark, data_dir, "work_orders")
     loads = ledger.current_orders(states, "load_status", "delivery_id", load_type=ledger.DATA_LOAD)
     errors = logs.delivery_errors(_application_lines(spark, data_dir))
-    failed = loads.where(F.col("load_status") == ledger.FAILED).join(errors, "delivery_id", "left")
+    failed = lookup(loads.where(F.col("load_status") == ledger.FAILED), errors, ["delivery_id"], "left")
     return failed.select("order_id", *errors.columns).fillna({"error_count": 0, "file_count": 0})
 
 

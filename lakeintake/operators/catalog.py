@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.text import capture, has_text, without
 from lakeintake.operators import properties
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import number_rows
 from lakeintake.runtime import in_parallel
 from lakeintake.schemas import SCHEMAS
@@ -29,7 +30,7 @@ def named(objects: DataFrame, names: Collection[str]) -> DataFrame:
     return objects.where(F.col("sname").isin(list(names))) if names else objects
 
 
-def lookup(catalog: Catalog, requests: DataFrame) -> DataFrame:
+def resolve_names(catalog: Catalog, requests: DataFrame) -> DataFrame:
     """Resolve ``(source_name, entity_name)`` pairs to external entities; only a unique match gives ids."""
     names = ["source_name", "entity_name"]
     queries = properties.as_columns(catalog.properties, "entity", source_query=properties.SOURCE_QUERY)
@@ -56,11 +57,10 @@ def origins(catalog: Catalog) -> DataFrame:
     )
     of_source = properties.as_columns(catalog.properties, "source", address="connection.string")
     schema_name, address, dock = properties.query_schema(F.col("query")), F.col("address"), F.split("dock", "/")
+    external = catalog.entities.where("entity_type = 'EXTERNAL'").selectExpr("nid AS entity_nid", "source_nid")
     return (
-        catalog.entities.where("entity_type = 'EXTERNAL'")
-        .selectExpr("nid AS entity_nid", "source_nid")
+        lookup(external, of_source, ["source_nid"], "left")
         .join(of_entity, "entity_nid", "left")
-        .join(of_source, "source_nid", "left")
         .select(
             "entity_nid",
             "table_name",
@@ -142,7 +142,7 @@ def source_renames(sources: DataFrame, substring: str) -> DataFrame:
     )
     claims = proposals.select("proposed_name").union(external.select(name)).groupBy("proposed_name").count()
     return (
-        proposals.join(claims, "proposed_name")
+        lookup(proposals, claims, ["proposed_name"])
         .selectExpr(*proposals.columns, "proposed_name != '' AND count = 1 AS renamed")
         .withColumn("final_name", F.expr("if(renamed, proposed_name, old_name)"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators.catalog import COLUMN_LIST
+from lakeintake.operators.joins import lookup
+from lakeintake.runtime import materialize
 from lakeintake.sources.tables import Catalog
 
 _TABLE = ["source_nid", "entity_name"]
@@ -49,7 +51,7 @@ def differences(catalog: Catalog, scans: DataFrame) -> DataFrame:
     present = entities.where("columns IS NOT NULL")
     scanned = present.selectExpr("entity_nid", "inline(columns) AS (field_name, scanned_type)", "true AS in_scan")
     registered = (
-        catalog.fields.join(present, "entity_nid", "left_semi")
+        lookup(catalog.fields, present, ["entity_nid"], "left_semi")
         .groupBy("entity_nid", F.col("sname").alias("field_name"))
         .agg(F.min_by("data_type", "nid").alias("catalog_type"), F.lit(True).alias("in_catalog"))
     )
@@ -70,19 +72,16 @@ def vanished_fields(catalog: Catalog, scans: DataFrame) -> DataFrame:
     """The catalog's fields whose table or column is missing from their source's newest scan."""
     entities = _entities_as_scanned(catalog, scans)
     still_there = entities.selectExpr("entity_nid", "explode(columns.field_name) AS sname")
-    scanned_fields = catalog.fields.join(entities, "entity_nid", "left_semi")
+    scanned_fields = lookup(catalog.fields, entities, ["entity_nid"], "left_semi")
     return scanned_fields.join(still_there, ["entity_nid", "sname"], "left_anti")
 
 
 def _entities_as_scanned(catalog: Catalog, scans: DataFrame) -> DataFrame:
     """The entities of scanned sources with the ``columns`` of their table, null if it is gone."""
-    newest = newest_scans(scans, "source_nid")
-    return (
-        catalog.entities.selectExpr("nid AS entity_nid", "source_nid", "sname AS entity_name")
-        .join(scans.select("source_nid").distinct(), "source_nid", "left_semi")
-        .join(scanned_tables(newest), _TABLE, "left")
-        .select("entity_nid", "columns")
-    )
+    entities = catalog.entities.selectExpr("nid AS entity_nid", "source_nid", "sname AS entity_name")
+    in_scanned_sources = lookup(entities, scans.select("source_nid").distinct(), ["source_nid"], "left_semi")
+    tables = scanned_tables(newest_scans(scans, "source_nid"))
+    return materialize(in_scanned_sources.join(tables, _TABLE, "left").select("entity_nid", "columns"))
 
 
 def _named_columns(entries: Column) -> Column:

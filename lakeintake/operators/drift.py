@@ -21,11 +21,10 @@ def against_layout(
     rows: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV, layout_of: str = "entity_nid"
 ) -> DataFrame:
     """Add ``matches_layout``: whether ``header_names`` are exactly the field names of the entity in ``layout_of``."""
-    expected = records.layouts(fields, rows.selectExpr(f"{layout_of} AS entity_nid"), text_format.max_fields)
-    return (
-        rows.withColumn("field_count", records.width("header_names"))
-        .join(expected.withColumnRenamed("entity_nid", layout_of), [layout_of, "field_count"], "left")
-        .selectExpr(*rows.columns, "coalesce(header_names = field_names, false) AS matches_layout")
+    asked = rows.select(F.struct("*").alias("row"), F.col(layout_of).alias("entity_nid"))
+    shapes = records.layouts(fields, asked, text_format.max_fields)
+    return records.with_layout(asked, "row.header_names", shapes, "left").selectExpr(
+        "row.*", "coalesce(row.header_names = field_names, false) AS matches_layout"
     )
 
 

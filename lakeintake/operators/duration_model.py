@@ -99,7 +99,7 @@ class DurationModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as a table of one row."""
-        small_table(spark, [asdict(self)], _MODEL_SCHEMA).write.parquet(folder, mode="overwrite")
+        small_table(spark, [asdict(self)], _MODEL_SCHEMA).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DurationModel:

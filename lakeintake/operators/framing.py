@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import BYTE_ORDER_MARK, CONTROL_Z, has_text, matches_rule, whole_number, without_prefix
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import running_totals
 from lakeintake.operators.properties import as_columns
 from lakeintake.operators.records import data_lines, text_rule
-from lakeintake.runtime import measured
 from lakeintake.schemas import FILE, LINE
 
 _DEFAULT_LINES = {"header": 1, "trailer": 0}
@@ -32,7 +32,7 @@ def split_parts(lines: DataFrame, properties: DataFrame, text_format: TextFormat
     file_ends = lines.groupBy(*FILE).agg(F.max("line_no").alias("last_line"))
     is_eof = (F.col("line_no") == F.col("last_line")) & (F.col("line_text") == CONTROL_Z)
     weighed = (
-        lines.join(measured(file_ends.join(_part_sizes(properties), "entity_nid", "left")), FILE)
+        lookup(lines, file_ends.join(_part_sizes(properties), "entity_nid", "left"), FILE)
         .fillna({f"{part}_size": size for part, size in _DEFAULT_LINES.items()})
         .withColumn("is_eof", is_eof)
         .withColumns({f"{part}_weight": _weight(F.col(f"{part}_unit"), text_format) for part in _DEFAULT_LINES})

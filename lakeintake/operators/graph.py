@@ -17,6 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import LoopState, in_parallel, materialize, materialize_counted, measured
 
@@ -82,25 +83,30 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None
 
 
 def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Spread the ``(lane, node, label)`` rows of ``starts`` and keep the greatest label per lane and node.
+    """``(channel, node, label)``: the greatest of the unique labels in ``starts`` that gets to each node.
 
-    Each edge has a sorted list ``closed`` of the lanes that may not use it. Labels must be unique.
+    ``starts`` has ``(channel, lane, node, label)`` rows, and each edge a sorted list ``closed`` of the
+    lanes that may not use it; the null lane is never closed. A label goes on from a node only if no
+    greater one is there that will get at least as far: one of its own lane, or of the null lane.
     """
-    state = LoopState()
+    state, place = LoopState(), ["channel", "lane", "node"]
 
     def step(known: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
-        frontier = known.where(f"hops > {covered - stride}").withColumnRenamed("node", "src")
-        further = frontier.join(jumps, "src").where("NOT array_contains(closed, lane)")
-        merged = (
-            known.union(further.selectExpr("lane", "dst", "label", f"hops + {stride}"))
-            .groupBy("lane", "node")
-            .agg(F.expr("max(label) AS label"), F.expr("max_by(hops, struct(label, -hops)) AS hops"))
+        unstoppable = known.where("lane IS NULL").selectExpr("channel", "node", "label AS rival")
+        further = (
+            known.where(f"hops > {covered - stride}")
+            .join(unstoppable, ["channel", "node"], "left")
+            .where("rival IS NULL OR rival <= label")
+            .join(jumps, F.expr("src = node AND (lane IS NULL OR NOT array_contains(closed, lane))"))
+            .selectExpr("channel", "lane", "dst", "label", f"hops + {stride}")
         )
-        known, farthest = state.advance(merged, F.max("hops"))
+        best = [F.expr("max(label) AS label"), F.expr("max_by(hops, struct(label, -hops)) AS hops")]
+        known, farthest = state.advance(known.union(further).groupBy(*place).agg(*best), F.max("hops"))
         return known, farthest != covered + stride
 
-    known = starts.groupBy("lane", "node").agg(F.expr("max(label) AS label"), F.expr("0 AS hops"))
-    return _walk(edges.select("src", "dst", "closed"), known, step, _shortcuts).drop("hops")
+    known = starts.groupBy(*place).agg(F.expr("max(label) AS label"), F.expr("0 AS hops"))
+    known = _walk(edges.select("src", "dst", "closed"), known, step, _shortcuts)
+    return known.groupBy("channel", "node").agg(F.expr("max(label) AS label"))
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -177,7 +183,7 @@ def cycles(edges: DataFrame) -> DataFrame:
             break
     members = reduce(DataFrame.union, found)
     sizes = members.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, "component").select("node", "component", "size")
+    return lookup(members, sizes, ["component"]).select("node", "component", "size")
 
 
 def _walk(edges: DataFrame, state: DataFrame, step: _Step, double: Callable[[DataFrame], DataFrame]) -> DataFrame:

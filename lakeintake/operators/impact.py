@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph, lineage, reach
+from lakeintake.operators.joins import lookup
 from lakeintake.runtime import in_parallel, materialize
 from lakeintake.sources.tables import Catalog
 
 
 def table_graph(catalog: Catalog) -> DataFrame:
     """Which table feeds which, by upper-cased name, stored for the walks that read it repeatedly."""
-    return materialize(lineage.table_links(lineage.edges(catalog)).distinct())
+    return materialize(lineage.table_links(lineage.edges(catalog, distinct=False)).distinct())
 
 
 def field_graph(catalog: Catalog, relations: DataFrame) -> DataFrame:
@@ -105,4 +106,4 @@ def copy_groups(catalog: Catalog) -> DataFrame:
             F.expr("count(*) = 1 AS in_sync"),
         )
     )
-    return members.withColumnRenamed("node", "field_nid").join(groups, "component").drop("component")
+    return lookup(members, groups, ["component"]).drop("component").withColumnRenamed("node", "field_nid")

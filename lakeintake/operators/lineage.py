@@ -24,18 +24,17 @@ EDGE_COLUMNS = [*(f"parent_{c}" for c in _END_COLUMNS), "calculation", *(f"child
 _TRACE_COLUMNS = ["parent_field_key", "child_field_key", "calculation", "parent_entity_name", "child_entity_name"]
 
 
-def edges(catalog: Catalog) -> DataFrame:
-    """Every edge once, with the source, entity and field names of both ends."""
+def edges(catalog: Catalog, distinct: bool = True) -> DataFrame:
+    """Every edge with the source, entity and field names of both ends; once, unless repeats do not matter."""
     fields = catalog.fields.selectExpr("nid AS field_key", "sname AS field_name", "entity_nid")
-    named = fields.join(catalog.named_entities(), "entity_nid").select(*_END_COLUMNS)
-    found = (
-        catalog.relations.where("relation_info != ''")
-        .select("parent_field_nid", "child_field_nid", "relation_info")
-        .toDF("parent_field_key", "child_field_key", "calculation")
-        .distinct()
+    named = fields.join(catalog.named_entities(), "entity_nid")
+    found = catalog.relations.where("relation_info != ''").selectExpr(
+        "parent_field_nid AS parent_field_key", "child_field_nid AS child_field_key", "relation_info AS calculation"
     )
+    if distinct:
+        found = found.distinct()
     for end in ("parent", "child"):
-        found = found.join(named.toDF(*[f"{end}_{name}" for name in _END_COLUMNS]), f"{end}_field_key")
+        found = found.join(named.selectExpr(*[f"{c} AS {end}_{c}" for c in _END_COLUMNS]), f"{end}_field_key")
     return found.select(*EDGE_COLUMNS)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.text import capture, contains_any, without_prefix
 from lakeintake.functions.times import TIME_PATTERN
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest, running_totals, top_per_group, with_previous
-from lakeintake.runtime import measured
+from lakeintake.runtime import in_parallel
 
 APPLICATION_LOG = "catalina.out"
 SIDE_LOG_PREFIXES = ("localhost", "gc.")
@@ -76,17 +77,15 @@ def context(lines: DataFrame, is_match: Column, radius: int, keep: Column | None
         line_no - F.coalesce(F.max(match_no).over(so_far.orderBy(line_no)), "match_before"),
         F.coalesce(F.min(match_no).over(so_far.orderBy(line_no.desc())), "match_after") - line_no,
     )
-    near = blocked.join(measured(neighbours), ["file_path", "block"]).distinct().select(
-        *_LINE, distance.alias("distance")
-    )
-    near = near.where(F.col("distance") <= radius)
+    candidates = lookup(blocked, neighbours, ["file_path", "block"]).distinct()
+    near = candidates.select(*_LINE, distance.alias("distance")).where(F.col("distance") <= radius)
     return near if keep is None else near.where(keep)
 
 
 def after_first_match(lines: DataFrame, is_match: Column, count: int) -> DataFrame:
     """The ``count`` lines of each file that follow its first match."""
     first = lines.where(is_match).groupBy("file_path").agg(F.min("line_no").alias("first_match"))
-    later = lines.join(measured(first), "file_path").where("line_no > first_match").select(*_PLACE).distinct()
+    later = lookup(lines, first, ["file_path"]).where("line_no > first_match").select(*_PLACE).distinct()
     return _text_of_run(lines, top_per_group(later, ["file_path"], ["line_no"], count))
 
 
@@ -103,12 +102,12 @@ def newest_files(lines: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     files = (
         lines.groupBy("file_path")
         .agg(F.max("flushed_at").alias("flushed_at"))
-        .withColumn("folder", F.regexp_replace("file_path", r"[^/]*+\z", ""))
+        .withColumn("folder", F.regexp_extract("file_path", "(?s).*/", 0))
         .withColumn("family", F.explode(F.lit(list(prefixes))))
         .where(name.startswith(F.col("family")))
     )
     newest = latest(files, ["folder", "family"], ["flushed_at", "file_path"])
-    return lines.join(measured(newest), "file_path", "left_semi").select(*_LINE).distinct()
+    return lookup(lines, newest, ["file_path"], "left_semi").select(*_LINE).distinct()
 
 
 def support_extracts(lines: DataFrame, error_time: datetime) -> DataFrame:
@@ -117,15 +116,16 @@ def support_extracts(lines: DataFrame, error_time: datetime) -> DataFrame:
     That is the lines ``after_error``, the INFO lines near ``restarts``, the ``tail`` of the
     application log, and the ``newest`` side logs.
     """
-    server_lines = lines.where(F.col("file_path").startswith("/servers/") & host().isNotNull())
+    server_lines = lines.where(F.col("file_path").startswith("/servers/") & F.col("file_path").rlike(_SERVER_LOG))
     application, text = application_lines(server_lines), F.col("line_text")
     sections = {
-        "after_error": after_first_match(application, mentions_minute(error_time), LINES_AFTER_ERROR),
-        "restarts": context(application, text.contains(RESTART_MARK), RESTART_RADIUS, keep=text.contains("INFO")),
-        "tail": tail(application, TAIL_BYTES),
-        "newest": newest_files(server_lines, SIDE_LOG_PREFIXES),
+        "after_error": lambda: after_first_match(application, mentions_minute(error_time), LINES_AFTER_ERROR),
+        "restarts": lambda: context(application, text.contains(RESTART_MARK), RESTART_RADIUS, text.contains("INFO")),
+        "tail": lambda: tail(application, TAIL_BYTES),
+        "newest": lambda: newest_files(server_lines, SIDE_LOG_PREFIXES),
     }
-    labelled = [rows.select(F.lit(name).alias("section"), *_LINE) for name, rows in sections.items()]
+    extracts = in_parallel(lines.sparkSession, *sections.values())
+    labelled = [rows.select(F.lit(name).alias("section"), *_LINE) for name, rows in zip(sections, extracts)]
     return reduce(DataFrame.union, labelled)
 
 
@@ -188,7 +188,7 @@ def delivery_errors(lines: DataFrame) -> DataFrame:
 def _text_of_run(lines: DataFrame, run: DataFrame) -> DataFrame:
     """The lines of one unbroken ``run`` of line numbers per file. Only these ever have their text shuffled."""
     extent = run.groupBy("file_path").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
-    in_run = lines.join(measured(extent), "file_path").where("line_no BETWEEN first_no AND last_no")
+    in_run = lookup(lines, extent, ["file_path"]).where("line_no BETWEEN first_no AND last_no")
     return in_run.select(*_LINE).distinct()
 
 

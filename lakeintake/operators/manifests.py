@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import whole_number, without_prefix
 from lakeintake.functions.times import parse_time
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
 from lakeintake.operators.properties import as_columns
 from lakeintake.operators.records import data_lines, is_record
@@ -49,7 +50,7 @@ def file_states(lines: DataFrame) -> DataFrame:
 
 def picked_lines(lines: DataFrame) -> DataFrame:
     """Only the lines of the files that their delivery's manifests list."""
-    return lines.join(entries(lines), FILE, "left_semi")
+    return lookup(lines, entries(lines), FILE, "left_semi")
 
 
 def reconcile(lines: DataFrame, properties: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest, top_per_group, with_previous
-from lakeintake.runtime import LoopState, in_parallel, materialize
+from lakeintake.runtime import LoopState, in_parallel, materialize, measured
 from lakeintake.sources.tables import Catalog
 
 
@@ -85,28 +86,23 @@ def push_once(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
 def cascade(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     """The values that a batch of edits changes, when each is judged against the catalog before the batch.
 
-    Of the edits that reach an attribute, the one with the highest ``edit_seq`` wins. Edits that can
-    be stopped by the same objects travel in one lane, where only the newest goes on, so a much
-    edited object does not multiply the work.
+    Of the edits that reach an attribute, the one with the highest ``edit_seq`` wins. Each value that
+    some object holds gets a lane, which is closed at those objects; nothing can stop the other values.
+    Edits that cannot win any more are dropped on the way, so many edits near a hub cost no more than one.
     """
     held = attribute_values(catalog, level)
     effective = _edits_of(edits, level).join(held, _CELL).where(_DIFFERS)
     links, edits = in_parallel(
         edits.sparkSession, lambda: materialize(push_graph(catalog, level)), lambda: _with_value_ids(effective)
     )
-    holders = _holders(held, edits)
-    closed = holders.groupBy(F.col("nid").alias("dst")).agg(
-        F.expr("sort_array(collect_list(string(value_id))) AS closed")
-    )
-    # Nothing stops a value that no object holds, so all such values of an attribute share a lane.
-    stoppable = holders.selectExpr("value_id", "string(value_id) AS own_lane").distinct()
-    starts = edits.join(stoppable, "value_id", "left").selectExpr(
-        "coalesce(own_lane, attr_name) AS lane", "nid AS node", "edit_seq AS label"
-    )
-    gated_links = links.join(closed, "dst", "left").withColumn("closed", F.coalesce("closed", F.array()))
-    reached = graph.flood(gated_links, starts).selectExpr("node AS nid", "label AS edit_seq")
-    winners = latest(reached.join(edits.select("edit_seq", "attr_name", "new_value"), "edit_seq"), _CELL, ["edit_seq"])
-    return winners.join(held, _CELL).select(*_CHANGE)
+    holders = materialize(_holders(held, edits))
+    closed = holders.groupBy(F.col("nid").alias("dst")).agg(F.expr("sort_array(collect_list(value_id)) AS closed"))
+    gated_links = lookup(links, closed, ["dst"], "left").withColumn("closed", F.coalesce("closed", F.array()))
+    lanes = holders.selectExpr("value_id", "value_id AS lane").distinct()
+    starts = lookup(edits, lanes, ["value_id"], "left")
+    starts = starts.selectExpr("attr_name AS channel", "lane", "nid AS node", "edit_seq AS label")
+    winners = graph.flood(gated_links, starts).toDF("attr_name", "nid", "edit_seq")
+    return winners.join(edits.select("edit_seq", "new_value"), "edit_seq").join(held, _CELL).select(*_CHANGE)
 
 
 def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
@@ -182,16 +178,16 @@ def _edits_of(edits: DataFrame, level: Level) -> DataFrame:
 
 def _with_value_ids(edits: DataFrame) -> DataFrame:
     """``edits``, stored with a ``value_id`` that stands for their attribute and text, so that walks carry no text."""
-    edits = edits.selectExpr("edit_seq", *_CELL, "new_value", "array(attr_name, new_value) AS setting")
+    edits = measured(edits.selectExpr("edit_seq", *_CELL, "new_value", "array(attr_name, new_value) AS setting"))
     value_ids = edits.groupBy("setting").agg(F.min("edit_seq").alias("value_id"))
-    return materialize(edits.join(value_ids, "setting").drop("setting"))
+    return materialize(lookup(edits, value_ids, ["setting"]).drop("setting"))
 
 
 def _holders(held: DataFrame, edits: DataFrame) -> DataFrame:
     """``(nid, attr_name, value_id)`` for the attributes that start out with a value which some edit sets."""
     settings = edits.where("edit_seq = value_id").selectExpr("array(attr_name, new_value) AS setting", "value_id")
     holding = held.withColumn("setting", F.array("attr_name", "old_value"))
-    return holding.join(settings, "setting").select(*_CELL, "value_id")
+    return lookup(holding, settings, ["setting"]).select(*_CELL, "value_id")
 
 
 def _spread_again(judged: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, which stalls when one file
 or entity holds a large share of the data. The running operations here cut each group into
 *blocks* of neighbouring rows instead. A window runs inside each block, and a second, small
-one over one summary row per block carries the result across block borders.
+one over one summary row per block carries the result across block borders. Rows are
+repartitioned by block explicitly, or Spark would reuse a partitioning by key that it finds.
 
 Keys, blocks and order columns must not be null, and a block must not decrease along the order.
 """
@@ -73,7 +74,8 @@ def running_totals(
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        blocked.repartition(*keys, "_block")
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .join(carried, [*keys, "_block"])
         .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
         .drop("_block", *[f"_before_{name}" for name in amounts])
@@ -94,7 +96,8 @@ def with_previous(
     )
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocked.withColumn(name, last_value.over(earlier_rows))
+        blocked.repartition(*keys, "_block")
+        .withColumn(name, last_value.over(earlier_rows))
         .join(carried, [*keys, "_block"])
         .withColumn(name, F.coalesce(name, "_carried"))
         .drop("_block", "_carried")

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from lakeintake.functions.datatypes import fits
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import checked_regex, empty_as_null, matches, matches_rule, whole_number
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.properties import as_columns
 from lakeintake.runtime import measured
 from lakeintake.schemas import DELIVERY, LINE
 
 RECORD_CLASSES = ("good", "bad", "ugly", "chaff")
 CLASS_COUNTS = [f"{name}_count" for name in RECORD_CLASSES]
-# Lines meet layouts on both columns, so no line is ever joined to a layout wider than itself.
-LAYOUT_KEY = ["entity_nid", "field_count"]
 # Layouts up to this width are also compiled into one pattern; wider ones are only checked value by value.
 MAX_PATTERN_FIELDS = 250
 
@@ -50,8 +49,8 @@ def width(values: str) -> Column:
 
 
 def of_entities(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of a catalog ``table`` that concerns the entities in ``rows``, which is usually small enough to broadcast."""
-    return table.join(measured(rows.select("entity_nid").distinct()), "entity_nid", "left_semi")
+    """The part of a catalog ``table`` that concerns the entities in ``rows``; usually a small part."""
+    return lookup(table, rows.select("entity_nid").distinct(), ["entity_nid"], "left_semi")
 
 
 def layouts(fields: DataFrame, rows: DataFrame, max_fields: int | None = QUOTED_CSV.max_fields) -> DataFrame:
@@ -59,13 +58,14 @@ def layouts(fields: DataFrame, rows: DataFrame, max_fields: int | None = QUOTED_
 
     An entity with more than ``max_fields`` fields can match no line, so its lists are not built.
     """
-    wanted = of_entities(fields, rows)
+    entities = rows.select("entity_nid").distinct()
     if max_fields:
-        too_wide = fields.groupBy("entity_nid").count().where(F.col("count") > max_fields)
-        wanted = wanted.join(too_wide, "entity_nid", "left_anti")
+        widths = fields.groupBy("entity_nid").count()
+        entities = widths.where(F.col("count") <= max_fields).join(entities, "entity_nid")
     in_order = F.expr("sort_array(collect_list(struct(field_position, nid, sname, data_type))) AS layout")
     return measured(
-        wanted.groupBy("entity_nid")
+        lookup(fields, entities, ["entity_nid"], "left_semi")
+        .groupBy("entity_nid")
         .agg(in_order)
         .selectExpr(
             "entity_nid",
@@ -77,10 +77,19 @@ def layouts(fields: DataFrame, rows: DataFrame, max_fields: int | None = QUOTED_
     )
 
 
+def with_layout(rows: DataFrame, values: str, shapes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each row to its entity's row of ``layouts``, provided that the array ``values`` has as many fields.
+
+    The width is part of the key, so no line is ever joined to lists that are longer than itself.
+    """
+    keyed = rows.withColumn("field_count", width(values))
+    return lookup(keyed, shapes, ["entity_nid", "field_count"], how, hot_by=["entity_nid"])
+
+
 def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """Every line of the delimited files with its ``record_class``, its ``reason`` and its ``unfit_fields``.
 
-    *Chaff* holds no record. A *bad* record has the wrong size, pattern, quoting or number of
+    *Chaff* holds no record. A *bad* record has the wrong size, encoding, pattern, quoting or number of
     fields. An *ugly* one has a value that does not fit its field's type. The rest are *good*.
 
     Most records are good, and one match against their layout's pattern proves it. Only the others
@@ -91,6 +100,7 @@ def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOT
         "entity_nid", text_format.good_record_pattern(F.col("field_types")).alias("good_pattern")
     )
     first_look = text_format.framing(F.col("line_no"), line).when(text_format.is_oversized(line), "size")
+    first_look = first_look.when(~F.is_valid_utf8(line), "encoding")
     if text_format.record_pattern is not None:
         first_look = first_look.when(~matches(line, text_format.record_pattern), "pattern")
     unfit = F.filter("field_names", lambda _, place: ~fits(F.get("field_values", place), F.get("field_types", place)))
@@ -100,15 +110,14 @@ def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOT
                 WHEN size(unfit_fields) > 0 THEN 'type'
                 ELSE 'good' END"""
     )
-    return (
-        data_lines(lines, text_format)
-        .join(patterns, "entity_nid", "left")
-        .select(
-            *lines.columns, first_look.when(F.regexp_instr(line, F.col("good_pattern")) > 0, "good").alias("finding")
-        )
+    finding = first_look.when(F.regexp_instr(line, F.col("good_pattern")) > 0, "good")
+    screened = (
+        lookup(data_lines(lines, text_format), patterns, ["entity_nid"], "left")
+        .select(*lines.columns, finding.alias("finding"))
         .withColumn("field_values", F.when(F.isnull("finding"), text_format.values(line)))
-        .withColumn("field_count", width("field_values"))
-        .join(shapes, LAYOUT_KEY, "left")
+    )
+    return (
+        with_layout(screened, "field_values", shapes, "left")
         .withColumn("unfit_fields", F.coalesce(unfit, F.array()))
         .withColumn("finding", F.coalesce("finding", closer_look))
         .selectExpr(
@@ -145,21 +154,15 @@ def class_counts() -> list[Column]:
     return [F.expr(f"count_if(record_class = '{name}') AS {name}_count") for name in RECORD_CLASSES]
 
 
-def complete_records(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """The well-formed records with one value per field, with their ``raw_fields`` as written and their layout."""
-    line = F.col("line_text")
-    return (
-        record_lines(lines, text_format)
-        .where(text_format.is_well_formed(line))
-        .select(*LINE, text_format.cut(line).alias("raw_fields"))
-        .withColumn("field_count", width("raw_fields"))
-        .join(layouts(fields, lines, text_format.max_fields), LAYOUT_KEY)
-    )
-
-
 def field_values(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """One row per value of every complete record: its delivery, ``field_nid``, ``data_type`` and ``field_value``."""
-    cells = complete_records(lines, fields, text_format).select(
+    """One row per value of every complete record: its delivery, ``field_nid``, ``data_type`` and ``field_value``.
+
+    A record is complete if it is well formed and has one value for each of its entity's fields.
+    """
+    line = F.col("line_text")
+    well_formed = record_lines(lines, text_format).where(text_format.is_well_formed(line))
+    cut = well_formed.select(*DELIVERY, text_format.cut(line).alias("raw_fields"))
+    cells = with_layout(cut, "raw_fields", layouts(fields, lines, text_format.max_fields)).select(
         *DELIVERY, "field_nids", "field_types", F.posexplode_outer("raw_fields").alias("place", "raw_field")
     )
     return cells.select(
@@ -202,10 +205,9 @@ def clean(lines: DataFrame, properties: DataFrame, text_format: TextFormat = QUO
         return F.when((value != "") & ~F.array_contains("markers", value), value)
 
     line = F.col("line_text")
+    well_formed = record_lines(lines, text_format).where(text_format.is_well_formed(line))
     return (
-        record_lines(lines, text_format)
-        .where(text_format.is_well_formed(line))
-        .join(measured(of_entities(rules, lines)), "entity_nid", "left")
+        lookup(well_formed, of_entities(rules, lines), ["entity_nid"], "left")
         .select(*LINE, "literal", "regex", F.transform(text_format.fields(line), trimmed).alias("trimmed"))
         .withColumn("markers", F.filter("trimmed", is_marker))
         .select(*LINE, F.transform("trimmed", kept).alias("field_values"), F.size("markers").alias("marker_count"))
@@ -234,8 +236,7 @@ def rule_violations(
     }
     place = ["field_nid", "delivery_key", "entity_nid"]
     return (
-        field_values(lines, fields, text_format)
-        .join(measured(of_entities(rules, lines)), "entity_nid", "left")
+        lookup(field_values(lines, fields, text_format), of_entities(rules, lines), ["entity_nid"], "left")
         .groupBy(*place)
         .agg(*[F.count_if(test).alias(rule) for rule, test in broken.items()])
         .unpivot(place, list(broken), "rule_name", "violation_count")

@@ -11,7 +11,7 @@ LOG_FILES = "log/log_*.gz"
 
 _ENTITY = ["source_name", "entity_name"]
 _DELIVERY = [*_ENTITY, "delivery_key"]
-_LOG_PATH = r"/([^/]+)/([^/]+)/([^/]+)/log/log_[^/]*\.gz\z"
+_LOG_PATH = r"(?:/[^/]++){3}/log/log_[^/]*\.gz\z"
 
 
 def log_line() -> Column:
@@ -21,16 +21,14 @@ def log_line() -> Column:
 
 
 def collected_logs(lines: DataFrame) -> DataFrame:
-    """Among collected log lines, those of ``/receiving/SOURCE/ENTITY/KEY/log/log_*.gz``, with their delivery."""
+    """Among collected log lines, those of the files ``/receiving/SOURCE/ENTITY/KEY/log/log_*.gz``."""
     path = F.col("file_path")
-    return with_delivery(lines.where(path.startswith("/receiving/") & path.rlike(rf"\A/receiving{_LOG_PATH}")))
+    return lines.where(path.startswith("/receiving/") & path.rlike(rf"\A/receiving{_LOG_PATH}"))
 
 
-def with_delivery(lines: DataFrame) -> DataFrame:
-    """Add the source, entity and delivery key that the end of each reject log's ``file_path`` names."""
-    return lines.withColumns(
-        {name: F.regexp_extract("file_path", _LOG_PATH, group) for group, name in enumerate(_DELIVERY, start=1)}
-    )
+def delivery() -> list[Column]:
+    """The source, entity and delivery key that the end of a reject log's ``file_path`` names."""
+    return [F.split_part("file_path", F.lit("/"), F.lit(place)).alias(name) for place, name in enumerate(_DELIVERY, -5)]
 
 
 def reason() -> Column:
@@ -41,7 +39,8 @@ def reason() -> Column:
 
 def distinct_reasons(logs: DataFrame) -> DataFrame:
     """Each delivery's distinct reasons, sorted."""
-    return logs.select(*_DELIVERY, reason()).distinct().orderBy(*_DELIVERY, "reason")
+    per_file = logs.select("file_path", reason()).distinct()
+    return per_file.select(*delivery(), "reason").distinct().orderBy(*_DELIVERY, "reason")
 
 
 def ranked_reasons(logs: DataFrame) -> DataFrame:
@@ -50,9 +49,9 @@ def ranked_reasons(logs: DataFrame) -> DataFrame:
     Ranks are worked out on the distinct counts, of which n lines can have at most the square root of 2n.
     """
     reasons = (
-        logs.select(*_DELIVERY, "file_path", "line_no", reason())
+        logs.select("file_path", "line_no", reason())
         .distinct()
-        .groupBy(*_DELIVERY, "reason")
+        .groupBy(*delivery(), "reason")
         .count()
         .groupBy(*_ENTITY, "reason")
         .agg(

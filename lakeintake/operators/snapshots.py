@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import records
 from lakeintake.operators.drift import delivery_day
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import with_previous
-from lakeintake.runtime import materialize, measured
+from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, LINE
 
 
@@ -20,14 +21,10 @@ def delta(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_
     counts. Each record is sent to the one or two comparisons that it takes part in, and one
     aggregation by record key then settles all of them.
     """
-    widths = records.of_entities(fields, lines).groupBy("entity_nid")
-    widths = widths.agg(F.expr("int(count(*)) AS field_count"), F.lit(True).alias("is_complete"))
-    keyed = materialize(
-        records.parse(lines, text_format)
-        .withColumn("field_count", records.width("field_values"))
-        .join(measured(widths), records.LAYOUT_KEY, "left")
-        .select(*LINE, "field_values", F.expr("if(is_complete, get(field_values, 0), NULL) AS record_key"))
-    ).where("record_key IS NOT NULL")
+    shapes = records.layouts(fields, lines, text_format.max_fields)
+    parsed = records.with_layout(records.parse(lines, text_format), "field_values", shapes)
+    keyed = materialize(parsed.selectExpr(*LINE, "field_values", "field_values[0] AS record_key"))
+    keyed = keyed.where("record_key IS NOT NULL")
     deliveries = materialize(keyed.select(*DELIVERY).distinct())
     pairs = with_previous(
         deliveries, ["entity_nid"], ["delivery_key"], F.col("delivery_key"), "previous_key", block=delivery_day()
@@ -35,8 +32,7 @@ def delta(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_
     sides = pairs.selectExpr(*DELIVERY, "previous_key", "explode(array(previous_key, delivery_key)) AS side")
     last_record = "max_by(field_values, struct(file_name, line_no))"
     return (
-        keyed.withColumnRenamed("delivery_key", "side")
-        .join(measured(sides), ["entity_nid", "side"])
+        lookup(keyed.withColumnRenamed("delivery_key", "side"), sides, ["entity_nid", "side"])
         .groupBy(*DELIVERY, "record_key", "previous_key")
         .agg(
             F.expr(f"{last_record} FILTER (WHERE side = previous_key) AS old"),

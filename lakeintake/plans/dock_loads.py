@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.times import delivery_key_at
 from lakeintake.operators import drift, ledger, profiling, records, rejects
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.properties import as_columns
-from lakeintake.runtime import in_parallel, materialize, measured, store, work_folder
+from lakeintake.runtime import in_parallel, materialize, store, work_folder
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
+from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, now_millis
 from lakeintake.sources.sql_catalog import register_table
@@ -86,13 +88,17 @@ def load_deliveries(
 def by_product(lake: Lake, kind: str) -> DataFrame:
     """The ``archive``, ``quarantine`` or ``profiles`` of each delivery's last finished standard load."""
     runs = lake.finished_deliveries(*DELIVERY, "run_id")
-    return lake.spark.read.parquet(lake.path(kind)).join(runs, runs.columns, "left_semi").drop("run_id")
+    return lookup(lake.spark.read.parquet(lake.path(kind)), runs, runs.columns, "left_semi").drop("run_id")
 
 
 def store_records(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> None:
-    """Store record lines with their values, replacing what the lake held of the same deliveries."""
-    parsed = lines.select(*LINE, "line_text", text_format.values(F.col("line_text")).alias("field_values"))
-    PARQUET.write_partitions(parsed, lake.path("records"), DELIVERY)
+    """Store the values of record lines, replacing what the lake held of the same deliveries.
+
+    A record that is not well formed has no values, and keeps its ``line_text`` instead.
+    """
+    line = F.col("line_text")
+    parsed = {"field_values": text_format.values(line), "line_text": F.when(~text_format.is_well_formed(line), line)}
+    PARQUET.write_partitions(lines.select(*LINE, line), lake.path("records"), DELIVERY, derived=parsed)
 
 
 def load_sources(
@@ -128,7 +134,7 @@ def load_sources(
         )
     )
     accepted = orders.where(F.col("load_status") == ledger.FINISHED)
-    loaded = records.record_lines(lines, text_format).join(accepted, DELIVERY, "left_semi")
+    loaded = lookup(records.record_lines(lines, text_format), accepted, DELIVERY, "left_semi")
     store_records(lake, loaded.withColumn("delivery_key", shared_key), text_format)
     lake.record(orders.withColumn("delivery_key", shared_key), started)
 
@@ -139,18 +145,24 @@ def redeliver(lines: DataFrame, properties: DataFrame, folder: str, text_format:
     An incremental entity's records are appended, except those that are already there, so applying
     a delivery twice is harmless. For any other entity the month's last delivery replaces the partition.
     """
+    spark = lines.sparkSession
     rows = records.record_lines(lines, text_format).withColumn("load_month", F.substring("delivery_key", 1, 6))
     incremental = as_columns(properties, "entity", base_type="entity.base.type").where("base_type = 'Incremental'")
     deliveries = materialize(rows.select(*MONTH, "delivery_key").distinct().join(incremental, "entity_nid", "left"))
     increments = deliveries.where("base_type IS NOT NULL").select(*MONTH, "delivery_key")
     snapshots = deliveries.where("base_type IS NULL").groupBy(*MONTH).agg(F.max("delivery_key").alias("delivery_key"))
-    stored = PARQUET.read(lines.sparkSession, folder, MONTHLY_SCHEMA).join(increments, increments.columns, "left_semi")
-    missing = rows.join(increments, DELIVERY, "left_semi").join(measured(stored.select(*LINE)), LINE, "left_anti")
-    PARQUET.write_partitions(missing, folder, MONTH, append=True)
-    PARQUET.write_partitions(rows.join(snapshots, DELIVERY, "left_semi"), folder, MONTH)
+    appended = lookup(rows, increments, DELIVERY, "left_semi")
+    stored = lookup(PARQUET.read(spark, folder, MONTHLY_SCHEMA), increments, increments.columns, "left_semi")
+    missing = lookup(appended, stored, LINE, "left_anti")
+    replacements = lookup(rows, snapshots, DELIVERY, "left_semi")
+    if folders.exists(spark, folder):
+        PARQUET.write_partitions(missing, folder, MONTH, append=True)
+        PARQUET.write_partitions(replacements, folder, MONTH)
+    else:
+        PARQUET.write_partitions(missing.unionByName(replacements), folder, MONTH)
 
 
 def _not_yet_loaded(lake: Lake, lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"))
     loaded = lake.finished_deliveries(*sizes.columns).join(sizes, sizes.columns, "left_semi")
-    return lines.join(measured(loaded), DELIVERY, "left_anti")
+    return lookup(lines, loaded, DELIVERY, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import drift, ledger, records
 from lakeintake.operators.catalog import extended, new_entities, with_names
+from lakeintake.operators.joins import lookup
 from lakeintake.plans.dock_loads import store_records
 from lakeintake.runtime import in_parallel, materialize
 from lakeintake.schemas import DELIVERY
@@ -31,7 +32,7 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
     """
     catalog, started = lake.catalog(), now_millis()
     pending = materialize(_pending_deliveries(catalog, lines, text_format))
-    loaded = records.record_lines(lines, text_format).join(pending, DELIVERY, "left_semi")
+    loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")
     _, tables = in_parallel(
         lake.spark, lambda: store_records(lake, loaded, text_format), lambda: _evolved_tables(catalog, pending)
     )

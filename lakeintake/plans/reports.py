@@ -1,4 +1,7 @@
-"""Reports for people and for other systems. Sorted ones are range-partitioned, so their files are in order too."""
+"""Reports for people and for other systems.
+
+Each needs a destination that does not exist yet. Sorted ones are range-partitioned, so their files are in order too.
+"""
 
 from __future__ import annotations
 
@@ -27,22 +30,22 @@ def write_lineage_report(catalog: Catalog, seeds: lineage.Seeds, destination: st
 def write_glossary(catalog: Catalog, category: str, destination: str) -> DataFrame:
     """Store one JSON term document per line, and return the documents as stored."""
     documents = glossary.term_documents(catalog, category)
-    JSON_LINES.writer(documents).save(destination, mode="overwrite")
+    JSON_LINES.writer(documents).save(destination)
     return JSON_LINES.read(documents.sparkSession, destination, documents.schema)
 
 
 def write_support_bundle(lines: DataFrame, error_time: datetime, destination: str) -> DataFrame:
     """Store each server's log extracts in one folder per host and section, in line order."""
     extracts = materialize(logs.support_extracts(lines, error_time)).withColumn("host", logs.host())
-    writer = extracts.orderBy("host", "section", "file_path", "line_no").write
-    writer.option("partitionOverwriteMode", "static").parquet(destination, "overwrite", ["host", "section"])
+    in_order = extracts.orderBy("host", "section", "file_path", "line_no")
+    in_order.write.parquet(destination, partitionBy=["host", "section"])
     return PARQUET.read(lines.sparkSession, destination, extracts.schema)
 
 
 def list_reject_reasons(spark: SparkSession, receiving_dir: str, deliveries: str = "*/*/*") -> DataFrame:
     """The sorted reasons in the reject logs of ``deliveries``: a ``source/entity/key`` path, wildcards allowed."""
     lines = files.read_text(spark, f"{receiving_dir}/{deliveries}/{rejects.LOG_FILES}")
-    return rejects.distinct_reasons(rejects.with_delivery(lines))
+    return rejects.distinct_reasons(lines)
 
 
 def train_duration_model(states: DataFrame, train_before: datetime, destination: str) -> DataFrame:

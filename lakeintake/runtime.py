@@ -51,8 +51,8 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table in ``folder`` and return that table."""
-    rows.write.parquet(folder, mode="overwrite")
+    """Write ``rows`` as a Parquet table in ``folder``, which must not exist yet, and return that table."""
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -71,14 +71,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """``rows``, ready to be joined to a large table that should not be shuffled without need.
+    """``rows``, stored unless they are evidently small.
 
-    Spark takes a summary of a large table to be large too, and has shuffled the other side of the
-    join before it finds out otherwise. So unless the estimate already allows a broadcast, the rows
-    are stored first. Spark then broadcasts them if they really are small, and shuffles if not.
+    Spark takes a summary of a large table to be large too, and has shuffled the other side of a
+    join before it finds out otherwise. Stored rows have a true size, and are computed only once.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows if estimated_bytes(rows) <= threshold else materialize(rows)
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is within the session's limit for a broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

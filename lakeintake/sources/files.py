@@ -37,6 +37,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
 
     Large files are read in many splits at once. Lines are counted within their split, and the sizes
     of the splits before it are added, so the result is the same however the files are divided.
+    Bytes that are not valid UTF-8 are passed on as they are, for validation to find.
     """
     terminator_bytes = len(terminator.encode(charset))
     reader = spark.read.format("text").options(lineSep=terminator, encoding=charset)
@@ -68,7 +69,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
         )
     )
     through_line = Window.partitionBy("uri", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    text = F.make_valid_utf8(F.col("content").cast("string")) if charset == "UTF-8" else F.decode("content", charset)
+    text = F.col("content").cast("string") if charset == "UTF-8" else F.decode("content", charset)
     return (
         lines.withColumn("bytes_in_split", F.sum("size").over(through_line) - F.col("size"))
         .join(measured(splits), ["uri", "split"])
@@ -162,4 +163,5 @@ def _matching(spark: SparkSession, reader: DataFrameReader, pattern: str) -> Dat
 
 def _file_path(uri: str = "_metadata.file_path") -> Column:
     """A file's URI as a plain path. Unlike in a web form, a plus sign there is not a space."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, _FILE_SYSTEM, ""), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_extract(uri, f"(?s){_FILE_SYSTEM}(.*)", 1)
+    return F.when(F.col(uri).contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)

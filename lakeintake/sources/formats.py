@@ -41,11 +41,19 @@ class StoredFormat:
             return empty_table(spark, schema)
         return spark.read.load(folder, self.source, schema, **self.options)
 
-    def write_partitions(self, rows: DataFrame, folder: str, by: Sequence[str], append: bool = False) -> None:
+    def write_partitions(
+        self,
+        rows: DataFrame,
+        folder: str,
+        by: Sequence[str],
+        append: bool = False,
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
         """Replace, or ``append`` to, the partitions that ``rows`` belong to, and leave the others alone.
 
         Rebalancing gives a small partition a single file and spreads a hot one over many tasks. It
         would also give a small load to a single task, though, which then has to open all its files in turn.
+        ``derived`` columns are computed after the shuffle, so that they do not add to it.
         """
         spark = rows.sparkSession
         if estimated_bytes(rows) <= SMALL_LOAD_BYTES:
@@ -53,7 +61,7 @@ class StoredFormat:
         else:
             rows = rows.hint("rebalance", *by)
         mode = "overwrite" if not append and folders.exists(spark, folder) else "append"
-        writer = self.writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self.writer(rows.withColumns(dict(derived or {}))).option("partitionOverwriteMode", "dynamic")
         writer.save(folder, mode=mode, partitionBy=list(by))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lakeintake.functions.times import delivery_id, key_to_millis
 from lakeintake.operators.ledger import DATA_LOAD, FINISHED, current_orders
-from lakeintake.runtime import in_parallel, work_folder
+from lakeintake.runtime import in_parallel, measured, work_folder
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
@@ -113,7 +113,11 @@ class Lake:
                 "last_upd_time": now,
             }
         )
-        known = current_orders(self.ledger().withColumn("known_state", F.expr(_STATE)), "known_state")
+        earlier = self.ledger()
+        if folders.exists(self.spark, self.path("ledger")):
+            orders = measured(orders)
+            earlier = earlier.join(orders, "order_id", "left_semi")
+        known = current_orders(earlier.withColumn("known_state", F.expr(_STATE)), "known_state")
         self.append_states(
             orders.join(known.selectExpr("order_id", "order_version AS known", "known_state"), "order_id", "left")
             .where(f"known_state IS DISTINCT FROM {_STATE}")

@@ -22,6 +22,14 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{place}")
 
 
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Drop the definition of ``table``, if any. A managed table is refused, since its data would go with it."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table; drop it yourself or choose another name")
+        spark.sql(f"DROP TABLE {table}")
+
+
 def register_table(
     spark: SparkSession,
     table: str,
@@ -31,6 +39,7 @@ def register_table(
     partitioned_by: Sequence[str] = (),
 ) -> None:
     """Define ``table`` over the files in ``folder``, in place of any earlier definition."""
+    forget_table(spark, table)
     options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in stored_as.options.items())
     clauses = [
         f"CREATE TABLE {table} ({schema if isinstance(schema, str) else schema.toDDL()}) USING {stored_as.source}",
@@ -38,7 +47,6 @@ def register_table(
         f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else "",
         f"LOCATION {_text(folders.qualified(spark, folder))}",
     ]
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(" ".join(clauses))
     if partitioned_by:
         spark.catalog.recoverPartitions(table)

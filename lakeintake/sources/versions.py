@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeintake.operators.ordering import latest
+from lakeintake.runtime import measured
 from lakeintake.sources import folders
 from lakeintake.sources.tables import empty_table
 
@@ -68,19 +69,22 @@ class CurrentTable:
         return self._read(spark, schema, list(Versions(spark, self.root).current().values()))
 
     def merge(self, rows: DataFrame) -> None:
-        """Upsert ``rows``. Merging rows again, or in another order, gives the same table."""
+        """Upsert ``rows``, whose keys must not be null. Repeating or reordering merges gives the same table."""
         spark = rows.sparkSession
         versions = Versions(spark, self.root)
         stored, suffix = versions.current(), f"-of-{self.buckets}"
         if not all(name.endswith(suffix) for name in stored):
             raise ValueError(f"The table in {self.root} does not have {self.buckets} buckets")
         bucket = F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string"), F.lit(suffix))
+        merged = latest(rows, self.keys, self.order)
         if stored:
-            touched = {f"bucket={row[0]}" for row in rows.select(bucket).distinct().collect()}
-            rows = rows.union(self._read(spark, rows.schema, [stored[name] for name in touched & stored.keys()]))
-        merged = latest(rows, self.keys, self.order).withColumn("bucket", bucket)
+            keys = measured(rows.select(*self.keys).distinct())
+            touched = {f"bucket={row[0]}" for row in keys.select(bucket).distinct().collect()}
+            held = self._read(spark, rows.schema, [stored[name] for name in touched & stored.keys()])
+            contested = rows.unionByName(held.join(keys, keys.columns, "left_semi"))
+            merged = latest(contested, self.keys, self.order).unionByName(held.join(keys, keys.columns, "left_anti"))
         with versions.update() as place:
-            merged.hint("rebalance", "bucket").write.parquet(place, partitionBy="bucket")
+            merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.parquet(place, partitionBy="bucket")
 
     @staticmethod
     def _read(spark: SparkSession, schema: str | StructType, paths: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from lakeintake.runtime import in_parallel
 from lakeintake.schemas import MESSAGE
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
+from lakeintake.sources.tables import empty_table
 
 # Takes a batch and its id. After a stop Spark passes the same batch again, so it must be repeatable.
 BatchHandler = Callable[[DataFrame, int], None]
@@ -50,20 +51,25 @@ def once_per_message(handle: BatchHandler, destination: str) -> BatchHandler:
     is only checked against the days that it has messages of.
     """
     index = f"{destination}/seen_offsets"
-    day = F.col("appended_at").cast("date").cast("string").alias("day")
 
     def handle_new_messages(batch: DataFrame, batch_id: int) -> None:
-        spark, fresh = batch.sparkSession, batch.dropDuplicates(MESSAGE)
-        if stored_days := set(folders.children(spark, index)):
-            days = stored_days & {f"day={row.day}" for row in batch.select(day).distinct().collect()}
-            if days:
-                seen = spark.read.schema(_SEEN_SCHEMA).parquet(*[f"{index}/{name}" for name in days])
-                fresh = fresh.join(seen.where(F.col("batch_id") < batch_id), MESSAGE, "left_anti")
-        offsets = batch.select(*MESSAGE, F.lit(batch_id).cast("bigint").alias("batch_id"), day)
+        offsets = batch.selectExpr(*MESSAGE, f"{batch_id}L AS batch_id", "string(date(appended_at)) AS day")
+        seen = _seen_near(offsets, index).where(F.col("batch_id") < batch_id)
         in_parallel(
-            spark, lambda: handle(fresh, batch_id), lambda: PARQUET.write_partitions(
-                offsets, index, ["day"], append=True
-            )
+            batch.sparkSession,
+            lambda: handle(batch.dropDuplicates(MESSAGE).join(seen, MESSAGE, "left_anti"), batch_id),
+            lambda: PARQUET.write_partitions(offsets.distinct(), index, ["day"], append=True),
         )
 
     return handle_new_messages
+
+
+def _seen_near(offsets: DataFrame, index: str) -> DataFrame:
+    """The part of the index that can hold any of ``offsets``: the same days, from the same lowest offset on."""
+    spark = offsets.sparkSession
+    stored_days = set(folders.children(spark, index))
+    days = offsets.groupBy("day").agg(F.min("offset_no")).collect() if stored_days else []
+    lowest = {f"{index}/day={day}": offset for day, offset in days if f"day={day}" in stored_days}
+    if not lowest:
+        return empty_table(spark, _SEEN_SCHEMA)
+    return spark.read.schema(_SEEN_SCHEMA).parquet(*lowest).where(F.col("offset_no") >= min(lowest.values()))

@@ -122,7 +122,7 @@ def test_lookup_reports_unknown_and_ambiguous_names(spark):
     requests = table(
         spark, "source_name string, entity_name string", [("s", n) for n in ("one", "one", "two", "One", None)]
     )
-    found = rows_of(catalog.lookup(known, requests), "entity_name", "match_count", "entity_nid")
+    found = rows_of(catalog.resolve_names(known, requests), "entity_name", "match_count", "entity_nid")
     assert found == [("One", 0, None), ("one", 1, 1), ("two", 2, None)]
 
 
@@ -133,9 +133,9 @@ def test_glossary_documents_are_valid_json(spark, tmp_path):
         (3, 1, "bare", "Bare", None),
     ]
     reports.write_glossary(
-        catalog_of(spark, cat_entities=[(1, 1, "orders ")], cat_fields=fields), "terms", str(tmp_path)
+        catalog_of(spark, cat_entities=[(1, 1, "orders ")], cat_fields=fields), "terms", str(tmp_path / "terms")
     )
-    assert [json.loads(line) for path in tmp_path.glob("*.json") for line in path.read_text().splitlines()] == [
+    assert [json.loads(line) for path in tmp_path.glob("terms/*.json") for line in path.read_text().splitlines()] == [
         {
             "name": "ShipDate",
             "short_description": 'orders.shipped - Day "sent" \\',

@@ -10,7 +10,7 @@ from lakeintake.functions.text import BYTE_ORDER_MARK
 from lakeintake.operators import records
 from lakeintake.operators.fixed_length import FixedField, cut_records
 from lakeintake.sources import files
-from tests.building import KEY, rows_of
+from tests.building import KEY, layout, rows_of, table
 
 
 def write(path, content):
@@ -47,6 +47,15 @@ def test_dock_files_are_read_in_their_character_set(spark, tmp_path, charset, ma
     assert rows_of(records.parse(lines, text_format), "line_no", "field_values") == [(2, ["1", "Zoë\n;"]), (3, None)]
 
 
+def test_bytes_that_are_not_utf8_make_a_record_bad(spark, tmp_path):
+    # The corrupted line is made up for the test.
+    write(tmp_path / "1" / KEY / "a.csv", b"name\r\nZo\xc3\xab\r\nZo\xeb\r\n")
+    judged = records.classify(
+        files.read_dock(spark, f"{tmp_path}/*/*/*"), table(spark, "cat_fields", layout(1, name=None))
+    )
+    assert rows_of(judged, "line_no", "reason") == [(1, "header"), (2, None), (3, "encoding")]
+
+
 def test_landing_copies_exactly_the_matching_files(spark, tmp_path):
     wanted = {"a/rows-1.csv": b"\xef\xbb\xbf\xff\r\x1a", "b [2]/rows-.csv": b"x" * 9_000_000, "a/rows-empty.csv": b""}
     for name, content in {**wanted, "a/ROWS-2.csv": b"case", "a/deeper/rows-3.csv": b"depth"}.items():

@@ -109,8 +109,8 @@ def test_the_standard_load_stores_every_product_once(spark, known_lake):
 
 def test_with_all_switches_off_only_records_and_orders_are_stored(spark, known_lake, tmp_path):
     switches = dock_loads.LoadSwitches(False, False, False, False, table="never_registered")
-    dock_loads.load_deliveries(known_lake, table(spark, "landed_lines", landed("id,name", "bad")), switches)
-    assert rows_of(known_lake.records(), "line_text") == [("bad",)]
+    dock_loads.load_deliveries(known_lake, table(spark, "landed_lines", landed("id,name", "short", '"open')), switches)
+    assert rows_of(known_lake.records(), "field_values", "line_text") == [(None, '"open'), (["short"], None)]
     assert {path.name for path in (tmp_path / "lake").iterdir()} == {"catalog", "ledger", "records"}
     assert not spark.catalog.tableExists("never_registered")
 

@@ -63,7 +63,7 @@ def test_the_bundle_has_a_folder_per_host_and_section(spark, tmp_path):
     main = log_of(spark, {1: "INFO Schema upgrade", 2: "Jan 2, 2024 3:04:59 PM WARN", 3: "INFO next", 99: "INFO far"})
     side = [(f"/servers/two/logs/gc.{day}.log", 1, "pause", datetime(2024, 1, 9 - day)) for day in (1, 2)]
     lines = main.union(table(spark, "log_lines", side))
-    bundle = reports.write_support_bundle(lines, datetime(2024, 1, 2, 15, 4), str(tmp_path))
+    bundle = reports.write_support_bundle(lines, datetime(2024, 1, 2, 15, 4), f"{tmp_path}/bundle")
     assert rows_of(bundle.where("section != 'tail'"), "section", "file_path", "line_no") == [
         ("after_error", MAIN, 3),
         ("after_error", MAIN, 99),
@@ -71,7 +71,9 @@ def test_the_bundle_has_a_folder_per_host_and_section(spark, tmp_path):
         ("restarts", MAIN, 1),
         ("restarts", MAIN, 3),
     ]
-    assert [row.line_no for row in spark.read.parquet(f"{tmp_path}/host=one/section=tail").collect()] == [1, 2, 3, 99]
+    assert [
+        row.line_no for row in spark.read.parquet(f"{tmp_path}/bundle/host=one/section=tail").collect()
+    ] == [1, 2, 3, 99]
 
 
 def test_reasons_are_read_from_all_compressed_logs_of_the_chosen_deliveries(spark, tmp_path):
