@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeintake.operators import catalog, glossary, metadata_sync
 from lakeintake.plans import catalog_updates, reports
@@ -16,9 +13,8 @@ from lakeintake.sources.tables import Catalog, read_table
 
 def changed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the attributes that a batch of edits really changes."""
-    return metadata_sync.net_changes(
-        Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "metadata_edits")
-    )
+    known = Catalog.from_folder(spark, data_dir)
+    return metadata_sync.at_all_levels(metadata_sync.net_changes, known, known.table("metadata_edits"))
 
 
 def sync_field_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,12 +34,8 @@ def sync_source_metadata(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def direct_metadata_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview, at all three levels, what a batch of edits changes in the edited objects and their neighbours."""
-    known, edits = Catalog.from_folder(spark, data_dir), read_table(spark, data_dir, "metadata_edits")
-    per_level = [
-        metadata_sync.push_once(known, edits, level).select(F.lit(level.name).alias("object_level"), "*")
-        for level in metadata_sync.LEVELS
-    ]
-    return reduce(DataFrame.union, per_level)
+    known = Catalog.from_folder(spark, data_dir)
+    return metadata_sync.at_all_levels(metadata_sync.push_once, known, known.table("metadata_edits"))
 
 
 def replay_field_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Walks over a directed graph that is given as a DataFrame of ``(src, dst)`` edges.
+"""Walks over a directed graph that is given as a DataFrame of ``(src, dst)`` edges; repeats do no harm.
 
 Every pass is a join and an aggregation whose result is written to the shared folder, so depth
 is unlimited and a lost executor costs at most part of one pass.
@@ -191,7 +191,7 @@ def _walk(edges: DataFrame, state: DataFrame, step: _Step, double: Callable[[Dat
     spark, tables = edges.sparkSession, LoopState()
     store_jumps = partial(tables.advance, progress=F.count("*"))
     (jumps, jump_count), state = in_parallel(
-        spark, partial(store_jumps, edges.where("src != dst").distinct()), partial(materialize, state)
+        spark, partial(store_jumps, edges.where("src != dst")), partial(materialize, state)
     )
     budget = max(jump_count * JUMPS_PER_EDGE, SMALL_JOIN_ROWS)
 

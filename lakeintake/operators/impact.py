@@ -13,12 +13,12 @@ from lakeintake.sources.tables import Catalog
 
 def table_graph(catalog: Catalog) -> DataFrame:
     """Which table feeds which, by upper-cased name, stored for the walks that read it repeatedly."""
-    return materialize(lineage.table_links(lineage.edges(catalog, distinct=False)).distinct())
+    return materialize(lineage.table_links(lineage.edges(catalog, distinct=False)))
 
 
 def field_graph(catalog: Catalog, relations: DataFrame) -> DataFrame:
     """Those of ``relations`` that join two different existing fields, as a graph of nids."""
-    links = relations.selectExpr("parent_field_nid AS src", "child_field_nid AS dst").where("src != dst")
+    links = relations.selectExpr("parent_field_nid AS src", "child_field_nid AS dst").where("src != dst").distinct()
     for end in ("src", "dst"):
         links = links.join(catalog.fields.selectExpr(f"nid AS {end}"), end, "left_semi")
     return links.select("src", "dst")

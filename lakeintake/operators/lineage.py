@@ -39,8 +39,8 @@ def edges(catalog: Catalog, distinct: bool = True) -> DataFrame:
 
 
 def table_links(field_edges: DataFrame, near: str = "parent", far: str = "child") -> DataFrame:
-    """The ``(src, dst)`` graph of upper-cased table names, one row per field edge."""
-    return field_edges.selectExpr(f"upper({near}_entity_name) AS src", f"upper({far}_entity_name) AS dst")
+    """The ``(src, dst)`` graph of upper-cased table names."""
+    return field_edges.selectExpr(f"upper({near}_entity_name) AS src", f"upper({far}_entity_name) AS dst").distinct()
 
 
 def group_members(catalog: Catalog, group: str) -> DataFrame:

@@ -7,6 +7,7 @@ is a value like any other, and all relations count, with or without a calculatio
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,53 +35,28 @@ ENTITY = Level("entity", "cat_entities", ("business_name", "business_desc", "ful
 FIELD = Level("field", "cat_fields", ("business_name", "business_desc", "technical_desc"))
 LEVELS = (SOURCE, ENTITY, FIELD)
 
+# One of the ways to work out what edits change: net_changes, push_once, cascade or replay.
+Spread = Callable[[Catalog, DataFrame, Level], DataFrame]
+
 _CELL = ["nid", "attr_name"]
 _CHANGE = [*_CELL, "old_value", "new_value", "edit_seq"]
 _DIFFERS = "old_value IS DISTINCT FROM new_value"
 
 
-def attribute_values(catalog: Catalog, level: Level) -> DataFrame:
-    """One ``(nid, attr_name, old_value)`` row per object and watched attribute."""
-    return catalog.table(level.table).unpivot("nid", list(level.attributes), "attr_name", "old_value")
-
-
-def net_changes(catalog: Catalog, edits: DataFrame) -> DataFrame:
+def net_changes(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     """The attributes whose last edit differs from what the catalog holds. Nothing is pushed."""
-    cell = ["object_level", *_CELL]
-    held = [attribute_values(catalog, level).withColumn("object_level", F.lit(level.name)) for level in LEVELS]
-    return (
-        latest(edits.select(*cell, "new_value", "edit_seq"), cell, ["edit_seq"])
-        .join(reduce(DataFrame.union, held), cell)
-        .where(_DIFFERS)
-        .select("object_level", *_CHANGE)
-    )
-
-
-def push_graph(catalog: Catalog, level: Level) -> DataFrame:
-    """``(src, dst)`` for every object of ``level`` and each other one that it pushes to."""
-    owners = _field_owners(catalog, level)
-    return (
-        catalog.relations.join(owners.toDF("parent_field_nid", "parent", "parent_is_external"), "parent_field_nid")
-        .join(owners.toDF("child_field_nid", "child", "child_is_external"), "child_field_nid")
-        .selectExpr(
-            "stack(2, parent, child, parent_is_external, child, parent, NOT child_is_external) AS (src, dst, pushes)"
-        )
-        .where("pushes AND src != dst")
-        .select("src", "dst")
-        .distinct()
-    )
+    return _effective(latest(_edits_of(edits, level), _CELL, ["edit_seq"]), catalog, level)
 
 
 def push_once(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     """What ``cascade`` would change if the objects that receive a value did not push it on."""
-    held = attribute_values(catalog, level)
-    effective = _edits_of(edits, level).join(held, _CELL).where(_DIFFERS).select(*_CELL, "new_value", "edit_seq")
+    effective = _effective(_edits_of(edits, level), catalog, level).drop("old_value")
     # A receiver refuses at most one value, so only an attribute's two newest values can win anywhere.
     per_value = latest(effective, [*_CELL, "new_value"], ["edit_seq"])
-    contenders = top_per_group(per_value, _CELL, [F.desc("edit_seq")], 2).drop("rank")
+    contenders = measured(top_per_group(per_value, _CELL, [F.desc("edit_seq")], 2).drop("rank"))
     pushed = contenders.join(push_graph(catalog, level), F.expr("src = nid"))
     offers = contenders.union(pushed.select("dst", "attr_name", "new_value", "edit_seq"))
-    return latest(offers.join(held, _CELL).where(_DIFFERS), _CELL, ["edit_seq"]).select(*_CHANGE)
+    return latest(_effective(offers, catalog, level), _CELL, ["edit_seq"])
 
 
 def cascade(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
@@ -88,21 +64,23 @@ def cascade(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
 
     Of the edits that reach an attribute, the one with the highest ``edit_seq`` wins. Each value that
     some object holds gets a lane, which is closed at those objects; nothing can stop the other values.
-    Edits that cannot win any more are dropped on the way, so many edits near a hub cost no more than one.
+    Edits that cannot win any more are dropped on the way, so edits near a hub do not multiply the work.
     """
-    held = attribute_values(catalog, level)
-    effective = _edits_of(edits, level).join(held, _CELL).where(_DIFFERS)
-    links, edits = in_parallel(
-        edits.sparkSession, lambda: materialize(push_graph(catalog, level)), lambda: _with_value_ids(effective)
+
+    def numbered_edits() -> tuple[DataFrame, DataFrame]:
+        numbered = _with_value_ids(measured(_effective(_edits_of(edits, level), catalog, level)))
+        return numbered, materialize(_held_value_ids(catalog, level, numbered))
+
+    links, (numbered, holders) = in_parallel(
+        edits.sparkSession, lambda: materialize(push_graph(catalog, level)), numbered_edits
     )
-    holders = materialize(_holders(held, edits))
-    closed = holders.groupBy(F.col("nid").alias("dst")).agg(F.expr("sort_array(collect_list(value_id)) AS closed"))
-    gated_links = lookup(links, closed, ["dst"], "left").withColumn("closed", F.coalesce("closed", F.array()))
-    lanes = holders.selectExpr("value_id", "value_id AS lane").distinct()
-    starts = lookup(edits, lanes, ["value_id"], "left")
+    gated_links = lookup(links, holders.toDF("dst", "closed"), ["dst"])
+    lanes = holders.selectExpr("explode(value_ids) AS value_id").distinct().withColumn("lane", F.col("value_id"))
+    starts = lookup(numbered, lanes, ["value_id"], "left")
     starts = starts.selectExpr("attr_name AS channel", "lane", "nid AS node", "edit_seq AS label")
     winners = graph.flood(gated_links, starts).toDF("attr_name", "nid", "edit_seq")
-    return winners.join(edits.select("edit_seq", "new_value"), "edit_seq").join(held, _CELL).select(*_CHANGE)
+    changes = _with_old_value(winners, catalog, level).join(numbered.select("edit_seq", "new_value"), "edit_seq")
+    return changes.select(*_CHANGE)
 
 
 def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
@@ -113,39 +91,47 @@ def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     again, which corrects the history, until it no longer changes. An edit depends only on earlier
     ones, so the history that remains is the sequential one.
     """
-    held = attribute_values(catalog, level)
     usable = _edits_of(edits, level).join(catalog.table(level.table), "nid", "left_semi")
-    links, edits = in_parallel(
+    links, numbered = in_parallel(
         edits.sparkSession, lambda: materialize(push_graph(catalog, level)), lambda: _with_value_ids(usable)
     )
-    reach = graph.shortest_hops(links, edits.selectExpr("nid AS origin", "nid AS node"))
-    history = (
-        edits.withColumnRenamed("nid", "origin")
-        .join(reach, "origin")
-        .selectExpr("edit_seq", "node AS nid", "attr_name", "value_id", "hops = 0 AS is_target")
-        .withColumns({"changed": F.lit(True), "was_stopped": F.lit(False)})
-        .join(_holders(held, edits).withColumnRenamed("value_id", "first_value_id"), _CELL, "left")
+    reach = graph.shortest_hops(links, numbered.selectExpr("nid AS origin", "nid AS node"))
+    offers = numbered.withColumnRenamed("nid", "origin").join(reach.withColumnRenamed("node", "nid"), "origin")
+    offers = materialize(_with_old_value(offers, catalog, level))
+    history = offers.selectExpr(
+        "edit_seq",
+        *_CELL,
+        "value_id",
+        "hops = 0 AS is_target",
+        "old_value <=> new_value AS held_at_first",
+        "true AS changed",
+        "false AS was_stopped",
     )
-    state = LoopState()
+    change, state = F.expr("if(changed, struct(edit_seq, value_id), NULL)"), LoopState()
     while True:
-        change = F.expr("if(changed, struct(edit_seq, value_id), NULL)")
-        judged = with_previous(history, _CELL, ["edit_seq"], change, "previous").withColumn(
-            "stopped", F.expr("value_id <=> coalesce(previous.value_id, first_value_id)")
-        )
+        judged = with_previous(history, _CELL, ["edit_seq"], change, "previous")
+        judged = judged.withColumn("stopped", F.expr("coalesce(previous.value_id = value_id, held_at_first)"))
         judged, unsettled = state.advance(judged, F.expr("any(stopped != was_stopped)"))
         if not unsettled:
             break
         history = _spread_again(judged, links)
     return (
         judged.where("changed")
-        .withColumn("previous_seq", F.col("previous.edit_seq"))
-        .join(edits.select("edit_seq", "new_value"), "edit_seq")
-        .join(edits.selectExpr("edit_seq AS previous_seq", "new_value AS previous_value"), "previous_seq", "left")
-        .join(held, _CELL)
-        .selectExpr("edit_seq", *_CELL, "if(previous IS NULL, old_value, previous_value) AS old_value", "new_value")
+        .selectExpr(
+            "edit_seq", "nid", "previous IS NULL AS is_first", "coalesce(previous.edit_seq, edit_seq) AS setter"
+        )
+        .join(numbered.selectExpr("edit_seq AS setter", "new_value AS previous_value"), "setter")
+        .join(offers, ["edit_seq", "nid"])
+        .selectExpr("edit_seq", *_CELL, "if(is_first, old_value, previous_value) AS old_value", "new_value")
     )
 
 
+def at_all_levels(spread: Spread, catalog: Catalog, edits: DataFrame) -> DataFrame:
+    """The changes that ``spread`` finds for sources, entities and fields, with their ``object_level``."""
+    found = [spread(catalog, edits, level).select(F.lit(level.name).alias("object_level"), "*") for level in LEVELS]
+    return reduce(DataFrame.union, found)
+
+
 def apply_changes(objects: DataFrame, changes: DataFrame, level: Level) -> DataFrame:
     """``objects`` with each attribute set to the ``new_value`` of its newest row in ``changes``, even a null one."""
     newest = changes.groupBy("nid").agg(
@@ -158,6 +144,21 @@ def apply_changes(objects: DataFrame, changes: DataFrame, level: Level) -> DataF
     return objects.join(newest, "nid", "left").withColumns(updated).select(*objects.columns)
 
 
+def push_graph(catalog: Catalog, level: Level) -> DataFrame:
+    """``(src, dst)`` for every object of ``level`` and each other one that it pushes to."""
+    owners = _field_owners(catalog, level)
+    return (
+        catalog.relations.join(owners.toDF("parent_field_nid", "parent", "parent_is_external"), "parent_field_nid")
+        .join(owners.toDF("child_field_nid", "child", "child_is_external"), "child_field_nid")
+        .selectExpr(
+            "stack(2, parent, child, parent_is_external, child, parent, NOT child_is_external) AS (src, dst, pushes)"
+        )
+        .where("pushes AND src != dst")
+        .select("src", "dst")
+        .distinct()
+    )
+
+
 def _field_owners(catalog: Catalog, level: Level) -> DataFrame:
     """Each field's nid, its object at ``level``, and whether that is external (null if it is neither kind)."""
     fields = catalog.fields.selectExpr("nid AS field_nid", "entity_nid")
@@ -173,31 +174,44 @@ def _field_owners(catalog: Catalog, level: Level) -> DataFrame:
 
 
 def _edits_of(edits: DataFrame, level: Level) -> DataFrame:
-    return edits.where((F.col("object_level") == level.name) & F.col("attr_name").isin(*level.attributes))
+    watched = edits.where((F.col("object_level") == level.name) & F.col("attr_name").isin(*level.attributes))
+    return watched.select(*_CELL, "new_value", "edit_seq")
+
+
+def _with_old_value(cells: DataFrame, catalog: Catalog, level: Level) -> DataFrame:
+    """The rows of ``cells`` whose object exists, with the ``old_value`` that the catalog holds for them."""
+    held = " ".join(f"WHEN '{name}' THEN {name}" for name in level.attributes)
+    objects = catalog.table(level.table).select("nid", *level.attributes)
+    return cells.join(objects, "nid").selectExpr(*cells.columns, f"CASE attr_name {held} END AS old_value")
+
+
+def _effective(edits: DataFrame, catalog: Catalog, level: Level) -> DataFrame:
+    return _with_old_value(edits, catalog, level).where(_DIFFERS).select(*_CHANGE)
 
 
 def _with_value_ids(edits: DataFrame) -> DataFrame:
     """``edits``, stored with a ``value_id`` that stands for their attribute and text, so that walks carry no text."""
-    edits = measured(edits.selectExpr("edit_seq", *_CELL, "new_value", "array(attr_name, new_value) AS setting"))
+    edits = edits.selectExpr("edit_seq", *_CELL, "new_value", "array(attr_name, new_value) AS setting")
     value_ids = edits.groupBy("setting").agg(F.min("edit_seq").alias("value_id"))
     return materialize(lookup(edits, value_ids, ["setting"]).drop("setting"))
 
 
-def _holders(held: DataFrame, edits: DataFrame) -> DataFrame:
-    """``(nid, attr_name, value_id)`` for the attributes that start out with a value which some edit sets."""
-    settings = edits.where("edit_seq = value_id").selectExpr("array(attr_name, new_value) AS setting", "value_id")
-    holding = held.withColumn("setting", F.array("attr_name", "old_value"))
-    return lookup(holding, settings, ["setting"]).select(*_CELL, "value_id")
+def _held_value_ids(catalog: Catalog, level: Level, numbered: DataFrame) -> DataFrame:
+    """Every object's ``nid``, with the sorted ``value_ids`` of the edits whose value it holds already."""
+    objects = catalog.table(level.table)
+    for name in level.attributes:
+        values = numbered.where(F.col("attr_name") == name).where("edit_seq = value_id")
+        values = values.selectExpr("array(new_value) AS value", f"value_id AS {name}_id")
+        objects = lookup(objects.withColumn("value", F.array(name)), values, ["value"], "left")
+    value_ids = F.array(*[f"{name}_id" for name in level.attributes])
+    return objects.select("nid", F.sort_array(F.array_compact(value_ids)).alias("value_ids"))
 
 
 def _spread_again(judged: DataFrame, links: DataFrame) -> DataFrame:
     """The next guess at the history: edits whose stops have moved are spread anew, the others stay."""
-    moved = (
-        judged.groupBy("edit_seq")
-        .agg(F.expr("any(stopped != was_stopped) AS moved"), F.expr("any(is_target AND NOT stopped) AS starts"))
-        .where("moved")
-    )
-    passable = materialize(judged.where("NOT stopped").join(moved.where("starts"), "edit_seq", "left_semi"))
+    moved = judged.where("stopped != was_stopped").selectExpr("edit_seq", "true AS moved").distinct()
+    started = judged.where("is_target AND NOT stopped").join(moved, "edit_seq", "left_semi")
+    passable = materialize(judged.where("NOT stopped").join(started, "edit_seq", "left_semi"))
     # Each edit walks its own copy of the objects that let it pass.
     passable = passable.selectExpr("edit_seq", "nid", "is_target", "array(edit_seq, nid) AS node")
     steps = (
@@ -211,5 +225,5 @@ def _spread_again(judged: DataFrame, links: DataFrame) -> DataFrame:
         judged.join(moved, "edit_seq", "left")
         .join(reached.selectExpr("origin AS edit_seq", "node[1] AS nid", "hops"), ["edit_seq", "nid"], "left")
         .withColumns({"changed": F.expr("if(moved, hops IS NOT NULL, changed)"), "was_stopped": F.col("stopped")})
-        .drop("previous", "stopped", "moved", "starts", "hops")
+        .drop("previous", "stopped", "moved", "hops")
     )

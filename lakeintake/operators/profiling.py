@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.functions.datatypes import as_number
+from lakeintake.functions.datatypes import NUMERIC_TYPES, as_number
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, LINE
@@ -71,7 +71,8 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def quantiles(values: DataFrame) -> DataFrame:
     """Estimated ``QUANTILES`` of each numeric field, over the values that fit its type."""
-    numbers = values.select("field_nid", as_number(F.col("field_value"), F.col("data_type"), "double").alias("number"))
+    number = as_number(F.col("field_value"), F.col("data_type"), "double")
+    numbers = values.where(F.col("data_type").isin(*NUMERIC_TYPES)).select("field_nid", number.alias("number"))
     estimates = F.percentile_approx("number", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         numbers.groupBy("field_nid")

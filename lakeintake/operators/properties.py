@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.functions.text import capture
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
+from lakeintake.runtime import measured
 from lakeintake.sources.tables import Catalog
 
 SOURCE_QUERY = "src.file.glob"
@@ -86,19 +88,22 @@ def query_schema(query: Column) -> Column:
 
 def effective(properties: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order's settings from the narrowest scope that gives a value: load, entity, then source."""
-    own = (
-        orders.select("order_id", F.posexplode("order_props").alias("precedence", "entry"))
-        .selectExpr("order_id", "entry.prop_name", "entry.prop_value", "'load' AS prop_scope", "precedence")
-        .where(copied_scope(F.col("prop_name")) == "load")
+
+    def is_own_setting(entry: Column) -> Column:
+        name = entry["prop_name"]
+        return name.isNotNull() & entry["prop_value"].isNotNull() & (copied_scope(name) == "load")
+
+    entries = F.coalesce(F.filter("order_props", is_own_setting), F.array())
+    orders = measured(
+        orders.select("order_id", entries.alias("entries"), F.struct("entity_nid", "source_nid").alias("owners"))
     )
-    candidates = own
-    for scope, precedence in (("entity", -1), ("source", -2)):
-        inherited = orders.join(of_scope(properties, scope), f"{scope}_nid")
-        candidates = candidates.union(
-            inherited.select("order_id", "prop_name", "prop_value", F.lit(scope), F.lit(precedence))
-        )
-    given = candidates.where("prop_name IS NOT NULL AND prop_value IS NOT NULL")
-    return latest(given, ["order_id", "prop_name"], ["precedence"]).drop("precedence")
+    own = orders.selectExpr("order_id", "posexplode(entries)").selectExpr(
+        "order_id", "col.*", "'load' AS prop_scope", "pos"
+    )
+    # What is inherited is resolved once for all orders of an entity and source.
+    inherited = lookup(orders, _inherited(properties, orders.select("owners").distinct()), ["owners"])
+    inherited = inherited.where("NOT array_contains(entries.prop_name, prop_name)").drop("owners", "entries")
+    return latest(own, ["order_id", "prop_name"], ["pos"]).drop("pos").unionByName(inherited)
 
 
 def ingest_settings(catalog: Catalog, entities: DataFrame, connection: str) -> DataFrame:
@@ -146,6 +151,19 @@ def compare(settings: DataFrame, earlier_properties: DataFrame) -> DataFrame:
     return settings.join(earlier, _SETTING, "left").withColumns({"existed": F.isnotnull("existed"), "action": action})
 
 
+def _inherited(properties: DataFrame, owners: DataFrame) -> DataFrame:
+    """For each pair of ``owners``, the settings of the entity and, where it has no value, of the source."""
+    given = properties.where("prop_value IS NOT NULL")
+    entity_settings, source_settings = (
+        owners.join(given, F.expr(f"prop_scope = '{scope}' AND owner_nid = owners.{scope}_nid")) for scope in (
+            "entity",
+            "source",
+        )
+    )
+    candidates = entity_settings.union(source_settings).withColumn("narrower", F.col("prop_scope") == "entity")
+    return latest(candidates, ["owners", "prop_name"], ["narrower"]).drop("narrower", "owner_nid")
+
+
 def _settings(entities: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """One row per entity and property; a value that could not be worked out is not set."""
     by_name = F.create_map(*[part for name, value in values.items() for part in (F.lit(name), value)])

@@ -97,7 +97,7 @@ def store_records(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
     A record that is not well formed has no values, and keeps its ``line_text`` instead.
     """
     line = F.col("line_text")
-    parsed = {"field_values": text_format.values(line), "line_text": F.when(~text_format.is_well_formed(line), line)}
+    parsed = {"field_values": text_format.values(line), "line_text": F.when(F.isnull("field_values"), line)}
     PARQUET.write_partitions(lines.select(*LINE, line), lake.path("records"), DELIVERY, derived=parsed)
 
 

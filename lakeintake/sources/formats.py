@@ -53,15 +53,18 @@ class StoredFormat:
 
         Rebalancing gives a small partition a single file and spreads a hot one over many tasks. It
         would also give a small load to a single task, though, which then has to open all its files in turn.
-        ``derived`` columns are computed after the shuffle, so that they do not add to it.
+        ``derived`` columns are computed in turn after the shuffle, so that they do not add to it.
         """
         spark = rows.sparkSession
         if estimated_bytes(rows) <= SMALL_LOAD_BYTES:
             rows = rows.repartition(spark.sparkContext.defaultParallelism, *by)
         else:
             rows = rows.hint("rebalance", *by)
+        rows = rows.sortWithinPartitions(*by)
+        for name, column in (derived or {}).items():
+            rows = rows.withColumn(name, column)
         mode = "overwrite" if not append and folders.exists(spark, folder) else "append"
-        writer = self.writer(rows.withColumns(dict(derived or {}))).option("partitionOverwriteMode", "dynamic")
+        writer = self.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(folder, mode=mode, partitionBy=list(by))
 
 

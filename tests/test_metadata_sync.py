@@ -124,5 +124,5 @@ def test_replay_stores_trail_and_fields_and_is_not_applied_twice(spark, lake):
 
 def test_an_attribute_that_is_set_back_has_not_changed(spark):
     edits = name_edits(spark, (1, "new"), (1, "old"), (2, None), (99, "new"))
-    changes = metadata_sync.net_changes(catalog_of(spark, **shared_child()), edits)
-    assert rows_of(changes) == [("field", 2, "business_name", "old", None, 3)]
+    changes = metadata_sync.net_changes(catalog_of(spark, **shared_child()), edits, FIELD)
+    assert rows_of(changes) == [(2, "business_name", "old", None, 3)]
