@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeintake.jobs import all_jobs
 from lakeintake.plans import catalog_updates, dock_loads, exports, imports, merges, reports, table_loads
-from lakeintake.runtime import build_session
+from lakeintake.runtime import build_session, removing_intermediates
 from lakeintake.sources import files
 from lakeintake.sources.database import Database
 from lakeintake.sources.lake import Lake
@@ -60,14 +60,18 @@ COMMANDS: dict[str, Callable] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table that it returns."""
     given = vars(build_parser().parse_args(arguments))
-    command, save_to = COMMANDS[given.pop("command")], given.pop("save", None)
-    spark, kinds = build_session(), _parameter_types(command)
+    command = COMMANDS[given.pop("command")]
+    save_to = given.pop("save", None)
+    spark = build_session()
+    kinds = _parameter_types(command)
     values = {name: spark for name, kind in kinds.items() if kind is SparkSession}
-    result = command(**values, **{name: _convert(spark, kinds[name], text) for name, text in given.items()})
-    if isinstance(result, DataFrame) and save_to:
-        result.write.parquet(save_to)
-    elif isinstance(result, DataFrame):
-        result.show()
+    values.update({name: _convert(spark, kinds[name], text) for name, text in given.items()})
+    with removing_intermediates():
+        result = command(**values)
+        if isinstance(result, DataFrame) and save_to:
+            result.write.parquet(save_to)
+        elif isinstance(result, DataFrame):
+            result.show()
 
 
 def build_parser() -> argparse.ArgumentParser:

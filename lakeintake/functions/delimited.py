@@ -74,7 +74,8 @@ class TextFormat:
 
     def is_well_formed(self, line: Column) -> Column:
         """Whether ``line`` is of legal size and a proper list of fields."""
-        field, delimiter = self._field_pattern, regex_literal(self.delimiter)
+        field = self._field_pattern
+        delimiter = regex_literal(self.delimiter)
         proper = ~line.contains(self.quote) | matches(line, f"(?:{field})(?:{delimiter}(?:{field}))*+")
         if self.trailing_delimiter:
             proper &= line.endswith(self.delimiter)
@@ -104,7 +105,8 @@ class TextFormat:
 
     def good_record_pattern(self, data_types: Column) -> Column:
         """A pattern for the lines that have exactly one field for each of ``data_types``, with a value that fits it."""
-        quote, delimiter = regex_literal(self.quote), regex_literal(self.delimiter)
+        quote = regex_literal(self.quote)
+        delimiter = regex_literal(self.delimiter)
         padding = "" if " " in (self.delimiter, self.quote) else " *+"
         padded = [f"{padding}(?:{value}|){padding}" for value in VALUE_PATTERNS.values()]
         typed_fields = F.map_from_arrays(F.lit(list(VALUE_PATTERNS)), F.lit([f"{quote}{v}{quote}|{v}" for v in padded]))
@@ -125,7 +127,8 @@ class TextFormat:
 
     @property
     def _field_pattern(self) -> str:
-        quote, delimiter = regex_literal(self.quote), regex_literal(self.delimiter)
+        quote = regex_literal(self.quote)
+        delimiter = regex_literal(self.delimiter)
         return f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}|[^{quote}{delimiter}]*+"
 
 

@@ -34,7 +34,12 @@ def catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_page(
-    spark: SparkSession, data_dir: str, sort_by: str = "sname", descending: bool = False, start: int = 100, count: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    sort_by: str = "sname",
+    descending: bool = False,
+    start: int = 100,
+    count: int = 500,
 ) -> DataFrame:
     """Return one page of the sorted list of fields; ties go by nid."""
     shown = ["nid", "entity_nid", "sname", "business_name"]

@@ -39,9 +39,11 @@ def field_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_length_scan(
-    spark: SparkSession, data_dir: str, record_bytes: int = 40, fields: tuple[
-        FixedField, ...
-    ] = POSTING_FIELDS, suffix: str = ".dat"
+    spark: SparkSession,
+    data_dir: str,
+    record_bytes: int = 40,
+    fields: tuple[FixedField, ...] = POSTING_FIELDS,
+    suffix: str = ".dat",
 ) -> DataFrame:
     """Cut blocks of fixed-size records into typed fields by byte widths."""
     blocks = _lines(spark, data_dir).where(F.col("file_name").endswith(suffix))
@@ -50,7 +52,8 @@ def fixed_length_scan(
 
 def strip_header_trailer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each file's body under ``part=body``, apart from its header and trailer, and check the header."""
-    properties, folder = read_table(spark, data_dir, "cat_properties"), out_dir or work_folder(spark, "parts")
+    properties = read_table(spark, data_dir, "cat_properties")
+    folder = out_dir or work_folder(spark, "parts")
     parts = framing.split_parts(_lines(spark, data_dir), properties)
     parts.write.parquet(folder, partitionBy="part")
     return framing.summarize(PARQUET.read(spark, folder, parts.schema), properties).drop("trailer_ok")

@@ -19,9 +19,11 @@ def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_report(
-    spark: SparkSession, data_dir: str, entities: tuple[
-        str, ...
-    ] = (), group: str = WATCHED_GROUP, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    entities: tuple[str, ...] = (),
+    group: str = WATCHED_GROUP,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Report all that feeds the named entities, or else a group's entities, and all that they feed."""
     catalog = Catalog.from_folder(spark, data_dir)

@@ -36,7 +36,10 @@ RELOAD_KEYS = {
 
 
 def load_deliveries(
-    spark: SparkSession, data_dir: str, switches: dock_loads.LoadSwitches = dock_loads.LoadSwitches(), out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    switches: dock_loads.LoadSwitches = dock_loads.LoadSwitches(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run the standard load on every landed delivery, and return the counts that the ledger holds."""
     lake = Lake.open(spark, out_dir, data_dir)
@@ -70,7 +73,8 @@ def load_with_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str
 
 def redeliver_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a monthly table from each entity's first delivery, then apply the others to it."""
-    folder, properties = out_dir or work_folder(spark, "monthly"), read_table(spark, data_dir, "cat_properties")
+    folder = out_dir or work_folder(spark, "monthly")
+    properties = read_table(spark, data_dir, "cat_properties")
     lines = read_table(spark, data_dir, "landed_lines")
     per_entity = records.record_lines(lines).groupBy("entity_nid")
     first = materialize(per_entity.agg(F.min("delivery_key").alias("delivery_key")))
@@ -84,7 +88,8 @@ def load_by_partition(
     spark: SparkSession, data_dir: str, columns: Mapping[str, str] = TIME_COLUMNS, out_dir: str | None = None
 ) -> DataFrame:
     """Load the source table as one delivery per time key, once for each format and its column."""
-    lake, rows = Lake.open(spark, out_dir), read_table(spark, data_dir, ENTITY)
+    lake = Lake.open(spark, out_dir)
+    rows = read_table(spark, data_dir, ENTITY)
     by_entity = {f"{ENTITY}_{column}": Partitioning(column, key_format) for key_format, column in columns.items()}
     table_loads.load_partitioned_entities(lake, SOURCE, {entity: (rows, by) for entity, by in by_entity.items()})
 
@@ -109,13 +114,13 @@ def load_by_utc_timestamp(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Load a table by a UTC timestamp column, with delivery keys on the clocks of the server's zone."""
-    lake, rows = Lake.open(spark, out_dir), read_table(spark, data_dir, entity)
+    lake = Lake.open(spark, out_dir)
+    rows = read_table(spark, data_dir, entity)
     table_loads.load_by_partition(lake, rows, source, entity, Partitioning(column, "Timestamp", zone, from_utc=True))
     counts = lake.table_rows(source, entity, rows.schema).groupBy("delivery_key").agg(F.count("*").alias("row_count"))
     orders = lake.finished_deliveries("delivery_id", "load_time")
-    return _identified(counts, source, entity).join(orders, "delivery_id").select(
-        "delivery_key", *orders.columns, "row_count"
-    )
+    recorded = _identified(counts, source, entity).join(orders, "delivery_id")
+    return recorded.select("delivery_key", "delivery_id", "load_time", "row_count")
 
 
 def delivery_identity(
@@ -145,20 +150,19 @@ def partition_slice(spark: SparkSession, data_dir: str, keys: Mapping[str, str]
     rows = read_table(spark, data_dir, ENTITY)
 
     def fetch(key_format: str, key: str) -> DataFrame:
-        return rows.where(Partitioning(TIME_COLUMNS.get(key_format), key_format).has_key(key)).select(
-            F.lit(key_format).alias("key_format"), "solicitation_id", F.lit(key).alias(
-                "delivery_key"
-            ), "customer_id", "amount"
-        )
+        by = Partitioning(TIME_COLUMNS.get(key_format), key_format)
+        return rows.where(by.has_key(key)).withColumns({"key_format": F.lit(key_format), "delivery_key": F.lit(key)})
 
-    return reduce(DataFrame.union, [fetch(key_format, key) for key_format, key in keys.items()])
+    slices = reduce(DataFrame.union, [fetch(key_format, key) for key_format, key in keys.items()])
+    return slices.select("key_format", "solicitation_id", "delivery_key", "customer_id", "amount")
 
 
 def merge_change_rows(
     spark: SparkSession, data_dir: str, history_before: datetime = datetime(2024, 7, 1), out_dir: str | None = None
 ) -> DataFrame:
     """Keep each customer's newest offer: merge the closed history, then the rest, then the rest again."""
-    folder, changes = out_dir or work_folder(spark, "customers"), read_table(spark, data_dir, ENTITY)
+    folder = out_dir or work_folder(spark, "customers")
+    changes = read_table(spark, data_dir, ENTITY)
     table = CurrentTable(f"{folder}/current", ["customer_id"], ["last_update_ts", "solicitation_id"])
     is_history = (F.col("close_ms") < epoch_millis(history_before)).eqNullSafe(True)
     for run, condition in (("history", is_history), ("recent", ~is_history), ("recent", ~is_history)):
@@ -172,7 +176,8 @@ def stored_format_sink(
     spark: SparkSession, data_dir: str, formats: tuple[str, ...] = tuple(STORED_FORMATS), out_dir: str | None = None
 ) -> DataFrame:
     """Store the source table in each of the lake's formats, and read it back."""
-    root, rows = out_dir or work_folder(spark, "formats"), read_table(spark, data_dir, ENTITY)
+    root = out_dir or work_folder(spark, "formats")
+    rows = read_table(spark, data_dir, ENTITY)
 
     def stored_as(name: str) -> DataFrame:
         stored_format(name).writer(rows).save(f"{root}/{name}")

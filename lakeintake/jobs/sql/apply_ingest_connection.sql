@@ -2,7 +2,8 @@ WITH
 -- include: entity_settings
 ,
 chosen AS (
-    SELECT e.nid AS entity_nid FROM cat_entities e JOIN cat_sources s ON s.nid = e.source_nid WHERE source_type = 'JDBC_SOURCE'
+    SELECT e.nid AS entity_nid FROM cat_entities e JOIN cat_sources s ON s.nid = e.source_nid
+    WHERE source_type = 'JDBC_SOURCE'
 ),
 queries AS (
     SELECT entity_nid, setting['original.name'] AS table_name, string_split(setting['src.file.glob'], 'FROM ') AS pieces

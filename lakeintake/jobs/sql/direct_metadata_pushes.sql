@@ -2,7 +2,8 @@ WITH
 -- include: held_attributes
 ,
 owners AS (
-    SELECT f.nid AS field_nid, unnest(['field', 'entity', 'source']) AS object_level, unnest([f.nid, e.nid, s.nid]) AS nid,
+    SELECT f.nid AS field_nid, unnest(['field', 'entity', 'source']) AS object_level,
+        unnest([f.nid, e.nid, s.nid]) AS nid,
         unnest([entity_type, entity_type, if(source_type <> 'INTERNAL', 'EXTERNAL', source_type)]) AS kind
     FROM cat_fields f LEFT JOIN cat_entities e ON e.nid = f.entity_nid LEFT JOIN cat_sources s ON s.nid = e.source_nid
 ),

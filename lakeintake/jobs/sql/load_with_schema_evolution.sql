@@ -10,16 +10,20 @@ deliveries AS (
 ),
 compared AS (
     SELECT deliveries.*, sname,
-        header IS DISTINCT FROM coalesce(lag(header) OVER (PARTITION BY entity_nid ORDER BY delivery_key), names) AS reloaded
+        header IS DISTINCT FROM coalesce(lag(header) OVER (PARTITION BY entity_nid ORDER BY delivery_key), names)
+            AS reloaded
     FROM deliveries JOIN cat_entities ON nid = entity_nid LEFT JOIN layouts USING (entity_nid)
 ),
 versioned AS (
-    SELECT *, (1 + count(*) FILTER (reloaded) OVER (PARTITION BY entity_nid ORDER BY delivery_key))::INTEGER AS schema_version,
-        count(*) FILTER (reloaded) OVER (PARTITION BY entity_nid, delivery_key[:8] ORDER BY delivery_key) AS change_of_day
+    SELECT *, (1 + count(*) FILTER (reloaded) OVER (PARTITION BY entity_nid ORDER BY delivery_key))::INTEGER
+        AS schema_version,
+        count(*) FILTER (reloaded) OVER (PARTITION BY entity_nid, delivery_key[:8] ORDER BY delivery_key)
+            AS change_of_day
     FROM compared
 )
 SELECT v.entity_nid, v.delivery_key, v.schema_version,
-    concat_ws('_', v.sname, successor.delivery_key[:8], nullif(successor.change_of_day, 1)) AS table_name, v.reloaded, v.record_count
+    concat_ws('_', v.sname, successor.delivery_key[:8], nullif(successor.change_of_day, 1)) AS table_name, v.reloaded,
+    v.record_count
 FROM versioned v
 LEFT JOIN (FROM versioned WHERE reloaded) successor
     ON successor.entity_nid = v.entity_nid AND successor.schema_version = v.schema_version + 1

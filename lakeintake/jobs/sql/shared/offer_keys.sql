@@ -6,7 +6,8 @@ offer_keys AS (
     FROM (
         SELECT *, unnest(['BigInt', 'Timestamp', 'YYYYMM', 'YYYYMMDD']) AS key_format,
             unnest([
-                strftime(epoch_ms(if(close_ms BETWEEN -62135596800000 AND 253402300799999, close_ms, NULL)), '%Y%m%d%H%M%S'),
+                strftime(epoch_ms(if(close_ms BETWEEN -62135596800000 AND 253402300799999, close_ms, NULL)),
+                    '%Y%m%d%H%M%S'),
                 strftime(last_update_ts, '%Y%m%d%H%M%S'),
                 close_month || '01000000',
                 close_day || '000000']) AS candidate

@@ -12,7 +12,8 @@ main AS (
 newest AS (
     SELECT file_path FROM server_lines WHERE regexp_matches(split_part(file_path, '/', 5), '^(localhost|gc\.)')
     QUALIFY row_number() OVER (
-        PARTITION BY split_part(file_path, '/', 3), split_part(file_path, '/', 5)[:2] ORDER BY flushed_at DESC, file_path DESC) = 1
+        PARTITION BY split_part(file_path, '/', 3), split_part(file_path, '/', 5)[:2] ORDER BY flushed_at DESC,
+        file_path DESC) = 1
 )
 SELECT 'after_error' AS section, file_path, line_no, line_text FROM main WHERE line_no > first_match
 QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) <= 500

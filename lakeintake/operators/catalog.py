@@ -56,7 +56,9 @@ def origins(catalog: Catalog) -> DataFrame:
         dock=properties.DOCK_LOCATION,
     )
     of_source = properties.as_columns(catalog.properties, "source", address="connection.string")
-    schema_name, address, dock = properties.query_schema(F.col("query")), F.col("address"), F.split("dock", "/")
+    schema_name = properties.query_schema(F.col("query"))
+    address = F.col("address")
+    dock = F.split("dock", "/")
     external = catalog.entities.where("entity_type = 'EXTERNAL'").selectExpr("nid AS entity_nid", "source_nid")
     return (
         lookup(external, of_source, ["source_nid"], "left")
@@ -77,7 +79,8 @@ def origins(catalog: Catalog) -> DataFrame:
 def coverage(catalog: Catalog) -> DataFrame:
     """Per source, how many fields have a business name, a description, both, and any relation."""
     ends = catalog.relations.selectExpr("explode(array(parent_field_nid, child_field_nid)) AS nid", "true AS linked")
-    named, described = has_text(F.col("business_name")), has_text(F.col("business_desc"))
+    named = has_text(F.col("business_name"))
+    described = has_text(F.col("business_desc"))
     counts = {
         "field_count": F.count("*"),
         "named_count": F.count_if(named),

@@ -75,7 +75,8 @@ def schema_changes(deliveries: DataFrame) -> DataFrame:
     Adds ``reloaded`` where a delivery differs from what came before, and the number of such changes
     up to and including it: ``change_no`` overall and ``change_of_day`` within its day.
     """
-    entity, day = ["entity_nid"], delivery_day()
+    entity = ["entity_nid"]
+    day = delivery_day()
     compared = with_previous(deliveries, entity, ["delivery_key"], F.col("header_names"), "previous", block=day)
     marked = compared.withColumn("reloaded", F.expr("coalesce(header_names != previous, NOT matches_layout)"))
     change = F.col("reloaded").cast("int")

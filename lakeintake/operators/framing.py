@@ -45,15 +45,14 @@ def split_parts(lines: DataFrame, properties: DataFrame, text_format: TextFormat
             "trailer_left": F.expr("greatest(trailer_size - (tail_total - tail), 0)"),
         }
     )
-    return placed.withColumn(
-        "part",
-        F.expr(
-            """CASE WHEN is_eof THEN 'eof'
-                    WHEN header_left >= greatest(header_weight, 1) THEN 'header'
-                    WHEN trailer_left >= greatest(trailer_weight, 1) THEN 'trailer'
-                    ELSE 'body' END"""
-        ),
-    ).select(*LINE, "part", _text_of_part(len(text_format.terminator.encode())).alias("line_text"))
+    part = F.expr(
+        """CASE WHEN is_eof THEN 'eof'
+                WHEN header_left >= greatest(header_weight, 1) THEN 'header'
+                WHEN trailer_left >= greatest(trailer_weight, 1) THEN 'trailer'
+                ELSE 'body' END"""
+    )
+    text = _text_of_part(len(text_format.terminator.encode()))
+    return placed.withColumn("part", part).select(*LINE, "part", text.alias("line_text"))
 
 
 def summarize(parts: DataFrame, properties: DataFrame) -> DataFrame:
@@ -99,6 +98,7 @@ def _weight(unit: Column, text_format: TextFormat) -> Column:
 
 
 def _text_of_part(terminator_bytes: int) -> Column:
+    """A line's text, less the bytes of a body line that belong to the header or the trailer."""
     kept = f"octet_length(line_text) - header_left - greatest(trailer_left - {terminator_bytes}, 0)"
     return F.expr(
         f"""if(part = 'body' AND header_left + trailer_left > 0,

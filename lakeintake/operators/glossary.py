@@ -12,7 +12,8 @@ from lakeintake.sources.tables import Catalog
 def definitions(catalog: Catalog) -> DataFrame:
     """The named and described fields: the term is the name without spaces, the definition one line of text."""
     described = catalog.fields.where(has_text(F.col("business_name")) & F.isnotnull("business_desc"))
-    return described.join(catalog.entities.selectExpr("nid AS entity_nid", "sname AS entity_name"), "entity_nid").select(
+    entities = catalog.entities.selectExpr("nid AS entity_nid", "sname AS entity_name")
+    return described.join(entities, "entity_nid").select(
         "entity_nid",
         "entity_name",
         F.col("sname").alias("field_name"),

@@ -12,6 +12,7 @@ more passes; the result is the same.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,29 @@ SMALL_JOIN_ROWS = 1_000_000
 # How many ancestors and descendants each node remembers while cycles are searched.
 LANDMARKS = 16
 
-# Takes the state, the jumps, the path length covered so far and the jumps' length.
-# Returns the next state and whether it is final.
-_Step = Callable[[DataFrame, DataFrame, int, int], tuple[DataFrame, bool]]
+
+@dataclass(frozen=True)
+class _Pass:
+    """One pass of a walk: paths of up to ``covered`` edges are known, and ``jumps`` are ``stride`` edges long."""
+
+    jumps: DataFrame
+    stride: int = 1
+    covered: int = 0
+
+    @property
+    def reach(self) -> int:
+        """The longest path that is known after this pass."""
+        return self.covered + self.stride
+
+    def extend(self, known: DataFrame) -> DataFrame:
+        """The rows of ``known`` from which a jump leads beyond what is covered, each moved on by one jump."""
+        frontier = known.where(f"hops > {self.covered - self.stride}").withColumnRenamed("node", "src")
+        moved = frontier.join(self.jumps, "src").withColumnRenamed("dst", "node")
+        return moved.withColumn("hops", F.expr(f"hops + {self.stride}"))
+
+
+# Makes one pass from a state, and returns the next state and whether that is final.
+_Step = Callable[[DataFrame, _Pass], tuple[DataFrame, bool]]
 
 
 def nodes(edges: DataFrame) -> DataFrame:
@@ -55,7 +76,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def hops_both_ways(edges: DataFrame, origins: DataFrame, least_origins: int | None = None) -> DataFrame:
-    """``(origin, forward, node, hops)``: ``shortest_hops`` from each ``node`` of ``origins``, along edges and against them."""
+    """``shortest_hops`` from each ``node`` of ``origins``, both ``forward`` along the edges and against them."""
     starts = origins.selectExpr("node AS origin", "explode(array(true, false)) AS forward")
     starts = starts.withColumn("node", facing(F.col("forward"), "origin"))
     reached = shortest_hops(both_ways(edges), starts, least_origins)
@@ -69,14 +90,13 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None
     """
     state = LoopState()
 
-    def step(known: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
-        frontier = known.where(f"hops > {covered - stride}").withColumnRenamed("node", "src")
-        further = frontier.join(jumps, "src").selectExpr("origin", "dst", f"hops + {stride}")
-        merged = known.union(further).groupBy("origin", "node").agg(F.expr("min(hops) AS hops"))
+    def step(known: DataFrame, this: _Pass) -> tuple[DataFrame, bool]:
+        further = this.extend(known).select(*known.columns)
+        merged = known.union(further).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
         if least_origins:
             merged = top_per_group(merged, ["node"], ["origin"], least_origins).drop("rank")
         known, farthest = state.advance(merged, F.max("hops"))
-        return known, farthest != covered + stride
+        return known, farthest != this.reach
 
     known = starts.selectExpr("origin", "node", "0 AS hops").distinct()
     return _walk(edges.select("src", "dst"), known, step, _shortcuts)
@@ -89,20 +109,17 @@ def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
     lanes that may not use it; the null lane is never closed. A label goes on from a node only if no
     greater one is there that will get at least as far: one of its own lane, or of the null lane.
     """
-    state, place = LoopState(), ["channel", "lane", "node"]
+    state = LoopState()
+    place = ["channel", "lane", "node"]
 
-    def step(known: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
+    def step(known: DataFrame, this: _Pass) -> tuple[DataFrame, bool]:
         unstoppable = known.where("lane IS NULL").selectExpr("channel", "node", "label AS rival")
-        further = (
-            known.where(f"hops > {covered - stride}")
-            .join(unstoppable, ["channel", "node"], "left")
-            .where("rival IS NULL OR rival <= label")
-            .join(jumps, F.expr("src = node AND (lane IS NULL OR NOT array_contains(closed, lane))"))
-            .selectExpr("channel", "lane", "dst", "label", f"hops + {stride}")
-        )
+        contenders = known.join(unstoppable, ["channel", "node"], "left").where("rival IS NULL OR rival <= label")
+        further = this.extend(contenders).where("lane IS NULL OR NOT array_contains(closed, lane)")
         best = [F.expr("max(label) AS label"), F.expr("max_by(hops, struct(label, -hops)) AS hops")]
-        known, farthest = state.advance(known.union(further).groupBy(*place).agg(*best), F.max("hops"))
-        return known, farthest != covered + stride
+        merged = known.union(further.select(*known.columns)).groupBy(*place).agg(*best)
+        known, farthest = state.advance(merged, F.max("hops"))
+        return known, farthest != this.reach
 
     known = starts.groupBy(*place).agg(F.expr("max(label) AS label"), F.expr("0 AS hops"))
     known = _walk(edges.select("src", "dst", "closed"), known, step, _shortcuts)
@@ -114,19 +131,18 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     state = LoopState()
     endless = -1
 
-    def step(lengths: DataFrame, jumps: DataFrame, covered: int, stride: int) -> tuple[DataFrame, bool]:
+    def step(known: DataFrame, this: _Pass) -> tuple[DataFrame, bool]:
         nonlocal endless
-        cap = covered + stride
-        longer = lengths.withColumnRenamed("node", "src").join(jumps, "src").selectExpr("dst", f"length + {stride}")
-        merged = lengths.union(longer).groupBy("node").agg(F.expr("max(length) AS length"))
-        # Finite lengths leave no gaps, so a gap just below the cap means that only endless ones have reached it.
-        lengths, unsettled = state.advance(merged, F.expr(f"any(length = {cap}) AND any(length = {cap - 1})"))
+        further = this.extend(known).select(*known.columns)
+        merged = known.union(further).groupBy("node").agg(F.max("hops").alias("hops"))
+        # Finite lengths leave no gaps, so a gap just below the greatest possible means that only endless ones have it.
+        known, unsettled = state.advance(merged, F.expr(f"any(hops = {this.reach}) AND any(hops = {this.reach - 1})"))
         if not unsettled:
-            endless = cap
-        return lengths, not unsettled
+            endless = this.reach
+        return known, not unsettled
 
-    lengths = _walk(edges.select("src", "dst"), nodes(edges).withColumn("length", F.lit(0)), step, _all_walks)
-    return lengths.selectExpr("node", f"nullif(length, {endless}) AS length")
+    known = _walk(edges.select("src", "dst"), nodes(edges).withColumn("hops", F.lit(0)), step, _all_walks)
+    return known.selectExpr("node", f"nullif(hops, {endless}) AS length")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -188,26 +204,27 @@ def cycles(edges: DataFrame) -> DataFrame:
 
 def _walk(edges: DataFrame, state: DataFrame, step: _Step, double: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` with ever longer jumps until it reports a final state or no jump is left."""
-    spark, tables = edges.sparkSession, LoopState()
-    store_jumps = partial(tables.advance, progress=F.count("*"))
+    spark = edges.sparkSession
+    store_jumps = partial(LoopState().advance, progress=F.count("*"))
     (jumps, jump_count), state = in_parallel(
         spark, partial(store_jumps, edges.where("src != dst")), partial(materialize, state)
     )
     budget = max(jump_count * JUMPS_PER_EDGE, SMALL_JOIN_ROWS)
-
-    def lengthen() -> tuple[DataFrame, int] | None:
-        affordable = jump_count**2 <= budget or through_pairs(jumps).agg(F.sum("pairs")).first()[0] <= budget
-        return store_jumps(double(jumps)) if affordable else None
-
-    covered, stride, growing = 0, 1, True
-    while jump_count:
-        advance = partial(step, state, jumps, covered, stride)
-        (state, final), longer = in_parallel(spark, advance, lengthen) if growing else (advance(), None)
-        if final:
-            break
-        covered += stride
-        if growing := longer is not None:
-            (jumps, jump_count), stride = longer, 2 * stride
+    affordable = True
+
+    def prepare_next(this: _Pass) -> _Pass:
+        nonlocal affordable, jump_count
+        if affordable and jump_count**2 > budget:
+            affordable = through_pairs(this.jumps).agg(F.sum("pairs")).first()[0] <= budget
+        if not affordable:
+            return _Pass(this.jumps, this.stride, covered=this.reach)
+        longer_jumps, jump_count = store_jumps(double(this.jumps))
+        return _Pass(longer_jumps, 2 * this.stride, covered=this.reach)
+
+    this = _Pass(jumps)
+    final = False
+    while jump_count and not final:
+        (state, final), this = in_parallel(spark, partial(step, state, this), partial(prepare_next, this))
     return state
 
 

@@ -9,7 +9,7 @@ from lakeintake.functions.documents import parse_object
 from lakeintake.functions.text import regex_literal
 from lakeintake.functions.times import millis_to_time, time_to_key
 from lakeintake.operators import properties
-from lakeintake.operators.ordering import exact_median, latest, top_per_group, with_previous
+from lakeintake.operators.ordering import exact_median, latest, top_per_group, with_previous, with_range_blocks
 
 DATA_LOAD = "DATA"
 WORKFLOW_RUN = "PREPARE"
@@ -30,8 +30,6 @@ PAGE_SCHEMA = """subList array<struct<
     sourceName: string, entityName: string, loadType: string,
     workorderProp: array<struct<name: string, value: string>>>>"""
 
-_DAY_MILLIS = 86_400_000
-
 
 def current_orders(states: DataFrame, *columns: str, load_type: str | None = None) -> DataFrame:
     """Each order's state with the highest version. Only the named ``columns`` are shuffled, or all if none is."""
@@ -99,21 +97,22 @@ def monthly_health(states: DataFrame) -> DataFrame:
 def setting_changes(states: DataFrame) -> DataFrame:
     """The settings that were added, removed or changed from one load of an entity to its next."""
     loads = current_orders(states, "entity_nid", "load_time", "order_props", load_type=DATA_LOAD)
-    pairs = with_previous(
-        loads.where("entity_nid IS NOT NULL AND order_props IS NOT NULL"),
-        ["entity_nid"],
-        ["load_time", "order_id"],
-        F.struct("order_id", "order_props"),
-        "previous",
-        block=F.floor(F.col("load_time") / _DAY_MILLIS),
-    ).where("previous.order_props != order_props")
-    entries = pairs.selectExpr(
-        "order_id",
-        "entity_nid",
-        "previous.order_id AS previous_order_id",
-        "size(previous.order_props) AS old_entries",
-        "posexplode(concat(previous.order_props, order_props)) AS (place, entry)",
-    ).where("entry.prop_name IS NOT NULL")
+    loads = loads.where("entity_nid IS NOT NULL AND order_props IS NOT NULL")
+    order = ["load_time", "order_id"]
+    blocked = with_range_blocks(loads, ["entity_nid", *order], "block")
+    snapshot = F.struct("order_id", "order_props")
+    entries = (
+        with_previous(blocked, ["entity_nid"], order, snapshot, "previous", block=F.col("block"))
+        .where("previous.order_props != order_props")
+        .selectExpr(
+            "order_id",
+            "entity_nid",
+            "previous.order_id AS previous_order_id",
+            "size(previous.order_props) AS old_entries",
+            "posexplode(concat(previous.order_props, order_props)) AS (place, entry)",
+        )
+        .where("entry.prop_name IS NOT NULL")
+    )
     sides = entries.groupBy("order_id", "entry.prop_name", "entity_nid", "previous_order_id").agg(
         F.expr("max_by(entry, if(place < old_entries, place, NULL)) AS old"),
         F.expr("max_by(entry, if(place >= old_entries, place, NULL)) AS new"),
@@ -133,10 +132,8 @@ def setting_changes(states: DataFrame) -> DataFrame:
 
 def parse_pages(lines: DataFrame) -> DataFrame:
     """Saved pages of the load listing with their ``orders``, null if unreadable. A final status code is ignored."""
-    page = F.regexp_replace("line_text", r"[0-9]{3}\z", "")
-    return lines.withColumn("_page", page).withColumn(
-        "orders", parse_object(F.col("_page"), PAGE_SCHEMA)["subList"]
-    ).drop("_page")
+    pages = lines.withColumn("_page", F.regexp_replace("line_text", r"[0-9]{3}\z", ""))
+    return pages.withColumn("orders", parse_object(F.col("_page"), PAGE_SCHEMA)["subList"]).drop("_page")
 
 
 def page_loads(pages: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ def support_extracts(lines: DataFrame, error_time: datetime) -> DataFrame:
     application log, and the ``newest`` side logs.
     """
     server_lines = lines.where(F.col("file_path").startswith("/servers/") & F.col("file_path").rlike(_SERVER_LOG))
-    application, text = application_lines(server_lines), F.col("line_text")
+    application = application_lines(server_lines)
+    text = F.col("line_text")
     sections = {
         "after_error": lambda: after_first_match(application, mentions_minute(error_time), LINES_AFTER_ERROR),
         "restarts": lambda: context(application, text.contains(RESTART_MARK), RESTART_RADIUS, text.contains("INFO")),
@@ -159,9 +160,8 @@ def error_entries(lines: DataFrame) -> DataFrame:
             F.expr("max_by(head, line_no) FILTER (WHERE is_cause) AS last_cause"),
             F.expr("min_by(head, line_no) FILTER (WHERE opened IS NULL) AS second_line"),
         )
-        .selectExpr(
-            "file_path", "entry.line_no", "entry.logged_at", "line_count", "coalesce(last_cause, second_line) AS root_cause"
-        )
+        .withColumn("root_cause", F.coalesce("last_cause", "second_line"))
+        .select("file_path", "entry.line_no", "entry.logged_at", "line_count", "root_cause")
     )
 
 

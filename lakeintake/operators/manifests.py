@@ -80,7 +80,8 @@ def reconcile(lines: DataFrame, properties: DataFrame, text_format: TextFormat =
 
 def reconcile_trailers(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """Each delimited file's record count against the number in its last trailer line, with a ``verdict``."""
-    line, prefix = F.col("line_text"), text_format.trailer_prefix
+    line = F.col("line_text")
+    prefix = text_format.trailer_prefix
     trailer_no = F.when(line.startswith(prefix), F.col("line_no"))
     announced = F.when(line.startswith(prefix), whole_number(without_prefix(line, prefix), 12))
     files = data_lines(lines, text_format).groupBy(*FILE)

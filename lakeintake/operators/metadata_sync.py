@@ -107,7 +107,8 @@ def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
         "true AS changed",
         "false AS was_stopped",
     )
-    change, state = F.expr("if(changed, struct(edit_seq, value_id), NULL)"), LoopState()
+    change = F.expr("if(changed, struct(edit_seq, value_id), NULL)")
+    state = LoopState()
     while True:
         judged = with_previous(history, _CELL, ["edit_seq"], change, "previous")
         judged = judged.withColumn("stopped", F.expr("coalesce(previous.value_id = value_id, held_at_first)"))

@@ -30,6 +30,11 @@ def position_block(position: str) -> Column:
     return F.shiftright(position, BLOCK_BITS)
 
 
+def with_range_blocks(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """``rows``, stored with blocks of about equal size along ``columns``, whose values may tie or cluster."""
+    return materialize(rows.repartitionByRange(*columns).withColumn(name, F.spark_partition_id()))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. Copies are combined before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
@@ -112,12 +117,12 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
-    """Number ``rows`` without gaps in their present order. Only one count per partition is collected."""
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number ``rows`` from 1 in their present order. Only one count per partition is collected."""
     tagged = materialize(rows.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     parts = sorted(tagged.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)
-    for (part, first_id, _), start in zip(parts, accumulate((size for _, _, size in parts), initial=first)):
+    for (part, first_id, _), start in zip(parts, accumulate((size for _, _, size in parts), initial=1)):
         shifts[part] = start - first_id
     shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
     return tagged.withColumn(name, F.col("_id") + shift).drop("_part", "_id")

@@ -76,9 +76,8 @@ def as_columns(properties: DataFrame, scope: str, **names: str) -> DataFrame:
 
 def copied_scope(name: Column) -> Column:
     """The scope that a work order's setting was copied from: ``entity``, ``source``, or else ``load``."""
-    return F.when(
-        name.startswith(ENTITY_PREFIX), "entity"
-    ).when(name.startswith(SOURCE_PREFIX), "source").otherwise("load")
+    copied = F.when(name.startswith(ENTITY_PREFIX), "entity").when(name.startswith(SOURCE_PREFIX), "source")
+    return copied.otherwise("load")
 
 
 def query_schema(query: Column) -> Column:
@@ -94,12 +93,10 @@ def effective(properties: DataFrame, orders: DataFrame) -> DataFrame:
         return name.isNotNull() & entry["prop_value"].isNotNull() & (copied_scope(name) == "load")
 
     entries = F.coalesce(F.filter("order_props", is_own_setting), F.array())
-    orders = measured(
-        orders.select("order_id", entries.alias("entries"), F.struct("entity_nid", "source_nid").alias("owners"))
-    )
-    own = orders.selectExpr("order_id", "posexplode(entries)").selectExpr(
-        "order_id", "col.*", "'load' AS prop_scope", "pos"
-    )
+    owners = F.struct("entity_nid", "source_nid")
+    orders = measured(orders.select("order_id", entries.alias("entries"), owners.alias("owners")))
+    own = orders.select("order_id", F.posexplode("entries"))
+    own = own.selectExpr("order_id", "col.prop_name", "col.prop_value", "'load' AS prop_scope", "pos")
     # What is inherited is resolved once for all orders of an entity and source.
     inherited = lookup(orders, _inherited(properties, orders.select("owners").distinct()), ["owners"])
     inherited = inherited.where("NOT array_contains(entries.prop_name, prop_name)").drop("owners", "entries")
@@ -154,12 +151,8 @@ def compare(settings: DataFrame, earlier_properties: DataFrame) -> DataFrame:
 def _inherited(properties: DataFrame, owners: DataFrame) -> DataFrame:
     """For each pair of ``owners``, the settings of the entity and, where it has no value, of the source."""
     given = properties.where("prop_value IS NOT NULL")
-    entity_settings, source_settings = (
-        owners.join(given, F.expr(f"prop_scope = '{scope}' AND owner_nid = owners.{scope}_nid")) for scope in (
-            "entity",
-            "source",
-        )
-    )
+    entity_settings = owners.join(given, F.expr("prop_scope = 'entity' AND owner_nid = owners.entity_nid"))
+    source_settings = owners.join(given, F.expr("prop_scope = 'source' AND owner_nid = owners.source_nid"))
     candidates = entity_settings.union(source_settings).withColumn("narrower", F.col("prop_scope") == "entity")
     return latest(candidates, ["owners", "prop_name"], ["narrower"]).drop("narrower", "owner_nid")
 

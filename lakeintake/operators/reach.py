@@ -35,7 +35,8 @@ class Paths(NamedTuple):
 
 def paths_from(edges: DataFrame, origins: DataFrame) -> Paths:
     """The ``Paths`` from each ``node`` of ``origins``. Every origin is listed as reaching itself in 0 hops."""
-    starts, hubs = origins.selectExpr("node AS origin", "node"), _hubs(edges)
+    starts = origins.selectExpr("node AS origin", "node")
+    hubs = _hubs(edges)
     if hubs:
         hub_nodes = graph.nodes(edges).where(F.col("node").isin(hubs))
         avoiding, around = in_parallel(

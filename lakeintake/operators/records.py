@@ -38,6 +38,12 @@ def record_lines(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> Data
     return data_lines(lines, text_format).where(is_record(text_format))
 
 
+def record_counts(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
+    """The ``record_count`` of every delivery that has delimited files."""
+    deliveries = data_lines(lines, text_format).groupBy(*DELIVERY)
+    return deliveries.agg(F.count_if(is_record(text_format)).alias("record_count"))
+
+
 def parse(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """Every record with its ``field_values``, which are null if it is not well formed."""
     return record_lines(lines, text_format).withColumn("field_values", text_format.values(F.col("line_text")))
@@ -95,7 +101,8 @@ def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOT
     Most records are good, and one match against their layout's pattern proves it. Only the others
     are cut into values, to find out what is wrong with them.
     """
-    line, shapes = F.col("line_text"), layouts(fields, lines, text_format.max_fields)
+    line = F.col("line_text")
+    shapes = layouts(fields, lines, text_format.max_fields)
     patterns = shapes.where(F.col("field_count") <= MAX_PATTERN_FIELDS).select(
         "entity_nid", text_format.good_record_pattern(F.col("field_types")).alias("good_pattern")
     )
@@ -165,12 +172,13 @@ def field_values(lines: DataFrame, fields: DataFrame, text_format: TextFormat =
     cells = with_layout(cut, "raw_fields", layouts(fields, lines, text_format.max_fields)).select(
         *DELIVERY, "field_nids", "field_types", F.posexplode_outer("raw_fields").alias("place", "raw_field")
     )
-    return cells.select(
+    trimmed = cells.withColumn("trimmed", F.trim(text_format.unquoted(F.col("raw_field"))))
+    return trimmed.select(
         *DELIVERY,
         F.expr("field_nids[place] AS field_nid"),
         F.expr("field_types[place] AS data_type"),
-        F.trim(text_format.unquoted(F.col("raw_field"))).alias("field_value"),
-    ).withColumn("field_value", empty_as_null(F.col("field_value")))
+        empty_as_null(F.col("trimmed")).alias("field_value"),
+    )
 
 
 def text_rule(pattern: str, is_regex: str) -> tuple[Column, Column]:

@@ -92,7 +92,8 @@ def register_tables(
     lake: Lake, source: str, source_type: str, tables: DataFrame, placement: Placement, entity_type: str = "EXTERNAL"
 ) -> DataFrame:
     """See to it that the source exists and has ``tables``, and return their entities with names and nids."""
-    catalog, additions = lake.catalog(), {}
+    catalog = lake.catalog()
+    additions = {}
     namesakes = catalog.sources.where((F.col("sname") == source) & (F.col("source_type") == source_type))
     source_nid = namesakes.agg(F.min("nid")).first()[0]
     if source_nid is None:
@@ -151,7 +152,8 @@ def replay_field_edits(lake: Lake, edits: DataFrame) -> DataFrame:
 
     Edits up to the newest one in the trail have been applied before and are skipped.
     """
-    catalog, level = lake.catalog(), metadata_sync.FIELD
+    catalog = lake.catalog()
+    level = metadata_sync.FIELD
     applied = catalog.table("field_audit").agg(F.max("edit_seq")).first()[0]
     fresh = edits if applied is None else edits.where(F.col("edit_seq") > applied)
     trail = materialize(metadata_sync.replay(catalog, fresh, level))

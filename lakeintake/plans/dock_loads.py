@@ -17,6 +17,7 @@ from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.times import delivery_key_at
 from lakeintake.operators import drift, ledger, profiling, records, rejects
 from lakeintake.operators.joins import lookup
+from lakeintake.operators.ordering import latest
 from lakeintake.operators.properties import as_columns
 from lakeintake.runtime import in_parallel, materialize, store, work_folder
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
@@ -49,7 +50,10 @@ def load_deliveries(
     records are shuffled. The by-products are written where they are computed, under the id of this
     run, and count once the work orders that name the run are recorded; see ``by_product``.
     """
-    spark, catalog, started, run_id = lake.spark, lake.catalog(), now_millis(), f"r{uuid.uuid4().hex}"
+    spark = lake.spark
+    catalog = lake.catalog()
+    started = now_millis()
+    run_id = f"r{uuid.uuid4().hex}"
 
     def place(kind: str) -> str:
         return f"{lake.path(kind)}/run_id={run_id}"
@@ -108,12 +112,10 @@ def load_sources(
 
     An entity with a header that is not its layout fails and stores nothing; the others are not affected.
     """
-    catalog, started, shared_key = lake.catalog(), now_millis(), F.lit(delivery_key_at(load_time))
-    lines = records.data_lines(lines, text_format)
-    sizes = lines.groupBy(*DELIVERY).agg(F.count_if(records.is_record(text_format)).alias("records"))
-    newest = sizes.groupBy("entity_nid").agg(
-        F.max("delivery_key").alias("delivery_key"), F.max_by("records", "delivery_key").alias("records")
-    )
+    catalog = lake.catalog()
+    started = now_millis()
+    shared_key = F.lit(delivery_key_at(load_time))
+    newest = latest(records.record_counts(lines, text_format), ["entity_nid"], ["delivery_key"])
     headers = drift.against_layout(drift.headers(lines, text_format), catalog.fields, text_format)
     checks = headers.groupBy(*DELIVERY).agg(F.bool_and("matches_layout").alias("headers_match"))
     status = (
@@ -128,7 +130,7 @@ def load_sources(
         .withColumns(
             {
                 "load_status": status,
-                "record_count": F.when(status == ledger.FINISHED, F.col("records")).otherwise(0),
+                "record_count": F.when(status == ledger.FINISHED, F.col("record_count")).otherwise(0),
                 "info_message": F.when(status == ledger.FAILED_SCHEMA_CHANGE, ledger.HEADER_MISMATCH),
             }
         )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import drift, ledger, records
-from lakeintake.operators.catalog import extended, new_entities, with_names
+from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, with_names
 from lakeintake.operators.joins import lookup
+from lakeintake.operators.ordering import latest
 from lakeintake.plans.dock_loads import store_records
 from lakeintake.runtime import in_parallel, materialize
 from lakeintake.schemas import DELIVERY
@@ -30,7 +31,8 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
     All headers are checked first, so a drifting delivery is stored once, straight into its version.
     The ledger still shows it as failed for the old version and finished for the new one.
     """
-    catalog, started = lake.catalog(), now_millis()
+    catalog = lake.catalog()
+    started = now_millis()
     pending = materialize(_pending_deliveries(catalog, lines, text_format))
     loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")
     _, tables = in_parallel(
@@ -65,12 +67,13 @@ def _pending_deliveries(catalog: Catalog, lines: DataFrame, text_format: TextFor
         .join(evolved, "entity_nid", "left")
         .selectExpr("entity_nid", "coalesce(version, 1) AS current_version", "coalesce(nid, entity_nid) AS current_nid")
     )
-    sizes = records.data_lines(lines, text_format).groupBy(*DELIVERY)
-    sizes = sizes.agg(F.count_if(records.is_record(text_format)).alias("record_count"))
-    headed = drift.delivery_headers(lines, text_format).join(history, DELIVERY, "left_anti").join(current, "entity_nid")
-    checked = drift.against_layout(
-        materialize(headed.join(sizes, DELIVERY)), catalog.fields, text_format, layout_of="current_nid"
+    unloaded = (
+        drift.delivery_headers(lines, text_format)
+        .join(history, DELIVERY, "left_anti")
+        .join(records.record_counts(lines, text_format), DELIVERY)
+        .join(current, "entity_nid")
     )
+    checked = drift.against_layout(materialize(unloaded), catalog.fields, text_format, layout_of="current_nid")
     day = drift.delivery_day().alias("day")
     earlier_changes = history.where("reloaded").groupBy("entity_nid", day).agg(F.count("*").alias("earlier"))
     return (
@@ -88,42 +91,50 @@ def _pending_deliveries(catalog: Catalog, lines: DataFrame, text_format: TextFor
 
 def _evolved_tables(catalog: Catalog, pending: DataFrame) -> dict[str, DataFrame]:
     """The entity, field and history tables once ``pending`` is loaded."""
+    columns = F.expr("transform(header_names, name -> struct(coalesce(name, ''), NULL))").cast(COLUMN_LIST)
+    successors = pending.where("reloaded").withColumn("columns", columns)
     inherited = catalog.entities.withColumnRenamed("nid", "current_nid")
-    columns = F.expr(
-        "transform(header_names, name -> named_struct('field_name', coalesce(name, ''), 'data_type', 'STRING'))"
-    )
-    entities, fields = new_entities(
-        catalog, pending.where("reloaded").withColumn("columns", columns).join(inherited, "current_nid")
-    )
-    version_nids = entities.selectExpr(*_VERSION, "nid AS version_nid").union(
-        pending.select("entity_nid", "current_version", "current_nid").distinct()
-    )
-    replaced = entities.selectExpr(
+    entities, fields = new_entities(catalog, successors.join(inherited, "current_nid"))
+
+    earlier_versions = pending.selectExpr("entity_nid", "current_version AS schema_version", "current_nid AS nid")
+    versions = entities.select(*_VERSION, "nid").union(earlier_versions.distinct())
+    dated_names = entities.selectExpr(
         "entity_nid",
         "schema_version - 1 AS schema_version",
         "concat_ws('_', sname, day, nullif(change_of_day, 1)) AS final_name",
-    ).join(version_nids.withColumnRenamed("version_nid", "nid"), _VERSION)
+    )
     tables = extended(
-        catalog, cat_entities=entities, cat_fields=fields, schema_history=pending.join(version_nids, _VERSION)
+        catalog,
+        cat_entities=entities,
+        cat_fields=_described_as_before(catalog, entities, fields),
+        schema_history=pending.join(versions.withColumnRenamed("nid", "version_nid"), _VERSION),
     )
-    return {**tables, "cat_entities": with_names(tables["cat_entities"], replaced)}
+    return {**tables, "cat_entities": with_names(tables["cat_entities"], dated_names.join(versions, _VERSION))}
+
+
+def _described_as_before(catalog: Catalog, entities: DataFrame, fields: DataFrame) -> DataFrame:
+    """New ``fields`` with the type and descriptions of their namesakes in the version that this run started from."""
+    attributes = ["data_type", "business_name", "business_desc", "technical_desc"]
+    namesake = ["current_nid", "sname"]
+    known = catalog.fields.selectExpr("entity_nid AS current_nid", "sname", "nid", *attributes)
+    known = latest(lookup(known, entities, ["current_nid"], "left_semi"), namesake, ["nid"]).drop("nid")
+    owned = fields.drop("data_type").join(entities.selectExpr("nid AS entity_nid", "current_nid"), "entity_nid")
+    return owned.join(known, namesake, "left")
 
 
 def _work_orders(catalog: Catalog) -> DataFrame:
     """The orders that the whole history implies, which makes up for any that a stopped run left out."""
     history = catalog.table("schema_history")
-    predecessors = history.where("reloaded").selectExpr("entity_nid", "schema_version + 1", "version_nid")
-    finished = history.selectExpr("version_nid", "delivery_key", f"'{ledger.FINISHED}'", "record_count", "NULL")
-    refused = (
-        history.where("reloaded")
-        .join(predecessors.toDF(*_VERSION, "old_nid"), _VERSION, "left")
-        .select(
-            F.coalesce("old_nid", "entity_nid"),
-            "delivery_key",
-            F.lit(ledger.FAILED_SCHEMA_CHANGE),
-            F.lit(0),
-            F.lit(ledger.HEADER_MISMATCH),
-        )
+    changes = history.where("reloaded")
+    predecessors = changes.selectExpr("entity_nid", "schema_version + 1 AS schema_version", "version_nid AS old_nid")
+    refused = changes.join(predecessors, _VERSION, "left").withColumns(
+        {
+            "version_nid": F.coalesce("old_nid", "entity_nid"),
+            "load_status": F.lit(ledger.FAILED_SCHEMA_CHANGE),
+            "record_count": F.lit(0),
+            "info_message": F.lit(ledger.HEADER_MISMATCH),
+        }
     )
-    orders = finished.union(refused).toDF(*DELIVERY, "load_status", "record_count", "info_message")
+    finished = history.withColumn("load_status", F.lit(ledger.FINISHED))
+    orders = finished.unionByName(refused, allowMissingColumns=True).withColumn("entity_nid", F.col("version_nid"))
     return orders.join(catalog.named_entities("left"), "entity_nid")

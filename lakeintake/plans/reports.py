@@ -53,7 +53,8 @@ def train_duration_model(states: DataFrame, train_before: datetime, destination:
 
     ``destination`` gets the ``model``, the ``predictions``, and the ``errors`` of model and baseline on them.
     """
-    spark, orders = states.sparkSession, materialize(timed_orders(states))
+    spark = states.sparkSession
+    orders = materialize(timed_orders(states))
     is_training = F.col("load_time") < epoch_millis(train_before)
     training = orders.where(is_training)
     model, baseline = in_parallel(spark, lambda: DurationModel.fit(training), lambda: DurationModel.fit_line(training))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCOPE: ContextVar[list[_Intermediate] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
@@ -56,13 +60,41 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class _Intermediate:
+    """A table in a folder that was made for it alone, and that may therefore be removed with it."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._spark = rows.sparkSession
+        self._own_folder = work_folder(self._spark, "step")
+        if (scope := _SCOPE.get()) is not None:
+            scope.append(self)
+        self.rows = store(rows, self._own_folder)
+
+    def remove(self) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Remove at the end the intermediate tables made inside. Results that rest on them must be used up by then."""
+    made: list[_Intermediate] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for table in made:
+            table.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder.
 
     The copy outlives any executor, and Spark plans later joins by its measured size
     instead of by an estimate that grows with every join before it.
     """
-    return store(rows, work_folder(rows.sparkSession, "step"))
+    return _Intermediate(rows).rows
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -93,24 +125,22 @@ class LoopState:
     """The state of an iterative job, as a table in the shared folder that every pass replaces."""
 
     def __init__(self) -> None:
-        self._own_folders: list[str] = []
+        self._states: list[_Intermediate] = []
 
     def advance(self, rows: DataFrame, progress: Column) -> tuple[DataFrame, Any]:
         """Store the next state and return it with the aggregate ``progress``, measured while writing.
 
-        The state before it stays readable. The one before that, which this object made, is removed.
+        The state before it stays readable, and the one before that is removed.
         """
-        spark, observation = rows.sparkSession, Observation()
-        self._own_folders.append(work_folder(spark, "pass"))
-        stored = store(rows.observe(observation, progress.alias("progress")), self._own_folders[-1])
-        if len(self._own_folders) > 2:
-            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._own_folders.pop(0))
-            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
-        return stored, observation.get["progress"]
+        observation = Observation()
+        self._states.append(_Intermediate(rows.observe(observation, progress.alias("progress"))))
+        if len(self._states) > 2:
+            self._states.pop(0).remove()
+        return self._states[-1].rows, observation.get["progress"]
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

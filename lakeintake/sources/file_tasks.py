@@ -42,7 +42,8 @@ def published(qualified_path: str) -> Iterator[pa.NativeFile]:
 def list_matches(name_regex: str, of_files: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``source`` and ``size`` of the files, or else the folders, in each ``source`` folder whose name matches."""
     for batch in batches:
-        sources, sizes = [], []
+        sources = []
+        sizes = []
         for folder in batch["source"].to_pylist():
             file_system, path = locate(folder)
             for entry in file_system.get_file_info(FileSelector(path)):
@@ -55,7 +56,8 @@ def list_matches(name_regex: str, of_files: bool, batches: Iterable[pa.RecordBat
 def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each ``source`` to its ``target`` in chunks, and report the size and SHA-256 of what was written."""
     for batch in batches:
-        sizes, digests = [], []
+        sizes = []
+        digests = []
         for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
             file_system, path = locate(source)
             digest = hashlib.sha256()

@@ -54,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
     )
     file = Window.partitionBy("uri")
     through_split = file.orderBy("split")
-    # The reader swallows a UTF-8 byte-order mark, which shows as three bytes that no line accounts for.
+    # The reader swallows a UTF-8 byte-order mark, which shows as bytes that no line accounts for.
     unexplained = F.col("file_size") - F.sum("bytes").over(file)
     splits = (
         lines.groupBy("uri", "file_size", "split")
@@ -65,7 +65,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
             _file_path("uri").alias("file_path"),
             (F.sum("lines").over(through_split) - F.expr("lines + first_position - 1")).alias("line_shift"),
             (F.sum("bytes").over(through_split) - F.col("bytes")).alias("bytes_before"),
-            (unexplained.isin(3, max(3 - terminator_bytes, 1)) & ~F.col("uri").rlike(_COMPRESSED)).alias("marked"),
+            ((unexplained > 0) & ~F.col("uri").rlike(_COMPRESSED)).alias("marked"),
         )
     )
     through_line = Window.partitionBy("uri", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

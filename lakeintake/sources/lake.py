@@ -1,11 +1,11 @@
 """A lake: one folder that holds a catalog, a ledger and the data that was loaded.
 
-    catalog/                                 versions of the catalog tables
-    ledger/                                  states of work orders, only ever appended
-    tables/SOURCE/ENTITY/lake_zone=good/          typed rows, by delivery_key
-    tables/SOURCE/ENTITY/lake_zone=quarantine/    rows without a valid key
-    records/                                 records from the dock, by entity_nid and delivery_key
-    archive/ quarantine/ reject_log/ profiles/    by-products of dock loads, by run_id
+catalog/                                      versions of the catalog tables
+ledger/                                       states of work orders, only ever appended
+tables/SOURCE/ENTITY/lake_zone=good/          typed rows, by delivery_key
+tables/SOURCE/ENTITY/lake_zone=quarantine/    rows without a valid key
+records/                                      records from the dock, by entity_nid and delivery_key
+archive/ quarantine/ reject_log/ profiles/    by-products of dock loads, by run_id
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ class Lake:
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None, seed_dir: str | None = None) -> Lake:
         """The lake in ``root``, or a new one in the cluster's shared folder."""
+        if seed_dir and not folders.exists(spark, seed_dir):
+            raise FileNotFoundError(f"There is no folder {seed_dir} to take the catalog from")
         return cls(spark, folders.qualified(spark, root or work_folder(spark, "lake")), seed_dir)
 
     def path(self, *names: str) -> str:
@@ -101,7 +103,8 @@ class Lake:
         Loading it again adds a version to that order, unless the outcome is the same.
         """
         identity = "coalesce(string(entity_nid), to_json(array(source_name, entity_name)))"
-        key, now = F.col("delivery_key"), F.lit(now_millis())
+        key = F.col("delivery_key")
+        now = F.lit(now_millis())
         orders = conform(deliveries, LEDGER_SCHEMA).withColumns(
             {
                 "order_id": F.expr(f"xxhash64({identity}, delivery_key)"),

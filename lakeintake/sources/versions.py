@@ -38,7 +38,8 @@ class Versions:
         """A place to write replacement folders in. They take effect together, unless the block fails."""
         earlier = folders.children(self.spark, self.root)
         version = f"v{int(earlier[-1][1:]) + 1 if earlier else 1:010d}"
-        place, contents = f"{self.root}/{version}", self._contents()
+        place = f"{self.root}/{version}"
+        contents = self._contents()
         yield place
         contents.update({name: version for name in folders.children(self.spark, place) if name[0] not in "._"})
         folders.write_note(self.spark, f"{place}/{_CONTENTS}", contents)
@@ -72,7 +73,8 @@ class CurrentTable:
         """Upsert ``rows``, whose keys must not be null. Repeating or reordering merges gives the same table."""
         spark = rows.sparkSession
         versions = Versions(spark, self.root)
-        stored, suffix = versions.current(), f"-of-{self.buckets}"
+        stored = versions.current()
+        suffix = f"-of-{self.buckets}"
         if not all(name.endswith(suffix) for name in stored):
             raise ValueError(f"The table in {self.root} does not have {self.buckets} buckets")
         bucket = F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string"), F.lit(suffix))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.runtime import in_parallel
+from lakeintake.runtime import in_parallel, removing_intermediates
 from lakeintake.schemas import MESSAGE
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
@@ -33,7 +33,12 @@ def run(stream: DataFrame, handle: BatchHandler, destination: str, polling: Poll
 
     Progress is kept in ``destination``, so a later call goes on where this one ended or was stopped.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{destination}/progress")
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with removing_intermediates():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{destination}/progress")
     if polling and polling.duration_seconds > 0:
         query = writer.trigger(processingTime=f"{int(polling.interval_seconds * 1000)} milliseconds").start()
         try:

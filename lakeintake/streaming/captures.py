@@ -29,9 +29,11 @@ _TEXT_SCHEMA = "partition_no bigint, offset_no bigint, appended_at timestamp_ntz
 
 
 def capture_backlog(
-    spark: SparkSession, broker: Broker, destination: str, topics: Sequence[
-        str
-    ] | None = None, from_beginning: bool = True
+    spark: SparkSession,
+    broker: Broker,
+    destination: str,
+    topics: Sequence[str] | None = None,
+    from_beginning: bool = True,
 ) -> DataFrame:
     """Land the messages that ``topics``, or all topics, hold by now, byte for byte; return all landed so far.
 
@@ -56,7 +58,8 @@ def capture_interval(
     is read straight from the broker. ``message_text`` is null for a value that is not UTF-8.
     """
     start = naive_utc(start or _first_started(spark, destination))
-    end, folder = start + timedelta(seconds=seconds), f"{destination}/messages"
+    end = start + timedelta(seconds=seconds)
+    folder = f"{destination}/messages"
 
     def land(messages: DataFrame, batch_id: int) -> None:
         text = utf8_text(F.col("msg_value")).alias("message_text")
@@ -120,12 +123,8 @@ def capture_json(
     spark: SparkSession, broker: Broker, topic: str, landing: JsonLanding, polling: Polling | None = None
 ) -> None:
     """Land a JSON topic for as long as ``polling`` says, and then until nothing is left."""
-    run(
-        broker.subscribe(spark, [topic]),
-        once_per_message(landing.land, landing.destination),
-        landing.destination,
-        polling,
-    )
+    land = once_per_message(landing.land, landing.destination)
+    run(broker.subscribe(spark, [topic]), land, landing.destination, polling)
 
 
 def _first_started(spark: SparkSession, destination: str) -> datetime:

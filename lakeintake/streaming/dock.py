@@ -18,7 +18,11 @@ _COUNTS_SCHEMA = ", ".join(
 
 
 def validate_arrivals(
-    lines: DataFrame, fields: DataFrame, destination: str, polling: Polling | None = None, text_format: TextFormat = QUOTED_CSV
+    lines: DataFrame,
+    fields: DataFrame,
+    destination: str,
+    polling: Polling | None = None,
+    text_format: TextFormat = QUOTED_CSV,
 ) -> DataFrame:
     """Sort a stream of landed lines into good, quarantined and chaff, and return each entity's counts so far.
 
@@ -36,16 +40,13 @@ def validate_arrivals(
         folder = f"{destination}/lines/batch_id={batch_id}"
         judged.write.parquet(folder, mode="overwrite", partitionBy="lake_zone")
         own = PARQUET.read(spark, folder, judged.schema).groupBy("entity_nid")
-        (
-            PARQUET.read(spark, counts_folder(batch_id - 1), _COUNTS_SCHEMA)
-            .union(own.agg(*records.class_counts(), F.max("delivery_key")))
-            .groupBy("entity_nid")
-            .agg(
-                *[F.sum(name).alias(name) for name in records.CLASS_COUNTS],
-                F.max("last_delivery_key").alias("last_delivery_key"),
-            )
-            .write.parquet(counts_folder(batch_id), mode="overwrite")
+        own = own.agg(*records.class_counts(), F.max("delivery_key").alias("last_delivery_key"))
+        both = PARQUET.read(spark, counts_folder(batch_id - 1), _COUNTS_SCHEMA).unionByName(own)
+        totals = both.groupBy("entity_nid").agg(
+            *[F.sum(name).alias(name) for name in records.CLASS_COUNTS],
+            F.max("last_delivery_key").alias("last_delivery_key"),
         )
+        totals.write.parquet(counts_folder(batch_id), mode="overwrite")
 
     run(lines, store_batch, destination, polling)
     last_batch = max(map(int, folders.children(spark, f"{destination}/counts")), default=0)

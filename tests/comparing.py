@@ -27,9 +27,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """The two have the same columns, and the same rows the same number of times."""
     assert actual.columns == expected.column_names
-    found, wanted = _bag(actual.toArrow()), _bag(expected)
-    extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, f"{len(extra)} extra: {extra[:2]!r:.900}; {len(missing)} missing: {missing[:2]!r:.900}"
+    found = _bag(actual.toArrow())
+    wanted = _bag(expected)
+    extra = list(found - wanted)
+    missing = list(wanted - found)
+    report = f"{len(extra)} extra: {extra[:2]!r:.900}; {len(missing)} missing: {missing[:2]!r:.900}"
+    assert not extra and not missing, report
 
 
 def _bag(table: pa.Table) -> Counter:

@@ -147,7 +147,8 @@ def test_glossary_documents_are_valid_json(spark, tmp_path):
 
 
 def test_a_view_follows_its_input_and_is_recorded_once(spark, lake, tmp_path):
-    inputs, query = {"people": str(tmp_path / "people")}, "SELECT id, name AS my_name FROM people -- {all}"
+    inputs = {"people": str(tmp_path / "people")}
+    query = "SELECT id, name AS my_name FROM people -- {all}"
     table(spark, "id int, name string", [(1, ""), (2, " ")]).write.parquet(inputs["people"])
     for _ in range(2):
         views.create_view(lake, inputs, "scratchpad", "v_people", query)

@@ -54,7 +54,8 @@ def test_a_current_table_ignores_late_rows_and_rewrites_only_touched_buckets(spa
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path):
-    schema, current = "id int, version int, note string", CurrentTable(str(tmp_path), ["id"], ["version"])
+    schema = "id int, version int, note string"
+    current = CurrentTable(str(tmp_path), ["id"], ["version"])
     rows = table(spark, schema, [(1, 1, "kept")])
     current.merge(rows)
     with pytest.raises(Exception, match="disk full"):

@@ -16,11 +16,13 @@ def random_edges(seed, nodes=40, edges=55):
 
 def distances(edges):
     """The hops between every two connected nodes."""
-    children, found = defaultdict(set), {}
+    children = defaultdict(set)
+    found = {}
     for src, dst in edges:
         children[src].add(dst)
     for origin in {node for edge in edges for node in edge}:
-        frontier, hops = {origin}, 0
+        frontier = {origin}
+        hops = 0
         while frontier:
             found.update({(origin, node): hops for node in frontier})
             frontier = {dst for src in frontier for dst in children[src] if (origin, dst) not in found}
@@ -85,7 +87,8 @@ def test_cycles(spark, monkeypatch, landmarks):
 def test_connected_components_of_a_chain_a_star_and_a_tangle(spark):
     edges = random_edges(6, edges=30) + [(n, n + 1) for n in range(100, 300)] + [(400, n) for n in range(401, 600)]
     edges = [(src, dst) for src, dst in edges if src != dst]
-    expected, found = defaultdict(set), defaultdict(set)
+    expected = defaultdict(set)
+    found = defaultdict(set)
     for origin, node in distances(edges + [(dst, src) for src, dst in edges]):
         expected[origin].add(node)
     for node, component in graph.connected_components(edge_table(spark, edges)).collect():
@@ -98,7 +101,8 @@ def test_reach_counts_are_exact_with_and_without_hubs(spark, monkeypatch, min_hu
     monkeypatch.setattr(reach, "MIN_HUB_PAIRS", min_hub_pairs)
     monkeypatch.setattr(reach, "HUB_SHARE", 0)
     edges = sorted(set(random_edges(7, edges=65)))
-    expected, links = distances(edges), edge_table(spark, edges)
+    expected = distances(edges)
+    links = edge_table(spark, edges)
     nodes = sorted({origin for origin, _ in expected})
     paths = reach.paths_from(links, graph.nodes(links))
 

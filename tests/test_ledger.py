@@ -89,7 +89,8 @@ def test_pages_are_flattened_or_quarantined(spark, tmp_path):
 
 
 def test_the_duration_model_beats_the_baseline_on_later_orders(spark, tmp_path):
-    folder, cutoff = data_dir("sf0.1"), epoch_millis(datetime(2024, 10, 1))
+    folder = data_dir("sf0.1")
+    cutoff = epoch_millis(datetime(2024, 10, 1))
     predictions = rows_of(load_duration_model(spark, folder, out_dir=str(tmp_path)))
     orders = timed_orders(read_table(spark, folder, "work_orders"))
     earlier, later = (

@@ -86,7 +86,8 @@ def known_lake(lake):
 
 
 def test_the_standard_load_stores_every_product_once(spark, known_lake):
-    lake, first_file = known_lake, landed("id,name", "1,a", "1,a", "x,\tugly", "bad")
+    lake = known_lake
+    first_file = landed("id,name", "1,a", "1,a", "x,\tugly", "bad")
     dock_loads.load_deliveries(lake, table(spark, "landed_lines", first_file))
     stored = data_files(lake)
     dock_loads.load_deliveries(lake, table(spark, "landed_lines", first_file))
@@ -135,7 +136,8 @@ def test_redelivery_appends_increments_and_replaces_snapshots(spark, tmp_path):
     properties, folder = table(spark, "cat_properties", settings_of(1, {"entity.base.type": "Incremental"})), str(
         tmp_path / "t"
     )
-    first, second = ["20240101000000", "20240201000000"], ["20240102000000", "20240103000000"]
+    first = ["20240101000000", "20240201000000"]
+    second = ["20240102000000", "20240103000000"]
     for keys in (first, second, second):
         rows = [row for entity in (1, 2) for key in keys for row in landed("h", "r", entity=entity, key=key)]
         lines = table(spark, "landed_lines", rows + landed("only a header", entity=2, key="20240209000000"))
@@ -165,6 +167,8 @@ def test_drift_versions_the_entity_however_deliveries_are_divided_into_runs(spar
     ]
     second_nid = loaded.where("schema_version = 2").first().version_nid
     assert rows_of(evolution.version_rows(known_lake, second_nid), "id", "name", "city") == [("2", "b", "Oslo")]
+    second_fields = known_lake.catalog().fields.where(f"entity_nid = {second_nid}")
+    assert rows_of(second_fields, "sname", "data_type") == [("city", None), ("id", "INTEGER"), ("name", "STRING")]
     assert rows_of(known_lake.catalog().entities, "group_names") == [(["audit"],)] * 5
     assert rows_of(known_lake.ledger().where("load_status != 'FINISHED'"), "entity_nid") == [(1,), (second_nid,)]
     assert known_lake.ledger().count() == 6

@@ -30,7 +30,8 @@ def name_edits(spark, *edits):
 
 def tangle(spark, seed):
     """Few values on a dense graph, so that edits often stop and undo each other."""
-    draw, values = random.Random(seed), [None, "", "a", "b"]
+    draw = random.Random(seed)
+    values = [None, "", "a", "b"]
     return catalog_of(
         spark,
         cat_entities=ENTITIES,
@@ -54,13 +55,15 @@ def modelled_changes(catalog, in_sequence):
     types = {entity.nid: entity.entity_type for entity in catalog.entities.collect()}
     fields = {field.nid: field for field in catalog.fields.collect()}
     held = {(nid, name): field[name] for nid, field in fields.items() for name in FIELD.attributes}
-    receivers, changes = defaultdict(list), []
+    receivers = defaultdict(list)
+    changes = []
     for parent, child, _ in catalog.relations.collect():
         for src, dst, pushing_type in ((parent, child, "EXTERNAL"), (child, parent, "INTERNAL")):
             if src in fields and types.get(fields[src].entity_nid) == pushing_type:
                 receivers[src].append(dst)
     for edit in catalog.table("metadata_edits").where("object_level = 'field'").orderBy("edit_seq").collect():
-        values, waiting = held if in_sequence else dict(held), [edit.nid]
+        values = held if in_sequence else dict(held)
+        waiting = [edit.nid]
         while waiting:
             cell = (waiting.pop(), edit.attr_name)
             if cell in values and values[cell] != edit.new_value:

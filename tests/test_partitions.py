@@ -22,7 +22,8 @@ KEYS = {
 
 @pytest.mark.parametrize("key_format, column_type", KEYS)
 def test_keys_and_slices(spark, key_format, column_type):
-    keys, by = KEYS[key_format, column_type], Partitioning("value", key_format)
+    keys = KEYS[key_format, column_type]
+    by = Partitioning("value", key_format)
     rows = table(spark, f"value {column_type}", [(value,) for value in keys])
     assert dict(rows.select("value", by.delivery_key()).collect()) == keys
     for value, key in keys.items():

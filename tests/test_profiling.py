@@ -27,7 +27,8 @@ def test_distinct_estimates_are_close(spark):
 
 
 def test_summaries_add_up_and_a_new_one_supersedes_the_old(spark, tmp_path):
-    fields, folder = table(spark, "cat_fields", layout(1, id=None, never=None)), str(tmp_path / "summaries")
+    fields = table(spark, "cat_fields", layout(1, id=None, never=None))
+    folder = str(tmp_path / "summaries")
     for key, values in (("20240101000000", "xyz"), ("20240102000000", "bc"), ("20240101000000", "aab")):
         lines = table(spark, "landed_lines", landed("h", *[f"{value}," for value in values], key=key))
         summaries.add_summaries(lines, fields, folder)
@@ -43,7 +44,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
     assert [row[:2] for row in estimated] == [(nid, len(values)) for nid, values in exact]
     for (_, count, *estimates), (_, values) in zip(estimated, exact):
         for share, estimate in zip(profiling.QUANTILES.values(), estimates):
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), 0.002 * count + 1
+            first = bisect_left(values, estimate) + 1
+            last = bisect_right(values, estimate)
+            slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
 

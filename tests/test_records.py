@@ -20,18 +20,22 @@ ODD_PIECES = ["", " ", '"', '""', ",", "+7", "1.234", "9" * 19, "2023-02-29", "0
 
 def modelled_values(line):
     """The values of a line, read one character at a time; None if it is not well formed."""
-    values, text, state = [], "", "start"
+    values = []
+    text = ""
+    state = "start"
     for char in line + ",":
         if char == "," and state != "quoted":
             values.append(text.strip(" ") or None)
-            text, state = "", "start"
+            text = ""
+            state = "start"
         elif char == '"' and state != "plain":
             text += '"' if state == "closed" else ""
             state = "closed" if state == "quoted" else "quoted"
         elif char == '"' or state == "closed":
             return None
         else:
-            text, state = text + char, "plain" if state == "start" else state
+            text = text + char
+            state = "plain" if state == "start" else state
     return None if state == "quoted" else values
 
 

@@ -9,6 +9,10 @@ from tests.building import KEY, rows_of, table
 from tests.comparing import data_dir
 
 
+def is_stored(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
@@ -24,7 +28,15 @@ def test_a_loop_keeps_only_its_last_two_states(spark):
     state = runtime.LoopState()
     passes = [state.advance(spark.range(count), F.count("*")) for count in (1, 2, 3)]
     assert [count for _, count in passes] == [1, 2, 3]
-    assert [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows, _ in passes] == [False, True, True]
+    assert [is_stored(rows) for rows, _ in passes] == [False, True, True]
+
+
+def test_intermediates_are_removed_with_their_scope_and_nothing_else_is(spark, tmp_path):
+    before = runtime.materialize(spark.range(1))
+    with runtime.removing_intermediates():
+        (inside,) = runtime.in_parallel(spark, lambda: runtime.materialize(before))
+        output = runtime.store(inside, str(tmp_path / "output"))
+    assert [is_stored(rows) for rows in (before, inside, output)] == [True, False, True]
 
 
 def test_every_command_has_help(capsys):
