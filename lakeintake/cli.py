@@ -72,6 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(save_to)
         elif isinstance(result, DataFrame):
             result.show()
+        elif result is not None:
+            print(result)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -47,6 +47,17 @@ def load_deliveries(
     return lake.finished_deliveries(*DELIVERY, "delivery_id", "record_count", *records.CLASS_COUNTS)
 
 
+def load_as_configured(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the standard load with each entity's own switches, and count what it stored for every delivery."""
+    lake = Lake.open(spark, out_dir, data_dir)
+    dock_loads.load_deliveries(lake, read_table(spark, data_dir, "landed_lines"), dock_loads.AS_CONFIGURED)
+    report = lake.finished_deliveries(*DELIVERY, "good_count")
+    for kind in ("quarantine", "archive", "profiles"):
+        counts = dock_loads.by_product(lake, kind).groupBy(*DELIVERY).agg(F.count("*").alias(f"{kind}_count"))
+        report = report.join(counts, DELIVERY, "left")
+    return report.fillna(0)
+
+
 def load_all_tables_in_source(
     spark: SparkSession,
     data_dir: str,

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.runtime import fits_broadcast, materialize
+from lakeintake.runtime import fits_broadcast, materialize, materialize_counted
+
+# Stored keys can compress to almost nothing, so their size alone does not show that they fit in memory.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(
@@ -22,8 +25,8 @@ def lookup(
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
     if not fits_broadcast(table):
-        table = materialize(table)
-        if not fits_broadcast(table):
+        table, row_count = materialize_counted(table)
+        if row_count > MAX_BROADCAST_ROWS or not fits_broadcast(table):
             return _salted_join(rows, table, list(keys), how, list(hot_by or keys))
     return rows.join(F.broadcast(table), list(keys), how)
 
@@ -35,11 +38,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
     fair_share = (counts.agg(F.sum("_rows")).first()[0] or 1) / partitions
     # Fewer keys than there are partitions can each exceed a partition's share, which bounds the broadcast.
     hot = F.broadcast(counts.select(*hot_by, F.ceil(F.col("_rows") / fair_share).alias("_salts")).where("_salts > 1"))
-    salted_rows, salted_table = (
-        side.join(hot, hot_by, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
-        for side, salt in (
-            (rows, "pmod(spark_partition_id(), coalesce(_salts, 1))"),
-            (table, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
-        )
-    )
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, hot_by, "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

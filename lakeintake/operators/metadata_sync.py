@@ -74,7 +74,7 @@ def cascade(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     links, (numbered, holders) = in_parallel(
         edits.sparkSession, lambda: materialize(push_graph(catalog, level)), numbered_edits
     )
-    gated_links = lookup(links, holders.toDF("dst", "closed"), ["dst"])
+    gated_links = links.join(holders.toDF("dst", "closed"), "dst")
     lanes = holders.selectExpr("explode(value_ids) AS value_id").distinct().withColumn("lane", F.col("value_id"))
     starts = lookup(numbered, lanes, ["value_id"], "left")
     starts = starts.selectExpr("attr_name AS channel", "lane", "nid AS node", "edit_seq AS label")

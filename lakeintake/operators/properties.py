@@ -103,6 +103,16 @@ def effective(properties: DataFrame, orders: DataFrame) -> DataFrame:
     return latest(own, ["order_id", "prop_name"], ["pos"]).drop("pos").unionByName(inherited)
 
 
+def switch(catalog: Catalog, entities: DataFrame, name: str) -> DataFrame:
+    """Whether the switch ``name`` ``is_on`` for each ``entity_nid``: unless it, or else its source, says ``false``."""
+    owned = entities.join(catalog.entities.selectExpr("nid AS entity_nid", "source_nid"), "entity_nid", "left")
+    return (
+        lookup(owned, as_columns(catalog.properties, "source", inherited=name), ["source_nid"], "left")
+        .join(as_columns(catalog.properties, "entity", own=name), "entity_nid", "left")
+        .selectExpr("entity_nid", "coalesce(own, inherited) IS DISTINCT FROM 'false' AS is_on")
+    )
+
+
 def ingest_settings(catalog: Catalog, entities: DataFrame, connection: str) -> DataFrame:
     """The settings that switch the ``entity_nid`` rows of ``entities`` to an ingest connection."""
     known = as_columns(catalog.properties, "entity", query=SOURCE_QUERY, table_name=ORIGINAL_NAME)

@@ -10,21 +10,22 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeintake.functions.datatypes import typed
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.times import delivery_key_at
-from lakeintake.operators import drift, ledger, profiling, records, rejects
+from lakeintake.operators import drift, ledger, profiling, properties, records, rejects
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
-from lakeintake.operators.properties import as_columns
-from lakeintake.runtime import in_parallel, materialize, store, work_folder
+from lakeintake.runtime import in_parallel, materialize, store
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, now_millis
 from lakeintake.sources.sql_catalog import register_table
+from lakeintake.sources.tables import Catalog
 
 MONTH = ["entity_nid", "load_month"]
 MONTHLY_SCHEMA = SCHEMAS["landed_lines"] + ", load_month string"
@@ -32,14 +33,28 @@ MONTHLY_SCHEMA = SCHEMAS["landed_lines"] + ", load_month string"
 
 @dataclass(frozen=True)
 class LoadSwitches:
-    """The optional steps of the standard load. Distribution registers the records as the SQL table ``table``."""
+    """The optional steps of the standard load. Distribution registers the records as the SQL table ``table``.
 
-    validation: bool = True
-    profiling: bool = True
-    archiving: bool = True
+    A switch that is None is left to the properties of each entity and its source.
+    """
+
+    validation: bool | None = True
+    profiling: bool | None = True
+    archiving: bool | None = True
     distribution: bool = True
     table: str = "lake_records"
 
+    def where(self, step: str, is_on: bool, lines: DataFrame, catalog: Catalog) -> DataFrame:
+        """The lines of the entities for which the switch ``step`` is on, or else off."""
+        switch = getattr(self, step)
+        if switch is not None:
+            return lines.where(F.lit(switch == is_on))
+        entities = properties.switch(catalog, lines.select("entity_nid").distinct(), f"enable.{step}")
+        return lookup(lines, entities.where(F.col("is_on") == is_on), ["entity_nid"], "left_semi")
+
+
+AS_CONFIGURED = LoadSwitches(validation=None, profiling=None, archiving=None, distribution=False)
+
 
 def load_deliveries(
     lake: Lake, lines: DataFrame, switches: LoadSwitches = LoadSwitches(), text_format: TextFormat = QUOTED_CSV
@@ -61,12 +76,10 @@ def load_deliveries(
     lines = _not_yet_loaded(lake, records.data_lines(lines, text_format))
     if lines.isEmpty():
         return
-    if switches.validation:
-        judged = records.classify(lines, catalog.fields, text_format)
-    else:
-        judged = records.accept_all(lines, text_format)
-    judged = store(judged, place("archive") if switches.archiving else work_folder(spark, "lines"))
-    rejected = judged.where(records.is_rejected())
+    validated = records.classify(switches.where("validation", True, lines, catalog), catalog.fields, text_format)
+    judged = validated.unionByName(records.accept_all(switches.where("validation", False, lines, catalog), text_format))
+    # Lines are judged once and stored for the steps below. If all are to be archived, that copy is the archive.
+    judged = store(judged, place("archive")) if switches.archiving else materialize(judged)
 
     def store_good_records() -> None:
         store_records(lake, judged.where("record_class = 'good'"), text_format)
@@ -74,15 +87,22 @@ def load_deliveries(
             register_table(spark, switches.table, lake.path("records"), RECORDS_SCHEMA, partitioned_by=DELIVERY)
 
     def store_rejects() -> None:
-        rejected.write.parquet(place("quarantine"))
-        log = rejected.select(rejects.log_line())
-        log.write.text(place("reject_log"), compression="gzip")
+        rejected = store(judged.where(records.is_rejected()), place("quarantine"))
+        rejected.select(rejects.log_line()).write.text(place("reject_log"), compression="gzip")
 
     def store_profiles() -> None:
-        values = records.field_values(judged, catalog.fields, text_format)
+        values = records.field_values(switches.where("profiling", True, judged, catalog), catalog.fields, text_format)
         profiling.field_profiles(values).write.parquet(place("profiles"))
 
-    steps = {store_good_records: True, store_rejects: switches.validation, store_profiles: switches.profiling}
+    def archive_some_entities() -> None:
+        switches.where("archiving", True, judged, catalog).write.parquet(place("archive"))
+
+    steps = {
+        store_good_records: True,
+        store_rejects: switches.validation is not False,
+        store_profiles: switches.profiling is not False,
+        archive_some_entities: switches.archiving is None,
+    }
     in_parallel(spark, *[step for step, wanted in steps.items() if wanted])
     counts = judged.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"), *records.class_counts())
     orders = counts.join(catalog.named_entities("left"), "entity_nid", "left")
@@ -95,6 +115,21 @@ def by_product(lake: Lake, kind: str) -> DataFrame:
     return lookup(lake.spark.read.parquet(lake.path(kind)), runs, runs.columns, "left_semi").drop("run_id")
 
 
+def typed_columns(catalog: Catalog, entity_nid: int) -> list[Column]:
+    """The columns that show stored records under an entity's field names and types."""
+    layout = catalog.fields.where(F.col("entity_nid") == entity_nid).orderBy("field_position", "nid")
+    return [
+        typed(F.get("field_values", place), field.data_type).alias(field.sname)
+        for place, field in enumerate(layout.select("sname", "data_type").collect())
+    ]
+
+
+def entity_rows(lake: Lake, entity_nid: int) -> DataFrame:
+    """The stored records of one entity as a typed table, with their ``delivery_key``."""
+    stored = lake.records().where(F.col("entity_nid") == entity_nid)
+    return stored.select("delivery_key", *typed_columns(lake.catalog(), entity_nid))
+
+
 def store_records(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> None:
     """Store the values of record lines, replacing what the lake held of the same deliveries.
 
@@ -141,15 +176,17 @@ def load_sources(
     lake.record(orders.withColumn("delivery_key", shared_key), started)
 
 
-def redeliver(lines: DataFrame, properties: DataFrame, folder: str, text_format: TextFormat = QUOTED_CSV) -> None:
+def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: TextFormat = QUOTED_CSV) -> None:
     """Apply deliveries, as if in key order, to the table in ``folder``, which is partitioned by entity and month.
 
-    An incremental entity's records are appended, except those that are already there, so applying
-    a delivery twice is harmless. For any other entity the month's last delivery replaces the partition.
+    ``settings`` is the property table. An incremental entity's records are appended, except those that
+    are already there, so applying a delivery twice is harmless. For any other entity the month's last
+    delivery replaces the partition.
     """
     spark = lines.sparkSession
     rows = records.record_lines(lines, text_format).withColumn("load_month", F.substring("delivery_key", 1, 6))
-    incremental = as_columns(properties, "entity", base_type="entity.base.type").where("base_type = 'Incremental'")
+    base_types = properties.as_columns(settings, "entity", base_type="entity.base.type")
+    incremental = base_types.where("base_type = 'Incremental'")
     deliveries = materialize(rows.select(*MONTH, "delivery_key").distinct().join(incremental, "entity_nid", "left"))
     increments = deliveries.where("base_type IS NOT NULL").select(*MONTH, "delivery_key")
     snapshots = deliveries.where("base_type IS NULL").groupBy(*MONTH).agg(F.max("delivery_key").alias("delivery_key"))

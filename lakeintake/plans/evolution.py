@@ -16,7 +16,7 @@ from lakeintake.operators import drift, ledger, records
 from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, with_names
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
-from lakeintake.plans.dock_loads import store_records
+from lakeintake.plans.dock_loads import store_records, typed_columns
 from lakeintake.runtime import in_parallel, materialize
 from lakeintake.schemas import DELIVERY
 from lakeintake.sources.lake import Lake, now_millis
@@ -48,12 +48,11 @@ def loaded_versions(catalog: Catalog) -> DataFrame:
 
 
 def version_rows(lake: Lake, version_nid: int) -> DataFrame:
-    """The records of one version of an entity, under that version's own column names."""
+    """The records of one version of an entity, under that version's own columns."""
     catalog = lake.catalog()
     deliveries = catalog.table("schema_history").where(F.col("version_nid") == version_nid)
-    layout = catalog.fields.where(F.col("entity_nid") == version_nid).orderBy("field_position", "nid").select("sname")
-    columns = [F.get("field_values", place).alias(field.sname) for place, field in enumerate(layout.collect())]
-    return lake.records().join(deliveries, DELIVERY, "left_semi").select("delivery_key", *columns)
+    stored = lookup(lake.records(), deliveries, DELIVERY, "left_semi")
+    return stored.select("delivery_key", *typed_columns(catalog, version_nid))
 
 
 def _pending_deliveries(catalog: Catalog, lines: DataFrame, text_format: TextFormat) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
@@ -24,10 +27,22 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def run_side_by_side(spark: SparkSession, jobs: Mapping[str, Callable], folder: str) -> dict[str, Future]:
+    """Each job's future rows. Small jobs leave most cores idle, so several run at a time."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job=job: job(spark, folder).toArrow()) for name, job in jobs.items()}
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
+    """The values that ``parameter`` has in those tests of the requesting module that are going to run."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    return [item.callspec.params[parameter] for item in tests]
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The two have the same columns, and the same rows the same number of times."""
-    assert actual.columns == expected.column_names
-    found = _bag(actual.toArrow())
+    assert actual.column_names == expected.column_names
+    found = _bag(actual)
     wanted = _bag(expected)
     extra = list(found - wanted)
     missing = list(wanted - found)

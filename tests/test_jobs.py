@@ -3,17 +3,21 @@
 import pytest
 
 from lakeintake.jobs import SQL_FOLDER, all_jobs, expected_sql
-from tests.comparing import assert_same_rows, data_dir, run_sql
+from tests.comparing import assert_same_rows, data_dir, run_side_by_side, run_sql, selected
 
 STATED = sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    return run_side_by_side(spark, {name: all_jobs()[name] for name in selected(request, "name")}, data_dir("sf0.01"))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, name):
-    folder = data_dir("sf0.01")
-    expected = run_sql(expected_sql(name), folder)
+def test_job_matches_its_statement(results, name):
+    expected = run_sql(expected_sql(name), data_dir("sf0.01"))
     assert expected.num_rows
-    assert_same_rows(all_jobs()[name](spark, folder), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_statement():

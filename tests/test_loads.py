@@ -104,6 +104,7 @@ def test_the_standard_load_stores_every_product_once(spark, known_lake):
     assert rows_of(counts) == [(f"crm.e1.{KEY}", 7, 3, 1, 1, 2)]
     assert rows_of(spark.table("lake_records"), "field_values") == [(["1", "a"],), (["1", "a"],), (["2", "late"],)]
     assert rows_of(dock_loads.by_product(lake, "quarantine"), "record_class") == [("bad",), ("ugly",)]
+    assert rows_of(dock_loads.entity_rows(lake, 1)) == [(KEY, 1, "a"), (KEY, 1, "a"), (KEY, 2, "late")]
     assert dock_loads.by_product(lake, "archive").count() == 7
     assert rows_of(dock_loads.by_product(lake, "profiles"), "field_nid", "distinct_count") == [(101, 3), (102, 3)]
 
@@ -166,7 +167,7 @@ def test_drift_versions_the_entity_however_deliveries_are_divided_into_runs(spar
         ("20240103000000", 3, "e1", False),
     ]
     second_nid = loaded.where("schema_version = 2").first().version_nid
-    assert rows_of(evolution.version_rows(known_lake, second_nid), "id", "name", "city") == [("2", "b", "Oslo")]
+    assert rows_of(evolution.version_rows(known_lake, second_nid), "id", "name", "city") == [(2, "b", "Oslo")]
     second_fields = known_lake.catalog().fields.where(f"entity_nid = {second_nid}")
     assert rows_of(second_fields, "sname", "data_type") == [("city", None), ("id", "INTEGER"), ("name", "STRING")]
     assert rows_of(known_lake.catalog().entities, "group_names") == [(["audit"],)] * 5

@@ -5,6 +5,7 @@ import re
 from datetime import date
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import fits
@@ -79,6 +80,14 @@ def test_values_equal_those_of_a_character_by_character_reader(spark):
     assert by_line(records.parse(lines_of(spark, *texts)), "field_values") == list(map(modelled_values, texts))
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(strategies.lists(strategies.lists(strategies.text(), min_size=1, max_size=4), min_size=20, max_size=40))
+def test_any_text_survives_quoting(spark, rows):
+    texts = [",".join('"' + value.replace('"', '""') + '"' for value in row) for row in rows]
+    fields = lines_of(spark, *texts).withColumn("fields", TextFormat().fields(F.col("line_text")))
+    assert by_line(fields, "fields")[1:] == rows
+
+
 @pytest.mark.parametrize("max_pattern_fields", [0, records.MAX_PATTERN_FIELDS])
 def test_classes_are_the_same_with_and_without_the_layouts_pattern(spark, monkeypatch, max_pattern_fields):
     monkeypatch.setattr(records, "MAX_PATTERN_FIELDS", max_pattern_fields)
