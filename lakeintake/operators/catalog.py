@@ -18,6 +18,8 @@ from lakeintake.sources.tables import Catalog, conform
 
 # The type of the ``columns`` that describe a table which is yet to be registered.
 COLUMN_LIST = "array<struct<field_name: string, data_type: string>>"
+# Counting never gets this far, and counting on from a placeholder up here could overflow.
+_PLACEHOLDER_NIDS = 2**62
 
 
 def is_external_source() -> Column:
@@ -158,10 +160,9 @@ def with_names(objects: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def with_unused_nids(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """``rows`` with consecutive values of ``nid`` above all those in ``existing``."""
-    numbered, highest = in_parallel(
-        rows.sparkSession, lambda: number_rows(rows, "nid"), lambda: existing.agg(F.max("nid")).first()[0]
-    )
+    """``rows`` with consecutive values of ``nid`` above those in ``existing``."""
+    in_use = existing.where(F.col("nid") < _PLACEHOLDER_NIDS).agg(F.max("nid"))
+    numbered, highest = in_parallel(rows.sparkSession, lambda: number_rows(rows, "nid"), lambda: in_use.first()[0])
     return numbered.withColumn("nid", F.col("nid") + (highest or 0))
 
 

@@ -47,7 +47,8 @@ def unregistered_tables(catalog: Catalog, scans: DataFrame) -> DataFrame:
 def differences(catalog: Catalog, scans: DataFrame) -> DataFrame:
     """The dropped tables, and the added, dropped and retyped columns, of entities whose source was scanned."""
     entities = _entities_as_scanned(catalog, scans)
-    dropped_tables = entities.where("columns IS NULL").selectExpr("entity_nid", "'table_dropped'", "''", "NULL", "NULL")
+    gone = entities.where("columns IS NULL")
+    dropped_tables = gone.selectExpr("entity_nid", "'table_dropped' AS change_kind", "'' AS field_name")
     present = entities.where("columns IS NOT NULL")
     scanned = present.selectExpr("entity_nid", "inline(columns) AS (field_name, scanned_type)", "true AS in_scan")
     registered = (
@@ -64,7 +65,7 @@ def differences(catalog: Catalog, scans: DataFrame) -> DataFrame:
         registered.join(scanned, ["entity_nid", "field_name"], "full")
         .select("entity_nid", change_kind.alias("change_kind"), "field_name", "catalog_type", "scanned_type")
         .where("change_kind IS NOT NULL")
-        .union(dropped_tables)
+        .unionByName(dropped_tables, allowMissingColumns=True)
     )
 
 

@@ -93,9 +93,8 @@ def _trace(catalog: Catalog, seeds: Seeds, near: str, far: str) -> DataFrame:
     reached = graph.shortest_hops(table_links(all_edges, near, far), starts)
     # A cycle may lead back to the seed, whose own edges already count as the first hop.
     later = all_edges.join(reached, (F.upper(near_name) == F.col("node")) & (near_name != F.col("origin")))
-    return first.selectExpr("seed_name", *_TRACE_COLUMNS, "1 AS hops").union(
-        later.selectExpr("origin", *_TRACE_COLUMNS, "hops + 2")
-    )
+    later = later.selectExpr("origin AS seed_name", *_TRACE_COLUMNS, "hops + 2 AS hops")
+    return first.selectExpr("seed_name", *_TRACE_COLUMNS, "1 AS hops").unionByName(later)
 
 
 def _seed_names(spark: SparkSession, seeds: Seeds) -> DataFrame:

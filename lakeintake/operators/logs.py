@@ -17,7 +17,7 @@ from lakeintake.functions.text import capture, contains_any, without_prefix
 from lakeintake.functions.times import TIME_PATTERN
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest, running_totals, top_per_group, with_previous
-from lakeintake.runtime import in_parallel
+from lakeintake.runtime import in_parallel, measured
 
 APPLICATION_LOG = "catalina.out"
 SIDE_LOG_PREFIXES = ("localhost", "gc.")
@@ -137,7 +137,7 @@ def error_entries(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     opening = F.regexp_substr(text, F.lit(rf"\A(?:{_NUMERIC_TIME}|{_ENGLISH_TIME}) [A-Z]++ "))
-    described = (
+    described = measured(
         lines.withColumn("opening", opening)
         .withColumn("logged_at", _opening_time(F.col("opening")))
         .select(
@@ -148,17 +148,17 @@ def error_entries(lines: DataFrame) -> DataFrame:
             F.when(F.isnull("logged_at"), F.substring_index(without_prefix(text, CAUSE_PREFIX), ":", 1)).alias("head"),
         )
         .distinct()
-        .withColumn("opened", F.expr("if(logged_at IS NULL, NULL, struct(line_no, logged_at, is_error))"))
     )
+    opened = F.when(F.isnotnull("logged_at"), F.struct("line_no", "logged_at", "is_error"))
     return (
-        with_previous(described, ["file_path"], ["line_no"], F.col("opened"), "continued")
-        .withColumn("entry", F.coalesce("opened", "continued"))
+        with_previous(described, ["file_path"], ["line_no"], opened, "continued")
+        .withColumn("entry", F.coalesce(opened, "continued"))
         .where("entry.is_error")
         .groupBy("file_path", "entry")
         .agg(
             F.count("*").alias("line_count"),
             F.expr("max_by(head, line_no) FILTER (WHERE is_cause) AS last_cause"),
-            F.expr("min_by(head, line_no) FILTER (WHERE opened IS NULL) AS second_line"),
+            F.expr("min_by(head, line_no) FILTER (WHERE logged_at IS NULL) AS second_line"),
         )
         .withColumn("root_cause", F.coalesce("last_cause", "second_line"))
         .select("file_path", "entry.line_no", "entry.logged_at", "line_count", "root_cause")
@@ -201,4 +201,5 @@ def _opening_time(opening: Column) -> Column:
     month = F.find_in_set(F.get(words, 0), F.lit(",".join(_MONTHS)))
     hour_of_day = F.when(hour.between(1, 12), hour % 12 + F.when(stamp.endswith("PM"), 12).otherwise(0))
     english = F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, second)
-    return F.when(stamp.endswith("M"), english).otherwise(F.translate(stamp, ",", ".").try_cast("timestamp_ntz"))
+    numeric = F.replace(stamp, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    return F.when(stamp.endswith("M"), english).otherwise(numeric)

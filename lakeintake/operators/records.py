@@ -1,7 +1,7 @@
 """Parsing, cleaning and validating the lines of delimited files.
 
-Each line is judged on its own, from its text and its entity's catalog rows, so none of this
-shuffles lines by file or delivery.
+Each line is judged on its own, from its text and its entity's catalog rows, so a large dock
+is never shuffled here.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import checked_regex, empty_as_null, matches, matches_rule, whole_number
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.properties import as_columns
-from lakeintake.runtime import measured
-from lakeintake.schemas import DELIVERY, LINE
+from lakeintake.runtime import estimated_bytes, measured
+from lakeintake.schemas import DELIVERY, FILE, LINE
 
 RECORD_CLASSES = ("good", "bad", "ugly", "chaff")
 CLASS_COUNTS = [f"{name}_count" for name in RECORD_CLASSES]
 # Layouts up to this width are also compiled into one pattern; wider ones are only checked value by value.
 MAX_PATTERN_FIELDS = 250
+# A compressed dock of this size is read by very few tasks, yet takes them seconds to parse.
+FEW_SPLITS_BYTES = range(1024 * 1024, 16 * 1024 * 1024)
 
 
 def data_lines(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
@@ -46,7 +48,8 @@ def record_counts(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> Dat
 
 def parse(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """Every record with its ``field_values``, which are null if it is not well formed."""
-    return record_lines(lines, text_format).withColumn("field_values", text_format.values(F.col("line_text")))
+    values = text_format.values(F.col("line_text"))
+    return record_lines(_on_all_cores(lines), text_format).withColumn("field_values", values)
 
 
 def width(values: str) -> Column:
@@ -119,7 +122,7 @@ def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOT
     )
     finding = first_look.when(F.regexp_instr(line, F.col("good_pattern")) > 0, "good")
     screened = (
-        lookup(data_lines(lines, text_format), patterns, ["entity_nid"], "left")
+        lookup(data_lines(_on_all_cores(lines), text_format), patterns, ["entity_nid"], "left")
         .select(*lines.columns, finding.alias("finding"))
         .withColumn("field_values", F.when(F.isnull("finding"), text_format.values(line)))
     )
@@ -167,7 +170,7 @@ def field_values(lines: DataFrame, fields: DataFrame, text_format: TextFormat =
     A record is complete if it is well formed and has one value for each of its entity's fields.
     """
     line = F.col("line_text")
-    well_formed = record_lines(lines, text_format).where(text_format.is_well_formed(line))
+    well_formed = record_lines(_on_all_cores(lines), text_format).where(text_format.is_well_formed(line))
     cut = well_formed.select(*DELIVERY, text_format.cut(line).alias("raw_fields"))
     cells = with_layout(cut, "raw_fields", layouts(fields, lines, text_format.max_fields)).select(
         *DELIVERY, "field_nids", "field_types", F.posexplode_outer("raw_fields").alias("place", "raw_field")
@@ -213,7 +216,7 @@ def clean(lines: DataFrame, properties: DataFrame, text_format: TextFormat = QUO
         return F.when((value != "") & ~F.array_contains("markers", value), value)
 
     line = F.col("line_text")
-    well_formed = record_lines(lines, text_format).where(text_format.is_well_formed(line))
+    well_formed = record_lines(_on_all_cores(lines), text_format).where(text_format.is_well_formed(line))
     return (
         lookup(well_formed, of_entities(rules, lines), ["entity_nid"], "left")
         .select(*LINE, "literal", "regex", F.transform(text_format.fields(line), trimmed).alias("trimmed"))
@@ -251,3 +254,10 @@ def rule_violations(
         .where("violation_count > 0")
         .select("field_nid", "delivery_key", "rule_name", "entity_nid", "violation_count")
     )
+
+
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """``lines``, dealt out in runs if the scan alone would leave most cores idle."""
+    if estimated_bytes(lines) not in FEW_SPLITS_BYTES:
+        return lines
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *FILE, F.shiftright("line_no", 10))

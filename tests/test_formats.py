@@ -42,9 +42,8 @@ def test_a_plain_line_is_always_one_line(spark):
 
 
 def test_a_current_table_ignores_late_rows_and_rewrites_only_touched_buckets(spark, tmp_path):
-    schema, current = "id int, version int, note string", CurrentTable(
-        str(tmp_path / "current"), ["id"], ["version"], 4
-    )
+    schema = "id int, version int, note string"
+    current = CurrentTable(str(tmp_path / "current"), ["id"], ["version"], buckets=4)
     runs = {"first": [(n, 5, "old") for n in range(40)], "second": [(1, 4, "late"), (1, 6, None), (None, 9, "keyless")]}
     for run in ("first", "second", "second"):
         merge_changes(table(spark, schema, runs[run]), current, str(tmp_path / "quarantine"), run)

@@ -134,9 +134,8 @@ def test_one_entitys_drift_does_not_stop_its_source(spark, known_lake):
 
 
 def test_redelivery_appends_increments_and_replaces_snapshots(spark, tmp_path):
-    properties, folder = table(spark, "cat_properties", settings_of(1, {"entity.base.type": "Incremental"})), str(
-        tmp_path / "t"
-    )
+    properties = table(spark, "cat_properties", settings_of(1, {"entity.base.type": "Incremental"}))
+    folder = str(tmp_path / "monthly")
     first = ["20240101000000", "20240201000000"]
     second = ["20240102000000", "20240103000000"]
     for keys in (first, second, second):
