@@ -10,6 +10,7 @@ from lakeintake.functions.text import regex_literal
 from lakeintake.functions.times import millis_to_time, time_to_key
 from lakeintake.operators import properties
 from lakeintake.operators.ordering import exact_median, latest, top_per_group, with_previous, with_range_blocks
+from lakeintake.runtime import measured
 
 DATA_LOAD = "DATA"
 WORKFLOW_RUN = "PREPARE"
@@ -80,7 +81,7 @@ def monthly_health(states: DataFrame) -> DataFrame:
         "duration": F.try_subtract("end_time", "start_time"),
     }
     loads = current_orders(states.withColumns(facts), "source_nid", *facts, load_type=DATA_LOAD)
-    loads = loads.where("source_nid IS NOT NULL")
+    loads = measured(loads.where("source_nid IS NOT NULL").select("source_nid", *facts))
     finished = F.col("outcome") == FINISHED
     totals = loads.groupBy(*month).agg(
         F.count("*").alias("load_count"),

@@ -13,7 +13,7 @@ from lakeintake.functions.documents import Member, parse_members
 from lakeintake.functions.text import utf8_text
 from lakeintake.functions.times import key_to_time
 from lakeintake.operators.ordering import with_previous
-from lakeintake.schemas import MESSAGE
+from lakeintake.runtime import measured
 
 # A change to one account, as a change topic carries it.
 ACCOUNT_CHANGE = (
@@ -45,21 +45,32 @@ def parse_json(messages: DataFrame, members: Sequence[Member]) -> DataFrame:
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its range of offsets, the messages that came again, and the gaps."""
+    """Per topic partition: its range of offsets, the messages that came again, and the gaps.
+
+    Offsets are packed into words of 64 bits before the shuffle. A gap is then either a run of
+    zeros inside a word, or lies between one word's last offset and the next one's first.
+    """
     partition = ["topic", "partition_no"]
-    offsets = messages.groupBy(*MESSAGE).count()
+    words = messages.groupBy(*partition, F.shiftright("offset_no", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits"),
+        F.min("offset_no").alias("first_offset"),
+        F.max("offset_no").alias("last_offset"),
+        F.count("*").alias("row_count"),
+    )
+    inner_gaps = F.expr("transform(regexp_extract_all(bin(bits), '(?<=1)0+(?=1)', 0), zeros -> bigint(length(zeros)))")
+    gap_before = F.expr("array_compact(array(nullifzero(first_offset - previous - 1)))")
     return (
-        with_previous(offsets, partition, ["offset_no"], F.col("offset_no"), "previous")
-        .withColumn("gap", F.expr("coalesce(offset_no - previous - 1, 0)"))
+        with_previous(measured(words), partition, ["word"], F.col("last_offset"), "previous")
+        .withColumn("gaps", F.concat(gap_before, inner_gaps))
         .groupBy(*partition)
         .agg(
-            F.min("offset_no").alias("first_offset"),
-            F.max("offset_no").alias("last_offset"),
-            F.count("*").alias("message_count"),
-            F.expr("sum(count - 1) AS redelivered_count"),
-            F.expr("count_if(gap > 0) AS gap_count"),
-            F.sum("gap").alias("missing_count"),
-            F.max("gap").alias("largest_gap"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.expr("sum(bit_count(bits)) AS message_count"),
+            F.expr("sum(row_count - bit_count(bits)) AS redelivered_count"),
+            F.expr("sum(size(gaps)) AS gap_count"),
+            F.expr("max(last_offset) - min(first_offset) + 1 - sum(bit_count(bits)) AS missing_count"),
+            F.expr("coalesce(max(array_max(gaps)), 0) AS largest_gap"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeintake.runtime import measured
 from lakeintake.schemas import LINE
 
 LOG_FILES = "log/log_*.gz"
@@ -48,14 +49,14 @@ def ranked_reasons(logs: DataFrame) -> DataFrame:
 
     Ranks are worked out on the distinct counts, of which n lines can have at most the square root of 2n.
     """
-    reasons = (
+    reasons = measured(
         logs.select("file_path", "line_no", reason())
         .distinct()
         .groupBy(*delivery(), "reason")
         .count()
         .groupBy(*_ENTITY, "reason")
         .agg(
-            F.expr("coalesce(sum(count), 0) AS line_count"),
+            F.sum("count").alias("line_count"),
             F.count("*").alias("delivery_count"),
             F.max("delivery_key").alias("last_delivery_key"),
         )

@@ -38,7 +38,7 @@ def conform(rows: DataFrame, schema: str | StructType) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimizer drops from the joins and unions that use it."""
-    return conform(spark.range(0).limit(0).drop("id"), schema)
+    return conform(spark.range(1).limit(0).drop("id"), schema)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

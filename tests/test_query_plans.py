@@ -6,7 +6,7 @@ import pytest
 
 from lakeintake.jobs import all_jobs
 from lakeintake.operators import profiling
-from lakeintake.sources.tables import read_table
+from lakeintake.sources.tables import empty_table, read_table
 from tests.comparing import data_dir
 
 
@@ -53,5 +53,10 @@ def test_samples_are_cut_down_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_table_that_does_not_exist_yet_costs_no_join(spark):
+    loaded = empty_table(spark, "id bigint").groupBy("id").count()
+    assert "Join" not in plan_of(spark.range(5).join(loaded, "id", "left_anti"))
+
+
 def test_ledger_reports_read_only_the_columns_they_need(job_plan):
     assert "order_props" not in job_plan("latest_load_status") + job_plan("load_health_report")

@@ -3,6 +3,7 @@
 import json
 import time
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -178,6 +179,12 @@ def test_kafka_subscriptions_and_columns(spark):
     assert rows_of(from_kafka_columns(source)) == [("t", 1, 2, datetime(2024, 3, 10, 2, 30), b"\x01", b"\xff")]
 
 
-def test_the_offset_audit_sees_gaps_across_blocks(spark):
-    rows = table(spark, "topic_messages", [message(offset, None) for offset in (5, 5, 6, 9, 200_000)])
-    assert rows_of(messages.offset_audit(rows)) == [("changes", 0, 5, 200_000, 4, 1, 2, 199_992, 199_990)]
+@pytest.mark.parametrize(
+    "offsets", [[5, 5, 6, 9, 200_000], [-1, 0, 63, 64, 127, 129, 9_000_000], [*range(130)], [0, 63]]
+)
+def test_the_offset_audit_sees_gaps_inside_and_between_words(spark, offsets):
+    distinct = sorted(set(offsets))
+    gaps = [later - earlier - 1 for earlier, later in pairwise(distinct) if later - earlier > 1]
+    counts = (len(distinct), len(offsets) - len(distinct), len(gaps), sum(gaps), max(gaps, default=0))
+    rows = table(spark, "topic_messages", [message(offset, None) for offset in offsets])
+    assert rows_of(messages.offset_audit(rows)) == [("changes", 0, distinct[0], distinct[-1], *counts)]
