@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.functions.datatypes import NUMERIC_TYPES, as_number
+from lakeintake.functions.datatypes import NUMBER, NUMERIC_TYPES, as_number
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, LINE
@@ -16,6 +16,11 @@ QUANTILE_ACCURACY = 1000
 # A distinct-value sketch has 2^14 registers: at most about 8 KB, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+PROFILE_SCHEMA = f"""
+    field_nid bigint, delivery_key string, entity_nid bigint, record_count bigint, null_count bigint,
+    distinct_count bigint, min_text string, max_text string, min_length int, max_length int,
+    min_number {NUMBER}, max_number {NUMBER}"""
+
 
 def field_profiles(values: DataFrame) -> DataFrame:
     """Per field and delivery: nulls, the exact number of distinct values, extremes and lengths.

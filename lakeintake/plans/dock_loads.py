@@ -30,6 +30,9 @@ from lakeintake.sources.tables import Catalog
 MONTH = ["entity_nid", "load_month"]
 MONTHLY_SCHEMA = SCHEMAS["landed_lines"] + ", load_month string"
 
+_JUDGED_SCHEMA = SCHEMAS["landed_lines"] + ", record_class string, reason string, unfit_fields array<string>"
+_BY_PRODUCTS = {"archive": _JUDGED_SCHEMA, "quarantine": _JUDGED_SCHEMA, "profiles": profiling.PROFILE_SCHEMA}
+
 
 @dataclass(frozen=True)
 class LoadSwitches:
@@ -112,7 +115,8 @@ def load_deliveries(
 def by_product(lake: Lake, kind: str) -> DataFrame:
     """The ``archive``, ``quarantine`` or ``profiles`` of each delivery's last finished standard load."""
     runs = lake.finished_deliveries(*DELIVERY, "run_id")
-    return lookup(lake.spark.read.parquet(lake.path(kind)), runs, runs.columns, "left_semi").drop("run_id")
+    stored = PARQUET.read(lake.spark, lake.path(kind), f"{_BY_PRODUCTS[kind]}, run_id string")
+    return lookup(stored, runs, runs.columns, "left_semi").drop("run_id")
 
 
 def typed_columns(catalog: Catalog, entity_nid: int) -> list[Column]:

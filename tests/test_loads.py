@@ -106,7 +106,16 @@ def test_the_standard_load_stores_every_product_once(spark, known_lake):
     assert rows_of(dock_loads.by_product(lake, "quarantine"), "record_class") == [("bad",), ("ugly",)]
     assert rows_of(dock_loads.entity_rows(lake, 1)) == [(KEY, 1, "a"), (KEY, 1, "a"), (KEY, 2, "late")]
     assert dock_loads.by_product(lake, "archive").count() == 7
-    assert rows_of(dock_loads.by_product(lake, "profiles"), "field_nid", "distinct_count") == [(101, 3), (102, 3)]
+    assert rows_of(dock_loads.by_product(lake, "profiles")) == [
+        (1, KEY, 101, 4, 0, 3, "1", "x", 1, 1, 1, 2),
+        (1, KEY, 102, 4, 0, 3, "\tugly", "late", 1, 5, None, None),
+    ]
+
+
+def test_an_empty_dock_leaves_empty_products(spark, lake):
+    dock_loads.load_deliveries(lake, table(spark, "landed_lines", []))
+    assert lake.records().isEmpty() and lake.ledger().isEmpty()
+    assert all(dock_loads.by_product(lake, kind).isEmpty() for kind in ("archive", "quarantine", "profiles"))
 
 
 def test_with_all_switches_off_only_records_and_orders_are_stored(spark, known_lake, tmp_path):
