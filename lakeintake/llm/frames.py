@@ -64,6 +64,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. It is never broadcast, so all sizes get the same plan."""
+    return table.hint("merge")
+
+
 def joined_as(rows: DataFrame, table: DataFrame, name: str, **keys: Column) -> DataFrame:
     """Add the struct column ``name``: the row of ``table`` whose named columns equal ``keys``, or null."""
     packed = table.select(F.struct("*").alias(name))

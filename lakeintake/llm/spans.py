@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import list_array, mix, offsets_of, owners, runs
-from lakeintake.llm.frames import joined_as, spare_name, text_bytes, use_small_batches, with_fields
+from lakeintake.llm.frames import growing, joined_as, spare_name, text_bytes, use_small_batches, with_fields
 from lakeintake.llm.packets import pack, unpack
 from lakeintake.operators.ordering import running_totals
 from lakeintake.runtime import materialize
@@ -52,7 +52,7 @@ class Corpus:
     def edited(self, spans: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
         """All rows, with their ``removed_spans`` and the fields of ``edit(text bytes, removed spans)``."""
         name = spare_name(self._docs, "spans")
-        marked = joined_as(self._docs, spans, name, doc=self._id, variant=self._variant)
+        marked = joined_as(self._docs, growing(spans), name, doc=self._id, variant=self._variant)
         removed = F.coalesce(F.col(name)["spans"], F.array().cast(SPANS))
         edited = with_fields(marked, edit(self._text, removed)).withColumn("removed_spans", removed)
         return edited.drop(name, self._variant_column)
