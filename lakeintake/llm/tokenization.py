@@ -60,13 +60,15 @@ def encode(
         return _id_lists(concatenate(vocabulary, [[part.values.to_numpy() for part in parts] for parts in texts]))
 
     text, is_long = valid_text(text_column).cast("binary"), F.length(text_bytes(text_column)) > task_bytes
-    digest, name = F.sha2(text, 256), spare_name(docs, "encoding")
+    digest, name = F.unhex(F.sha2(text, 256)), spare_name(docs, "encoding")
     parts = docs.where(is_long).select(digest.alias("digest"), F.posexplode(halved(text)).alias("place", "part"))
     parts = parts.dropDuplicates(["digest", "place"]).withColumn("ids", encoded("part"))
     wholes = parts.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    wholes = wholes.select("digest", joined("parts.ids").alias("ids"))
-    long_docs = joined_as(docs.where(is_long), wholes, name, digest=digest).withColumn("token_ids", F.col(name)["ids"])
-    return docs.where(~is_long).withColumn("token_ids", encoded(text)).union(long_docs.drop(name))
+    # Under a key of its own the join gets a shuffle of its own, which Spark can split at a much copied text.
+    wholes = wholes.select(F.hex("digest").alias("key"), joined("parts.ids").alias("ids"))
+    long_docs = joined_as(docs.where(is_long), wholes, name, key=F.hex(digest))
+    long_docs = long_docs.withColumn("token_ids", F.col(name)["ids"]).drop(name)
+    return docs.where(~is_long).withColumn("token_ids", encoded(text)).union(long_docs)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
