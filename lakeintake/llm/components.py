@@ -13,15 +13,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest id of a component gets no row, nor does an id without links. Null ends, loops and
     repeated links are ignored. The steps only ever aggregate a node's least neighbour and join it back,
-    so no neighbourhood is gathered and Spark can split the join at a hub. Each round is stored.
+    so no neighbourhood is gathered. Edges and aggregates are stored, which lets Spark split a join at a hub.
     """
-    state = LoopState()
+    edge_state, node_state = LoopState(), LoopState()
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges, edge_count = state.advance(edges.distinct(), F.count("*"))
-        if not edge_count or _are_stars(edges):
+        edges, _ = edge_state.advance(edges.distinct(), F.count("*"))
+        ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, least)")
+        nodes = ends.groupBy("node").agg(F.min("least").alias("least"), F.count("*").alias("degree"))
+        # The edges form stars once no node that has a smaller neighbour has any other.
+        nodes, unsettled = node_state.advance(nodes, F.expr("any(least < node AND degree > 1)"))
+        if not unsettled:
             return edges.selectExpr("high AS id", "low AS component")
-        edges = _small_star(_large_star(edges))
+        edges = _large_star(edges, nodes)
+        lowest, _ = node_state.advance(edges.groupBy("high").agg(F.min("low").alias("least")), F.count("*"))
+        edges = _small_star(edges, lowest)
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -30,19 +36,11 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.selectExpr(*rows.columns, "coalesce(component, id) AS component_id", "component IS NULL AS kept")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the ``least`` of itself and its neighbours."""
+    return edges.join(nodes, F.expr("low = node")).selectExpr("high", "least AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of these."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_smaller)")
-    return ends.groupBy("node").agg(F.expr("bool_or(has_smaller) AND count(*) > 1 AS inner")).where("inner").isEmpty()
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the ``least`` of these."""
+    return edges.join(lowest, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import binary_array, blocks, distinct, list_array, mix, offsets_of
 from lakeintake.llm.components import connected_components, with_components
-from lakeintake.llm.frames import distilled, spare_name, text_bytes, use_small_batches
+from lakeintake.llm.frames import distilled, growing, spare_name, text_bytes, use_small_batches
 from lakeintake.llm.group_links import spanning_links
 from lakeintake.llm.words import Words, shingles, universal_hashes
 from lakeintake.runtime import materialize
@@ -132,9 +132,12 @@ def group_near_copies(
         signatures = texts.select("id", F.arrow_udf(lambda batch: minhash.sign(batch), _SIGNATURE)("text").alias("s"))
         signed = materialize(signatures.select("id", "s.*"))
         usable = signed.where("id IS NOT NULL AND n_shingles > 0")
-        firsts = usable.groupBy("digest").agg(F.min("id").alias("b"))
-        copies = materialize(usable.join(firsts, "digest").where("id != b").select("digest", "id", "b"))
-        neighbours = _neighbourhoods(usable.join(copies, ["digest", "id"], "left_anti"), minhash)
+        # Aggregates are stored before they are joined back, or Spark could not split the join at a hot key.
+        firsts = usable.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("size"))
+        firsts = materialize(firsts.where("size > 1"))
+        copies = materialize(usable.join(growing(firsts), "digest").where("id != b").select("digest", "id", "b"))
+        originals = materialize(usable.join(growing(copies), ["digest", "id"], "left_anti"))
+        neighbours = _neighbourhoods(originals, minhash)
         links = _confirm(texts, usable, neighbours, minhash).union(copies.select("id", "b"))
         return with_components(signed.select("id", "n_shingles"), connected_components(links))
 
@@ -147,18 +150,18 @@ def drop_near_copies(
     """The rows that ``group_near_copies`` keeps, with all their columns. Of rows equal in id and text, one stays."""
     groups = group_near_copies(docs, minhash, id_column, text_column)
     name = spare_name(docs, "copy_id")
-    copies = groups.where("NOT kept").select(F.col(id_column).alias(name))
+    copies = growing(groups.where("NOT kept").select(F.col(id_column).alias(name)))
     return docs.join(copies, F.col(id_column) == F.col(name), "left_anti").dropDuplicates([id_column, text_column])
 
 
 def _neighbourhoods(signed: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``group``, ``id`` and ``centrality`` of the documents whose signature is close to another's."""
     banded = signed.select("id", F.explode("buckets").alias("group"))
-    shared = banded.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(banded.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
     # The original of many near copies shares the most buckets with the most documents.
-    seats = banded.join(shared, "group").groupBy("id")
+    seats = banded.join(growing(shared), "group").groupBy("id")
     seats = seats.agg(F.collect_set(F.struct("group", "size")).alias("seats"), F.sum("size").alias("centrality"))
-    candidates = materialize(signed.select("id", "sketch").join(seats, "id"))
+    candidates = materialize(signed.select("id", "sketch").join(growing(seats), "id"))
     members = candidates.selectExpr("id", "sketch AS payload", "centrality", "inline(seats)").withColumns(
         {"weight": F.lit(1 / minhash.block_size), "blocks": F.ceil(F.col("size") / minhash.block_size)}
     )
@@ -174,5 +177,5 @@ def _confirm(texts: DataFrame, signed: DataFrame, neighbours: DataFrame, minhash
     weighed = materialize(weighed)
     sized = weighed.join(weighed.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")), "group")
     sets = F.arrow_udf(lambda batch: minhash.pack_sets(batch), "binary")("text")
-    members = materialize(texts.join(sized, "id").withColumn("payload", sets).drop("text"))
+    members = materialize(texts.join(growing(sized), "id").withColumn("payload", sets).drop("text"))
     return spanning_links(members, minhash.compare_sets)
