@@ -1,16 +1,20 @@
-"""Joining a large table, in which one key may be hot, to a smaller one."""
+"""Joins in which one key may be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeintake.functions.digests import row_hash
 from lakeintake.runtime import fits_broadcast, materialize, materialize_counted
 
 # Stored keys can compress to almost nothing, so their size alone does not show that they fit in memory.
 MAX_BROADCAST_ROWS = 1_000_000
+# Where both sides of a join have many rows with one key, a task gets at most about this many from the table's side.
+ROWS_PER_SLICE = 1000
 
 
 def lookup(
@@ -31,6 +35,41 @@ def lookup(
     return rows.join(F.broadcast(table), list(keys), how)
 
 
+@dataclass(frozen=True)
+class FanOut:
+    """A table that rows are joined to although both may have many rows with one key; see ``fan_out``."""
+
+    key: str
+    calm: DataFrame
+    sliced: DataFrame | None = None
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The inner join of ``rows`` and the table."""
+        joined = rows.join(self.calm, self.key)
+        if self.sliced is None:
+            return joined
+        place = [self.key, "_slice"]
+        # The output dwarfs the input, by which Spark would size the tasks, so their number is fixed.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        copies = rows.join(self.sliced.select(*place).distinct(), self.key).repartition(tasks, *place)
+        slices = self.sliced.repartition(tasks, *place).hint("merge")
+        return joined.unionByName(copies.join(slices, place).drop("_slice"))
+
+    def plus(self, calm: DataFrame) -> FanOut:
+        """The table with more rows, of which no key has many."""
+        return replace(self, calm=self.calm.unionByName(calm))
+
+
+def fan_out(table: DataFrame, key: str) -> FanOut:
+    """Cut the rows of each crowded ``key`` of a stored ``table`` into slices, which are joined by a task each."""
+    slices = table.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices")).where("_slices > 1")
+    if slices.isEmpty():
+        return FanOut(key, table)
+    slices = materialize(slices)
+    sliced = table.join(slices, key).withColumn("_slice", F.pmod(row_hash(table), "_slices")).drop("_slices")
+    return FanOut(key, materialize(table.join(slices, key, "left_anti")), materialize(sliced))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_by: list[str]) -> DataFrame:
     """Give each key as many salts as it would fill shuffle partitions, and copy its table rows to each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -43,6 +82,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
         return side.join(hot, hot_by, "left").withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakeintake.operators.joins import lookup
+from lakeintake.operators.joins import fan_out, lookup
 from tests.building import rows_of, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -32,3 +32,18 @@ def test_a_hot_key_is_spread_without_any_help_from_the_planner(rows, names, sett
     settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     tasks = lookup(rows, names, ["key"], "left_semi").where("key = 0").select(F.spark_partition_id()).distinct()
     assert tasks.count() >= 6
+
+
+def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(rows, names, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    joined = lookup(rows.coalesce(1), names, ["key"], "left_semi")
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_the_product_at_a_crowded_key_comes_from_many_tasks(spark, rows):
+    many = spark.range(20_000).selectExpr("if(id < 19990, 0, id % 100) AS key", "id AS other")
+    few = rows.where("id < 100")
+    joined = fan_out(many, "key").join(few)
+    totals = [F.count("*"), F.sum("other")]
+    assert joined.agg(*totals).first() == few.join(many, "key").agg(*totals).first()
+    assert joined.select("key", F.spark_partition_id()).distinct().where("key = 0").count() >= 6
