@@ -1,12 +1,12 @@
 """Walks over a directed graph that is given as a DataFrame of ``(src, dst)`` edges; repeats do no harm.
 
-Every pass is a join and an aggregation whose result is written to the shared folder, so depth
-is unlimited and a lost executor costs at most part of one pass.
+A pass moves on only the rows that the pass before it found, and writes to the shared folder only what is
+new or better than all that is known. So depth is unlimited, a walk writes little more than its result,
+and a lost executor costs at most part of one pass.
 
-To need few passes, a walk lengthens its *stride*: next to each pass it joins its table of jumps
-with itself, which gives jumps of 2, 4, 8 ... edges. The size of that join is worked out from node
-degrees first. Where a hub would make it large, the stride stays as it is and the walk just takes
-more passes; the result is the same.
+To need few passes, a walk lengthens its *stride*: next to each pass it joins its longest jumps with
+themselves, which gives jumps of 2, 4, 8 ... edges. No long jump starts at or leads through a busy node,
+where that join would be large. Such nodes are crossed by single edges, and slow down only their own paths.
 """
 
 from __future__ import annotations
@@ -18,39 +18,49 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators.joins import lookup
+from lakeintake.operators.joins import fan_out, lookup
 from lakeintake.operators.ordering import top_per_group
-from lakeintake.runtime import LoopState, in_parallel, materialize, materialize_counted, measured
+from lakeintake.runtime import in_parallel, materialize, materialize_counted, measured
 
-# Jumps are doubled only while that joins at most this many rows per edge, or is small in any case.
-JUMPS_PER_EDGE = 16
-SMALL_JOIN_ROWS = 1_000_000
+# A node is busy if more jumps than this leave it, or more pairs of jumps meet in it.
+BUSY_PAIRS = 64
 # How many ancestors and descendants each node remembers while cycles are searched.
 LANDMARKS = 16
+# A walk that has this many tables of findings merges the smaller half of them, which keeps its plans short.
+MAX_FINDINGS = 16
 
 
 @dataclass(frozen=True)
-class _Pass:
-    """One pass of a walk: paths of up to ``covered`` edges are known, and ``jumps`` are ``stride`` edges long."""
-
-    jumps: DataFrame
-    stride: int = 1
-    covered: int = 0
-
-    @property
-    def reach(self) -> int:
-        """The longest path that is known after this pass."""
-        return self.covered + self.stride
-
-    def extend(self, known: DataFrame) -> DataFrame:
-        """The rows of ``known`` from which a jump leads beyond what is covered, each moved on by one jump."""
-        frontier = known.where(f"hops > {self.covered - self.stride}").withColumnRenamed("node", "src")
-        moved = frontier.join(self.jumps, "src").withColumnRenamed("dst", "node")
-        return moved.withColumn("hops", F.expr(f"hops + {self.stride}"))
-
-
-# Makes one pass from a state, and returns the next state and whether that is final.
-_Step = Callable[[DataFrame, _Pass], tuple[DataFrame, bool]]
+class _Walk:
+    """What sets a kind of walk apart. Its rows have a ``node`` and whatever else it carries along."""
+
+    improvements: Callable[[DataFrame, DataFrame], DataFrame]
+    """Given rows that have made a jump, with that jump's columns, and all known rows: what is worth knowing."""
+    is_settled: Callable[[DataFrame, DataFrame], bool] = lambda frontier, known: False
+    """Whether to stop although there are still improvements."""
+
+    def run(self, edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All rows found, including those that were bettered later, and the last frontier."""
+        spark = edges.sparkSession
+        (longest, jump_count), (frontier, count) = in_parallel(
+            spark,
+            partial(materialize_counted, edges.where("src != dst").withColumn("length", F.lit(1))),
+            partial(materialize_counted, starts),
+        )
+        jumps, findings = fan_out(longest, "src"), [(frontier, count)]
+        while True:
+            known = reduce(DataFrame.unionByName, [rows for rows, _ in findings])
+            if not count or self.is_settled(frontier, known):
+                return known, frontier
+            moved = jumps.join(frontier.withColumnRenamed("node", "src")).withColumnRenamed("dst", "node")
+            advance = partial(materialize_counted, self.improvements(moved, known))
+            if jump_count:
+                double = partial(materialize_counted, _doubled(longest))
+                (frontier, count), (longest, jump_count) = in_parallel(spark, advance, double)
+                jumps = jumps.plus(longest)
+            else:
+                frontier, count = advance()
+            findings = _merged_if_many([*findings, (frontier, count)])
 
 
 def nodes(edges: DataFrame) -> DataFrame:
@@ -88,18 +98,19 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None
 
     With ``least_origins``, each node keeps only that many: exactly the least of the origins that reach it.
     """
-    state = LoopState()
 
-    def step(known: DataFrame, this: _Pass) -> tuple[DataFrame, bool]:
-        further = this.extend(known).select(*known.columns)
-        merged = known.union(further).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+    def shortest(rows: DataFrame) -> DataFrame:
+        paths = rows.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+        return top_per_group(paths, ["node"], ["origin"], least_origins).drop("rank") if least_origins else paths
+
+    def improvements(moved: DataFrame, known: DataFrame) -> DataFrame:
+        offers = moved.selectExpr("origin", "node", "hops + length AS hops")
         if least_origins:
-            merged = top_per_group(merged, ["node"], ["origin"], least_origins).drop("rank")
-        known, farthest = state.advance(merged, F.max("hops"))
-        return known, farthest != this.reach
+            offers = offers.unionByName(known)
+        return _unbeaten(shortest(offers), known, ["origin", "node"], "known.hops <= offer.hops")
 
-    known = starts.selectExpr("origin", "node", "0 AS hops").distinct()
-    return _walk(edges.select("src", "dst"), known, step, _shortcuts)
+    first = starts.selectExpr("origin", "node", "0 AS hops").distinct()
+    return shortest(_Walk(improvements).run(edges.select("src", "dst"), first)[0])
 
 
 def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -109,40 +120,39 @@ def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
     lanes that may not use it; the null lane is never closed. A label goes on from a node only if no
     greater one is there that will get at least as far: one of its own lane, or of the null lane.
     """
-    state = LoopState()
-    place = ["channel", "lane", "node"]
 
-    def step(known: DataFrame, this: _Pass) -> tuple[DataFrame, bool]:
-        unstoppable = known.where("lane IS NULL").selectExpr("channel", "node", "label AS rival")
-        contenders = known.join(unstoppable, ["channel", "node"], "left").where("rival IS NULL OR rival <= label")
-        further = this.extend(contenders).where("lane IS NULL OR NOT array_contains(closed, lane)")
-        best = [F.expr("max(label) AS label"), F.expr("max_by(hops, struct(label, -hops)) AS hops")]
-        merged = known.union(further.select(*known.columns)).groupBy(*place).agg(*best)
-        known, farthest = state.advance(merged, F.max("hops"))
-        return known, farthest != this.reach
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("channel", "lane", "node").agg(F.max("label").alias("label"))
+
+    def improvements(moved: DataFrame, known: DataFrame) -> DataFrame:
+        offers = greatest(moved.where("lane IS NULL OR NOT array_contains(closed, lane)"))
+        offers = _unbeaten(offers, known.where("lane IS NOT NULL"), ["channel", "lane", "node"], beaten)
+        return _unbeaten(offers, known.where("lane IS NULL"), ["channel", "node"], beaten)
 
-    known = starts.groupBy(*place).agg(F.expr("max(label) AS label"), F.expr("0 AS hops"))
-    known = _walk(edges.select("src", "dst", "closed"), known, step, _shortcuts)
-    return known.groupBy("channel", "node").agg(F.expr("max(label) AS label"))
+    beaten = "known.label >= offer.label"
+    known, _ = _Walk(improvements).run(edges.select("src", "dst", "closed"), greatest(starts))
+    return known.groupBy("channel", "node").agg(F.max("label").alias("label"))
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """``(node, length)``: the longest path into each node, null on or behind a cycle. Loops are ignored."""
-    state = LoopState()
-    endless = -1
 
-    def step(known: DataFrame, this: _Pass) -> tuple[DataFrame, bool]:
-        nonlocal endless
-        further = this.extend(known).select(*known.columns)
-        merged = known.union(further).groupBy("node").agg(F.max("hops").alias("hops"))
-        # Finite lengths leave no gaps, so a gap just below the greatest possible means that only endless ones have it.
-        known, unsettled = state.advance(merged, F.expr(f"any(hops = {this.reach}) AND any(hops = {this.reach - 1})"))
-        if not unsettled:
-            endless = this.reach
-        return known, not unsettled
+    def longest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.max("hops").alias("hops"))
+
+    def improvements(moved: DataFrame, known: DataFrame) -> DataFrame:
+        offers = longest(moved.withColumn("hops", F.expr("hops + length")))
+        return _unbeaten(offers, known, ["node"], "known.hops >= offer.hops")
 
-    known = _walk(edges.select("src", "dst"), nodes(edges).withColumn("hops", F.lit(0)), step, _all_walks)
-    return known.selectExpr("node", f"nullif(hops, {endless}) AS length")
+    def only_cycles_are_left(frontier: DataFrame, known: DataFrame) -> bool:
+        # Finite lengths leave no gaps, and nothing can fill a gap below the frontier any more.
+        lowest = frontier.agg(F.min("hops")).first()[0]
+        return lowest > 0 and longest(known).where(F.col("hops") < lowest).select("hops").distinct().count() < lowest
+
+    starts = nodes(edges).withColumn("hops", F.lit(0).cast("bigint"))
+    known, frontier = _Walk(improvements, only_cycles_are_left).run(edges.select("src", "dst"), starts)
+    endless = shortest_hops(edges, frontier.withColumn("origin", F.lit(True))).selectExpr("node", "origin AS endless")
+    return longest(known).join(endless, "node", "left").selectExpr("node", "int(if(endless, NULL, hops)) AS length")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -202,45 +212,26 @@ def cycles(edges: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["component"]).select("node", "component", "size")
 
 
-def _walk(edges: DataFrame, state: DataFrame, step: _Step, double: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` with ever longer jumps until it reports a final state or no jump is left."""
-    spark = edges.sparkSession
-    store_jumps = partial(LoopState().advance, progress=F.count("*"))
-    (jumps, jump_count), state = in_parallel(
-        spark, partial(store_jumps, edges.where("src != dst")), partial(materialize, state)
-    )
-    budget = max(jump_count * JUMPS_PER_EDGE, SMALL_JOIN_ROWS)
-    affordable = True
-
-    def prepare_next(this: _Pass) -> _Pass:
-        nonlocal affordable, jump_count
-        if affordable and jump_count**2 > budget:
-            affordable = through_pairs(this.jumps).agg(F.sum("pairs")).first()[0] <= budget
-        if not affordable:
-            return _Pass(this.jumps, this.stride, covered=this.reach)
-        longer_jumps, jump_count = store_jumps(double(this.jumps))
-        return _Pass(longer_jumps, 2 * this.stride, covered=this.reach)
-
-    this = _Pass(jumps)
-    final = False
-    while jump_count and not final:
-        (state, final), this = in_parallel(spark, partial(step, state, this), partial(prepare_next, this))
-    return state
-
-
-def _two_jumps(jumps: DataFrame) -> DataFrame:
-    """Every way to take two jumps in a row, closed to whatever lanes either of them is."""
-    joined = jumps.alias("first").join(jumps.alias("second"), F.expr("first.dst = second.src"))
-    closed = ["sort_array(array_union(first.closed, second.closed)) AS closed"] if "closed" in jumps.columns else []
-    return joined.selectExpr("first.src", "second.dst", *closed)
+def _unbeaten(offers: DataFrame, known: DataFrame, keys: list[str], beaten: str) -> DataFrame:
+    """The rows of ``offers`` for which no ``known`` row with the same ``keys`` meets the condition ``beaten``."""
+    conditions = [*(f"known.{key} = offer.{key}" for key in keys), beaten]
+    return offers.alias("offer").join(known.alias("known"), F.expr(" AND ".join(conditions)), "left_anti")
 
 
-def _all_walks(jumps: DataFrame) -> DataFrame:
-    return _two_jumps(jumps).distinct()
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Every way to take two jumps in a row from nodes that are not busy, closed to whatever lanes either is."""
+    ends = jumps.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (src, arriving, leaving)").groupBy("src")
+    busy = ends.agg(F.expr("greatest(sum(arriving), 1) * sum(leaving) AS pairs")).where(F.col("pairs") > BUSY_PAIRS)
+    calm = jumps.where(F.col("length") < 2**29).join(busy, "src", "left_anti")
+    leads_on = F.expr("first.dst = second.src AND first.src != second.dst")
+    joined = calm.alias("first").join(calm.alias("second"), leads_on)
+    closed = ["sort_array(array_union(first.closed, second.closed)) AS closed"] if "closed" in jumps.columns else []
+    return joined.selectExpr("first.src", "second.dst", *closed, "2 * first.length AS length").distinct()
 
 
-def _shortcuts(jumps: DataFrame) -> DataFrame:
-    """``_two_jumps`` without those that no shortest path takes: back to the start, or where one jump would do."""
-    twice = _two_jumps(jumps).where("src != dst").selectExpr("*", "true AS needed")
-    both = twice.union(jumps.selectExpr("*", "false")).groupBy(*jumps.columns)
-    return both.agg(F.expr("every(needed) AS needed")).where("needed").drop("needed")
+def _merged_if_many(findings: list[tuple[DataFrame, int]]) -> list[tuple[DataFrame, int]]:
+    if len(findings) < MAX_FINDINGS:
+        return findings
+    by_size = sorted(findings, key=lambda finding: finding[1])
+    smaller = reduce(DataFrame.unionByName, [rows for rows, _ in by_size[: MAX_FINDINGS // 2]])
+    return [materialize_counted(smaller), *by_size[MAX_FINDINGS // 2 :]]

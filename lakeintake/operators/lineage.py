@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph
+from lakeintake.operators.joins import fan_out
 from lakeintake.runtime import materialize
 from lakeintake.sources.tables import Catalog, small_table
 
@@ -92,7 +93,8 @@ def _trace(catalog: Catalog, seeds: Seeds, near: str, far: str) -> DataFrame:
     starts = first.selectExpr("seed_name AS origin", f"upper({far}_entity_name) AS node")
     reached = graph.shortest_hops(table_links(all_edges, near, far), starts)
     # A cycle may lead back to the seed, whose own edges already count as the first hop.
-    later = all_edges.join(reached, (F.upper(near_name) == F.col("node")) & (near_name != F.col("origin")))
+    later = fan_out(all_edges.withColumn("node", F.upper(near_name)), "node").join(materialize(reached))
+    later = later.where(near_name != F.col("origin"))
     later = later.selectExpr("origin AS seed_name", *_TRACE_COLUMNS, "hops + 2 AS hops")
     return first.selectExpr("seed_name", *_TRACE_COLUMNS, "1 AS hops").unionByName(later)
 

@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph
-from lakeintake.runtime import in_parallel, materialize
+from lakeintake.runtime import in_parallel, materialize, materialize_counted
 
-MAX_HUBS = 4
-# A node is a hub if the pairs of edges through it are at least this share of the graph's edges, and this many.
-HUB_SHARE = 0.25
+# A node is a hub if at least this many pairs of edges lead through it.
 MIN_HUB_PAIRS = 10_000
 
 
@@ -36,13 +34,13 @@ class Paths(NamedTuple):
 def paths_from(edges: DataFrame, origins: DataFrame) -> Paths:
     """The ``Paths`` from each ``node`` of ``origins``. Every origin is listed as reaching itself in 0 hops."""
     starts = origins.selectExpr("node AS origin", "node")
-    hubs = _hubs(edges)
-    if hubs:
-        hub_nodes = graph.nodes(edges).where(F.col("node").isin(hubs))
+    busiest = graph.through_pairs(edges).where(F.col("pairs") >= MIN_HUB_PAIRS)
+    hubs, hub_count = materialize_counted(busiest.select("node"))
+    if hub_count:
         avoiding, around = in_parallel(
             edges.sparkSession,
-            lambda: graph.shortest_hops(edges.where(~F.col("src").isin(hubs)), starts),
-            lambda: materialize(_hub_distances(graph.hops_both_ways(edges, hub_nodes))),
+            lambda: graph.shortest_hops(edges.join(hubs.toDF("src"), "src", "left_anti"), starts),
+            lambda: materialize(_hub_distances(graph.hops_both_ways(edges, hubs))),
         )
     else:
         avoiding = graph.shortest_hops(edges, starts)
@@ -92,13 +90,6 @@ def ancestors(paths: Paths, origins: DataFrame) -> DataFrame:
     )
 
 
-def _hubs(edges: DataFrame) -> list:
-    busiest = graph.through_pairs(edges).where(F.col("pairs") >= MIN_HUB_PAIRS).orderBy(F.desc("pairs"), "node")
-    candidates = busiest.take(MAX_HUBS)
-    threshold = edges.count() * HUB_SHARE if candidates else 0
-    return [candidate.node for candidate in candidates if candidate.pairs >= threshold]
-
-
 def _hub_distances(hub_paths: DataFrame) -> DataFrame:
     distances = F.expr("sort_array(collect_list(struct(origin, hops))) AS distances")
     return hub_paths.groupBy("node", "forward").agg(distances)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from lakeintake.operators import graph, reach
+from lakeintake.operators import graph, joins, reach
 from tests.building import rows_of, table
 
 
@@ -45,9 +45,11 @@ def test_shortest_hops(spark, seed):
     assert all_hops(spark, random_edges(seed)) == distances(random_edges(seed))
 
 
-def test_shortest_hops_when_longer_jumps_are_too_costly(spark, monkeypatch):
-    monkeypatch.setattr(graph, "SMALL_JOIN_ROWS", 0)
-    monkeypatch.setattr(graph, "JUMPS_PER_EDGE", 0)
+@pytest.mark.parametrize("busy_pairs", [0, 3])
+def test_shortest_hops_when_longer_jumps_are_too_costly(spark, monkeypatch, busy_pairs):
+    monkeypatch.setattr(graph, "BUSY_PAIRS", busy_pairs)
+    monkeypatch.setattr(graph, "MAX_FINDINGS", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
     assert all_hops(spark, random_edges(3)) == distances(random_edges(3))
 
 
@@ -57,6 +59,21 @@ def test_a_chain_of_a_thousand_is_walked_to_its_end(spark):
     assert rows_of(found, "node", "hops") == [(node, node) for node in range(1001)]
 
 
+def test_a_chain_beside_a_hub_takes_few_passes_that_write_only_new_rows(spark, monkeypatch):
+    written = []
+
+    def counting(rows, store=graph.materialize_counted):
+        stored, count = store(rows)
+        written.extend([count] * ("hops" in rows.columns))
+        return stored, count
+
+    monkeypatch.setattr(graph, "materialize_counted", counting)
+    hub = [edge for node in range(1000, 2500) for edge in ((node, -1), (-1, -node))]
+    links = edge_table(spark, [(node, node + 1) for node in range(32)] + hub)
+    found = graph.shortest_hops(links, table(spark, "origin bigint, node bigint", [(0, 0)]))
+    assert written == [1, 1, 2, 4, 8, 16, 1, 0] and found.count() == 33
+
+
 def test_starts_are_reached_even_without_edges(spark):
     found = graph.shortest_hops(edge_table(spark, []), table(spark, "origin bigint, node bigint", [(1, 2), (1, 2)]))
     assert rows_of(found) == [(1, 2, 0)]
@@ -99,7 +116,6 @@ def test_connected_components_of_a_chain_a_star_and_a_tangle(spark):
 @pytest.mark.parametrize("min_hub_pairs", [1, reach.MIN_HUB_PAIRS])
 def test_reach_counts_are_exact_with_and_without_hubs(spark, monkeypatch, min_hub_pairs):
     monkeypatch.setattr(reach, "MIN_HUB_PAIRS", min_hub_pairs)
-    monkeypatch.setattr(reach, "HUB_SHARE", 0)
     edges = sorted(set(random_edges(7, edges=65)))
     expected = distances(edges)
     links = edge_table(spark, edges)
@@ -118,3 +134,11 @@ def test_the_pairs_through_a_hub_are_not_listed(spark):
     paths = reach.paths_from(links, graph.nodes(links))
     assert paths.listed.count() < 2_000
     assert rows_of(reach.descendants(paths).where("origin = 1")) == [(1, 502, 2)]
+
+
+def test_no_pairs_are_listed_through_any_of_many_hubs(spark):
+    spokes = [(hub, 1000 * hub + number) for hub in range(1, 21) for number in range(150)]
+    links = edge_table(spark, [edge for hub, spoke in spokes for edge in ((spoke, hub), (hub, -spoke))])
+    paths = reach.paths_from(links, graph.nodes(links))
+    assert paths.listed.count() == 20 * (301 + 150)
+    assert rows_of(reach.descendants(paths).where("origin = 20007")) == [(20007, 152, 2)]
