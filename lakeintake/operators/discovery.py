@@ -92,6 +92,17 @@ def _named_columns(entries: Column) -> Column:
 
 
 def _first_of_each_name(columns: Column) -> Column:
+    """Sorting by name and place puts each repeat right after its namesake."""
+
+    def without_repeats(by_name: Column) -> Column:
+        firsts = F.filter(by_name, lambda entry, at: ~entry["name"].eqNullSafe(F.get(by_name, at - 1)["name"]))
+        return F.sort_array(firsts["placed"])["column"]
+
+    def sortable(column: Column, place: Column) -> Column:
+        placed = F.struct(place.alias("place"), column.alias("column"))
+        return F.struct(column["field_name"].alias("name"), placed.alias("placed"))
+
     names = columns["field_name"]
-    firsts = F.filter(columns, lambda column, index: F.array_position(names, column["field_name"]) == index + 1)
+    # As the only element of a list, the sorted array is computed once however often it is used.
+    firsts = F.transform(F.array(F.sort_array(F.transform(columns, sortable))), without_repeats)[0]
     return F.when(F.size(F.array_distinct(names)) == F.size(names), columns).otherwise(firsts)

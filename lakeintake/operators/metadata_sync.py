@@ -89,7 +89,8 @@ def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     The edits are not run in sequence. Each is first assumed to change all that it can reach. That
     history shows where an edit would have met its own value and stopped; those edits are spread
     again, which corrects the history, until it no longer changes. An edit depends only on earlier
-    ones, so the history that remains is the sequential one.
+    ones, so the history that remains is the sequential one. Only attributes that are offered a value
+    which they have or are offered again can stop an edit, so the others stay out of the iteration.
     """
     usable = _edits_of(edits, level).join(catalog.table(level.table), "nid", "left_semi")
     links, numbered = in_parallel(
@@ -97,33 +98,23 @@ def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     )
     reach = graph.shortest_hops(links, numbered.selectExpr("nid AS origin", "nid AS node"))
     offers = numbered.withColumnRenamed("nid", "origin").join(reach.withColumnRenamed("node", "nid"), "origin")
-    offers = materialize(_with_old_value(offers, catalog, level))
-    history = offers.selectExpr(
-        "edit_seq",
-        *_CELL,
-        "value_id",
-        "hops = 0 AS is_target",
-        "old_value <=> new_value AS held_at_first",
-        "true AS changed",
-        "false AS was_stopped",
+    offers = materialize(
+        offers.join(_held_value_ids(catalog, level, numbered), "nid").selectExpr(
+            "edit_seq",
+            *_CELL,
+            "value_id",
+            "hops = 0 AS is_target",
+            "array_contains(value_ids, value_id) AS held_at_first",
+        )
     )
-    change = F.expr("if(changed, struct(edit_seq, value_id), NULL)")
-    state = LoopState()
-    while True:
-        judged = with_previous(history, _CELL, ["edit_seq"], change, "previous")
-        judged = judged.withColumn("stopped", F.expr("coalesce(previous.value_id = value_id, held_at_first)"))
-        judged, unsettled = state.advance(judged, F.expr("any(stopped != was_stopped)"))
-        if not unsettled:
-            break
-        history = _spread_again(judged, links)
+    changes = offers.select("edit_seq", *_CELL).join(_offers_not_taken(offers, links), ["edit_seq", "nid"], "left_anti")
+    chained = with_previous(materialize(changes), _CELL, ["edit_seq"], F.col("edit_seq"), "previous")
     return (
-        judged.where("changed")
-        .selectExpr(
-            "edit_seq", "nid", "previous IS NULL AS is_first", "coalesce(previous.edit_seq, edit_seq) AS setter"
-        )
+        _with_old_value(chained, catalog, level)
+        .withColumn("setter", F.coalesce("previous", "edit_seq"))
         .join(numbered.selectExpr("edit_seq AS setter", "new_value AS previous_value"), "setter")
-        .join(offers, ["edit_seq", "nid"])
-        .selectExpr("edit_seq", *_CELL, "if(is_first, old_value, previous_value) AS old_value", "new_value")
+        .join(numbered.select("edit_seq", "new_value"), "edit_seq")
+        .selectExpr("edit_seq", *_CELL, "if(previous IS NULL, old_value, previous_value) AS old_value", "new_value")
     )
 
 
@@ -208,6 +199,24 @@ def _held_value_ids(catalog: Catalog, level: Level, numbered: DataFrame) -> Data
     return objects.select("nid", F.sort_array(F.array_compact(value_ids)).alias("value_ids"))
 
 
+def _offers_not_taken(offers: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``edit_seq`` and ``nid`` of the offers that change nothing, because the edit stops there or before."""
+    per_value = offers.groupBy(*_CELL, "value_id").agg(F.expr("count(*) > 1 OR any(held_at_first) AS repeats"))
+    may_stop = materialize(offers.join(per_value.where("repeats"), [*_CELL, "value_id"], "left_semi"))
+    doubtful = offers.join(may_stop, "edit_seq", "left_semi")
+    between = offers.join(may_stop, "edit_seq", "left_anti").join(may_stop, _CELL, "left_semi")
+    history = doubtful.unionByName(between).withColumns({"changed": F.lit(True), "was_stopped": F.lit(False)})
+    change = F.expr("if(changed, struct(edit_seq, value_id), NULL)")
+    state = LoopState()
+    while True:
+        judged = with_previous(materialize(history), _CELL, ["edit_seq"], change, "previous")
+        judged = judged.withColumn("stopped", F.expr("coalesce(previous.value_id = value_id, held_at_first)"))
+        judged, unsettled = state.advance(judged, F.expr("any(stopped != was_stopped)"))
+        if not unsettled:
+            return judged.where("NOT changed").select("edit_seq", "nid")
+        history = _spread_again(judged, links)
+
+
 def _spread_again(judged: DataFrame, links: DataFrame) -> DataFrame:
     """The next guess at the history: edits whose stops have moved are spread anew, the others stay."""
     moved = judged.where("stopped != was_stopped").selectExpr("edit_seq", "true AS moved").distinct()
