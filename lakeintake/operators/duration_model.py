@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from lakeintake.operators.ledger import FINISHED, current_orders
 from lakeintake.sources.tables import small_table
 
-# The model weighs only the commonest traits, which bounds its size however large the ledger is.
-MAX_TRAITS = 128
-MIN_ORDERS_PER_TRAIT = 10
+# Every trait is hashed into a slot, which bounds the model however large the ledger is. The traits that name
+# a single entity or workflow have as many slots again to themselves, so that they cannot drown the others.
+TRAIT_SLOTS = 512
 # The ridge penalty, as the number of imaginary orders which say that a trait has no effect.
 PRIOR_ORDERS = 10
 # Weights are cut to this many decimals, so that the order of floating-point sums does not show.
@@ -30,7 +30,7 @@ _TRAIT_COLUMNS = ("load_type", "source_type", "source_nid", "entity_nid", "workf
 
 
 def timed_orders(states: DataFrame) -> DataFrame:
-    """The finished orders with a size and a duration, with their ``actual_ms``, ``log_size`` and ``traits``."""
+    """The finished orders with a size and a duration, with their ``actual_ms``, ``log_size`` and hashed ``traits``."""
     states = states.withColumns(
         {
             "actual_ms": F.try_subtract("end_time", "start_time"),
@@ -42,13 +42,14 @@ def timed_orders(states: DataFrame) -> DataFrame:
     )
     described = F.array(*[F.expr(f"concat('{name}=', {name})") for name in _TRAIT_COLUMNS])
     settings = F.expr("coalesce(transform(order_props, p -> concat(p.prop_name, '=', p.prop_value)), array())")
+    traits = F.array_compact(F.concat(described, settings))
     return orders.where(f"load_status = '{FINISHED}' AND order_size > 0 AND actual_ms > 0").select(
         "order_id",
         "load_time",
         "actual_ms",
         F.log("actual_ms").alias("log_ms"),
         F.log("order_size").alias("log_size"),
-        F.array_distinct(F.array_compact(F.concat(described, settings))).alias("traits"),
+        F.array_distinct(F.transform(traits, _slot)).alias("traits"),
     )
 
 
@@ -73,12 +74,10 @@ class DurationModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> DurationModel:
-        """Learn from ``timed_orders``; with too few of them for any trait, this is the baseline."""
-        frequent = orders.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        frequent = frequent.where(F.col("count") >= MIN_ORDERS_PER_TRAIT).orderBy(F.desc("count"), "trait")
-        traits = [row.trait for row in frequent.take(MAX_TRAITS)]
+        """Learn from ``timed_orders``; the rarer a trait is, the more its effect is shrunk."""
+        traits = sorted(slot for (slot,) in orders.select(F.explode("traits")).distinct().collect())
         if not traits:
-            return cls.fit_line(orders)
+            return cls()
         flagged = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="flags").transform(orders)
         examples = VectorAssembler(inputCols=["log_size", "flags"], outputCol="features").transform(flagged)
         penalty = PRIOR_ORDERS / orders.count()
@@ -93,8 +92,9 @@ class DurationModel:
             return F.lit(None).cast("double")
         log_ms = F.col("log_size") * self.slope + self.intercept
         if self.effects:
-            effect = F.map_from_arrays(F.lit(list(self.effects)), F.lit(list(self.effects.values())))
-            log_ms = F.aggregate("traits", log_ms, lambda total, trait: total + F.coalesce(effect[trait], F.lit(0.0)))
+            by_slot = [self.effects.get(str(slot), 0.0) for slot in range(2 * TRAIT_SLOTS)]
+            effects = F.expr(f"array({', '.join(f'{effect}D' for effect in by_slot)})")
+            log_ms = F.aggregate("traits", log_ms, lambda total, slot: total + F.get(effects, slot.cast("int")))
         return F.exp(F.least(F.greatest(log_ms, F.lit(0.0)), F.lit(_MAX_LOG_MILLIS)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -112,5 +112,10 @@ def mean_error(predicted_ms: Column) -> Column:
     return F.avg(F.abs(F.log(predicted_ms / F.col("actual_ms"))))
 
 
+def _slot(trait: Column) -> Column:
+    first_slot = F.when(trait.rlike("^(entity_nid|workflow_name)="), TRAIT_SLOTS).otherwise(0)
+    return (first_slot + F.pmod(F.xxhash64(trait), F.lit(TRAIT_SLOTS))).cast("string")
+
+
 def _weight(value: float) -> float:
     return round(float(value), WEIGHT_DECIMALS)

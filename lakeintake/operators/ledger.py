@@ -25,11 +25,18 @@ TERMINATION_REQUESTED = "TERMINATION_REQUESTED"
 # The words by which a load's message tells that a file's header was not the expected one.
 HEADER_MISMATCH = "expected header patternString"
 
-# One saved page of the load listing.
-PAGE_SCHEMA = """subList array<struct<
-    id: bigint, version: bigint, loadTime: bigint, status: string, recordCount: bigint, infoMessage: string,
-    sourceName: string, entityName: string, loadType: string,
-    workorderProp: array<struct<name: string, value: string>>>>"""
+# One saved page of the load listing, one of its orders, and one of an order's settings. Each level is read
+# as text and parsed by itself, so that an ill-typed element costs nothing but itself.
+PAGE_SCHEMA = "subList array<string>"
+ORDER_SCHEMA = """
+    id string, version string, loadTime string, status string, recordCount string, infoMessage string,
+    sourceName string, entityName string, loadType string, workorderProp string"""
+SETTING_SCHEMA = "name string, value string"
+
+
+def failure_message(error: Exception) -> str:
+    """What a failed order says about ``error``."""
+    return f"{type(error).__name__}: {error}"
 
 
 def current_orders(states: DataFrame, *columns: str, load_type: str | None = None) -> DataFrame:
@@ -139,20 +146,21 @@ def parse_pages(lines: DataFrame) -> DataFrame:
 
 def page_loads(pages: DataFrame) -> DataFrame:
     """One row per order on a parsed page, told apart by its ``page_slot``, with its list of ``settings``."""
-    return pages.select("file_path", "line_no", F.posexplode("orders").alias("page_slot", "load")).selectExpr(
+    orders = pages.select("file_path", "line_no", F.posexplode("orders").alias("page_slot", "text"))
+    return orders.withColumn("load", F.from_json("text", ORDER_SCHEMA)).selectExpr(
         "file_path",
         "line_no",
         "page_slot",
-        "load.id AS order_id",
-        "load.version AS order_version",
+        "try_cast(load.id AS bigint) AS order_id",
+        "try_cast(load.version AS bigint) AS order_version",
         "load.loadType AS load_type",
         "load.status AS load_status",
-        "load.loadTime AS load_time",
-        "load.recordCount AS record_count",
+        "try_cast(load.loadTime AS bigint) AS load_time",
+        "try_cast(load.recordCount AS bigint) AS record_count",
         "load.sourceName AS source_name",
         "load.entityName AS entity_name",
         "load.infoMessage AS info_message",
-        "load.workorderProp AS settings",
+        "from_json(load.workorderProp, 'array<string>') AS settings",
     )
 
 
@@ -160,7 +168,8 @@ def page_properties(loads: DataFrame) -> DataFrame:
     """One row per setting of ``page_loads``, with the scope taken off the front of its name."""
     prefixes = "|".join(regex_literal(prefix) for prefix in (properties.ENTITY_PREFIX, properties.SOURCE_PREFIX))
     slot = ["file_path", "line_no", "page_slot"]
-    return loads.select(*slot, F.explode("settings").alias("setting")).select(
+    entries = loads.select(*slot, F.explode("settings").alias("text"))
+    return entries.withColumn("setting", F.from_json("text", SETTING_SCHEMA)).select(
         *slot,
         properties.copied_scope(F.col("setting.name")).alias("prop_scope"),
         F.regexp_replace("setting.name", rf"\A(?:{prefixes})", "").alias("prop_name"),

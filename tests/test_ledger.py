@@ -113,3 +113,23 @@ def test_the_duration_model_copes_with_few_and_equal_orders(spark, tmp_path, tra
     states.append(state(1, order_size=2**62, start_time=0, end_time=7, entity_nid=None))
     predictions = reports.train_duration_model(table(spark, "work_orders", states), datetime(1970, 1, 1), str(tmp_path))
     assert rows_of(predictions) == [(1, 7, expected and pytest.approx(expected, rel=1e-4))]
+
+
+def test_the_duration_model_weighs_even_the_rarest_of_many_traits(spark, tmp_path):
+    def load(order_id, setting):
+        timing = {"order_size": 10 + order_id % 7, "start_time": 0, "end_time": 100_000 if setting == "rare" else 100}
+        return state(order_id, props=[("mode", setting)], **timing)
+
+    settings = [str(number) for number in range(200)] * 12 + ["rare"] * 9
+    states = [*(load(-number, setting) for number, setting in enumerate(settings, start=1)), load(1, "rare")]
+    predictions = reports.train_duration_model(table(spark, "work_orders", states), datetime(1970, 1, 1), str(tmp_path))
+    assert predictions.first().predicted_ms > 300
+
+
+def test_an_ill_typed_element_of_a_page_costs_only_itself(spark, tmp_path):
+    order = {"id": 5, "recordCount": "many", "workorderProp": [3, {"name": "a", "value": 1}]}
+    page = json.dumps({"subList": [7, order, {"id": 6, "workorderProp": {"name": "no list"}}]})
+    listing = ledger_updates.flatten_pages(table(spark, "log_lines", [("/captures/a.json", 1, page)]), str(tmp_path))
+    assert rows_of(listing.loads, "order_id", "record_count") == [(None, None), (5, None), (6, None)]
+    assert rows_of(listing.properties, "prop_name", "prop_value") == [(None, None), ("a", "1")]
+    assert listing.quarantine.isEmpty()
