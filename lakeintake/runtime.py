@@ -25,6 +25,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -102,6 +103,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return LoopState().advance(rows, F.count("*"))
 
 
+def frozen(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is the same at every reading: stored, unless they follow from files already listed."""
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+
+    def is_a(node: Any, class_name: str) -> bool:
+        return node.getClass().getSimpleName() == class_name
+
+    scans = map(leaves.apply, range(leaves.size()))
+    from_files = all(is_a(scan, "LogicalRelation") and is_a(scan.relation(), "HadoopFsRelation") for scan in scans)
+    return rows if from_files and plan.deterministic() and plan.subqueriesAll().isEmpty() else materialize(rows)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """``rows``, stored unless they are evidently small.
 

@@ -8,7 +8,8 @@ from contextlib import closing
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +31,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder``."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+def any_match(spark: SparkSession, glob: str) -> bool:
+    """Whether anything matches a pattern in Hadoop's syntax."""
+    file_system, located = _locate(spark, glob)
+    return bool(file_system.globStatus(located))
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON value in a new file, which appears whole or not at all."""
     file_system, located = _locate(spark, path)
@@ -61,3 +74,16 @@ def folder_name(name: str) -> str:
         raise ValueError("A folder cannot be named after empty text")
     encoded = quote(name, safe="")
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
+
+
+def escaped(name: Column | str) -> Column:
+    """Like ``folder_name``, for a column of names that are not empty."""
+    encoded = F.url_encode(name)
+    for pattern, code in {r"\+": "%20", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F"}.items():
+        encoded = F.regexp_replace(encoded, pattern, code)
+    return encoded
+
+
+def unescaped(name: Column | str) -> Column:
+    """The name that ``escaped`` was given. One that it cannot have made stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from lakeintake.functions.times import millisecond_text
-from lakeintake.runtime import estimated_bytes
 from lakeintake.sources import folders
 from lakeintake.sources.tables import empty_table
 
 # Text with line breaks inside values cannot be split for reading, so its files are kept small.
 TEXT_ROWS_PER_FILE = 1_000_000
-SMALL_LOAD_BYTES = 16 * 1024 * 1024
 ROW_DELIMITERS = "\n\r\x01"
 
 
@@ -48,25 +46,33 @@ class StoredFormat:
         by: Sequence[str],
         append: bool = False,
         derived: Mapping[str, Column] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace, or ``append`` to, the partitions that ``rows`` belong to, and leave the others alone.
 
-        Rebalancing gives a small partition a single file and spreads a hot one over many tasks. It
-        would also give a small load to a single task, though, which then has to open all its files in turn.
+        Rebalancing gives a small partition a single file and spreads a hot one over many tasks. Rows
+        that are evenly spread and belong to few partitions can do without it.
         ``derived`` columns are computed in turn after the shuffle, so that they do not add to it.
         """
         spark = rows.sparkSession
-        if estimated_bytes(rows) <= SMALL_LOAD_BYTES:
-            rows = rows.repartition(spark.sparkContext.defaultParallelism, *by)
-        else:
-            rows = rows.hint("rebalance", *by)
-        rows = rows.sortWithinPartitions(*by)
+        rows = (rows.hint("rebalance", *by) if rebalance else rows).sortWithinPartitions(*by)
         for name, column in (derived or {}).items():
             rows = rows.withColumn(name, column)
         mode = "overwrite" if not append and folders.exists(spark, folder) else "append"
         writer = self.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(folder, mode=mode, partitionBy=list(by))
 
+    def empty_partitions(self, partitions: DataFrame, folder: str, schema: str | StructType) -> None:
+        """Replace those of ``partitions`` that exist by no rows, which ``write_partitions`` cannot do."""
+        spark = partitions.sparkSession
+        if not folders.exists(spark, folder):
+            return
+        segment = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        for partition in partitions.toLocalIterator():
+            path = "/".join([folder, *(segment(name, str(value)) for name, value in partition.asDict().items())])
+            if folders.exists(spark, path):
+                self.writer(empty_table(spark, schema).drop(*partitions.columns)).save(path, mode="overwrite")
+
 
 def delimited_text(delimiter: str, quote_all: bool = False) -> StoredFormat:
     """UTF-8 text with inner quotes doubled. Null is written as empty, and empty text reads back as null."""

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeintake.operators.ordering import latest
-from lakeintake.runtime import measured
 from lakeintake.sources import folders
-from lakeintake.sources.tables import empty_table
 
 _CONTENTS = "_contents.json"
 
@@ -30,22 +28,25 @@ class Versions:
     root: str
 
     def current(self) -> dict[str, str]:
-        """The path of each folder as of the newest complete version."""
+        """The path of each folder as of the newest complete version, in the order in which they first came."""
         return {name: f"{self.root}/{version}/{name}" for name, version in self._contents().items()}
 
     @contextmanager
-    def update(self) -> Iterator[str]:
-        """A place to write replacement folders in. They take effect together, unless the block fails."""
-        earlier = folders.children(self.spark, self.root)
+    def update(self, retired: Collection[str] = ()) -> Iterator[str]:
+        """A place to write folders in. Unless the block fails, they come and the ``retired`` ones go, all at once."""
+        earlier = self._versions()
         version = f"v{int(earlier[-1][1:]) + 1 if earlier else 1:010d}"
         place = f"{self.root}/{version}"
-        contents = self._contents()
+        contents = {name: written_in for name, written_in in self._contents().items() if name not in retired}
         yield place
         contents.update({name: version for name in folders.children(self.spark, place) if name[0] not in "._"})
         folders.write_note(self.spark, f"{place}/{_CONTENTS}", contents)
 
+    def _versions(self) -> list[str]:
+        return [name for name in folders.children(self.spark, self.root) if name.startswith("v")]
+
     def _contents(self) -> dict[str, str]:
-        for version in reversed(folders.children(self.spark, self.root)):
+        for version in reversed(self._versions()):
             contents = folders.read_note(self.spark, f"{self.root}/{version}/{_CONTENTS}")
             if contents is not None:
                 return contents
@@ -56,38 +57,32 @@ class Versions:
 class CurrentTable:
     """A stored table with one row per key: the row with the greatest ``order`` that was ever merged.
 
-    Keys are hashed into ``buckets`` folders, and a merge rewrites only those that it has rows for.
-    Choose the number by the size that the table will reach; it cannot change afterwards.
+    A merge writes its own rows as a new layer, and reading picks each key's newest row among the layers.
+    Once the layers above one have outgrown it, the next merge folds them all into its own. So there are
+    logarithmically many layers, and a row is rewritten only as often as the data around it doubles.
     """
 
     root: str
     keys: Sequence[str]
     order: Sequence[str]
-    buckets: int = 16
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         """The columns of ``schema`` as of the last complete merge."""
-        return self._read(spark, schema, list(Versions(spark, self.root).current().values()))
+        layers = Versions(spark, self.root).current().values()
+        if not layers:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.parquet(*layers)
+        names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+        return (latest(rows, self.keys, self.order) if len(layers) > 1 else rows).select(*names)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert ``rows``, whose keys must not be null. Repeating or reordering merges gives the same table."""
         spark = rows.sparkSession
         versions = Versions(spark, self.root)
-        stored = versions.current()
-        suffix = f"-of-{self.buckets}"
-        if not all(name.endswith(suffix) for name in stored):
-            raise ValueError(f"The table in {self.root} does not have {self.buckets} buckets")
-        bucket = F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string"), F.lit(suffix))
-        merged = latest(rows, self.keys, self.order)
-        if stored:
-            keys = measured(rows.select(*self.keys).distinct())
-            touched = {f"bucket={row[0]}" for row in keys.select(bucket).distinct().collect()}
-            held = self._read(spark, rows.schema, [stored[name] for name in touched & stored.keys()])
-            contested = rows.unionByName(held.join(keys, keys.columns, "left_semi"))
-            merged = latest(contested, self.keys, self.order).unionByName(held.join(keys, keys.columns, "left_anti"))
-        with versions.update() as place:
-            merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.parquet(place, partitionBy="bucket")
-
-    @staticmethod
-    def _read(spark: SparkSession, schema: str | StructType, paths: list[str]) -> DataFrame:
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+        layers = versions.current()
+        sizes = [folders.size(spark, path) for path in layers.values()]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        if folded := list(layers)[next(outgrown, len(layers)) :]:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*[layers[name] for name in folded]))
+        with versions.update(retired=folded) as place:
+            latest(rows, self.keys, self.order).write.parquet(f"{place}/layer-{uuid.uuid4().hex}")

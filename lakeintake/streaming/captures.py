@@ -42,7 +42,9 @@ def capture_backlog(
     folder = f"{destination}/messages"
 
     def land(messages: DataFrame, batch_id: int) -> None:
-        PARQUET.write_partitions(messages.withColumn("batch_id", F.lit(batch_id)), folder, ["topic", "batch_id"])
+        # Dropping the repeats has spread the messages evenly already.
+        numbered = messages.withColumn("batch_id", F.lit(batch_id))
+        PARQUET.write_partitions(numbered, folder, ["topic", "batch_id"], rebalance=False)
 
     since = None if from_beginning else _first_started(spark, destination)
     run(broker.subscribe(spark, topics, since), once_per_message(land, destination), destination)

@@ -18,19 +18,14 @@ _ACCOUNT_SCHEMA = ", ".join(f"{member.name} {member.data_type}" for member in AC
 
 
 def follow_accounts(
-    spark: SparkSession,
-    broker: Broker,
-    topic: str,
-    destination: str,
-    polling: Polling | None = None,
-    buckets: int = CurrentTable.buckets,
+    spark: SparkSession, broker: Broker, topic: str, destination: str, polling: Polling | None = None
 ) -> DataFrame:
     """Apply a topic of account changes to the table in ``destination``, and return the accounts that exist.
 
     A delete is stored like any other change, so that an older upsert arriving later cannot undo it.
     """
     landing = JsonLanding(destination, ACCOUNT_CHANGE)
-    table = CurrentTable(f"{destination}/current", ["account"], ["changed_at", "partition_no", "offset_no"], buckets)
+    table = CurrentTable(f"{destination}/current", ["account"], ["changed_at", "partition_no", "offset_no"])
 
     def apply(messages: DataFrame, batch_id: int) -> None:
         landing.land(messages, batch_id)
@@ -41,10 +36,8 @@ def follow_accounts(
     return table.read(spark, _ACCOUNT_SCHEMA).where("op = 'upsert'").drop("op")
 
 
-def follow_orders(
-    states: DataFrame, destination: str, polling: Polling | None = None, buckets: int = CurrentTable.buckets
-) -> DataFrame:
+def follow_orders(states: DataFrame, destination: str, polling: Polling | None = None) -> DataFrame:
     """Apply a stream of work-order states to the table in ``destination``, and return each order's newest."""
-    table = CurrentTable(f"{destination}/current", ["order_id"], ["order_version"], buckets)
+    table = CurrentTable(f"{destination}/current", ["order_id"], ["order_version"])
     run(states, lambda batch, _: table.merge(batch), destination, polling)
     return table.read(states.sparkSession, states.schema)

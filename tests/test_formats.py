@@ -41,15 +41,26 @@ def test_a_plain_line_is_always_one_line(spark):
     assert rows.select(formats.plain_line(rows)).first()[0] == " a b  \t\t2024-03-10 02:30:00.120\t-0.50\t"
 
 
-def test_a_current_table_ignores_late_rows_and_rewrites_only_touched_buckets(spark, tmp_path):
+def test_a_current_table_ignores_late_rows(spark, tmp_path):
     schema = "id int, version int, note string"
-    current = CurrentTable(str(tmp_path / "current"), ["id"], ["version"], buckets=4)
+    current = CurrentTable(str(tmp_path / "current"), ["id"], ["version"])
     runs = {"first": [(n, 5, "old") for n in range(40)], "second": [(1, 4, "late"), (1, 6, None), (None, 9, "keyless")]}
     for run in ("first", "second", "second"):
         merge_changes(table(spark, schema, runs[run]), current, str(tmp_path / "quarantine"), run)
     assert rows_of(current.read(spark, schema)) == [(1, 6, None) if n == 1 else (n, 5, "old") for n in range(40)]
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "note") == [("keyless",)]
-    assert sum("/v0000000001/" in path for path in Versions(spark, current.root).current().values()) == 3
+
+
+def test_small_merges_into_a_large_table_write_little_and_leave_few_layers(spark, tmp_path):
+    current = CurrentTable(str(tmp_path), ["id"], ["version"])
+    current.merge(spark.range(200_000).selectExpr("id", "0 AS version"))
+    for version in range(1, 13):
+        current.merge(spark.range(100).selectExpr(f"id * 1000 + {version} AS id", f"{version} AS version"))
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
+    assert written.count() - 200_000 <= 12 * 100 * 4
+    assert len(Versions(spark, current.root).current()) <= 6
+    versions = current.read(spark, "version int").groupBy("version").count()
+    assert rows_of(versions) == [(0, 198_800), *[(version, 100) for version in range(1, 13)]]
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path):
@@ -60,5 +71,3 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         current.merge(spark.range(1).selectExpr("1 AS id", "2 AS version", "string(raise_error('disk full')) AS note"))
     assert rows_of(current.read(spark, schema)) == [(1, 1, "kept")]
-    with pytest.raises(ValueError, match="buckets"):
-        CurrentTable(str(tmp_path), ["id"], ["version"], buckets=2).merge(rows)
