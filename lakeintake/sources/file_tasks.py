@@ -5,12 +5,15 @@ This module is sent to the executors with each task, so they need no copy of the
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,13 +21,14 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 CHUNK_BYTES = 8 * 1024 * 1024
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The file systems that tasks can reach: Hadoop's name for each, and Arrow's.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3", "s3n": "s3"}
 
 
 def locate(qualified_path: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a path as Hadoop spells it."""
     scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(/.*)", qualified_path, re.DOTALL).groups("")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
 
 
 @contextmanager
@@ -81,4 +85,26 @@ def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
 
 
+def write_packed_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each binary ``line`` to the gzip file ``path``, whose rows come together, and report each ``path``."""
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
+    for path, lines in groupby(rows, itemgetter(0)):
+        with published(path) as stream, gzip.GzipFile("", "wb", 1, stream, mtime=0) as packed:
+            packed.writelines(line + b"\n" for _, line in lines)
+        yield pa.record_batch({"path": [path]})
+
+
+def empty_packed_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Empty the files ``<stem><number>.gz`` from the number ``first`` on, and report each ``path``."""
+    for stem, first in (row for batch in batches for row in zip(batch["stem"].to_pylist(), batch["first"].to_pylist())):
+        folder, _, prefix = stem.rpartition("/")
+        file_system, path = locate(folder)
+        for entry in file_system.get_file_info(FileSelector(path, allow_not_found=True)):
+            numbered = re.fullmatch(rf"{re.escape(prefix)}([0-9]+)\.gz", entry.base_name)
+            if numbered and int(numbered[1]) >= first:
+                with published(f"{folder}/{entry.base_name}") as stream:
+                    stream.write(gzip.compress(b"", mtime=0))
+                yield pa.record_batch({"path": [entry.path]})
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

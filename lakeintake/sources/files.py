@@ -1,7 +1,7 @@
 """Reading and landing files by pattern.
 
 In a pattern, ``*`` stands for any run of characters within one name and ``?`` for one character.
-Names that start with ``.`` are not seen, and Spark's text reader also skips those with ``_``.
+Names may start with ``_`` or ``.``; only checksum files and the drafts of unfinished copies are not seen.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ import re
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import BYTE_ORDER_MARK, matches, regex_literal, without_prefix
-from lakeintake.runtime import materialize, measured
+from lakeintake.runtime import materialize, materialize_counted, measured, work_folder
 from lakeintake.sources import file_tasks, folders
 
 BLOCK_BYTES = 1024 * 1024
@@ -23,12 +23,13 @@ BLOCKS_PER_TASK = 128
 
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
 _FILE_SYSTEM = r"\A[^/]*(?://[^/]*)?"
+_SIDE_FILE = r"\..*\.(?:crc|draft)\Z"
 _COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def read_text(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``file_path`` and ``line_text`` of every LF-terminated line, in no order. Compressed files are unpacked."""
-    lines = _matching(spark, spark.read.format("text").option("lineSep", "\n"), pattern)
+    lines = _scan(spark, pattern, lineSep="\n")
     return lines.select(_file_path().alias("file_path"), F.col("value").alias("line_text"))
 
 
@@ -40,13 +41,12 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
     Bytes that are not valid UTF-8 are passed on as they are, for validation to find.
     """
     terminator_bytes = len(terminator.encode(charset))
-    reader = spark.read.format("text").options(lineSep=terminator, encoding=charset)
     # Stored because splits and scan positions are only the same within one scan.
     lines = materialize(
-        _matching(spark, reader, pattern).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_size",
-            "_metadata.file_block_start AS split",
+        _scan(spark, pattern, lineSep=terminator, encoding=charset).selectExpr(
+            "uri",
+            "file_size",
+            "split",
             "monotonically_increasing_id() AS position",
             "binary(value) AS content",
             f"octet_length(value) + {terminator_bytes} AS size",
@@ -62,7 +62,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str, terminator: str = "\n
         .select(
             "uri",
             "split",
-            _file_path("uri").alias("file_path"),
+            _file_path().alias("file_path"),
             (F.sum("lines").over(through_split) - F.expr("lines + first_position - 1")).alias("line_shift"),
             (F.sum("bytes").over(through_split) - F.col("bytes")).alias("bytes_before"),
             ((unexplained > 0) & ~F.col("uri").rlike(_COMPRESSED)).alias("marked"),
@@ -125,7 +125,11 @@ def land_files(spark: SparkSession, pattern: str, destination: str) -> DataFrame
     executor, so its size is not limited by memory. Landing it again replaces it with the same bytes.
     """
     target = F.concat(F.lit(folders.qualified(spark, destination)), "varying_part")
-    copies = _listing(spark, pattern).select("source", target.alias("target"))
+    return _copy(_listing(spark, pattern), target)
+
+
+def _copy(listed: DataFrame, target: Column) -> DataFrame:
+    copies = listed.select("source", target.alias("target"))
     landed = copies.mapInArrow(file_tasks.copy_files, "source string, target string, byte_count bigint, sha256 string")
     return materialize(landed.selectExpr("target AS landed_path", "byte_count", "sha256"))
 
@@ -135,33 +139,70 @@ def _listing(spark: SparkSession, pattern: str) -> DataFrame:
 
     The executors expand the pattern one level at a time, so the list is never held in one place.
     """
-    names = folders.qualified(spark, pattern).split("/")
-    fixed = list(takewhile(lambda name: not _WILDCARDS.keys() & set(name), names[:-1]))
+    pattern = folders.qualified(spark, pattern)
+    names, fixed = pattern.split("/"), _fixed_names(pattern)
     root = "/".join(fixed)
     found = spark.range(1, numPartitions=1).select(F.lit(root).alias("source"))
     for depth in range(len(fixed), len(names)):
-        name_regex = r"(?!\.)" + "".join(_WILDCARDS.get(char) or re.escape(char) for char in names[depth])
+        name_regex = f"(?!{_SIDE_FILE})" + "".join(_WILDCARDS.get(char) or re.escape(char) for char in names[depth])
         expand = partial(file_tasks.list_matches, name_regex, depth == len(names) - 1)
         found = found.mapInArrow(expand, "source string, size bigint")
         found = found.repartition(spark.sparkContext.defaultParallelism, "source")
     return found.withColumn("varying_part", F.substr("source", F.lit(len(root) + 1)))
 
 
-def _matching(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
-    """Load the files that match ``pattern``.
+def _scan(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
+    """The ``value`` of each line of the files that match ``pattern``, with its ``uri``, ``file_size`` and ``split``.
 
     Hadoop expands wildcards one folder at a time on a single machine. So from the first folder
     that is a bare ``*``, the cluster lists the tree and the pattern then picks among the files.
     """
+
+    def lines_under(root: str, name: str) -> DataFrame:
+        lines = spark.read.load(root + "/", "text", recursiveFileLookup=True, pathGlobFilter=name, **options)
+        place = ["file_path AS uri", "file_size", "file_block_start AS split"]
+        return lines.selectExpr(*[f"_metadata.{part}" for part in place], "value")
+
     pattern = folders.qualified(spark, pattern)
-    *parents, name = re.sub(r"([\[\]{}\\])", r"\\\1", pattern).split("/")
-    root = "/".join(takewhile(lambda parent: parent != "*", parents))
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=name).load(root + "/")
+    *parents, name = _as_glob(pattern).split("/")
+    lines = lines_under("/".join(takewhile(lambda parent: parent != "*", parents)), name)
+    if copies := _copy_hidden_files(spark, pattern):
+        fixed_depth = len(_fixed_names(re.sub(_FILE_SYSTEM, "", pattern)))
+        visible = lines.where(~_file_path().rlike(rf"(?s)\A(?:[^/]*/){{{fixed_depth},}}[._]"))
+        original = F.replace(F.substring_index("uri", copies.rpartition("/")[2], -1), F.lit("/x"), F.lit("/"))
+        lines = visible.union(lines_under(_as_glob(copies), "*").withColumn("uri", original))
     regex = "".join(_WILDCARDS.get(char) or regex_literal(char) for char in re.sub(_FILE_SYSTEM, "", pattern))
-    return files.where(matches(_file_path(), regex))
+    return lines.where(matches(_file_path(), regex))
+
+
+def _copy_hidden_files(spark: SparkSession, pattern: str) -> str | None:
+    """Spark's readers skip names that start with ``_`` or ``.``, so such matches are read from copies.
+
+    Returns the new folder, if any, in which they have their whole paths with an ``x`` before each name.
+    """
+    if pattern.partition(":")[0] not in file_tasks.ARROW_SCHEMES:
+        folder, _, name = _as_glob(pattern).rpartition("/")
+        if name[0] in "._*?" and folders.any_match(spark, f"{folder}/[._]{name if name[0] == '*' else name[1:]}"):
+            raise ValueError(f"Rename the matches of {pattern} that start with _ or .: they cannot be read there")
+        return None
+    hidden, count = materialize_counted(_listing(spark, pattern).where("size > 0 AND varying_part RLIKE '/[._]'"))
+    if not count:
+        return None
+    copies = folders.qualified(spark, work_folder(spark, "unhidden"))
+    _copy(hidden, F.concat(F.lit(copies), F.regexp_replace(F.regexp_replace("source", _FILE_SYSTEM, ""), "/", "/x")))
+    return copies
+
+
+def _fixed_names(pattern: str) -> list[str]:
+    """The folders of ``pattern`` that come before its first wildcard."""
+    return list(takewhile(lambda name: not _WILDCARDS.keys() & set(name), pattern.split("/")[:-1]))
+
+
+def _as_glob(pattern: str) -> str:
+    return re.sub(r"([\[\]{}\\])", r"\\\1", pattern)
 
 
-def _file_path(uri: str = "_metadata.file_path") -> Column:
-    """A file's URI as a plain path. Unlike in a web form, a plus sign there is not a space."""
-    path = F.regexp_extract(uri, f"(?s){_FILE_SYSTEM}(.*)", 1)
-    return F.when(F.col(uri).contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+def _file_path() -> Column:
+    """A file's ``uri`` as a plain path. Unlike in a web form, a plus sign there is not a space."""
+    path = F.regexp_extract("uri", f"(?s){_FILE_SYSTEM}(.*)", 1)
+    return F.when(F.col("uri").contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)

@@ -76,3 +76,12 @@ def test_fixed_length_files_are_read_in_blocks_of_whole_records(spark, monkeypat
     cut = cut_records(blocks, "content", 7, [FixedField("number", 7, "INTEGER")])
     found = cut.selectExpr("byte_offset DIV 7 + record_no - 1", "number", "is_short")
     assert rows_of(found) == [(number, number, False) for number in range(100)] + [(100, None, True)]
+
+
+def test_names_that_spark_hides_are_landed_and_read_like_any_other(spark, tmp_path):
+    places = [(KEY, "a.csv"), (KEY, "_b c.csv"), (KEY, ".d.csv"), (KEY, "_e=1.csv"), ("_late", "x.csv")]
+    for key, name in [*places, (KEY, ".a.csv.12ab.draft")]:
+        write(tmp_path / "remote" / "1" / key / name, f"{name}\r\n".encode())
+    files.land_files(spark, f"{tmp_path}/remote/*/*/*", f"{tmp_path}/_dock")
+    lines = files.read_dock(spark, f"{tmp_path}/_dock/*/*/*")
+    assert rows_of(lines) == sorted((1, key, name, 1, name) for key, name in places)
