@@ -2,7 +2,8 @@
 
 A command's options are the parameters of its function. A table is given as the path of its
 Parquet data, a lake as its folder, a database as a JDBC address, a broker as ``kafka://HOSTS``
-or a folder, and any group of settings as a JSON object.
+or a folder, and any group of settings as a JSON object. The origin of stored queries is a
+database or a folder of tables.
 """
 
 from __future__ import annotations
@@ -20,11 +21,22 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeintake.jobs import all_jobs
-from lakeintake.plans import catalog_updates, dock_loads, exports, imports, merges, reports, table_loads
+from lakeintake.plans import (
+    catalog_updates,
+    configured_imports,
+    dock_loads,
+    evolution,
+    exports,
+    imports,
+    merges,
+    reports,
+    table_loads,
+)
 from lakeintake.runtime import build_session, removing_intermediates
 from lakeintake.sources import files
 from lakeintake.sources.database import Database
 from lakeintake.sources.lake import Lake
+from lakeintake.sources.table_folder import TableFolder
 from lakeintake.streaming import captures, upserts
 from lakeintake.streaming.brokers import Broker, FolderBroker, KafkaBroker
 
@@ -38,12 +50,15 @@ COMMANDS: dict[str, Callable] = {
     "import_buckets": imports.import_buckets,
     "import_query": imports.import_query,
     "import_increment": imports.import_increment,
+    "import_as_configured": configured_imports.import_as_configured,
     "extract_text": imports.extract_text,
     "onboard_schema": imports.onboard_schema,
     "land_files": files.land_files,
     "read_dock": files.read_dock,
     "number_lines": files.read_numbered_lines,
     "load_table": table_loads.load_by_partition,
+    "load_by_name": table_loads.load_by_name,
+    "read_all_versions": evolution.read_all_versions,
     "redeliver": dock_loads.redeliver,
     "merge_changes": merges.merge_changes,
     "export_good_records": exports.export_good_records,
@@ -116,6 +131,8 @@ def _convert(spark: SparkSession, kind: Any, text: Any) -> Any:
         return spark.read.parquet(text)
     if kind is Lake:
         return Lake.open(spark, text)
+    if kind is Database and not text.startswith("jdbc:"):
+        return TableFolder(text)
     if kind is Database:
         return Database(text, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE))
     if kind is Broker:

@@ -72,6 +72,11 @@ class TextFormat:
         """Whether ``line`` has more UTF-8 bytes than a record may."""
         return F.octet_length(line) > self.max_record_bytes
 
+    def flaw(self, line: Column) -> Column:
+        """``size``, ``encoding`` or ``pattern`` for a record that is bad whatever its fields; more cases may follow."""
+        flaw = F.when(self.is_oversized(line), "size").when(~F.is_valid_utf8(line), "encoding")
+        return flaw if self.record_pattern is None else flaw.when(~matches(line, self.record_pattern), "pattern")
+
     def is_well_formed(self, line: Column) -> Column:
         """Whether ``line`` is of legal size and a proper list of fields."""
         field = self._field_pattern

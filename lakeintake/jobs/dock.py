@@ -11,7 +11,7 @@ from lakeintake.plans import summaries
 from lakeintake.runtime import store, work_folder
 from lakeintake.schemas import LINE
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.tables import Catalog, read_table
+from lakeintake.sources.tables import Catalog, read_table, seed_table
 
 POSTING_FIELDS = (
     FixedField("account_code", 10),
@@ -76,7 +76,8 @@ def reconcile_trailers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the files whose header differs from their entity's fields, and list added and dropped columns."""
-    return drift.detect(_lines(spark, data_dir), read_table(spark, data_dir, "cat_fields"))
+    history = seed_table(spark, data_dir, "schema_history")
+    return drift.detect(_lines(spark, data_dir), read_table(spark, data_dir, "cat_fields"), history=history)
 
 
 def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:

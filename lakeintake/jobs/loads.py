@@ -14,6 +14,7 @@ from lakeintake.operators import catalog, ledger, records
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import dock_loads, evolution, exports, merges, table_loads
+from lakeintake.plans.switches import AS_CONFIGURED, LoadSwitches
 from lakeintake.runtime import in_parallel, materialize, work_folder
 from lakeintake.schemas import DELIVERY
 from lakeintake.sources import sql_catalog
@@ -38,7 +39,7 @@ RELOAD_KEYS = {
 def load_deliveries(
     spark: SparkSession,
     data_dir: str,
-    switches: dock_loads.LoadSwitches = dock_loads.LoadSwitches(),
+    switches: LoadSwitches = LoadSwitches(),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run the standard load on every landed delivery, and return the counts that the ledger holds."""
@@ -48,14 +49,15 @@ def load_deliveries(
 
 
 def load_as_configured(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the standard load with each entity's own switches, and count what it stored for every delivery."""
+    """Run the standard load with each entity's own switches and rules, and count what it stored for every delivery."""
     lake = Lake.open(spark, out_dir, data_dir)
-    dock_loads.load_deliveries(lake, read_table(spark, data_dir, "landed_lines"), dock_loads.AS_CONFIGURED)
-    report = lake.finished_deliveries(*DELIVERY, "good_count")
+    dock_loads.load_deliveries(lake, read_table(spark, data_dir, "landed_lines"), AS_CONFIGURED)
+    columns = [*DELIVERY, "load_status", "expected_count", "good_count", "chaff_count"]
+    report = ledger.current_orders(lake.ledger(), *columns).select(*columns)
     for kind in ("quarantine", "archive", "profiles"):
         counts = dock_loads.by_product(lake, kind).groupBy(*DELIVERY).agg(F.count("*").alias(f"{kind}_count"))
         report = report.join(counts, DELIVERY, "left")
-    return report.fillna(0)
+    return report.fillna(0, report.columns[len(columns) :])
 
 
 def load_all_tables_in_source(
@@ -82,6 +84,16 @@ def load_with_schema_evolution(spark: SparkSession, data_dir: str, out_dir: str
     return loaded.select(*DELIVERY, "schema_version", "table_name", "reloaded", "record_count")
 
 
+def read_across_schema_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load each entity's first delivery, then the others, and read its whole history under its newest columns."""
+    lake = Lake.open(spark, out_dir, data_dir)
+    lines = records.data_lines(read_table(spark, data_dir, "landed_lines"))
+    first = materialize(lines.groupBy("entity_nid").agg(F.min("delivery_key").alias("delivery_key")))
+    for selection in ("left_semi", "left_anti"):
+        evolution.load_evolving(lake, lookup(lines, first, DELIVERY, selection))
+    return evolution.read_all_versions(lake, first)
+
+
 def redeliver_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a monthly table from each entity's first delivery, then apply the others to it."""
     folder = out_dir or work_folder(spark, "monthly")
@@ -102,7 +114,8 @@ def load_by_partition(
     lake = Lake.open(spark, out_dir)
     rows = read_table(spark, data_dir, ENTITY)
     by_entity = {f"{ENTITY}_{column}": Partitioning(column, key_format) for key_format, column in columns.items()}
-    table_loads.load_partitioned_entities(lake, SOURCE, {entity: (rows, by) for entity, by in by_entity.items()})
+    producers = {entity: (lambda: rows, by) for entity, by in by_entity.items()}
+    table_loads.load_partitioned_entities(lake, SOURCE, producers)
 
     def stored_rows(entity: str) -> DataFrame:
         good = lake.table_rows(SOURCE, entity, rows.schema)

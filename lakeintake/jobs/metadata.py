@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeintake.operators import catalog, glossary, metadata_sync
 from lakeintake.plans import catalog_updates, reports
 from lakeintake.runtime import work_folder
-from lakeintake.sources.lake import Lake
+from lakeintake.sources.lake import Lake, new_run_id
 from lakeintake.sources.tables import Catalog, read_table
 
 
@@ -52,6 +52,15 @@ def glossary_export(
     return reports.write_glossary(Catalog.from_folder(spark, data_dir), category, destination)
 
 
+def refresh_glossary(
+    spark: SparkSession, data_dir: str, category: str = "lake_terms", out_dir: str | None = None
+) -> DataFrame:
+    """Commit a batch of field edits, publish the glossary again, and list the terms to add and to withdraw."""
+    lake = Lake.open(spark, out_dir, data_dir)
+    edits = read_table(spark, data_dir, "metadata_edits")
+    return reports.refresh_glossary(lake, edits, category, lake.path("glossary", new_run_id()))
+
+
 def glossary_term_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the glossary terms that several fields would publish with different definitions."""
     return glossary.term_collisions(Catalog.from_folder(spark, data_dir))

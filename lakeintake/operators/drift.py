@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import records
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import running_totals, with_previous
+from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, FILE
 
 
@@ -28,8 +30,36 @@ def against_layout(
     )
 
 
-def detect(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """Per file: ``drift`` as ``none``, ``reordered``, ``changed`` or ``unreadable``, and the columns that differ."""
+def under_versions(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows of landed deliveries, with the ``entity_nid`` of the version that ``history`` has in effect at their key."""
+    changes = history.where("reloaded")
+    if changes.isEmpty():
+        return rows
+    asked = rows.select(*DELIVERY).distinct().join(changes, "entity_nid", "left_semi").withColumn("asks", F.lit(True))
+    known = history.join(changes, "entity_nid", "left_semi").selectExpr(*DELIVERY, "version_nid", "false AS asks")
+    both, order = known.unionByName(asked, allowMissingColumns=True), ["delivery_key", "asks"]
+    answered = with_previous(both, ["entity_nid"], order, F.col("version_nid"), "in_effect", block=delivery_day())
+    versions = answered.where("asks AND in_effect != entity_nid").select(*DELIVERY, "in_effect")
+    placed = lookup(rows, materialize(versions), DELIVERY, "left")
+    return placed.withColumn("entity_nid", F.coalesce("in_effect", "entity_nid")).select(*rows.columns)
+
+
+def as_landed(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The reverse of ``under_versions``: ``rows`` with the ``entity_nid`` that their files land under."""
+    firsts = history.where("version_nid != entity_nid").selectExpr("version_nid AS entity_nid", "entity_nid AS first")
+    placed = lookup(rows, firsts.distinct(), ["entity_nid"], "left")
+    return placed.withColumn("entity_nid", F.coalesce("first", "entity_nid")).select(*rows.columns)
+
+
+def detect(
+    lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOTED_CSV, history: DataFrame | None = None
+) -> DataFrame:
+    """Per file: ``drift`` as ``none``, ``reordered``, ``changed`` or ``unreadable``, and the columns that differ.
+
+    With a lake's schema ``history``, a file is compared with the version of its entity that is in effect for it.
+    """
+    if history is not None:
+        return as_landed(detect(under_versions(lines, history), fields, text_format), history)
     files = records.data_lines(lines, text_format).select(*FILE).distinct()
     observed = headers(lines, text_format).selectExpr(
         *FILE, "transform(header_names, n -> coalesce(n, '')) AS observed"

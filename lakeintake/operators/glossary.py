@@ -54,3 +54,11 @@ def term_collisions(catalog: Catalog) -> DataFrame:
     return disputed.join(spread, "term_name").select(
         "term_name", "field_count", "entity_count", "spelling_count", "definition_count", "top_definition"
     )
+
+
+def term_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each name and description in either of two exports, how many documents have it, and its ``term_state``."""
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    counts = [F.expr("count_if(NOT is_new) AS documents_before"), F.expr("count_if(is_new) AS documents_after")]
+    state = "CASE WHEN documents_before = 0 THEN 'added' WHEN documents_after = 0 THEN 'withdrawn' ELSE 'kept' END"
+    return both.groupBy("name", "short_description").agg(*counts).withColumn("term_state", F.expr(state))

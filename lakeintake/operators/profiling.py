@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.functions.datatypes import NUMBER, NUMERIC_TYPES, as_number
+from lakeintake.functions.datatypes import NUMBER, NUMERIC_TYPES, as_number, catalog_type
+from lakeintake.functions.digests import column
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, LINE
@@ -16,18 +19,17 @@ QUANTILE_ACCURACY = 1000
 # A distinct-value sketch has 2^14 registers: at most about 8 KB, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
-PROFILE_SCHEMA = f"""
-    field_nid bigint, delivery_key string, entity_nid bigint, record_count bigint, null_count bigint,
-    distinct_count bigint, min_text string, max_text string, min_length int, max_length int,
-    min_number {NUMBER}, max_number {NUMBER}"""
+MEASURES_SCHEMA = f"""
+    record_count bigint, null_count bigint, distinct_count bigint, min_text string, max_text string,
+    min_length int, max_length int, min_number {NUMBER}, max_number {NUMBER}"""
+PROFILE_SCHEMA = f"field_nid bigint, delivery_key string, entity_nid bigint, {MEASURES_SCHEMA}"
 
 
-def field_profiles(values: DataFrame) -> DataFrame:
+def field_profiles(values: DataFrame, place: Sequence[str] = ("field_nid", "delivery_key", "entity_nid")) -> DataFrame:
     """Per field and delivery: nulls, the exact number of distinct values, extremes and lengths.
 
     Equal values are counted first, which spreads a large field over the cluster by value.
     """
-    place = ["field_nid", "delivery_key", "entity_nid"]
     return (
         values.groupBy(*place, "data_type", "field_value")
         .count()
@@ -47,6 +49,19 @@ def field_profiles(values: DataFrame) -> DataFrame:
     )
 
 
+def column_profiles(rows: DataFrame, per: str) -> DataFrame:
+    """``field_profiles`` of the other columns of a typed table, by ``field_name``, for each value of ``per``."""
+    cells = [
+        F.struct(
+            F.lit(field.name).alias("field_name"),
+            F.lit(catalog_type(field.dataType)).alias("data_type"),
+            column(field.name).cast("string").alias("field_value"),
+        )
+        for field in rows.drop(per).schema
+    ]
+    return field_profiles(rows.select(per, F.inline(F.array(*cells))), ["field_name", per])
+
+
 def top_values(values: DataFrame, limit: int) -> DataFrame:
     """Each field's ``limit`` most frequent values, and their share of its non-null values."""
     counts = values.groupBy("field_nid", "field_value").agg(F.count("field_value").alias("count"))

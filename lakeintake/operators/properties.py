@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,19 +13,37 @@ from lakeintake.functions.text import capture
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
 from lakeintake.runtime import measured
+from lakeintake.sources.database import SPLIT_MARKER
 from lakeintake.sources.tables import Catalog
 
 SOURCE_QUERY = "src.file.glob"
 ORIGINAL_NAME = "original.name"
 DOCK_LOCATION = "dock.location"
 CONNECTION_NAME = "conn.name"
-SPLIT_MARKER = "$CONDITIONS"
+IMPORT_QUERY = "sqoop.query"
+CHECK_COLUMN = "sqoop.check-column"
+LAST_VALUE = "sqoop.last-value"
 
 # A work order keeps copies of its entity's and its source's settings under these prefixes.
 ENTITY_PREFIX = "entityProp."
 SOURCE_PREFIX = "sourceProp."
 
+SETTINGS_SCHEMA = "entity_nid bigint, prop_name string, prop_value string"
 _SETTING = ["entity_nid", "prop_name"]
+# The property that stores each import option.
+_IMPORT_VALUES = {
+    "layout": "record.layout",
+    "mappers": "conn.sqoop.mappers.count",
+    "incremental_mode": "sqoop.incremental",
+    "last_value": LAST_VALUE,
+    "field_terminator": "sqoop.fields-terminated-by",
+}
+_TYPE_OVERRIDES = "sqoop.map-column-java"
+_IMPORT_SWITCHES = {
+    "append": "sqoop.append",
+    "as_parquet": "sqoop.as-parquetfile",
+    "drop_delimiters": "sqoop.hive-drop-import-delims",
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +53,7 @@ class ImportOptions:
     layout: str | None = None
     mappers: int | None = None
     incremental_mode: str | None = None
-    last_value: int | None = None
+    last_value: int | str | None = None
     field_terminator: str | None = None
     type_overrides: Mapping[str, str] = field(default_factory=dict)
     append: bool = False
@@ -43,19 +62,20 @@ class ImportOptions:
 
     def as_properties(self) -> dict[str, str]:
         """The options under their property names; a switch that is on is stored as empty text."""
-        values = {
-            "record.layout": self.layout,
-            "conn.sqoop.mappers.count": self.mappers,
-            "sqoop.incremental": self.incremental_mode,
-            "sqoop.last-value": self.last_value,
-            "sqoop.fields-terminated-by": self.field_terminator,
-            "sqoop.map-column-java": ",".join(f"{name}={kind}" for name, kind in self.type_overrides.items()) or None,
-            "sqoop.append": "" if self.append else None,
-            "sqoop.as-parquetfile": "" if self.as_parquet else None,
-            "sqoop.hive-drop-import-delims": "" if self.drop_delimiters else None,
-        }
+        values = {name: getattr(self, option) for option, name in _IMPORT_VALUES.items()}
+        values[_TYPE_OVERRIDES] = ",".join(f"{name}={kind}" for name, kind in self.type_overrides.items()) or None
+        values |= {name: "" for option, name in _IMPORT_SWITCHES.items() if getattr(self, option)}
         return {name: str(value) for name, value in values.items() if value is not None}
 
+    @classmethod
+    def from_properties(cls, settings: Mapping[str, str]) -> ImportOptions:
+        """The options that an entity's non-null ``settings`` hold. The mark stays text."""
+        values = {option: settings.get(name) or None for option, name in _IMPORT_VALUES.items()}
+        values["mappers"] = values["mappers"] and int(values["mappers"])
+        switches = {option: settings.get(name, "false") != "false" for option, name in _IMPORT_SWITCHES.items()}
+        overrides = re.findall(r"([^,=\s]+)\s*=\s*([\w.]+(?:\([^)]*\))?)", settings.get(_TYPE_OVERRIDES, ""))
+        return cls(type_overrides=dict(overrides), **values, **switches)
+
 
 def of_scope(properties: DataFrame, scope: str) -> DataFrame:
     """The ``(<scope>_nid, prop_name, prop_value)`` rows of the scope ``entity`` or ``source``."""
@@ -103,13 +123,15 @@ def effective(properties: DataFrame, orders: DataFrame) -> DataFrame:
     return latest(own, ["order_id", "prop_name"], ["pos"]).drop("pos").unionByName(inherited)
 
 
-def switch(catalog: Catalog, entities: DataFrame, name: str) -> DataFrame:
-    """Whether the switch ``name`` ``is_on`` for each ``entity_nid``: unless it, or else its source, says ``false``."""
-    owned = entities.join(catalog.entities.selectExpr("nid AS entity_nid", "source_nid"), "entity_nid", "left")
+def with_switches(rows: DataFrame, properties: DataFrame, **names: str) -> DataFrame:
+    """Add a column for each switch in ``names``: on unless the row's entity, or else its source, says ``false``."""
+    inherited = {f"inherited_{alias}": name for alias, name in names.items()}
+    is_on = {alias: F.expr(f"coalesce({alias}, inherited_{alias}) IS DISTINCT FROM 'false'") for alias in names}
     return (
-        lookup(owned, as_columns(catalog.properties, "source", inherited=name), ["source_nid"], "left")
-        .join(as_columns(catalog.properties, "entity", own=name), "entity_nid", "left")
-        .selectExpr("entity_nid", "coalesce(own, inherited) IS DISTINCT FROM 'false' AS is_on")
+        lookup(rows, as_columns(properties, "source", **inherited), ["source_nid"], "left")
+        .join(as_columns(properties, "entity", **names), "entity_nid", "left")
+        .withColumns(is_on)
+        .drop(*inherited)
     )
 
 
@@ -134,9 +156,9 @@ def import_settings(catalog: Catalog, entities: DataFrame, options: ImportOption
     )
     queries = as_columns(catalog.properties, "entity", query=SOURCE_QUERY)
     values = {name: F.lit(value) for name, value in options.as_properties().items()}
-    values["sqoop.query"] = F.concat("query", F.lit(f" WHERE {SPLIT_MARKER}"))
+    values[IMPORT_QUERY] = F.concat("query", F.lit(f" WHERE {SPLIT_MARKER}"))
     if options.incremental_mode:
-        values["sqoop.check-column"] = F.col("first_field")
+        values[CHECK_COLUMN] = F.col("first_field")
     return _settings(entities.join(queries, "entity_nid", "left").join(first_fields, "entity_nid", "left"), values)
 
 

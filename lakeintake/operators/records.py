@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import fits
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.functions.text import checked_regex, empty_as_null, matches, matches_rule, whole_number
+from lakeintake.functions.text import checked_regex, empty_as_null, matches_rule, whole_number
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.properties import as_columns
-from lakeintake.runtime import estimated_bytes, measured
-from lakeintake.schemas import DELIVERY, FILE, LINE
+from lakeintake.runtime import measured
+from lakeintake.schemas import DELIVERY, LINE
 
 RECORD_CLASSES = ("good", "bad", "ugly", "chaff")
 CLASS_COUNTS = [f"{name}_count" for name in RECORD_CLASSES]
 # Layouts up to this width are also compiled into one pattern; wider ones are only checked value by value.
 MAX_PATTERN_FIELDS = 250
-# A compressed dock of this size is read by very few tasks, yet takes them seconds to parse.
-FEW_SPLITS_BYTES = range(1024 * 1024, 16 * 1024 * 1024)
 
 
 def data_lines(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
@@ -49,7 +47,7 @@ def record_counts(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> Dat
 def parse(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
     """Every record with its ``field_values``, which are null if it is not well formed."""
     values = text_format.values(F.col("line_text"))
-    return record_lines(_on_all_cores(lines), text_format).withColumn("field_values", values)
+    return record_lines(lines, text_format).withColumn("field_values", values)
 
 
 def width(values: str) -> Column:
@@ -109,10 +107,6 @@ def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOT
     patterns = shapes.where(F.col("field_count") <= MAX_PATTERN_FIELDS).select(
         "entity_nid", text_format.good_record_pattern(F.col("field_types")).alias("good_pattern")
     )
-    first_look = text_format.framing(F.col("line_no"), line).when(text_format.is_oversized(line), "size")
-    first_look = first_look.when(~F.is_valid_utf8(line), "encoding")
-    if text_format.record_pattern is not None:
-        first_look = first_look.when(~matches(line, text_format.record_pattern), "pattern")
     unfit = F.filter("field_names", lambda _, place: ~fits(F.get("field_values", place), F.get("field_types", place)))
     closer_look = F.expr(
         """CASE WHEN field_values IS NULL THEN 'quoting'
@@ -120,9 +114,12 @@ def classify(lines: DataFrame, fields: DataFrame, text_format: TextFormat = QUOT
                 WHEN size(unfit_fields) > 0 THEN 'type'
                 ELSE 'good' END"""
     )
-    finding = first_look.when(F.regexp_instr(line, F.col("good_pattern")) > 0, "good")
+    first_look = text_format.flaw(line).when(F.regexp_instr(line, F.col("good_pattern")) > 0, "good")
+    finding = text_format.framing(F.col("line_no"), line).otherwise(first_look)
+    # A pattern is compiled whenever it differs from that of the line before, so each entity's lines go together.
     screened = (
-        lookup(data_lines(_on_all_cores(lines), text_format), patterns, ["entity_nid"], "left")
+        lookup(data_lines(lines, text_format), patterns, ["entity_nid"], "left")
+        .sortWithinPartitions("entity_nid")
         .select(*lines.columns, finding.alias("finding"))
         .withColumn("field_values", F.when(F.isnull("finding"), text_format.values(line)))
     )
@@ -170,7 +167,7 @@ def field_values(lines: DataFrame, fields: DataFrame, text_format: TextFormat =
     A record is complete if it is well formed and has one value for each of its entity's fields.
     """
     line = F.col("line_text")
-    well_formed = record_lines(_on_all_cores(lines), text_format).where(text_format.is_well_formed(line))
+    well_formed = record_lines(lines, text_format).where(text_format.is_well_formed(line))
     cut = well_formed.select(*DELIVERY, text_format.cut(line).alias("raw_fields"))
     cells = with_layout(cut, "raw_fields", layouts(fields, lines, text_format.max_fields)).select(
         *DELIVERY, "field_nids", "field_types", F.posexplode_outer("raw_fields").alias("place", "raw_field")
@@ -184,67 +181,83 @@ def field_values(lines: DataFrame, fields: DataFrame, text_format: TextFormat =
     )
 
 
+def cells(parsed: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The rows of ``field_values`` for records that have been cut already, given their entities' ``layouts``."""
+    complete = with_layout(parsed.select(*DELIVERY, "field_values"), "field_values", shapes)
+    placed = complete.select("*", F.posexplode_outer("field_values").alias("place", "field_value"))
+    return placed.selectExpr(*DELIVERY, "field_nids[place] field_nid", "field_types[place] data_type", "field_value")
+
+
 def text_rule(pattern: str, is_regex: str) -> tuple[Column, Column]:
     """The ``literal`` and the ``regex`` that ``matches_rule`` needs, from a pattern and its switch."""
     as_regex = F.col(is_regex).eqNullSafe("true")
     return F.when(~as_regex, F.col(pattern)), checked_regex(F.when(as_regex, F.col(pattern)))
 
 
-def clean(lines: DataFrame, properties: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """Well-formed records trimmed and cleared of null markers by their entity's own rules.
-
-    ``marker_count`` tells how many of a record's values the entity's null pattern removed.
-    """
+def value_rules(properties: DataFrame) -> DataFrame:
+    """Each entity's rules for cleaning and checking values, in the columns that the functions below refer to."""
     literal, regex = text_rule("pattern", "is_regex")
-    rules = as_columns(
+    stored = as_columns(
         properties,
         "entity",
         trim_left="default.field.trim.left",
         trim_right="default.field.trim.right",
         pattern="default.field.nullif.pattern",
         is_regex="default.field.nullif.pattern.is.regex",
-    ).withColumns({"literal": literal, "regex": regex})
+        longest="default.field.max.legal.char.length",
+        shortest="default.field.min.legal.char.length",
+        allow_non_ascii="default.field.allow.non.ascii.chars",
+        allow_control="default.field.allow.control.chars",
+    )
+    limits = {limit: F.nullifzero(whole_number(F.col(limit), 9)) for limit in ("longest", "shortest")}
+    return stored.withColumns({"literal": literal, "regex": regex, **limits}).drop("pattern", "is_regex")
+
+
+def trimmed(field: Column) -> Column:
+    """An unquoted field without spaces on the sides that its entity's ``value_rules`` have trimmed."""
+    left = F.when(F.col("trim_left") == "false", field).otherwise(F.ltrim(field))
+    return F.when(F.col("trim_right") == "false", left).otherwise(F.rtrim(left))
+
 
-    def trimmed(value: Column) -> Column:
-        left = F.when(F.col("trim_left") == "false", value).otherwise(F.ltrim(value))
-        return F.when(F.col("trim_right") == "false", left).otherwise(F.rtrim(left))
+def unless_marker(value: Column) -> Column:
+    """``value``, or null if it is empty or the null marker of its entity's ``value_rules``."""
+    return F.when((value != "") & ~matches_rule(value, F.col("literal"), F.col("regex")), value)
 
-    def is_marker(value: Column) -> Column:
-        return (value != "") & matches_rule(value, F.col("literal"), F.col("regex"))
 
-    def kept(value: Column) -> Column:
-        return F.when((value != "") & ~F.array_contains("markers", value), value)
+def broken_rules(value: Column, data_type: Column) -> dict[str, Column]:
+    """Whether ``value`` breaks its type and each of its entity's ``value_rules``. A length limit of 0 is no limit."""
+    return {
+        "type": ~fits(value, data_type),
+        "too_long": F.length(value) > F.col("longest"),
+        "too_short": F.length(value) < F.col("shortest"),
+        "non_ascii": (F.col("allow_non_ascii") == "false") & (F.octet_length(value) > F.length(value)),
+        "control": (F.col("allow_control") == "false") & value.rlike(r"[\x00-\x1F\x7F]"),
+    }
 
+
+def clean(lines: DataFrame, properties: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
+    """Well-formed records trimmed and cleared of null markers by their entity's own rules.
+
+    ``marker_count`` tells how many of a record's values the entity's null pattern removed.
+    """
     line = F.col("line_text")
-    well_formed = record_lines(_on_all_cores(lines), text_format).where(text_format.is_well_formed(line))
+    well_formed = record_lines(lines, text_format).where(text_format.is_well_formed(line))
+    rules = value_rules(properties).select("entity_nid", "trim_left", "trim_right", "literal", "regex")
+    markers = "size(array_remove(trimmed, '')) - size(array_compact(field_values)) AS marker_count"
     return (
         lookup(well_formed, of_entities(rules, lines), ["entity_nid"], "left")
         .select(*LINE, "literal", "regex", F.transform(text_format.fields(line), trimmed).alias("trimmed"))
-        .withColumn("markers", F.filter("trimmed", is_marker))
-        .select(*LINE, F.transform("trimmed", kept).alias("field_values"), F.size("markers").alias("marker_count"))
+        .withColumn("field_values", F.transform("trimmed", unless_marker))
+        .selectExpr(*LINE, "field_values", markers)
     )
 
 
 def rule_violations(
     lines: DataFrame, fields: DataFrame, properties: DataFrame, text_format: TextFormat = QUOTED_CSV
 ) -> DataFrame:
-    """Per field, delivery and rule, how many values of complete records break it. A length limit of 0 is no limit."""
-    rules = as_columns(
-        properties,
-        "entity",
-        longest="default.field.max.legal.char.length",
-        shortest="default.field.min.legal.char.length",
-        allow_non_ascii="default.field.allow.non.ascii.chars",
-        allow_control="default.field.allow.control.chars",
-    ).withColumns({limit: F.nullifzero(whole_number(F.col(limit), 9)) for limit in ("longest", "shortest")})
-    value = F.col("field_value")
-    broken = {
-        "type": ~fits(value, F.col("data_type")),
-        "too_long": F.length(value) > F.col("longest"),
-        "too_short": F.length(value) < F.col("shortest"),
-        "non_ascii": (F.col("allow_non_ascii") == "false") & (F.octet_length(value) > F.length(value)),
-        "control": (F.col("allow_control") == "false") & value.rlike(r"[\x00-\x1F\x7F]"),
-    }
+    """Per field, delivery and rule, how many values of complete records break it."""
+    rules = value_rules(properties).select("entity_nid", "longest", "shortest", "allow_non_ascii", "allow_control")
+    broken = broken_rules(F.col("field_value"), F.col("data_type"))
     place = ["field_nid", "delivery_key", "entity_nid"]
     return (
         lookup(field_values(lines, fields, text_format), of_entities(rules, lines), ["entity_nid"], "left")
@@ -254,10 +267,3 @@ def rule_violations(
         .where("violation_count > 0")
         .select("field_nid", "delivery_key", "rule_name", "entity_nid", "violation_count")
     )
-
-
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """``lines``, dealt out in runs if the scan alone would leave most cores idle."""
-    if estimated_bytes(lines) not in FEW_SPLITS_BYTES:
-        return lines
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *FILE, F.shiftright("line_no", 10))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lakeintake.runtime import measured
 from lakeintake.schemas import LINE
+from lakeintake.sources.folders import unescaped
 
 LOG_FILES = "log/log_*.gz"
 
 _ENTITY = ["source_name", "entity_name"]
-_DELIVERY = [*_ENTITY, "delivery_key"]
+DELIVERY_NAMES = [*_ENTITY, "delivery_key"]
 _LOG_PATH = r"(?:/[^/]++){3}/log/log_[^/]*\.gz\z"
 
 
@@ -29,7 +30,8 @@ def collected_logs(lines: DataFrame) -> DataFrame:
 
 def delivery() -> list[Column]:
     """The source, entity and delivery key that the end of a reject log's ``file_path`` names."""
-    return [F.split_part("file_path", F.lit("/"), F.lit(place)).alias(name) for place, name in enumerate(_DELIVERY, -5)]
+    places = enumerate(DELIVERY_NAMES, -5)
+    return [F.split_part("file_path", F.lit("/"), F.lit(place)).alias(name) for place, name in places]
 
 
 def reason() -> Column:
@@ -41,7 +43,8 @@ def reason() -> Column:
 def distinct_reasons(logs: DataFrame) -> DataFrame:
     """Each delivery's distinct reasons, sorted."""
     per_file = logs.select("file_path", reason()).distinct()
-    return per_file.select(*delivery(), "reason").distinct().orderBy(*_DELIVERY, "reason")
+    named = per_file.select(*delivery(), "reason").withColumns({name: unescaped(name) for name in DELIVERY_NAMES})
+    return named.distinct().orderBy(*DELIVERY_NAMES, "reason")
 
 
 def ranked_reasons(logs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Changes to the catalog. Each writes whole new tables and takes effect in a single commit."""
+"""Changes to the catalog. Each writes new tables, or new parts of them, and takes effect in a single commit."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from lakeintake.functions.datatypes import catalog_type
 from lakeintake.operators import discovery, metadata_sync, properties, roles
-from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, new_sources, source_renames, with_names
-from lakeintake.runtime import materialize
+from lakeintake.operators.catalog import COLUMN_LIST, new_entities, new_sources, source_renames, with_names
+from lakeintake.runtime import LoopState, materialize
 from lakeintake.sources.formats import stored_format
 from lakeintake.sources.lake import Lake
 from lakeintake.sources.tables import Catalog, small_table
@@ -150,16 +150,29 @@ def sync_metadata(lake: Lake, edits: DataFrame, level: metadata_sync.Level) -> D
 def replay_field_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     """Apply field edits as if one at a time, add every change to the audit trail, and return those changes.
 
-    Edits up to the newest one in the trail have been applied before and are skipped.
+    Edits that have been applied before are skipped. If a new one comes late, the trail from there on is
+    undone and replayed with it in its place, and the changes returned replace that part of the trail.
     """
     catalog = lake.catalog()
     level = metadata_sync.FIELD
-    applied = catalog.table("field_audit").agg(F.max("edit_seq")).first()[0]
-    fresh = edits if applied is None else edits.where(F.col("edit_seq") > applied)
-    trail = materialize(metadata_sync.replay(catalog, fresh, level))
-    lake.commit(
-        cat_fields=metadata_sync.apply_changes(catalog.fields, trail, level), **extended(catalog, field_audit=trail)
-    )
+    applied, audit = catalog.table("applied_edits"), catalog.table("field_audit")
+    offered = edits.where(F.col("object_level") == level.name).select(*applied.columns)
+    fresh, earliest = LoopState().advance(offered.join(applied, "edit_seq", "left_anti"), F.min("edit_seq"))
+    if earliest is None:
+        return audit.limit(0)
+    is_later = F.col("edit_seq") > earliest
+    fields, is_late = catalog.fields, not applied.where(is_later).isEmpty()
+    if is_late:
+        backwards = {"new_value": F.col("old_value"), "edit_seq": F.bitwise_not("edit_seq")}
+        fields = materialize(metadata_sync.apply_changes(fields, audit.where(is_later).withColumns(backwards), level))
+    as_it_was = Catalog(lambda name: fields if name == level.table else catalog.table(name))
+    trail = materialize(metadata_sync.replay(as_it_was, fresh.union(applied.where(is_later)), level))
+    additions, tables = {"applied_edits": fresh}, {"cat_fields": metadata_sync.apply_changes(fields, trail, level)}
+    if is_late:
+        tables["field_audit"] = audit.where(~is_later).unionByName(trail)
+    else:
+        additions["field_audit"] = trail
+    lake.commit(additions, **tables)
     return trail
 
 
@@ -175,7 +188,5 @@ def _commit_entities(lake: Lake, catalog: Catalog, tables: DataFrame, **other_ad
     settings = entities.selectExpr(
         "nid AS owner_nid", "'entity' AS prop_scope", "explode(settings) AS (prop_name, prop_value)"
     )
-    lake.commit(
-        **extended(catalog, cat_entities=entities, cat_fields=fields, cat_properties=settings, **other_additions)
-    )
+    lake.commit({"cat_entities": entities, "cat_fields": fields, "cat_properties": settings, **other_additions})
     return entities

@@ -6,8 +6,6 @@ entity's rules and its outcome are rows that are joined to its lines.
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +13,20 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import typed
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
+from lakeintake.functions.digests import content_digest, line_digest
+from lakeintake.functions.text import regex_literal
 from lakeintake.functions.times import delivery_key_at
-from lakeintake.operators import drift, ledger, profiling, properties, records, rejects
+from lakeintake.operators import drift, entity_rules, ledger, manifests, profiling, properties, records
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
-from lakeintake.runtime import in_parallel, materialize, store
+from lakeintake.plans import reject_logs
+from lakeintake.plans.switches import STEPS, LoadSwitches
+from lakeintake.runtime import in_parallel, materialize, materialize_counted, store
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, now_millis
-from lakeintake.sources.sql_catalog import register_table
+from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, new_run_id, now_millis
+from lakeintake.sources.sql_catalog import add_partitions
 from lakeintake.sources.tables import Catalog
 
 MONTH = ["entity_nid", "load_month"]
@@ -34,82 +36,137 @@ _JUDGED_SCHEMA = SCHEMAS["landed_lines"] + ", record_class string, reason string
 _BY_PRODUCTS = {"archive": _JUDGED_SCHEMA, "quarantine": _JUDGED_SCHEMA, "profiles": profiling.PROFILE_SCHEMA}
 
 
-@dataclass(frozen=True)
-class LoadSwitches:
-    """The optional steps of the standard load. Distribution registers the records as the SQL table ``table``.
-
-    A switch that is None is left to the properties of each entity and its source.
-    """
-
-    validation: bool | None = True
-    profiling: bool | None = True
-    archiving: bool | None = True
-    distribution: bool = True
-    table: str = "lake_records"
-
-    def where(self, step: str, is_on: bool, lines: DataFrame, catalog: Catalog) -> DataFrame:
-        """The lines of the entities for which the switch ``step`` is on, or else off."""
-        switch = getattr(self, step)
-        if switch is not None:
-            return lines.where(F.lit(switch == is_on))
-        entities = properties.switch(catalog, lines.select("entity_nid").distinct(), f"enable.{step}")
-        return lookup(lines, entities.where(F.col("is_on") == is_on), ["entity_nid"], "left_semi")
-
-
-AS_CONFIGURED = LoadSwitches(validation=None, profiling=None, archiving=None, distribution=False)
-
-
 def load_deliveries(
     lake: Lake, lines: DataFrame, switches: LoadSwitches = LoadSwitches(), text_format: TextFormat = QUOTED_CSV
-) -> None:
+) -> str:
     """The standard load: validate, store good records, quarantine the rest, archive, profile and record.
 
-    A delivery that the ledger shows as finished with all its present lines is skipped. Only good
-    records are shuffled. The by-products are written where they are computed, under the id of this
-    run, and count once the work orders that name the run are recorded; see ``by_product``.
+    A delivery that was last loaded with the same lines, layout and rules is skipped. Any other wholly
+    replaces what the lake had of it. The by-products are written where they are computed, under the id
+    of this run, which is returned. They count once the run's orders are finished; see ``by_product``.
     """
-    spark = lake.spark
-    catalog = lake.catalog()
-    started = now_millis()
-    run_id = f"r{uuid.uuid4().hex}"
-
-    def place(kind: str) -> str:
-        return f"{lake.path(kind)}/run_id={run_id}"
-
-    lines = _not_yet_loaded(lake, records.data_lines(lines, text_format))
-    if lines.isEmpty():
-        return
-    validated = records.classify(switches.where("validation", True, lines, catalog), catalog.fields, text_format)
-    judged = validated.unionByName(records.accept_all(switches.where("validation", False, lines, catalog), text_format))
-    # Lines are judged once and stored for the steps below. If all are to be archived, that copy is the archive.
-    judged = store(judged, place("archive")) if switches.archiving else materialize(judged)
-
-    def store_good_records() -> None:
-        store_records(lake, judged.where("record_class = 'good'"), text_format)
-        if switches.distribution:
-            register_table(spark, switches.table, lake.path("records"), RECORDS_SCHEMA, partitioned_by=DELIVERY)
-
-    def store_rejects() -> None:
-        rejected = store(judged.where(records.is_rejected()), place("quarantine"))
-        rejected.select(rejects.log_line()).write.text(place("reject_log"), compression="gzip")
-
-    def store_profiles() -> None:
-        values = records.field_values(switches.where("profiling", True, judged, catalog), catalog.fields, text_format)
-        profiling.field_profiles(values).write.parquet(place("profiles"))
-
-    def archive_some_entities() -> None:
-        switches.where("archiving", True, judged, catalog).write.parquet(place("archive"))
-
-    steps = {
-        store_good_records: True,
-        store_rejects: switches.validation is not False,
-        store_profiles: switches.profiling is not False,
-        archive_some_entities: switches.archiving is None,
-    }
-    in_parallel(spark, *[step for step, wanted in steps.items() if wanted])
-    counts = judged.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"), *records.class_counts())
-    orders = counts.join(catalog.named_entities("left"), "entity_nid", "left")
-    lake.record(orders.withColumns({"load_status": F.lit(ledger.FINISHED), "run_id": F.lit(run_id)}), started)
+    run = _Run(lake, switches, text_format)
+    run.load(lines)
+    return run.id
+
+
+class _Run:
+    """One run of the standard load. Orders and by-products name an entity's version; records lie where they landed."""
+
+    def __init__(self, lake: Lake, switches: LoadSwitches, text_format: TextFormat) -> None:
+        self.id = new_run_id()
+        self._lake, self._switches, self._format = lake, switches, text_format
+        self._catalog = lake.catalog()
+        self._history = self._catalog.table("schema_history")
+
+    def load(self, landed: DataFrame) -> None:
+        started = now_millis()
+        is_read = F.col("file_name").endswith(self._format.file_suffix)
+        if self._switches.entity_rules:
+            is_read |= F.col("file_name").endswith(manifests.MANIFEST_SUFFIX)
+        lines = drift.under_versions(landed.where(is_read), self._history)
+        pending, count = materialize_counted(self._lake.changed(self._deliveries(lines)))
+        if not count:
+            return
+        lines = lookup(lines, pending, DELIVERY, "left_semi")
+        with self._lake.attempting(pending, started):
+            judge = self._judge_by_entity_rules if self._switches.entity_rules else self._judge
+            judged, orders = judge(lines, pending)
+            orders = self._store(materialize(judged), orders)
+        self._lake.record(orders.withColumn("run_id", F.lit(self.id)), started)
+
+    def _deliveries(self, lines: DataFrame) -> DataFrame:
+        """Each delivery with its names, size and switches, and a digest of all that decides how it is loaded."""
+        catalog = self._catalog
+        rules = catalog.fields.selectExpr("entity_nid", "xxhash64(nid, sname, data_type, field_position) AS rule")
+        if self._switches.entity_rules:
+            is_rule = F.col("prop_name").rlike(f"^(?:{'|'.join(map(regex_literal, entity_rules.RULE_PREFIXES))})")
+            settings = properties.of_scope(catalog.properties, "entity").where(is_rule)
+            rules = rules.union(settings.select("entity_nid", F.xxhash64("prop_name", "prop_value")))
+        size = F.sum(F.octet_length("line_text") + len(self._format.terminator.encode()))
+        deliveries = (
+            lines.groupBy(*DELIVERY)
+            .agg(size.alias("order_size"), line_digest().alias("lines"))
+            .join(rules.groupBy("entity_nid").agg(content_digest(F.col("rule")).alias("rules")), "entity_nid", "left")
+            .join(catalog.named_entities("left"), "entity_nid", "left")
+        )
+        options = F.lit(repr((self._format, self._switches.table, self._switches.entity_rules)))
+        digest = F.md5(F.concat_ws("/", "lines", "rules", *STEPS, options))
+        return self._switches.resolved(deliveries, catalog).withColumn("content_digest", digest)
+
+    def _judge(self, lines: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The classified lines with their ``field_values``, and the orders with their ``load_status``."""
+        checked = records.classify(self._where("validation", lines, pending), self._catalog.fields, self._format)
+        unchecked = records.accept_all(self._where("validation", lines, pending, is_on=False), self._format)
+        values = F.when(F.col("record_class") != "chaff", self._format.values(F.col("line_text")))
+        judged = checked.unionByName(unchecked).withColumn("field_values", values)
+        return judged, pending.withColumn("load_status", F.lit(ledger.FINISHED))
+
+    def _judge_by_entity_rules(self, lines: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like ``_judge``. A validated delivery whose header or trailer misses its pattern fails and has no lines."""
+        parts = materialize(entity_rules.frame(lines, self._catalog, self._format))
+        refusals = entity_rules.refusals(self._where("validation", parts, pending), self._catalog)
+        expected = manifests.reconcile(lines, self._catalog.properties, self._format)
+        orders = pending.join(expected.select(*DELIVERY, "expected_count"), DELIVERY).join(refusals, DELIVERY, "left")
+        orders = materialize(orders.fillna({"load_status": ledger.FINISHED}))
+        accepted = orders.where(F.col("load_status") == ledger.FINISHED).select(*DELIVERY, "validation")
+        judged = entity_rules.judge(lookup(parts, accepted, DELIVERY), F.col("validation"), self._catalog, self._format)
+        return judged, orders
+
+    def _store(self, judged: DataFrame, orders: DataFrame) -> DataFrame:
+        """Write the records and all by-products side by side, and return ``orders`` with their counts."""
+        lake, switches = self._lake, self._switches
+        lines = judged.drop("field_values")
+
+        def count_and_reject() -> DataFrame:
+            counts = judged.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"), *records.class_counts())
+            counted = materialize(orders.join(counts, DELIVERY, "left").fillna(0, counts.columns))
+            if switches.validation is not False or folders.exists(lake.spark, lake.path("quarantine")):
+                reject_logs.write(lake, store(lines.where(records.is_rejected()), self._place("quarantine")), counted)
+            return counted
+
+        def profile() -> None:
+            shapes = records.layouts(self._catalog.fields, orders, self._format.max_fields)
+            cells = records.cells(self._where("profiling", judged, orders), shapes)
+            profiling.field_profiles(cells).write.parquet(self._place("profiles"))
+
+        steps = [count_and_reject, lambda: self._store_records(judged)]
+        if switches.profiling is not False:
+            steps.append(profile)
+        if switches.archiving is not False:
+            steps.append(lambda: self._where("archiving", lines, orders).write.parquet(self._place("archive")))
+        counted, *_ = in_parallel(lake.spark, *steps)
+        self._update_partitions(counted.where(F.col("load_status") == ledger.FINISHED))
+        return counted
+
+    def _store_records(self, judged: DataFrame) -> None:
+        good = drift.as_landed(judged.where("record_class = 'good'"), self._history)
+        stored = good.select(*LINE, "field_values", _unreadable_line().alias("line_text"))
+        PARQUET.write_partitions(stored, self._lake.path("records"), DELIVERY)
+
+    def _update_partitions(self, finished: DataFrame) -> None:
+        """Empty the reloaded deliveries that have no good record now, and distribute those that have."""
+
+        def partitions(orders: DataFrame, condition: str) -> DataFrame:
+            return drift.as_landed(orders.where(condition).select(*DELIVERY), self._history)
+
+        folder = self._lake.path("records")
+        emptied = partitions(finished, "good_count = 0 AND last_state IS NOT NULL")
+        PARQUET.empty_partitions(emptied, folder, RECORDS_SCHEMA)
+        if self._switches.distribution is not False:
+            earlier = self._lake.finished_deliveries(*DELIVERY, "source_nid", "run_id").where("run_id IS NOT NULL")
+            earlier = partitions(self._switches.resolved(earlier, self._catalog), "distribution")
+            fresh = partitions(finished, "distribution AND good_count > 0")
+            add_partitions(self._switches.table, folder, RECORDS_SCHEMA, fresh, earlier)
+
+    def _where(self, step: str, rows: DataFrame, orders: DataFrame, is_on: bool = True) -> DataFrame:
+        """The ``rows`` of the deliveries for which the switch ``step`` is on, or else off."""
+        if (switch := getattr(self._switches, step)) is not None:
+            return rows.where(F.lit(switch == is_on))
+        return lookup(rows, orders.where(F.col(step) == is_on), DELIVERY, "left_semi")
+
+    def _place(self, kind: str) -> str:
+        return f"{self._lake.path(kind)}/run_id={self.id}"
 
 
 def by_product(lake: Lake, kind: str) -> DataFrame:
@@ -140,7 +197,7 @@ def store_records(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
     A record that is not well formed has no values, and keeps its ``line_text`` instead.
     """
     line = F.col("line_text")
-    parsed = {"field_values": text_format.values(line), "line_text": F.when(F.isnull("field_values"), line)}
+    parsed = {"field_values": text_format.values(line), "line_text": _unreadable_line()}
     PARQUET.write_partitions(lines.select(*LINE, line), lake.path("records"), DELIVERY, derived=parsed)
 
 
@@ -154,7 +211,9 @@ def load_sources(
     catalog = lake.catalog()
     started = now_millis()
     shared_key = F.lit(delivery_key_at(load_time))
+    history = catalog.table("schema_history")
     newest = latest(records.record_counts(lines, text_format), ["entity_nid"], ["delivery_key"])
+    newest, lines = drift.under_versions(newest, history), drift.under_versions(lines, history)
     headers = drift.against_layout(drift.headers(lines, text_format), catalog.fields, text_format)
     checks = headers.groupBy(*DELIVERY).agg(F.bool_and("matches_layout").alias("headers_match"))
     status = (
@@ -176,8 +235,11 @@ def load_sources(
     )
     accepted = orders.where(F.col("load_status") == ledger.FINISHED)
     loaded = lookup(records.record_lines(lines, text_format), accepted, DELIVERY, "left_semi")
-    store_records(lake, loaded.withColumn("delivery_key", shared_key), text_format)
-    lake.record(orders.withColumn("delivery_key", shared_key), started)
+    at_load_time = {"delivery_key": shared_key}
+    store_records(lake, drift.as_landed(loaded.withColumns(at_load_time), history), text_format)
+    emptied = accepted.where("record_count = 0").withColumns(at_load_time).select(*DELIVERY)
+    PARQUET.empty_partitions(drift.as_landed(emptied, history), lake.path("records"), RECORDS_SCHEMA)
+    lake.record(orders.withColumns(at_load_time), started)
 
 
 def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: TextFormat = QUOTED_CSV) -> None:
@@ -185,7 +247,7 @@ def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: T
 
     ``settings`` is the property table. An incremental entity's records are appended, except those that
     are already there, so applying a delivery twice is harmless. For any other entity the month's last
-    delivery replaces the partition.
+    delivery replaces the partition, unless that holds a later one.
     """
     spark = lines.sparkSession
     rows = records.record_lines(lines, text_format).withColumn("load_month", F.substring("delivery_key", 1, 6))
@@ -194,8 +256,11 @@ def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: T
     deliveries = materialize(rows.select(*MONTH, "delivery_key").distinct().join(incremental, "entity_nid", "left"))
     increments = deliveries.where("base_type IS NOT NULL").select(*MONTH, "delivery_key")
     snapshots = deliveries.where("base_type IS NULL").groupBy(*MONTH).agg(F.max("delivery_key").alias("delivery_key"))
+    table = PARQUET.read(spark, folder, MONTHLY_SCHEMA)
+    held = lookup(table, deliveries, MONTH, "left_semi").groupBy(*MONTH).agg(F.max("delivery_key").alias("held_key"))
+    snapshots = materialize(snapshots.join(held, MONTH, "left").where("held_key IS NULL OR held_key <= delivery_key"))
     appended = lookup(rows, increments, DELIVERY, "left_semi")
-    stored = lookup(PARQUET.read(spark, folder, MONTHLY_SCHEMA), increments, increments.columns, "left_semi")
+    stored = lookup(table, increments, increments.columns, "left_semi")
     missing = lookup(appended, stored, LINE, "left_anti")
     replacements = lookup(rows, snapshots, DELIVERY, "left_semi")
     if folders.exists(spark, folder):
@@ -205,7 +270,5 @@ def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: T
         PARQUET.write_partitions(missing.unionByName(replacements), folder, MONTH)
 
 
-def _not_yet_loaded(lake: Lake, lines: DataFrame) -> DataFrame:
-    sizes = lines.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"))
-    loaded = lake.finished_deliveries(*sizes.columns).join(sizes, sizes.columns, "left_semi")
-    return lookup(lines, loaded, DELIVERY, "left_anti")
+def _unreadable_line() -> Column:
+    return F.when(F.isnull("field_values"), F.col("line_text"))

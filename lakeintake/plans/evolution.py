@@ -1,44 +1,61 @@
 """Loading through schema drift by versioning entities instead of merging their columns.
 
-When a delivery's header differs from the entity's current fields, the entity is renamed after
-that day and a new one takes over its name, groups and deliveries. The catalog table
+When a delivery's header differs from the entity's current names, the entity is renamed after
+that day and a new one takes over its name, groups, properties and deliveries. The catalog table
 ``schema_history`` says which version each delivery was loaded as. Files keep landing under the
 nid of the first version, and stored records keep it too, so a rename never moves data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.operators import drift, ledger, records
+from lakeintake.functions.digests import line_digest
+from lakeintake.operators import drift, ledger, properties, records
 from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, with_names
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
 from lakeintake.plans.dock_loads import store_records, typed_columns
-from lakeintake.runtime import in_parallel, materialize
-from lakeintake.schemas import DELIVERY
-from lakeintake.sources.lake import Lake, now_millis
-from lakeintake.sources.tables import Catalog
+from lakeintake.runtime import LoopState, in_parallel, materialize, materialize_counted
+from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
+from lakeintake.sources.formats import PARQUET
+from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, new_run_id, now_millis
+from lakeintake.sources.tables import Catalog, conform
 
 _VERSION = ["entity_nid", "schema_version"]
 
 
 def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> None:
-    """Load, in key order, the deliveries that have a readable header and are not in the history yet.
+    """Load, in key order, the deliveries that have a readable header and are new or have changed.
 
     All headers are checked first, so a drifting delivery is stored once, straight into its version.
-    The ledger still shows it as failed for the old version and finished for the new one.
+    The ledger still shows it as failed for the old version and finished for the new one. A delivery
+    that comes again with other lines keeps its version, unless its header has changed too.
     """
     catalog = lake.catalog()
     started = now_millis()
-    pending = materialize(_pending_deliveries(catalog, lines, text_format))
-    loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")
-    _, tables = in_parallel(
-        lake.spark, lambda: store_records(lake, loaded, text_format), lambda: _evolved_tables(catalog, pending)
-    )
-    lake.record(_work_orders(lake.commit(**tables)), started)
+    unloaded, count = materialize_counted(_unloaded(catalog, lines, text_format))
+    if count:
+        pending = _versioned(catalog, unloaded, text_format).withColumn("run_id", F.lit(new_run_id()))
+        news = F.expr("struct(any(starts_version), any(before IS NOT NULL))")
+        pending, (drifted, resent) = LoopState().advance(pending, news)
+
+        def store() -> None:
+            loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")
+            store_records(lake, loaded, text_format)
+            if resent:
+                emptied = pending.where("before IS NOT NULL AND record_count = 0").select(*DELIVERY)
+                PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
+
+        _, (additions, tables) = in_parallel(lake.spark, store, lambda: _changes(catalog, pending, drifted, resent))
+        catalog = lake.commit(additions, **tables)
+    # A run that stopped after its commit has left orders out, which the next one makes up for.
+    recorded_runs = lake.ledger().select("run_id").distinct()
+    unrecorded = lookup(catalog.table("schema_history"), recorded_runs, ["run_id"], "left_anti")
+    if count or not unrecorded.isEmpty():
+        lake.record(_work_orders(catalog, unrecorded), started)
 
 
 def loaded_versions(catalog: Catalog) -> DataFrame:
@@ -55,43 +72,110 @@ def version_rows(lake: Lake, version_nid: int) -> DataFrame:
     return stored.select("delivery_key", *typed_columns(catalog, version_nid))
 
 
-def _pending_deliveries(catalog: Catalog, lines: DataFrame, text_format: TextFormat) -> DataFrame:
-    """The deliveries to load, with the version each will have and the version that was current before."""
-    history = catalog.table("schema_history")
-    evolved = history.groupBy("entity_nid").agg(
-        F.max("schema_version").alias("version"), F.max_by("version_nid", "schema_version").alias("nid")
+def read_all_versions(lake: Lake, entities: DataFrame) -> DataFrame:
+    """The whole history of each ``entity_nid`` of ``entities``, with ``field_values`` under its newest names.
+
+    A record counts if it has one value for each name of its own version. Repeated names pair up in
+    order. A name that the record's version lacks gives null, and ``absent_count`` counts those.
+    """
+    history = lake.catalog().table("schema_history")
+    history = history.join(drift.as_landed(entities.select("entity_nid"), history), "entity_nid", "left_semi")
+    deliveries = history.select(*DELIVERY, "schema_version").join(_places_of_newest_names(history), _VERSION)
+    return (
+        lookup(lake.records(), deliveries, DELIVERY)
+        .where(records.width("field_values") == F.col("width"))
+        .selectExpr(
+            *LINE,
+            "schema_version",
+            "transform(places, place -> field_values[place]) AS field_values",
+            "size(places) - size(array_compact(places)) AS absent_count",
+        )
     )
+
+
+def _places_of_newest_names(history: DataFrame) -> DataFrame:
+    """Each version's ``width``, and the ``places`` in it, or null, of the names of its entity's last version."""
+    versions = materialize(history.select(*_VERSION, "header_names").distinct())
+    names = versions.select(*_VERSION, F.posexplode("header_names").alias("place", "name"))
+    occurrence = F.row_number().over(Window.partitionBy(*_VERSION, "name").orderBy("place"))
+    columns = names.select(*_VERSION, "place", F.struct("name", occurrence.alias("occurrence")).alias("column"))
+    last = versions.groupBy("entity_nid").agg(F.max("schema_version").alias("schema_version"))
+    wanted = columns.join(last, _VERSION, "left_semi").selectExpr("entity_nid", "column", "place AS wanted_place")
+    return (
+        versions.select(*_VERSION, F.size("header_names").alias("width"))
+        .join(wanted, "entity_nid")
+        .join(columns, [*_VERSION, "column"], "left")
+        .groupBy(*_VERSION, "width")
+        .agg(F.expr("sort_array(collect_list(struct(wanted_place, place))).place AS places"))
+    )
+
+
+def _unloaded(catalog: Catalog, lines: DataFrame, text_format: TextFormat) -> DataFrame:
+    """The deliveries to load, with their entity's current version and what the history said of them ``before``."""
+    history = catalog.table("schema_history")
+    evolved = history.groupBy("entity_nid").agg(F.expr("max((schema_version, version_nid, header_names)) AS last"))
     current = (
         catalog.entities.selectExpr("nid AS entity_nid")
         .join(evolved, "entity_nid", "left")
-        .selectExpr("entity_nid", "coalesce(version, 1) AS current_version", "coalesce(nid, entity_nid) AS current_nid")
+        .selectExpr(
+            "entity_nid",
+            "coalesce(last.schema_version, 1) AS current_version",
+            "coalesce(last.version_nid, entity_nid) AS current_nid",
+            "last.header_names AS current_names",
+        )
+    )
+    contents = records.data_lines(lines, text_format).groupBy(*DELIVERY)
+    contents = contents.agg(
+        F.count_if(records.is_record(text_format)).alias("record_count"), line_digest().alias("content_digest")
     )
-    unloaded = (
+    return (
         drift.delivery_headers(lines, text_format)
-        .join(history, DELIVERY, "left_anti")
-        .join(records.record_counts(lines, text_format), DELIVERY)
+        .join(contents, DELIVERY)
+        .join(history.select(*DELIVERY, F.struct("*").alias("before")), DELIVERY, "left")
+        .where("before.content_digest IS DISTINCT FROM content_digest")
         .join(current, "entity_nid")
     )
-    checked = drift.against_layout(materialize(unloaded), catalog.fields, text_format, layout_of="current_nid")
+
+
+def _versioned(catalog: Catalog, unloaded: DataFrame, text_format: TextFormat) -> DataFrame:
+    """``unloaded`` with the ``schema_version`` that each will have, and whether it ``starts_version`` now."""
+    keeps_version = F.expr("before.header_names <=> header_names")
+    kept = unloaded.where(keeps_version).select("*", "before.schema_version", "before.version_nid", "before.reloaded")
+    checked = drift.against_layout(unloaded.where(~keeps_version), catalog.fields, text_format, layout_of="current_nid")
+    # A field cannot have a null name, so the names of a version that has deliveries are taken from these.
+    checked = checked.withColumn("matches_layout", F.expr("coalesce(header_names = current_names, matches_layout)"))
     day = drift.delivery_day().alias("day")
-    earlier_changes = history.where("reloaded").groupBy("entity_nid", day).agg(F.count("*").alias("earlier"))
+    changes = catalog.table("schema_history").where("reloaded")
     return (
         drift.schema_changes(materialize(checked))
         .select("*", day)
-        .join(earlier_changes, ["entity_nid", "day"], "left")
+        .join(changes.groupBy("entity_nid", day).agg(F.count("*").alias("earlier")), ["entity_nid", "day"], "left")
         .withColumns(
             {
                 "schema_version": F.expr("int(current_version + change_no)"),
+                "version_nid": F.expr("if(change_no = 0, current_nid, NULL)"),
                 "change_of_day": F.expr("change_of_day + coalesce(earlier, 0)"),
+                "starts_version": F.col("reloaded"),
             }
         )
+        .unionByName(kept, allowMissingColumns=True)
     )
 
 
-def _evolved_tables(catalog: Catalog, pending: DataFrame) -> dict[str, DataFrame]:
-    """The entity, field and history tables once ``pending`` is loaded."""
+def _changes(
+    catalog: Catalog, pending: DataFrame, drifted: bool, resent: bool
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The rows to add to catalog tables once ``pending`` is loaded, and the tables to replace."""
+    additions, tables = _new_versions(catalog, pending) if drifted else ({"schema_history": pending}, {})
+    if resent:
+        others = catalog.table("schema_history").join(pending, DELIVERY, "left_anti")
+        tables["schema_history"] = others.union(conform(additions.pop("schema_history"), SCHEMAS["schema_history"]))
+    return additions, tables
+
+
+def _new_versions(catalog: Catalog, pending: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     columns = F.expr("transform(header_names, name -> struct(coalesce(name, ''), NULL))").cast(COLUMN_LIST)
-    successors = pending.where("reloaded").withColumn("columns", columns)
+    successors = pending.where("starts_version").withColumn("columns", columns)
     inherited = catalog.entities.withColumnRenamed("nid", "current_nid")
     entities, fields = new_entities(catalog, successors.join(inherited, "current_nid"))
 
@@ -102,13 +186,14 @@ def _evolved_tables(catalog: Catalog, pending: DataFrame) -> dict[str, DataFrame
         "schema_version - 1 AS schema_version",
         "concat_ws('_', sname, day, nullif(change_of_day, 1)) AS final_name",
     )
-    tables = extended(
-        catalog,
-        cat_entities=entities,
-        cat_fields=_described_as_before(catalog, entities, fields),
-        schema_history=pending.join(versions.withColumnRenamed("nid", "version_nid"), _VERSION),
-    )
-    return {**tables, "cat_entities": with_names(tables["cat_entities"], dated_names.join(versions, _VERSION))}
+    numbered = pending.join(versions, _VERSION, "left").withColumn("version_nid", F.coalesce("version_nid", "nid"))
+    additions = {
+        "cat_fields": _described_as_before(catalog, entities, fields),
+        "cat_properties": _configured_as_before(catalog, entities),
+        "schema_history": numbered,
+    }
+    all_entities = extended(catalog, cat_entities=entities)["cat_entities"]
+    return additions, {"cat_entities": with_names(all_entities, dated_names.join(versions, _VERSION))}
 
 
 def _described_as_before(catalog: Catalog, entities: DataFrame, fields: DataFrame) -> DataFrame:
@@ -121,19 +206,24 @@ def _described_as_before(catalog: Catalog, entities: DataFrame, fields: DataFram
     return owned.join(known, namesake, "left")
 
 
-def _work_orders(catalog: Catalog) -> DataFrame:
-    """The orders that the whole history implies, which makes up for any that a stopped run left out."""
+def _configured_as_before(catalog: Catalog, entities: DataFrame) -> DataFrame:
+    """The properties of new ``entities``: those of their predecessor, less the pattern of its header."""
+    settings = properties.of_scope(catalog.properties, "entity").withColumnRenamed("entity_nid", "current_nid")
+    inherited = settings.where(~F.col("prop_name").startswith("header.validation.")).join(entities, "current_nid")
+    return inherited.selectExpr("nid AS owner_nid", "'entity' AS prop_scope", "prop_name", "prop_value")
+
+
+def _work_orders(catalog: Catalog, loaded: DataFrame) -> DataFrame:
+    """The orders that the history rows ``loaded`` imply."""
     history = catalog.table("schema_history")
-    changes = history.where("reloaded")
-    predecessors = changes.selectExpr("entity_nid", "schema_version + 1 AS schema_version", "version_nid AS old_nid")
-    refused = changes.join(predecessors, _VERSION, "left").withColumns(
-        {
-            "version_nid": F.coalesce("old_nid", "entity_nid"),
-            "load_status": F.lit(ledger.FAILED_SCHEMA_CHANGE),
-            "record_count": F.lit(0),
-            "info_message": F.lit(ledger.HEADER_MISMATCH),
-        }
-    )
-    finished = history.withColumn("load_status", F.lit(ledger.FINISHED))
-    orders = finished.unionByName(refused, allowMissingColumns=True).withColumn("entity_nid", F.col("version_nid"))
-    return orders.join(catalog.named_entities("left"), "entity_nid")
+    predecessors = history.selectExpr("entity_nid", "schema_version + 1 AS schema_version", "version_nid AS old_nid")
+    refusal = {
+        "version_nid": F.coalesce("old_nid", "entity_nid"),
+        "load_status": F.lit(ledger.FAILED_SCHEMA_CHANGE),
+        "record_count": F.lit(0),
+        "info_message": F.lit(ledger.HEADER_MISMATCH),
+    }
+    refused = loaded.where("reloaded").drop("run_id", "content_digest").join(predecessors.distinct(), _VERSION, "left")
+    finished = loaded.withColumn("load_status", F.lit(ledger.FINISHED))
+    orders = finished.unionByName(refused.withColumns(refusal), allowMissingColumns=True)
+    return orders.withColumn("entity_nid", F.col("version_nid")).join(catalog.named_entities("left"), "entity_nid")

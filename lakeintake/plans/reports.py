@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from lakeintake.functions.times import epoch_millis
 from lakeintake.operators import glossary, lineage, logs, rejects
 from lakeintake.operators.duration_model import DurationModel, mean_error, timed_orders
+from lakeintake.operators.metadata_sync import FIELD
+from lakeintake.plans.catalog_updates import sync_metadata
 from lakeintake.runtime import in_parallel, materialize, store
-from lakeintake.sources import files
+from lakeintake.sources import files, folders
 from lakeintake.sources.formats import JSON_LINES, PARQUET
-from lakeintake.sources.tables import Catalog, small_table
+from lakeintake.sources.lake import RECEIVING, Lake
+from lakeintake.sources.tables import Catalog, empty_table, is_lake, small_table
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +37,20 @@ def write_glossary(catalog: Catalog, category: str, destination: str) -> DataFra
     return JSON_LINES.read(documents.sparkSession, destination, documents.schema)
 
 
+def refresh_glossary(lake: Lake, edits: DataFrame, category: str, destination: str) -> DataFrame:
+    """Commit a batch of field edits, and tell which terms the glossary has ``added``, ``withdrawn`` or ``kept``.
+
+    The glossary is exported to ``before`` and, from the committed catalog, to ``after`` in ``destination``.
+    """
+    catalog = lake.catalog()
+    before, _ = in_parallel(
+        lake.spark,
+        lambda: write_glossary(catalog, category, f"{destination}/before"),
+        lambda: sync_metadata(lake, edits, FIELD),
+    )
+    return glossary.term_changes(before, write_glossary(lake.catalog(), category, f"{destination}/after"))
+
+
 def write_support_bundle(lines: DataFrame, error_time: datetime, destination: str) -> DataFrame:
     """Store each server's log extracts in one folder per host and section, in line order."""
     extracts = materialize(logs.support_extracts(lines, error_time)).withColumn("host", logs.host())
@@ -43,9 +60,15 @@ def write_support_bundle(lines: DataFrame, error_time: datetime, destination: st
 
 
 def list_reject_reasons(spark: SparkSession, receiving_dir: str, deliveries: str = "*/*/*") -> DataFrame:
-    """The sorted reasons in the reject logs of ``deliveries``: a ``source/entity/key`` path, wildcards allowed."""
-    lines = files.read_text(spark, f"{receiving_dir}/{deliveries}/{rejects.LOG_FILES}")
-    return rejects.distinct_reasons(lines)
+    """The sorted reasons in the reject logs of ``deliveries``: a ``source/entity/key`` path, wildcards allowed.
+
+    ``receiving_dir`` holds the folders of the sources, or is a lake. Names in paths may be percent-encoded.
+    """
+    if is_lake(spark, receiving_dir):
+        receiving_dir = f"{receiving_dir}/{RECEIVING}"
+        if not folders.exists(spark, receiving_dir):
+            return rejects.distinct_reasons(empty_table(spark, "file_path string, line_text string"))
+    return rejects.distinct_reasons(files.read_text(spark, f"{receiving_dir}/{deliveries}/{rejects.LOG_FILES}"))
 
 
 def train_duration_model(states: DataFrame, train_before: datetime, destination: str) -> DataFrame:

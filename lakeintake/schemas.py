@@ -16,6 +16,7 @@ SCHEMAS = {
     "metadata_edits": """
         edit_seq bigint, object_level string, nid bigint, attr_name string, new_value string,
         edited_at timestamp_ntz""",
+    "applied_edits": "edit_seq bigint, object_level string, nid bigint, attr_name string, new_value string",
     "field_audit": "edit_seq bigint, nid bigint, attr_name string, old_value string, new_value string",
     "discovered_schemas": """
         scan_id bigint, db_schema string, source_nid bigint,
@@ -24,7 +25,7 @@ SCHEMAS = {
             discovered_fields: array<struct<field_name: string, checked: boolean, data_type: string>>>>""",
     "schema_history": """
         entity_nid bigint, delivery_key string, schema_version int, version_nid bigint,
-        reloaded boolean, record_count bigint""",
+        reloaded boolean, record_count bigint, header_names array<string>, content_digest string, run_id string""",
     "work_orders": """
         order_id bigint, order_version bigint, load_type string, load_status string, load_time bigint,
         last_upd_time bigint, start_time bigint, end_time bigint, time_zone_offset bigint,

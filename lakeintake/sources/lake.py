@@ -3,14 +3,20 @@
 catalog/                                      versions of the catalog tables
 ledger/                                       states of work orders, only ever appended
 tables/SOURCE/ENTITY/lake_zone=good/          typed rows, by delivery_key
-tables/SOURCE/ENTITY/lake_zone=quarantine/    rows without a valid key
+tables/SOURCE/ENTITY/lake_zone=quarantine/    rows with an unfit value or without a valid key
+tables/SOURCE/ENTITY/lake_zone=archive/       all rows as they came
+table_profiles/SOURCE/ENTITY/                 profiles of typed rows, by delivery_key
 records/                                      records from the dock, by entity_nid and delivery_key
-archive/ quarantine/ reject_log/ profiles/    by-products of dock loads, by run_id
+archive/ quarantine/ profiles/                by-products of dock loads, by run_id
+receiving/SOURCE/ENTITY/KEY/log/              reject logs of dock loads
 """
 
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,26 +25,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeintake.functions.times import delivery_id, key_to_millis
-from lakeintake.operators.ledger import DATA_LOAD, FINISHED, current_orders
+from lakeintake.operators.ledger import DATA_LOAD, FAILED, FINISHED, RUNNING, current_orders, failure_message
 from lakeintake.runtime import in_parallel, measured, work_folder
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.tables import Catalog, conform, empty_table, table_path
+from lakeintake.sources.tables import (
+    CATALOG_FOLDER,
+    LEDGER_FOLDER,
+    SEED_NOTE,
+    Catalog,
+    conform,
+    seed_table,
+    table_parts,
+)
 from lakeintake.sources.versions import Versions
 
 GOOD = "good"
 QUARANTINE = "quarantine"
-# Quarantined rows have no delivery key of their own and are filed under this one.
+ARCHIVE = "archive"
+RECEIVING = "receiving"
+# Rows without a delivery key are filed under this one, to which a load may add a hyphen and its own digest.
 REJECTED_KEY = "rejected"
+# A catalog table that was added to this many times is written as one folder again.
+MAX_TABLE_PARTS = 64
 
-LEDGER_SCHEMA = SCHEMAS["work_orders"] + ", delivery_key string, run_id string"
+LEDGER_SCHEMA = SCHEMAS["work_orders"] + ", delivery_key string, run_id string, content_digest string"
 RECORDS_SCHEMA = """
     file_name string, line_no bigint, line_text string, field_values array<string>,
     entity_nid bigint, delivery_key string"""
 
 # The columns in which a new state of an order must differ from the last to be worth recording.
-_STATE = "struct(load_status, info_message, record_count, good_count, bad_count, ugly_count, chaff_count, run_id)"
+_STATE = """struct(
+    load_status, info_message, record_count, good_count, bad_count, ugly_count, chaff_count, run_id, content_digest)"""
+# A delivery has one order, identified by its key and its entity's nid or else its names.
+_ORDER_ID = "xxhash64(coalesce(string(entity_nid), to_json(array(source_name, entity_name))), delivery_key)"
+_OUTCOME = ("record_count", "good_count", "bad_count", "ugly_count", "chaff_count", "content_digest")
 
 
 def now_millis() -> int:
@@ -46,6 +68,11 @@ def now_millis() -> int:
     return time.time_ns() // 1_000_000
 
 
+def new_run_id() -> str:
+    """A name for one run of a load."""
+    return f"r{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Lake:
     """The lake in ``root``. Catalog tables that it has not changed yet are read from ``seed_dir``, if given."""
@@ -56,10 +83,16 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None, seed_dir: str | None = None) -> Lake:
-        """The lake in ``root``, or a new one in the cluster's shared folder."""
+        """The lake in ``root``, or a new one in the cluster's shared folder. A lake remembers its first seed."""
         if seed_dir and not folders.exists(spark, seed_dir):
             raise FileNotFoundError(f"There is no folder {seed_dir} to take the catalog from")
-        return cls(spark, folders.qualified(spark, root or work_folder(spark, "lake")), seed_dir)
+        root = folders.qualified(spark, root or work_folder(spark, "lake"))
+        first_seed = folders.read_note(spark, f"{root}/{SEED_NOTE}")
+        if seed_dir and folders.qualified(spark, seed_dir) == root:
+            seed_dir = first_seed
+        if seed_dir and not first_seed:
+            folders.write_note(spark, f"{root}/{SEED_NOTE}", folders.qualified(spark, seed_dir))
+        return cls(spark, root, seed_dir or first_seed)
 
     def path(self, *names: str) -> str:
         """A folder inside the lake; any text is safe as a name."""
@@ -70,22 +103,29 @@ class Lake:
         committed = self._catalog_versions.current()
 
         def read(name: str) -> DataFrame:
-            if name not in committed and not self.seed_dir:
-                return empty_table(self.spark, SCHEMAS[name])
-            return PARQUET.read(self.spark, committed.get(name) or table_path(self.seed_dir, name), SCHEMAS[name])
+            if parts := table_parts(committed, name):
+                return self.spark.read.schema(SCHEMAS[name]).parquet(*parts.values())
+            return seed_table(self.spark, self.seed_dir, name)
 
         return Catalog(read)
 
-    def commit(self, **tables: DataFrame) -> Catalog:
-        """Replace whole catalog tables, all of them or none, and return the new catalog."""
-        with self._catalog_versions.update() as place:
-            writers = {name: conform(rows, SCHEMAS[name]).write for name, rows in tables.items()}
-            in_parallel(self.spark, *[partial(writer.parquet, f"{place}/{name}") for name, writer in writers.items()])
+    def commit(self, additions: Mapping[str, DataFrame] | None = None, **tables: DataFrame) -> Catalog:
+        """Replace whole catalog ``tables`` and add rows to others, all of it or none, and return the new catalog."""
+        committed = self._catalog_versions.current()
+        parts = {name: conform(rows, SCHEMAS[name]) for name, rows in tables.items()}
+        for name, rows in (additions or {}).items():
+            if 0 < len(table_parts(committed, name)) < MAX_TABLE_PARTS:
+                parts[f"{name}+{uuid.uuid4().hex}"] = conform(rows, SCHEMAS[name])
+            else:
+                parts[name] = self.catalog().table(name).union(conform(rows, SCHEMAS[name]))
+        retired = [part for name in parts for part in table_parts(committed, name)]
+        with self._catalog_versions.update(retired) as place:
+            in_parallel(self.spark, *[partial(rows.write.parquet, f"{place}/{name}") for name, rows in parts.items()])
         return self.catalog()
 
     def ledger(self) -> DataFrame:
         """Every recorded state of every work order."""
-        return PARQUET.read(self.spark, self.path("ledger"), LEDGER_SCHEMA)
+        return PARQUET.read(self.spark, self.path(LEDGER_FOLDER), LEDGER_SCHEMA)
 
     def finished_deliveries(self, *columns: str) -> DataFrame:
         """``columns`` of the orders that are now finished."""
@@ -94,49 +134,69 @@ class Lake:
 
     def append_states(self, states: DataFrame) -> None:
         """Add states that already have their ``order_id`` and ``order_version`` to the ledger."""
-        conform(states, LEDGER_SCHEMA).write.parquet(self.path("ledger"), mode="append")
+        conform(states, LEDGER_SCHEMA).write.parquet(self.path(LEDGER_FOLDER), mode="append")
+
+    def changed(self, deliveries: DataFrame) -> DataFrame:
+        """The ``deliveries`` whose last load did not end with their ``content_digest``, with any ``last_state``."""
+        compared = self._with_last_state(deliveries.withColumn("order_id", F.expr(_ORDER_ID)))
+        return compared.where("last_state.content_digest IS DISTINCT FROM content_digest")
+
+    @contextmanager
+    def attempting(self, deliveries: DataFrame, start_time: int) -> Iterator[None]:
+        """Record ``deliveries`` as running, and as failed if the block fails. It is for the caller to finish them."""
+        announced = deliveries.drop(*_OUTCOME)
+        self.record(announced.withColumn("load_status", F.lit(RUNNING)), start_time)
+        try:
+            yield
+        except Exception as error:
+            failure = {"load_status": FAILED, "info_message": failure_message(error), "record_count": 0}
+            self.record(announced.withColumns({name: F.lit(value) for name, value in failure.items()}), start_time)
+            raise
 
     def record(self, deliveries: DataFrame, start_time: int) -> None:
-        """Record how loading each of ``deliveries`` went. Call it only once their data is stored.
+        """Add a state to the order of each of ``deliveries``, unless it is in that state already.
 
-        A delivery has one order, identified by its key and its entity's nid or else its names.
-        Loading it again adds a version to that order, unless the outcome is the same.
+        Record a delivery as finished only once its data is stored.
         """
-        identity = "coalesce(string(entity_nid), to_json(array(source_name, entity_name)))"
         key = F.col("delivery_key")
         now = F.lit(now_millis())
         orders = conform(deliveries, LEDGER_SCHEMA).withColumns(
             {
-                "order_id": F.expr(f"xxhash64({identity}, delivery_key)"),
+                "order_id": F.expr(_ORDER_ID),
                 "load_type": F.lit(DATA_LOAD),
                 "delivery_id": delivery_id(F.col("source_name"), F.col("entity_name"), key),
                 "load_time": F.coalesce("load_time", key_to_millis(key), now),
                 "start_time": F.lit(start_time),
-                "end_time": now,
+                "end_time": F.when(F.col("load_status") != RUNNING, now),
                 "last_upd_time": now,
             }
         )
-        earlier = self.ledger()
-        if folders.exists(self.spark, self.path("ledger")):
-            orders = measured(orders)
-            earlier = earlier.join(orders, "order_id", "left_semi")
-        known = current_orders(earlier.withColumn("known_state", F.expr(_STATE)), "known_state")
-        self.append_states(
-            orders.join(known.selectExpr("order_id", "order_version AS known", "known_state"), "order_id", "left")
-            .where(f"known_state IS DISTINCT FROM {_STATE}")
-            .withColumn("order_version", F.expr("coalesce(known + 1, 0)"))
-        )
+        news = self._with_last_state(orders).where(f"last_state IS DISTINCT FROM {_STATE}")
+        self.append_states(news.withColumn("order_version", F.expr("coalesce(last_version + 1, 0)")))
 
     def table_rows(self, source: str, entity: str, schema: StructType | None = None, zone: str = GOOD) -> DataFrame:
         """An entity's typed rows with their ``delivery_key``. Without a ``schema`` there must be some."""
         folder = f"{self.path('tables', source, entity)}/lake_zone={zone}"
         schema = schema or self.spark.read.parquet(folder).drop("delivery_key").schema
-        return PARQUET.read(self.spark, folder, StructType(list(schema)).add("delivery_key", "string"))
+        rows = PARQUET.read(self.spark, folder, StructType(list(schema)).add("delivery_key", "string"))
+        if zone == GOOD:
+            return rows
+        return rows.withColumn("delivery_key", F.substring_index("delivery_key", "-", 1))
 
     def records(self) -> DataFrame:
         """The records that were loaded from the dock."""
         return PARQUET.read(self.spark, self.path("records"), RECORDS_SCHEMA)
 
+    def _with_last_state(self, orders: DataFrame) -> DataFrame:
+        earlier = self.ledger()
+        if folders.exists(self.spark, self.path(LEDGER_FOLDER)):
+            orders = measured(orders)
+            earlier = earlier.join(orders, "order_id", "left_semi")
+        last = earlier.groupBy("order_id").agg(
+            F.max("order_version").alias("last_version"), F.expr(f"max_by({_STATE}, order_version) AS last_state")
+        )
+        return orders.join(last, "order_id", "left")
+
     @property
     def _catalog_versions(self) -> Versions:
-        return Versions(self.spark, self.path("catalog"))
+        return Versions(self.spark, self.path(CATALOG_FOLDER))

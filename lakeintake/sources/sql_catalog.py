@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET, StoredFormat
 
+PARTITIONS_PER_STATEMENT = 500
+
 
 def identifier(*names: str) -> str:
     """A dotted SQL name with each part quoted."""
@@ -38,7 +42,10 @@ def register_table(
     stored_as: StoredFormat = PARQUET,
     partitioned_by: Sequence[str] = (),
 ) -> None:
-    """Define ``table`` over the files in ``folder``, in place of any earlier definition."""
+    """Define ``table`` over the files in ``folder``, in place of any earlier definition.
+
+    A partitioned table starts without partitions; see ``add_partitions``.
+    """
     forget_table(spark, table)
     options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in stored_as.options.items())
     clauses = [
@@ -48,8 +55,34 @@ def register_table(
         f"LOCATION {_text(folders.qualified(spark, folder))}",
     ]
     spark.sql(" ".join(clauses))
-    if partitioned_by:
-        spark.catalog.recoverPartitions(table)
+
+
+def add_partitions(table: str, folder: str, schema: str, fresh: DataFrame, earlier: DataFrame) -> None:
+    """Add the ``fresh`` partitions of the Parquet files in ``folder`` to ``table``, which stays readable meanwhile.
+
+    Only if the table has to be defined first are the ``earlier`` partitions read and added too.
+    """
+    spark = fresh.sparkSession
+    if not _is_defined_as(spark, table, folder, schema):
+        register_table(spark, table, folder, schema, partitioned_by=fresh.columns)
+        fresh = fresh.unionByName(earlier).distinct()
+    clauses = (
+        f"PARTITION ({', '.join(f'{name} = {_text(str(value))}' for name, value in partition.asDict().items())})"
+        for partition in fresh.toLocalIterator()
+    )
+    while some := list(islice(clauses, PARTITIONS_PER_STATEMENT)):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(some)}")
+    spark.catalog.refreshTable(table)
+
+
+def _is_defined_as(spark: SparkSession, table: str, folder: str, schema: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    locations = (details.get("Location", ""), folders.qualified(spark, folder))
+    if len({urlsplit(unquote(unquote(path)))[:3] for path in locations}) > 1:
+        return False
+    return spark.table(table).schema.simpleString() == StructType.fromDDL(schema).simpleString()
 
 
 def _text(value: str) -> str:

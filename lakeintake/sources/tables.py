@@ -1,4 +1,4 @@
-"""Reading the tables that describe a lake from a folder of ``<name>.parquet`` files or folders."""
+"""Reading the tables that describe a lake: from a folder of ``<name>.parquet``, or from the lake's own state."""
 
 from __future__ import annotations
 
@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakeintake.schemas import SCHEMAS
+from lakeintake.sources import folders
+from lakeintake.sources.versions import Versions
+
+# Where a lake keeps its catalog, its ledger, and the name of the folder that its other tables lie in.
+CATALOG_FOLDER = "catalog"
+LEDGER_FOLDER = "ledger"
+SEED_NOTE = f"{CATALOG_FOLDER}/_seed.json"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,9 +26,39 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``; those with a known schema are read without inferring it."""
+    """The table ``name``; those with a known schema are read without inferring it.
+
+    If ``data_dir`` is a lake, ``work_orders`` is its ledger and the catalog is as last committed.
+    What the lake has not written comes from the folder that it was seeded from.
+    """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    if folders.exists(spark, table_path(data_dir, name)) or not is_lake(spark, data_dir):
+        return reader.parquet(table_path(data_dir, name))
+    if name == "work_orders" and folders.exists(spark, f"{data_dir}/{LEDGER_FOLDER}"):
+        return reader.parquet(f"{data_dir}/{LEDGER_FOLDER}")
+    if parts := table_parts(Versions(spark, f"{data_dir}/{CATALOG_FOLDER}").current(), name):
+        return reader.parquet(*parts.values())
+    seed_dir = folders.read_note(spark, f"{data_dir}/{SEED_NOTE}")
+    if name in SCHEMAS:
+        return seed_table(spark, seed_dir, name)
+    return reader.parquet(table_path(seed_dir or data_dir, name))
+
+
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has a lake's catalog or ledger."""
+    return any(folders.exists(spark, f"{folder}/{name}") for name in (CATALOG_FOLDER, LEDGER_FOLDER))
+
+
+def table_parts(committed: Mapping[str, str], name: str) -> dict[str, str]:
+    """Of the folders of a lake's catalog, that of the table ``name`` and those ``name+...`` that were added to it."""
+    return {part: path for part, path in committed.items() if part.partition("+")[0] == name}
+
+
+def seed_table(spark: SparkSession, seed_dir: str | None, name: str) -> DataFrame:
+    """The table ``name`` of known schema in ``seed_dir``; no rows if there is no such folder or table."""
+    if seed_dir and (folders.exists(spark, table_path(seed_dir, name)) or is_lake(spark, seed_dir)):
+        return read_table(spark, seed_dir, name)
+    return empty_table(spark, SCHEMAS[name])
 
 
 def conform(rows: DataFrame, schema: str | StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +69,9 @@ def _nulls_first(value: object) -> tuple:
     if isinstance(value, (list, tuple)):
         return (True, [_nulls_first(item) for item in value])
     return (value is not None, value)
+
+
+def data_files(lake, *names: str) -> set[Path]:
+    """The data files and logs in a lake, or in one of its folders."""
+    folder = Path(lake.path(*names).removeprefix("file:"))
+    return {*folder.rglob("part-*"), *folder.rglob("log_*.gz")}

@@ -7,6 +7,7 @@ import pytest
 from lakeintake.runtime import SHARED_FOLDER_SETTING, build_session
 from lakeintake.sources.database import Database
 from lakeintake.sources.lake import Lake
+from tests.building import fill, layout
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,12 @@ def database(spark):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     Database(f"{url};create=true").execute(spark)
     return Database(url)
+
+
+@pytest.fixture
+def known_lake(lake):
+    """A lake whose source ``crm`` has the entities ``e1`` to ``e3``, each with the fields ``id`` and ``name``."""
+    entities = [{"nid": nid, "source_nid": 1, "sname": f"e{nid}", "group_names": ["audit"]} for nid in (1, 2, 3)]
+    fields = [field for nid in (1, 2, 3) for field in layout(nid, id="INTEGER", name="STRING")]
+    fill(lake, cat_sources=[(1, "crm", "FILE_SOURCE")], cat_entities=entities, cat_fields=fields)
+    return lake

@@ -1,14 +1,14 @@
 import gzip
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import dock_loads, evolution, table_loads
+from lakeintake.plans.switches import LoadSwitches
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import QUARANTINE, Lake
-from tests.building import KEY, fill, landed, layout, rows_of, settings_of, table
+from tests.building import KEY, data_files, landed, rows_of, settings_of, table
 
 BY_MONTH = Partitioning("month", "YYYYMM")
 NEW_YEAR = datetime(2025, 1, 1)
@@ -18,10 +18,6 @@ def offers(spark, *months):
     return table(spark, "id int, month string", enumerate(months))
 
 
-def data_files(lake, *names):
-    return set(Path(lake.path(*names).removeprefix("file:")).rglob("part-*"))
-
-
 def test_a_partitioned_load_quarantines_keyless_rows_and_can_be_repeated(spark, lake):
     for _ in range(2):
         table_loads.load_by_partition(
@@ -33,12 +29,13 @@ def test_a_partitioned_load_quarantines_keyless_rows_and_can_be_repeated(spark,
         (2, KEY),
     ]
     assert rows_of(lake.table_rows("../crm", "_offers", zone=QUARANTINE), "id") == [(3,), (4,)]
-    assert rows_of(lake.ledger(), "delivery_key", "record_count") == [("00010101000000", 1), (KEY, 2)]
+    assert rows_of(lake.finished_deliveries("delivery_key", "record_count")) == [("00010101000000", 1), (KEY, 2)]
+    assert rows_of(lake.ledger(), "order_version", "load_status") == [(0, "RUNNING")] * 2 + [(1, "FINISHED")] * 2
 
 
 def test_without_a_column_there_is_one_delivery(spark, lake):
     table_loads.load_by_partition(lake, offers(spark, "202401", None), "crm", "offers")
-    assert rows_of(lake.ledger(), "load_status", "record_count") == [("FINISHED", 2)]
+    assert rows_of(lake.ledger(), "load_status", "record_count") == [("FINISHED", 2), ("RUNNING", 0)]
 
 
 def test_resuming_replaces_only_unfinished_deliveries(spark, lake, monkeypatch):
@@ -54,7 +51,7 @@ def test_resuming_replaces_only_unfinished_deliveries(spark, lake, monkeypatch):
     assert finished_files < all_files == data_files(lake)
     assert rows_of(lake.table_rows("crm", "offers"), "id") == [(0,), (1,)]
     assert rows_of(lake.table_rows("crm", "offers", zone=QUARANTINE), "id") == [(2,)]
-    assert rows_of(lake.ledger(), "record_count") == [(1,), (1,)]
+    assert rows_of(lake.ledger().where("load_status != 'RUNNING'"), "record_count") == [(1,), (1,)]
 
 
 def test_a_failing_connector_leaves_the_earlier_attempt_and_says_why(spark, lake):
@@ -71,20 +68,14 @@ def test_a_failing_connector_leaves_the_earlier_attempt_and_says_why(spark, lake
     assert run(count=100, failing_at=99) == ("FAILED", 3)
     assert run(unknown=1) == ("FAILED", 3)
     assert run(count=0) == ("FINISHED", 0)
-    messages = [message for _, message in rows_of(lake.ledger(), "order_version", "info_message")]
+    states = rows_of(lake.ledger(), "order_version", "load_status", "info_message")
+    assert [status for _, status, _ in states[::2]] == ["RUNNING"] * 4
+    messages = [message for _, _, message in states[1::2]]
     assert "line dead" in messages[1] and "unknown" in messages[2] and len(messages) == 4
     with pytest.raises(table_loads.LoadFailed, match="delivery_key"):
         table_loads.load_table(lake, table(spark, "delivery_key string", [("taken",)]), "crm", "offers")
 
 
-@pytest.fixture
-def known_lake(lake):
-    entities = [{"nid": nid, "source_nid": 1, "sname": f"e{nid}", "group_names": ["audit"]} for nid in (1, 2, 3)]
-    fields = [field for nid in (1, 2, 3) for field in layout(nid, id="INTEGER", name="STRING")]
-    fill(lake, cat_sources=[(1, "crm", "FILE_SOURCE")], cat_entities=entities, cat_fields=fields)
-    return lake
-
-
 def test_the_standard_load_stores_every_product_once(spark, known_lake):
     lake = known_lake
     first_file = landed("id,name", "1,a", "1,a", "x,\tugly", "bad")
@@ -92,7 +83,7 @@ def test_the_standard_load_stores_every_product_once(spark, known_lake):
     stored = data_files(lake)
     dock_loads.load_deliveries(lake, table(spark, "landed_lines", first_file))
     assert data_files(lake) == stored
-    log = [line.split("\t") for path in data_files(lake, "reject_log") for line in gzip.open(path, "rt")]
+    log = [line.split("\t") for path in data_files(lake, "receiving") for line in gzip.open(path, "rt")]
     assert sorted(fields[1] for fields in log) == ["field_count", "type"] and {len(fields) for fields in log} == {4}
 
     dock_loads.load_deliveries(
@@ -119,7 +110,7 @@ def test_an_empty_dock_leaves_empty_products(spark, lake):
 
 
 def test_with_all_switches_off_only_records_and_orders_are_stored(spark, known_lake, tmp_path):
-    switches = dock_loads.LoadSwitches(False, False, False, False, table="never_registered")
+    switches = LoadSwitches(False, False, False, False, table="never_registered")
     dock_loads.load_deliveries(known_lake, table(spark, "landed_lines", landed("id,name", "short", '"open')), switches)
     assert rows_of(known_lake.records(), "field_values", "line_text") == [(None, '"open'), (["short"], None)]
     assert {path.name for path in (tmp_path / "lake").iterdir()} == {"catalog", "ledger", "records"}

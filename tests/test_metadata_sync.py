@@ -129,3 +129,15 @@ def test_an_attribute_that_is_set_back_has_not_changed(spark):
     edits = name_edits(spark, (1, "new"), (1, "old"), (2, None), (99, "new"))
     changes = metadata_sync.net_changes(catalog_of(spark, **shared_child()), edits, FIELD)
     assert rows_of(changes) == [(2, "business_name", "old", None, 3)]
+
+
+def test_a_late_edit_is_applied_in_its_place(spark, lake):
+    edits = [(3, 4, "early"), (5, 4, "late"), (7, 2, "early"), (9, 1, "last")]
+    rows = [(seq, "field", nid, "business_name", value) for seq, nid, value in edits]
+    fill(lake, **shared_child())
+    catalog_updates.replay_field_edits(lake, table(spark, "metadata_edits", rows).where("edit_seq != 5"))
+    catalog_updates.replay_field_edits(lake, table(spark, "metadata_edits", rows).where("edit_seq IN (5, 9)"))
+    in_order = modelled_changes(catalog_of(spark, **shared_child(), metadata_edits=rows), True)
+    assert rows_of(lake.catalog().table("field_audit")) == in_order
+    names = [name for _, name in rows_of(lake.catalog().fields, "nid", "business_name")]
+    assert names == ["last", "last", "last", "late", "last"]

@@ -72,4 +72,4 @@ def test_tables_lakes_and_settings_are_given_as_paths_and_json(spark, lake, tmp_
             by,
         ]
     )
-    assert rows_of(lake.ledger(), "delivery_id") == [(f"s.e.{KEY}",)]
+    assert rows_of(lake.finished_deliveries("delivery_id")) == [(f"s.e.{KEY}",)]
