@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from lakeintake.operators.ordering import running_totals
 
 # A shard's rows are numbered in 2**12 blocks, so that no task sorts a whole shard.
 SLOT_BLOCK_BITS = 12
+_LEVEL = "array<array<struct<path: string, weight: double, number: int>>>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,17 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
         raise ValueError("Shards have different numbers and finite weights that are not negative")
     if not any(shard.weight for shard in tree):
         raise ValueError("At least one shard has a positive weight")
-    return _descend(F.xxhash64(key.cast("string")), [shard for shard in tree if shard.weight], 1)
+    key_hash = F.xxhash64(key.cast("string"))
+
+    def draw(child: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, child["path"]), 11) + 1) / 2**53
+        return F.struct((-F.log(uniform) / child["weight"]).alias("draw"), child["number"].alias("number"))
+
+    node = F.lit(0)
+    for level in _levels([shard for shard in tree if shard.weight]):
+        children = F.get(F.from_json(F.lit(json.dumps(level)), _LEVEL), node)
+        node = F.array_min(F.transform(children, draw))["number"]
+    return node
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard], key_column: str = "doc_id") -> DataFrame:
@@ -82,20 +93,16 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _descend(key_hash: Column, shards: Sequence[Shard], depth: int) -> Column:
-    """The winner among ``shards``, which agree in their paths above ``depth``. Only the winning child draws on."""
-    if len(shards) == 1:
-        return F.lit(shards[0].number)
-    children: dict[tuple, list[Shard]] = {}
-    for shard in sorted(shards, key=lambda shard: shard.path):
-        children.setdefault(shard.path[:depth], []).append(shard)
-    draws = [_draw(key_hash, path, sum(shard.weight for shard in below)) for path, below in children.items()]
-    least, winner = F.array_min(F.array(*draws)), F.lit(None)
-    for draw, below in zip(draws, children.values()):
-        winner = F.when(draw == least, _descend(key_hash, below, depth + 1)).otherwise(winner)
-    return winner
-
-
-def _draw(key_hash: Column, path: tuple, weight: float) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, F.lit(json.dumps(path))), 11) + 1) / 2**53
-    return -F.log(uniform) / weight
+def _levels(shards: Sequence[Shard]) -> Iterator[list[list[dict]]]:
+    """Regions, racks and shards, listed by the number of their parent. A shard's number is its own."""
+    parents = {(): 0}
+    for depth in (1, 2, 3):
+        weights: dict[tuple, float] = {}
+        for shard in sorted(shards, key=lambda shard: shard.path):
+            weights[shard.path[:depth]] = weights.get(shard.path[:depth], 0.0) + shard.weight
+        numbers = {path: path[-1] if depth == 3 else place for place, path in enumerate(weights)}
+        level = [[] for _ in parents]
+        for path, weight in weights.items():
+            level[parents[path[:-1]]].append({"path": json.dumps(path), "weight": weight, "number": numbers[path]})
+        yield level
+        parents = numbers

@@ -45,6 +45,11 @@ def test_awkward_rows_get_gapless_slots_and_are_written_whole(spark, tmp_path):
     assert stored.select("doc_id", "shard").distinct().count() == len({doc_id for doc_id, _ in rows})
 
 
+def test_a_tree_of_thousands_of_shards_fills_them_all(spark):
+    shards = spark.range(100_000).select(shard_of(F.col("id"), regular_tree(8, 16, 32)))
+    assert shards.distinct().count() == 4096
+
+
 def test_no_rows(spark):
     assert assign_shards(spark.createDataFrame([], DOCS), TREE).isEmpty()
 
