@@ -64,6 +64,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def in_repeatable_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in an order that is the same when a lost task is run again, so that it forms the same blocks.
+
+    A scan has such an order by itself. Shuffled rows come as they are fetched, and are sorted by ``keys``.
+    """
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(*keys) if is_shuffled else rows
+
+
 def growing(table: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the corpus. It is never broadcast, so all sizes get the same plan."""
     return table.hint("merge")

@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import list_array, mix, offsets_of, owners, runs
-from lakeintake.llm.frames import growing, joined_as, spare_name, text_bytes, use_small_batches, with_fields
+from lakeintake.llm.frames import (
+    growing,
+    in_repeatable_order,
+    joined_as,
+    spare_name,
+    text_bytes,
+    use_small_batches,
+    with_fields,
+)
 from lakeintake.llm.packets import pack, unpack
 from lakeintake.operators.ordering import running_totals
 from lakeintake.runtime import materialize
@@ -47,7 +55,7 @@ class Corpus:
     def texts(self) -> DataFrame:
         """``doc``, ``variant`` and the bytes of ``text`` for each row that has an id."""
         keyed = self._docs.select(self._id.alias("doc"), self._variant.alias("variant"), self._text.alias("text"))
-        return keyed.where("doc IS NOT NULL")
+        return in_repeatable_order(keyed.where("doc IS NOT NULL"), "doc", "variant")
 
     def edited(self, spans: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
         """All rows, with their ``removed_spans`` and the fields of ``edit(text bytes, removed spans)``."""

@@ -37,7 +37,7 @@ from lakeintake.llm.arrays import (
     runs,
     without_ranges,
 )
-from lakeintake.llm.frames import distilled
+from lakeintake.llm.frames import distilled, growing
 from lakeintake.llm.packets import PACKETS, bucket_count, pack, reduce_buckets, unpack, unpack_contents
 from lakeintake.llm.spans import SPAN, Corpus, flat_spans, merge_found, pack_found, relaid, spans_of
 from lakeintake.llm.suffix_arrays import longest_previous_factors, sort_suffixes
@@ -88,7 +88,7 @@ def remove_earlier_matches(
         shared, shared_bytes = LoopState().advance(merge_found(counted), size)
 
         n_buckets = bucket_count(spark, shared_bytes or 0, SUFFIXES_PER_BUCKET)
-        candidates = corpus.texts.join(shared, ["doc", "variant"])
+        candidates = corpus.texts.join(growing(shared), ["doc", "variant"])
         segments = candidates.mapInArrow(partial(_deal_segments, min_bytes, n_buckets, crowded), PACKETS)
         return merge_found(reduce_buckets(segments, "segments", partial(_match_suffixes, min_bytes, n_buckets)))
 
