@@ -7,12 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lakeintake.llm.arrays import eight_bytes, flat_bytes, mix, offsets_of, ranges
+from lakeintake.llm.arrays import blocks, eight_bytes, flat_bytes, mix, offsets_of, ranges
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Any large odd number will do: it only has to be invertible modulo 2**64.
 ROLLING_BASE = 0x9E3779B97F4A7C15
+_CACHED_BYTES = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,15 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
-        lengths = self.ends - self.starts
-        chunk_counts = (lengths + 7) // 8
-        positions = np.repeat(self.starts, chunk_counts) + 8 * ranges(0, chunk_counts)
-        remaining = (np.repeat(self.ends, chunk_counts) - positions).astype(np.uint64)
-        chunks = eight_bytes(self.data)[positions] << (64 - 8 * np.minimum(remaining, 8))
-        return np.add.reduceat(mix(mix(chunks) + remaining), offsets_of(chunk_counts)[:-1])
+        ahead, hashes = eight_bytes(self.data), np.empty(len(self.starts), np.uint64)
+        for some in blocks(self.ends - self.starts, _CACHED_BYTES):
+            starts, ends = self.starts[some], self.ends[some]
+            chunk_counts = (ends - starts + 7) // 8
+            positions = np.repeat(starts, chunk_counts) + 8 * ranges(0, chunk_counts)
+            remaining = (np.repeat(ends, chunk_counts) - positions).astype(np.uint64)
+            chunks = ahead[positions] << (64 - 8 * np.minimum(remaining, 8))
+            hashes[some] = np.add.reduceat(mix(mix(chunks) + remaining), offsets_of(chunk_counts)[:-1])
+        return hashes
 
 
 def window_counts(word_counts: np.ndarray, width: int) -> np.ndarray:
