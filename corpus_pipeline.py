@@ -27,8 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that ``docs`` are labelled with, and drop the texts that are clearly in none of them.
 
     Null texts and texts without a letter go. A document's own label plays no part and may be null.
+    If no document has a label there is nothing to judge by, and all texts that have a letter stay.
     """
-    identified = identify_languages(_set_aside(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_set_aside(docs), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restore(identified.where(known), docs)
 
