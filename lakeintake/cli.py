@@ -72,10 +72,10 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one command, and show or save the table that it returns."""
-    given = vars(build_parser().parse_args(arguments))
-    command = COMMANDS[given.pop("command")]
+    given = vars(build_parser(commands).parse_args(arguments))
+    command = commands[given.pop("command")]
     save_to = given.pop("save", None)
     spark = build_session()
     kinds = _parameter_types(command)
@@ -91,11 +91,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(result)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each of ``COMMANDS``."""
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``commands``."""
     parser = argparse.ArgumentParser(prog="lakeintake", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command)
         options = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
