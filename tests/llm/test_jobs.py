@@ -7,7 +7,9 @@ from hashlib import sha256
 import pytest
 from tokenizers import Tokenizer
 
+from lakeintake import cli
 from lakeintake.llm import jobs
+from lakeintake.llm.__main__ import COMMANDS
 from lakeintake.llm.preferences import format_preferences
 from lakeintake.sources.tables import read_table
 from tests.comparing import assert_same_rows, data_dir, run_sql
@@ -54,7 +56,7 @@ def test_held_out_quality_is_predicted(spark):
     rows = jobs.document_quality(spark, data_dir("sf0.1")).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     right = [row.predicted == row.quality for row in rows if row.held_out]
-    assert sum(right) / len(right) > 0.93
+    assert sum(right) / len(right) > 0.99
 
 
 def test_shards_are_even_and_grow_only_into_the_new_one(spark):
@@ -69,3 +71,18 @@ def test_sharding_and_formatting_run_no_python(spark):
     for result in (jobs.document_shards(spark, data_dir("sf0.001")), format_preferences(turns, turns)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD"))
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_bytes, jobs.repeated_words, jobs.near_copies, jobs.document_languages])
+def test_bytes_that_are_not_utf8_stop_no_job(spark, tmp_path, job):
+    # The text is corrupted on purpose.
+    docs = spark.range(3).selectExpr("id AS doc_id", "repeat(string(X'80FF6120C3'), 30) AS text", "'aa' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert len(job(spark, str(tmp_path)).collect()) == 3
+
+
+def test_an_operator_runs_from_the_command_line(spark, tmp_path):
+    spark.createDataFrame([(1, "a b c"), (2, "x a b")], "id long, text string").write.parquet(f"{tmp_path}/docs")
+    options = ["--docs", f"{tmp_path}/docs", "--window", "2", "--id-column", "id", "--save", f"{tmp_path}/cut"]
+    cli.main(["remove_repeated_windows", *options], COMMANDS)
+    assert dict(spark.read.parquet(f"{tmp_path}/cut").select("id", "kept_text").collect()) == {1: "a b c", 2: "x "}

@@ -50,3 +50,8 @@ def test_a_stage_takes_awkward_rows_and_no_rows(spark, folder, name):
         assert result.dtypes == docs.dtypes
         assert result.where("score != 'extra' OR others != 'extra' OR n_chars != length(text)").isEmpty()
     assert not stage(spark, table(spark, []), folder).collect()
+
+
+def test_without_any_label_only_texts_without_letters_go(spark, folder):
+    docs = spark.createDataFrame([(1, "abc", None, None, 3), (2, "123", None, None, 3)], DOCUMENTS)
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()] == [1]
