@@ -55,4 +55,6 @@ def _bag(table: pa.Table) -> Counter:
 
 
 def _hashable(value: object) -> object:
+    if isinstance(value, dict):
+        return _hashable(list(value.values()))
     return tuple(map(_hashable, value)) if isinstance(value, list) else value
