@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import fits
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
+from lakeintake.functions.digests import line_digest
 from lakeintake.functions.text import checked_regex, empty_as_null, matches_rule, whole_number
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.properties import as_columns
@@ -39,9 +40,15 @@ def record_lines(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> Data
 
 
 def record_counts(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:
-    """The ``record_count`` of every delivery that has delimited files."""
+    """The ``record_count``, ``order_size`` and ``content_digest`` of every delivery that has delimited files."""
     deliveries = data_lines(lines, text_format).groupBy(*DELIVERY)
-    return deliveries.agg(F.count_if(is_record(text_format)).alias("record_count"))
+    record_count = F.count_if(is_record(text_format)).alias("record_count")
+    return deliveries.agg(record_count, order_size(text_format), line_digest().alias("content_digest"))
+
+
+def order_size(text_format: TextFormat = QUOTED_CSV) -> Column:
+    """The bytes of some lines with their terminators, as an aggregate."""
+    return F.sum(F.octet_length("line_text") + len(text_format.terminator.encode())).alias("order_size")
 
 
 def parse(lines: DataFrame, text_format: TextFormat = QUOTED_CSV) -> DataFrame:

@@ -83,10 +83,9 @@ class _Run:
             is_rule = F.col("prop_name").rlike(f"^(?:{'|'.join(map(regex_literal, entity_rules.RULE_PREFIXES))})")
             settings = properties.of_scope(catalog.properties, "entity").where(is_rule)
             rules = rules.union(settings.select("entity_nid", F.xxhash64("prop_name", "prop_value")))
-        size = F.sum(F.octet_length("line_text") + len(self._format.terminator.encode()))
         deliveries = (
             lines.groupBy(*DELIVERY)
-            .agg(size.alias("order_size"), line_digest().alias("lines"))
+            .agg(records.order_size(self._format), line_digest().alias("lines"))
             .join(rules.groupBy("entity_nid").agg(content_digest(F.col("rule")).alias("rules")), "entity_nid", "left")
             .join(catalog.named_entities("left"), "entity_nid", "left")
         )
@@ -236,9 +235,10 @@ def load_sources(
     accepted = orders.where(F.col("load_status") == ledger.FINISHED)
     loaded = lookup(records.record_lines(lines, text_format), accepted, DELIVERY, "left_semi")
     at_load_time = {"delivery_key": shared_key}
-    store_records(lake, drift.as_landed(loaded.withColumns(at_load_time), history), text_format)
     emptied = accepted.where("record_count = 0").withColumns(at_load_time).select(*DELIVERY)
-    PARQUET.empty_partitions(drift.as_landed(emptied, history), lake.path("records"), RECORDS_SCHEMA)
+    with lake.attempting(accepted.withColumns(at_load_time), started):
+        store_records(lake, drift.as_landed(loaded.withColumns(at_load_time), history), text_format)
+        PARQUET.empty_partitions(drift.as_landed(emptied, history), lake.path("records"), RECORDS_SCHEMA)
     lake.record(orders.withColumns(at_load_time), started)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.functions.digests import line_digest
 from lakeintake.operators import drift, ledger, properties, records
 from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, with_names
 from lakeintake.operators.joins import lookup
@@ -44,15 +43,18 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
 
         def store() -> None:
             loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")
-            store_records(lake, loaded, text_format)
-            if resent:
-                emptied = pending.where("before IS NOT NULL AND record_count = 0").select(*DELIVERY)
-                PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
+            # Versions that are yet to be committed have no nid that a running order could name.
+            announced = pending.withColumn("entity_nid", F.col("version_nid"))
+            with lake.attempting(announced.join(catalog.named_entities("left"), "entity_nid"), started):
+                store_records(lake, loaded, text_format)
+                if resent:
+                    emptied = pending.where("before IS NOT NULL AND record_count = 0").select(*DELIVERY)
+                    PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
 
         _, (additions, tables) = in_parallel(lake.spark, store, lambda: _changes(catalog, pending, drifted, resent))
         catalog = lake.commit(additions, **tables)
     # A run that stopped after its commit has left orders out, which the next one makes up for.
-    recorded_runs = lake.ledger().select("run_id").distinct()
+    recorded_runs = lake.ledger().where(F.col("load_status") == ledger.FINISHED).select("run_id").distinct()
     unrecorded = lookup(catalog.table("schema_history"), recorded_runs, ["run_id"], "left_anti")
     if count or not unrecorded.isEmpty():
         lake.record(_work_orders(catalog, unrecorded), started)
@@ -124,13 +126,9 @@ def _unloaded(catalog: Catalog, lines: DataFrame, text_format: TextFormat) -> Da
             "last.header_names AS current_names",
         )
     )
-    contents = records.data_lines(lines, text_format).groupBy(*DELIVERY)
-    contents = contents.agg(
-        F.count_if(records.is_record(text_format)).alias("record_count"), line_digest().alias("content_digest")
-    )
     return (
         drift.delivery_headers(lines, text_format)
-        .join(contents, DELIVERY)
+        .join(records.record_counts(lines, text_format), DELIVERY)
         .join(history.select(*DELIVERY, F.struct("*").alias("before")), DELIVERY, "left")
         .where("before.content_digest IS DISTINCT FROM content_digest")
         .join(current, "entity_nid")

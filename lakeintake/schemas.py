@@ -24,8 +24,8 @@ SCHEMAS = {
             entity_name: string, checked: boolean,
             discovered_fields: array<struct<field_name: string, checked: boolean, data_type: string>>>>""",
     "schema_history": """
-        entity_nid bigint, delivery_key string, schema_version int, version_nid bigint,
-        reloaded boolean, record_count bigint, header_names array<string>, content_digest string, run_id string""",
+        entity_nid bigint, delivery_key string, schema_version int, version_nid bigint, reloaded boolean,
+        record_count bigint, order_size bigint, header_names array<string>, content_digest string, run_id string""",
     "work_orders": """
         order_id bigint, order_version bigint, load_type string, load_status string, load_time bigint,
         last_upd_time bigint, start_time bigint, end_time bigint, time_zone_offset bigint,

@@ -127,6 +127,7 @@ def test_one_entitys_drift_does_not_stop_its_source(spark, known_lake):
     dock_loads.load_sources(known_lake, table(spark, "landed_lines", rows), known_lake.catalog().sources, NEW_YEAR)
     assert rows_of(known_lake.ledger(), "entity_nid", "load_status", "record_count") == [
         (1, "FINISHED", 2),
+        (1, "RUNNING", None),
         (2, "FAILED_SCHEMA_CHANGE", 0),
         (3, "NO_DATA", 0),
     ]
@@ -170,5 +171,6 @@ def test_drift_versions_the_entity_however_deliveries_are_divided_into_runs(spar
     second_fields = known_lake.catalog().fields.where(f"entity_nid = {second_nid}")
     assert rows_of(second_fields, "sname", "data_type") == [("city", None), ("id", "INTEGER"), ("name", "STRING")]
     assert rows_of(known_lake.catalog().entities, "group_names") == [(["audit"],)] * 5
-    assert rows_of(known_lake.ledger().where("load_status != 'FINISHED'"), "entity_nid") == [(1,), (second_nid,)]
-    assert known_lake.ledger().count() == 6
+    outcomes = known_lake.ledger().where("load_status != 'RUNNING'")
+    assert rows_of(outcomes.where("load_status != 'FINISHED'"), "entity_nid") == [(1,), (second_nid,)]
+    assert outcomes.count() == known_lake.ledger().select("order_id").distinct().count() == 6
