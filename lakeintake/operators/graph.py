@@ -22,8 +22,8 @@ from lakeintake.operators.joins import fan_out, lookup
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import in_parallel, materialize, materialize_counted, measured
 
-# A node is busy if more jumps than this leave it, or more pairs of jumps meet in it.
-BUSY_PAIRS = 64
+# A node is busy if more jumps than this start or end at it.
+BUSY_DEGREE = 32
 # How many ancestors and descendants each node remembers while cycles are searched.
 LANDMARKS = 16
 # A walk that has this many tables of findings merges the smaller half of them, which keeps its plans short.
@@ -219,14 +219,21 @@ def _unbeaten(offers: DataFrame, known: DataFrame, keys: list[str], beaten: str)
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
-    """Every way to take two jumps in a row from nodes that are not busy, closed to whatever lanes either is."""
-    ends = jumps.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (src, arriving, leaving)").groupBy("src")
-    busy = ends.agg(F.expr("greatest(sum(arriving), 1) * sum(leaving) AS pairs")).where(F.col("pairs") > BUSY_PAIRS)
-    calm = jumps.where(F.col("length") < 2**29).join(busy, "src", "left_anti")
-    leads_on = F.expr("first.dst = second.src AND first.src != second.dst")
-    joined = calm.alias("first").join(calm.alias("second"), leads_on)
-    closed = ["sort_array(array_union(first.closed, second.closed)) AS closed"] if "closed" in jumps.columns else []
-    return joined.selectExpr("first.src", "second.dst", *closed, "2 * first.length AS length").distinct()
+    """The ways to take two jumps in a row that need no busy node, closed to whatever lanes either jump is."""
+    ends = jumps.where(F.col("length") < 2**29).selectExpr("explode(array(src, dst)) AS node", "struct(*) AS jump")
+    arriving = _at_calm_nodes(ends).selectExpr("*", "explode(filter(jumps, jump -> jump.dst = node)) AS first")
+    leaving = F.expr("explode(filter(jumps, jump -> jump.src = node AND jump.dst != first.src))")
+    closed = ", sort_array(array_union(first.closed, second.closed)) AS closed" if "closed" in jumps.columns else ""
+    longer = f"struct(first.src, second.dst{closed}, 2 * first.length AS length) AS jump"
+    pairs = arriving.withColumn("second", leaving).selectExpr("first.src AS node", longer)
+    return _at_calm_nodes(pairs).selectExpr("inline(jumps)")
+
+
+def _at_calm_nodes(ends: DataFrame) -> DataFrame:
+    """The distinct ``jumps`` of each ``node`` that is not busy. Of a busy one, only enough to tell are shuffled."""
+    seen = top_per_group(ends, ["node"], ["jump"], BUSY_DEGREE + 1).groupBy("node")
+    listed = seen.agg(F.collect_set("jump").alias("jumps"), F.count("*").alias("degree"))
+    return listed.where(F.col("degree") <= BUSY_DEGREE)
 
 
 def _merged_if_many(findings: list[tuple[DataFrame, int]]) -> list[tuple[DataFrame, int]]:

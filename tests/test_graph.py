@@ -45,9 +45,9 @@ def test_shortest_hops(spark, seed):
     assert all_hops(spark, random_edges(seed)) == distances(random_edges(seed))
 
 
-@pytest.mark.parametrize("busy_pairs", [0, 3])
-def test_shortest_hops_when_longer_jumps_are_too_costly(spark, monkeypatch, busy_pairs):
-    monkeypatch.setattr(graph, "BUSY_PAIRS", busy_pairs)
+@pytest.mark.parametrize("busy_degree", [0, 3])
+def test_shortest_hops_when_longer_jumps_are_too_costly(spark, monkeypatch, busy_degree):
+    monkeypatch.setattr(graph, "BUSY_DEGREE", busy_degree)
     monkeypatch.setattr(graph, "MAX_FINDINGS", 4)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
     assert all_hops(spark, random_edges(3)) == distances(random_edges(3))
