@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeintake.functions.datatypes import catalog_type
 from lakeintake.operators import discovery, metadata_sync, properties, roles
 from lakeintake.operators.catalog import COLUMN_LIST, new_entities, new_sources, source_renames, with_names
-from lakeintake.runtime import LoopState, materialize
+from lakeintake.runtime import materialize, materialize_with
 from lakeintake.sources.formats import stored_format
 from lakeintake.sources.lake import Lake
 from lakeintake.sources.tables import Catalog, small_table
@@ -157,7 +157,7 @@ def replay_field_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     level = metadata_sync.FIELD
     applied, audit = catalog.table("applied_edits"), catalog.table("field_audit")
     offered = edits.where(F.col("object_level") == level.name).select(*applied.columns)
-    fresh, earliest = LoopState().advance(offered.join(applied, "edit_seq", "left_anti"), F.min("edit_seq"))
+    fresh, earliest = materialize_with(offered.join(applied, "edit_seq", "left_anti"), F.min("edit_seq"))
     if earliest is None:
         return audit.limit(0)
     is_later = F.col("edit_seq") > earliest

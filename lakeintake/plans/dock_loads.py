@@ -21,7 +21,7 @@ from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
 from lakeintake.plans import reject_logs
 from lakeintake.plans.switches import STEPS, LoadSwitches
-from lakeintake.runtime import in_parallel, materialize, materialize_counted, store
+from lakeintake.runtime import in_parallel, materialize, materialize_with
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
@@ -65,14 +65,15 @@ class _Run:
         if self._switches.entity_rules:
             is_read |= F.col("file_name").endswith(manifests.MANIFEST_SUFFIX)
         lines = drift.under_versions(landed.where(is_read), self._history)
-        pending, count = materialize_counted(self._lake.changed(self._deliveries(lines)))
+        news = F.expr("struct(count(*), count(last_state) > 0)")
+        pending, (count, any_reloaded) = materialize_with(self._lake.changed(self._deliveries(lines)), news)
         if not count:
             return
         lines = lookup(lines, pending, DELIVERY, "left_semi")
         with self._lake.attempting(pending, started):
             judge = self._judge_by_entity_rules if self._switches.entity_rules else self._judge
             judged, orders = judge(lines, pending)
-            orders = self._store(materialize(judged), orders)
+            orders = self._store(materialize(judged), orders, any_reloaded)
         self._lake.record(orders.withColumn("run_id", F.lit(self.id)), started)
 
     def _deliveries(self, lines: DataFrame) -> DataFrame:
@@ -112,30 +113,37 @@ class _Run:
         judged = entity_rules.judge(lookup(parts, accepted, DELIVERY), F.col("validation"), self._catalog, self._format)
         return judged, orders
 
-    def _store(self, judged: DataFrame, orders: DataFrame) -> DataFrame:
+    def _store(self, judged: DataFrame, orders: DataFrame, any_reloaded: bool) -> DataFrame:
         """Write the records and all by-products side by side, and return ``orders`` with their counts."""
         lake, switches = self._lake, self._switches
         lines = judged.drop("field_values")
-
-        def count_and_reject() -> DataFrame:
-            counts = judged.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"), *records.class_counts())
-            counted = materialize(orders.join(counts, DELIVERY, "left").fillna(0, counts.columns))
-            if switches.validation is not False or folders.exists(lake.spark, lake.path("quarantine")):
-                reject_logs.write(lake, store(lines.where(records.is_rejected()), self._place("quarantine")), counted)
-            return counted
+        counts = judged.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"), *records.class_counts())
+        counted = materialize(orders.join(counts, DELIVERY, "left").fillna(0, counts.columns))
+        finished = counted.where(F.col("load_status") == ledger.FINISHED)
+
+        def store_records() -> None:
+            self._store_records(judged)
+            if any_reloaded:
+                emptied = self._partitions(finished, "good_count = 0 AND last_state IS NOT NULL")
+                PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
+            if switches.distribution is not False:
+                self._distribute(finished)
 
         def profile() -> None:
             shapes = records.layouts(self._catalog.fields, orders, self._format.max_fields)
             cells = records.cells(self._where("profiling", judged, orders), shapes)
             profiling.field_profiles(cells).write.parquet(self._place("profiles"))
 
-        steps = [count_and_reject, lambda: self._store_records(judged)]
-        if switches.profiling is not False:
-            steps.append(profile)
-        if switches.archiving is not False:
-            steps.append(lambda: self._where("archiving", lines, orders).write.parquet(self._place("archive")))
-        counted, *_ = in_parallel(lake.spark, *steps)
-        self._update_partitions(counted.where(F.col("load_status") == ledger.FINISHED))
+        rejected = lines.where(records.is_rejected())
+        steps = [
+            (True, store_records),
+            (switches.validation, lambda: reject_logs.write(lake, rejected, counted)),
+            (any_reloaded, lambda: reject_logs.empty_surplus(lake, counted.where("last_state IS NOT NULL"))),
+            (switches.validation, lambda: rejected.write.parquet(self._place("quarantine"))),
+            (switches.profiling, profile),
+            (switches.archiving, lambda: self._where("archiving", lines, orders).write.parquet(self._place("archive"))),
+        ]
+        in_parallel(lake.spark, *[step for switch, step in steps if switch is not False])
         return counted
 
     def _store_records(self, judged: DataFrame) -> None:
@@ -143,20 +151,14 @@ class _Run:
         stored = good.select(*LINE, "field_values", _unreadable_line().alias("line_text"))
         PARQUET.write_partitions(stored, self._lake.path("records"), DELIVERY)
 
-    def _update_partitions(self, finished: DataFrame) -> None:
-        """Empty the reloaded deliveries that have no good record now, and distribute those that have."""
-
-        def partitions(orders: DataFrame, condition: str) -> DataFrame:
-            return drift.as_landed(orders.where(condition).select(*DELIVERY), self._history)
+    def _distribute(self, finished: DataFrame) -> None:
+        earlier = self._lake.finished_deliveries(*DELIVERY, "source_nid", "run_id").where("run_id IS NOT NULL")
+        earlier = self._partitions(self._switches.resolved(earlier, self._catalog), "distribution")
+        fresh = self._partitions(finished, "distribution AND good_count > 0")
+        add_partitions(self._switches.table, self._lake.path("records"), RECORDS_SCHEMA, fresh, earlier)
 
-        folder = self._lake.path("records")
-        emptied = partitions(finished, "good_count = 0 AND last_state IS NOT NULL")
-        PARQUET.empty_partitions(emptied, folder, RECORDS_SCHEMA)
-        if self._switches.distribution is not False:
-            earlier = self._lake.finished_deliveries(*DELIVERY, "source_nid", "run_id").where("run_id IS NOT NULL")
-            earlier = partitions(self._switches.resolved(earlier, self._catalog), "distribution")
-            fresh = partitions(finished, "distribution AND good_count > 0")
-            add_partitions(self._switches.table, folder, RECORDS_SCHEMA, fresh, earlier)
+    def _partitions(self, orders: DataFrame, condition: str) -> DataFrame:
+        return drift.as_landed(orders.where(condition).select(*DELIVERY), self._history)
 
     def _where(self, step: str, rows: DataFrame, orders: DataFrame, is_on: bool = True) -> DataFrame:
         """The ``rows`` of the deliveries for which the switch ``step`` is on, or else off."""

@@ -17,7 +17,7 @@ from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, wi
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
 from lakeintake.plans.dock_loads import store_records, typed_columns
-from lakeintake.runtime import LoopState, in_parallel, materialize, materialize_counted
+from lakeintake.runtime import in_parallel, materialize, materialize_counted, materialize_with
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, new_run_id, now_millis
@@ -39,7 +39,7 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
     if count:
         pending = _versioned(catalog, unloaded, text_format).withColumn("run_id", F.lit(new_run_id()))
         news = F.expr("struct(any(starts_version), any(before IS NOT NULL))")
-        pending, (drifted, resent) = LoopState().advance(pending, news)
+        pending, (drifted, resent) = materialize_with(pending, news)
 
         def store() -> None:
             loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")

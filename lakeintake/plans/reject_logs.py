@@ -19,22 +19,23 @@ LINES_PER_LOG = 200_000
 
 
 def write(lake: Lake, rejected: DataFrame, orders: DataFrame) -> None:
-    """Log the ``rejected`` lines of ``orders``, which have their names and counts, in place of any earlier logs.
+    """Log the ``rejected`` lines of ``orders``, which have their names and counts, over any logs of the same names.
 
-    A large delivery gets many logs, each written by a task of its own. Earlier logs that are not
-    written again are emptied, also those under a name that the entity no longer has.
+    A large delivery gets many logs, so that many tasks can write them.
     """
-    n_logs = F.ceil(F.expr("bad_count + ugly_count") / LINES_PER_LOG).alias("n_logs")
-    places = orders.select(*DELIVERY, _stem(lake), n_logs, F.isnotnull("last_state").alias("seen_before"))
     path = F.concat("stem", F.pmod(F.xxhash64(*LINE), "n_logs").cast("string"), F.lit(".gz"))
-    lines = lookup(rejected, places, DELIVERY).withColumns({"path": path, "line": rejects.log_line().cast("binary")})
-    in_order = lines.repartition("path").sortWithinPartitions("path", *LINE).select("path", "line")
-    _run(in_order.mapInArrow(file_tasks.write_packed_lines, "path string"))
+    placed = lookup(rejected, _places(lake, orders), DELIVERY).withColumn("path", path)
+    in_order = placed.repartition("path").sortWithinPartitions("path", *LINE)
+    lines = in_order.select("path", rejects.log_line().cast("binary").alias("line"))
+    _run(lines.mapInArrow(file_tasks.write_packed_lines, "path string"))
 
-    if not (reloaded := places.where("seen_before")).isEmpty():
-        used = lake.ledger().join(reloaded, DELIVERY, "left_semi").select(_stem(lake)).distinct()
-        surplus = used.join(reloaded, "stem", "left").select("stem", F.zeroifnull("n_logs").alias("first"))
-        _run(surplus.mapInArrow(file_tasks.empty_packed_files, "path string"))
+
+def empty_surplus(lake: Lake, orders: DataFrame) -> None:
+    """Empty the earlier logs of ``orders`` that ``write`` does not replace, also those under former names."""
+    places = _places(lake, orders)
+    used = lake.ledger().join(places, DELIVERY, "left_semi").select(_stem(lake)).distinct()
+    surplus = used.join(places, "stem", "left").select("stem", F.zeroifnull("n_logs").alias("first"))
+    _run(surplus.mapInArrow(file_tasks.empty_packed_files, "path string"))
 
 
 def read(lake: Lake) -> DataFrame:
@@ -47,6 +48,11 @@ def read(lake: Lake) -> DataFrame:
     return logged.withColumn("delivery_key", folders.unescaped("delivery_key"))
 
 
+def _places(lake: Lake, orders: DataFrame) -> DataFrame:
+    n_logs = F.ceil(F.expr("bad_count + ugly_count") / LINES_PER_LOG)
+    return orders.select(*DELIVERY, _stem(lake), n_logs.alias("n_logs"))
+
+
 def _stem(lake: Lake) -> Column:
     """The path of a delivery's logs up to their number."""
     names = [F.expr(f"coalesce(nullif({name}, ''), 'unknown')") for name in rejects.DELIVERY_NAMES]

@@ -100,7 +100,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows."""
-    return LoopState().advance(rows, F.count("*"))
+    return materialize_with(rows, F.count("*"))
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, with an ``aggregate`` of the rows that is measured while they are written."""
+    return LoopState().advance(rows, aggregate)
 
 
 def frozen(rows: DataFrame) -> DataFrame:

@@ -129,11 +129,15 @@ def land_files(spark: SparkSession, pattern: str, destination: str) -> DataFrame
 
 
 def _copy(listed: DataFrame, target: Column) -> DataFrame:
-    copies = listed.select("source", target.alias("target"))
+    copies = _dealt_out(listed).select("source", target.alias("target"))
     landed = copies.mapInArrow(file_tasks.copy_files, "source string, target string, byte_count bigint, sha256 string")
     return materialize(landed.selectExpr("target AS landed_path", "byte_count", "sha256"))
 
 
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "source")
+
+
 def _listing(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``source`` and ``size`` of each matching file, and the ``varying_part`` of its path.
 
@@ -144,10 +148,14 @@ def _listing(spark: SparkSession, pattern: str) -> DataFrame:
     root = "/".join(fixed)
     found = spark.range(1, numPartitions=1).select(F.lit(root).alias("source"))
     for depth in range(len(fixed), len(names)):
+        if depth < len(names) - 1 and not _WILDCARDS.keys() & set(names[depth]):
+            found = found.withColumn("source", F.concat("source", F.lit(f"/{names[depth]}")))
+            continue
+        if depth > len(fixed):
+            found = _dealt_out(found)
         name_regex = f"(?!{_SIDE_FILE})" + "".join(_WILDCARDS.get(char) or re.escape(char) for char in names[depth])
         expand = partial(file_tasks.list_matches, name_regex, depth == len(names) - 1)
         found = found.mapInArrow(expand, "source string, size bigint")
-        found = found.repartition(spark.sparkContext.defaultParallelism, "source")
     return found.withColumn("varying_part", F.substr("source", F.lit(len(root) + 1)))
 
 
