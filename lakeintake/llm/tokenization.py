@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import list_array, offsets_of
 from lakeintake.llm.byte_pairs import Vocabulary
-from lakeintake.llm.frames import joined_as, spare_name, text_bytes, use_small_batches, valid_text
+from lakeintake.llm.frames import joined_as, spare_name, text_bytes, use_small_batches, valid_text, with_fields
 
 # This many tokens hold four characters of any length, which is as far as the splitting looks.
 AGREEING_TOKENS = 16
@@ -34,11 +34,13 @@ def encode(
     text_column: str = "text",
     leaf_bytes: int = 4096,
     task_bytes: int = 64 * 1024,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, in place of a column of that name: the ids that the ``tokenizers`` library gives the text.
 
     No token is added, cut off or padded; a special token written in a text gets its id. Only texts of
     more than ``task_bytes`` are shuffled. Neither that size nor ``leaf_bytes`` changes the result.
+    ``and_decode`` also adds what ``decode`` would, without a second Python worker in each task.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows
     get equal results, and no rows give no rows.
@@ -46,29 +48,39 @@ def encode(
     if min(leaf_bytes, task_bytes) < 8:
         raise ValueError("A part of a text has room for at least 8 bytes")
     use_small_batches(docs.sparkSession)
+    schema = "token_ids array<int>" + (", decoded_text string" if and_decode else "")
+
+    def results(encodings: list[np.ndarray]) -> pa.Array:
+        fields = {"token_ids": _id_lists(encodings)}
+        if and_decode:
+            fields["decoded_text"] = _decoded_texts(vocabulary, encodings)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     @F.arrow_udf("array<binary>")
     def halved(texts: pa.Array) -> pa.Array:
         return pa.array([halves(text, task_bytes) for text in texts.to_pylist()])
 
     @F.arrow_udf("array<int>")
+    def encoded_part(parts: pa.Array) -> pa.Array:
+        return _id_lists(encode_texts(vocabulary, parts.to_pylist(), leaf_bytes))
+
+    @F.arrow_udf(schema)
     def encoded(texts: pa.Array) -> pa.Array:
-        return _id_lists(encode_texts(vocabulary, texts.to_pylist(), leaf_bytes))
+        return results(encode_texts(vocabulary, texts.to_pylist(), leaf_bytes))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(schema)
     def joined(texts: pa.Array) -> pa.Array:
-        return _id_lists(concatenate(vocabulary, [[part.values.to_numpy() for part in parts] for parts in texts]))
+        return results(concatenate(vocabulary, [[part.values.to_numpy() for part in parts] for parts in texts]))
 
     text, is_long = valid_text(text_column).cast("binary"), F.length(text_bytes(text_column)) > task_bytes
     digest, name = F.unhex(F.sha2(text, 256)), spare_name(docs, "encoding")
     parts = docs.where(is_long).select(digest.alias("digest"), F.posexplode(halved(text)).alias("place", "part"))
-    parts = parts.dropDuplicates(["digest", "place"]).withColumn("ids", encoded("part"))
+    parts = parts.dropDuplicates(["digest", "place"]).withColumn("ids", encoded_part("part"))
     wholes = parts.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
     # Under a key of its own the join gets a shuffle of its own, which Spark can split at a much copied text.
-    wholes = wholes.select(F.hex("digest").alias("key"), joined("parts.ids").alias("ids"))
-    long_docs = joined_as(docs.where(is_long), wholes, name, key=F.hex(digest))
-    long_docs = long_docs.withColumn("token_ids", F.col(name)["ids"]).drop(name)
-    return docs.where(~is_long).withColumn("token_ids", encoded(text)).union(long_docs)
+    wholes = wholes.select(F.hex("digest").alias("key"), joined("parts.ids").alias("result"))
+    long_docs = with_fields(joined_as(docs.where(is_long), wholes, name, key=F.hex(digest)), F.col(name)["result"])
+    return with_fields(docs.where(~is_long), encoded(text)).union(long_docs.drop(name))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -81,8 +93,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
     def decode_lists(lists: pa.Array) -> pa.Array:
         ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
-        texts = (vocabulary.decode(ids[start:end]) for start, end in zip(offsets, offsets[1:]))
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _decoded_texts(vocabulary, np.split(ids, offsets[1:-1]))
 
     return docs.withColumn("decoded_text", F.arrow_udf(decode_lists, "string")(ids_column))
 
@@ -142,3 +153,7 @@ def _window(
 
 def _id_lists(encodings: list[np.ndarray]) -> pa.Array:
     return list_array(np.concatenate(encodings), offsets_of([len(ids) for ids in encodings]))
+
+
+def _decoded_texts(vocabulary: Vocabulary, encodings: list[np.ndarray]) -> pa.Array:
+    return pa.array([vocabulary.decode(ids).decode(errors="replace") for ids in encodings], pa.string())

@@ -34,12 +34,14 @@ def test_any_cut_of_any_text_gives_the_librarys_ids(vocabulary, library, texts,
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
-def test_awkward_and_very_long_texts_make_the_round_trip(spark, vocabulary, library):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_awkward_and_very_long_texts_make_the_round_trip(spark, vocabulary, library, in_one_pass):
     unbroken = prose(2, 30_000).replace(" ", "")
     long = [prose(1, 100_000), unbroken, unbroken, "a" * 200_001, " " * 70_000 + "x", "<|endoftext|>" * 6000]
     rows = [*awkward_corpus(), *[(None, text) for text in long]]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "token_ids", "decoded_text", "_encoding", "ids")
-    result = tokenization.decode(tokenization.encode(docs, vocabulary), vocabulary).collect()
+    encoded = tokenization.encode(docs, vocabulary, and_decode=in_one_pass)
+    result = (encoded if in_one_pass else tokenization.decode(encoded, vocabulary)).collect()
     assert len(result) == len(rows)
     for row in result:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
