@@ -44,8 +44,9 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has too, and drop the documents of which that leaves nothing but white space."""
-    cut = remove_earlier_matches(_set_aside(docs)).where(r"n_removed = 0 OR kept_text RLIKE '\\S'")
-    kept = _restore(cut.withColumn("text", F.expr("if(n_removed = 0, text, kept_text)")), docs)
+    rest = F.when(F.col("n_removed") == 0, F.array("text")).when(F.col("kept_text").rlike(r"\S"), F.array("kept_text"))
+    # Dropping rows by way of a generator keeps the optimizer from cutting each text a second time for a filter.
+    kept = _restore(remove_earlier_matches(_set_aside(docs)).withColumn("text", F.explode(rest)), docs)
     return kept.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
@@ -57,8 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and whether decoding them gives its text back."""
-    vocabulary = standard_vocabulary()
-    decoded = tokenization.decode(tokenization.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = tokenization.encode(docs.select("doc_id", "text"), standard_vocabulary(), and_decode=True)
     round_trip = "decoded_text = coalesce(text, '') AS round_trip"
     return decoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", round_trip)
 
