@@ -3,7 +3,8 @@
 Vectors are sorted by their grid cells on the leading principal axes and cut into *sequences* of equal
 length. The whole order is then joined with itself recursively: a pair of intervals is split into pairs
 of smaller ones unless their bounding boxes are provably too far apart. Spark does this down to pairs
-of sequences, and a task goes on from there. Tasks report link counts and spanning links, never pairs.
+of sequences. A task goes on from there with a square *tile* of such pairs, so that each sequence it
+fetches serves a whole row of them. Tasks report link counts and spanning links, never pairs.
 
 Equal vectors enter the join once, with a weight. How much is skipped depends on the data: vectors
 that spread evenly over many dimensions leave little to skip, for this as for any exact method.
@@ -11,24 +12,27 @@ that spread evenly over many dimensions leave little to skip, for this as for an
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.llm.arrays import list_array
+from lakeintake.llm.arrays import list_array, offsets_of
 from lakeintake.llm.components import connected_components, with_components
-from lakeintake.llm.frames import distilled, use_small_batches
-from lakeintake.llm.grid_join import Grid, unit_vectors, unite
+from lakeintake.llm.frames import distilled, growing, use_small_batches
+from lakeintake.llm.grid_join import Grid, roots, unit_vectors, unite
 from lakeintake.operators.ordering import number_rows
 from lakeintake.runtime import materialize, materialize_counted
 from lakeintake.sources.tables import empty_table
 
 _FAN_OUT = 32
-_PAIRS_PER_TASK = 8
+# A task holds at most twice this many sequences.
+_MAX_TILE_SIDE = 16
 _SEQUENCES = "number long, low array<double>, high array<double>, nodes binary, weights binary, vectors binary"
 _FINDINGS = "node long, leader long, n_links long"
 
@@ -106,13 +110,20 @@ def _join_all(
     sequences = numbered.groupBy("number").applyInArrow(lambda table: _pack_sequence(grid, table), _SEQUENCES)
     sequences, sequence_count = materialize_counted(sequences)
     pairs, pair_count = materialize_counted(close_pairs(sequences, sequence_count, grid.epsilon))
-    content = F.struct("nodes", "weights", "vectors")
-    tasks = max(pair_count // _PAIRS_PER_TASK, classes.sparkSession.sparkContext.defaultParallelism)
-    for side in ("a", "b"):
-        # The pairs are tiny but their work is not, so their number of partitions is fixed here.
-        contents = sequences.select(F.col("number").alias(side), content.alias(f"content_{side}"))
-        pairs = pairs.repartition(min(tasks, sequence_count), side).join(contents.hint("merge"), side)
-    return pairs.repartition(tasks, "a", "b").mapInArrow(partial(_join_sequences, grid, dtype), _FINDINGS)
+    cores = classes.sparkSession.sparkContext.defaultParallelism
+    side = min(max(math.isqrt(pair_count // cores), 1), _MAX_TILE_SIDE)
+    # The seats are tiny but their work is not, so their number of partitions is fixed here.
+    tasks = max(2 * pair_count // side**2, cores)
+    seats = tile_seats(pairs, side).repartition(min(tasks, sequence_count), "number")
+    tiles = seats.join(growing(sequences.drop("low", "high")), "number").repartition(tasks, "row", "column")
+    return tiles.groupBy("row", "column").applyInArrow(lambda tile: _join_tile(grid, dtype, tile), _FINDINGS)
+
+
+def tile_seats(pairs: DataFrame, side: int) -> DataFrame:
+    """Each sequence ``number`` that the tile at ``row`` and ``column`` needs, once, with its ``partners`` there."""
+    ends = "stack(2, a, b, b, NULL) AS (number, partner)"
+    tiled = pairs.selectExpr(f"a div {side} AS row", f"b div {side} AS column", ends)
+    return tiled.groupBy("row", "column", "number").agg(F.collect_list("partner").alias("partners"))
 
 
 def close_pairs(sequences: DataFrame, count: int, epsilon: float) -> DataFrame:
@@ -175,22 +186,24 @@ def _pack_sequence(grid: Grid, rows: pa.Table) -> pa.Table:
     )
 
 
-def _join_sequences(grid: Grid, dtype: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each linked vector of each pair of sequences, its weighted links and the first vector that it reaches."""
-    for pair in (row for batch in batches for row in batch.to_pylist()):
-        sides = [pair["content_a"]] if pair["a"] == pair["b"] else [pair["content_a"], pair["content_b"]]
-        nodes, weights, values = (
-            np.frombuffer(b"".join(side[field] for side in sides), kind)
-            for field, kind in (("nodes", np.int64), ("weights", np.int64), ("vectors", dtype))
-        )
-        left = slice(0, len(sides[0]["nodes"]) // nodes.itemsize)
-        right = left if len(sides) == 1 else slice(left.stop, len(nodes))
-        n_links, leaders = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for some, others in grid.links(unit_vectors(values.reshape(len(nodes), -1)), left, right):
-            np.add.at(n_links, some, weights[others])
-            np.add.at(n_links, others, weights[some])
-            unite(leaders, some, others)
-        yield pa.record_batch({"node": nodes, "leader": nodes[leaders], "n_links": n_links}).filter(n_links > 0)
+def _join_tile(grid: Grid, dtype: np.dtype, tile: pa.Table) -> pa.Table:
+    """For each vector that has links within a tile, their weight and the first vector that it reaches."""
+    tile = tile.sort_by("number")
+    nodes, weights, values = (
+        np.frombuffer(b"".join(tile[field].to_pylist()), kind)
+        for field, kind in (("nodes", np.int64), ("weights", np.int64), ("vectors", dtype))
+    )
+    offsets = offsets_of(pc.binary_length(tile["nodes"]).to_numpy() // nodes.itemsize).tolist()
+    intervals = dict(zip(tile["number"].to_pylist(), map(slice, offsets, offsets[1:])))
+    partners = zip(intervals.values(), tile["partners"].to_pylist())
+    pairs = [(interval, intervals[number]) for interval, numbers in partners for number in numbers]
+    n_links, leaders = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for some, others in grid.links(unit_vectors(values.reshape(len(nodes), -1)), pairs):
+        np.add.at(n_links, some, weights[others])
+        np.add.at(n_links, others, weights[some])
+        unite(leaders, some, others)
+    linked = np.flatnonzero(n_links)
+    return pa.table({"node": nodes[linked], "leader": nodes[roots(leaders, linked)], "n_links": n_links[linked]})
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +27,13 @@ class Grid:
         """Each vector's cell number along each axis."""
         return np.floor(vectors @ self.axes / self.epsilon).astype(np.int32)
 
-    def links(self, vectors: np.ndarray, left: slice, right: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The linked pairs of two intervals of ``vectors``, block by block. The intervals are equal or disjoint."""
-        return self._join(vectors, np.asfortranarray(vectors @ self.axes), left, right)
+    def links(
+        self, vectors: np.ndarray, pairs: Iterable[tuple[slice, slice]]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The links within ``pairs`` of equal or disjoint intervals of ``vectors``, block by block."""
+        places = np.asfortranarray(vectors @ self.axes)
+        for left, right in pairs:
+            yield from self._join(vectors, places, left, right)
 
     def _join(
         self, vectors: np.ndarray, places: np.ndarray, left: slice, right: slice
@@ -58,9 +62,18 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Update ``leaders``, which name the first member of each one's component, for links from ``left`` to ``right``."""
-    while (apart := leaders[left] != leaders[right]).any():
-        left, right = leaders[left[apart]], leaders[right[apart]]
+    """Link ``left`` to ``right`` in the forest ``leaders``, where each member names itself or an earlier one."""
+    left, right = leaders[left], leaders[right]
+    while (apart := left != right).any():
+        left, right = roots(leaders, left[apart]), roots(leaders, right[apart])
         np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := leaders[leaders], leaders):
-            leaders[:] = higher
+
+
+def roots(leaders: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The first member of the component of each of ``members``. The paths there are shortened on the way."""
+    found = leaders[members]
+    while not np.array_equal(higher := leaders[leaders[found]], found):
+        leaders[found] = higher
+        found = higher
+    leaders[members] = found
+    return found

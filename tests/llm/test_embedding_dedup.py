@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from lakeintake.llm.embedding_dedup import close_pairs, group_near_vectors
-from lakeintake.llm.grid_join import Grid, unit_vectors
+from lakeintake.llm.embedding_dedup import close_pairs, group_near_vectors, tile_seats
+from lakeintake.llm.grid_join import Grid, roots, unit_vectors, unite
 from tests.llm.samples import bag, components, with_clashing_columns
 
 
@@ -50,5 +50,23 @@ def test_a_task_finds_each_link_once():
     grid = Grid(np.eye(3), 0.99)
     vectors = unit_vectors(np.random.default_rng(1).normal(size=(3000, 3)))
     vectors = vectors[np.lexsort(grid.cells(vectors).T[::-1])]
-    found = [sorted(pair) for block in grid.links(vectors, slice(0, 3000), slice(0, 3000)) for pair in zip(*block)]
+    found = [sorted(pair) for block in grid.links(vectors, [(slice(0, 3000), slice(0, 3000))]) for pair in zip(*block)]
     assert sorted(found) == np.argwhere(np.triu(vectors @ vectors.T >= 0.99, 1)).tolist()
+
+
+def test_a_tile_fetches_each_sequence_once_and_keeps_every_pair(spark):
+    pairs = [(a, b) for a in range(48) for b in range(a, 48)]
+    seats = tile_seats(spark.createDataFrame(pairs, "a long, b long"), 16).collect()
+    assert sorted((seat.number, partner) for seat in seats for partner in seat.partners) == pairs
+    assert len(seats) == 3 * 48
+
+
+def test_links_that_come_in_blocks_give_the_components_of_all():
+    chance = np.random.default_rng(2)
+    chain = chance.permutation(1000)
+    links = chance.permutation([*zip(chain, chain[1:]), *chance.integers(1000, 3000, (1000, 2))])
+    leaders = np.arange(3000)
+    for block in np.array_split(links, 7):
+        unite(leaders, *block.T)
+    expected = components(range(3000), links.tolist())
+    assert roots(leaders, np.arange(3000)).tolist() == [expected[member] for member in range(3000)]
