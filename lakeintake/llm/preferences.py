@@ -67,11 +67,28 @@ def format_preferences(
     to no pair. Equal conversations have empty completions; if one side is missing, so is the prompt.
     Texts are never cut, and no rows give no rows.
     """
+    sides = [
+        turns.select(F.col(id_column).alias("id"), F.lit(side).alias("side"), *_turn_fields())
+        for side, turns in zip(SIDES, (chosen, rejected))
+    ]
+    formatted = format_sided_turns(sides[0].union(sides[1]), template, "id", turns_per_part)
+    return formatted.withColumnRenamed("id", id_column)
+
+
+def format_sided_turns(
+    sided: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id", turns_per_part: int = 1024
+) -> DataFrame:
+    """``format_preferences`` for one table of both conversations, whose ``side`` is ``chosen`` or ``rejected``.
+
+    Rows with any other or a null side belong to no pair. Where a pair's rows lie together, as they
+    mostly do in one table, the text of a turn that both sides have is shuffled only once.
+    """
     if turns_per_part < 1:
         raise ValueError("A part has room for at least one turn")
-    sides = [_turns(turns, side, id_column, turns_per_part) for side, turns in zip(SIDES, (chosen, rejected))]
-    turns = sides[0].union(sides[1])
-    digests = _parts(turns.withColumn("text", F.unhex(F.sha2("text", 256))))
+    turns = _turns(sided, id_column, turns_per_part)
+    # Only a pair of several parts has to learn whether it forked in an earlier one.
+    divided = lookup(turns, turns.where("part > 0").select("id").distinct(), ["id"], "left_semi")
+    digests = _parts(divided.withColumn("text", F.unhex(F.sha2("text", 256))))
     forks = F.col("n_common") < F.greatest(*map(F.size, SIDES))
     earlier_parts = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     after_fork = digests.select("id", "part", F.bool_or(forks).over(earlier_parts).alias("forked")).where("forked")
@@ -85,21 +102,34 @@ def format_preferences(
     return parts.select(F.col("id").alias(id_column), "part", "n_prompt_turns", *columns)
 
 
-def _turns(turns: DataFrame, side: str, id_column: str, turns_per_part: int) -> DataFrame:
-    return turns.where(F.col(id_column).isNotNull()).select(
+def _turn_fields() -> list[Column]:
+    return [F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")]
+
+
+def _turns(sided: DataFrame, id_column: str, turns_per_part: int) -> DataFrame:
+    turn, role, text = _turn_fields()
+    return sided.where(F.col(id_column).isNotNull() & F.col("side").isin(*SIDES)).select(
         F.col(id_column).alias("id"),
         F.expr(f"greatest(bigint(turn) div {turns_per_part}, 0)").alias("part"),
-        F.lit(side).alias("side"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
-        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        "side",
+        F.coalesce(turn, F.lit(2**63 - 1)).alias("turn"),
+        F.coalesce(role, F.lit("unknown")).alias("role"),
+        F.coalesce(text, F.lit("")).alias("text"),
     )
 
 
 def _parts(turns: DataFrame) -> DataFrame:
-    """Each part's turns of both sides in order, and ``n_common``: how many leading turns are equal."""
+    """Each part's turns of both sides in order, and ``n_common``: how many leading turns are equal.
+
+    The distinct turns of a part travel as one list, from which each side picks its own by their hashes.
+    """
+
+    def picked(side: str) -> Column:
+        return F.filter("turns", lambda turn: F.array_contains(side, F.xxhash64(turn))).alias(side)
+
     turn = F.struct("turn", "role", "text")
-    listed = [F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES]
+    hashes = [F.collect_set(F.when(F.col("side") == side, F.xxhash64(turn))).alias(side) for side in SIDES]
+    gathered = turns.groupBy("id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"), *hashes)
     equal = F.expr("zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)")
     n_common = (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
-    return turns.groupBy("id", "part").agg(*listed).withColumn("n_common", n_common)
+    return gathered.select("id", "part", *map(picked, SIDES)).withColumn("n_common", n_common)

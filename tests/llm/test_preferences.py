@@ -5,7 +5,7 @@ from itertools import takewhile
 
 import pytest
 
-from lakeintake.llm.preferences import ChatTemplate, format_preferences
+from lakeintake.llm.preferences import ChatTemplate, format_preferences, format_sided_turns
 from tests.llm.samples import with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -72,5 +72,15 @@ def test_the_parts_of_random_pairs_add_up_to_the_brute_force_result(spark, turns
             assert [text for part in parts for text in masked(part, side)] == trained
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_one_table_of_both_sides_wherever_its_rows_lie(spark, partitions):
+    shared = [(1, turn, "me", "same", side) for turn in (0, 2) for side in ("chosen", "rejected")]
+    replies = [(1, 1, "bot", "yes", "chosen"), (1, 1, "bot", "no", "rejected")]
+    strays = [(1, 0, "me", "draft", "other"), (2, 0, "me", "draft", None)]
+    sided = spark.createDataFrame([*shared, *replies, *strays], f"{TURNS}, side string").repartition(partitions)
+    [row] = format_sided_turns(sided, BRIEF).collect()
+    assert (row.prompt, row.chosen, row.rejected) == ("<me:same>|", "<bot:yes>|<me:same>|", "<bot:no>|<me:same>|")
+
+
 def test_no_rows(spark):
     assert formatted(spark, [], []) == []
