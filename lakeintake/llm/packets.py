@@ -3,25 +3,35 @@
 A Spark row for each word window costs several times the size of the corpus. Here a task sorts its
 records into buckets and emits one row per bucket. Spark shuffles those rows, and each bucket is
 then worked on alone. The number of buckets grows with the input, so their size does not.
+
+With millions of buckets a task would have a record or less for each. It then sends one packet to each
+*district* of buckets, where a relay merges the packets of many tasks and deals them out again. There
+are as many districts as buckets in one, so packets stay full on both legs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from lakeintake.llm.arrays import flat_bytes, runs
+from lakeintake.llm.arrays import binary_array, flat_bytes, offsets_of, runs
 
-PACKETS = "bucket int, kind string, n_records int, records binary, n_bytes long, content binary"
+# Up to this many buckets, small packets cost less than a second shuffle. The result is the same either way.
+MAX_DIRECT_BUCKETS = 2**14
+PACKETS = "bucket int, kind string, n_records int, record_size int, records binary, n_bytes long, content binary"
+# What a record carries on its way to a relay: its bucket and the size of its content.
+_ADDRESS = np.dtype([("bucket", "i4"), ("n_bytes", "i4")])
 _SCHEMA = pa.schema(
     {
         "bucket": pa.int32(),
         "kind": pa.string(),
         "n_records": pa.int32(),
+        "record_size": pa.int32(),
         "records": pa.binary(),
         "n_bytes": pa.int64(),
         "content": pa.binary(),
@@ -34,6 +44,31 @@ def bucket_count(spark: SparkSession, size: int, bucket_size: int) -> int:
     return max(-(-size // bucket_size), spark.sparkContext.defaultParallelism)
 
 
+def deal(
+    kind: str, records: np.ndarray, hashes: np.ndarray, n_buckets: int, contents: pa.Array | None = None
+) -> pa.RecordBatch:
+    """Packets that ``by_bucket`` brings together so that records with equal ``hashes`` meet."""
+    buckets = (hashes % n_buckets).astype(np.int64)
+    if n_buckets <= MAX_DIRECT_BUCKETS:
+        return pack(kind, records, buckets, contents)
+    envelopes = np.zeros(len(records), _envelope(records.itemsize))
+    envelopes["record"], envelopes["bucket"] = records.view(envelopes.dtype["record"]), buckets
+    if contents is not None:
+        envelopes["n_bytes"] = pc.binary_length(contents)
+    width = math.isqrt(n_buckets) + 1
+    districts, places = np.divmod(buckets, width)
+    # A sum picks the relay whatever the order of the records, so a repeated task picks the same one.
+    relays = np.bincount(districts, places).astype(np.int64) % width
+    return pack(kind, envelopes, districts * width + relays[districts], contents)
+
+
+def by_bucket(packets: DataFrame, n_buckets: int, kind: str) -> GroupedData:
+    """The ``packets`` dealt to ``n_buckets``, by bucket. Those of one ``kind`` have arrived; others are unchanged."""
+    if n_buckets > MAX_DIRECT_BUCKETS:
+        packets = packets.groupBy("bucket", "kind").applyInArrow(lambda some: _relay(kind, some), PACKETS)
+    return packets.groupBy("bucket")
+
+
 def pack(kind: str, records: np.ndarray, buckets: np.ndarray, contents: pa.Array | None = None) -> pa.RecordBatch:
     """One packet for each bucket, with its share of the structured array ``records`` and of their ``contents``."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
@@ -47,7 +82,8 @@ def pack(kind: str, records: np.ndarray, buckets: np.ndarray, contents: pa.Array
         data, offsets = flat_bytes(contents.take(order))
         sizes = offsets[starts + lengths] - offsets[starts]
         texts = [codec.compress(data[a : a + size], asbytes=True) for a, size in zip(offsets[starts], sizes)]
-    return pa.record_batch([buckets[order[starts]], [kind] * len(starts), lengths, packed, sizes, texts], _SCHEMA)
+    kinds, record_sizes = [kind] * len(starts), [records.itemsize] * len(starts)
+    return pa.record_batch([buckets[order[starts]], kinds, lengths, record_sizes, packed, sizes, texts], _SCHEMA)
 
 
 def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
@@ -66,7 +102,9 @@ def unpack_contents(packets: pa.Table) -> bytes:
     return b"".join(map(codec.decompress, packets["content"].to_pylist(), packets["n_bytes"].to_pylist()))
 
 
-def reduce_buckets(packets: DataFrame, kind: str, reduce: Callable[[pa.Table], Iterable[pa.RecordBatch]]) -> DataFrame:
+def reduce_buckets(
+    packets: DataFrame, n_buckets: int, kind: str, reduce: Callable[[pa.Table], Iterable[pa.RecordBatch]]
+) -> DataFrame:
     """Replace each bucket's packets of one ``kind`` by those that ``reduce`` makes of them."""
 
     def reduce_bucket(bucket: pa.Table) -> pa.Table:
@@ -74,4 +112,18 @@ def reduce_buckets(packets: DataFrame, kind: str, reduce: Callable[[pa.Table], I
         others = bucket.filter(pc.field("kind") != kind).cast(_SCHEMA)
         return pa.Table.from_batches([*others.to_batches(), *(reduce(chosen) if len(chosen) else [])], _SCHEMA)
 
-    return packets.groupBy("bucket").applyInArrow(reduce_bucket, PACKETS)
+    return by_bucket(packets, n_buckets, kind).applyInArrow(reduce_bucket, PACKETS)
+
+
+def _envelope(record_size: int) -> np.dtype:
+    return np.dtype([("record", f"V{record_size}"), *_ADDRESS.descr])
+
+
+def _relay(kind: str, packets: pa.Table) -> pa.Table:
+    """Merge ``packets`` of one district into one for each bucket, if they are of this ``kind``."""
+    if packets["kind"][0].as_py() != kind:
+        return packets
+    envelopes, contents = unpack(packets, _envelope(packets["record_size"][0].as_py() - _ADDRESS.itemsize)), None
+    if not packets["content"].null_count:
+        contents = binary_array(np.frombuffer(unpack_contents(packets), np.uint8), offsets_of(envelopes["n_bytes"]))
+    return pa.table(pack(kind, envelopes["record"], envelopes["bucket"], contents))

@@ -22,7 +22,7 @@ from lakeintake.llm.frames import (
     use_small_batches,
     with_fields,
 )
-from lakeintake.llm.packets import pack, unpack
+from lakeintake.llm.packets import by_bucket, deal, unpack
 from lakeintake.operators.ordering import running_totals
 from lakeintake.runtime import materialize
 
@@ -96,12 +96,12 @@ def flat_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def pack_found(spans: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Packets that take ``spans`` to the buckets of their documents, for ``merge_found``."""
-    return pack("found", relaid(spans, SPAN), mix(mix(spans["doc"]) + spans["variant"].astype(np.uint64)) % n_buckets)
+    return deal("found", relaid(spans, SPAN), mix(mix(spans["doc"]) + spans["variant"].astype(np.uint64)), n_buckets)
 
 
-def merge_found(packets: DataFrame) -> DataFrame:
+def merge_found(packets: DataFrame, n_buckets: int) -> DataFrame:
     """``doc``, ``variant`` and ascending ``spans``, in which found spans that overlap or touch have become one."""
-    by_document = packets.where("kind = 'found'").groupBy("bucket")
+    by_document = by_bucket(packets.where("kind = 'found'"), n_buckets, "found")
     return by_document.applyInArrow(_merge_bucket, f"doc long, variant long, spans {SPANS}")
 
 

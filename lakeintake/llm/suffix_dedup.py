@@ -38,7 +38,7 @@ from lakeintake.llm.arrays import (
     without_ranges,
 )
 from lakeintake.llm.frames import distilled, growing
-from lakeintake.llm.packets import PACKETS, bucket_count, pack, reduce_buckets, unpack, unpack_contents
+from lakeintake.llm.packets import PACKETS, bucket_count, deal, pack, reduce_buckets, unpack, unpack_contents
 from lakeintake.llm.spans import SPAN, Corpus, flat_spans, merge_found, pack_found, relaid, spans_of
 from lakeintake.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from lakeintake.runtime import LoopState, materialize
@@ -81,16 +81,18 @@ def remove_earlier_matches(
     def find_matches() -> DataFrame:
         n_buckets = bucket_count(spark, corpus.n_bytes, TEXT_BYTES_PER_ANCHOR_BUCKET)
         sightings = corpus.texts.mapInArrow(partial(_list_anchors, min_bytes, n_buckets), PACKETS)
-        counted = materialize(reduce_buckets(sightings, "anchors", partial(_count_anchors, crowded_from, n_buckets)))
+        count = partial(_count_anchors, crowded_from, n_buckets)
+        counted = materialize(reduce_buckets(sightings, n_buckets, "anchors", count))
         crowded = np.zeros(CROWDED_SLOTS, bool)
         crowded[counted.where("kind = 'crowded'").select("bucket").distinct().toArrow()[0].to_numpy()] = True
         size = F.expr("sum(aggregate(spans.length, 0L, (total, length) -> total + length))")
-        shared, shared_bytes = LoopState().advance(merge_found(counted), size)
+        shared, shared_bytes = LoopState().advance(merge_found(counted, n_buckets), size)
 
         n_buckets = bucket_count(spark, shared_bytes or 0, SUFFIXES_PER_BUCKET)
         candidates = corpus.texts.join(growing(shared), ["doc", "variant"])
         segments = candidates.mapInArrow(partial(_deal_segments, min_bytes, n_buckets, crowded), PACKETS)
-        return merge_found(reduce_buckets(segments, "segments", partial(_match_suffixes, min_bytes, n_buckets)))
+        matched = reduce_buckets(segments, n_buckets, "segments", partial(_match_suffixes, min_bytes, n_buckets))
+        return merge_found(matched, n_buckets)
 
     cut = F.arrow_udf(_cut_bytes, "n_bytes long, n_removed long, kept_bytes binary, kept_text string")
     return corpus.edited(distilled(spark, find_matches), cut)
@@ -112,7 +114,7 @@ def _list_anchors(min_bytes: int, n_buckets: int, batches: Iterable[pa.RecordBat
             sent = sightings["n_docs"] == 1
             yield pack_found(segments.compress(~sent), n_buckets)
             sent[order[firsts]] = True
-            yield pack("anchors", sightings.compress(sent), segments["anchor"][sent].astype(np.uint32) % n_buckets)
+            yield deal("anchors", sightings.compress(sent), segments["anchor"][sent].astype(np.uint32), n_buckets)
 
 
 def _count_anchors(crowded_from: int, n_buckets: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -149,10 +151,10 @@ def _deal_segments(
             segments, contents, later_segments = _combine_copies(data, block)
             calm = ~crowded[(segments["anchor"] >> 32) % CROWDED_SLOTS]
             routes = segments["anchor"][calm]
-            yield pack("segments", relaid(segments[calm], SPAN), routes % n_buckets, contents.filter(calm))
+            yield deal("segments", relaid(segments[calm], SPAN), routes, n_buckets, contents.filter(calm))
             singles, contents, later_singles = _combine_copies(data, _divide(segments[~calm], min_bytes, 1))
             routes = np.fromiter(map(zlib.crc32, contents.to_pylist()), np.int64)
-            yield pack("segments", relaid(singles, SPAN), routes % n_buckets, contents)
+            yield deal("segments", relaid(singles, SPAN), routes, n_buckets, contents)
             yield pack_found(np.concatenate([later_segments, later_singles]), n_buckets)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import mix, owners, ranges, runs, text_blocks, without_ranges
 from lakeintake.llm.frames import distilled
-from lakeintake.llm.packets import PACKETS, bucket_count, pack, reduce_buckets, unpack
+from lakeintake.llm.packets import PACKETS, bucket_count, deal, reduce_buckets, unpack
 from lakeintake.llm.spans import SPAN, Corpus, flat_spans, merge_found, pack_found, spans_of
 from lakeintake.llm.words import Words, rolling_hashes, window_counts
 
@@ -51,7 +51,7 @@ def remove_repeated_windows(
 
     def find_repeats() -> DataFrame:
         windows = corpus.texts.mapInArrow(partial(_hash_windows, window, n_buckets), PACKETS)
-        return merge_found(reduce_buckets(windows, "windows", partial(_count_bucket, n_buckets)))
+        return merge_found(reduce_buckets(windows, n_buckets, "windows", partial(_count_bucket, n_buckets)), n_buckets)
 
     cut = F.arrow_udf(_cut_words, "n_words long, n_removed long, kept_text string")
     return corpus.edited(distilled(docs.sparkSession, find_repeats), cut)
@@ -65,8 +65,8 @@ def _hash_windows(width: int, n_buckets: int, batches: Iterable[pa.RecordBatch])
         windows = spans_of(block, owners(counts), ranges(0, counts), width, _WINDOW)
         windows["hash"] = rolling_hashes(tokens, starts, width)
         later = _is_later(windows)
-        buckets = mix(rolling_hashes(tokens, starts[~later], width, _BUCKET_BASE)) % n_buckets
-        yield pack("windows", windows.compress(~later), buckets)
+        routes = mix(rolling_hashes(tokens, starts[~later], width, _BUCKET_BASE))
+        yield deal("windows", windows.compress(~later), routes, n_buckets)
         yield pack_found(windows.compress(later), n_buckets)
 
 

@@ -67,3 +67,9 @@ def test_very_long_texts_are_matched_across_blocks(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_bytes(spark, rows):
     assert bag(found(remove_earlier_matches(spark.createDataFrame(rows, DOCS)))) == bag(brute_force(rows))
+
+
+def test_the_buckets_of_a_hundred_terabytes_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("lakeintake.llm.suffix_dedup.bucket_count", lambda *_: 50_000_000)
+    result = remove_earlier_matches(spark.createDataFrame(awkward_corpus(), DOCS), crowded_from=25)
+    assert bag(found(result)) == bag(brute_force(awkward_corpus()))

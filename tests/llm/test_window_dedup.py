@@ -32,6 +32,12 @@ def test_awkward_rows_match_brute_force(spark, width, partitions):
     assert result.columns == [*docs.columns, "n_removed", "removed_spans"]
 
 
+def test_the_buckets_of_a_hundred_terabytes_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("lakeintake.llm.window_dedup.bucket_count", lambda *_: 25_000_000)
+    result = remove_repeated_windows(spark.createDataFrame(awkward_corpus(), DOCS))
+    assert bag(found(result)) == bag(brute_force(awkward_corpus(), 20))
+
+
 def test_overlapping_windows_merge_and_white_space_stays(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "x\n\na  b c d\ty\nz")], DOCS)
     second = remove_repeated_windows(docs, 3).where("doc_id = 2").first()
