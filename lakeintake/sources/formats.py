@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from lakeintake.functions.times import millisecond_text
+from lakeintake.runtime import in_parallel
 from lakeintake.sources import folders
 from lakeintake.sources.tables import empty_table
 
 # Text with line breaks inside values cannot be split for reading, so its files are kept small.
 TEXT_ROWS_PER_FILE = 1_000_000
 ROW_DELIMITERS = "\n\r\x01"
+_PARTITIONS_AT_A_TIME = 1024
 
 
 @dataclass(frozen=True)
@@ -68,10 +72,16 @@ class StoredFormat:
         if not folders.exists(spark, folder):
             return
         segment = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-        for partition in partitions.toLocalIterator():
+        no_rows = empty_table(spark, schema).drop(*partitions.columns)
+
+        def empty(partition: Row) -> None:
             path = "/".join([folder, *(segment(name, str(value)) for name, value in partition.asDict().items())])
             if folders.exists(spark, path):
-                self.writer(empty_table(spark, schema).drop(*partitions.columns)).save(path, mode="overwrite")
+                self.writer(no_rows).save(path, mode="overwrite")
+
+        waiting = partitions.distinct().toLocalIterator()
+        while some := list(islice(waiting, _PARTITIONS_AT_A_TIME)):
+            in_parallel(spark, *[partial(empty, partition) for partition in some])
 
 
 def delimited_text(delimiter: str, quote_all: bool = False) -> StoredFormat:
