@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 # Intervals of at most this many vectors are compared by one matrix product.
 LEAF_VECTORS = 384
 
+# Given where an interval starts and stops, its least and greatest place along each axis.
+_Box = Callable[[int, int], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -32,27 +36,32 @@ class Grid:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The links within ``pairs`` of equal or disjoint intervals of ``vectors``, block by block."""
         places = np.asfortranarray(vectors @ self.axes)
-        for left, right in pairs:
-            yield from self._join(vectors, places, left, right)
-
-    def _join(
-        self, vectors: np.ndarray, places: np.ndarray, left: slice, right: slice
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        box = cache(lambda start, stop: (places[start:stop].min(axis=0), places[start:stop].max(axis=0)))
+        outlines = _outlines(places)
+        least_bound = self.min_cosine - (outlines.shape[1] + 4) * np.finfo(np.float32).eps
+        for left, right in (leaves for pair in pairs for leaves in self._close_leaves(box, *pair)):
+            hopeful = left.start + np.flatnonzero((outlines[right] @ outlines[left].T).max(axis=0) >= least_bound)
+            rows, columns = np.nonzero(vectors[hopeful] @ vectors[right].T >= self.min_cosine)
+            some, others = hopeful[rows], columns + right.start
+            if left == right:
+                some, others = some[some < others], others[some < others]
+            if len(some):
+                yield some, others
+
+    def _close_leaves(self, box: _Box, left: slice, right: slice) -> Iterator[tuple[slice, slice]]:
         """Projecting never widens a distance, so intervals whose boxes are too far apart have no link."""
         left, right = sorted([left, right], key=lambda interval: interval.start - interval.stop)
-        gaps = np.maximum(places[left].min(0) - places[right].max(0), places[right].min(0) - places[left].max(0))
+        (left_low, left_high), (right_low, right_high) = box(left.start, left.stop), box(right.start, right.stop)
+        gaps = np.maximum(left_low - right_high, right_low - left_high)
         if np.linalg.norm(np.maximum(gaps, 0)) > self.epsilon:
             return
         if left.stop - left.start <= LEAF_VECTORS:
-            linked = vectors[left] @ vectors[right].T >= self.min_cosine
-            if linked.any():
-                rows, columns = np.nonzero(np.triu(linked, 1) if left == right else linked)
-                yield rows + left.start, columns + right.start
+            yield left, right
             return
         middle = (left.start + left.stop) // 2
         low, high = slice(left.start, middle), slice(middle, left.stop)
         for pair in [(low, low), (low, high), (high, high)] if left == right else [(low, right), (high, right)]:
-            yield from self._join(vectors, places, *pair)
+            yield from self._close_leaves(box, *pair)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -77,3 +86,12 @@ def roots(leaders: np.ndarray, members: np.ndarray) -> np.ndarray:
         found = higher
     leaders[members] = found
     return found
+
+
+def _outlines(places: np.ndarray) -> np.ndarray:
+    """The ``places`` of unit vectors, with the length of what lies off the axes, in single precision.
+
+    The product of two outlines is never below the cosine of their vectors, and far cheaper.
+    """
+    rest = np.sqrt(np.maximum(1 - np.square(places).sum(axis=1), 0))
+    return np.column_stack([places, rest]).astype(np.float32, order="C")

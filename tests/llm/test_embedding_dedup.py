@@ -54,6 +54,17 @@ def test_a_task_finds_each_link_once():
     assert sorted(found) == np.argwhere(np.triu(vectors @ vectors.T >= 0.99, 1)).tolist()
 
 
+@pytest.mark.parametrize("n_axes", [1, 16, 64])
+def test_pairs_a_hair_from_the_threshold_are_judged_in_double_precision(n_axes):
+    chance = np.random.default_rng(3)
+    firsts, aside = unit_vectors(chance.normal(size=(500, 64))), chance.normal(size=(500, 64))
+    aside = unit_vectors(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
+    cosines = 0.95 + np.tile([1e-12, -1e-12], 250)[:, None]
+    vectors = np.concatenate([firsts, cosines * firsts + np.sqrt(1 - cosines**2) * aside])
+    blocks = Grid(np.eye(64)[:, :n_axes], 0.95).links(vectors, [(slice(0, 500), slice(500, 1000))])
+    assert sorted(sorted(pair) for block in blocks for pair in zip(*block)) == [[n, n + 500] for n in range(0, 500, 2)]
+
+
 def test_a_tile_fetches_each_sequence_once_and_keeps_every_pair(spark):
     pairs = [(a, b) for a in range(48) for b in range(a, 48)]
     seats = tile_seats(spark.createDataFrame(pairs, "a long, b long"), 16).collect()
