@@ -18,7 +18,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators.joins import fan_out, lookup
+from lakeintake.operators.joins import FanOut, fan_out, lookup
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import in_parallel, materialize, materialize_counted, measured
 
@@ -42,26 +42,29 @@ class _Walk:
     def run(self, edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows found, including those that were bettered later, and the last frontier."""
         spark = edges.sparkSession
-        (longest, jump_count), (frontier, count) = in_parallel(
+        single, (frontier, count) = in_parallel(
             spark,
-            partial(materialize_counted, edges.where("src != dst").withColumn("length", F.lit(1))),
+            partial(materialize, edges.where("src != dst").withColumn("length", F.lit(1))),
             partial(materialize_counted, starts),
         )
-        jumps, findings = fan_out(longest, "src"), [(frontier, count)]
+        jumps, (longest, jump_count) = in_parallel(spark, partial(fan_out, single, "src"), partial(_double, single))
+        jumps, findings = jumps.plus(longest), [(frontier, count)]
         while True:
             known = reduce(DataFrame.unionByName, [rows for rows, _ in findings])
             if not count or self.is_settled(frontier, known):
                 return known, frontier
-            moved = jumps.join(frontier.withColumnRenamed("node", "src")).withColumnRenamed("dst", "node")
-            advance = partial(materialize_counted, self.improvements(moved, known))
+            advance = partial(self._advance, jumps, frontier, known)
             if jump_count:
-                double = partial(materialize_counted, _doubled(longest))
-                (frontier, count), (longest, jump_count) = in_parallel(spark, advance, double)
+                (frontier, count), (longest, jump_count) = in_parallel(spark, advance, partial(_double, longest))
                 jumps = jumps.plus(longest)
             else:
                 frontier, count = advance()
             findings = _merged_if_many([*findings, (frontier, count)])
 
+    def _advance(self, jumps: FanOut, frontier: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+        moved = jumps.join(frontier.withColumnRenamed("node", "src")).withColumnRenamed("dst", "node")
+        return materialize_counted(self.improvements(moved, known))
+
 
 def nodes(edges: DataFrame) -> DataFrame:
     """Every ``node`` at either end of an edge, once."""
@@ -93,6 +96,15 @@ def hops_both_ways(edges: DataFrame, origins: DataFrame, least_origins: int | No
     return reached.selectExpr("origin", "node.forward", "node.name AS node", "hops")
 
 
+def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every ``node`` of ``starts`` and all that they reach, once. No node is visited again by a shorter way."""
+
+    def improvements(moved: DataFrame, known: DataFrame) -> DataFrame:
+        return moved.select("node").distinct().join(known, "node", "left_anti")
+
+    return _Walk(improvements).run(edges.select("src", "dst"), starts.select("node").distinct())[0]
+
+
 def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None = None) -> DataFrame:
     """``(origin, node, hops)`` for all that the ``(origin, node)`` rows of ``starts`` reach; those have 0 hops.
 
@@ -218,20 +230,21 @@ def _unbeaten(offers: DataFrame, known: DataFrame, keys: list[str], beaten: str)
     return offers.alias("offer").join(known.alias("known"), F.expr(" AND ".join(conditions)), "left_anti")
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
-    """The ways to take two jumps in a row that need no busy node, closed to whatever lanes either jump is."""
+def _double(jumps: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the ways to take two jumps in a row that need no busy node. Each is closed as either jump is."""
     ends = jumps.where(F.col("length") < 2**29).selectExpr("explode(array(src, dst)) AS node", "struct(*) AS jump")
     arriving = _at_calm_nodes(ends).selectExpr("*", "explode(filter(jumps, jump -> jump.dst = node)) AS first")
     leaving = F.expr("explode(filter(jumps, jump -> jump.src = node AND jump.dst != first.src))")
     closed = ", sort_array(array_union(first.closed, second.closed)) AS closed" if "closed" in jumps.columns else ""
     longer = f"struct(first.src, second.dst{closed}, 2 * first.length AS length) AS jump"
     pairs = arriving.withColumn("second", leaving).selectExpr("first.src AS node", longer)
-    return _at_calm_nodes(pairs).selectExpr("inline(jumps)")
+    return materialize_counted(_at_calm_nodes(pairs).selectExpr("inline(jumps)"))
 
 
 def _at_calm_nodes(ends: DataFrame) -> DataFrame:
     """The distinct ``jumps`` of each ``node`` that is not busy. Of a busy one, only enough to tell are shuffled."""
-    seen = top_per_group(ends, ["node"], ["jump"], BUSY_DEGREE + 1).groupBy("node")
+    # Any jumps will do to tell, so they are ordered by the field that is cheapest to compare.
+    seen = top_per_group(ends, ["node"], ["jump.length"], BUSY_DEGREE + 1).groupBy("node")
     listed = seen.agg(F.collect_set("jump").alias("jumps"), F.count("*").alias("degree"))
     return listed.where(F.col("degree") <= BUSY_DEGREE)
 

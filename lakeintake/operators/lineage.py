@@ -69,21 +69,16 @@ def report(catalog: Catalog, seeds: Seeds) -> DataFrame:
     all_edges = materialize(edges(catalog))
     seed_names = _seed_names(all_edges.sparkSession, seeds)
     steps = all_edges.selectExpr(
+        "*",
         """stack(2, true, parent_entity_name, child_entity_name,
-                    false, child_entity_name, parent_entity_name) AS (forward, near, far)"""
+                    false, child_entity_name, parent_entity_name) AS (forward, near, far)""",
     )
+    ends = {"src": F.upper("near"), "dst": F.upper("far")}
+    steps = steps.withColumns({end: graph.facing(F.col("forward"), name) for end, name in ends.items()})
     first_steps = steps.join(seed_names.toDF("near"), "near", "left_semi")
-    forward = F.col("forward")
-    starts = first_steps.select(F.lit(0).alias("origin"), graph.facing(forward, F.upper("far")).alias("node"))
-    reached = graph.shortest_hops(graph.both_ways(table_links(all_edges)), starts)
-    later_steps = steps.join(reached, graph.facing(forward, F.upper("near")) == F.col("node"), "left_semi")
-    left_from = first_steps.unionByName(later_steps).select("near", "forward").distinct()
-    return (
-        all_edges.join(left_from.where(forward).toDF("parent_entity_name", "down"), "parent_entity_name", "left")
-        .join(left_from.where(~forward).toDF("child_entity_name", "up"), "child_entity_name", "left")
-        .where("down IS NOT NULL OR up IS NOT NULL")
-        .select(*EDGE_COLUMNS)
-    )
+    reached = graph.reachable(steps.select("src", "dst").distinct(), first_steps.selectExpr("dst AS node"))
+    later_steps = steps.join(reached.toDF("src"), "src", "left_semi")
+    return first_steps.unionByName(later_steps).select(*EDGE_COLUMNS).distinct()
 
 
 def _trace(catalog: Catalog, seeds: Seeds, near: str, far: str) -> DataFrame:

@@ -53,6 +53,13 @@ def test_shortest_hops_when_longer_jumps_are_too_costly(spark, monkeypatch, busy
     assert all_hops(spark, random_edges(3)) == distances(random_edges(3))
 
 
+def test_reachable_nodes_are_listed_once(spark):
+    edges, starts = random_edges(1), [0, 0, 5, 99]
+    found = graph.reachable(edge_table(spark, edges), table(spark, "node bigint", [(node,) for node in starts]))
+    expected = {*starts, *(node for origin, node in distances(edges) if origin in starts)}
+    assert len(expected) > len(starts) and rows_of(found) == [(node,) for node in sorted(expected)]
+
+
 def test_a_chain_of_a_thousand_is_walked_to_its_end(spark):
     chain = edge_table(spark, [(node, node + 1) for node in range(1000)])
     found = graph.shortest_hops(chain, table(spark, "origin bigint, node bigint", [(0, 0)]))
@@ -71,7 +78,7 @@ def test_a_chain_beside_a_hub_takes_few_passes_that_write_only_new_rows(spark, m
     hub = [edge for node in range(1000, 2500) for edge in ((node, -1), (-1, -node))]
     links = edge_table(spark, [(node, node + 1) for node in range(32)] + hub)
     found = graph.shortest_hops(links, table(spark, "origin bigint, node bigint", [(0, 0)]))
-    assert written == [1, 1, 2, 4, 8, 16, 1, 0] and found.count() == 33
+    assert written == [1, 2, 4, 8, 16, 2, 0] and found.count() == 33
 
 
 def test_starts_are_reached_even_without_edges(spark):
