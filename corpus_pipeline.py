@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Extra columns pass through unchanged,
-whatever their names, and no rows give no rows.
+whatever their names, and no rows give no rows. Texts of any length are judged whole.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go. A document's own label plays no part and may be null.
     If no document has a label there is nothing to judge by, and all texts that have a letter stay.
+    Repeated rows stay or go together, and a row without an id is judged like any other.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -38,12 +39,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id, once."""
+    """Of each group of exact or near copies, keep the document with the smallest id, once.
+
+    Null and blank texts, and rows without an id, are copies of nothing and stay. Of rows that are
+    equal in id and text only one stays, while different texts under one id stay or go together.
+    """
     return drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and drop the documents of which that leaves nothing but white space."""
+    """Cut out what an earlier document has too, and drop the documents of which that leaves nothing but white space.
+
+    A text that loses nothing stays as it is, even if null or blank. A row without an id neither loses nor
+    causes the loss of anything, and rows that share an id take nothing from each other. ``n_chars`` is counted anew.
+    """
     rest = F.when(F.col("n_removed") == 0, F.array("text")).when(F.col("kept_text").rlike(r"\S"), F.array("kept_text"))
     # Dropping rows by way of a generator keeps the optimizer from cutting each text a second time for a filter.
     kept = _restore(remove_earlier_matches(_set_aside(docs)).withColumn("text", F.explode(rest)), docs)
@@ -51,13 +60,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
+    """Drop the documents that contain an item of the table ``benchmark``.
+
+    Null and empty texts contain none and stay, as does everything if there are no items. Repeated rows
+    stay or go together, and a row without an id is searched like any other.
+    """
     searched = find_benchmark_items(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return _restore(searched.where("NOT contaminated"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number, and whether decoding them gives its text back."""
+    """Each document's ``token_ids`` and their number, and whether decoding them gives its text back.
+
+    Every row gives one row, repeated rows and those without an id too. A null text is empty and has
+    no tokens. Of the other columns only ``doc_id`` is returned.
+    """
     decoded = tokenization.encode(docs.select("doc_id", "text"), standard_vocabulary(), and_decode=True)
     round_trip = "decoded_text = coalesce(text, '') AS round_trip"
     return decoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", round_trip)
