@@ -4,7 +4,7 @@ import corpus_pipeline
 from lakeintake.llm.jobs import standard_vocabulary
 from lakeintake.llm.tokenization import decode
 from lakeintake.runtime import materialize
-from tests.llm.samples import awkward_corpus, edited, prose, with_clashing_columns
+from tests.llm.samples import awkward_corpus, bag, edited, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # A made-up benchmark item, a passage that several documents share, and a second language.
@@ -52,6 +52,27 @@ def test_a_stage_takes_awkward_rows_and_no_rows(spark, folder, name):
     assert not stage(spark, table(spark, []), folder).collect()
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.keep_known_languages, [(1, None), (2, ""), (3, " ")]),
+        (corpus_pipeline.keep_first_of_near_copies, [(4, PASSAGE), (5, PASSAGE), (5, ITEM)]),
+        (corpus_pipeline.cut_repeated_passages, [(5, PASSAGE)]),
+        (corpus_pipeline.drop_benchmark_leaks, [(5, ITEM), (None, ITEM)]),
+    ],
+)
+def test_what_a_stage_makes_of_nulls_blanks_and_repeats(spark, folder, stage, dropped):
+    rows = [(1, None), (2, ""), (3, " "), (4, PASSAGE), (4, PASSAGE), (5, PASSAGE), (5, ITEM), (None, ITEM)]
+    kept = stage(spark, materialize(table(spark, rows).coalesce(1)), folder)
+    assert bag(kept.select("doc_id", "text").collect()) == bag(rows) - bag(dropped)
+
+
+def test_every_row_is_encoded_and_a_null_text_has_no_tokens(spark, folder):
+    encoded = corpus_pipeline.encode_tokens(spark, table(spark, [(1, None), (2, "a"), (2, "a"), (None, "")]), folder)
+    expected = [(1, 0, True), (2, 1, True), (2, 1, True), (None, 0, True)]
+    assert bag(encoded.drop("token_ids").collect()) == bag(expected)
+
+
 def test_without_any_label_only_texts_without_letters_go(spark, folder):
     docs = spark.createDataFrame([(1, "abc", None, None, 3), (2, "123", None, None, 3)], DOCUMENTS)
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()] == [1]
