@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import running_totals
 
 # A shard's rows are numbered in 2**12 blocks, so that no task sorts a whole shard.
@@ -77,12 +78,14 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], key_column: str = "doc
 
     These replace columns of the same names. Slots follow a hash of the key, which mixes sources and
     ages. Rows with equal or null keys, repeated rows among them, share a shard and get a slot each.
-    Other columns are carried along unread, whatever they hold. No rows give no rows.
+    Theirs follow a hash of the whole row, so a hot key is numbered by many tasks. Other columns are
+    carried along, whatever they hold. No rows give no rows.
     """
     key = F.col(key_column)
-    # Rows without a key are ordered by their content, or they would all fall into one block.
-    place = F.when(key.isNull(), F.xxhash64(F.struct("*").cast("string"))).otherwise(F.xxhash64(key))
-    placed = docs.select(F.struct("*").alias("row"), shard_of(key, tree).alias("shard"), place.alias("place"))
+    keyed = docs.select(F.struct("*").alias("row"), shard_of(key, tree).alias("shard"), F.xxhash64(key).alias("place"))
+    crowded = keyed.groupBy("place").agg(F.expr("count(*) > 1 AS crowded")).where("crowded")
+    place = F.expr("if(crowded, xxhash64(string(row)), place)")
+    placed = lookup(keyed, crowded, ["place"], "left").withColumn("place", place)
     numbered = running_totals(placed, ["shard"], "place", F.shiftright("place", 64 - SLOT_BLOCK_BITS), slot=F.lit(1))
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(*others, "shard", (F.col("slot") - 1).alias("slot"))

@@ -45,6 +45,16 @@ def test_awkward_rows_get_gapless_slots_and_are_written_whole(spark, tmp_path):
     assert stored.select("doc_id", "shard").distinct().count() == len({doc_id for doc_id, _ in rows})
 
 
+@pytest.mark.parametrize("hot_key", ["'web'", "NULL"])
+def test_a_hot_key_is_numbered_by_many_tasks_in_an_order_of_its_own(spark, settings, hot_key):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(3000).selectExpr("id", f"if(id < 2000, {hot_key}, string(id)) AS source")
+    assigned = assign_shards(docs, TREE, "source").withColumn("task", F.spark_partition_id()).collect()
+    assert max(bag([row.task] for row in assigned).values()) < 600
+    backwards = assign_shards(docs.sortWithinPartitions(F.desc("id")), TREE, "source")
+    assert bag(backwards.collect()) == bag(row[:-1] for row in assigned)
+
+
 def test_a_tree_of_thousands_of_shards_fills_them_all(spark):
     shards = spark.range(100_000).select(shard_of(F.col("id"), regular_tree(8, 16, 32)))
     assert shards.distinct().count() == 4096
