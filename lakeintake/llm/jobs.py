@@ -75,8 +75,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = tokenization.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return tokenization.decode(encoded, vocabulary).selectExpr(
+    encoded = tokenization.encode(read_table(spark, data_dir, "documents"), vocabulary, and_decode=True)
+    return encoded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
