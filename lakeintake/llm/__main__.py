@@ -2,11 +2,14 @@
 
 from lakeintake import cli
 from lakeintake.llm import (
+    collocations,
+    conversation_repair,
     decontamination,
     embedding_dedup,
     jobs,
     minhash_dedup,
     preferences,
+    quality_rules,
     suffix_dedup,
     window_dedup,
 )
@@ -16,6 +19,8 @@ COMMANDS = {
     for command in (
         jobs.document_languages,
         jobs.document_quality,
+        jobs.rule_verdicts,
+        jobs.top_collocations,
         jobs.near_copies,
         jobs.near_vectors,
         jobs.repeated_bytes,
@@ -29,6 +34,10 @@ COMMANDS = {
         window_dedup.remove_repeated_windows,
         decontamination.find_benchmark_items,
         preferences.format_preferences,
+        quality_rules.filter_by_rules,
+        collocations.mine_collocations,
+        conversation_repair.repair_conversations,
+        conversation_repair.audit_conversations,
     )
 }
 

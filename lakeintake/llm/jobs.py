@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm import sharding, tokenization
 from lakeintake.llm.byte_pairs import Vocabulary, load_vocabulary
+from lakeintake.llm.collocations import mine_collocations
 from lakeintake.llm.decontamination import find_benchmark_items
 from lakeintake.llm.embedding_dedup import group_near_vectors
 from lakeintake.llm.frames import text_bytes
 from lakeintake.llm.language import fit_language_model, identify_languages
 from lakeintake.llm.minhash_dedup import group_near_copies
 from lakeintake.llm.quality import fit_quality_model, score_quality
+from lakeintake.llm.quality_rules import BASE_RULES, apply_cascade, plan_cascade
 from lakeintake.llm.suffix_dedup import remove_earlier_matches
 from lakeintake.llm.window_dedup import remove_repeated_windows
 from lakeintake.sources.tables import read_table
@@ -41,6 +43,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", _fold(3).eqNullSafe(1).alias("held_out"), "score", "predicted")
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, whether it breaks a base rule, and whether it passes all standard rules."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_cascade(docs, plan_cascade(docs, reported=measures))
+    return judged.selectExpr("doc_id", *measures, f"{' OR '.join(BASE_RULES.values())} AS base_failed", "kept")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations, with their count ``a``, their parts' ``l`` and ``r``, and all ``n``."""
+    mined = mine_collocations(read_table(spark, data_dir, "documents"))
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "total AS n"]
+    return mined.selectExpr("lang", "bigint(rank)", "phrase", *counts, "score", "left_extensions", "right_extensions")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 50 bytes that an earlier document has are removed."""
     cut = remove_earlier_matches(read_table(spark, data_dir, "documents"))
