@@ -6,14 +6,18 @@ a document that are twice its size. An item then makes up over a quarter of some
 and the two share one of 64 minima all but once in a hundred million times. Each candidate is verified
 by counting the item's shingles in the whole document.
 
-The index goes to the documents, so the corpus is never shuffled. A benchmark too large for one
-index is split into shards, and the corpus makes one stored pass for each.
+An item with fewer words than a shingle is one shingle of its own width, and each such width has its
+own partitions. In scripts that are written without spaces, every character is a word.
+
+The index goes to the documents, so the corpus is not shuffled. A benchmark too large for one index is
+split into shards. The corpus is then read once for each, and only the matches are stored and joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +28,16 @@ from pyspark.sql import functions as F
 from lakeintake.llm.arrays import distinct, list_array, mix, offsets_of, owners, ranges, text_blocks
 from lakeintake.llm.frames import distilled, spare_name, use_small_batches, valid_text
 from lakeintake.llm.words import Words, shingles, universal_hashes
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import running_totals
-from lakeintake.runtime import LoopState
+from lakeintake.runtime import materialize
 
 SMALLEST_PARTITION = 8
 # Every ASCII character that is neither a letter nor a digit.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# No-break space, inverted marks, guillemets and Unicode's general punctuation, such as dashes and curly quotes.
-_WIDE_SEPARATORS = r"[\xA0¡«»¿\x{2000}-\x{206F}]"
+# No-break space, inverted marks, guillemets, and the general, East Asian and full-width punctuation.
+_WIDE_SEPARATORS = r"[\xA0¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 _CACHED_BYTES = 512 * 1024
 _SCREEN_SLOTS = 2**20
@@ -49,45 +55,57 @@ class Containment:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_minima) < 1:
             raise ValueError("The threshold lies above 0 and up to 1, and all counts are positive")
 
-    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The shingle hashes of ``texts``, whatever their case and punctuation, and their offsets by text."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
-        return shingles(Words.of(plain, _SEPARATORS), self.shingle_words)
+
+class Benchmark:
+    """Some items, in one ``ItemIndex`` for each width of shingle that they need."""
+
+    def __init__(self, item_ids: Sequence[int], texts: pa.Array, rule: Containment) -> None:
+        ids, widths = np.array(item_ids, np.int64), np.minimum(_plain_words(texts).counts, rule.shingle_words)
+        self._indexes = [
+            ItemIndex(ids[widths == width], texts.filter(widths == width), replace(rule, shingle_words=width))
+            for width in sorted({*widths.tolist()} - {0} or {rule.shingle_words})
+        ]
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """For each non-null text, the ``item_id`` and ``containment`` of the items that it contains."""
+        return pa.concat_arrays([self._search_block(texts[block]) for block in text_blocks(texts, _CACHED_BYTES)])
+
+    def _search_block(self, texts: pa.Array) -> pa.Array:
+        words = _plain_words(texts)
+        rows, item_ids, shares = map(np.concatenate, zip(*[index.search(words) for index in self._indexes]))
+        order = np.argsort(rows)
+        matches = pa.StructArray.from_arrays([item_ids[order], shares[order]], ["item_id", "containment"])
+        return list_array(matches, np.searchsorted(rows[order], np.arange(len(texts) + 1)))
 
 
 class ItemIndex:
-    """The minima of benchmark items by hash function and size partition, and the items' shingle sets."""
+    """The minima of items that have a shingle or more, by hash function and size partition, and their shingle sets."""
 
-    def __init__(self, item_ids: Sequence[int], texts: pa.Array, rule: Containment) -> None:
-        hashes, offsets = rule.shingles(texts)
-        usable = np.flatnonzero(np.diff(offsets))
-        levels = np.ceil(np.log2(np.maximum(np.diff(offsets)[usable] / SMALLEST_PARTITION, 1))).astype(np.uint64)
+    def __init__(self, item_ids: np.ndarray, texts: pa.Array, rule: Containment) -> None:
+        hashes, offsets = shingles(_plain_words(texts), rule.shingle_words)
+        levels = np.ceil(np.log2(np.maximum(np.diff(offsets) / SMALLEST_PARTITION, 1))).astype(np.uint64)
         self._rule = rule
-        self._item_ids = np.array(item_ids, np.int64)[usable]
-        self._sets = [distinct(hashes[offsets[item] : offsets[item + 1]]) for item in usable]
+        self._item_ids = item_ids
+        self._sets = [distinct(hashes[start:end]) for start, end in zip(offsets, offsets[1:])]
         self._levels = set(levels.tolist())
         self._functions = universal_hashes(rule.n_minima)
         narrow = hashes.astype(np.uint32)
-        minima = [np.minimum.reduceat(narrow * factor + addend, offsets[usable]) for factor, addend in self._functions]
+        minima = [np.minimum.reduceat(narrow * factor + addend, offsets[:-1]) for factor, addend in self._functions]
         keys = np.concatenate([_keys(values, function, levels) for function, values in enumerate(minima)])
         order = np.argsort(keys)
-        self._keys, self._items = keys[order], np.tile(np.arange(len(usable), dtype=np.int32), rule.n_minima)[order]
+        self._keys, self._items = keys[order], (order % len(texts)).astype(np.int32)
         # Most minima of a document are no item's, and one look at this table spares them the search.
         self._screen = np.zeros(_SCREEN_SLOTS, bool)
         self._screen[np.concatenate(minima) % _SCREEN_SLOTS] = True
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each non-null text, the ``item_id`` and ``containment`` of the items that it contains."""
-        return pa.concat_arrays([self._search_block(texts[block]) for block in text_blocks(texts, _CACHED_BYTES)])
-
-    def _search_block(self, texts: pa.Array) -> pa.Array:
-        hashes, offsets = self._rule.shingles(texts)
+    def search(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the text, the item's id and the share that is contained, for every match."""
+        hashes, offsets = shingles(words, self._rule.shingle_words)
         rows, items = self._candidates(hashes.astype(np.uint32), offsets)
         sets = {row: np.sort(hashes[offsets[row] : offsets[row + 1]]) for row in set(rows)}
         shares = np.array([_contained_share(self._sets[item], sets[row]) for row, item in zip(rows, items)], np.float64)
         found = shares >= self._rule.threshold
-        matches = pa.StructArray.from_arrays([self._item_ids[items[found]], shares[found]], ["item_id", "containment"])
-        return list_array(matches, np.searchsorted(rows[found], np.arange(len(texts) + 1)))
+        return rows[found], self._item_ids[items[found]], shares[found]
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and an item that shares a minimum with one of its stretches, by text."""
@@ -146,21 +164,23 @@ def find_benchmark_items(
     These replace columns of the same names. Words are runs of letters and digits, in lower case. One
     index holds at most ``shard_bytes`` of items, plus one item; each counts with its text and its minima.
 
-    Item ids are whole numbers. An item with a null id, or with fewer words than a shingle, is never
-    found, and a repeated item is listed once. A null or empty document has no matches. Documents are
+    Item ids are whole numbers. An item with a null id or without any word is no item, and is never
+    found, while a repeated item is listed once. A null or empty document has no matches. Documents are
     searched one by one, so repeated rows get equal results and no rows give no rows. A task needs
     memory in proportion to the longest text.
     """
     use_small_batches(docs.sparkSession)
     listed = items.select(F.col(item_id_column).cast("long").alias("id"), valid_text(item_text_column).alias("text"))
     sharded = distilled(docs.sparkSession, lambda: _with_shards(listed.dropna().distinct(), rule, shard_bytes))
-    name, state = spare_name(docs, "matches"), LoopState()
-    searched = docs.withColumn(name, F.array().cast(_MATCHES))
-    for position, (shard,) in enumerate(sharded.select("shard").distinct().collect()):
-        if position:
-            searched, _ = state.advance(searched, F.count("*"))
-        found = _search(sharded.where(F.col("shard") == shard), rule, valid_text(text_column))
-        searched = searched.withColumn(name, F.concat(name, found))
+    shards = [sharded.where(F.col("shard") == shard) for (shard,) in sharded.select("shard").distinct().collect()]
+    name, text = spare_name(docs, "matches"), valid_text(text_column)
+    if len(shards) > 1:
+        key = spare_name(docs, "digest")
+        found = distilled(docs.sparkSession, lambda: _matches_by_digest(docs, shards, rule, text)).toDF(key, name)
+        joined = lookup(docs.withColumn(key, _digest(text)), found, [key], "left").drop(key)
+        searched = joined.withColumn(name, F.coalesce(name, F.array()))
+    else:
+        searched = docs.withColumn(name, _search(sharded, rule, text))
     return searched.withColumns({"matches": F.sort_array(name), "contaminated": F.size(name) > 0}).drop(name)
 
 
@@ -171,10 +191,30 @@ def _with_shards(items: DataFrame, rule: Containment, shard_bytes: int) -> DataF
     return lined_up.select("id", "text", F.floor((F.col("filled") - size) / shard_bytes).alias("shard"))
 
 
+def _matches_by_digest(docs: DataFrame, shards: Sequence[DataFrame], rule: Containment, text: Column) -> DataFrame:
+    """The digest and the matches of each text that has any. One shard is indexed at a time."""
+
+    def found_in(shard: DataFrame) -> DataFrame:
+        matches = docs.select(text.alias("text"), F.explode(_search(shard, rule, text)).alias("match"))
+        return materialize(matches.select(_digest(F.col("text")).alias("digest"), "match"))
+
+    return reduce(DataFrame.union, map(found_in, shards)).groupBy("digest").agg(F.collect_set("match"))
+
+
 def _search(shard: DataFrame, rule: Containment, text: Column) -> Column:
     items = shard.toArrow()
-    index = ItemIndex(items["id"].to_pylist(), items["text"].combine_chunks(), rule)
-    return F.arrow_udf(lambda texts: index.search(texts), _MATCHES)(text)
+    benchmark = Benchmark(items["id"].to_pylist(), items["text"].combine_chunks(), rule)
+    return F.arrow_udf(lambda texts: benchmark.search(texts), _MATCHES)(text)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """The words of ``texts``, whatever their case and punctuation."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"{_WIDE_SEPARATORS}|({_UNSPACED_LETTER})", r" \1 ")
+    return Words.of(spaced, _SEPARATORS)
 
 
 def _keys(minima: np.ndarray, function: int, level: np.ndarray | int) -> np.ndarray:

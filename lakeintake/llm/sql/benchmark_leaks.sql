@@ -3,11 +3,18 @@ WITH texts AS (
     UNION ALL
     SELECT false, doc_id, text FROM documents
 ), split AS (
-    SELECT *, regexp_extract_all(lower(text), '[^\x00-/:-@\[-`{-\x7F\xA0¡«»¿\x{2000}-\x{206F}]+') AS words FROM texts
+    SELECT *, regexp_extract_all(
+        regexp_replace(lower(text), '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]',
+            ' \0 ', 'g'),
+        '[^\x00-/:-@\[-`{-\x7F\xA0¡«»¿\x{2000}-\x{206F}'
+            || '\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]+') AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest(list_transform(range(len(words) - 4), lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
-    FROM split
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS shingle
+    FROM split JOIN widths ON NOT is_item OR width = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 ), matches AS (

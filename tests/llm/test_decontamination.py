@@ -2,24 +2,30 @@ import re
 
 import pytest
 
+from lakeintake import runtime
 from lakeintake.llm.decontamination import find_benchmark_items
 from tests.llm.samples import DOCS, awkward_corpus, bag, edited, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 # A made-up benchmark with items of many sizes.
-BENCHMARK = [(size, prose(1000 + size, size)) for size in (5, 6, 12, 13, 20, 21, 36, 37, 70, 300)]
+BENCHMARK = [(size, prose(1000 + size, size)) for size in (1, 2, 3, 4, 5, 6, 12, 13, 20, 21, 36, 37, 70, 300)]
 
 
-def shingle_set(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+
+
+def shingle_set(words, width):
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(rows, items):
-    wanted = sorted((item_id, shingle_set(text)) for item_id, text in set(items) if item_id is not None)
+    worded = sorted((item_id, words_of(text)) for item_id, text in set(items) if item_id is not None)
+    wanted = [(item_id, width, shingle_set(words, width)) for item_id, words in worded if (width := min(len(words), 5))]
     for doc_id, text in rows:
-        present = shingle_set(text)
-        shares = [(item_id, len(members & present) / len(members)) for item_id, members in wanted if members]
+        words = words_of(text)
+        present = {width: shingle_set(words, width) for width in range(1, 6)}
+        shares = [(item_id, len(members & present[width]) / len(members)) for item_id, width, members in wanted]
         matches = tuple(match for match in shares if match[1] >= 0.75)
         yield doc_id, bool(matches), matches
 
@@ -30,21 +36,37 @@ def found(result):
 
 @pytest.mark.parametrize("shard_bytes", [2**24, 2500])
 def test_planted_and_awkward_rows_match_brute_force(spark, shard_bytes):
-    items = [*BENCHMARK, BENCHMARK[0], (1, None), (2, ""), (3, "two words"), (None, prose(1, 60))]
+    items = [*BENCHMARK, BENCHMARK[0], (-1, None), (-2, ""), (-3, "two words"), (None, prose(1, 60))]
     rows = awkward_corpus()
     for size, text in BENCHMARK:
         words = text.split()
         halves = f"{' '.join(words[: size // 2])} {prose(1, 500)} {' '.join(words[size // 2 :])}"
-        forms = [text, text.upper(), "“" + ", ".join(words) + "”", edited(text, 1, 1), edited(text, 2, 3), halves]
+        forms = [text, text.upper(), "“" + ", ".join(words) + "”", edited(text, 1, 1), halves]
+        forms.append(edited(text, 2, min(size, 3)))
         rows += [(size * 1000 + n, f"{prose(n, 37 * n)}\n{form} {prose(size, 91 * n)}") for n, form in enumerate(forms)]
     rows.append((1, f"{prose(9, 200_000)} {BENCHMARK[2][1]}"))
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "matches", "_matches", "item_id")
     result = find_benchmark_items(docs, spark.createDataFrame(items, ITEMS), shard_bytes=shard_bytes)
     expected = list(brute_force(rows, items))
-    assert 30 < sum(contaminated for _, contaminated, _ in expected) < 55
+    assert 50 < sum(contaminated for _, contaminated, _ in expected) < 100
     assert bag(found(result)) == bag(expected)
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "What is the capital?"), (2, "天地玄黄宇宙洪荒，日月盈昃辰宿列张。"), (3, "寒来")]
+    rows = [(1, "what is the capital"), (2, "他说天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往"), (3, "The capital is what, 寒?")]
+    result = find_benchmark_items(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS))
+    assert found(result) == [(1, True, ((1, 1),)), (2, True, ((2, 1), (3, 1))), (3, False, ())]
+
+
+def test_a_benchmark_of_several_shards_never_stores_the_corpus(spark, monkeypatch):
+    stored, store = [], runtime.store
+    monkeypatch.setattr(runtime, "store", lambda *arguments: stored.append((rows := store(*arguments)).count()) or rows)
+    docs = spark.createDataFrame([*BENCHMARK[-3:], *[(-n, prose(n, 9)) for n in range(200)]], DOCS)
+    result = find_benchmark_items(docs, spark.createDataFrame(BENCHMARK[-3:], ITEMS), shard_bytes=1)
+    assert result.where("contaminated").count() == max(stored) == 3
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], BENCHMARK), (BENCHMARK[:1], []), (BENCHMARK[:1], [(1, "")])])
 def test_nothing_to_search_or_to_find(spark, rows, items):
     result = find_benchmark_items(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS))
