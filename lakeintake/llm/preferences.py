@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators.joins import lookup
-
 SIDES = ("chosen", "rejected")
 
 
@@ -29,15 +27,12 @@ class ChatTemplate:
     def loss_spans(self, turns: Column) -> Column:
         """The ``start`` and ``end`` of the trained stretches of ``render(turns)``, in characters from 0."""
 
-        def add_turn(so_far: Column, turn: Column) -> Column:
-            start = so_far["length"] + F.length(self._head(turn))
-            length = start + F.length(self._body(turn))
-            span = F.struct(start.alias("start"), (length - len(self.separator)).alias("end"))
-            spans = F.when(turn["role"] == self.trained_role, F.array_append(so_far["spans"], span))
-            return F.struct(length.alias("length"), spans.otherwise(so_far["spans"]).alias("spans"))
+        def span(turn: Column, end: Column) -> Column:
+            bounds = (end - F.length(self._body(turn))).alias("start"), (end - len(self.separator)).alias("end")
+            return F.when(turn["role"] == self.trained_role, F.struct(*bounds))
 
-        nothing = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
-        return F.aggregate(turns, nothing, add_turn)["spans"]
+        lengths = F.transform(turns, lambda turn: F.length(self._head(turn)) + F.length(self._body(turn)))
+        return F.array_compact(F.zip_with(turns, _running_sums(lengths, F.size(turns)), span))
 
     def _head(self, turn: Column) -> Column:
         return F.concat(F.lit(self.turn_start), turn["role"], F.lit(self.role_end))
@@ -47,89 +42,79 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    id_column: str = "conv_id",
-    turns_per_part: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id"
 ) -> DataFrame:
     """Render the turns that both conversations begin with once, as ``prompt``, and the rest of each as a completion.
 
-    Both tables have one row per turn: the pair's id, ``turn`` (counting from 0 or 1), ``role`` and ``text``.
-    Other columns are ignored. The result has the id, ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``,
-    ``chosen_mask``, ``rejected`` and ``rejected_mask``. A mask lists the completion's ``loss_spans``.
-
-    So that no row grows without bound, each ``turns_per_part`` turn numbers form a part, and nearly all
-    pairs have part 0 alone. Joining the prompts, or the completions, of all parts in order gives the whole.
+    Both tables have one row per turn: the pair's id, ``turn``, ``role`` and ``text``. Other columns are
+    ignored. Turn numbers only order a side; the two are compared turn by turn, however they are numbered.
+    The result has one row per pair: the id, ``n_prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``,
+    ``rejected``, ``rejected_mask`` and ``usable``. A mask lists the completion's ``loss_spans``, and a pair
+    is usable if both have some.
 
-    A null text is empty, a null role is ``unknown``, and a null turn number comes last in part 0. Turns
-    with one number are ordered by role and text, and repeated rows count once. Rows without an id belong
-    to no pair. Equal conversations have empty completions; if one side is missing, so is the prompt.
-    Texts are never cut, and no rows give no rows.
+    A null text is empty, a null role is ``unknown``, and a null turn number comes last. Turns with one
+    number are ordered by role and text, and repeated rows count once. Rows without an id belong to no
+    pair. Equal conversations have empty completions; if one side is missing, so is the prompt. Texts are
+    never cut, so a pair must fit in a row. No rows give no rows.
     """
     sides = [
         turns.select(F.col(id_column).alias("id"), F.lit(side).alias("side"), *_turn_fields())
         for side, turns in zip(SIDES, (chosen, rejected))
     ]
-    formatted = format_sided_turns(sides[0].union(sides[1]), template, "id", turns_per_part)
-    return formatted.withColumnRenamed("id", id_column)
+    return format_sided_turns(sides[0].union(sides[1]), template, "id").withColumnRenamed("id", id_column)
 
 
 def format_sided_turns(
-    sided: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id", turns_per_part: int = 1024
+    sided: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id"
 ) -> DataFrame:
     """``format_preferences`` for one table of both conversations, whose ``side`` is ``chosen`` or ``rejected``.
 
     Rows with any other or a null side belong to no pair. Where a pair's rows lie together, as they
     mostly do in one table, the text of a turn that both sides have is shuffled only once.
     """
-    if turns_per_part < 1:
-        raise ValueError("A part has room for at least one turn")
-    turns = _turns(sided, id_column, turns_per_part)
-    # Only a pair of several parts has to learn whether it forked in an earlier one.
-    divided = lookup(turns, turns.where("part > 0").select("id").distinct(), ["id"], "left_semi")
-    digests = _parts(divided.withColumn("text", F.unhex(F.sha2("text", 256))))
-    forks = F.col("n_common") < F.greatest(*map(F.size, SIDES))
-    earlier_parts = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    after_fork = digests.select("id", "part", F.bool_or(forks).over(earlier_parts).alias("forked")).where("forked")
-
-    parts = lookup(_parts(turns), after_fork, ["id", "part"], "left")
-    parts = parts.withColumn("n_prompt_turns", F.when(F.col("forked"), 0).otherwise(F.col("n_common")))
-    columns = [template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt")]
+    equal = F.expr("zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)")
+    n_common = (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+    completions = {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in SIDES}
+    prompt = template.render(F.slice("chosen", 1, F.col("n_prompt_turns")))
+    pairs = _pairs(sided, id_column).withColumn("n_prompt_turns", n_common)
+    columns = []
     for side in SIDES:
-        completion = F.slice(side, F.col("n_prompt_turns") + 1, F.size(side))
-        columns += [template.render(completion).alias(side), template.loss_spans(completion).alias(f"{side}_mask")]
-    return parts.select(F.col("id").alias(id_column), "part", "n_prompt_turns", *columns)
+        columns += [template.render(F.col(side)).alias(side), template.loss_spans(F.col(side)).alias(f"{side}_mask")]
+    is_trained = [F.array_contains(F.col(side)["role"], template.trained_role) for side in SIDES]
+    return pairs.withColumns({"prompt": prompt, **completions}).select(
+        F.col("id").alias(id_column), "n_prompt_turns", "prompt", *columns, F.least(*is_trained).alias("usable")
+    )
 
 
 def _turn_fields() -> list[Column]:
     return [F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")]
 
 
-def _turns(sided: DataFrame, id_column: str, turns_per_part: int) -> DataFrame:
-    turn, role, text = _turn_fields()
-    return sided.where(F.col(id_column).isNotNull() & F.col("side").isin(*SIDES)).select(
-        F.col(id_column).alias("id"),
-        F.expr(f"greatest(bigint(turn) div {turns_per_part}, 0)").alias("part"),
-        "side",
-        F.coalesce(turn, F.lit(2**63 - 1)).alias("turn"),
+def _pairs(sided: DataFrame, id_column: str) -> DataFrame:
+    """Each pair's turns of both sides in order. They travel as one list, from which each side picks its own by hash."""
+
+    def picked(side: str) -> Column:
+        by_hash = F.map_from_arrays(F.transform("turns", lambda one: F.xxhash64(one)), "turns")
+        own = F.map_zip_with(by_hash, F.map_from_arrays(side, side), lambda _, one, has: F.when(has.isNotNull(), one))
+        return F.sort_array(F.array_compact(F.map_values(own))).alias(side)
+
+    number, role, text = _turn_fields()
+    turn = F.struct(
+        F.coalesce(number, F.lit(2**63 - 1)).alias("turn"),
         F.coalesce(role, F.lit("unknown")).alias("role"),
         F.coalesce(text, F.lit("")).alias("text"),
     )
+    hashes = [F.collect_set(F.when(F.col("side") == side, F.xxhash64(turn))).alias(side) for side in SIDES]
+    turns = sided.where(F.col(id_column).isNotNull() & F.col("side").isin(*SIDES))
+    gathered = turns.groupBy(F.col(id_column).alias("id")).agg(F.collect_set(turn).alias("turns"), *hashes)
+    return gathered.select("id", *map(picked, SIDES))
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """Each part's turns of both sides in order, and ``n_common``: how many leading turns are equal.
-
-    The distinct turns of a part travel as one list, from which each side picks its own by their hashes.
-    """
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """The sums of the first 1, 2, ... of ``count`` numbers, by adding shifted copies whose shift keeps doubling."""
 
-    def picked(side: str) -> Column:
-        return F.filter("turns", lambda turn: F.array_contains(side, F.xxhash64(turn))).alias(side)
+    def add_shifted(sums: Column, power: Column) -> Column:
+        zeros = F.array_repeat(F.lit(0), F.pow(2, power).cast("int"))
+        return F.zip_with(sums, F.slice(F.concat(zeros, sums), 1, F.size(sums)), lambda own, earlier: own + earlier)
 
-    turn = F.struct("turn", "role", "text")
-    hashes = [F.collect_set(F.when(F.col("side") == side, F.xxhash64(turn))).alias(side) for side in SIDES]
-    gathered = turns.groupBy("id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"), *hashes)
-    equal = F.expr("zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)")
-    n_common = (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
-    return gathered.select("id", "part", *map(picked, SIDES)).withColumn("n_common", n_common)
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), numbers, add_shifted)

@@ -12,10 +12,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 BRIEF = ChatTemplate("<", ":", ">", "|", "bot")
 
 
-def formatted(spark, chosen, rejected, template=BRIEF, **options):
+def formatted(spark, chosen, rejected, template=BRIEF):
     tables = [spark.createDataFrame(rows, TURNS) for rows in (chosen, rejected)]
-    tables = [with_clashing_columns(table, "side", "part", "chosen") for table in tables]
-    return format_preferences(*tables, template, **options).orderBy("conv_id", "part").collect()
+    tables = [with_clashing_columns(table, "side", "turns", "chosen") for table in tables]
+    return format_preferences(*tables, template).orderBy("conv_id").collect()
 
 
 def masked(row, side):
@@ -44,10 +44,19 @@ def test_awkward_turns(spark):
         (3, 0, "", "", "<a:only>|"),
         (4, 2, "<a:z>|<b:>|", "<bot:t>|", "<a:t>|"),
     ]
+    assert not any(row.usable for row in rows)
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 3])
-def test_the_parts_of_random_pairs_add_up_to_the_brute_force_result(spark, turns_per_part):
+def test_turns_are_compared_by_rank_and_a_pair_is_one_row_at_any_length(spark):
+    def side(first, step, reply):
+        return [(1, first + step * n, "bot", "same" if n < 1100 else reply) for n in range(40_000)]
+
+    [row] = formatted(spark, side(0, 1, "yes"), side(1, 1000, "no"))
+    assert (row.n_prompt_turns, row.prompt, row.usable) == (1100, "<bot:same>|" * 1100, True)
+    assert masked(row, "chosen") == ["yes>"] * 38_900 and masked(row, "rejected") == ["no>"] * 38_900
+
+
+def test_random_pairs_match_brute_force(spark):
     chance = random.Random(1)
 
     def turns():
@@ -61,15 +70,13 @@ def test_the_parts_of_random_pairs_add_up_to_the_brute_force_result(spark, turns
         start, end = turns(), turns()
         pairs.append((start + turns()[:2] + end, start + turns()[:2] + end))
     tables = [[(n, i, *turn) for n, pair in enumerate(pairs) for i, turn in enumerate(pair[side])] for side in (0, 1)]
-    rows = formatted(spark, *tables, turns_per_part=turns_per_part)
-    for number, pair in enumerate(pairs):
-        parts = [row for row in rows if row.conv_id == number]
+    for row, pair in zip(formatted(spark, *tables), pairs, strict=True):
         common = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
-        assert "".join(part.prompt for part in parts) == render(pair[0][:common])
+        assert row.prompt == render(pair[0][:common])
         for side, whole in zip(("chosen", "rejected"), pair):
-            assert "".join(part[side] for part in parts) == render(whole[common:])
-            trained = [f"{text}>" for role, text in whole[common:] if role == "bot"]
-            assert [text for part in parts for text in masked(part, side)] == trained
+            assert row[side] == render(whole[common:])
+            assert masked(row, side) == [f"{text}>" for role, text in whole[common:] if role == "bot"]
+        assert row.usable == bool(row.chosen_mask and row.rejected_mask)
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
