@@ -3,6 +3,9 @@
 The kernel of two texts is the number of character n-grams, of all lengths up to a limit, that are
 present in both, divided by the geometric mean of their own numbers. It is approximated through
 Nyström landmarks, and one kernel ridge regression per language tells that language from the rest.
+
+A text's n-grams are a sparse set of 64-bit hashes. Only those that a landmark has can add to a kernel,
+so they are looked up in the landmarks' vocabulary, but all of them count in the mean.
 """
 
 from __future__ import annotations
@@ -17,28 +20,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.llm.arrays import list_array
+from lakeintake.llm.arrays import distinct, list_array, owners
 from lakeintake.llm.frames import use_small_batches, valid_text, with_fields
+from lakeintake.llm.words import ROLLING_BASE
 from lakeintake.operators.ordering import top_per_group
 from lakeintake.runtime import materialize, removing_intermediates
 
-GRAM_BITS = 16
 UNDETERMINED = "und"
 # Besides its whole text, each example is learned through excerpts of these lengths, so that short texts work too.
 EXCERPT_CHARS = (8, 24, 100)
 _CHARS_AT_ONCE = 256 * 1024
 _TEXTS_AT_ONCE = 16
+# The top bits of an n-gram's hash hold its length, so that sorting puts short ones first.
+_LENGTH_BITS = 4
 _LETTER_LIKE = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One column of n-gram ``weights`` per language: the landmarks' n-grams times the regression's coefficients."""
+    """A row of ``weights`` for each n-gram of the landmarks' ``vocabulary``, with a column for each language."""
 
     languages: tuple[str, ...]
     max_gram: int
+    vocabulary: np.ndarray
     weights: np.ndarray
 
+    def outputs(self, texts: Sequence[str]) -> np.ndarray:
+        """Each language's regression for some texts, as one product of their presence matrix and the weights."""
+        places, sizes = zip(*[_look_up(gram_set(text, self.max_gram), self.vocabulary) for text in texts])
+        flat, is_used = np.concatenate(places), np.zeros(len(self.vocabulary), bool)
+        is_used[flat] = True
+        present = np.zeros((len(texts), np.count_nonzero(is_used)), np.float32)
+        present[owners(np.array(list(map(len, places)))), np.cumsum(is_used)[flat] - 1] = 1
+        return present @ self.weights.compress(is_used, axis=0) / np.sqrt(sizes)[:, None]
+
     def predict(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of each non-null text, and its probability."""
         strings = texts.to_pylist()
@@ -46,13 +61,29 @@ class LanguageModel:
         readable = [row for row, text in enumerate(strings) if self.languages and _has_letter(text)]
         for start in range(0, len(readable), _TEXTS_AT_ONCE):
             rows = readable[start : start + _TEXTS_AT_ONCE]
-            present = gram_presence([strings[row] for row in rows], self.max_gram)
-            norms = np.sqrt([[np.count_nonzero(grams)] for grams in present])
-            chances = _softmax(present.astype(np.float32) @ self.weights / norms)
+            chances = _softmax(self.outputs([strings[row] for row in rows]))
             names[rows], scores[rows] = np.array(self.languages, object)[chances.argmax(axis=1)], chances.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
+class Landmarks:
+    """Sets of n-grams as rows of presence bits over their joint ``vocabulary``."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        self.vocabulary = distinct(np.concatenate(sets))
+        self._sizes = np.array([len(grams) for grams in sets])
+        self._bits = np.array([self._as_bits(grams) for grams in sets])
+
+    def kernel(self, grams: np.ndarray) -> np.ndarray:
+        """The kernel between one set of n-grams and each landmark."""
+        return np.bitwise_count(self._bits & self._as_bits(grams)).sum(axis=1) / np.sqrt(self._sizes * len(grams))
+
+    def _as_bits(self, grams: np.ndarray) -> np.ndarray:
+        present = np.zeros(-(-len(self.vocabulary) // 64) * 64, bool)
+        present[_look_up(grams, self.vocabulary)[0]] = True
+        return np.packbits(present).view(np.uint64)
+
+
 def fit_language_model(
     labelled: DataFrame,
     text_column: str = "text",
@@ -61,34 +92,35 @@ def fit_language_model(
     n_landmarks: int = 256,
     max_gram: int = 4,
     ridge: float = 0.1,
+    landmark_grams: int = 4096,
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` distinct texts, chosen by hash and shared equally among the languages.
 
     Rows with a null language or without a letter are left out. If none remain, the model knows no
     language. The kernel rows are computed on the executors; the ``n_landmarks`` unknowns per language
-    are solved for locally.
+    are solved for locally. A landmark is an example's ``landmark_grams`` shortest n-grams, which bounds
+    the model's size. The texts that are learned from or predicted keep all of theirs.
     """
     use_small_batches(labelled.sparkSession)
     rows = labelled.select(valid_text(text_column).alias("text"), F.col(language_column).cast("string").alias("lang"))
     with removing_intermediates():
         examples = materialize(_balanced_sample(rows.where("lang IS NOT NULL"), max_examples))
-        packed = F.arrow_udf(lambda texts: _packed_grams(max_gram, texts), "binary")
+        packed = F.arrow_udf(lambda texts: _packed_grams(max_gram, landmark_grams, texts), "binary")
         chosen = examples.select("rank", "lang", packed("text").alias("grams")).orderBy("rank", "lang")
-        grams = chosen.limit(n_landmarks).toArrow()["grams"].to_pylist()
-        if not grams:
-            return LanguageModel((), max_gram, np.zeros((2**GRAM_BITS, 0), np.float32))
-        landmarks = np.frombuffer(b"".join(grams), np.uint64).reshape(len(grams), -1)
+        sets = [np.frombuffer(grams, np.uint64) for grams in chosen.limit(n_landmarks).toArrow()["grams"].to_pylist()]
+        if not sets:
+            return LanguageModel((), max_gram, np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
+        landmarks = Landmarks(sets)
         schema = "lang string, rank int, kernel array<float>"
         fitted = examples.mapInArrow(partial(_kernel_rows, landmarks, max_gram), schema).toArrow()
     fitted = fitted.sort_by([("lang", "ascending"), ("rank", "ascending")])
     languages, labels = np.unique(fitted["lang"].to_numpy(), return_inverse=True)
     kernel = fitted["kernel"].combine_chunks().flatten().to_numpy().reshape(len(fitted), -1).astype(np.float64)
-    coefficients = _ridge_coefficients(kernel, presence_kernel(landmarks, landmarks), labels, ridge)
-    weights = np.zeros((2**GRAM_BITS, len(languages)), np.float32)
-    for landmark, coefficient in zip(landmarks, coefficients):
-        present = np.flatnonzero(np.unpackbits(landmark.view(np.uint8)))
-        weights[present] += coefficient / np.sqrt(len(present))
-    return LanguageModel(tuple(languages), max_gram, weights)
+    coefficients = _ridge_coefficients(kernel, np.array(list(map(landmarks.kernel, sets))), labels, ridge)
+    weights = np.zeros((len(landmarks.vocabulary), len(languages)), np.float32)
+    for grams, coefficient in zip(sets, coefficients):
+        weights[landmarks.vocabulary.searchsorted(grams)] += coefficient / np.sqrt(len(grams))
+    return LanguageModel(tuple(languages), max_gram, landmarks.vocabulary, weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -103,24 +135,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return with_fields(docs, predict(valid_text(text_column)))
 
 
-def gram_presence(texts: Sequence[str], max_gram: int) -> np.ndarray:
-    """For each text in lower case, which hashed n-grams of 1 to ``max_gram`` characters it has."""
-    present = np.zeros((len(texts), 2**GRAM_BITS), bool)
-    for grams, text in zip(present, texts):
-        padded = f" {text.lower()} "
-        for start in range(0, len(padded), _CHARS_AT_ONCE):
-            chars = np.frombuffer(padded[start : start + _CHARS_AT_ONCE + max_gram - 1].encode("utf-32-le"), np.uint32)
-            hashes = np.zeros(len(chars) + 1, np.uint32)
-            for length in range(max_gram):
-                hashes = (hashes[:-1] + chars[length:]) * np.uint32(0x9E3779B1)
-                grams[(hashes >> 32 - GRAM_BITS).astype(np.intp)] = True
-    return present
+def gram_set(text: str, max_gram: int) -> np.ndarray:
+    """The ascending hashes of the distinct n-grams of 1 to ``max_gram`` characters that ``text`` has in lower case."""
+    padded, pieces = f" {text.lower()} ", []
+    for start in range(0, len(padded), _CHARS_AT_ONCE):
+        chars = np.frombuffer(padded[start : start + _CHARS_AT_ONCE + max_gram - 1].encode("utf-32-le"), np.uint32)
+        hashes, grams = np.zeros(len(chars) + 1, np.uint64), []
+        for length in range(max_gram):
+            hashes = (hashes[:-1] + chars[length:]) * np.uint64(ROLLING_BASE)
+            grams.append(hashes >> _LENGTH_BITS | np.uint64(min(length, 2**_LENGTH_BITS - 1) << 64 - _LENGTH_BITS))
+        pieces.append(distinct(np.concatenate(grams)))
+    return pieces[0] if len(pieces) == 1 else distinct(np.concatenate(pieces))
 
 
-def presence_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The kernel between two sets of texts, given as rows of presence bits."""
-    common = np.array([np.bitwise_count(right & grams).sum(axis=1) for grams in left])
-    return common / np.sqrt(np.outer(np.bitwise_count(left).sum(axis=1), np.bitwise_count(right).sum(axis=1)))
+def _look_up(grams: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """The places in ``vocabulary`` of those ``grams`` that it has, and the number of all ``grams``."""
+    places = vocabulary.searchsorted(grams)
+    return places[vocabulary.take(places, mode="clip") == grams], len(grams)
 
 
 def _balanced_sample(rows: DataFrame, max_examples: int) -> DataFrame:
@@ -140,21 +171,21 @@ def _balanced_sample(rows: DataFrame, max_examples: int) -> DataFrame:
     return top_per_group(drawn, ["lang"], [draw], quota)
 
 
-def _packed_grams(max_gram: int, texts: pa.Array) -> pa.Array:
-    return pa.array([np.packbits(gram_presence([text], max_gram)).tobytes() for text in texts.to_pylist()], pa.binary())
+def _packed_grams(max_gram: int, most: int, texts: pa.Array) -> pa.Array:
+    return pa.array([gram_set(text, max_gram)[:most].tobytes() for text in texts.to_pylist()], pa.binary())
 
 
-def _kernel_rows(landmarks: np.ndarray, max_gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _kernel_rows(landmarks: Landmarks, max_gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for example in (row for batch in batches for row in batch.to_pylist()):
         text = example["text"]
         middle = text.find(" ", len(text) // 2, -1) + 1
         views = [text, *(text[middle : middle + length] for length in EXCERPT_CHARS)]
-        kernel = presence_kernel(np.packbits(gram_presence(views, max_gram), axis=1).view(np.uint64), landmarks)
+        kernel = np.array([landmarks.kernel(gram_set(view, max_gram)) for view in views], np.float32)
         yield pa.record_batch(
             {
                 "lang": [example["lang"]] * len(views),
                 "rank": np.full(len(views), example["rank"], np.int32),
-                "kernel": list_array(kernel.astype(np.float32).ravel(), np.arange(len(views) + 1) * len(landmarks)),
+                "kernel": list_array(kernel.ravel(), np.arange(len(views) + 1) * kernel.shape[1]),
             }
         )
 

@@ -1,9 +1,12 @@
 import math
+import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakeintake.llm.language import fit_language_model, gram_presence, identify_languages, presence_kernel
+from lakeintake.llm.language import EXCERPT_CHARS, Landmarks, fit_language_model, gram_set, identify_languages
 from tests.llm.samples import DOCS, prose, with_clashing_columns
 
 LABELLED = "text string, lang string"
@@ -23,11 +26,53 @@ def model(labelled):
     return fit_language_model(labelled, max_examples=90, n_landmarks=24)
 
 
+def exact_kernel(texts, landmarks):
+    def grams(text):
+        padded = f" {text.lower()} "
+        return {padded[start : start + n] for n in range(1, 5) for start in range(len(padded) - n + 1)}
+
+    others = list(map(grams, landmarks))
+    return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in others] for a in map(grams, texts)])
+
+
+def in_alphabet(first, size, seed, length):
+    return "".join(chr(first + letter) for letter in random.Random(seed).choices(range(size), k=length))
+
+
 def test_the_kernel_counts_the_grams_that_both_texts_have():
-    texts = ["banana", "Bandana"]
-    a, b = ({f" {text.lower()} "[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 3 - n)} for text in texts)
-    bits = np.packbits(gram_presence(texts, 3), axis=1).view(np.uint64)
-    assert presence_kernel(bits, bits)[0].tolist() == pytest.approx([1, len(a & b) / math.sqrt(len(a) * len(b))])
+    texts = ["banana", "Bandana", "", in_alphabet(0xAC00, 2000, 1, 300_000), in_alphabet(0xAC00, 2000, 2, 900)]
+    landmarks = Landmarks([gram_set(text, 4) for text in texts[::4]])
+    assert np.array([landmarks.kernel(gram_set(t, 4)) for t in texts]) == pytest.approx(exact_kernel(texts, texts[::4]))
+
+
+def test_the_model_is_a_dense_ridge_regression_on_exact_gram_sets(spark):
+    rows = [(prose(seed, 30, syllables), lang) for lang, syllables in SYLLABLES.items() for seed in range(4)]
+    landmarks, views, targets = [text for text, _ in rows], [], []
+    for text, lang in rows:
+        middle = text.index(" ", len(text) // 2) + 1
+        views += [text, *(text[middle : middle + length] for length in EXCERPT_CHARS)]
+        targets += [[1 if lang == one else -1 for one in SYLLABLES]] * (1 + len(EXCERPT_CHARS))
+    kernel = exact_kernel(views, landmarks)
+    coefficients = np.linalg.solve(kernel.T @ kernel + 0.1 * exact_kernel(landmarks, landmarks), kernel.T @ targets)
+    unseen = [prose(90 + size, size, syllables) for syllables in SYLLABLES.values() for size in (2, 50)]
+    expected = exact_kernel(unseen, landmarks) @ coefficients
+    found = fit_language_model(spark.createDataFrame(rows, LABELLED)).outputs(unseen)
+    # The model's outputs are scaled by one factor, which calibrates its probabilities.
+    assert found / found.max() == pytest.approx(expected / expected.max(), abs=1e-4)
+
+
+def test_very_long_texts_in_large_alphabets_keep_their_language(spark):
+    alphabets = {"han": (0x4E00, 3000), "hangul": (0xAC00, 2000), "latin": (97, 26)}
+    rows = [(in_alphabet(*letters, seed, 400), lang) for lang, letters in alphabets.items() for seed in range(20)]
+    texts = pa.array([in_alphabet(*letters, 99, 300_000) for letters in alphabets.values()])
+    predicted = fit_language_model(spark.createDataFrame(rows, LABELLED)).predict(texts).to_pylist()
+    assert [row["lang_pred"] for row in predicted] == list(alphabets)
+    assert all(row["score"] > 0.9 for row in predicted)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    [tied] = replace(model, weights=np.ones_like(model.weights)).predict(pa.array(["bake"])).to_pylist()
+    assert tied == {"lang_pred": "aa", "score": pytest.approx(1 / 3)}
 
 
 def test_unseen_texts_of_any_length_are_identified(spark, model):
