@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,3 +58,34 @@ def test_empty_tables_and_a_single_class(spark):
     assert score_quality(docs, blank).first().score == 0.5
     assert not score_quality(docs.limit(0), blank).collect()
     assert score_quality(docs, fit_quality_model(docs, spark.createDataFrame([(1, 0)], LABELS))).first().predicted == 0
+
+
+def boosted_by_plain_loops(rows, labels, rounds, rate):
+    """Log-odds from trees of depth two on each of two features in turn, and then on both, grown row by row."""
+    log_odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(rows)
+
+    def sums(members):
+        return sum(labels[n] - chances[n] for n in members), 1 + sum(chances[n] * (1 - chances[n]) for n in members)
+
+    def leaves(members, depth):
+        ways = [[members]]
+        for feature in features:
+            for edge in sorted({rows[n][feature] for n in members})[:-1]:
+                ways.append([[n for n in members if (rows[n][feature] > edge) == side] for side in (False, True)])
+        best = max(ways, key=lambda sides: sum(error**2 / weight for error, weight in map(sums, sides)))
+        return best if depth == 1 or len(best) == 1 else [leaf for side in best for leaf in leaves(side, 1)]
+
+    for features in [(0,), (1,)] * rounds + [(0, 1)] * rounds:
+        chances = [1 / (1 + math.exp(-value)) for value in log_odds]
+        for leaf in leaves(range(len(rows)), 2):
+            error, weight = sums(leaf)
+            log_odds = [value + rate * error / weight * (n in leaf) for n, value in enumerate(log_odds)]
+    return log_odds
+
+
+def test_the_lookup_tables_equal_boosting_by_plain_loops():
+    chance = np.random.default_rng(1)
+    values = chance.integers(0, 6, (150, 2)).astype(float)
+    labels = ((values[:, 0] > 2) ^ (values[:, 1] > 1) ^ (chance.random(150) < 0.2)).astype(int)
+    found = Boosting(rounds=6, learning_rate=0.3).fit(values, labels).log_odds(values)
+    assert found.tolist() == pytest.approx(boosted_by_plain_loops(values.tolist(), labels.tolist(), 6, 0.3))

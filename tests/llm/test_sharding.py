@@ -1,6 +1,9 @@
+import json
+import math
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lakeintake.llm.sharding import Shard, assign_shards, grown, regular_tree, shard_of, write_shards
@@ -68,3 +71,23 @@ def test_no_rows(spark):
 def test_impossible_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
         shard_of(F.col("id"), tree)
+
+
+def descend(key, shards):
+    key_hash = xxhash.xxh64_intdigest(str(key).encode(), seed=42)
+    seed = xxhash.xxh64_intdigest(key_hash.to_bytes(8, "little"), seed=42)
+
+    def draw(path):
+        uniform = ((xxhash.xxh64_intdigest(json.dumps(path).encode(), seed=seed) >> 11) + 1) / 2**53
+        return -math.log(uniform) / sum(shard.weight for shard in shards if shard.path[: len(path)] == path)
+
+    for depth in (1, 2, 3):
+        winner = min({shard.path[:depth] for shard in shards if shard.weight}, key=draw)
+        shards = [shard for shard in shards if shard.path[:depth] == winner]
+    return shards[0].number
+
+
+def test_every_key_reaches_the_shard_of_a_plain_descent(spark):
+    tree = [replace(shard, weight=shard.number % 4 / 2) for shard in TREE]
+    placed = spark.range(500).select("id", shard_of(F.col("id"), tree)).collect()
+    assert dict(placed) == {key: descend(key, tree) for key in range(500)}
