@@ -12,7 +12,7 @@ from lakeintake.functions.times import date_pattern
 NUMERIC_TYPES = ("INTEGER", "DECIMAL")
 NUMBER = "decimal(20,2)"
 
-_SPARK_TYPES = {"INTEGER": "bigint", "DECIMAL": NUMBER, "DATE": "date", "BOOLEAN": "boolean"}
+SPARK_TYPES = {"INTEGER": "bigint", "DECIMAL": NUMBER, "DATE": "date", "BOOLEAN": "boolean"}
 
 # The text that each type accepts. A type that is not listed accepts any.
 VALUE_PATTERNS = {
@@ -39,7 +39,7 @@ def as_number(value: Column, data_type: Column, number_type: str = NUMBER) -> Co
 
 def typed(value: Column, data_type: str | None) -> Column:
     """A value that fits ``data_type``, converted to the matching Spark type."""
-    return value.try_cast(_SPARK_TYPES.get(data_type, "string"))
+    return value.try_cast(SPARK_TYPES.get(data_type, "string"))
 
 
 def catalog_type(spark_type: T.DataType) -> str:

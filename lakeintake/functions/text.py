@@ -82,3 +82,20 @@ def matches_rule(text: Column, literal: Column, regex: Column) -> Column:
     """Whether ``text`` equals ``literal`` or matches the ``checked_regex``; a null rule matches nothing."""
     # regexp_instr keeps its compiled pattern from one row to the next, which rlike does not.
     return F.coalesce(text == literal, F.regexp_instr(text, regex) > 0, F.lit(False))
+
+
+def regex_with_group(pattern: Column) -> Column:
+    """A pattern taken from the data, as it is; null unless it compiles and has a group. See ``checked_regex``."""
+    # The group added here matches, and it is the first only if the pattern has none of its own.
+    probe = checked_regex(F.concat(F.lit("(?:(?!)(?:"), pattern, F.lit(r")|)()\1")))
+    return F.when(checked_regex(pattern).isNotNull() & (F.regexp_instr(F.lit(""), probe) == 0), pattern)
+
+
+def glob_regex(glob: Column) -> Column:
+    """A pattern for the whole names that ``glob`` matches, in which only ``*`` and ``?`` are special.
+
+    What lies between two stars is matched at its first chance and never again, so nothing backtracks far.
+    """
+    literal = F.replace(F.regexp_replace(glob, r"[\p{Punct}&&[^*?]]", r"\\$0"), F.lit("?"), F.lit("."))
+    settled = F.regexp_replace(literal, r"\*([^*]*+)(?=\*)", "(?>.{0,}?$1)")
+    return F.concat(F.lit(r"(?s)\A"), F.replace(settled, F.lit("*"), F.lit(".*")), F.lit(r"\z"))

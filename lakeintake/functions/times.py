@@ -17,6 +17,13 @@ from lakeintake.functions.text import matches
 UTC = "UTC"
 EPOCH = datetime(1970, 1, 1)
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+# The ways in which file names and manifests write a time: a pattern, and what makes a delivery key of its match.
+TIME_LAYOUTS = {
+    "yyyyMMddHHmmss": (r"\d{14}", "$0"),
+    "yyyyMMdd": (r"\d{8}", "$0"),
+    "yyyy-MM-dd HH:mm:ss": (r"(\d{4})-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d)", "$1$2$3$4$5$6"),
+    "dd.MM.yyyy HH:mm": (r"(\d\d)\.(\d\d)\.(\d{4}) (\d\d):(\d\d)", "$3$2$1$4$5"),
+}
 
 
 def date_pattern(separator: str) -> str:
@@ -61,6 +68,15 @@ def parse_time(text: Column) -> Column:
     return F.when(matches(text, TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_laid_out(text: Column, layout: Column) -> Column:
+    """A real time from year 1 that is written exactly in its row's one of ``TIME_LAYOUTS``, else null."""
+    digits = [
+        F.when((layout == name) & matches(text, pattern), F.regexp_replace(text, pattern, order))
+        for name, (pattern, order) in TIME_LAYOUTS.items()
+    ]
+    return key_to_time(F.rpad(F.coalesce(*digits), 14, "0"))
+
+
 def key_to_time(key: Column) -> Column:
     """The time that a delivery key names, or null if it names none."""
     spelled_out = F.regexp_replace(key, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")

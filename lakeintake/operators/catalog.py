@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeintake.functions.text import capture, has_text, without
 from lakeintake.operators import properties
 from lakeintake.operators.joins import lookup
-from lakeintake.operators.ordering import number_rows
+from lakeintake.operators.ordering import latest, number_rows
 from lakeintake.runtime import in_parallel
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources.tables import Catalog, conform
@@ -177,19 +177,47 @@ def new_entities(catalog: Catalog, tables: DataFrame) -> tuple[DataFrame, DataFr
         .union(catalog.fields.select("entity_nid"))
         .union(properties.of_scope(catalog.properties, "entity").select("entity_nid"))
     )
-    field_nids = catalog.fields.select("nid").union(
-        catalog.relations.select(F.greatest("parent_field_nid", "child_field_nid"))
-    )
     entities = with_unused_nids(tables, entity_nids)
+    return entities, new_fields(catalog, entities)
+
+
+def new_fields(catalog: Catalog, entities: DataFrame) -> DataFrame:
+    """A field row with an unused nid for each of the ``columns`` of ``entities``."""
     fields = entities.selectExpr("nid AS entity_nid", "posexplode(columns)").selectExpr(
         "entity_nid", "col.field_name AS sname", "col.data_type", "pos + 1 AS field_position"
     )
-    return entities, with_unused_nids(fields, field_nids)
+    return with_unused_field_nids(catalog, fields)
+
+
+def with_unused_field_nids(catalog: Catalog, fields: DataFrame) -> DataFrame:
+    """``fields`` with nids that no field has, and that no relation points to."""
+    related = catalog.relations.select(F.greatest("parent_field_nid", "child_field_nid"))
+    return with_unused_nids(fields, catalog.fields.select("nid").union(related))
+
+
+def described_as_before(catalog: Catalog, entities: DataFrame, fields: DataFrame) -> DataFrame:
+    """New ``fields`` with the descriptions and ``earlier_type`` of their namesakes in the entity ``current_nid``."""
+    attributes = ["data_type AS earlier_type", "business_name", "business_desc", "technical_desc"]
+    namesake = ["current_nid", "sname"]
+    known = catalog.fields.selectExpr("entity_nid AS current_nid", "sname", "nid", *attributes)
+    known = latest(lookup(known, entities, ["current_nid"], "left_semi"), namesake, ["nid"]).drop("nid")
+    owned = fields.join(entities.selectExpr("nid AS entity_nid", "current_nid"), "entity_nid")
+    return owned.join(known, namesake, "left")
+
+
+def configured_as_before(catalog: Catalog, entities: DataFrame) -> DataFrame:
+    """The properties of new ``entities``: those of the entity ``current_nid``, less the pattern of its header."""
+    settings = properties.of_scope(catalog.properties, "entity").withColumnRenamed("entity_nid", "current_nid")
+    inherited = settings.where(~F.col("prop_name").startswith("header.validation.")).join(entities, "current_nid")
+    return inherited.selectExpr("nid AS owner_nid", "'entity' AS prop_scope", "prop_name", "prop_value")
 
 
 def new_sources(catalog: Catalog, sources: DataFrame) -> DataFrame:
-    """``sources`` with nids that neither a source nor any entity's ``source_nid`` has."""
-    return with_unused_nids(sources, catalog.sources.select("nid").union(catalog.entities.select("source_nid")))
+    """``sources`` with nids that no source has, and that no entity or property points to."""
+    mentioned = catalog.entities.select("source_nid").union(
+        properties.of_scope(catalog.properties, "source").select("source_nid")
+    )
+    return with_unused_nids(sources, catalog.sources.select("nid").union(mentioned))
 
 
 def extended(catalog: Catalog, **additions: DataFrame) -> dict[str, DataFrame]:

@@ -39,6 +39,12 @@ def failure_message(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def status_for(complaint: Column) -> Column:
+    """The status of a load that was refused with the message ``complaint``, or finished if that is null."""
+    refused = F.when(complaint == HEADER_MISMATCH, FAILED_SCHEMA_CHANGE).otherwise(FAILED)
+    return F.when(complaint.isNull(), FINISHED).otherwise(refused)
+
+
 def current_orders(states: DataFrame, *columns: str, load_type: str | None = None) -> DataFrame:
     """Each order's state with the highest version. Only the named ``columns`` are shuffled, or all if none is."""
     if columns:

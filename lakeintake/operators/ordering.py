@@ -11,8 +11,9 @@ Keys, blocks and order columns must not be null, and a block must not decrease a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,6 +88,42 @@ def running_totals(
     )
 
 
+class Scan(NamedTuple):
+    """A ``value``, an associative ``aggregate`` of such values, and the function that merges two of its results."""
+
+    value: Column
+    aggregate: Callable[[str], Column] = F.sum
+    merge: Callable[[Column, Column], Column] = lambda earlier, later: earlier + later
+
+    @classmethod
+    def greatest(cls, value: Column) -> Scan:
+        return cls(value, F.max, F.greatest)
+
+
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column | None = None, **scans: Scan
+) -> DataFrame:
+    """Add a column for each of ``scans``: its result over the key's earlier rows, or null if there is none."""
+    blocked = rows.withColumn("_block", position_block(order) if block is None else block)
+    blocked = blocked.withColumns({name: scan.value for name, scan in scans.items()})
+    results = {name: scan.aggregate(name) for name, scan in scans.items()}
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*[result.alias(name) for name, result in results.items()])
+        .select(*keys, "_block", *[result.over(earlier_blocks).alias(f"_{name}") for name, result in results.items()])
+    )
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    halves = {name: (F.col(f"_{name}"), F.col(name)) for name in scans}
+    return (
+        blocked.repartition(*keys, "_block")
+        .withColumns({name: result.over(earlier_rows) for name, result in results.items()})
+        .join(carried, [*keys, "_block"])
+        .withColumns({name: F.coalesce(scans[name].merge(*both), *both) for name, both in halves.items()})
+        .drop("_block", *[f"_{name}" for name in scans])
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, block: Column | None = None
 ) -> DataFrame:

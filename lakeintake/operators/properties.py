@@ -44,6 +44,7 @@ _IMPORT_SWITCHES = {
     "as_parquet": "sqoop.as-parquetfile",
     "drop_delimiters": "sqoop.hive-drop-import-delims",
 }
+IMPORT_PROPERTIES = (IMPORT_QUERY, CHECK_COLUMN, _TYPE_OVERRIDES, *_IMPORT_VALUES.values(), *_IMPORT_SWITCHES.values())
 
 
 @dataclass(frozen=True)
@@ -164,9 +165,13 @@ def import_settings(catalog: Catalog, entities: DataFrame, options: ImportOption
 
 def upsert(properties: DataFrame, settings: DataFrame) -> DataFrame:
     """The whole property table with the entity ``settings`` added, or put in place of those it had."""
-    key = ["owner_nid", "prop_scope", "prop_name"]
     new_rows = settings.selectExpr("entity_nid AS owner_nid", "'entity' AS prop_scope", "prop_name", "prop_value")
-    return properties.join(new_rows, key, "left_anti").unionByName(new_rows)
+    return overridden(properties, new_rows)
+
+
+def overridden(properties: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Two property tables as one, in which ``overrides`` replace the rows of the same owner and name, even by null."""
+    return properties.join(overrides, ["owner_nid", "prop_scope", "prop_name"], "left_anti").unionByName(overrides)
 
 
 def compare(settings: DataFrame, earlier_properties: DataFrame) -> DataFrame:

@@ -88,18 +88,24 @@ def describe_tables(spark: SparkSession, schemas: Mapping[str, StructType]) -> D
     return small_table(spark, tables, f"entity_name string, columns {COLUMN_LIST}")
 
 
+def find_source(
+    spark: SparkSession, catalog: Catalog, source: str, source_type: str, placement: Placement
+) -> tuple[int, dict[str, DataFrame]]:
+    """The nid of the source with this name and type, and the addition to commit if it does not exist yet."""
+    namesakes = catalog.sources.where((F.col("sname") == source) & (F.col("source_type") == source_type))
+    if (source_nid := namesakes.agg(F.min("nid")).first()[0]) is not None:
+        return source_nid, {}
+    row = placement.for_sources(small_table(spark, [{"sname": source}], "sname string"), source_type)
+    added = new_sources(catalog, row)
+    return added.first().nid, {"cat_sources": added}
+
+
 def register_tables(
     lake: Lake, source: str, source_type: str, tables: DataFrame, placement: Placement, entity_type: str = "EXTERNAL"
 ) -> DataFrame:
     """See to it that the source exists and has ``tables``, and return their entities with names and nids."""
     catalog = lake.catalog()
-    additions = {}
-    namesakes = catalog.sources.where((F.col("sname") == source) & (F.col("source_type") == source_type))
-    source_nid = namesakes.agg(F.min("nid")).first()[0]
-    if source_nid is None:
-        row = placement.for_sources(small_table(lake.spark, [{"sname": source}], "sname string"), source_type)
-        additions["cat_sources"] = new_sources(catalog, row)
-        source_nid = additions["cat_sources"].first().nid
+    source_nid, additions = find_source(lake.spark, catalog, source, source_type, placement)
     table = ["source_nid", "entity_name"]
     wanted = tables.withColumns({"source_nid": F.lit(source_nid).cast("bigint"), "source_name": F.lit(source)})
     missing = wanted.join(catalog.named_entities(), table, "left_anti")

@@ -12,6 +12,7 @@ SCHEMAS = {
         technical_desc string, data_type string, field_position int""",
     "field_relations": "parent_field_nid bigint, child_field_nid bigint, relation_info string",
     "cat_properties": "owner_nid bigint, prop_scope string, prop_name string, prop_value string",
+    "feed_properties": "owner_nid bigint, prop_scope string, prop_name string, prop_value string",
     "cat_roles": "role_name string, access_mask bigint",
     "metadata_edits": """
         edit_seq bigint, object_level string, nid bigint, attr_name string, new_value string,
@@ -25,7 +26,9 @@ SCHEMAS = {
             discovered_fields: array<struct<field_name: string, checked: boolean, data_type: string>>>>""",
     "schema_history": """
         entity_nid bigint, delivery_key string, schema_version int, version_nid bigint, reloaded boolean,
-        record_count bigint, order_size bigint, header_names array<string>, content_digest string, run_id string""",
+        record_count bigint, order_size bigint, header_names array<string>, content_digest string, run_id string,
+        refused_nids array<bigint>, rename_count int""",
+    "table_versions": "first_nid bigint, version_nid bigint, schema_version int, first_key string, is_interim boolean",
     "work_orders": """
         order_id bigint, order_version bigint, load_type string, load_status string, load_time bigint,
         last_upd_time bigint, start_time bigint, end_time bigint, time_zone_offset bigint,
@@ -34,6 +37,7 @@ SCHEMAS = {
         record_count bigint, good_count bigint, bad_count bigint, ugly_count bigint, chaff_count bigint,
         expected_count bigint, order_props array<struct<prop_name: string, prop_value: string>>""",
     "landed_lines": "entity_nid bigint, delivery_key string, file_name string, line_no bigint, line_text string",
+    "feed_blocks": "entity_nid bigint, delivery_key string, file_name string, block_no bigint, content binary",
     "log_lines": "file_path string, line_no bigint, line_text string, flushed_at timestamp_ntz",
     "topic_messages": """
         topic string, partition_no bigint, offset_no bigint, appended_at timestamp_ntz,

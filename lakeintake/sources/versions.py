@@ -70,7 +70,7 @@ class CurrentTable:
         """The columns of ``schema`` as of the last complete merge."""
         layers = Versions(spark, self.root).current().values()
         if not layers:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)
         rows = spark.read.parquet(*layers)
         names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
         return (latest(rows, self.keys, self.order) if len(layers) > 1 else rows).select(*names)
