@@ -19,8 +19,9 @@ from lakeintake.runtime import in_parallel, materialize, work_folder
 from lakeintake.schemas import DELIVERY
 from lakeintake.sources import sql_catalog
 from lakeintake.sources.formats import PARQUET, STORED_FORMATS, stored_format
-from lakeintake.sources.lake import QUARANTINE, Lake
+from lakeintake.sources.lake import Lake
 from lakeintake.sources.tables import read_table, table_path
+from lakeintake.sources.typed_tables import QUARANTINE
 from lakeintake.sources.versions import CurrentTable
 
 SOURCE = "crm"

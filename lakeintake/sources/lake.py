@@ -5,8 +5,11 @@ ledger/                                       states of work orders, only ever a
 tables/SOURCE/ENTITY/lake_zone=good/          typed rows, by delivery_key
 tables/SOURCE/ENTITY/lake_zone=quarantine/    rows with an unfit value or without a valid key
 tables/SOURCE/ENTITY/lake_zone=archive/       all rows as they came
+table_schemas/SOURCE/ENTITY/                  the schemas that typed rows were stored with
+packs/SOURCE/ENTITY/                          typed rows of very many small deliveries, and their index
 table_profiles/SOURCE/ENTITY/                 profiles of typed rows, by delivery_key
 records/                                      records from the dock, by entity_nid and delivery_key
+feeds/STORED_FORMAT/                          records from raw files, by entity_nid and delivery_key
 archive/ quarantine/ profiles/                by-products of dock loads, by run_id
 receiving/SOURCE/ENTITY/KEY/log/              reject logs of dock loads
 """
@@ -39,28 +42,26 @@ from lakeintake.sources.tables import (
     seed_table,
     table_parts,
 )
+from lakeintake.sources.typed_tables import GOOD, TypedTable
 from lakeintake.sources.versions import Versions
 
-GOOD = "good"
-QUARANTINE = "quarantine"
-ARCHIVE = "archive"
 RECEIVING = "receiving"
-# Rows without a delivery key are filed under this one, to which a load may add a hyphen and its own digest.
-REJECTED_KEY = "rejected"
 # A catalog table that was added to this many times is written as one folder again.
 MAX_TABLE_PARTS = 64
 
-LEDGER_SCHEMA = SCHEMAS["work_orders"] + ", delivery_key string, run_id string, content_digest string"
+LEDGER_SCHEMA = f"""{SCHEMAS["work_orders"]},
+    delivery_key string, run_id string, content_digest string, stored_in string, schema_id string"""
 RECORDS_SCHEMA = """
     file_name string, line_no bigint, line_text string, field_values array<string>,
     entity_nid bigint, delivery_key string"""
 
 # The columns in which a new state of an order must differ from the last to be worth recording.
 _STATE = """struct(
-    load_status, info_message, record_count, good_count, bad_count, ugly_count, chaff_count, run_id, content_digest)"""
+    load_status, info_message, record_count, good_count, bad_count, ugly_count, chaff_count, run_id, content_digest,
+    schema_id)"""
 # A delivery has one order, identified by its key and its entity's nid or else its names.
 _ORDER_ID = "xxhash64(coalesce(string(entity_nid), to_json(array(source_name, entity_name))), delivery_key)"
-_OUTCOME = ("record_count", "good_count", "bad_count", "ugly_count", "chaff_count", "content_digest")
+_OUTCOME = ("record_count", "good_count", "bad_count", "ugly_count", "chaff_count", "content_digest", "schema_id")
 
 
 def now_millis() -> int:
@@ -174,11 +175,24 @@ class Lake:
         news = self._with_last_state(orders).where(f"last_state IS DISTINCT FROM {_STATE}")
         self.append_states(news.withColumn("order_version", F.expr("coalesce(last_version + 1, 0)")))
 
+    def entity_nid(self, source: str, entity: str) -> int | None:
+        """The nid of the one entity that the catalog now knows by these names, if any."""
+        found = self.catalog().unique_entities(source, [entity]).first()
+        return found and found.entity_nid
+
+    def typed_table(self, source: str, entity: str, nid: int | None) -> TypedTable:
+        """Where the typed rows of the entity ``nid`` lie, or those of an unregistered one with these names."""
+        return TypedTable.of(self.spark, self.root, source, entity, nid)
+
+    def named_table(self, source: str, entity: str) -> TypedTable:
+        """The ``typed_table`` of whichever entity has these names now."""
+        is_claimed = TypedTable.any_claimed(self.spark, self.root)
+        return self.typed_table(source, entity, self.entity_nid(source, entity) if is_claimed else None)
+
     def table_rows(self, source: str, entity: str, schema: StructType | None = None, zone: str = GOOD) -> DataFrame:
-        """An entity's typed rows with their ``delivery_key``. Without a ``schema`` there must be some."""
-        folder = f"{self.path('tables', source, entity)}/lake_zone={zone}"
-        schema = schema or self.spark.read.parquet(folder).drop("delivery_key").schema
-        rows = PARQUET.read(self.spark, folder, StructType(list(schema)).add("delivery_key", "string"))
+        """An entity's typed rows with their ``delivery_key``: the columns of ``schema``, or all that were stored."""
+        table = self.named_table(source, entity)
+        rows = table.read(schema, zone) if schema else table.read_all(self.ledger(), zone)
         if zone == GOOD:
             return rows
         return rows.withColumn("delivery_key", F.substring_index("delivery_key", "-", 1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from lakeintake.sources.versions import Versions
 CATALOG_FOLDER = "catalog"
 LEDGER_FOLDER = "ledger"
 SEED_NOTE = f"{CATALOG_FOLDER}/_seed.json"
+# What a work order says about its entity.
+IDENTITY = ("source_name", "entity_name", "entity_nid", "source_nid", "source_type")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -124,3 +126,11 @@ class Catalog:
         entities = self.entities.selectExpr("nid AS entity_nid", "sname AS entity_name", "entity_type", "source_nid")
         sources = self.sources.selectExpr("nid AS source_nid", "sname AS source_name", "source_type")
         return entities.join(sources, "source_nid", how)
+
+    def unique_entities(self, source: str, names: Collection[str]) -> DataFrame:
+        """The ``IDENTITY`` that each name has in ``source``: its only external entity, or else its only one at all."""
+        named = self.named_entities().where((F.col("source_name") == source) & F.col("entity_name").isin(*names))
+        external = F.col("entity_type") == "EXTERNAL"
+        only = F.when(F.count_if(external) == 1, F.max(F.when(external, F.struct(*IDENTITY))))
+        only = only.when(F.count("*") == 1, F.max(F.struct(*IDENTITY)))
+        return named.groupBy("entity_name").agg(only.alias("only")).where("only IS NOT NULL").select("only.*")

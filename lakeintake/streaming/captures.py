@@ -19,7 +19,7 @@ from lakeintake.operators.messages import ACCOUNT_CHANGE, parse_json
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import JSON_LINES, PARQUET
-from lakeintake.sources.lake import GOOD, QUARANTINE, REJECTED_KEY
+from lakeintake.sources.typed_tables import GOOD, QUARANTINE, REJECTED_KEY
 from lakeintake.streaming.batches import Polling, once_per_message, run
 from lakeintake.streaming.brokers import Broker
 

@@ -9,7 +9,7 @@ from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import records
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.lake import GOOD, QUARANTINE
+from lakeintake.sources.typed_tables import GOOD, QUARANTINE
 from lakeintake.streaming.batches import Polling, run
 
 _COUNTS_SCHEMA = ", ".join(

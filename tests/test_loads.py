@@ -7,7 +7,8 @@ from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import dock_loads, evolution, table_loads
 from lakeintake.plans.switches import LoadSwitches
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.lake import QUARANTINE, Lake
+from lakeintake.sources.lake import Lake
+from lakeintake.sources.typed_tables import QUARANTINE
 from tests.building import KEY, data_files, landed, rows_of, settings_of, table
 
 BY_MONTH = Partitioning("month", "YYYYMM")
