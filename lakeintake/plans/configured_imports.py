@@ -7,16 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeintake.operators import properties
 from lakeintake.operators.properties import ImportOptions
 from lakeintake.plans.catalog_updates import set_properties
-from lakeintake.plans.imports import beyond_mark, override_types
+from lakeintake.plans.imports import override_types
+from lakeintake.plans.range_imports import RUN_COLUMN, ImportTarget
 from lakeintake.runtime import in_parallel
-from lakeintake.sources import folders
 from lakeintake.sources.database import DEFAULT_SPLITS, Database
 from lakeintake.sources.formats import PARQUET, StoredFormat, delimited_text, drop_row_delimiters
 from lakeintake.sources.lake import Lake
@@ -30,15 +29,16 @@ JAVA_TYPES = {"String": "string", "Integer": "int", "Long": "bigint", "Float": "
 def import_as_configured(lake: Lake, origin: Database | TableFolder, entities: DataFrame, destination: str) -> None:
     """Run the stored query of each ``entity_nid`` of ``entities`` on ``origin``, into that entity's own folder.
 
-    An incremental import appends the rows beyond its mark. The new marks are committed together, after
-    the rows. Imports that fail hold up no other and keep their marks; their errors are raised at the end.
+    An incremental import appends the rows beyond its mark that no earlier run has covered, so a mark may
+    be set back without harm. The new marks are committed together, after the rows. Imports that fail
+    hold up no other and keep their marks; their errors are raised at the end.
     """
     spark = lake.spark
     marks, failures = [], []
 
     def run(job: _Import) -> None:
         try:
-            if (mark := job.run(spark, origin)) is not None:
+            if (mark := job.run(origin)) is not None:
                 marks.append({"entity_nid": job.entity_nid, "prop_name": properties.LAST_VALUE, "prop_value": mark})
         except Exception as error:
             error.add_note(f"While importing the entity {job.entity_nid}")
@@ -53,54 +53,39 @@ def import_as_configured(lake: Lake, origin: Database | TableFolder, entities: D
 
 def imported_rows(lake: Lake, entity_nid: int, destination: str) -> DataFrame:
     """The rows that an entity's finished imports have stored. It must have been imported at least once."""
-    entity = small_table(lake.spark, [{"entity_nid": entity_nid}], "entity_nid bigint")
-    return _imports(lake, entity, destination)[0].rows(lake.spark)
+    return ImportTarget(lake.spark, f"{destination}/{entity_nid}").rows().drop(RUN_COLUMN)
 
 
 @dataclass(frozen=True)
 class _Import:
-    """One entity's import.
-
-    An incremental run writes a folder named after the mark that it starts from. Until its new mark is
-    committed that folder does not count, and the next run replaces it, so no row is lost or repeated.
-    """
+    """One entity's import."""
 
     entity_nid: int
     settings: Mapping[str, str]
-    folder: str
-
-    def run(self, spark: SparkSession, origin: Database | TableFolder) -> str | None:
-        """Store the rows, and return the new mark if there is one."""
-        options = self._options
-        rows = origin.query(spark, self._required(properties.IMPORT_QUERY), options.mappers or DEFAULT_SPLITS)
-        if options.incremental_mode:
-            rows, seen = beyond_mark(rows, self._required(properties.CHECK_COLUMN), options.last_value)
-        types = {name.lower(): JAVA_TYPES.get(kind, kind) for name, kind in options.type_overrides.items()}
+    target: ImportTarget
+
+    def run(self, origin: Database | TableFolder) -> str | None:
+        """Store the rows, and return the mark if it has to change."""
+        options, query = self._options, self._required(properties.IMPORT_QUERY)
+        rows = origin.query(self.target.spark, query, options.mappers or DEFAULT_SPLITS)
+        if not options.incremental_mode:
+            self.target.add(self._shaped(rows), self._stored_as, replaces_all=not options.append)
+            return None
+        check_column = self._required(properties.CHECK_COLUMN)
+        self.target.add_range(rows, check_column, (options.last_value, None), self._shaped, self._stored_as)
+        if not self.target.runs():
+            self.target.add(self._shaped(rows.limit(0)), self._stored_as)
+        return self.target.mark_beyond(rows, check_column, options.last_value)
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        types = {name.lower(): JAVA_TYPES.get(kind, kind) for name, kind in self._options.type_overrides.items()}
         rows = override_types(rows, {name: types[name.lower()] for name in rows.columns if name.lower() in types})
-        writer = self._stored_as.writer(drop_row_delimiters(rows) if options.drop_delimiters else rows)
-        mode = "append" if options.append and not options.incremental_mode else "overwrite"
-        writer.save(f"{self.folder}/import_run={self._next_run}", mode=mode)
-        if not folders.exists(spark, self._schema_path):
-            folders.write_note(spark, self._schema_path, rows.schema.jsonValue())
-        return seen.get["mark"] if options.incremental_mode else None
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The stored rows, less those of an incremental run whose mark was not committed."""
-        schema = StructType.fromJson(folders.read_note(spark, self._schema_path)).add("import_run", "string")
-        stored = self._stored_as.read(spark, self.folder, schema)
-        if self._options.incremental_mode:
-            stored = stored.where(F.col("import_run") != self._next_run)
-        return stored.drop("import_run")
+        return drop_row_delimiters(rows) if self._options.drop_delimiters else rows
 
     @property
     def _options(self) -> ImportOptions:
         return ImportOptions.from_properties(self.settings)
 
-    @property
-    def _next_run(self) -> str:
-        mark = self._options.last_value
-        return f"after-{mark.encode().hex()}" if self._options.incremental_mode and mark is not None else "all"
-
     @property
     def _stored_as(self) -> StoredFormat:
         if self._options.as_parquet or self._options.layout == "PARQUET":
@@ -108,10 +93,6 @@ class _Import:
         spelled = (self._options.field_terminator or ",").replace(r"\t", "\t")
         return delimited_text(re.sub(r"\\([0-7]{3})", lambda octal: chr(int(octal[1], 8)), spelled))
 
-    @property
-    def _schema_path(self) -> str:
-        return f"{self.folder}/_schema.json"
-
     def _required(self, name: str) -> str:
         if name not in self.settings:
             raise ValueError(f"The property {name} is not set")
@@ -121,9 +102,10 @@ class _Import:
 def _imports(lake: Lake, entities: DataFrame, destination: str) -> list[_Import]:
     """Each entity needs a Spark job of its own, so one row of settings is collected for each."""
     given = properties.of_scope(lake.catalog().properties, "entity").where("prop_value IS NOT NULL")
+    given = given.where(F.col("prop_name").isin(*properties.IMPORT_PROPERTIES))
     entries = F.collect_list(F.when(F.isnotnull("prop_name"), F.struct("prop_name", "prop_value")))
     owned = entities.select("entity_nid").distinct().join(given, "entity_nid", "left")
     return [
-        _Import(entity_nid, dict(settings), f"{destination}/{entity_nid}")
+        _Import(entity_nid, dict(settings), ImportTarget(lake.spark, f"{destination}/{entity_nid}"))
         for entity_nid, settings in owned.groupBy("entity_nid").agg(entries).collect()
     ]
