@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.functions.text import BYTE_ORDER_MARK, matches, regex_literal, without_prefix
-from lakeintake.runtime import materialize, materialize_counted, measured, work_folder
+from lakeintake.runtime import materialize, materialize_counted, materialize_with, measured, work_folder
 from lakeintake.sources import file_tasks, folders
 
 BLOCK_BYTES = 1024 * 1024
@@ -106,16 +106,25 @@ def dock_place(path: str) -> list[Column]:
 
 def read_blocks(spark: SparkSession, pattern: str, record_bytes: int) -> DataFrame:
     """Files without line ends as ``(file_path, byte_offset, content)`` blocks of whole records, read in parallel."""
-    length = max(BLOCK_BYTES // record_bytes, 1) * record_bytes
-    files = materialize(_listing(spark, pattern).where("size > 0"))
-    total_bytes = files.agg(F.sum("size")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // (length * BLOCKS_PER_TASK))
-    ranges = files.selectExpr(
-        "source", f"explode(sequence(0L, size - 1, {length})) AS byte_offset", f"{length} AS length"
-    ).repartition(tasks)
-    schema = "source string, byte_offset bigint, length int, content binary"
-    blocks = ranges.mapInArrow(file_tasks.read_ranges, schema)
-    return blocks.select(F.regexp_replace("source", _FILE_SYSTEM, "").alias("file_path"), "byte_offset", "content")
+    blocks = read_file_blocks(spark, pattern, max(BLOCK_BYTES // record_bytes, 1) * record_bytes)
+    return blocks.where("file_size > 0").drop("file_size")
+
+
+def read_file_blocks(spark: SparkSession, pattern: str, length: int = BLOCK_BYTES) -> DataFrame:
+    """The ``file_path``, ``file_size``, ``byte_offset`` and ``content`` of all blocks. An empty file has one."""
+    files, total_bytes = materialize_with(_listing(spark, pattern), F.sum("size"))
+    tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // (length * BLOCKS_PER_TASK))
+    offsets = f"explode(sequence(0L, greatest(size - 1, 0), {length})) AS byte_offset"
+    ranges = files.selectExpr("source", "size AS file_size", offsets, f"{length} AS length").repartition(tasks)
+    schema = "source string, file_size bigint, byte_offset bigint, length int, content binary"
+    path = F.regexp_replace("source", _FILE_SYSTEM, "").alias("file_path")
+    return ranges.mapInArrow(file_tasks.read_ranges, schema).select(path, "file_size", "byte_offset", "content")
+
+
+def read_dock_blocks(spark: SparkSession, pattern: str) -> DataFrame:
+    """The raw bytes of files at ``.../ENTITY_NID/DELIVERY_KEY/NAME``, as the blocks that feeds are read from."""
+    blocks = read_file_blocks(spark, pattern).select(*dock_place("file_path"), "file_size", "byte_offset", "content")
+    return materialize(blocks)
 
 
 def land_files(spark: SparkSession, pattern: str, destination: str) -> DataFrame:
