@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
 from lakeintake.operators import records
 from lakeintake.operators.joins import lookup
-from lakeintake.operators.ordering import running_totals, with_previous
+from lakeintake.operators.ordering import Scan, with_earlier, with_previous
 from lakeintake.runtime import materialize
 from lakeintake.schemas import DELIVERY, FILE
 
@@ -35,15 +35,22 @@ def under_versions(rows: DataFrame, history: DataFrame) -> DataFrame:
     changes = history.where("reloaded")
     if changes.isEmpty():
         return rows
-    asked = rows.select(*DELIVERY).distinct().join(changes, "entity_nid", "left_semi").withColumn("asks", F.lit(True))
-    known = history.join(changes, "entity_nid", "left_semi").selectExpr(*DELIVERY, "version_nid", "false AS asks")
-    both, order = known.unionByName(asked, allowMissingColumns=True), ["delivery_key", "asks"]
-    answered = with_previous(both, ["entity_nid"], order, F.col("version_nid"), "in_effect", block=delivery_day())
-    versions = answered.where("asks AND in_effect != entity_nid").select(*DELIVERY, "in_effect")
+    asked = rows.select(*DELIVERY).distinct().join(changes, "entity_nid", "left_semi")
+    versions = with_last_loaded(asked, history).selectExpr(*DELIVERY, "last.version_nid AS in_effect")
+    versions = versions.where("in_effect != entity_nid")
     placed = lookup(rows, materialize(versions), DELIVERY, "left")
     return placed.withColumn("entity_nid", F.coalesce("in_effect", "entity_nid")).select(*rows.columns)
 
 
+def with_last_loaded(deliveries: DataFrame, history: DataFrame) -> DataFrame:
+    """The keys of ``deliveries`` with ``last``: the newest row of their entity's ``history`` up to that key, if any."""
+    asked = deliveries.selectExpr(*DELIVERY, "true AS asks")
+    known = history.selectExpr(*DELIVERY, "struct(*) AS entry", "false AS asks").join(asked, "entity_nid", "left_semi")
+    both, order = known.unionByName(asked, allowMissingColumns=True), ["delivery_key", "asks"]
+    answered = with_previous(both, ["entity_nid"], order, F.col("entry"), "last", block=delivery_day())
+    return answered.where("asks").select(*DELIVERY, "last")
+
+
 def as_landed(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The reverse of ``under_versions``: ``rows`` with the ``entity_nid`` that their files land under."""
     firsts = history.where("version_nid != entity_nid").selectExpr("version_nid AS entity_nid", "entity_nid AS first")
@@ -100,16 +107,18 @@ def delivery_day() -> Column:
 
 
 def schema_changes(deliveries: DataFrame) -> DataFrame:
-    """Follow each entity's ``header_names`` through its deliveries, starting from ``matches_layout``.
+    """Follow ``header_names`` through the new deliveries that come after each loaded one, whose key is ``after_key``.
 
-    Adds ``reloaded`` where a delivery differs from what came before, and the number of such changes
-    up to and including it: ``change_no`` overall and ``change_of_day`` within its day.
+    Adds ``reloaded`` where a delivery differs from the one before, or is the first and lacks ``matches_layout``.
+    ``earlier_changes`` counts its entity's such deliveries before it, and ``follows_change`` tells whether
+    one of those lies between the loaded delivery and itself.
     """
-    entity = ["entity_nid"]
-    day = delivery_day()
-    compared = with_previous(deliveries, entity, ["delivery_key"], F.col("header_names"), "previous", block=day)
+    day, key = delivery_day(), F.col("delivery_key")
+    run = ["entity_nid", "after_key"]
+    compared = with_previous(deliveries, run, ["delivery_key"], F.col("header_names"), "previous", block=day)
     marked = compared.withColumn("reloaded", F.expr("coalesce(header_names != previous, NOT matches_layout)"))
-    change = F.col("reloaded").cast("int")
-    same_day = Window.partitionBy("entity_nid", day).orderBy("delivery_key")
-    numbered = running_totals(marked, entity, "delivery_key", block=day, change_no=change)
-    return numbered.withColumn("change_of_day", F.sum(change).over(same_day)).drop("previous", "change_no_total")
+    change = F.col("reloaded")
+    scans = {"earlier_changes": Scan(change.cast("int")), "last_change": Scan.greatest(F.when(change, key))}
+    numbered = with_earlier(marked, ["entity_nid"], "delivery_key", day, **scans).fillna(0, "earlier_changes")
+    follows_change = F.expr("coalesce(last_change >= after_key, false)")
+    return numbered.withColumn("follows_change", follows_change).drop("previous", "last_change")

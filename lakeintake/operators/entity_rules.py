@@ -9,19 +9,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import TextFormat
-from lakeintake.functions.text import matches
-from lakeintake.operators import framing, ledger, manifests, records
+from lakeintake.functions.digests import content_digest
+from lakeintake.functions.text import matches, regex_literal
+from lakeintake.operators import feed_settings, framing, ledger, manifests, records
 from lakeintake.operators.joins import lookup
-from lakeintake.operators.properties import as_columns
+from lakeintake.operators.properties import of_scope
 from lakeintake.schemas import DELIVERY, FILE, LINE
 from lakeintake.sources.tables import Catalog
 
-DELIMITER = "record.field.delimiter"
-QUOTE = "record.open.quote"
+TRAILER_MISMATCH = "A trailer misses its pattern"
+FIXED_LENGTH = "Records of a fixed length cannot be loaded as delimited text"
 # The beginnings of the names of all properties that bear on how a line is judged.
 RULE_PREFIXES = ("dataset.", "default.field.", "header.", "record.", "trailer.")
-# A delimiter or quote is a tab, U+0001 or an ASCII punctuation mark that no number holds.
-_MARK = r"[\t\x01\p{Punct}&&[^-.]]"
+# On the dock, a delimiter or quote is a character that no number or word holds.
+_MARK = r"[^\p{L}\p{N}.-]"
+_SYNTAX = ("delimiter", "quote", "trailing_delimiter")
+_LARGEST_LIMIT = 999_999_999
+
+
+def digests(catalog: Catalog, with_properties: bool) -> DataFrame:
+    """Per entity, a digest ``rules`` of its layout and, if asked for, of its own and its source's rule properties."""
+    rules = catalog.fields.selectExpr("entity_nid", "xxhash64(nid, sname, data_type, field_position) AS rule")
+    if with_properties:
+        is_rule = F.col("prop_name").rlike(f"^(?:{'|'.join(map(regex_literal, RULE_PREFIXES))})")
+        given, owners = catalog.properties.where(is_rule), catalog.entities.selectExpr("nid entity_nid", "source_nid")
+        for scope, held in enumerate([of_scope(given, "entity"), owners.join(of_scope(given, "source"), "source_nid")]):
+            rules = rules.union(held.select("entity_nid", F.xxhash64("prop_name", "prop_value", F.lit(scope))))
+    return rules.groupBy("entity_nid").agg(content_digest(F.col("rule")).alias("rules"))
+
+
+def own_formats(catalog: Catalog, entities: DataFrame, usual: TextFormat) -> DataFrame:
+    """The record settings of ``entities``, by default the ``usual`` ones, with any ``problem`` that lines pose."""
+    defaults = {
+        "delimiter": usual.delimiter,
+        "open_quote": usual.quote,
+        "trailing_delimiter": str(usual.trailing_delimiter).lower(),
+        "max_bytes": str(usual.max_record_bytes),
+        "fixed_bytes": "0",
+    }
+    own = {name: feed_settings.SETTINGS[name]._replace(default=value) for name, value in defaults.items()}
+    problem = (
+        F.when(F.isnotnull("problem"), F.col("problem"))
+        .when(F.col("fixed_bytes") != "0", FIXED_LENGTH)
+        .when(F.expr("open_quote != close_quote"), "Files with two different quotes must be loaded as feeds")
+        .when(~matches(F.concat("delimiter", "open_quote"), _MARK * 2), "Files with such marks must be loaded as feeds")
+    )
+    resolved = feed_settings.resolve(catalog, entities, feed_settings.RECORD_SETTINGS | own)
+    renamed = resolved.withColumns({"problem": problem, "quote": F.col("open_quote")})
+    return renamed.select("entity_nid", *_SYNTAX, "min_bytes", "max_bytes", "record_regex", "problem")
 
 
 def frame(lines: DataFrame, catalog: Catalog, text_format: TextFormat) -> DataFrame:
@@ -37,61 +72,54 @@ def frame(lines: DataFrame, catalog: Catalog, text_format: TextFormat) -> DataFr
     return marked.select(*LINE, F.coalesce("left_out", "part").alias("part"), "line_text")
 
 
-def refusals(parts: DataFrame, catalog: Catalog) -> DataFrame:
-    """The ``load_status`` and ``info_message`` of the deliveries in which a header or trailer misses its pattern."""
+def refusals(deliveries: DataFrame, parts: DataFrame, formats: DataFrame, catalog: Catalog) -> DataFrame:
+    """The ``load_status`` and ``info_message`` of the ``deliveries`` that cannot be loaded.
+
+    Either their entity's ``formats`` have a problem, or a header or trailer among ``parts`` misses its pattern.
+    """
     files = framing.summarize(parts, catalog.properties).where("NOT header_ok OR NOT trailer_ok")
-    drifted = F.bool_or(~F.col("header_ok"))
-    return files.groupBy(*DELIVERY).agg(
-        F.when(drifted, ledger.FAILED_SCHEMA_CHANGE).otherwise(ledger.FAILED).alias("load_status"),
-        F.when(drifted, ledger.HEADER_MISMATCH).otherwise("A trailer misses its pattern").alias("info_message"),
+    mismatch = F.when(F.bool_or(~F.col("header_ok")), ledger.HEADER_MISMATCH).otherwise(TRAILER_MISMATCH)
+    return (
+        lookup(deliveries.select(*DELIVERY), formats.select("entity_nid", "problem"), ["entity_nid"])
+        .join(files.groupBy(*DELIVERY).agg(mismatch.alias("mismatch")), DELIVERY, "left")
+        .select(*DELIVERY, F.coalesce("problem", "mismatch").alias("info_message"))
+        .dropna()
+        .withColumn("load_status", ledger.status_for(F.col("info_message")))
     )
 
 
-def judge(parts: DataFrame, validated: Column, catalog: Catalog, text_format: TextFormat) -> DataFrame:
-    """The columns of ``records.classify`` and the cleaned ``field_values``, for the lines of ``frame``.
+def judge(parts: DataFrame, validated: Column, formats: DataFrame, catalog: Catalog, usual: TextFormat) -> DataFrame:
+    """``classified`` for the lines of ``frame``. Where ``validated`` does not hold, every record is good.
 
-    An ugly record's reason is the first rule that its first unfit field breaks. Where ``validated``
-    does not hold, every record is good. Entities that are written alike share a plan.
+    Entities that are written with the same marks share a plan.
     """
-    marks = _marks(catalog.properties, text_format)
-    ruled = lookup(parts, records.of_entities(records.value_rules(catalog.properties), parts), ["entity_nid"], "left")
-    by_format = {text_format: ruled}
-    if others := [pair.asDict() for pair in marks.select("delimiter", "quote").distinct().collect()]:
-        marked = lookup(ruled, marks, ["entity_nid"], "left")
-        by_format[text_format] = marked.where("delimiter IS NULL")
-        for pair in others:
-            is_written_so = (F.col("delimiter") == pair["delimiter"]) & (F.col("quote") == pair["quote"])
-            by_format[replace(text_format, **pair)] = marked.where(is_written_so)
-    shapes = records.layouts(catalog.fields, parts, text_format.max_fields)
-    return reduce(DataFrame.union, [_judge(rows, validated, shapes, written) for written, rows in by_format.items()])
+    rules = formats.where("problem IS NULL").join(records.value_rules(catalog.properties), "entity_nid", "left")
+    ruled, shapes = lookup(parts, rules, ["entity_nid"]), records.layouts(catalog.fields, parts, usual.max_fields)
+    ways = [way.asDict() for way in formats.where("problem IS NULL").select(*_SYNTAX).distinct().collect()]
 
+    def judge_written(way: dict) -> DataFrame:
+        rows = reduce(DataFrame.where, [F.col(name) == value for name, value in way.items()], ruled)
+        cut = _cut(rows, replace(usual, max_record_bytes=_LARGEST_LIMIT, **way))
+        return classified(cut, shapes, validated, validated)
 
-def _marks(properties: DataFrame, usual: TextFormat) -> DataFrame:
-    """The ``delimiter`` and ``quote`` of the entities that have a usable pair other than the usual one."""
+    return reduce(DataFrame.union, map(judge_written, ways or [{}]))
 
-    def mark(name: str) -> Column:
-        spelled_out = F.replace(F.col(name), F.lit(r"\t"), F.lit("\t"))
-        return F.when(matches(spelled_out, _MARK), spelled_out).otherwise(getattr(usual, name)).alias(name)
 
-    stored = as_columns(properties, "entity", delimiter=DELIMITER, quote=QUOTE)
-    marks = stored.select("entity_nid", mark("delimiter"), mark("quote")).where("delimiter != quote")
-    return marks.where((F.col("delimiter") != usual.delimiter) | (F.col("quote") != usual.quote))
+def classified(cut: DataFrame, shapes: DataFrame, checks_structure: Column, checks_values: Column) -> DataFrame:
+    """The columns of ``records.classify`` and the ``field_values``, given the entities' ``layouts``.
 
+    The lines have their ``framing``, ``flaw`` and ``field_values``, and their entity's ``value_rules``.
+    An ugly record's reason is the first rule that its first unfit field breaks.
+    """
 
-def _judge(parts: DataFrame, validated: Column, shapes: DataFrame, text_format: TextFormat) -> DataFrame:
     def first_broken_rule(value: Column, data_type: Column) -> Column:
         return F.coalesce(*[F.when(broken, rule) for rule, broken in records.broken_rules(value, data_type).items()])
 
-    line, part = F.col("line_text"), F.col("part")
-    is_readable = F.isnull("framing") & text_format.is_well_formed(line)
-    cleaned = F.transform(F.transform(text_format.fields(line), records.trimmed), records.unless_marker)
-    cut = parts.withColumn("framing", F.when(part != "body", part).otherwise(text_format.framing(F.lit(None), line)))
-    cut = cut.withColumn("field_values", F.when(is_readable, cleaned))
-    flaw = text_format.flaw(line).when(F.isnull("field_values"), "quoting").when(F.isnull("field_types"), "field_count")
-    broken = F.when(validated & F.isnull("flaw"), F.zip_with("field_values", "field_types", first_broken_rule))
+    flaw = F.coalesce("flaw", F.when(F.isnull("field_types"), "field_count"))
+    broken = F.when(checks_values & F.isnull("flaw"), F.zip_with("field_values", "field_types", first_broken_rule))
     return (
         records.with_layout(cut, "field_values", shapes, "left")
-        .withColumn("flaw", F.when(validated, flaw))
+        .withColumn("flaw", F.when(checks_structure, flaw))
         .withColumn("broken", broken)
         .withColumn("reason", F.expr("coalesce(framing, flaw, get(array_compact(broken), 0))"))
         .selectExpr(
@@ -104,3 +132,16 @@ def _judge(parts: DataFrame, validated: Column, shapes: DataFrame, text_format:
             "field_values",
         )
     )
+
+
+def _cut(parts: DataFrame, text_format: TextFormat) -> DataFrame:
+    line, part = F.col("line_text"), F.col("part")
+    has_legal_size = F.octet_length(line).between(F.col("min_bytes"), F.col("max_bytes"))
+    is_readable = F.isnull("framing") & has_legal_size & text_format.is_well_formed(line)
+    cleaned = F.transform(F.transform(text_format.fields(line), records.trimmed), records.unless_marker)
+    flaw = text_format.flaw(line).when(F.regexp_instr(line, F.col("record_regex")) == 0, "pattern")
+    return (
+        parts.withColumn("framing", F.when(part != "body", part).otherwise(text_format.framing(F.lit(None), line)))
+        .withColumn("field_values", F.when(is_readable, cleaned))
+        .withColumn("flaw", F.when(~has_legal_size, "size").otherwise(flaw.when(F.isnull("field_values"), "quoting")))
+    )

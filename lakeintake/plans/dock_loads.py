@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 
 from lakeintake.functions.datatypes import typed
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.functions.digests import content_digest, line_digest
-from lakeintake.functions.text import regex_literal
+from lakeintake.functions.digests import line_digest
 from lakeintake.functions.times import delivery_key_at
 from lakeintake.operators import drift, entity_rules, ledger, manifests, profiling, properties, records
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
-from lakeintake.plans import reject_logs
+from lakeintake.plans.standard_load import StandardLoad
 from lakeintake.plans.switches import STEPS, LoadSwitches
-from lakeintake.runtime import in_parallel, materialize, materialize_with
+from lakeintake.runtime import materialize, materialize_with
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, new_run_id, now_millis
+from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, now_millis
 from lakeintake.sources.sql_catalog import add_partitions
 from lakeintake.sources.tables import Catalog
 
@@ -50,48 +49,33 @@ def load_deliveries(
     return run.id
 
 
-class _Run:
-    """One run of the standard load. Orders and by-products name an entity's version; records lie where they landed."""
+class _Run(StandardLoad):
+    """A standard load of lines. Orders and by-products name an entity's version; records lie where they landed."""
 
     def __init__(self, lake: Lake, switches: LoadSwitches, text_format: TextFormat) -> None:
-        self.id = new_run_id()
-        self._lake, self._switches, self._format = lake, switches, text_format
-        self._catalog = lake.catalog()
+        super().__init__(lake, lake.catalog(), switches, text_format.max_fields)
+        self._format = text_format
         self._history = self._catalog.table("schema_history")
 
     def load(self, landed: DataFrame) -> None:
-        started = now_millis()
         is_read = F.col("file_name").endswith(self._format.file_suffix)
         if self._switches.entity_rules:
             is_read |= F.col("file_name").endswith(manifests.MANIFEST_SUFFIX)
         lines = drift.under_versions(landed.where(is_read), self._history)
-        news = F.expr("struct(count(*), count(last_state) > 0)")
-        pending, (count, any_reloaded) = materialize_with(self._lake.changed(self._deliveries(lines)), news)
-        if not count:
-            return
-        lines = lookup(lines, pending, DELIVERY, "left_semi")
-        with self._lake.attempting(pending, started):
-            judge = self._judge_by_entity_rules if self._switches.entity_rules else self._judge
-            judged, orders = judge(lines, pending)
-            orders = self._store(materialize(judged), orders, any_reloaded)
-        self._lake.record(orders.withColumn("run_id", F.lit(self.id)), started)
+        judge = self._judge_by_entity_rules if self._switches.entity_rules else self._judge
+        self.run(self._deliveries(lines), lambda pending: judge(lookup(lines, pending, DELIVERY, "left_semi"), pending))
 
     def _deliveries(self, lines: DataFrame) -> DataFrame:
-        """Each delivery with its names, size and switches, and a digest of all that decides how it is loaded."""
+        """Each delivery with its names, size and switches. Its digest is that of its lines, then that of its rules."""
         catalog = self._catalog
-        rules = catalog.fields.selectExpr("entity_nid", "xxhash64(nid, sname, data_type, field_position) AS rule")
-        if self._switches.entity_rules:
-            is_rule = F.col("prop_name").rlike(f"^(?:{'|'.join(map(regex_literal, entity_rules.RULE_PREFIXES))})")
-            settings = properties.of_scope(catalog.properties, "entity").where(is_rule)
-            rules = rules.union(settings.select("entity_nid", F.xxhash64("prop_name", "prop_value")))
         deliveries = (
             lines.groupBy(*DELIVERY)
             .agg(records.order_size(self._format), line_digest().alias("lines"))
-            .join(rules.groupBy("entity_nid").agg(content_digest(F.col("rule")).alias("rules")), "entity_nid", "left")
+            .join(entity_rules.digests(catalog, self._switches.entity_rules), "entity_nid", "left")
             .join(catalog.named_entities("left"), "entity_nid", "left")
         )
         options = F.lit(repr((self._format, self._switches.table, self._switches.entity_rules)))
-        digest = F.md5(F.concat_ws("/", "lines", "rules", *STEPS, options))
+        digest = F.concat("lines", F.md5(F.concat_ws("/", "rules", *STEPS, options)))
         return self._switches.resolved(deliveries, catalog).withColumn("content_digest", digest)
 
     def _judge(self, lines: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,53 +87,26 @@ class _Run:
         return judged, pending.withColumn("load_status", F.lit(ledger.FINISHED))
 
     def _judge_by_entity_rules(self, lines: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Like ``_judge``. A validated delivery whose header or trailer misses its pattern fails and has no lines."""
+        """Like ``_judge``. A delivery that ``entity_rules.refusals`` lists fails and has no lines."""
         parts = materialize(entity_rules.frame(lines, self._catalog, self._format))
-        refusals = entity_rules.refusals(self._where("validation", parts, pending), self._catalog)
+        formats = materialize(entity_rules.own_formats(self._catalog, pending, self._format))
+        refusals = entity_rules.refusals(pending, self._where("validation", parts, pending), formats, self._catalog)
         expected = manifests.reconcile(lines, self._catalog.properties, self._format)
         orders = pending.join(expected.select(*DELIVERY, "expected_count"), DELIVERY).join(refusals, DELIVERY, "left")
         orders = materialize(orders.fillna({"load_status": ledger.FINISHED}))
         accepted = orders.where(F.col("load_status") == ledger.FINISHED).select(*DELIVERY, "validation")
-        judged = entity_rules.judge(lookup(parts, accepted, DELIVERY), F.col("validation"), self._catalog, self._format)
-        return judged, orders
-
-    def _store(self, judged: DataFrame, orders: DataFrame, any_reloaded: bool) -> DataFrame:
-        """Write the records and all by-products side by side, and return ``orders`` with their counts."""
-        lake, switches = self._lake, self._switches
-        lines = judged.drop("field_values")
-        counts = judged.groupBy(*DELIVERY).agg(F.count("*").alias("record_count"), *records.class_counts())
-        counted = materialize(orders.join(counts, DELIVERY, "left").fillna(0, counts.columns))
-        finished = counted.where(F.col("load_status") == ledger.FINISHED)
-
-        def store_records() -> None:
-            self._store_records(judged)
-            if any_reloaded:
-                emptied = self._partitions(finished, "good_count = 0 AND last_state IS NOT NULL")
-                PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
-            if switches.distribution is not False:
-                self._distribute(finished)
-
-        def profile() -> None:
-            shapes = records.layouts(self._catalog.fields, orders, self._format.max_fields)
-            cells = records.cells(self._where("profiling", judged, orders), shapes)
-            profiling.field_profiles(cells).write.parquet(self._place("profiles"))
-
-        rejected = lines.where(records.is_rejected())
-        steps = [
-            (True, store_records),
-            (switches.validation, lambda: reject_logs.write(lake, rejected, counted)),
-            (any_reloaded, lambda: reject_logs.empty_surplus(lake, counted.where("last_state IS NOT NULL"))),
-            (switches.validation, lambda: rejected.write.parquet(self._place("quarantine"))),
-            (switches.profiling, profile),
-            (switches.archiving, lambda: self._where("archiving", lines, orders).write.parquet(self._place("archive"))),
-        ]
-        in_parallel(lake.spark, *[step for switch, step in steps if switch is not False])
-        return counted
-
-    def _store_records(self, judged: DataFrame) -> None:
-        good = drift.as_landed(judged.where("record_class = 'good'"), self._history)
-        stored = good.select(*LINE, "field_values", _unreadable_line().alias("line_text"))
-        PARQUET.write_partitions(stored, self._lake.path("records"), DELIVERY)
+        parts = lookup(parts, accepted, DELIVERY)
+        return entity_rules.judge(parts, F.col("validation"), formats, self._catalog, self._format), orders
+
+    def _store_records(self, good: DataFrame, orders: DataFrame, any_reloaded: bool) -> None:
+        folder = self._lake.path("records")
+        good = drift.as_landed(good, self._history).withColumn("line_text", _unreadable_line())
+        PARQUET.write_partitions(good.select(*LINE, "field_values", "line_text"), folder, DELIVERY)
+        if any_reloaded:
+            emptied = self._partitions(orders, "good_count = 0 AND last_state IS NOT NULL")
+            PARQUET.empty_partitions(emptied, folder, RECORDS_SCHEMA)
+        if self._switches.distribution is not False:
+            self._distribute(orders.where(F.col("load_status") == ledger.FINISHED))
 
     def _distribute(self, finished: DataFrame) -> None:
         earlier = self._lake.finished_deliveries(*DELIVERY, "source_nid", "run_id").where("run_id IS NOT NULL")
@@ -247,9 +204,9 @@ def load_sources(
 def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: TextFormat = QUOTED_CSV) -> None:
     """Apply deliveries, as if in key order, to the table in ``folder``, which is partitioned by entity and month.
 
-    ``settings`` is the property table. An incremental entity's records are appended, except those that
-    are already there, so applying a delivery twice is harmless. For any other entity the month's last
-    delivery replaces the partition, unless that holds a later one.
+    ``settings`` is the property table. An incremental entity's deliveries are appended. One that is there
+    already is skipped if its records are the same, and otherwise replaced as a whole. For any other
+    entity the month's last delivery replaces the partition, unless that holds a later one.
     """
     spark = lines.sparkSession
     rows = records.record_lines(lines, text_format).withColumn("load_month", F.substring("delivery_key", 1, 6))
@@ -261,15 +218,27 @@ def redeliver(lines: DataFrame, settings: DataFrame, folder: str, text_format: T
     table = PARQUET.read(spark, folder, MONTHLY_SCHEMA)
     held = lookup(table, deliveries, MONTH, "left_semi").groupBy(*MONTH).agg(F.max("delivery_key").alias("held_key"))
     snapshots = materialize(snapshots.join(held, MONTH, "left").where("held_key IS NULL OR held_key <= delivery_key"))
-    appended = lookup(rows, increments, DELIVERY, "left_semi")
-    stored = lookup(table, increments, increments.columns, "left_semi")
-    missing = lookup(appended, stored, LINE, "left_anti")
-    replacements = lookup(rows, snapshots, DELIVERY, "left_semi")
-    if folders.exists(spark, folder):
-        PARQUET.write_partitions(missing, folder, MONTH, append=True)
-        PARQUET.write_partitions(replacements, folder, MONTH)
-    else:
-        PARQUET.write_partitions(missing.unionByName(replacements), folder, MONTH)
+    appended, replacements = (lookup(rows, some, DELIVERY, "left_semi") for some in (increments, snapshots))
+    if not folders.exists(spark, folder):
+        PARQUET.write_partitions(appended.unionByName(replacements), folder, MONTH)
+        return
+    changed, any_corrected = materialize_with(_changed_increments(appended, table, increments), F.bool_or("is_held"))
+    appended = lookup(appended, changed, DELIVERY, "left_semi")
+    if any_corrected:
+        rewritten = changed.where("is_held").select(*MONTH).distinct()
+        neighbours = materialize(lookup(lookup(table, rewritten, MONTH, "left_semi"), changed, DELIVERY, "left_anti"))
+        replacements = replacements.unionByName(neighbours).unionByName(lookup(appended, rewritten, MONTH, "left_semi"))
+        appended = lookup(appended, rewritten, MONTH, "left_anti")
+    PARQUET.write_partitions(appended, folder, MONTH, append=True)
+    PARQUET.write_partitions(replacements, folder, MONTH)
+
+
+def _changed_increments(sent: DataFrame, table: DataFrame, increments: DataFrame) -> DataFrame:
+    """The ``increments`` whose ``sent`` records are not those in ``table``, and whether that ``is_held`` at all."""
+    key = increments.columns
+    held = lookup(table, increments, key, "left_semi").groupBy(*key).agg(line_digest().alias("held"))
+    compared = sent.groupBy(*key).agg(line_digest().alias("sent")).join(held, key, "left")
+    return compared.where("held IS DISTINCT FROM sent").selectExpr(*key, "held IS NOT NULL AS is_held")
 
 
 def _unreadable_line() -> Column:

@@ -4,6 +4,9 @@ When a delivery's header differs from the entity's current names, the entity is
 that day and a new one takes over its name, groups, properties and deliveries. The catalog table
 ``schema_history`` says which version each delivery was loaded as. Files keep landing under the
 nid of the first version, and stored records keep it too, so a rename never moves data.
+
+A late delivery is compared with the version in effect at its key. If it differs from that too, it
+gets an interim version, named after its day and its number, and the present version stays as it is.
 """
 
 from __future__ import annotations
@@ -12,17 +15,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.operators import drift, ledger, properties, records
-from lakeintake.operators.catalog import COLUMN_LIST, extended, new_entities, with_names
+from lakeintake.operators import drift, ledger, records
+from lakeintake.operators.catalog import (
+    COLUMN_LIST,
+    configured_as_before,
+    described_as_before,
+    extended,
+    new_entities,
+    with_names,
+)
 from lakeintake.operators.joins import lookup
-from lakeintake.operators.ordering import latest
+from lakeintake.operators.type_inference import infer_types
 from lakeintake.plans.dock_loads import store_records, typed_columns
-from lakeintake.runtime import in_parallel, materialize, materialize_counted, materialize_with
+from lakeintake.runtime import in_parallel, materialize, materialize_with
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, new_run_id, now_millis
 from lakeintake.sources.tables import Catalog, conform
 
+_HISTORY = "schema_history"
 _VERSION = ["entity_nid", "schema_version"]
 
 
@@ -31,31 +42,45 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
 
     All headers are checked first, so a drifting delivery is stored once, straight into its version.
     The ledger still shows it as failed for the old version and finished for the new one. A delivery
-    that comes again with other lines keeps its version, unless its header has changed too.
+    that comes again with other lines keeps its version, unless its header has changed too. One that
+    the standard load has already stored in its version is left as it is. A column that a version adds
+    gets the type that its values in the version's first delivery fit.
     """
     catalog = lake.catalog()
     started = now_millis()
-    unloaded, count = materialize_counted(_unloaded(catalog, lines, text_format))
+    news = F.expr("struct(count(*), any(is_late))")
+    unloaded, (count, any_late) = materialize_with(_unloaded(catalog, lines, text_format), news)
     if count:
-        pending = _versioned(catalog, unloaded, text_format).withColumn("run_id", F.lit(new_run_id()))
-        news = F.expr("struct(any(starts_version), any(before IS NOT NULL))")
-        pending, (drifted, resent) = materialize_with(pending, news)
+        if any_late:
+            unloaded = unloaded.drop("last").join(drift.with_last_loaded(unloaded, catalog.table(_HISTORY)), DELIVERY)
+        news = F.expr("struct(any(starts_version), any(before IS NOT NULL), any(was_finished))")
+        versioned = _versioned(lake, catalog, unloaded, text_format)
+        pending, (drifted, resent, any_stored) = materialize_with(versioned, news)
 
         def store() -> None:
-            loaded = lookup(records.record_lines(lines, text_format), pending, DELIVERY, "left_semi")
+            unstored = pending.where("run_id IS NOT NULL")
+            loaded = lookup(records.record_lines(lines, text_format), unstored, DELIVERY, "left_semi")
             # Versions that are yet to be committed have no nid that a running order could name.
-            announced = pending.withColumn("entity_nid", F.col("version_nid"))
+            announced = unstored.withColumn("entity_nid", F.col("version_nid"))
             with lake.attempting(announced.join(catalog.named_entities("left"), "entity_nid"), started):
                 store_records(lake, loaded, text_format)
-                if resent:
-                    emptied = pending.where("before IS NOT NULL AND record_count = 0").select(*DELIVERY)
+                if resent or any_stored:
+                    emptied = unstored.where("record_count = 0").select(*DELIVERY)
                     PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
 
-        _, (additions, tables) = in_parallel(lake.spark, store, lambda: _changes(catalog, pending, drifted, resent))
+        def describe() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+            additions, tables = _new_versions(catalog, pending, lines, text_format) if drifted else ({}, {})
+            entries = conform(additions.pop(_HISTORY, pending), SCHEMAS[_HISTORY])
+            if not resent:
+                return additions | {_HISTORY: entries}, tables
+            others = catalog.table(_HISTORY).join(pending, DELIVERY, "left_anti")
+            return additions, tables | {_HISTORY: others.union(entries)}
+
+        _, (additions, tables) = in_parallel(lake.spark, store, describe)
         catalog = lake.commit(additions, **tables)
     # A run that stopped after its commit has left orders out, which the next one makes up for.
     recorded_runs = lake.ledger().where(F.col("load_status") == ledger.FINISHED).select("run_id").distinct()
-    unrecorded = lookup(catalog.table("schema_history"), recorded_runs, ["run_id"], "left_anti")
+    unrecorded = lookup(catalog.table(_HISTORY).dropna(subset="run_id"), recorded_runs, ["run_id"], "left_anti")
     if count or not unrecorded.isEmpty():
         lake.record(_work_orders(catalog, unrecorded), started)
 
@@ -63,13 +88,13 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
 def loaded_versions(catalog: Catalog) -> DataFrame:
     """Every loaded delivery with its ``schema_version`` and that version's present ``table_name``."""
     names = catalog.entities.selectExpr("nid AS version_nid", "sname AS table_name")
-    return catalog.table("schema_history").join(names, "version_nid")
+    return catalog.table(_HISTORY).join(names, "version_nid")
 
 
 def version_rows(lake: Lake, version_nid: int) -> DataFrame:
     """The records of one version of an entity, under that version's own columns."""
     catalog = lake.catalog()
-    deliveries = catalog.table("schema_history").where(F.col("version_nid") == version_nid)
+    deliveries = catalog.table(_HISTORY).where(F.col("version_nid") == version_nid)
     stored = lookup(lake.records(), deliveries, DELIVERY, "left_semi")
     return stored.select("delivery_key", *typed_columns(catalog, version_nid))
 
@@ -80,7 +105,7 @@ def read_all_versions(lake: Lake, entities: DataFrame) -> DataFrame:
     A record counts if it has one value for each name of its own version. Repeated names pair up in
     order. A name that the record's version lacks gives null, and ``absent_count`` counts those.
     """
-    history = lake.catalog().table("schema_history")
+    history = lake.catalog().table(_HISTORY)
     history = history.join(drift.as_landed(entities.select("entity_nid"), history), "entity_nid", "left_semi")
     deliveries = history.select(*DELIVERY, "schema_version").join(_places_of_newest_names(history), _VERSION)
     return (
@@ -101,7 +126,7 @@ def _places_of_newest_names(history: DataFrame) -> DataFrame:
     names = versions.select(*_VERSION, F.posexplode("header_names").alias("place", "name"))
     occurrence = F.row_number().over(Window.partitionBy(*_VERSION, "name").orderBy("place"))
     columns = names.select(*_VERSION, "place", F.struct("name", occurrence.alias("occurrence")).alias("column"))
-    last = versions.groupBy("entity_nid").agg(F.max("schema_version").alias("schema_version"))
+    last = history.groupBy("entity_nid").agg(F.max_by("schema_version", "delivery_key").alias("schema_version"))
     wanted = columns.join(last, _VERSION, "left_semi").selectExpr("entity_nid", "column", "place AS wanted_place")
     return (
         versions.select(*_VERSION, F.size("header_names").alias("width"))
@@ -113,115 +138,115 @@ def _places_of_newest_names(history: DataFrame) -> DataFrame:
 
 
 def _unloaded(catalog: Catalog, lines: DataFrame, text_format: TextFormat) -> DataFrame:
-    """The deliveries to load, with their entity's current version and what the history said of them ``before``."""
-    history = catalog.table("schema_history")
-    evolved = history.groupBy("entity_nid").agg(F.expr("max((schema_version, version_nid, header_names)) AS last"))
-    current = (
-        catalog.entities.selectExpr("nid AS entity_nid")
-        .join(evolved, "entity_nid", "left")
-        .selectExpr(
-            "entity_nid",
-            "coalesce(last.schema_version, 1) AS current_version",
-            "coalesce(last.version_nid, entity_nid) AS current_nid",
-            "last.header_names AS current_names",
-        )
+    """The deliveries to load, with what the history said of them ``before`` and of their entity's ``last`` one."""
+    entries = catalog.table(_HISTORY).select(*DELIVERY, F.struct("*").alias("before"))
+    evolved = entries.groupBy("entity_nid").agg(
+        F.max_by("before", "delivery_key").alias("last"), F.max("before.schema_version").alias("version_count")
     )
     return (
         drift.delivery_headers(lines, text_format)
         .join(records.record_counts(lines, text_format), DELIVERY)
-        .join(history.select(*DELIVERY, F.struct("*").alias("before")), DELIVERY, "left")
+        .join(entries, DELIVERY, "left")
         .where("before.content_digest IS DISTINCT FROM content_digest")
-        .join(current, "entity_nid")
+        .join(catalog.entities.selectExpr("nid AS entity_nid").join(evolved, "entity_nid", "left"), "entity_nid")
+        .fillna({"version_count": 1})
+        .withColumn("is_late", F.expr("coalesce(delivery_key < last.delivery_key, false)"))
+        .withColumn("newest_nid", F.coalesce("last.version_nid", "entity_nid"))
     )
 
 
-def _versioned(catalog: Catalog, unloaded: DataFrame, text_format: TextFormat) -> DataFrame:
-    """``unloaded`` with the ``schema_version`` that each will have, and whether it ``starts_version`` now."""
+def _versioned(lake: Lake, catalog: Catalog, unloaded: DataFrame, text_format: TextFormat) -> DataFrame:
+    """``unloaded`` with each one's ``schema_version``, whether it ``starts_version``, and a ``run_id`` if unstored."""
+    in_effect = {
+        "current_version": F.expr("coalesce(last.schema_version, 1)"),
+        "current_nid": F.coalesce("last.version_nid", "entity_nid"),
+        "after_key": F.expr("coalesce(last.delivery_key, '')"),
+    }
+    unloaded = unloaded.withColumns(in_effect)
     keeps_version = F.expr("before.header_names <=> header_names")
-    kept = unloaded.where(keeps_version).select("*", "before.schema_version", "before.version_nid", "before.reloaded")
+    unchanged = [f"before.{name}" for name in ("schema_version", "version_nid", "reloaded", "refused_nids")]
+    kept = unloaded.where(keeps_version).select("*", *unchanged)
     checked = drift.against_layout(unloaded.where(~keeps_version), catalog.fields, text_format, layout_of="current_nid")
     # A field cannot have a null name, so the names of a version that has deliveries are taken from these.
-    checked = checked.withColumn("matches_layout", F.expr("coalesce(header_names = current_names, matches_layout)"))
-    day = drift.delivery_day().alias("day")
-    changes = catalog.table("schema_history").where("reloaded")
+    checked = checked.withColumn("matches_layout", F.expr("coalesce(header_names = last.header_names, matches_layout)"))
+    finished = lake.finished_deliveries(*DELIVERY, "content_digest").toDF("current_nid", "delivery_key", "held_digest")
+    is_stored = F.expr("version_nid = current_nid AND startswith(held_digest, content_digest)")
+    renames = F.expr("starts_version IS TRUE AND NOT is_late")
     return (
         drift.schema_changes(materialize(checked))
-        .select("*", day)
-        .join(changes.groupBy("entity_nid", day).agg(F.count("*").alias("earlier")), ["entity_nid", "day"], "left")
+        .withColumn("version_before", F.expr("if(follows_change, version_count + earlier_changes, current_version)"))
         .withColumns(
             {
-                "schema_version": F.expr("int(current_version + change_no)"),
-                "version_nid": F.expr("if(change_no = 0, current_nid, NULL)"),
-                "change_of_day": F.expr("change_of_day + coalesce(earlier, 0)"),
+                "schema_version": F.expr("int(if(reloaded, version_count + earlier_changes + 1, version_before))"),
+                "version_nid": F.expr("if(reloaded OR follows_change, NULL, current_nid)"),
                 "starts_version": F.col("reloaded"),
             }
         )
         .unionByName(kept, allowMissingColumns=True)
+        .join(finished.withColumn("was_finished", F.lit(True)), ["current_nid", "delivery_key"], "left")
+        .withColumn("run_id", F.when(is_stored, None).otherwise(new_run_id()))
+        .withColumn("rename_count", F.zeroifnull("before.rename_count") + renames.cast("int"))
+        .drop("last")
     )
 
 
-def _changes(
-    catalog: Catalog, pending: DataFrame, drifted: bool, resent: bool
+def _new_versions(
+    catalog: Catalog, pending: DataFrame, lines: DataFrame, text_format: TextFormat
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """The rows to add to catalog tables once ``pending`` is loaded, and the tables to replace."""
-    additions, tables = _new_versions(catalog, pending) if drifted else ({"schema_history": pending}, {})
-    if resent:
-        others = catalog.table("schema_history").join(pending, DELIVERY, "left_anti")
-        tables["schema_history"] = others.union(conform(additions.pop("schema_history"), SCHEMAS["schema_history"]))
-    return additions, tables
-
-
-def _new_versions(catalog: Catalog, pending: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    columns = F.expr("transform(header_names, name -> struct(coalesce(name, ''), NULL))").cast(COLUMN_LIST)
-    successors = pending.where("starts_version").withColumn("columns", columns)
-    inherited = catalog.entities.withColumnRenamed("nid", "current_nid")
-    entities, fields = new_entities(catalog, successors.join(inherited, "current_nid"))
+    starters = pending.where("starts_version").withColumn("day", drift.delivery_day())
+    values = records.parse(lookup(lines, starters.select(*DELIVERY, "header_names"), DELIVERY), text_format)
+    types = infer_types(values.where(records.width("field_values") == F.size("header_names")), DELIVERY)
+    columns = F.expr("transform(header_names, (name, place) -> struct(coalesce(name, ''), field_types[place]))")
+    successors = (
+        starters.join(types, DELIVERY, "left")
+        .join(catalog.entities.withColumnRenamed("nid", "newest_nid"), "newest_nid")
+        .withColumn("columns", columns.cast(COLUMN_LIST))
+        .withColumn("sname", F.expr("if(is_late, concat(sname, '_', day, '_v', schema_version), sname)"))
+    )
+    entities, fields = new_entities(catalog, successors)
 
     earlier_versions = pending.selectExpr("entity_nid", "current_version AS schema_version", "current_nid AS nid")
     versions = entities.select(*_VERSION, "nid").union(earlier_versions.distinct())
-    dated_names = entities.selectExpr(
-        "entity_nid",
-        "schema_version - 1 AS schema_version",
-        "concat_ws('_', sname, day, nullif(change_of_day, 1)) AS final_name",
+    predecessors = versions.toDF("entity_nid", "version_before", "nid_before")
+    left_behind = F.expr("array(if(reloaded, nid_before, NULL), if(was_finished, current_nid, NULL))")
+    refused = F.array_distinct(F.array_compact(left_behind))
+    numbered = (
+        pending.join(versions, _VERSION, "left")
+        .join(predecessors, predecessors.columns[:2], "left")
+        .withColumn("refused_nids", F.when(F.isnull("version_nid"), refused).otherwise(F.col("refused_nids")))
+        .withColumn("version_nid", F.coalesce("version_nid", "nid"))
     )
-    numbered = pending.join(versions, _VERSION, "left").withColumn("version_nid", F.coalesce("version_nid", "nid"))
+    described = described_as_before(catalog, entities, fields)
     additions = {
-        "cat_fields": _described_as_before(catalog, entities, fields),
-        "cat_properties": _configured_as_before(catalog, entities),
-        "schema_history": numbered,
+        "cat_fields": described.withColumn("data_type", F.coalesce("earlier_type", "data_type")),
+        "cat_properties": configured_as_before(catalog, entities),
+        _HISTORY: numbered,
     }
+    retired = _dated_names(catalog, entities.where("NOT is_late")).join(predecessors, predecessors.columns[:2])
     all_entities = extended(catalog, cat_entities=entities)["cat_entities"]
-    return additions, {"cat_entities": with_names(all_entities, dated_names.join(versions, _VERSION))}
-
-
-def _described_as_before(catalog: Catalog, entities: DataFrame, fields: DataFrame) -> DataFrame:
-    """New ``fields`` with the type and descriptions of their namesakes in the version that this run started from."""
-    attributes = ["data_type", "business_name", "business_desc", "technical_desc"]
-    namesake = ["current_nid", "sname"]
-    known = catalog.fields.selectExpr("entity_nid AS current_nid", "sname", "nid", *attributes)
-    known = latest(lookup(known, entities, ["current_nid"], "left_semi"), namesake, ["nid"]).drop("nid")
-    owned = fields.drop("data_type").join(entities.selectExpr("nid AS entity_nid", "current_nid"), "entity_nid")
-    return owned.join(known, namesake, "left")
+    return additions, {"cat_entities": with_names(all_entities, retired.withColumnRenamed("nid_before", "nid"))}
 
 
-def _configured_as_before(catalog: Catalog, entities: DataFrame) -> DataFrame:
-    """The properties of new ``entities``: those of their predecessor, less the pattern of its header."""
-    settings = properties.of_scope(catalog.properties, "entity").withColumnRenamed("entity_nid", "current_nid")
-    inherited = settings.where(~F.col("prop_name").startswith("header.validation.")).join(entities, "current_nid")
-    return inherited.selectExpr("nid AS owner_nid", "'entity' AS prop_scope", "prop_name", "prop_value")
+def _dated_names(catalog: Catalog, successors: DataFrame) -> DataFrame:
+    """The ``final_name`` of the version that each of ``successors`` replaces. A day's further changes are numbered."""
+    same_day = ["entity_nid", "day"]
+    history = catalog.table(_HISTORY).where("rename_count > 0").withColumn("day", drift.delivery_day())
+    renames = history.groupBy(*same_day).agg(F.sum("rename_count").alias("earlier"))
+    number = F.row_number().over(Window.partitionBy(*same_day).orderBy("delivery_key")) + F.zeroifnull("earlier")
+    numbered = successors.join(renames, same_day, "left").withColumn("number", number)
+    name = "concat_ws('_', sname, day, nullif(number, 1)) AS final_name"
+    return numbered.selectExpr("entity_nid", "version_before", name)
 
 
 def _work_orders(catalog: Catalog, loaded: DataFrame) -> DataFrame:
-    """The orders that the history rows ``loaded`` imply."""
-    history = catalog.table("schema_history")
-    predecessors = history.selectExpr("entity_nid", "schema_version + 1 AS schema_version", "version_nid AS old_nid")
+    """The orders that the history rows ``loaded`` imply: finished for their version, failed for those they left."""
     refusal = {
-        "version_nid": F.coalesce("old_nid", "entity_nid"),
         "load_status": F.lit(ledger.FAILED_SCHEMA_CHANGE),
         "record_count": F.lit(0),
         "info_message": F.lit(ledger.HEADER_MISMATCH),
     }
-    refused = loaded.where("reloaded").drop("run_id", "content_digest").join(predecessors.distinct(), _VERSION, "left")
+    refused = loaded.drop("run_id", "content_digest").withColumn("version_nid", F.explode("refused_nids"))
     finished = loaded.withColumn("load_status", F.lit(ledger.FINISHED))
     orders = finished.unionByName(refused.withColumns(refusal), allowMissingColumns=True)
     return orders.withColumn("entity_nid", F.col("version_nid")).join(catalog.named_entities("left"), "entity_nid")

@@ -10,8 +10,8 @@ from lakeintake.operators import ledger, properties
 from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import catalog_updates, configured_imports, dock_loads, reports, table_loads
 from lakeintake.plans.switches import AS_CONFIGURED
-from lakeintake.sources.lake import ARCHIVE, QUARANTINE
 from lakeintake.sources.table_folder import TableFolder
+from lakeintake.sources.typed_tables import ARCHIVE, QUARANTINE
 from tests.building import KEY, fill, landed, layout, rows_of, settings_of, table
 
 NEW_YEAR = datetime(2025, 1, 1)
@@ -54,6 +54,22 @@ def test_each_entitys_own_rules_and_switches_apply(spark, known_lake):
         assert set(rows_of(product, "entity_nid")) == {(1,)}
 
 
+def test_record_rules_apply_or_fail_their_delivery_and_a_refused_resend_leaves_nothing(spark, known_lake):
+    def load(*rows):
+        dock_loads.load_deliveries(known_lake, table(spark, "landed_lines", sum(rows, [])), AS_CONFIGURED)
+        return rows_of(ledger.current_orders(known_lake.ledger()), "entity_nid", "good_count", "info_message")
+
+    rules = {"record.max.byte.count": "7", "record.validation.regex": "[1-8].*", "header.validation.pattern": "h"}
+    stored = settings_of(1, rules) + settings_of(2, {"record.min.byte.count": "few"})
+    fill(known_lake, cat_properties=[*stored, (1, "source", "record.field.delimiter", r"\001")])
+    orders = load(landed("h", "1\x01a,b", "2\x01too long", "9\x01c"), landed("h", "1\x01a", entity=2))
+    assert orders == [(1, 1, None), (2, 0, "The setting record.min.byte.count cannot be few")]
+    assert rows_of(known_lake.records(), "field_values") == [(["1", "a,b"],)]
+    assert rows_of(dock_loads.by_product(known_lake, "quarantine"), "reason") == [("pattern",), ("size",)]
+    assert load(landed("other", "1\x01a"))[0] == (1, 0, ledger.HEADER_MISMATCH)
+    assert known_lake.records().isEmpty() and dock_loads.by_product(known_lake, "quarantine").isEmpty()
+
+
 def test_a_connectors_rows_pass_through_all_steps_of_the_standard_load(spark, known_lake):
     def run(*rows):
         def connector(session):
@@ -110,7 +126,7 @@ def test_an_import_follows_its_stored_options_and_survives_a_stop_before_its_mar
     with monkeypatch.context() as stopping:
         stopping.setattr(configured_imports, "set_properties", lambda *_: None)
         configured_imports.import_as_configured(lake, exports, entities, folder)
-    assert configured_imports.imported_rows(lake, 1, folder).isEmpty()
+    assert rows_of(configured_imports.imported_rows(lake, 1, folder)) == [("1", "ab"), ("2", "")]
     configured_imports.import_as_configured(lake, exports, entities, folder)
     more = table(spark, "id bigint, month string, note string", [(10, "202403", "new")])
     more.write.parquet(f"{exports.path}/offers.parquet", mode="append")

@@ -1,5 +1,6 @@
 """Second runs: the input has changed, and lake, logs and ledger must still agree."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -10,8 +11,8 @@ from lakeintake.plans import dock_loads, evolution, reject_logs, reports, table_
 from lakeintake.plans.switches import VALIDATION_ONLY, LoadSwitches
 from lakeintake.sources import sql_catalog
 from lakeintake.sources.formats import PARQUET, StoredFormat
-from lakeintake.sources.lake import QUARANTINE
-from tests.building import KEY, data_files, fill, landed, rows_of, settings_of, table
+from lakeintake.sources.typed_tables import QUARANTINE
+from tests.building import KEY, data_files, fill, landed, layout, rows_of, settings_of, table
 
 BY_MONTH = Partitioning("month", "YYYYMM")
 DAYS = [f"2024010{day}000000" for day in range(1, 6)]
@@ -79,7 +80,7 @@ def test_orders_count_what_was_stored_of_a_source_that_grows_meanwhile(spark, la
     assert stored == rows_of(lake.finished_deliveries("delivery_key", "record_count")) == [(KEY, 1)]
 
 
-def test_only_a_repeat_of_a_load_replaces_its_rejects(spark, lake):
+def test_the_rejects_of_different_loads_add_up(spark, lake):
     for months in (["202401", "jan"], ["202402", "feb"], ["202402", "feb"]):
         table_loads.load_by_partition(lake, table(spark, "month string", zip(months)), "crm", "t", BY_MONTH)
     assert rows_of(lake.table_rows("crm", "t", zone=QUARANTINE)) == [("feb", "rejected"), ("jan", "rejected")]
@@ -136,3 +137,54 @@ def test_the_whole_history_is_read_under_the_newest_names(spark, known_lake):
         (2, ["x", "2", "z", None, "y"], 1),
         (3, ["p", "3", "q", "r", "s"], 0),
     ]
+
+
+def test_a_corrected_increment_replaces_its_delivery_and_no_other(spark, tmp_path):
+    folder = str(tmp_path / "monthly")
+    settings = table(spark, "cat_properties", settings_of(1, {"entity.base.type": "Incremental"}))
+    first = landed("h", "1,a", "x,b") + landed("h", "stays", key=DAYS[1])
+    for lines in (first, landed("h", "0,z", "1,a", "2,b") + landed("h", "new", key=DAYS[2])):
+        dock_loads.redeliver(table(spark, "landed_lines", lines), settings, folder)
+    stored = rows_of(PARQUET.read(spark, folder, dock_loads.MONTHLY_SCHEMA), "line_text")
+    assert stored == [("0,z",), ("1,a",), ("2,b",), ("new",), ("stays",)]
+
+
+def test_a_late_delivery_joins_the_version_of_its_own_time_and_added_columns_get_a_type(known_lake):
+    evolve(known_lake, landed("id,name", "1,a") + landed("id,name,born", "3,7,2000-02-29", "4,8,", key=DAYS[3]))
+    evolve(known_lake, landed("id,name", "2,b", key=DAYS[1]) + landed("name", "c", key=DAYS[2]))
+    catalog = known_lake.catalog()
+    loaded = rows_of(evolution.loaded_versions(catalog), "delivery_key", "schema_version", "table_name")
+    assert [row[1:] for row in loaded] == [(1, "e1_20240104"), (1, "e1_20240104"), (3, "e1_20240103_v3"), (2, "e1")]
+    present = catalog.fields.where(f"entity_nid = {known_lake.entity_nid('crm', 'e1')}")
+    assert rows_of(present, "sname", "data_type") == [("born", "DATE"), ("id", "INTEGER"), ("name", "STRING")]
+
+
+def test_an_evolving_load_leaves_a_validated_delivery_alone(known_lake):
+    lines = landed("id,name", "1,a", "x,ugly", "bad")
+    load(known_lake, lines)
+    evolve(known_lake, lines)
+    assert known_lake.records().count() == 1 and rows_of(known_lake.finished_deliveries("good_count")) == [(1,)]
+    assert rows_of(evolution.loaded_versions(known_lake.catalog()), "schema_version") == [(1,)]
+
+
+def test_many_entities_agree_with_a_model_through_drift_late_arrivals_and_corrections(lake):
+    chance, entities = random.Random(3), range(1, 41)
+    fields = [field for nid in entities for field in layout(nid, a=None)]
+    fill(lake, cat_entities=[(nid, 1, f"e{nid}") for nid in entities], cat_fields=fields)
+    sent = {}
+    for run in range(4):
+        places = [(nid, key) for nid in entities for key in chance.sample(DAYS, chance.randint(0, 2))]
+        files = {place: (chance.choice("aabc"), *[f"r{run}"] * chance.randint(0, 2)) for place in places}
+        evolve(lake, [row for (nid, key), texts in files.items() for row in landed(*texts, entity=nid, key=key)])
+        sent |= files
+    catalog = lake.catalog()
+    own_fields = catalog.fields.selectExpr("entity_nid AS version_nid", "sname")
+    history = evolution.loaded_versions(catalog).join(own_fields, "version_nid")
+    loaded = rows_of(history, "entity_nid", "delivery_key", "sname", "table_name", "version_nid")
+    assert [row[:3] for row in loaded] == sorted((*place, texts[0]) for place, texts in sent.items())
+    assert all(name == f"e{nid}" for nid, name in {row[0]: row[3] for row in loaded}.items())
+    assert catalog.entities.select("sname").distinct().count() == catalog.entities.count()
+    stored = rows_of(lake.records(), "entity_nid", "delivery_key", "field_values")
+    assert stored == sorted((*place, [text]) for place, texts in sent.items() for text in texts[1:])
+    orders = rows_of(lake.finished_deliveries("entity_nid", "delivery_key", "record_count"))
+    assert orders == sorted((row[4], row[1], len(sent[row[:2]]) - 1) for row in loaded)
