@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-from lakeintake.jobs import catalog, dock, ledger, lineage, loads, logs, metadata
+from lakeintake.jobs import catalog, dock, feeds, ledger, lineage, loads, logs, metadata
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
@@ -22,7 +22,7 @@ def all_jobs() -> dict[str, Callable]:
     """Every job of this package, by name."""
     return {
         name: job
-        for module in (loads, dock, catalog, metadata, lineage, ledger, logs)
+        for module in (loads, dock, feeds, catalog, metadata, lineage, ledger, logs)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
