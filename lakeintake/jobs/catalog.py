@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeintake.operators import catalog, discovery, ordering, properties
-from lakeintake.plans import catalog_updates, views
+from lakeintake.operators import catalog, discovery, lineage, ordering, profiling, properties
+from lakeintake.plans import catalog_updates, traced_views, views
 from lakeintake.plans.catalog_updates import Placement
 from lakeintake.sources.lake import Lake
 from lakeintake.sources.tables import Catalog, read_table, table_path
 
+SALES_VIEWS = {
+    "v_sales": """
+        SELECT o_orderkey AS order_id, coalesce(c_mktsegment, o_orderpriority) AS segment,
+            o_totalprice - c_acctbal AS exposure
+        FROM orders LEFT JOIN customer ON o_custkey = c_custkey""",
+    "v_segments": """
+        WITH s AS (SELECT * FROM v_sales WHERE order_id > 0)
+        SELECT segment, max(exposure) AS peak, count(*) AS n FROM s GROUP BY segment
+        UNION ALL SELECT c_name, c_acctbal, 1 FROM customer""",
+}
 INCREMENTAL_IMPORT = properties.ImportOptions(
     layout="PARQUET",
     mappers=1,
@@ -154,3 +167,28 @@ def create_explore_view(
     """Validate a query over tables of the folder, save it as a view and record it in the catalog."""
     folders = {table: table_path(data_dir, table) for table in inputs}
     return views.create_view(Lake.open(spark, out_dir, data_dir), folders, source, name, query, placement)
+
+
+def register_view_lineage(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, ...] = ("orders", "customer"),
+    table_source: str = "trade",
+    queries: Mapping[str, str] = SALES_VIEWS,
+    view_source: str = "explore",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Save views from their text alone, and report the last one's lineage with the number of values in each field."""
+    lake = Lake.open(spark, out_dir)
+    traced_views.register_folders(lake, table_source, {table: table_path(data_dir, table) for table in tables})
+    counts = [
+        profiling.null_counts(traced_views.save_view(lake, view_source, name, query)).select(
+            F.lit(name).alias("child_entity_name"),
+            F.col("field_name").alias("child_field_name"),
+            F.expr("row_count - null_count AS value_count"),
+        )
+        for name, query in queries.items()
+    ]
+    report = lineage.report(lake.catalog(), list(queries)[-1]).drop("parent_field_key", "child_field_key")
+    counted = report.join(reduce(DataFrame.union, counts), ["child_entity_name", "child_field_name"], "left")
+    return counted.select(*report.columns, "value_count")

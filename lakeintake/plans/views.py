@@ -6,9 +6,9 @@ import json
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeintake.operators import properties
 from lakeintake.plans.catalog_updates import Placement, describe_tables, register_tables
@@ -38,21 +38,33 @@ def create_view(
     )
     # In brackets, only a query is accepted: a command there is a syntax error and never runs.
     bound_query = f"({'WITH ' + bindings if bindings else ''} SELECT * FROM (\n{query}\n))"
+    schema = analysed(spark, source, name, bound_query).schema
+    _refuse_other_definition(lake, source, name, query)
+
+    view = define_view(lake, source, name, bound_query, schema)
+    settings = F.create_map(*map(F.lit, [properties.SOURCE_QUERY, query, VIEW_INPUTS, json.dumps(dict(inputs))]))
+    described = describe_tables(spark, {name: schema}).withColumn("settings", settings)
+    register_tables(lake, source, "INTERNAL", described, placement, entity_type="USER")
+    return view
+
+
+def analysed(spark: SparkSession, source: str, name: str, bound_query: str) -> DataFrame:
+    """The rows of a query in brackets, provided that it is valid and could be the view ``source.name``."""
     try:
-        schema = spark.sql(f"SELECT * FROM {bound_query}").schema
+        rows = spark.sql(f"SELECT * FROM {bound_query}")
     except AnalysisException as error:
         raise InvalidView(f"The query of {source}.{name} is not valid: {error}") from error
-    if len({column.name.lower() for column in schema}) < len(schema):
+    if len({column.lower() for column in rows.columns}) < len(rows.columns):
         raise InvalidView(f"The query of {source}.{name} has two columns of the same name")
-    _refuse_other_definition(lake, source, name, query)
+    return rows
+
 
+def define_view(lake: Lake, source: str, name: str, bound_query: str, schema: StructType) -> DataFrame:
+    """Make a query in brackets known to Spark SQL as ``source.name``, with empty text shown as null."""
     view = identifier(source, name)
-    ensure_database(spark, source, lake.path("databases", source))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(_shown, schema))} FROM {bound_query}")
-    settings = F.create_map(*map(F.lit, [properties.SOURCE_QUERY, query, VIEW_INPUTS, json.dumps(dict(inputs))]))
-    described = describe_tables(spark, {name: schema}).withColumn("settings", settings)
-    register_tables(lake, source, "INTERNAL", described, placement, entity_type="USER")
-    return spark.table(view)
+    ensure_database(lake.spark, source, lake.path("databases", source))
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(_shown, schema))} FROM {bound_query}")
+    return lake.spark.table(view)
 
 
 def _shown(column: StructField) -> str:
