@@ -107,6 +107,23 @@ def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quantiles(_values(spark, data_dir))
 
 
+def profile_distribution_shift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sketch the landed deliveries' numbers, then measure from the sketches how far each departs from its past."""
+    return summaries.distribution_shifts(spark, _sketched(spark, data_dir, out_dir))
+
+
+def profile_range_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    shares: tuple[float, ...] = (0.05, 0.5, 0.95),
+    first_key: str = "",
+    last_key: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Sketch the landed deliveries' numbers, then merge the sketches of a range of keys into each field's quantiles."""
+    return summaries.range_quantiles(spark, _sketched(spark, data_dir, out_dir), shares, first_key, last_key)
+
+
 def profile_sample(
     spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0, out_dir: str | None = None
 ) -> DataFrame:
@@ -121,3 +138,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.field_values(_lines(spark, data_dir), read_table(spark, data_dir, "cat_fields"))
+
+
+def _sketched(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    folder = out_dir or work_folder(spark, "distributions")
+    summaries.add_distributions(_lines(spark, data_dir), read_table(spark, data_dir, "cat_fields"), folder)
+    return folder

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeintake.functions.delimited import QUOTED_CSV, TextFormat
-from lakeintake.operators import profiling, records
+from lakeintake.operators import distributions, profiling, records
+from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest
+from lakeintake.schemas import DELIVERY
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.lake import now_millis
 
@@ -24,3 +28,31 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each field's deliveries, values and estimated distinct values, from the stored summaries alone."""
     summaries = PARQUET.read(spark, folder, _SCHEMA)
     return profiling.distinct_estimates(latest(summaries, ["field_nid", "delivery_key"], ["summarized_at"]))
+
+
+def add_distributions(lines: DataFrame, fields: DataFrame, folder: str, text_format: TextFormat = QUOTED_CSV) -> None:
+    """Sketch the numbers of the deliveries in ``lines``. A delivery that comes again supersedes all its sketches."""
+    sketches = distributions.sketches(records.field_values(lines, fields, text_format))
+    # A row without a field stands for the delivery itself, which may have no numbers left.
+    marks = records.data_lines(lines, text_format).select(*DELIVERY).distinct()
+    rows = sketches.unionByName(marks, allowMissingColumns=True).sortWithinPartitions("delivery_key")
+    rows.withColumn("summarized_at", F.lit(now_millis())).write.parquet(folder, mode="append")
+
+
+def range_quantiles(
+    spark: SparkSession, folder: str, shares: Sequence[float], first_key: str = "", last_key: str | None = None
+) -> DataFrame:
+    """Each field's quantiles over the deliveries from ``first_key`` to ``last_key``, from the stored sketches alone."""
+    sketches = _distributions(spark, folder).where(F.col("delivery_key") >= first_key)
+    return distributions.quantiles(sketches.where(F.col("delivery_key") <= last_key) if last_key else sketches, shares)
+
+
+def distribution_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each delivery's numbers depart from those of all earlier ones, from the stored sketches alone."""
+    return distributions.shifts(_distributions(spark, folder))
+
+
+def _distributions(spark: SparkSession, folder: str) -> DataFrame:
+    stored = PARQUET.read(spark, folder, f"entity_nid bigint, {_SCHEMA}")
+    newest = stored.groupBy(*DELIVERY).agg(F.max("summarized_at").alias("summarized_at"))
+    return lookup(stored.where("value_count > 0"), newest, newest.columns, "left_semi")

@@ -23,8 +23,15 @@ def test_job_matches_its_statement(results, name):
 def test_only_jobs_with_tests_of_their_own_lack_a_statement():
     assert set(all_jobs()) - set(STATED) == {
         "load_duration_model",
+        "load_feed_deliveries",
+        "onboard_from_headers",
+        "pick_files_by_rule",
         "profile_distinct_approx",
+        "profile_distribution_shift",
         "profile_quantiles_approx",
+        "profile_range_quantiles",
         "profile_sample",
+        "register_view_lineage",
         "replay_field_edits",
+        "scan_multiline_records",
     }

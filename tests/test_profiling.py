@@ -1,7 +1,8 @@
 """Estimates and samples, held against exact answers."""
 
+import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 
 from lakeintake.jobs import SQL_FOLDER, dock, expected_sql
 from lakeintake.operators import profiling, records
@@ -62,3 +63,46 @@ def test_samples_are_full_unbiased_and_repeatable(spark):
     assert abs(sum(places[row] for row in sample) / len(sample) - 0.5) < 1 / len(sample) ** 0.5
     reshuffled = records.record_lines(read_table(spark, data_dir("sf0.1"), "landed_lines")).repartition(5)
     assert rows_of(profiling.sample(reshuffled, 20)) == sample
+
+
+def is_near_rank(estimate, values, share):
+    slack, wanted = 0.01 * len(values) + 1, share * len(values)
+    first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+    return first <= last and first - slack <= wanted <= last + slack
+
+
+def assert_shifts(found, deliveries):
+    """``deliveries`` are each field's nid, key and ascending numbers, in order."""
+    rows, histories = {row[:2]: row[2:] for row in rows_of(found)}, defaultdict(list)
+    for nid, key, values in deliveries:
+        if history := histories[nid]:
+            count, history_count, median, history_median, shift = rows.pop((nid, key))
+            assert (count, history_count) == (len(values), len(history))
+            assert is_near_rank(median, values, 0.5) and is_near_rank(history_median, history, 0.5)
+            gaps = (bisect_right(values, x) / count - bisect_right(history, x) / len(history) for x in values + history)
+            assert abs(shift - max(map(abs, gaps))) < 0.025
+        histories[nid] = sorted(history + values)
+    assert not rows
+
+
+def test_the_shifts_of_the_landed_deliveries_are_close(spark):
+    exact = exactly(
+        "SELECT field_nid, delivery_key, list_sort(list(field_value::DOUBLE)) FROM cells"
+        " WHERE fits AND field_value IS NOT NULL AND data_type IN ('INTEGER', 'DECIMAL') GROUP BY 1, 2 ORDER BY 1, 2"
+    )
+    assert_shifts(dock.profile_distribution_shift(spark, data_dir("sf0.1")), exact)
+
+
+def test_large_deliveries_have_small_sketches_that_merge_over_any_range(spark, tmp_path):
+    chance, folder = random.Random(1), str(tmp_path / "sketches")
+    fields = table(spark, "cat_fields", layout(1, n="INTEGER"))
+    keys = ["20240101000000", "20240101120000", "20240102000000", "20240102120000", "20240103000000"]
+    numbers = {key: sorted(int(chance.gauss(900 * n, 2000)) for _ in range(30_000)) for n, key in enumerate(keys)}
+    lines = [row for key, values in numbers.items() for row in landed("n", *map(str, values), "unfit", key=key)]
+    for sent in (lines, landed("n", key=keys[-1])):
+        summaries.add_distributions(table(spark, "landed_lines", sent), fields, folder)
+    assert spark.read.parquet(folder).where("length(sketch) > 25000").isEmpty()
+    assert_shifts(summaries.distribution_shifts(spark, folder), [(101, key, numbers[key]) for key in keys[:-1]])
+    shares, values = [0, 0.01, 0.5, 0.9, 1], sorted(numbers[keys[1]] + numbers[keys[2]])
+    [row] = summaries.range_quantiles(spark, folder, shares, keys[1], keys[2]).collect()
+    assert row[:3] == (101, 2, 60_000) and all(is_near_rank(q, values, s) for q, s in zip(row.quantiles, shares))
