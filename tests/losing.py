@@ -12,29 +12,49 @@ from pyspark.sql import SparkSession
 
 # Spark gives up on a stage that fails four times in a row.
 MAX_LOSSES_PER_JOB = 2
+POLL_SECONDS = 0.005
 
 
 @contextmanager
-def losing_shuffle_output(spark: SparkSession, every_seconds: float = 0.5) -> Iterator[None]:
-    """Tell the scheduler again and again that its only machine is gone. Some stage must have been run again for it."""
-    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    host = context.env().blockManager().blockManagerId().host()
-    losses, finished = Counter(), Event()
+def losing_shuffle_output(spark: SparkSession, every_stages: int = 5) -> Iterator[None]:
+    """Whenever so many map stages have finished, tell the scheduler that its only machine is gone.
 
-    def lose() -> None:
-        while not finished.wait(every_seconds):
-            running = status.getActiveJobsIds()
-            if all(losses[job] < MAX_LOSSES_PER_JOB for job in running):
-                losses.update(running)
-                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+    Some stage must then have been seen to have all its output, to lack it, and to have it again.
+    """
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host, tracker = context.env().blockManager().blockManagerId().host(), context.env().mapOutputTracker()
+    first_shuffle, losses, finished = context.newShuffleId(), Counter(), Event()
+    completed, lost, repeated = [], set(), set()
+
+    def is_complete(shuffle: int) -> bool:
+        missing = tracker.findMissingPartitions(shuffle)
+        return missing.isDefined() and missing.get().isEmpty()
+
+    def strike() -> None:
+        running = status.getActiveJobsIds()
+        if all(losses[job] < MAX_LOSSES_PER_JOB for job in running):
+            losses.update(running)
+            context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+    def watch() -> None:
+        while not finished.wait(POLL_SECONDS):
+            known = {int(shuffle) for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split()}
+            for shuffle in sorted(one for one in known.difference(completed) if one > first_shuffle)[-every_stages:]:
+                if is_complete(shuffle):
+                    completed.append(shuffle)
+                    if len(completed) % every_stages == 0:
+                        strike()
+            for shuffle in () if repeated else completed[-every_stages:]:
+                if not is_complete(shuffle):
+                    lost.add(shuffle)
+                elif shuffle in lost:
+                    repeated.add(shuffle)
 
     with ThreadPoolExecutor(1) as pool:
-        losing = pool.submit(lose)
+        watching = pool.submit(watch)
         try:
             yield
         finally:
             finished.set()
-        losing.result()
-    struck = filter(None, map(status.getJobInfo, losses))
-    stages = (status.getStageInfo(stage) for job in struck for stage in job.stageIds)
-    assert any(stage and stage.currentAttemptId for stage in stages), "No stage had to be run again"
+        watching.result()
+    assert repeated, "No stage had to be run again"
