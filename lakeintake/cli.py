@@ -27,10 +27,16 @@ from lakeintake.plans import (
     dock_loads,
     evolution,
     exports,
+    feed_loads,
     imports,
     merges,
+    packed_loads,
+    range_imports,
     reports,
+    summaries,
     table_loads,
+    table_versions,
+    traced_views,
 )
 from lakeintake.runtime import build_session, removing_intermediates
 from lakeintake.sources import files
@@ -50,14 +56,30 @@ COMMANDS: dict[str, Callable] = {
     "import_buckets": imports.import_buckets,
     "import_query": imports.import_query,
     "import_increment": imports.import_increment,
+    "import_range": range_imports.import_range,
+    "imported_ranges": range_imports.imported_ranges,
     "import_as_configured": configured_imports.import_as_configured,
     "extract_text": imports.extract_text,
     "onboard_schema": imports.onboard_schema,
     "land_files": files.land_files,
     "read_dock": files.read_dock,
+    "read_dock_blocks": files.read_dock_blocks,
+    "read_quoted_text": feed_loads.read_quoted_text,
     "number_lines": files.read_numbered_lines,
     "load_table": table_loads.load_by_partition,
     "load_by_name": table_loads.load_by_name,
+    "load_command_output": table_loads.load_command_output,
+    "read_table_history": table_versions.history_rows,
+    "load_packed": packed_loads.load_packed,
+    "read_packed": packed_loads.read_packed,
+    "repack": packed_loads.repack,
+    "load_feeds": feed_loads.load_feeds,
+    "onboard_feeds": feed_loads.onboard_from_headers,
+    "read_feed": feed_loads.feed_rows,
+    "register_folders": traced_views.register_folders,
+    "save_view": traced_views.save_view,
+    "read_view": traced_views.view_rows,
+    "range_quantiles": summaries.range_quantiles,
     "read_all_versions": evolution.read_all_versions,
     "redeliver": dock_loads.redeliver,
     "merge_changes": merges.merge_changes,
