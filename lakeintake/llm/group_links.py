@@ -4,6 +4,7 @@ A task takes one block of a group and emits at most one link per member. A group
 is split, and its most central member joins every block. Members that reach it there are connected
 and need no more comparing, so a crowd of near copies costs linear time. The *strays* that do not
 reach it are then compared with the whole group, block against block, so that no link is lost.
+That too is linear while the strays fit in one block. A group with more is left to the caller to thin out.
 """
 
 from __future__ import annotations
@@ -18,34 +19,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.runtime import LoopState, materialize
+from lakeintake.operators.joins import lookup
+from lakeintake.runtime import LoopState, materialize_with
 
 # Given the payloads of a block, a function that tells which of some members are similar to one member.
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Given the members of some groups, links that connect at least all their similar pairs.
+CrowdLinker = Callable[[DataFrame], DataFrame]
 
 _LINKS = pa.schema({"group": pa.int64(), "a": pa.int64(), "b": pa.int64(), "stray": pa.bool_()})
 _CENTRE, _MEMBER, _TARGET = range(3)
 _ROWS_PER_BATCH = 10_000
 
 
-def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
+def spanning_links(members: DataFrame, comparer: Comparer, link_crowds: CrowdLinker | None = None) -> DataFrame:
     """Links (``a``, ``b``) with the same components as all similar pairs within the groups of ``members``.
 
     Members have a ``group``, an ``id``, a binary ``payload``, a ``centrality``, a ``weight`` (the share
     of a block that they fill) and ``blocks``: their group's weight, rounded up. They are read more than once.
+    Groups whose strays fill several blocks go to ``link_crowds``, if that is given.
     """
     central = F.max_by(F.struct("id", "payload", "blocks"), F.struct("centrality", "id", "payload"))
     centres = members.where("blocks > 1").groupBy("group").agg(central.alias("centre")).select("group", "centre.*")
     in_blocks = _seated(members, _MEMBER, _one_of("blocks"), F.lit(0))
     in_blocks = in_blocks.union(_seated(centres, _CENTRE, _all_of("blocks"), F.lit(0)))
     links, stray_count = LoopState().advance(_compare(in_blocks, comparer), F.count_if("stray"))
-    if stray_count:
-        strays = members.join(links.where("stray").selectExpr("group", "a AS id"), ["group", "id"], "left_semi")
-        sizes = materialize(strays.groupBy("group").agg(F.ceil(F.sum("weight")).alias("stray_blocks")))
-        seekers = _seated(strays.join(sizes, "group"), _MEMBER, _all_of("blocks"), _one_of("stray_blocks"))
-        targets = _seated(members.join(sizes, "group"), _TARGET, _one_of("blocks"), _all_of("stray_blocks"))
-        links = links.union(_compare(seekers.union(targets), comparer))
-    return links.select("a", "b")
+    if not stray_count:
+        return links.select("a", "b")
+    strays = members.join(links.where("stray").selectExpr("group", "a AS id"), ["group", "id"], "left_semi")
+    sizes = strays.groupBy("group").agg(F.ceil(F.sum("weight")).alias("stray_blocks"))
+    sizes, most_blocks = materialize_with(sizes, F.max("stray_blocks"))
+    links = links.select("a", "b")
+    if link_crowds and most_blocks > 1:
+        links = links.union(link_crowds(lookup(members, sizes.where("stray_blocks > 1"), ["group"], "left_semi")))
+        sizes = sizes.where("stray_blocks = 1")
+    seekers = _seated(strays.join(sizes, "group"), _MEMBER, _all_of("blocks"), _one_of("stray_blocks"))
+    targets = _seated(members.join(sizes, "group"), _TARGET, _one_of("blocks"), _all_of("stray_blocks"))
+    return links.union(_compare(seekers.union(targets), comparer).select("a", "b"))
 
 
 def _one_of(count: str) -> Column:

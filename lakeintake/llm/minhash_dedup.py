@@ -6,6 +6,9 @@
    agree enough overall are linked into *neighbourhoods*.
 3. Within each neighbourhood, links are confirmed on the full shingle sets. A set is thus shipped once,
    however many bands and partners its document has.
+
+A crowd of texts that are alike but mostly not near copies, such as pages on one template, is not
+compared block against block. It becomes one neighbourhood, which an exact prefix filter then takes apart.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,9 @@ from lakeintake.llm.arrays import binary_array, blocks, distinct, list_array, mi
 from lakeintake.llm.components import connected_components, with_components
 from lakeintake.llm.frames import distilled, growing, spare_name, text_bytes, use_small_batches
 from lakeintake.llm.group_links import spanning_links
+from lakeintake.llm.prefix_filter import candidate_groups
 from lakeintake.llm.words import Words, shingles, universal_hashes
+from lakeintake.operators.joins import lookup
 from lakeintake.runtime import materialize
 
 _SIGNATURE = "n_shingles long, digest binary, buckets array<long>, sketch binary"
@@ -55,6 +61,11 @@ class MinHash:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows_per_band, self.block_size) < 1:
             raise ValueError("The threshold lies above 0 and up to 1, and all counts are positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as ascending 64-bit hashes."""
         words = Words.of(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
@@ -100,7 +111,7 @@ class MinHash:
         offsets = offsets_of(sizes)
         numbered = pa.array(np.frombuffer(b"".join(payloads), np.uint64)).dictionary_encode()
         members = numbered.indices.to_numpy().astype(np.intp)
-        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
+        threshold = self.exact_threshold
 
         def are_similar(one: int, others: np.ndarray) -> np.ndarray:
             held = np.zeros(len(numbered.dictionary), bool)
@@ -165,7 +176,7 @@ def _neighbourhoods(signed: DataFrame, minhash: MinHash) -> DataFrame:
     members = candidates.selectExpr("id", "sketch AS payload", "centrality", "inline(seats)").withColumns(
         {"weight": F.lit(1 / minhash.block_size), "blocks": F.ceil(F.col("size") / minhash.block_size)}
     )
-    components = connected_components(spanning_links(members, minhash.compare_sketches))
+    components = connected_components(spanning_links(members, minhash.compare_sketches, _link_all))
     groups = components.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
     return groups.join(candidates.select("id", "centrality").distinct(), "id")
 
@@ -178,4 +189,16 @@ def _confirm(texts: DataFrame, signed: DataFrame, neighbours: DataFrame, minhash
     sized = weighed.join(weighed.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")), "group")
     sets = F.arrow_udf(lambda batch: minhash.pack_sets(batch), "binary")("text")
     members = materialize(texts.join(growing(sized), "id").withColumn("payload", sets).drop("text"))
-    return spanning_links(members, minhash.compare_sets)
+    return spanning_links(members, minhash.compare_sets, partial(_confirm_crowds, minhash))
+
+
+def _link_all(members: DataFrame) -> DataFrame:
+    firsts = members.groupBy("group").agg(F.min("id").alias("b"))
+    return lookup(members.select("group", "id"), firsts, ["group"]).selectExpr("id AS a", "b")
+
+
+def _confirm_crowds(minhash: MinHash, members: DataFrame) -> DataFrame:
+    groups = candidate_groups(members, minhash.exact_threshold)
+    regrouped = materialize(members.drop("group", "blocks").join(groups, "id"))
+    sizes = regrouped.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks"))
+    return spanning_links(lookup(regrouped, sizes, ["group"]), minhash.compare_sets)

@@ -39,6 +39,22 @@ def test_no_link_is_lost_among_many_texts_near_the_threshold(spark, block_size):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_pages_on_one_template_cost_a_few_blocks_of_comparisons_each(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(MinHash):
+        def compare_sets(self, payloads):
+            are_similar = super().compare_sets(payloads)
+            return lambda one, others: compared.add(len(others)) or are_similar(one, others)
+
+    # Any two pages have a similarity of 0.66, and every fiftieth has a near copy.
+    rows = [(n, prose(1, 84) + "".join(f" own{n}x{place}" for place in range(21))) for n in range(2000)]
+    rows += [(2000 + n, f"{text} more") for n, text in rows[::50]]
+    groups = group_near_copies(spark.createDataFrame(rows, DOCS), Counting(block_size=40)).collect()
+    assert {row.doc_id: row.component_id for row in groups} == {doc_id: doc_id % 2000 for doc_id, _ in rows}
+    assert 0 < compared.value < 2 * 40 * len(rows)
+
+
 def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
     at, below, long = prose(1, 104).split(), prose(2, 105).split(), prose(3, 150_000)
     texts = [*map(" ".join, [at, at[:79], below, below[:79]]), long, edited(long, 1, 99), f"{long} {prose(4, 60_000)}"]
