@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph
+from lakeintake.operators.edit_replay import replay_components
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest, top_per_group, with_previous
-from lakeintake.runtime import LoopState, in_parallel, materialize, measured
+from lakeintake.runtime import LoopState, in_parallel, materialize, materialize_with, measured
 from lakeintake.sources.tables import Catalog
 
 
@@ -35,6 +36,9 @@ ENTITY = Level("entity", "cat_entities", ("business_name", "business_desc", "ful
 FIELD = Level("field", "cat_fields", ("business_name", "business_desc", "technical_desc"))
 LEVELS = (SOURCE, ENTITY, FIELD)
 
+# A component of the push graph is replayed in one task if it has no more links and edits than this.
+MAX_COMPONENT_ROWS = 100_000
+
 # One of the ways to work out what edits change: net_changes, push_once, cascade or replay.
 Spread = Callable[[Catalog, DataFrame, Level], DataFrame]
 
@@ -83,19 +87,42 @@ def cascade(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
     return changes.select(*_CHANGE)
 
 
-def replay(catalog: Catalog, edits: DataFrame, level: Level) -> DataFrame:
+def replay(catalog: Catalog, edits: DataFrame, level: Level, max_rows: int = MAX_COMPONENT_ROWS) -> DataFrame:
     """Every value change that applying the edits one at a time, in ``edit_seq`` order, would make.
 
+    An edit never leaves its component of the push graph. Components of up to ``max_rows`` links and edits
+    are replayed in order, side by side in one pass. Only larger ones need ``_replay_at_once``.
+    """
+    objects, links = catalog.table(level.table), materialize(push_graph(catalog, level))
+    components = graph.connected_components(links).toDF("nid", "component")
+    placed = objects.select("nid", *level.attributes).join(components, "nid", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "nid")))
+    usable = _edits_of(edits, level).join(placed.select("nid", "component"), "nid")
+    links = links.join(placed.selectExpr("nid AS src", "component"), "src")
+    work = usable.selectExpr("component", "true AS is_edit").union(links.selectExpr("component", "false"))
+    sizes = work.groupBy("component").agg((F.count("*") > max_rows).alias("is_large"), F.max("is_edit").alias("edited"))
+    edited, any_large = materialize_with(sizes.where("edited"), F.bool_or("is_large"))
+
+    def within(rows: DataFrame, is_large: bool) -> DataFrame:
+        return lookup(rows, edited.where(F.col("is_large") == is_large), ["component"], "left_semi")
+
+    values = within(placed, False).unpivot(["component", "nid"], level.attributes, "attr_name", "value")
+    changes = replay_components(within(links, False), values, within(usable, False))
+    if any_large:
+        large_links = materialize(within(links, True).select("src", "dst"))
+        return changes.union(_replay_at_once(catalog, large_links, _with_value_ids(within(usable, True)), level))
+    return changes
+
+
+def _replay_at_once(catalog: Catalog, links: DataFrame, numbered: DataFrame, level: Level) -> DataFrame:
+    """``replay`` for components of any size.
+
     The edits are not run in sequence. Each is first assumed to change all that it can reach. That
     history shows where an edit would have met its own value and stopped; those edits are spread
     again, which corrects the history, until it no longer changes. An edit depends only on earlier
     ones, so the history that remains is the sequential one. Only attributes that are offered a value
     which they have or are offered again can stop an edit, so the others stay out of the iteration.
     """
-    usable = _edits_of(edits, level).join(catalog.table(level.table), "nid", "left_semi")
-    links, numbered = in_parallel(
-        edits.sparkSession, lambda: materialize(push_graph(catalog, level)), lambda: _with_value_ids(usable)
-    )
     reach = graph.shortest_hops(links, numbered.selectExpr("nid AS origin", "nid AS node"))
     offers = numbered.withColumnRenamed("nid", "origin").join(reach.withColumnRenamed("node", "nid"), "origin")
     offers = materialize(

@@ -96,14 +96,15 @@ def test_cascade_lets_the_newest_reaching_edit_win(spark, seed):
     assert rows_of(cascade(catalog, catalog.table("metadata_edits"), FIELD)) == sorted(winners.values())
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_replay_equals_one_edit_at_a_time(spark, seed):
+@pytest.mark.parametrize(("seed", "max_rows"), [(3, 0), (4, 12), (3, metadata_sync.MAX_COMPONENT_ROWS)])
+def test_replay_equals_one_edit_at_a_time(spark, seed, max_rows):
     catalog = tangle(spark, seed)
-    trail = metadata_sync.replay(catalog, catalog.table("metadata_edits"), FIELD)
+    trail = metadata_sync.replay(catalog, catalog.table("metadata_edits"), FIELD, max_rows)
     assert rows_of(trail) == modelled_changes(catalog, True)
 
 
-def test_replay_of_a_whole_catalog(spark):
+def test_replay_of_a_whole_catalog_needs_no_walk(spark, monkeypatch):
+    monkeypatch.setattr(metadata_sync.graph, "shortest_hops", None)
     folder = data_dir("sf0.01")
     assert rows_of(replay_field_edits(spark, folder)) == modelled_changes(Catalog.from_folder(spark, folder), True)
 
