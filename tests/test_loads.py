@@ -170,7 +170,7 @@ def test_drift_versions_the_entity_however_deliveries_are_divided_into_runs(spar
     second_nid = loaded.where("schema_version = 2").first().version_nid
     assert rows_of(evolution.version_rows(known_lake, second_nid), "id", "name", "city") == [(2, "b", "Oslo")]
     second_fields = known_lake.catalog().fields.where(f"entity_nid = {second_nid}")
-    assert rows_of(second_fields, "sname", "data_type") == [("city", None), ("id", "INTEGER"), ("name", "STRING")]
+    assert rows_of(second_fields, "sname", "data_type") == [("city", "STRING"), ("id", "INTEGER"), ("name", "STRING")]
     assert rows_of(known_lake.catalog().entities, "group_names") == [(["audit"],)] * 5
     outcomes = known_lake.ledger().where("load_status != 'RUNNING'")
     assert rows_of(outcomes.where("load_status != 'FINISHED'"), "entity_nid") == [(1,), (second_nid,)]
