@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,7 +61,7 @@ def load_feeds(lake: Lake, blocks: DataFrame, switches: LoadSwitches = AS_SET) -
         cut = ruled.withColumns({"flaw": F.coalesce("flaw", misses_pattern), "field_values": cleaned})
         return entity_rules.classified(_with_framing(cut), shapes, F.lit(True), F.col("validation")), orders
 
-    _FeedRun(lake, catalog, switches).load(blocks, settings, judge)
+    _FeedRun(lake, catalog, switches).load(blocks, settings, F.col("stored_format"), judge)
 
 
 def onboard_from_headers(
@@ -70,8 +70,9 @@ def onboard_from_headers(
     """Register and load the entities that have no fields and whose header defines them; return their nids.
 
     An entity takes the names of its first file with a readable header, and the types that all values in
-    files with those names fit. Other files and unfit records are quarantined. An entity that the catalog
-    lacks is added to ``source``. The catalog is committed last, so a run that stops can be repeated.
+    files with those names fit. Its records are stored as Parquet, under those types; other files and
+    unfit records are quarantined. An entity that the catalog lacks is added to ``source``. The catalog
+    is committed last, so a run that stops can be repeated.
     """
     catalog = lake.catalog()
     settings = materialize(feed_settings.resolve(catalog, blocks).join(catalog.fields, "entity_nid", "left_anti"))
@@ -102,7 +103,7 @@ def onboard_from_headers(
 
     run = _FeedRun(lake, Catalog(lambda name: tables[name] if name in tables else catalog.table(name)), VALIDATION_ONLY)
     onboarded = lookup(feeds.picked, names, ["entity_nid"], "left_semi")
-    run.load(lookup(blocks, onboarded, FILE, "left_semi"), settings, judge)
+    run.load(lookup(blocks, onboarded, FILE, "left_semi"), settings, F.lit("PARQUET"), judge)
     lake.commit(additions)
     return names.select("entity_nid")
 
@@ -149,13 +150,13 @@ def read_quoted_text(
 
 
 class _FeedRun(StandardLoad):
-    """A standard load whose records go to the feed store, each in its entity's stored format."""
+    """A standard load whose records go to the feed store, each entity's in the format that it is ``stored_as``."""
 
     _may_reject = True
 
-    def load(self, blocks: DataFrame, settings: DataFrame, judge: Judge) -> None:
+    def load(self, blocks: DataFrame, settings: DataFrame, stored_as: Column, judge: Judge) -> None:
         catalog = self._catalog
-        formats = catalog.entities.selectExpr("nid AS entity_nid", "stored_format")
+        formats = catalog.entities.select(F.col("nid").alias("entity_nid"), stored_as.alias("stored_format"))
         deliveries = (
             blocks.groupBy(*DELIVERY)
             .agg(F.sum(F.length("content")).alias("order_size"), content_digest(row_hash(blocks)).alias("bytes"))
