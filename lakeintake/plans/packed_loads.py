@@ -45,6 +45,7 @@ def load_packed(
     orders = sent.dropna(subset="delivery_key").withColumns({name: F.lit(value) for name, value in identity.items()})
     orders, n_orders = materialize_counted(lake.changed(orders))
     if not n_orders:
+        packs.table.register(rows.schema)
         return
     with lake.attempting(orders, started):
         # A run that stopped before finishing its orders has stored them already.
