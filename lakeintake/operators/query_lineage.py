@@ -27,10 +27,8 @@ _VALUE_PARTS = {
 
 
 def named_tables(spark: SparkSession, query: str) -> set[tuple[str, ...]]:
-    """The dotted names that ``query`` reads from, its own common table expressions included."""
-    parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
-    relations = (node for node in _all_nodes(parsed) if node.nodeName() == "UnresolvedRelation")
-    return {tuple(_items(relation.multipartIdentifier())) for relation in relations}
+    """The dotted names, in lower case, that ``query`` reads from and does not define itself."""
+    return set(_free_names(spark._jsparkSession.sessionState().sqlParser().parseQuery(query), frozenset()))
 
 
 class QueryLineage:
@@ -120,10 +118,15 @@ def _merged(*origins: Origins) -> Origins:
     return dict(entries)
 
 
-def _all_nodes(plan: Any) -> Iterator[Any]:
-    yield plan
-    for child in (*_items(plan.children()), *_items(plan.innerChildren())):
-        yield from _all_nodes(child)
+def _free_names(plan: Any, defined: frozenset) -> Iterator[tuple[str, ...]]:
+    if plan.nodeName() == "UnresolvedRelation":
+        yield from {tuple(part.lower() for part in _items(plan.multipartIdentifier()))} - defined
+    for inner in _items(plan.innerChildren()):
+        own = {(inner.alias().lower(),)} if plan.nodeName() == "UnresolvedWith" else set()
+        yield from _free_names(inner, defined | own if own and plan.allowRecursion() else defined)
+        defined |= own
+    for child in _items(plan.children()):
+        yield from _free_names(child, defined)
 
 
 def _alias(node: Any) -> str:

@@ -84,7 +84,7 @@ class _Binder:
     def bind(self, query: str) -> tuple[str, dict[str, Row]]:
         """The query in brackets with its names bound, and the entities that they mean by ``source.entity``."""
         try:
-            names = {tuple(part.lower() for part in parts) for parts in named_tables(self._lake.spark, query)}
+            names = named_tables(self._lake.spark, query)
         except AnalysisException as error:
             raise InvalidView(f"This is not a valid query: {error}") from error
         readable = self._readable({parts[-1] for parts in names})

@@ -4,7 +4,7 @@ import pytest
 
 from lakeintake.jobs.catalog import SALES_VIEWS, register_view_lineage
 from lakeintake.operators import lineage
-from lakeintake.operators.query_lineage import QueryLineage
+from lakeintake.operators.query_lineage import QueryLineage, named_tables
 from lakeintake.plans import traced_views
 from lakeintake.plans.views import VIEW_INPUTS, InvalidView
 from tests.building import data_files, rows_of, table
@@ -37,6 +37,11 @@ def test_output_columns_are_traced_to_what_they_are_computed_from(spark, query):
     assert ",".join("".join(sorted(name for _, name in origins)) for origins in traced.origins) == QUERIES[query]
 
 
+def test_a_querys_own_names_are_no_inputs(spark):
+    query = "WITH t AS (FROM T), v AS (FROM t, s.v) SELECT (WITH RECURSIVE r AS (FROM r, u) FROM r) FROM v"
+    assert named_tables(spark, query) == {("t",), ("s", "v"), ("u",)}
+
+
 def test_the_sales_views_show_in_the_report_field_by_field(spark):
     found = register_view_lineage(spark, data_dir("sf0.001")).collect()
     fed = {
