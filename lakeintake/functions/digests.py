@@ -21,13 +21,14 @@ def row_hash(rows: DataFrame) -> Column:
 
 
 def content_digest(hashes: Column) -> Column:
-    """An aggregate of row hashes that every row enters, repeats included, but not their order."""
-    return F.md5(F.concat_ws("/", F.count("*"), F.sum(hashes.cast("decimal(20, 0)"))))
+    """An aggregate of row hashes that all but null ones enter, repeats included, but not their order."""
+    return F.md5(F.concat_ws("/", F.count(hashes), F.sum(hashes.cast("decimal(20, 0)"))))
 
 
-def line_digest() -> Column:
-    """The ``content_digest`` of landed lines."""
-    return content_digest(F.xxhash64("file_name", "line_no", "line_text"))
+def line_digest(counts: Column | None = None) -> Column:
+    """The ``content_digest`` of landed lines, or only of those for which ``counts`` holds."""
+    hashes = F.xxhash64("file_name", "line_no", "line_text")
+    return content_digest(hashes if counts is None else F.when(counts, hashes))
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -66,16 +66,17 @@ class _Run(StandardLoad):
         self.run(self._deliveries(lines), lambda pending: judge(lookup(lines, pending, DELIVERY, "left_semi"), pending))
 
     def _deliveries(self, lines: DataFrame) -> DataFrame:
-        """Each delivery with its names, size and switches. Its digest is that of its lines, then that of its rules."""
-        catalog = self._catalog
+        """Each delivery with its names, size and switches. Its digest begins with that of its data lines."""
+        catalog, is_data = self._catalog, F.col("file_name").endswith(self._format.file_suffix)
+        digests = line_digest(is_data).alias("lines"), line_digest(~is_data).alias("manifests")
         deliveries = (
             lines.groupBy(*DELIVERY)
-            .agg(records.order_size(self._format), line_digest().alias("lines"))
+            .agg(records.order_size(self._format), *digests)
             .join(entity_rules.digests(catalog, self._switches.entity_rules), "entity_nid", "left")
             .join(catalog.named_entities("left"), "entity_nid", "left")
         )
         options = F.lit(repr((self._format, self._switches.table, self._switches.entity_rules)))
-        digest = F.concat("lines", F.md5(F.concat_ws("/", "rules", *STEPS, options)))
+        digest = F.concat("lines", F.md5(F.concat_ws("/", "manifests", "rules", *STEPS, options)))
         return self._switches.resolved(deliveries, catalog).withColumn("content_digest", digest)
 
     def _judge(self, lines: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:

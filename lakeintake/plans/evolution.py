@@ -26,6 +26,7 @@ from lakeintake.operators.catalog import (
 )
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.type_inference import infer_types
+from lakeintake.plans import reject_logs
 from lakeintake.plans.dock_loads import store_records, typed_columns
 from lakeintake.runtime import in_parallel, materialize, materialize_with
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
@@ -67,6 +68,9 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
                 if resent or any_stored:
                     emptied = unstored.where("record_count = 0").select(*DELIVERY)
                     PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
+                if any_stored:
+                    replaced = unstored.where("was_finished").selectExpr("current_nid AS entity_nid", "delivery_key")
+                    reject_logs.empty_all(lake, replaced)
 
         def describe() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
             additions, tables = _new_versions(catalog, pending, lines, text_format) if drifted else ({}, {})

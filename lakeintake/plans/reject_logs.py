@@ -38,6 +38,13 @@ def empty_surplus(lake: Lake, orders: DataFrame) -> None:
     _run(surplus.mapInArrow(file_tasks.empty_packed_files, "path string"))
 
 
+def empty_all(lake: Lake, deliveries: DataFrame) -> None:
+    """Empty whatever logs earlier loads of ``deliveries`` have left."""
+    if folders.exists(lake.spark, lake.path(RECEIVING)):
+        used = lake.ledger().join(deliveries, DELIVERY, "left_semi").select(_stem(lake), F.lit(0).alias("first"))
+        _run(used.distinct().mapInArrow(file_tasks.empty_packed_files, "path string"))
+
+
 def read(lake: Lake) -> DataFrame:
     """The ``entity_nid``, ``delivery_key`` and ``reason`` of every line in the lake's reject logs."""
     if not folders.exists(lake.spark, lake.path(RECEIVING)):

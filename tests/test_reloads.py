@@ -159,12 +159,14 @@ def test_a_late_delivery_joins_the_version_of_its_own_time_and_added_columns_get
     assert rows_of(present, "sname", "data_type") == [("born", "DATE"), ("id", "INTEGER"), ("name", "STRING")]
 
 
-def test_an_evolving_load_leaves_a_validated_delivery_alone(known_lake):
-    lines = landed("id,name", "1,a", "x,ugly", "bad")
-    load(known_lake, lines)
+def test_an_evolving_load_leaves_a_validated_delivery_alone_until_it_changes(known_lake):
+    lines = landed("id,name", "1,a", "x,ugly", "bad") + landed("a.csv|3|2024-01-01 00:00:00", name="list.mf")
+    load(known_lake, lines, LoadSwitches(True, False, False, False, entity_rules=True))
     evolve(known_lake, lines)
     assert known_lake.records().count() == 1 and rows_of(known_lake.finished_deliveries("good_count")) == [(1,)]
     assert rows_of(evolution.loaded_versions(known_lake.catalog()), "schema_version") == [(1,)]
+    evolve(known_lake, landed("id,name", "1,a", "2,mended"))
+    assert known_lake.records().count() == 2 and reject_logs.read(known_lake).isEmpty()
 
 
 def test_many_entities_agree_with_a_model_through_drift_late_arrivals_and_corrections(lake):
