@@ -13,6 +13,8 @@ from lakeintake.runtime import materialize, removing_intermediates
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = 4 * 1024 * 1024
+# A Bloom filter has at most this many words of 64 bits, however many keys it holds.
+SCREEN_WORDS = 2**19
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -78,6 +80,20 @@ def growing(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and some others, unshuffled. A join on the key must follow.
+
+    Each key sets three bits in one word of a Bloom filter. The fuller that is, the more rows pass.
+    """
+    hashed = F.xxhash64(key)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(hashed, SCREEN_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
 def joined_as(rows: DataFrame, table: DataFrame, name: str, **keys: Column) -> DataFrame:
     """Add the struct column ``name``: the row of ``table`` whose named columns equal ``keys``, or null."""
     packed = table.select(F.struct("*").alias(name))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import binary_array, blocks, distinct, list_array, mix, offsets_of
 from lakeintake.llm.components import connected_components, with_components
-from lakeintake.llm.frames import distilled, growing, spare_name, text_bytes, use_small_batches
+from lakeintake.llm.frames import distilled, growing, screened, spare_name, text_bytes, use_small_batches
 from lakeintake.llm.group_links import spanning_links
 from lakeintake.llm.prefix_filter import candidate_groups
 from lakeintake.llm.words import Words, shingles, universal_hashes
@@ -188,7 +188,8 @@ def _confirm(texts: DataFrame, signed: DataFrame, neighbours: DataFrame, minhash
     weighed = materialize(weighed)
     sized = weighed.join(weighed.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")), "group")
     sets = F.arrow_udf(lambda batch: minhash.pack_sets(batch), "binary")("text")
-    members = materialize(texts.join(growing(sized), "id").withColumn("payload", sets).drop("text"))
+    likely = screened(texts, weighed, "id")
+    members = materialize(likely.join(growing(sized), "id").withColumn("payload", sets).drop("text"))
     return spanning_links(members, minhash.compare_sets, partial(_confirm_crowds, minhash))
 
 
