@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,35 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 BATCH_BYTES = 4 * 1024 * 1024
 # A Bloom filter has at most this many words of 64 bits, however many keys it holds.
 SCREEN_WORDS = 2**19
+# The leaves of a plan that give their rows in the same order at every reading.
+_ORDERLY_SCANS = {"FileSourceScanExec", "LocalTableScanExec", "RangeExec"}
+
+
+class _SharedSwitch:
+    """A session setting that is on while any of several concurrent jobs needs it, and is then put back."""
+
+    def __init__(self, name: str) -> None:
+        self._name, self._lock = name, Lock()
+        self._holders: Counter[SparkSession] = Counter()
+        self._earlier: dict[SparkSession, str] = {}
+
+    @contextmanager
+    def held_on(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._earlier.setdefault(spark, spark.conf.get(self._name))
+            spark.conf.set(self._name, "true")
+            self._holders[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._holders[spark] -= 1
+                if not self._holders[spark]:
+                    del self._holders[spark]
+                    spark.conf.set(self._name, self._earlier.pop(spark))
+
+
+_SHUFFLE_CLEANUP = _SharedSwitch(SHUFFLE_CLEANUP_SETTING)
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -30,13 +63,8 @@ def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     largest step and not their sum.
     """
     outside = copy_context()
-    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with removing_intermediates():
-            return outside.run(materialize, build())
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+    with _SHUFFLE_CLEANUP.held_on(spark), removing_intermediates():
+        return outside.run(materialize, build())
 
 
 def text_bytes(text: str) -> Column:
@@ -69,10 +97,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def in_repeatable_order(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` in an order that is the same when a lost task is run again, so that it forms the same blocks.
 
-    A scan has such an order by itself. Shuffled rows come as they are fetched, and are sorted by ``keys``.
+    A scan of files has such an order by itself. Shuffled rows come as they are fetched, and those of a
+    cache, an RDD or a database may too, so they are sorted by ``keys``.
     """
-    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
-    return rows.sortWithinPartitions(*keys) if is_shuffled else rows
+    return rows if _keeps_its_order(rows._jdf.queryExecution().executedPlan()) else rows.sortWithinPartitions(*keys)
 
 
 def growing(table: DataFrame) -> DataFrame:
@@ -98,3 +126,12 @@ def joined_as(rows: DataFrame, table: DataFrame, name: str, **keys: Column) -> D
     """Add the struct column ``name``: the row of ``table`` whose named columns equal ``keys``, or null."""
     packed = table.select(F.struct("*").alias(name))
     return rows.join(packed, [F.col(name)[column] == key for column, key in keys.items()], "left")
+
+
+def _keeps_its_order(plan: Any) -> bool:
+    kind, children = plan.getClass().getSimpleName(), plan.children()
+    if kind == "AdaptiveSparkPlanExec":
+        return _keeps_its_order(plan.initialPlan())
+    if children.isEmpty():
+        return kind in _ORDERLY_SCANS
+    return kind != "ShuffleExchangeExec" and all(map(_keeps_its_order, map(children.apply, range(children.size()))))
