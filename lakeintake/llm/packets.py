@@ -7,12 +7,16 @@ then worked on alone. The number of buckets grows with the input, so their size
 With millions of buckets a task would have a record or less for each. It then sends one packet to each
 *district* of buckets, where a relay merges the packets of many tasks and deals them out again. There
 are as many districts as buckets in one, so packets stay full on both legs.
+
+Each district has that many relays too, and a relay combines equal keys once more. A key that every one of
+50 million tasks sends therefore reaches its bucket, one of 25 million, only 5,000 times.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,27 @@ _SCHEMA = pa.schema(
 )
 
 
+class Parcel(NamedTuple):
+    """Records at a relay, with the bucket that each is bound for and their contents, if they have any."""
+
+    records: np.ndarray
+    buckets: np.ndarray
+    contents: pa.Array | None
+
+    def where(self, chosen: np.ndarray) -> Parcel:
+        """The part for which the mask ``chosen`` holds."""
+        contents = None if self.contents is None else self.contents.filter(chosen)
+        return Parcel(self.records.compress(chosen), self.buckets[chosen], contents)
+
+
+class Combiner(NamedTuple):
+    """How a relay thins out records of one ``layout``."""
+
+    layout: np.dtype
+    settle: Callable[[Parcel], tuple[Parcel, pa.RecordBatch]]
+    """Gives the records that have to go on, and packets of another kind with the outcome for the rest."""
+
+
 def bucket_count(spark: SparkSession, size: int, bucket_size: int) -> int:
     """Enough buckets for ``size`` units of input, and for all cores."""
     return max(-(-size // bucket_size), spark.sparkContext.defaultParallelism)
@@ -62,10 +87,10 @@ def deal(
     return pack(kind, envelopes, districts * width + relays[districts], contents)
 
 
-def by_bucket(packets: DataFrame, n_buckets: int, kind: str) -> GroupedData:
+def by_bucket(packets: DataFrame, n_buckets: int, kind: str, combiner: Combiner | None = None) -> GroupedData:
     """The ``packets`` dealt to ``n_buckets``, by bucket. Those of one ``kind`` have arrived; others are unchanged."""
     if n_buckets > MAX_DIRECT_BUCKETS:
-        packets = packets.groupBy("bucket", "kind").applyInArrow(lambda some: _relay(kind, some), PACKETS)
+        packets = packets.groupBy("bucket", "kind").applyInArrow(lambda some: _relay(kind, some, combiner), PACKETS)
     return packets.groupBy("bucket")
 
 
@@ -103,27 +128,35 @@ def unpack_contents(packets: pa.Table) -> bytes:
 
 
 def reduce_buckets(
-    packets: DataFrame, n_buckets: int, kind: str, reduce: Callable[[pa.Table], Iterable[pa.RecordBatch]]
+    packets: DataFrame,
+    n_buckets: int,
+    kind: str,
+    reduce: Callable[[pa.Table], Iterable[pa.RecordBatch]],
+    combiner: Combiner | None = None,
 ) -> DataFrame:
-    """Replace each bucket's packets of one ``kind`` by those that ``reduce`` makes of them."""
+    """Replace each bucket's packets of one ``kind`` by those that ``reduce`` and the ``combiner`` make of them."""
 
     def reduce_bucket(bucket: pa.Table) -> pa.Table:
         chosen = bucket.filter(pc.field("kind") == kind)
         others = bucket.filter(pc.field("kind") != kind).cast(_SCHEMA)
         return pa.Table.from_batches([*others.to_batches(), *(reduce(chosen) if len(chosen) else [])], _SCHEMA)
 
-    return by_bucket(packets, n_buckets, kind).applyInArrow(reduce_bucket, PACKETS)
+    return by_bucket(packets, n_buckets, kind, combiner).applyInArrow(reduce_bucket, PACKETS)
 
 
-def _envelope(record_size: int) -> np.dtype:
-    return np.dtype([("record", f"V{record_size}"), *_ADDRESS.descr])
-
-
-def _relay(kind: str, packets: pa.Table) -> pa.Table:
+def _relay(kind: str, packets: pa.Table, combiner: Combiner | None = None) -> pa.Table:
     """Merge ``packets`` of one district into one for each bucket, if they are of this ``kind``."""
     if packets["kind"][0].as_py() != kind:
         return packets
     envelopes, contents = unpack(packets, _envelope(packets["record_size"][0].as_py() - _ADDRESS.itemsize)), None
     if not packets["content"].null_count:
         contents = binary_array(np.frombuffer(unpack_contents(packets), np.uint8), offsets_of(envelopes["n_bytes"]))
-    return pa.table(pack(kind, envelopes["record"], envelopes["bucket"], contents))
+    if combiner is None:
+        return pa.table(pack(kind, envelopes["record"], envelopes["bucket"], contents))
+    records = envelopes["record"].copy().view(combiner.layout)
+    unsettled, outcome = combiner.settle(Parcel(records, envelopes["bucket"], contents))
+    return pa.Table.from_batches([pack(kind, *unsettled), outcome])
+
+
+def _envelope(record_size: int) -> np.dtype:
+    return np.dtype([("record", f"V{record_size}"), *_ADDRESS.descr])

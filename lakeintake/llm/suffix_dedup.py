@@ -11,7 +11,7 @@ travel together as a *segment* of text.
    previous and next smaller document in that order as the best earlier matches.
 
 Hashes only route; every removal rests on compared bytes. Equal segments are combined before the
-shuffle, and the suffixes of a crowded anchor are dealt out one by one.
+shuffle and again at any relay on their way, and the suffixes of a crowded anchor are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -38,7 +38,17 @@ from lakeintake.llm.arrays import (
     without_ranges,
 )
 from lakeintake.llm.frames import distilled, growing
-from lakeintake.llm.packets import PACKETS, bucket_count, deal, pack, reduce_buckets, unpack, unpack_contents
+from lakeintake.llm.packets import (
+    PACKETS,
+    Combiner,
+    Parcel,
+    bucket_count,
+    deal,
+    pack,
+    reduce_buckets,
+    unpack,
+    unpack_contents,
+)
 from lakeintake.llm.spans import SPAN, Corpus, flat_spans, merge_found, pack_found, relaid, spans_of
 from lakeintake.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from lakeintake.runtime import LoopState, materialize
@@ -82,7 +92,8 @@ def remove_earlier_matches(
         n_buckets = bucket_count(spark, corpus.n_bytes, TEXT_BYTES_PER_ANCHOR_BUCKET)
         sightings = corpus.texts.mapInArrow(partial(_list_anchors, min_bytes, n_buckets), PACKETS)
         count = partial(_count_anchors, crowded_from, n_buckets)
-        counted = materialize(reduce_buckets(sightings, n_buckets, "anchors", count))
+        combiner = Combiner(_SIGHTING, partial(_settle_anchors, n_buckets))
+        counted = materialize(reduce_buckets(sightings, n_buckets, "anchors", count, combiner))
         crowded = np.zeros(CROWDED_SLOTS, bool)
         crowded[counted.where("kind = 'crowded'").select("bucket").distinct().toArrow()[0].to_numpy()] = True
         size = F.expr("sum(aggregate(spans.length, 0L, (total, length) -> total + length))")
@@ -91,8 +102,9 @@ def remove_earlier_matches(
         n_buckets = bucket_count(spark, shared_bytes or 0, SUFFIXES_PER_BUCKET)
         candidates = corpus.texts.join(growing(shared), ["doc", "variant"])
         segments = candidates.mapInArrow(partial(_deal_segments, min_bytes, n_buckets, crowded), PACKETS)
-        matched = reduce_buckets(segments, n_buckets, "segments", partial(_match_suffixes, min_bytes, n_buckets))
-        return merge_found(matched, n_buckets)
+        match = partial(_match_suffixes, min_bytes, n_buckets)
+        combiner = Combiner(SPAN, partial(_settle_segments, n_buckets))
+        return merge_found(reduce_buckets(segments, n_buckets, "segments", match, combiner), n_buckets)
 
     cut = F.arrow_udf(_cut_bytes, "n_bytes long, n_removed long, kept_bytes binary, kept_text string")
     return corpus.edited(distilled(spark, find_matches), cut)
@@ -117,6 +129,19 @@ def _list_anchors(min_bytes: int, n_buckets: int, batches: Iterable[pa.RecordBat
             yield deal("anchors", sightings.compress(sent), segments["anchor"][sent].astype(np.uint32), n_buckets)
 
 
+def _settle_anchors(n_buckets: int, arrived: Parcel) -> tuple[Parcel, pa.RecordBatch]:
+    """Find the anchors that a relay sees in several documents. One sighting of each goes on, for them all."""
+    order = np.lexsort([arrived.records["fingerprint"], arrived.buckets])
+    sightings, buckets = arrived.records.take(order), arrived.buckets[order]
+    firsts, sizes = runs(buckets, sightings["fingerprint"])
+    n_docs = np.add.reduceat(sightings["n_docs"], firsts, dtype=np.int64) - _revisits(sightings["doc"], sizes)
+    sightings["n_docs"][firsts] = np.minimum(n_docs, np.iinfo(np.uint32).max)
+    shared = np.repeat(n_docs > 1, sizes)
+    sent = ~shared
+    sent[firsts] = True
+    return Parcel(sightings, buckets, None).where(sent), pack_found(sightings.compress(shared), n_buckets)
+
+
 def _count_anchors(crowded_from: int, n_buckets: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
     """Find the segments whose anchor is in several documents, and the anchors that are crowded."""
     sightings = unpack(packets, _SIGHTING)
@@ -161,11 +186,22 @@ def _deal_segments(
 def _combine_copies(data: bytes, segments: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Those segments that no earlier document has in this block, their contents, and the other segments."""
     contents = _contents(data, segments["text_offset"] + segments["start"], segments["length"])
+    first = _in_first_document(segments, contents)
+    return segments.compress(first), contents.filter(first), segments.compress(~first)
+
+
+def _settle_segments(n_buckets: int, segments: Parcel) -> tuple[Parcel, pa.RecordBatch]:
+    """Find the segments that a relay sees in an earlier document too. They need go no further."""
+    first = _in_first_document(segments.records, segments.contents)
+    return segments.where(first), pack_found(segments.records.compress(~first), n_buckets)
+
+
+def _in_first_document(segments: np.ndarray, contents: pa.Array) -> np.ndarray:
+    """For each segment, whether none with equal content is in an earlier document."""
     codes = contents.dictionary_encode().indices.to_numpy()
     first_docs = np.full(len(segments), np.iinfo(np.int64).max)
     np.minimum.at(first_docs, codes, segments["doc"])
-    first = segments["doc"] == first_docs[codes]
-    return segments.compress(first), contents.filter(first), segments.compress(~first)
+    return segments["doc"] == first_docs[codes]
 
 
 def _match_suffixes(min_bytes: int, n_buckets: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@
 
 Spark brings equal hashes together, where they are counted and all but the first are marked. A task
 settles the repeats within its own block of texts first and sends on one record per distinct window,
-so a passage that fills a third of the corpus reaches its bucket once per block.
+so a passage that fills a third of the corpus reaches its bucket once per block. In a large corpus the
+relays on the way settle repeats again, and it arrives once per relay.
 
 One 64-bit hash is compared and a second one picks the bucket. A window can thus be mistaken only for
 one of the million or so in its bucket: a chance of about 1 in 10**13, whatever the size of the corpus.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeintake.llm.arrays import mix, owners, ranges, runs, text_blocks, without_ranges
 from lakeintake.llm.frames import distilled
-from lakeintake.llm.packets import PACKETS, bucket_count, deal, reduce_buckets, unpack
+from lakeintake.llm.packets import PACKETS, Combiner, Parcel, bucket_count, deal, reduce_buckets, unpack
 from lakeintake.llm.spans import SPAN, Corpus, flat_spans, merge_found, pack_found, spans_of
 from lakeintake.llm.words import Words, rolling_hashes, window_counts
 
@@ -51,7 +52,8 @@ def remove_repeated_windows(
 
     def find_repeats() -> DataFrame:
         windows = corpus.texts.mapInArrow(partial(_hash_windows, window, n_buckets), PACKETS)
-        return merge_found(reduce_buckets(windows, n_buckets, "windows", partial(_count_bucket, n_buckets)), n_buckets)
+        count, combiner = partial(_count_bucket, n_buckets), Combiner(_WINDOW, partial(_settle_windows, n_buckets))
+        return merge_found(reduce_buckets(windows, n_buckets, "windows", count, combiner), n_buckets)
 
     cut = F.arrow_udf(_cut_words, "n_words long, n_removed long, kept_text string")
     return corpus.edited(distilled(docs.sparkSession, find_repeats), cut)
@@ -70,6 +72,11 @@ def _hash_windows(width: int, n_buckets: int, batches: Iterable[pa.RecordBatch])
         yield pack_found(windows.compress(later), n_buckets)
 
 
+def _settle_windows(n_buckets: int, windows: Parcel) -> tuple[Parcel, pa.RecordBatch]:
+    later = _is_later(windows.records)
+    return windows.where(~later), pack_found(windows.records.compress(later), n_buckets)
+
+
 def _count_bucket(n_buckets: int, packets: pa.Table) -> Iterator[pa.RecordBatch]:
     windows = unpack(packets, _WINDOW)
     yield pack_found(windows.compress(_is_later(windows)), n_buckets)
