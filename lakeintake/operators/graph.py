@@ -44,7 +44,7 @@ class _Walk:
         spark = edges.sparkSession
         single, (frontier, count) = in_parallel(
             spark,
-            partial(materialize, edges.where("src != dst").withColumn("length", F.lit(1))),
+            partial(materialize, with_lengths(edges.where("src != dst"))),
             partial(materialize_counted, starts),
         )
         jumps, (longest, jump_count) = in_parallel(spark, partial(fan_out, single, "src"), partial(_double, single))
@@ -71,6 +71,11 @@ def nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def with_lengths(edges: DataFrame) -> DataFrame:
+    """``edges`` with the ``length`` in hops that each stands for: 1, unless they bring their own."""
+    return edges if "length" in edges.columns else edges.withColumn("length", F.lit(1))
+
+
 def through_pairs(edges: DataFrame) -> DataFrame:
     """For every ``node``, the number of ``pairs`` of an edge into it and an edge out of it."""
     ends = edges.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, arriving, leaving)")
@@ -84,8 +89,8 @@ def facing(forward: Column, node: Column | str) -> Column:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The graph beside its mirror image, so that one walk covers both directions without mixing them."""
-    twice = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
-    return twice.select(*[facing(F.col("forward"), end).alias(end) for end in ("src", "dst")])
+    twice = with_lengths(edges).selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)", "length")
+    return twice.select(*[facing(F.col("forward"), end).alias(end) for end in ("src", "dst")], "length")
 
 
 def hops_both_ways(edges: DataFrame, origins: DataFrame, least_origins: int | None = None) -> DataFrame:
@@ -109,6 +114,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None
     """``(origin, node, hops)`` for all that the ``(origin, node)`` rows of ``starts`` reach; those have 0 hops.
 
     With ``least_origins``, each node keeps only that many: exactly the least of the origins that reach it.
+    Edges may have a positive ``length``, and then count as that many hops.
     """
 
     def shortest(rows: DataFrame) -> DataFrame:
@@ -122,7 +128,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None
         return _unbeaten(shortest(offers), known, ["origin", "node"], "known.hops <= offer.hops")
 
     first = starts.selectExpr("origin", "node", "0 AS hops").distinct()
-    return shortest(_Walk(improvements).run(edges.select("src", "dst"), first)[0])
+    return shortest(_Walk(improvements).run(with_lengths(edges).select("src", "dst", "length"), first)[0])
 
 
 def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -236,7 +242,7 @@ def _double(jumps: DataFrame) -> tuple[DataFrame, int]:
     arriving = _at_calm_nodes(ends).selectExpr("*", "explode(filter(jumps, jump -> jump.dst = node)) AS first")
     leaving = F.expr("explode(filter(jumps, jump -> jump.src = node AND jump.dst != first.src))")
     closed = ", sort_array(array_union(first.closed, second.closed)) AS closed" if "closed" in jumps.columns else ""
-    longer = f"struct(first.src, second.dst{closed}, 2 * first.length AS length) AS jump"
+    longer = f"struct(first.src, second.dst{closed}, first.length + second.length AS length) AS jump"
     pairs = arriving.withColumn("second", leaving).selectExpr("first.src AS node", longer)
     return materialize_counted(_at_calm_nodes(pairs).selectExpr("inline(jumps)"))
 

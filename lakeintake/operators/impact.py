@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators import graph, lineage, reach
+from lakeintake.operators import chains, graph, lineage
 from lakeintake.operators.joins import lookup
 from lakeintake.runtime import in_parallel, materialize
 from lakeintake.sources.tables import Catalog
@@ -27,13 +27,11 @@ def field_graph(catalog: Catalog, relations: DataFrame) -> DataFrame:
 def dependency_counts(catalog: Catalog) -> DataFrame:
     """For every table, how many others it feeds directly, reaches at all and is reached by."""
     links = table_graph(catalog)
-    tables = graph.nodes(links)
-    paths = reach.paths_from(links, tables)
-    above = reach.ancestors(paths, tables.selectExpr("node AS origin", "1L AS weight", "0 AS mark"))
+    counter = chains.counter(links, graph.nodes(links).selectExpr("node AS origin", "1L AS weight", "0 AS mark"))
     direct = links.where("src != dst").groupBy(F.col("src").alias("origin")).count()
     return (
-        reach.descendants(paths)
-        .join(above.withColumnRenamed("node", "origin"), "origin")
+        counter.descendants()
+        .join(counter.ancestors().withColumnRenamed("node", "origin"), "origin")
         .join(direct, "origin", "left")
         .selectExpr(
             "origin AS entity_name",
@@ -65,7 +63,7 @@ def stale_tables(catalog: Catalog, failures: DataFrame) -> DataFrame:
         lambda: materialize(per_name.agg(F.count("*").alias("weight"), F.min("load_time").alias("mark"))),
         lambda: table_graph(catalog),
     )
-    stale = reach.ancestors(reach.paths_from(links, failing.selectExpr("origin AS node")), failing)
+    stale = chains.counter(links, failing).ancestors()
     return stale.selectExpr("node AS entity_name", "weight AS failing_count", "hops", "mark AS oldest_failure")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeintake.operators import graph
+from lakeintake.operators.joins import lookup
 from lakeintake.runtime import in_parallel, materialize, materialize_counted
 
 # A node is a hub if at least this many pairs of edges lead through it.
@@ -46,6 +47,7 @@ def paths_from(edges: DataFrame, origins: DataFrame) -> Paths:
         avoiding = graph.shortest_hops(edges, starts)
         around = _hub_distances(avoiding.withColumn("forward", F.lit(True))).limit(0)
     origin_classes = around.where("NOT forward").selectExpr("node AS origin", "distances AS origin_class")
+    origin_classes = origin_classes.join(starts, "origin", "left_semi")
     node_classes = around.where("forward").selectExpr("node", "distances AS node_class")
     to_hubs = origin_classes.select("origin_class").distinct().selectExpr("*", "inline(origin_class) AS (hub, to_hub)")
     from_hubs = node_classes.select("node_class").distinct().selectExpr("*", "inline(node_class) AS (hub, from_hub)")
@@ -62,29 +64,55 @@ def paths_from(edges: DataFrame, origins: DataFrame) -> Paths:
     return Paths(listed, classes, origin_classes, node_classes)
 
 
-def descendants(paths: Paths) -> DataFrame:
-    """Per ``origin``: how many nodes it has ``reached``, itself included, and the hops to the ``farthest``."""
-    class_sizes = paths.node_classes.groupBy("node_class").agg(F.count("*").alias("members"))
-    also_listed = paths.listed.where("through_hub").groupBy("origin", "node_class").count()
+def with_hops(paths: Paths, pairs: DataFrame) -> DataFrame:
+    """Add to the ``(origin, node)`` rows of ``pairs`` the ``hops`` between the two; null if no path leads there."""
+    return (
+        pairs.join(paths.listed.select("origin", "node", "hops"), ["origin", "node"], "left")
+        .join(paths.origin_classes, "origin", "left")
+        .join(paths.node_classes, "node", "left")
+        .join(paths.classes, ["origin_class", "node_class"], "left")
+        .select(*pairs.columns, F.least("hops", "hub_hops").alias("hops"))
+    )
+
+
+def descendants(paths: Paths, sizes: DataFrame | None = None) -> DataFrame:
+    """Per ``origin``: how many nodes it has ``reached``, itself included, and the hops to the ``farthest``.
+
+    A ``node`` of ``sizes`` counts as ``size`` nodes, and any other as one.
+    """
+
+    def sized(nodes: DataFrame) -> DataFrame:
+        if sizes is None:
+            return nodes.withColumn("size", F.lit(1))
+        return lookup(nodes, sizes, ["node"], "left").fillna({"size": 1})
+
+    listed = sized(paths.listed)
+    class_sizes = sized(paths.node_classes).groupBy("node_class").agg(F.sum("size").alias("members"))
+    also_listed = listed.where("through_hub").groupBy("origin", "node_class").agg(F.sum("size").alias("count"))
     unlisted = (
         paths.origin_classes.join(paths.classes.join(class_sizes, "node_class"), "origin_class")
         .join(also_listed, ["origin", "node_class"], "left")
         .selectExpr("origin", "members - coalesce(count, 0) AS reached", "hub_hops AS hops")
         .where("reached > 0")
     )
-    both = unlisted.union(paths.listed.selectExpr("origin", "1", "hops"))
+    both = unlisted.union(listed.select("origin", "size", "hops"))
     return both.groupBy("origin").agg(F.sum("reached").alias("reached"), F.max("hops").alias("farthest"))
 
 
 def ancestors(paths: Paths, origins: DataFrame) -> DataFrame:
-    """Per ``node``, over the ``(origin, weight, mark)`` rows that reach it: total weight, least mark and least hops."""
+    """Per ``node``, over the ``(origin, weight, mark)`` rows that reach it: total weight, least mark and least hops.
+
+    Origins may have a ``lead``: hops that are added to all their paths.
+    """
+    origins = origins if "lead" in origins.columns else origins.withColumn("lead", F.lit(0))
     summary = [F.sum("weight").alias("weight"), F.min("mark").alias("mark")]
-    per_class = paths.origin_classes.join(origins, "origin").groupBy("origin_class").agg(*summary)
+    per_class = paths.origin_classes.join(origins, "origin").groupBy("origin_class")
+    per_class = per_class.agg(*summary, F.min("lead").alias("lead"))
     by_class = paths.node_classes.join(paths.classes.join(per_class, "origin_class"), "node_class")
     return (
         paths.listed.join(origins, "origin")
-        .selectExpr("node", "if(through_hub, 0, weight) AS weight", "mark", "hops")
-        .union(by_class.select("node", "weight", "mark", "hub_hops"))
+        .selectExpr("node", "if(through_hub, 0, weight) AS weight", "mark", "hops + lead AS hops")
+        .union(by_class.selectExpr("node", "weight", "mark", "hub_hops + lead"))
         .groupBy("node")
         .agg(*summary, F.min("hops").alias("hops"))
     )
