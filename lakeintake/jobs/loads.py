@@ -14,14 +14,16 @@ from lakeintake.operators import catalog, ledger, records
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.partitions import Partitioning
 from lakeintake.plans import dock_loads, evolution, exports, merges, table_loads
-from lakeintake.plans.switches import AS_CONFIGURED, LoadSwitches
+from lakeintake.plans.catalog_updates import Placement
+from lakeintake.plans.switches import AS_CONFIGURED, VALIDATION_ONLY, LoadSwitches
 from lakeintake.runtime import in_parallel, materialize, work_folder
 from lakeintake.schemas import DELIVERY
 from lakeintake.sources import sql_catalog
 from lakeintake.sources.formats import PARQUET, STORED_FORMATS, stored_format
 from lakeintake.sources.lake import Lake
+from lakeintake.sources.table_folder import TableFolder
 from lakeintake.sources.tables import read_table, table_path
-from lakeintake.sources.typed_tables import QUARANTINE
+from lakeintake.sources.typed_tables import GOOD, QUARANTINE
 from lakeintake.sources.versions import CurrentTable
 
 SOURCE = "crm"
@@ -212,6 +214,23 @@ def stored_format_sink(
     return stored.select("stored_format", "solicitation_id", "last_update_ts", "amount", "contact_name", "note")
 
 
+def load_in_stored_format(
+    spark: SparkSession, data_dir: str, format_name: str = "TEXT_TAB_DELIMITED", out_dir: str | None = None
+) -> DataFrame:
+    """Register the source table with a stored format, load it by month, and read back all that the lake holds."""
+    lake, by_month = Lake.open(spark, out_dir), Partitioning(TIME_COLUMNS["YYYYMM"], "YYYYMM")
+    origin, placement = TableFolder(data_dir), Placement(stored_format=format_name)
+    table_loads.load_by_name(lake, origin, SOURCE, ENTITY, by_month, switches=VALIDATION_ONLY, placement=placement)
+
+    def stored_in(zone: str) -> DataFrame:
+        place = {"lake_zone": F.lit(zone), "file_type": F.substring_index(F.input_file_name(), ".", -1)}
+        return lake.table_rows(SOURCE, ENTITY, zone=zone).withColumns(place)
+
+    values = ["last_update_ts", "amount", "contact_name", "note"]
+    stored = stored_in(GOOD).union(stored_in(QUARANTINE))
+    return stored.select("solicitation_id", "lake_zone", "delivery_key", "file_type", *values)
+
+
 def text_table_export(
     spark: SparkSession, data_dir: str, table: str = "orders", database: str = "lake", out_dir: str | None = None
 ) -> DataFrame:

@@ -112,16 +112,22 @@ class _Binder:
                 found.append(((entity.source_name.lower(), entity.entity_name.lower()), entity, folder))
         return found
 
+    def _stored_rows(self, entity: Row, folder: str) -> str:
+        """A query for the rows that an entity has in ``folder``."""
+        table = self._lake.typed_table(entity.source_name, entity.entity_name, entity.entity_nid)
+        as_text = None if entity.folder else table.text_relation()
+        return f"SELECT * FROM {as_text}" if as_text else _scan(folder)
+
     def _relation(self, entity: Row, folder: str | None, is_qualified: bool) -> str:
         """How SQL reads an entity. Views, and tables that are named with their source, are defined in the session."""
         lake, names = self._lake, (entity.source_name, entity.entity_name)
         if ".".join(names).lower() == self._being_saved:
             raise InvalidView(f"{'.'.join(names)} would read itself")
         if folder and not is_qualified:
-            return f"({_scan(folder)}) AS {identifier('.'.join(names))}"
+            return f"({self._stored_rows(entity, folder)}) AS {identifier('.'.join(names))}"
         if folder:
             ensure_database(lake.spark, names[0], lake.path("databases", names[0]))
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {identifier(*names)} AS {_scan(folder)}")
+            lake.spark.sql(f"CREATE OR REPLACE VIEW {identifier(*names)} AS {self._stored_rows(entity, folder)}")
         else:
             bound_query, _ = self.bind(entity.query)
             define_view(lake, *names, bound_query, analysed(lake.spark, *names, bound_query).schema)

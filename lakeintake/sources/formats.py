@@ -24,6 +24,8 @@ from lakeintake.sources.tables import empty_table
 TEXT_ROWS_PER_FILE = 1_000_000
 ROW_DELIMITERS = "\n\r\x01"
 _PARTITIONS_AT_A_TIME = 1024
+# Spark reads an empty field as its null marker. If that is made of noncharacters, quoted empty text stays text.
+_NO_TEXT = "\uffffnull\uffff"
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,12 @@ class StoredFormat:
 
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
+    when_reading: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def read_options(self) -> dict[str, str]:
+        """The ``options``, with those that differ ``when_reading``."""
+        return {**self.options, **self.when_reading}
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in this format."""
@@ -41,7 +49,7 @@ class StoredFormat:
         """The columns of ``schema`` stored in ``folder``; no rows if nothing was ever stored there."""
         if not folders.exists(spark, folder):
             return empty_table(spark, schema)
-        return spark.read.load(folder, self.source, schema, **self.options)
+        return spark.read.load(folder, self.source, schema, **self.read_options)
 
     def write_partitions(
         self,
@@ -111,6 +119,21 @@ JSON_LINES = StoredFormat("json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.
 STORED_FORMATS = {"PARQUET": PARQUET, "TEXT_TAB_DELIMITED": delimited_text("\t"), "TEXT_CTRL_A": delimited_text("\x01")}
 
 
+def table_format(name: str, width: int) -> StoredFormat:
+    """The format ``name`` as a loaded table of ``width`` columns has it.
+
+    Text files start with a header. Null is an empty field, and empty text a quoted one. As a blank
+    line is no row, a table of one column writes null as ``\\N``, and reads that text as null.
+    """
+    plain = stored_format(name)
+    if plain is PARQUET:
+        return plain
+    options = {**plain.options, "header": "true", "mode": "FAILFAST"}
+    if width == 1:
+        return StoredFormat(plain.source, options | {"nullValue": "\\N"})
+    return StoredFormat(plain.source, options, {"nullValue": _NO_TEXT})
+
+
 def stored_format(name: str) -> StoredFormat:
     """The format that the catalog calls ``name``."""
     if name not in STORED_FORMATS:

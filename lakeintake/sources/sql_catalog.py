@@ -47,7 +47,7 @@ def register_table(
     A partitioned table starts without partitions; see ``add_partitions``.
     """
     forget_table(spark, table)
-    options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in stored_as.options.items())
+    options = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in stored_as.read_options.items())
     clauses = [
         f"CREATE TABLE {table} ({schema if isinstance(schema, str) else schema.toDDL()}) USING {stored_as.source}",
         f"OPTIONS ({options})" if options else "",
@@ -57,14 +57,16 @@ def register_table(
     spark.sql(" ".join(clauses))
 
 
-def add_partitions(table: str, folder: str, schema: str, fresh: DataFrame, earlier: DataFrame) -> None:
-    """Add the ``fresh`` partitions of the Parquet files in ``folder`` to ``table``, which stays readable meanwhile.
+def add_partitions(
+    table: str, folder: str, schema: str, fresh: DataFrame, earlier: DataFrame, stored_as: StoredFormat = PARQUET
+) -> None:
+    """Add the ``fresh`` partitions of the files in ``folder`` to ``table``, which stays readable meanwhile.
 
     Only if the table has to be defined first are the ``earlier`` partitions read and added too.
     """
     spark = fresh.sparkSession
     if not _is_defined_as(spark, table, folder, schema):
-        register_table(spark, table, folder, schema, partitioned_by=fresh.columns)
+        register_table(spark, table, folder, schema, stored_as, fresh.columns)
         fresh = fresh.unionByName(earlier).distinct()
     clauses = (
         f"PARTITION ({', '.join(f'{name} = {_text(str(value))}' for name, value in partition.asDict().items())})"

@@ -6,6 +6,9 @@ entity that takes over its names gets a home of its own.
 
 Each distinct schema is noted once. A delivery's work order names its schema, so columns that come,
 go or change their type are all read back, by name.
+
+A table has the stored format that its entity had at the first load. Text is read by position, so
+the columns of a text table are noted with its format, and only their types may change.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from lakeintake.functions.digests import row_hash
 from lakeintake.functions.widening import merged_schema, under_schema
@@ -26,13 +29,15 @@ from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import latest, with_previous
 from lakeintake.runtime import materialize_counted
 from lakeintake.sources import folders
-from lakeintake.sources.formats import PARQUET
+from lakeintake.sources.formats import PARQUET, StoredFormat, table_format
+from lakeintake.sources.sql_catalog import register_table
 
 GOOD = "good"
 QUARANTINE = "quarantine"
 ARCHIVE = "archive"
 # Rows without a delivery key are filed under this one, followed by a hyphen and the id of their schema.
 REJECTED_KEY = "rejected"
+DEFAULT_FORMAT = "PARQUET"
 
 _REGISTRY = "table_schemas"
 
@@ -80,6 +85,26 @@ class TypedTable:
             if nid is not None and not folders.exists(self.spark, path):
                 folders.write_note(self.spark, path, content)
 
+    def settle_format(self, name: str, schema: StructType) -> None:
+        """Make ``name`` the format of a new table. Raises ``ValueError`` if rows of ``schema`` cannot be so stored."""
+        wanted, noted = {"format": name, "columns": [column.lower() for column in schema.names]}, self._text_layout()
+        held = noted["format"] if noted else DEFAULT_FORMAT
+        if name != held and (noted or folders.exists(self.spark, self.folder())):
+            raise ValueError(f"The entity's format is {name}, but its deliveries are stored as {held}")
+        if table_format(name, len(schema)) is PARQUET:
+            return
+        if unfit := [field.name for field in schema if not _fits_text(field)]:
+            raise ValueError(f"{name} cannot hold the binary or nested columns {', '.join(unfit)}")
+        if not noted:
+            folders.write_note(self.spark, self._format_note, wanted)
+        elif noted != wanted:
+            raise ValueError(f"The deliveries are stored as text with the columns {','.join(noted['columns'])}")
+
+    def stored_as(self) -> StoredFormat:
+        """The format of all zones."""
+        noted = self._text_layout()
+        return table_format(noted["format"], len(noted["columns"])) if noted else PARQUET
+
     def folder(self, area: str = "tables") -> str:
         """This table's folder in one area of the lake."""
         return f"{self.root}/{area}/{self.home}"
@@ -102,7 +127,22 @@ class TypedTable:
 
     def read(self, schema: StructType, zone: str = GOOD) -> DataFrame:
         """The columns of ``schema``, which no delivery may hold under a wider type, and ``delivery_key``."""
-        return PARQUET.read(self.spark, self.zone(zone), _keyed(schema))
+        noted = self._text_layout()
+        if not noted:
+            return PARQUET.read(self.spark, self.zone(zone), _keyed(schema))
+        stored = _keyed(_in_places(schema, noted["columns"]))
+        return under_schema(self.stored_as().read(self.spark, self.zone(zone), stored), _keyed(schema))
+
+    def text_relation(self) -> str | None:
+        """For a text table, whose files SQL cannot read by their path alone: a session table of its good rows."""
+        noted = self._text_layout()
+        if not noted:
+            return None
+        name = f"stored_{hashlib.sha256(self.folder().encode()).hexdigest()[:16]}"
+        schema = _keyed(_in_places(merged_schema(self.schemas().values()), noted["columns"]))
+        register_table(self.spark, name, self.zone(GOOD), schema, self.stored_as(), ["delivery_key"])
+        self.spark.catalog.recoverPartitions(name)
+        return name
 
     def read_all(self, states: DataFrame, zone: str = GOOD) -> DataFrame:
         """Every column that was ever stored, under its widest type. ``states`` is the ledger.
@@ -131,11 +171,12 @@ class TypedTable:
         def hashed(some: DataFrame) -> DataFrame:
             return some.select(row_hash(some).alias("hash"), F.struct("*").alias("row"))
 
-        folder = self._rejects(zone, rows.schema)
-        sent, held = hashed(rows), hashed(PARQUET.read(self.spark, folder, rows.schema))
+        folder, stored_as = self._rejects(zone, rows.schema), self.stored_as()
+        sent, held = hashed(rows), hashed(stored_as.read(self.spark, folder, rows.schema))
         lacking, n_lacking = materialize_counted(sent.select("hash").exceptAll(held.select("hash")))
         if n_lacking:
-            lookup(lacking, sent.dropDuplicates(["hash"]), ["hash"]).select("row.*").write.parquet(folder, "append")
+            added = lookup(lacking, sent.dropDuplicates(["hash"]), ["hash"]).select("row.*")
+            stored_as.writer(added).save(folder, mode="append")
             self.register(rows.schema)
 
     def _key_ranges(self, states: DataFrame) -> list[tuple[str, Column]]:
@@ -157,6 +198,13 @@ class TypedTable:
     def _rejects(self, zone: str, schema: StructType) -> str:
         return f"{self.zone(zone)}/delivery_key={rejects_key(schema)}"
 
+    def _text_layout(self) -> dict | None:
+        return folders.read_note(self.spark, self._format_note)
+
+    @property
+    def _format_note(self) -> str:
+        return f"{self.folder(_REGISTRY)}/_format.json"
+
     @property
     def _owner_note(self) -> str:
         return f"{self.folder(_REGISTRY)}/_owner.json"
@@ -166,5 +214,15 @@ def _home_note(root: str, nid: int | None) -> str:
     return f"{root}/{_REGISTRY}/_homes/{nid}.json"
 
 
+def _fits_text(field: StructField) -> bool:
+    return isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, BinaryType)
+
+
+def _in_places(schema: StructType, columns: list[str]) -> StructType:
+    """All ``columns`` of a text file in their order, under the types of ``schema`` or else as text."""
+    known = {field.name.lower(): StructField(field.name, field.dataType) for field in schema}
+    return StructType([known.get(name, StructField(name, StringType())) for name in columns])
+
+
 def _keyed(schema: StructType) -> StructType:
     return StructType(list(schema)).add("delivery_key", "string")
