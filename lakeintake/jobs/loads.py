@@ -21,6 +21,7 @@ from lakeintake.schemas import DELIVERY
 from lakeintake.sources import sql_catalog
 from lakeintake.sources.formats import PARQUET, STORED_FORMATS, stored_format
 from lakeintake.sources.lake import Lake
+from lakeintake.sources.packs import Packing
 from lakeintake.sources.table_folder import TableFolder
 from lakeintake.sources.tables import read_table, table_path
 from lakeintake.sources.typed_tables import GOOD, QUARANTINE
@@ -231,6 +232,17 @@ def load_in_stored_format(
     return stored.select("solicitation_id", "lake_zone", "delivery_key", "file_type", *values)
 
 
+def load_events_by_second(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register ``events`` and pack it as a delivery per second; list each stored row with its order's good count."""
+    lake, by_second, names = Lake.open(spark, out_dir), Partitioning("ts", "Timestamp"), ("web", "events")
+    options = {"switches": VALIDATION_ONLY, "placement": Placement(), "packing": Packing(always=True)}
+    table_loads.load_by_name(lake, TableFolder(data_dir), *names, by_second, **options)
+    zones = [lake.table_rows(*names, zone=zone).withColumn("lake_zone", F.lit(zone)) for zone in (GOOD, QUARANTINE)]
+    orders = lake.finished_deliveries("delivery_key", "good_count")
+    stored = lookup(reduce(DataFrame.union, zones), orders, ["delivery_key"], "left")
+    return stored.select("event_id", "lake_zone", "delivery_key", "ts", "event_type", "props", "good_count")
+
+
 def text_table_export(
     spark: SparkSession, data_dir: str, table: str = "orders", database: str = "lake", out_dir: str | None = None
 ) -> DataFrame:

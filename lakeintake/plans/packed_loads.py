@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeintake.functions.digests import content_digest, row_bytes, row_hash
-from lakeintake.functions.times import key_to_time
-from lakeintake.operators.ledger import FINISHED
 from lakeintake.operators.partitions import Partitioning
-from lakeintake.runtime import frozen, materialize_counted, materialize_with
-from lakeintake.sources.lake import Lake, now_millis
-from lakeintake.sources.packs import RESERVED_COLUMNS, TARGET_BYTES, Packs
-from lakeintake.sources.typed_tables import schema_id
+from lakeintake.plans.switches import VALIDATION_ONLY, LoadSwitches
+from lakeintake.plans.table_loads import load_partitioned_entities
+from lakeintake.sources.lake import Lake
+from lakeintake.sources.packs import TARGET_BYTES, Packing, Packs
+from lakeintake.sources.typed_tables import GOOD
 
 
 def load_packed(
@@ -23,38 +20,16 @@ def load_packed(
     by: Partitioning,
     also_sent: DataFrame | None = None,
     target_bytes: int = TARGET_BYTES,
+    switches: LoadSwitches = VALIDATION_ONLY,
 ) -> None:
     """Load ``rows`` as one delivery per time key, into shared files of about ``target_bytes`` before compression.
 
+    This is ``load_by_partition`` into a table that is packed however few deliveries it starts with.
     Each delivery wholly replaces the stored one, unless its rows are the same, and has its own work order.
-    A ``delivery_key`` in ``also_sent`` that no row has is an empty delivery. Rows without a valid key go
-    to the entity's quarantine, which takes only those that it lacks. Values are not validated.
+    A ``delivery_key`` in ``also_sent`` that no row has is an empty delivery.
     """
-    if taken := {name.lower() for name in rows.columns} & set(RESERVED_COLUMNS.names):
-        raise ValueError(f"The lake needs these column names for itself, so rename them first: {sorted(taken)}")
-    started, rows = now_millis(), frozen(rows)
-    known = lake.catalog().unique_entities(source, [entity]).first()
-    identity = known.asDict() if known else {"source_name": source, "entity_name": entity, "entity_nid": None}
-    packs = Packs(lake.typed_table(source, entity, identity["entity_nid"]))
-    packs.table.claim(identity["entity_nid"])
-
-    keyed = rows.withColumn("delivery_key", by.delivery_key())
-    sent, any_keyless = materialize_with(_deliveries(keyed, by, also_sent), F.bool_or(F.isnull("delivery_key")))
-    if any_keyless:
-        packs.table.add_keyless(keyed.where("delivery_key IS NULL").drop("delivery_key"))
-    orders = sent.dropna(subset="delivery_key").withColumns({name: F.lit(value) for name, value in identity.items()})
-    orders, n_orders = materialize_counted(lake.changed(orders))
-    if not n_orders:
-        packs.table.register(rows.schema)
-        return
-    with lake.attempting(orders, started):
-        # A run that stopped before finishing its orders has stored them already.
-        index = packs.index()
-        unstored, n_unstored = materialize_counted(orders.join(index, ["delivery_key", "content_digest"], "left_anti"))
-        if n_unstored:
-            run_no = (index.agg(F.max("loaded_in")).first()[0] or 0) + 1
-            packs.store(keyed, unstored.withColumn("loaded_in", F.lit(run_no)), target_bytes)
-    lake.record(orders.withColumns({"load_status": F.lit(FINISHED), "good_count": F.col("record_count")}), started)
+    sent, packing = {entity: (lambda: rows, by)}, Packing(always=True, target_bytes=target_bytes)
+    load_partitioned_entities(lake, source, sent, switches=switches, packing=packing, also_sent=also_sent)
 
 
 def packs_of(lake: Lake, source: str, entity: str) -> Packs:
@@ -62,28 +37,14 @@ def packs_of(lake: Lake, source: str, entity: str) -> Packs:
     return Packs(lake.named_table(source, entity))
 
 
-def read_packed(lake: Lake, source: str, entity: str, delivery_key: str | None = None) -> DataFrame:
+def read_packed(lake: Lake, source: str, entity: str, delivery_key: str | None = None, zone: str = GOOD) -> DataFrame:
     """One packed delivery, from only the files that hold it; without a key, all of them."""
     packs = packs_of(lake, source, entity)
-    return packs.rows() if delivery_key is None else packs.delivery(delivery_key)
+    return packs.rows(zone) if delivery_key is None else packs.delivery(delivery_key, zone)
 
 
 def repack(lake: Lake, source: str, entity: str, target_bytes: int = TARGET_BYTES) -> list[str]:
     """Merge an entity's small and mostly replaced files into full ones, and list the folders no longer in use."""
     packs = packs_of(lake, source, entity)
-    packs.repack(target_bytes)
+    packs.repack(Packing(target_bytes=target_bytes))
     return packs.unused_folders()
-
-
-def _deliveries(keyed: DataFrame, by: Partitioning, also_sent: DataFrame | None) -> DataFrame:
-    rows = keyed.drop("delivery_key")
-    summary = keyed.groupBy("delivery_key").agg(
-        F.count("*").alias("record_count"),
-        F.sum(F.greatest(row_bytes(rows), F.lit(1))).alias("order_size"),
-        F.md5(F.concat(content_digest(row_hash(rows)), F.lit(schema_id(rows.schema)))).alias("content_digest"),
-        by.load_time().alias("load_time"),
-    )
-    if also_sent is None:
-        return summary
-    keys = also_sent.select("delivery_key").where(key_to_time(F.col("delivery_key")).isNotNull()).distinct()
-    return summary.join(keys, "delivery_key", "full").fillna({"record_count": 0, "order_size": 0, "content_digest": ""})

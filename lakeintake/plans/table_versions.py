@@ -74,15 +74,16 @@ def history_rows(lake: Lake, source: str, entity: str) -> DataFrame:
     nid = lake.entity_nid(source, entity)
     if nid is None:
         raise LookupError(f"The source {source!r} has no single entity called {entity!r}")
-    known, states = versions(lake.catalog(), nid), lake.ledger()
+    known, labels = versions(lake.catalog(), nid), ("schema_version", "table_name")
     parts = [
-        table.read_all(states).withColumns({name: F.lit(version[name]) for name in ("schema_version", "table_name")})
+        lake.stored_rows(table).withColumns({name: F.lit(version[name]) for name in labels})
         for version in known
         if (table := lake.typed_table(source, version.table_name, version.version_nid)).schemas()
     ]
     if not parts:
         raise LookupError(f"Nothing has been loaded into {source}.{entity} yet")
-    holders = _stored(states, known).groupBy("delivery_key").agg(F.collect_set("schema_version").alias("holders"))
+    loads = _stored(lake.ledger(), known)
+    holders = loads.groupBy("delivery_key").agg(F.collect_set("schema_version").alias("holders"))
     stale = holders.selectExpr("delivery_key", "explode(array_remove(holders, array_max(holders))) AS schema_version")
     return lookup(union_widened(parts), stale, stale.columns, "left_anti")
 

@@ -22,6 +22,7 @@ from lakeintake.plans.views import VIEW_INPUTS, InvalidView, analysed, define_vi
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.lake import Lake
+from lakeintake.sources.packs import Packs
 from lakeintake.sources.sql_catalog import ensure_database, identifier
 from lakeintake.sources.tables import conform, small_table
 from lakeintake.sources.typed_tables import GOOD
@@ -114,9 +115,11 @@ class _Binder:
 
     def _stored_rows(self, entity: Row, folder: str) -> str:
         """A query for the rows that an entity has in ``folder``."""
+        if entity.folder:
+            return _scan(folder)
         table = self._lake.typed_table(entity.source_name, entity.entity_name, entity.entity_nid)
-        as_text = None if entity.folder else table.text_relation()
-        return f"SELECT * FROM {as_text}" if as_text else _scan(folder)
+        relation = Packs(table).relation() if table.is_packed() else table.text_relation()
+        return f"SELECT * FROM {relation}" if relation else _scan(folder)
 
     def _relation(self, entity: Row, folder: str | None, is_qualified: bool) -> str:
         """How SQL reads an entity. Views, and tables that are named with their source, are defined in the session."""

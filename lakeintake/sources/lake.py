@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeintake.functions.times import delivery_id, key_to_millis
+from lakeintake.functions.widening import under_schema
 from lakeintake.operators.ledger import DATA_LOAD, FAILED, FINISHED, RUNNING, current_orders, failure_message
 from lakeintake.runtime import in_parallel, measured, work_folder
 from lakeintake.schemas import SCHEMAS
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
+from lakeintake.sources.packs import Packs
 from lakeintake.sources.tables import (
     CATALOG_FOLDER,
     LEDGER_FOLDER,
@@ -42,7 +44,7 @@ from lakeintake.sources.tables import (
     seed_table,
     table_parts,
 )
-from lakeintake.sources.typed_tables import GOOD, TypedTable
+from lakeintake.sources.typed_tables import GOOD, TypedTable, keyed
 from lakeintake.sources.versions import Versions
 
 RECEIVING = "receiving"
@@ -189,10 +191,16 @@ class Lake:
         is_claimed = TypedTable.any_claimed(self.spark, self.root)
         return self.typed_table(source, entity, self.entity_nid(source, entity) if is_claimed else None)
 
+    def stored_rows(self, table: TypedTable, schema: StructType | None = None, zone: str = GOOD) -> DataFrame:
+        """The rows in one zone of ``table``, whether its deliveries have folders or are packed."""
+        if not table.is_packed():
+            return table.read(schema, zone) if schema else table.read_all(self.ledger(), zone)
+        rows = Packs(table).rows(zone)
+        return under_schema(rows, keyed(schema)) if schema else rows
+
     def table_rows(self, source: str, entity: str, schema: StructType | None = None, zone: str = GOOD) -> DataFrame:
         """An entity's typed rows with their ``delivery_key``: the columns of ``schema``, or all that were stored."""
-        table = self.named_table(source, entity)
-        rows = table.read(schema, zone) if schema else table.read_all(self.ledger(), zone)
+        rows = self.stored_rows(self.named_table(source, entity), schema, zone)
         if zone == GOOD:
             return rows
         return rows.withColumn("delivery_key", F.substring_index("delivery_key", "-", 1))

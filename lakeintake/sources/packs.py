@@ -1,15 +1,18 @@
 """Very many small deliveries in a few shared files, with an index from each key to its files.
 
-data/SCHEMA/lake_batch=ID/lake_pack=N/    one Parquet file, sorted by delivery key
-index/                                    one entry per delivery, as a ``CurrentTable``
+data/SCHEMA/lake_batch=ID/lake_zone=ZONE/lake_pack=N/    one file in the table's format, sorted by delivery key
+profiles/profiled_in=ID/                                 the profiles that one load has made
+index/                                                   one entry per delivery, as a ``CurrentTable``
 
 A *batch* is one write. Its deliveries are laid end to end in key order and cut into *packs* of the
 target size; one that exceeds it gets several packs of its own. Files are never changed. A delivery
-is replaced by pointing its entry at a newer batch, which is a single commit of the index.
+is replaced, in all zones and with its profile, by pointing its entry at a newer batch, which is a
+single commit of the index.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -18,24 +21,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeintake.functions.digests import column, row_hash
-from lakeintake.functions.widening import merged_schema, union_widened
+from lakeintake.functions.widening import merged_schema, under_schema, union_widened
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import running_totals
 from lakeintake.runtime import materialize
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
+from lakeintake.sources.sql_catalog import identifier, register_table
 from lakeintake.sources.tables import conform, empty_table
-from lakeintake.sources.typed_tables import TypedTable, schema_id
-from lakeintake.sources.versions import CurrentTable
+from lakeintake.sources.typed_tables import GOOD, TypedTable, keyed, schema_id
+from lakeintake.sources.versions import CurrentTable, Versions
 
 TARGET_BYTES = 256 * 1024 * 1024
-RESERVED_COLUMNS = StructType().add("delivery_key", "string").add("lake_batch", "string").add("lake_pack", "long")
 # ``loaded_in`` numbers the run that sent a delivery, and ``stale_batches`` still hold earlier copies of it.
 INDEX_SCHEMA = """
     delivery_key string, loaded_in int, record_count bigint, order_size bigint, content_digest string,
-    schema_id string, lake_batch string, batch_size bigint, first_pack bigint, pack_count bigint,
+    profiled_in string, schema_id string, lake_batch string, batch_size bigint, first_pack bigint, pack_count bigint,
     stale_batches array<string>, revision bigint"""
 
+# What an entry says about its delivery, wherever that lies.
+_DESCRIPTION = ("delivery_key", "loaded_in", "record_count", "order_size", "content_digest", "profiled_in")
+_PLACE = StructType().add("lake_batch", "string").add("lake_zone", "string").add("lake_pack", "long")
+
+
+@dataclass(frozen=True)
+class Packing:
+    """When a table's deliveries share files of about ``target_bytes``, before compression, and have no folders.
+
+    A table is packed from its first load if that says ``always``, or brings more than ``max_folders``
+    deliveries of less than ``small_bytes``. One that has folders already refuses such a load.
+    """
+
+    always: bool = False
+    target_bytes: int = TARGET_BYTES
+    max_folders: int = 5_000
+    small_bytes: int = 1024 * 1024
+
+    def __post_init__(self) -> None:
+        if self.target_bytes < 1:
+            raise ValueError("A pack has room for at least one byte")
+
 
 @dataclass(frozen=True)
 class Packs:
@@ -43,36 +68,82 @@ class Packs:
 
     table: TypedTable
 
+    def admit(self, schema: StructType) -> None:
+        """Make a new table a packed one. Raises ``ValueError`` if rows of ``schema`` cannot be packed here."""
+        if taken := {name.lower() for name in schema.names} & set(_PLACE.names):
+            raise ValueError(f"The lake needs these column names for itself, so rename them first: {sorted(taken)}")
+        self.table.settle_packing()
+        if not self.table.schemas():
+            self.table.register(schema)
+
     def index(self) -> DataFrame:
         """The present entry of every delivery, empty ones included."""
         return self._index.read(self.table.spark, INDEX_SCHEMA)
 
-    def rows(self) -> DataFrame:
-        """All rows with their ``delivery_key``, by column name and under the widest types."""
-        index = self.index()
-        parts = [self._rows_of(schema, index) for schema in self.table.schemas().values()]
-        return union_widened(parts or [self._no_rows()])
+    def rows(self, zone: str = GOOD) -> DataFrame:
+        """All rows of ``zone`` with their ``delivery_key``, by column name and under the widest types."""
+        index, schemas = self.index(), self.table.schemas().values()
+        packed = [self._rows_of(one, index).where(F.col("lake_zone") == zone).drop("lake_zone") for one in schemas]
+        keyless = [] if zone == GOOD else [self.table.keyless(schema, zone) for schema in schemas]
+        return under_schema(union_widened([self._no_rows(), *packed, *keyless]), self._schema())
 
-    def delivery(self, key: str) -> DataFrame:
-        """The rows of one delivery, under its own columns. Only the packs that hold it are listed and read."""
-        spark = self.table.spark
+    def delivery(self, key: str, zone: str = GOOD) -> DataFrame:
+        """One delivery's rows in ``zone``, under its own columns. Only the packs that hold it are listed and read."""
+        spark, stored_as = self.table.spark, self.table.stored_as()
         entry = self.index().where((F.col("delivery_key") == key) & (F.col("record_count") > 0)).first()
         if entry is None:
             return self._no_rows()
-        batch = f"{self._data(entry.schema_id)}/lake_batch={entry.lake_batch}"
-        packs = [f"{batch}/lake_pack={entry.first_pack + number}" for number in range(entry.pack_count)]
-        reader = spark.read.schema(StructType([*self.table.schemas()[entry.schema_id], RESERVED_COLUMNS[0]]))
-        held = reader.parquet(*[pack for pack in packs if folders.exists(spark, pack)])
+        schema = keyed(self.table.schemas()[entry.schema_id])
+        folder = f"{self._data(entry.schema_id)}/lake_batch={entry.lake_batch}/lake_zone={zone}"
+        packs = [f"{folder}/lake_pack={entry.first_pack + number}" for number in range(entry.pack_count)]
+        packs = [pack for pack in packs if folders.exists(spark, pack)]
+        if not packs:
+            return empty_table(spark, schema)
+        held = spark.read.load(packs, stored_as.source, schema, **stored_as.read_options)
         return held.where(F.col("delivery_key") == key)
 
+    def profiles(self, schema: str) -> DataFrame:
+        """The columns of ``schema`` from the profiles of the present deliveries."""
+        stored = PARQUET.read(self.table.spark, self._folder("profiles"), f"{schema}, profiled_in string")
+        present = lookup(stored, self.index(), ["delivery_key", "profiled_in"], "left_semi")
+        return present.select(*stored.drop("profiled_in").columns)
+
+    def relation(self) -> str:
+        """The name of a session view of the good rows, which follows all that this session stores later."""
+        spark, whole = self.table.spark, self._schema()
+        scans = [f"SELECT {_columns_as(StructType(), whole)} WHERE false"]
+        layers = Versions(spark, self._index.root).current().values()
+        # A copy that has once become stale stays so, which is why the layers of the index need not be folded.
+        stale = " UNION ALL ".join(
+            f"SELECT delivery_key, explode(stale_batches) AS lake_batch FROM {identifier('parquet', layer)}"
+            for layer in layers
+        )
+        for name, schema in self.table.schemas().items():
+            if batches := _batches(self.index().where(F.col("schema_id") == name)):
+                files, columns = f"{self._view}_{name}", StructType([*keyed(schema), *_PLACE])
+                register_table(spark, files, self._data(name), columns, self.table.stored_as(), _PLACE.names)
+                spark.catalog.recoverPartitions(files)
+                scans.append(
+                    f"""SELECT {_columns_as(keyed(schema), whole)}
+                    FROM {files} ANTI JOIN ({stale}) USING (delivery_key, lake_batch)
+                    WHERE lake_zone = '{GOOD}' AND lake_batch IN ({", ".join(map(repr, batches))})"""
+                )
+        spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {' UNION ALL '.join(scans)}")
+        return self._view
+
+    def store_profiles(self, profiles: DataFrame) -> str:
+        """Write ``profiles``. They count once the entries of their deliveries are ``profiled_in`` the returned id."""
+        name = _new_id()
+        profiles.write.parquet(f"{self._folder('profiles')}/profiled_in={name}")
+        return name
+
     def store(self, rows: DataFrame, deliveries: DataFrame, target_bytes: int = TARGET_BYTES) -> None:
-        """Replace ``deliveries`` by those of the keyed ``rows`` that belong to them, possibly none.
+        """Replace ``deliveries`` by those of ``rows`` that belong to them, possibly none.
 
-        ``deliveries`` is a stored table with the first five columns of the index.
+        ``rows`` have a ``delivery_key`` and a ``lake_zone``. ``deliveries`` is a stored table with the
+        columns of the index up to ``profiled_in``.
         """
-        if target_bytes < 1:
-            raise ValueError("A pack has room for at least one byte")
-        schema, batch = rows.drop("delivery_key").schema, uuid.uuid4().hex
+        schema, batch = rows.drop("delivery_key", "lake_zone").schema, _new_id()
         past = self.index().selectExpr(
             "delivery_key",
             "if(record_count > 0, array_append(stale_batches, lake_batch), stale_batches) AS stale_batches",
@@ -89,57 +160,86 @@ class Packs:
         places = entries.selectExpr("delivery_key", "(first_pack, pack_count) AS lake_pack")
         salt = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), F.col("lake_pack.pack_count"))
         packed = lookup(rows, places, ["delivery_key"]).withColumn("lake_pack", F.col("lake_pack.first_pack") + salt)
-        in_order = packed.repartition("lake_pack").sortWithinPartitions("lake_pack", "delivery_key")
-        in_order.write.parquet(f"{self._data(schema_id(schema))}/lake_batch={batch}", partitionBy="lake_pack")
+        file = ["lake_zone", "lake_pack"]
+        packed = packed.select(*map(column, schema.names), "delivery_key", *file)
+        in_order = packed.repartition(*file).sortWithinPartitions(*file, "delivery_key")
+        folder = f"{self._data(schema_id(schema))}/lake_batch={batch}"
+        self.table.stored_as().writer(in_order).save(folder, partitionBy=file)
         self.table.register(schema)
         self._index.merge(entries)
+        if self.table.spark.catalog.tableExists(self._view):
+            self.relation()
 
-    def repack(self, target_bytes: int = TARGET_BYTES) -> None:
+    def repack(self, packing: Packing = Packing()) -> None:
         """Merge the batches that are mostly replaced, or fill less than half a pack, into one for each schema."""
         index = materialize(self.index().where("record_count > 0"))
         sizes = index.groupBy("schema_id", "lake_batch", "batch_size").agg(F.sum("order_size").alias("live"))
-        wasteful = sizes.where(f"2 * live < greatest(batch_size, {int(target_bytes)})").collect()
+        wasteful = sizes.where(f"2 * live < greatest(batch_size, {int(packing.target_bytes)})").collect()
         for name, schema in self.table.schemas().items():
             batches = [batch for batch in wasteful if batch.schema_id == name]
             if len(batches) > 1 or any(2 * batch.live < batch.batch_size for batch in batches):
                 moving = index.where(F.col("lake_batch").isin([batch.lake_batch for batch in batches]))
-                self.store(self._rows_of(schema, index, moving), moving, target_bytes)
+                self.store(self._rows_of(schema, index, moving), moving, packing.target_bytes)
 
     def unused_folders(self) -> list[str]:
-        """The batches that hold no present delivery, for a retention job that runs while nothing is being loaded."""
-        live = {f"lake_batch={batch}" for batch in _batches(self.index())}
-        homes = [self._data(name) for name in folders.children(self.table.spark, self._data(""))]
-        found = ((home, name) for home in homes for name in folders.children(self.table.spark, home))
-        return [f"{home}/{name}" for home, name in found if name not in live]
+        """The batches and profiles of no present delivery, for a retention job that runs while nothing is loaded."""
+        spark, index = self.table.spark, self.index()
+        live = {f"lake_batch={batch}" for batch in _batches(index)}
+        live |= {f"profiled_in={name}" for (name,) in index.select("profiled_in").distinct().collect()}
+        homes = [*map(self._data, folders.children(spark, self._folder("data"))), self._folder("profiles")]
+        return [f"{home}/{name}" for home in homes for name in folders.children(spark, home) if name not in live]
 
     def _rows_of(self, schema: StructType, index: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
         """The present rows in the batches of the ``wanted`` entries. Only replaced deliveries take part in the join."""
-        stored = PARQUET.read(self.table.spark, self._data(schema_id(schema)), StructType([*schema, *RESERVED_COLUMNS]))
+        columns = StructType([*keyed(schema), *_PLACE])
+        stored = self.table.stored_as().read(self.table.spark, self._data(schema_id(schema)), columns)
         live = stored.where(F.col("lake_batch").isin(_batches(index if wanted is None else wanted)))
         stale = index.selectExpr("delivery_key", "explode(stale_batches) AS lake_batch")
-        return lookup(live, stale, stale.columns, "left_anti").select(*map(column, schema.names), "delivery_key")
+        return lookup(live, stale, stale.columns, "left_anti").select(*map(column, keyed(schema).names), "lake_zone")
+
+    def _schema(self) -> StructType:
+        return keyed(merged_schema(self.table.schemas().values()))
 
     def _no_rows(self) -> DataFrame:
-        return empty_table(self.table.spark, merged_schema(self.table.schemas().values()).add(RESERVED_COLUMNS[0]))
+        return under_schema(self.table.spark.range(0).drop("id"), self._schema()).limit(0)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.table.folder('packs')}/{name}"
 
     def _data(self, schema_name: str) -> str:
-        return f"{self.table.folder('packs')}/data/{schema_name}"
+        return f"{self._folder('data')}/{schema_name}"
 
     @property
     def _index(self) -> CurrentTable:
-        return CurrentTable(f"{self.table.folder('packs')}/index", ["delivery_key"], ["revision"])
+        return CurrentTable(self._folder("index"), ["delivery_key"], ["revision"])
+
+    @property
+    def _view(self) -> str:
+        return f"default.packed_{hashlib.sha256(self._folder('data').encode()).hexdigest()[:16]}"
+
+
+def _new_id() -> str:
+    return f"b{uuid.uuid4().hex}"
 
 
 def _batches(entries: DataFrame) -> list[str]:
     return [batch for (batch,) in entries.where("record_count > 0").select("lake_batch").distinct().collect()]
 
 
+def _columns_as(given: StructType, wanted: StructType) -> str:
+    """A select list that gives rows of one schema the columns and types of a wider one."""
+    present = {name.lower(): identifier(name) for name in given.names}
+    return ", ".join(
+        f"CAST({present.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()}) {identifier(field.name)}"
+        for field in wanted
+    )
+
+
 def _laid_out(deliveries: DataFrame, target_bytes: int) -> DataFrame:
     """Each delivery's packs. A small one goes to that in which it begins, so none holds twice the target."""
     size = F.col("order_size")
     is_large = size > target_bytes
-    given = StructType.fromDDL(INDEX_SCHEMA).names[:5]
-    sized = deliveries.select(*given, F.ceil(size / target_bytes).alias("pack_count"))
+    sized = deliveries.select(*_DESCRIPTION, F.greatest(F.ceil(size / target_bytes), F.lit(1)).alias("pack_count"))
     totals = running_totals(
         sized,
         [],

@@ -29,9 +29,17 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def forget_table(spark: SparkSession, table: str) -> None:
     """Drop the definition of ``table``, if any. A managed table is refused, since its data would go with it."""
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType == "MANAGED":
+        kind = spark.catalog.getTable(table).tableType
+        if kind == "MANAGED":
             raise ValueError(f"{table} is a managed table; drop it yourself or choose another name")
-        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Define ``name`` as ``query``, in place of any earlier definition. An earlier view stays readable meanwhile."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        forget_table(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def register_table(

@@ -9,6 +9,8 @@ go or change their type are all read back, by name.
 
 A table has the stored format that its entity had at the first load. Text is read by position, so
 the columns of a text table are noted with its format, and only their types may change.
+
+The first load also settles whether each delivery has a folder or all share files; see ``packs``.
 """
 
 from __future__ import annotations
@@ -48,6 +50,11 @@ def schema_id(schema: StructType) -> str:
     return hashlib.sha256(repr(columns).encode()).hexdigest()[:16]
 
 
+def keyed(schema: StructType) -> StructType:
+    """The columns of ``schema``, followed by ``delivery_key``."""
+    return StructType(list(schema)).add("delivery_key", "string")
+
+
 def rejects_key(schema: StructType) -> str:
     """The key under which keyless rows of ``schema`` are filed."""
     return f"{REJECTED_KEY}-{schema_id(schema)}"
@@ -89,7 +96,7 @@ class TypedTable:
         """Make ``name`` the format of a new table. Raises ``ValueError`` if rows of ``schema`` cannot be so stored."""
         wanted, noted = {"format": name, "columns": [column.lower() for column in schema.names]}, self._text_layout()
         held = noted["format"] if noted else DEFAULT_FORMAT
-        if name != held and (noted or folders.exists(self.spark, self.folder())):
+        if name != held and (noted or self.is_packed() or folders.exists(self.spark, self.folder())):
             raise ValueError(f"The entity's format is {name}, but its deliveries are stored as {held}")
         if table_format(name, len(schema)) is PARQUET:
             return
@@ -100,6 +107,17 @@ class TypedTable:
         elif noted != wanted:
             raise ValueError(f"The deliveries are stored as text with the columns {','.join(noted['columns'])}")
 
+    def settle_packing(self) -> None:
+        """Make a new table a packed one. Raises ``ValueError`` if its deliveries have folders."""
+        if not self.is_packed():
+            if folders.exists(self.spark, self.folder()):
+                raise ValueError("The entity has a folder per delivery and cannot be packed; allow more max_folders")
+            folders.write_note(self.spark, self._packing_note, True)
+
+    def is_packed(self) -> bool:
+        """Whether the deliveries share files. The zones' own folders then hold only keyless rows."""
+        return folders.exists(self.spark, self._packing_note)
+
     def stored_as(self) -> StoredFormat:
         """The format of all zones."""
         noted = self._text_layout()
@@ -129,9 +147,9 @@ class TypedTable:
         """The columns of ``schema``, which no delivery may hold under a wider type, and ``delivery_key``."""
         noted = self._text_layout()
         if not noted:
-            return PARQUET.read(self.spark, self.zone(zone), _keyed(schema))
-        stored = _keyed(_in_places(schema, noted["columns"]))
-        return under_schema(self.stored_as().read(self.spark, self.zone(zone), stored), _keyed(schema))
+            return PARQUET.read(self.spark, self.zone(zone), keyed(schema))
+        stored = keyed(_in_places(schema, noted["columns"]))
+        return under_schema(self.stored_as().read(self.spark, self.zone(zone), stored), keyed(schema))
 
     def text_relation(self) -> str | None:
         """For a text table, whose files SQL cannot read by their path alone: a session table of its good rows."""
@@ -139,7 +157,7 @@ class TypedTable:
         if not noted:
             return None
         name = f"stored_{hashlib.sha256(self.folder().encode()).hexdigest()[:16]}"
-        schema = _keyed(_in_places(merged_schema(self.schemas().values()), noted["columns"]))
+        schema = keyed(_in_places(merged_schema(self.schemas().values()), noted["columns"]))
         register_table(self.spark, name, self.zone(GOOD), schema, self.stored_as(), ["delivery_key"])
         self.spark.catalog.recoverPartitions(name)
         return name
@@ -159,12 +177,17 @@ class TypedTable:
         for name, in_range in self._key_ranges(states):
             keys[name].append(in_range)
         scans = [self.read(schema, zone).where(reduce(operator.or_, keys[name])) for name, schema in schemas.items()]
-        return reduce(DataFrame.union, [under_schema(scan, _keyed(whole)) for scan in scans])
+        return reduce(DataFrame.union, [under_schema(scan, keyed(whole)) for scan in scans])
 
     def has_keyless(self, schema: StructType) -> bool:
         """Whether the quarantine holds keyless rows of ``schema``."""
         return folders.exists(self.spark, self._rejects(QUARANTINE, schema))
 
+    def keyless(self, schema: StructType, zone: str = QUARANTINE) -> DataFrame:
+        """The keyless rows of ``schema`` in ``zone``, with the ``delivery_key`` that they are filed under."""
+        rows = self.stored_as().read(self.spark, self._rejects(zone, schema), schema)
+        return rows.withColumn("delivery_key", F.lit(rejects_key(schema)))
+
     def add_keyless(self, rows: DataFrame, zone: str = QUARANTINE) -> None:
         """File the keyless ``rows`` that ``zone`` lacks. Of a row that comes three times and is held twice, one is."""
 
@@ -205,6 +228,10 @@ class TypedTable:
     def _format_note(self) -> str:
         return f"{self.folder(_REGISTRY)}/_format.json"
 
+    @property
+    def _packing_note(self) -> str:
+        return f"{self.folder(_REGISTRY)}/_packed.json"
+
     @property
     def _owner_note(self) -> str:
         return f"{self.folder(_REGISTRY)}/_owner.json"
@@ -222,7 +249,3 @@ def _in_places(schema: StructType, columns: list[str]) -> StructType:
     """All ``columns`` of a text file in their order, under the types of ``schema`` or else as text."""
     known = {field.name.lower(): StructField(field.name, field.dataType) for field in schema}
     return StructType([known.get(name, StructField(name, StringType())) for name in columns])
-
-
-def _keyed(schema: StructType) -> StructType:
-    return StructType(list(schema)).add("delivery_key", "string")
