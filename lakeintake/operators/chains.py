@@ -15,20 +15,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators import graph, reach
+from lakeintake.operators import graph
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import Scan, with_earlier
+from lakeintake.operators.reach import Reach
 from lakeintake.runtime import in_parallel, materialize, materialize_counted
 
 # With fewer nodes than this inside chains, finding them costs more than it saves. The result is the same.
 MIN_INNER_NODES = 1_000
 
 
-def counter(edges: DataFrame, origins: DataFrame) -> WholeGraph | ContractedGraph:
+def counter(edges: DataFrame, origins: DataFrame) -> Reach | ContractedGraph:
     """Search the paths from the ``(origin, weight, mark)`` rows of ``origins``, one row for each origin."""
     links = _links(edges)
     if links.join(links.selectExpr("dst AS src"), "src", "left_semi").count() < MIN_INNER_NODES:
-        return WholeGraph.of(edges, origins)
+        return Reach.of(edges, origins)
     return ContractedGraph.of(edges, origins)
 
 
@@ -49,35 +50,14 @@ def members(edges: DataFrame) -> DataFrame:
     return materialize(lookup(behind, ends, ["head"]).select("node", "head", "position", "tail", "length"))
 
 
-@dataclass(frozen=True)
-class WholeGraph:
-    """The ``paths`` from some ``origins``, and what they add up to."""
-
-    paths: reach.Paths
-    origins: DataFrame
-
-    @classmethod
-    def of(cls, edges: DataFrame, origins: DataFrame) -> WholeGraph:
-        return cls(reach.paths_from(edges, origins.selectExpr("origin AS node")), origins)
-
-    def descendants(self) -> DataFrame:
-        """Per ``origin``: how many nodes it has ``reached``, itself included, and the hops to the ``farthest``."""
-        return reach.descendants(self.paths)
-
-    def ancestors(self) -> DataFrame:
-        """Per ``node``, over the origins that reach it: total ``weight``, least ``mark`` and least ``hops``."""
-        return reach.ancestors(self.paths, self.origins)
-
-
 @dataclass(frozen=True)
 class ContractedGraph:
-    """The same answers as ``WholeGraph``, from ``paths`` in which a tail stands for all ``members`` of its chain."""
+    """The same answers as ``Reach``, from a graph in which a tail stands for all ``members`` of its chain."""
 
-    paths: reach.Paths
+    reach: Reach
+    """The origins of a chain are summed at its tail, whose ``lead`` is the way from the nearest."""
     origins: DataFrame
     members: DataFrame
-    pooled: DataFrame
-    """The origins of ``paths``. Those of a chain are summed at its tail, whose ``lead`` is the way from the nearest."""
     ways_back: DataFrame
     """``(head, way_back)``: the hops from tail to head, for the chains that have an origin and lie on a cycle."""
 
@@ -94,18 +74,17 @@ class ContractedGraph:
                 F.sum("weight").alias("weight"),
                 F.min("mark").alias("mark"),
                 F.expr("coalesce(min(length - position), 0) AS lead"),
+                F.min("head").alias("goal"),
             )
         )
         contracted, pooled = in_parallel(edges.sparkSession, *[partial(materialize, t) for t in (contracted, pooled)])
-        paths = reach.paths_from(contracted, pooled.selectExpr("origin AS node"))
-        ways_back = reach.with_hops(paths, tails.selectExpr("tail AS origin", "head AS node")).where("hops IS NOT NULL")
-        ways_back = materialize(ways_back.selectExpr("node AS head", "hops AS way_back"))
-        return cls(paths, origins, chained, pooled, ways_back)
+        reach = Reach.of(contracted, pooled, tails.selectExpr("node", "length AS size"))
+        ways_back = reach.goals().join(tails.selectExpr("tail AS origin", "head"), "origin")
+        return cls(reach, origins, chained, materialize(ways_back.selectExpr("head", "to_goal AS way_back")))
 
     def descendants(self) -> DataFrame:
         """A member reaches what its tail does. That includes the members before it only if there is a way back."""
-        sizes = self.members.where("node = tail").selectExpr("node", "length AS size")
-        below = materialize(reach.descendants(self.paths, sizes))
+        below = materialize(self.reach.descendants())
         asking = self.members.join(self.origins.selectExpr("origin AS node"), "node", "left_semi")
         answered = lookup(asking, below.withColumnRenamed("origin", "tail"), ["tail"])
         in_chains = lookup(answered, self.ways_back, ["head"], "left").selectExpr(
@@ -113,11 +92,11 @@ class ContractedGraph:
             "reached - if(way_back IS NULL, position - 1, 0) AS reached",
             "length - position + greatest(farthest, way_back + position - 1) AS farthest",
         )
-        return in_chains.unionByName(below.join(sizes.selectExpr("node AS origin"), "origin", "left_anti"))
+        return in_chains.unionByName(below.join(self.reach.sizes.selectExpr("node AS origin"), "origin", "left_anti"))
 
     def ancestors(self) -> DataFrame:
         """A member is reached by what reaches its head and by the members up to it, who are among those on a cycle."""
-        above = materialize(reach.ancestors(self.paths, self.pooled))
+        above = materialize(self.reach.ancestors())
         own = self.members.join(self.origins, F.col("node") == F.col("origin"), "left")
         scanned = with_earlier(
             materialize(own.withColumn("origin_at", F.expr("if(origin IS NULL, NULL, position)"))),

@@ -11,6 +11,7 @@ where that join would be large. Such nodes are crossed by single edges, and slow
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -30,6 +31,10 @@ LANDMARKS = 16
 MAX_FINDINGS = 16
 
 
+class TooManyRows(Exception):
+    """A walk has found more rows than it was allowed to."""
+
+
 @dataclass(frozen=True)
 class _Walk:
     """What sets a kind of walk apart. Its rows have a ``node`` and whatever else it carries along."""
@@ -38,21 +43,25 @@ class _Walk:
     """Given rows that have made a jump, with that jump's columns, and all known rows: what is worth knowing."""
     is_settled: Callable[[DataFrame, DataFrame], bool] = lambda frontier, known: False
     """Whether to stop although there are still improvements."""
+    max_rows: Callable[[int], float] = lambda size: math.inf
+    """How many rows it may find, given the number of its edges and starts."""
 
     def run(self, edges: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All rows found, including those that were bettered later, and the last frontier."""
         spark = edges.sparkSession
-        single, (frontier, count) = in_parallel(
+        (single, edge_count), (frontier, count) = in_parallel(
             spark,
-            partial(materialize, with_lengths(edges.where("src != dst"))),
+            partial(materialize_counted, with_lengths(edges.where("src != dst"))),
             partial(materialize_counted, starts),
         )
         jumps, (longest, jump_count) = in_parallel(spark, partial(fan_out, single, "src"), partial(_double, single))
-        jumps, findings = jumps.plus(longest), [(frontier, count)]
+        jumps, findings, allowed = jumps.plus(longest), [(frontier, count)], self.max_rows(edge_count + count)
         while True:
             known = reduce(DataFrame.unionByName, [rows for rows, _ in findings])
             if not count or self.is_settled(frontier, known):
                 return known, frontier
+            if sum(found for _, found in findings) > allowed:
+                raise TooManyRows(f"The walk has found more than {allowed} rows")
             advance = partial(self._advance, jumps, frontier, known)
             if jump_count:
                 (frontier, count), (longest, jump_count) = in_parallel(spark, advance, partial(_double, longest))
@@ -110,11 +119,17 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return _Walk(improvements).run(edges.select("src", "dst"), starts.select("node").distinct())[0]
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None = None) -> DataFrame:
+def shortest_hops(
+    edges: DataFrame,
+    starts: DataFrame,
+    least_origins: int | None = None,
+    max_rows: Callable[[int], float] | None = None,
+) -> DataFrame:
     """``(origin, node, hops)`` for all that the ``(origin, node)`` rows of ``starts`` reach; those have 0 hops.
 
     With ``least_origins``, each node keeps only that many: exactly the least of the origins that reach it.
-    Edges may have a positive ``length``, and then count as that many hops.
+    Edges may have a positive ``length``, and then count as that many hops. ``max_rows`` is given the
+    number of edges and starts; a walk that finds more rows than it returns raises ``TooManyRows``.
     """
 
     def shortest(rows: DataFrame) -> DataFrame:
@@ -128,7 +143,8 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, least_origins: int | None
         return _unbeaten(shortest(offers), known, ["origin", "node"], "known.hops <= offer.hops")
 
     first = starts.selectExpr("origin", "node", "0 AS hops").distinct()
-    return shortest(_Walk(improvements).run(with_lengths(edges).select("src", "dst", "length"), first)[0])
+    walk = _Walk(improvements, max_rows=max_rows) if max_rows else _Walk(improvements)
+    return shortest(walk.run(with_lengths(edges).select("src", "dst", "length"), first)[0])
 
 
 def flood(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -3,22 +3,27 @@
 If a thousand tables feed a hub that feeds a thousand more, a million pairs are connected. But
 nodes at the same distances to the hubs form a *class* whose paths through hubs are all alike, and
 so do nodes at the same distances from them. Such paths are kept once per pair of classes; only
-the paths that avoid hubs are listed per pair of nodes.
+the paths that avoid hubs are listed per pair of nodes. Where those turn out to be very many too, the
+graph's components are swept instead; see ``sweeps``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators import graph
+from lakeintake.operators import graph, sweeps
 from lakeintake.operators.joins import lookup
 from lakeintake.runtime import in_parallel, materialize, materialize_counted
 
 # A node is a hub if at least this many pairs of edges lead through it.
 MIN_HUB_PAIRS = 10_000
+# Listing gives way to a sweep beyond so many pairs in all and so many for each edge and origin. The result is the same.
+MAX_LISTED_PAIRS = 500_000
+MAX_PAIRS_PER_EDGE = 32
 
 
 class Paths(NamedTuple):
@@ -32,19 +37,65 @@ class Paths(NamedTuple):
     node_classes: DataFrame
 
 
-def paths_from(edges: DataFrame, origins: DataFrame) -> Paths:
-    """The ``Paths`` from each ``node`` of ``origins``. Every origin is listed as reaching itself in 0 hops."""
+class Reach(NamedTuple):
+    """What some origins reach: the ``paths`` from the ``listed`` ones, and the ``swept`` nodes of all others."""
+
+    paths: Paths
+    listed: DataFrame
+    swept: DataFrame | None
+    sizes: DataFrame | None
+
+    @classmethod
+    def of(cls, edges: DataFrame, origins: DataFrame, sizes: DataFrame | None = None) -> Reach:
+        """Search from the ``(origin, weight, mark)`` rows of ``origins``, which may have a ``lead`` and a ``goal``.
+
+        A ``node`` of ``sizes``, to which some edge must lead, counts as ``size`` nodes.
+        """
+        defaults = {"lead": F.lit(0), "goal": F.lit(None).cast(origins.schema["origin"].dataType)}
+        origins = origins.withColumns({name: value for name, value in defaults.items() if name not in origins.columns})
+        try:
+            return cls(paths_from(edges, origins.selectExpr("origin AS node"), _listing_limit), origins, None, sizes)
+        except graph.TooManyRows:
+            sized = _sized(graph.with_lengths(edges).withColumn("node", F.col("dst")), sizes).drop("node")
+            swept, edges, origins = sweeps.sweep(sized, origins)
+            return cls(paths_from(edges.drop("size"), origins.selectExpr("origin AS node")), origins, swept, sizes)
+
+    def descendants(self) -> DataFrame:
+        """Per ``origin``: how many nodes it has ``reached``, itself included, and the hops to the ``farthest``."""
+        return self._with_swept(descendants(self.paths, self.sizes), "reached")
+
+    def ancestors(self) -> DataFrame:
+        """Per ``node``, over the origins that reach it: total ``weight``, least ``mark`` and least ``hops``."""
+        return self._with_swept(ancestors(self.paths, self.listed), "hops")
+
+    def goals(self) -> DataFrame:
+        """Each ``origin`` that reaches its goal, with the hops ``to_goal``."""
+        measured = with_hops(self.paths, self.listed.selectExpr("origin", "goal AS node").dropna())
+        return self._with_swept(measured.selectExpr("origin", "hops AS to_goal").dropna(), "to_goal")
+
+    def _with_swept(self, answers: DataFrame, answer: str) -> DataFrame:
+        if self.swept is None:
+            return answers
+        swept = self.swept.dropna(subset=answer).withColumn("origin", F.col("node"))
+        return answers.union(swept.select(*answers.columns))
+
+
+def paths_from(edges: DataFrame, origins: DataFrame, max_rows: Callable[[int], float] | None = None) -> Paths:
+    """The ``Paths`` from each ``node`` of ``origins``. Every origin is listed as reaching itself in 0 hops.
+
+    ``max_rows`` limits the listed pairs, as in ``graph.shortest_hops``.
+    """
     starts = origins.selectExpr("node AS origin", "node")
     busiest = graph.through_pairs(edges).where(F.col("pairs") >= MIN_HUB_PAIRS)
     hubs, hub_count = materialize_counted(busiest.select("node"))
     if hub_count:
         avoiding, around = in_parallel(
             edges.sparkSession,
-            lambda: graph.shortest_hops(edges.join(hubs.toDF("src"), "src", "left_anti"), starts),
+            lambda: graph.shortest_hops(edges.join(hubs.toDF("src"), "src", "left_anti"), starts, max_rows=max_rows),
             lambda: materialize(_hub_distances(graph.hops_both_ways(edges, hubs))),
         )
     else:
-        avoiding = graph.shortest_hops(edges, starts)
+        avoiding = graph.shortest_hops(edges, starts, max_rows=max_rows)
         around = _hub_distances(avoiding.withColumn("forward", F.lit(True))).limit(0)
     origin_classes = around.where("NOT forward").selectExpr("node AS origin", "distances AS origin_class")
     origin_classes = origin_classes.join(starts, "origin", "left_semi")
@@ -80,14 +131,8 @@ def descendants(paths: Paths, sizes: DataFrame | None = None) -> DataFrame:
 
     A ``node`` of ``sizes`` counts as ``size`` nodes, and any other as one.
     """
-
-    def sized(nodes: DataFrame) -> DataFrame:
-        if sizes is None:
-            return nodes.withColumn("size", F.lit(1))
-        return lookup(nodes, sizes, ["node"], "left").fillna({"size": 1})
-
-    listed = sized(paths.listed)
-    class_sizes = sized(paths.node_classes).groupBy("node_class").agg(F.sum("size").alias("members"))
+    listed = _sized(paths.listed, sizes)
+    class_sizes = _sized(paths.node_classes, sizes).groupBy("node_class").agg(F.sum("size").alias("members"))
     also_listed = listed.where("through_hub").groupBy("origin", "node_class").agg(F.sum("size").alias("count"))
     unlisted = (
         paths.origin_classes.join(paths.classes.join(class_sizes, "node_class"), "origin_class")
@@ -118,6 +163,16 @@ def ancestors(paths: Paths, origins: DataFrame) -> DataFrame:
     )
 
 
+def _listing_limit(edges_and_origins: int) -> int:
+    return max(MAX_LISTED_PAIRS, MAX_PAIRS_PER_EDGE * edges_and_origins)
+
+
+def _sized(nodes: DataFrame, sizes: DataFrame | None) -> DataFrame:
+    if sizes is None:
+        return nodes.withColumn("size", F.lit(1))
+    return lookup(nodes, sizes, ["node"], "left").fillna({"size": 1})
+
+
 def _hub_distances(hub_paths: DataFrame) -> DataFrame:
     distances = F.expr("sort_array(collect_list(struct(origin, hops))) AS distances")
     return hub_paths.groupBy("node", "forward").agg(distances)

@@ -5,7 +5,7 @@ from itertools import count, islice, pairwise
 
 import pytest
 
-from lakeintake.operators import chains, ordering, reach
+from lakeintake.operators import chains, ordering, reach, sweeps
 from tests.building import rows_of, table
 from tests.test_graph import distances, edge_table, random_edges
 
@@ -18,8 +18,16 @@ def stretched_edges(seed):
     return [edge for walk in walks for edge in pairwise(walk)]
 
 
-@pytest.mark.parametrize(("seed", "min_hub_pairs", "share"), [(1, reach.MIN_HUB_PAIRS, 1), (2, 2, 1), (3, 4, 0.2)])
-def test_counts_are_exact_on_and_off_cycles_and_beside_hubs(spark, monkeypatch, seed, min_hub_pairs, share):
+@pytest.mark.parametrize(
+    ("seed", "min_hub_pairs", "share", "sweeping"),
+    [(1, reach.MIN_HUB_PAIRS, 1, False), (2, 2, 1, False), (3, 4, 0.2, False), (1, reach.MIN_HUB_PAIRS, 0.6, True)],
+)
+def test_counts_are_exact_on_and_off_cycles_and_beside_hubs(spark, monkeypatch, seed, min_hub_pairs, share, sweeping):
+    if sweeping:
+        monkeypatch.setattr(reach, "MAX_LISTED_PAIRS", 0)
+        monkeypatch.setattr(reach, "MAX_PAIRS_PER_EDGE", 0)
+        monkeypatch.setattr(sweeps, "MIN_EDGES", 5)
+        monkeypatch.setattr(sweeps, "ORIGINS_PER_TASK", 2)
     monkeypatch.setattr(reach, "MIN_HUB_PAIRS", min_hub_pairs)
     monkeypatch.setattr(ordering, "BLOCK_BITS", 1)
     edges, draw = stretched_edges(seed), random.Random(seed)
@@ -34,6 +42,7 @@ def test_counts_are_exact_on_and_off_cycles_and_beside_hubs(spark, monkeypatch,
     weighed = table(spark, "origin bigint, weight bigint, mark bigint", [(n, *rest) for n, rest in origins.items()])
     counter = chains.ContractedGraph.of(edge_table(spark, edges), weighed)
 
+    assert sweeping == (counter.reach.swept is not None and not counter.reach.swept.isEmpty())
     assert 0 < counter.ways_back.count() < counter.members.select("head").distinct().count()
     assert rows_of(counter.descendants()) == sorted((node, len(hops), max(hops)) for node, hops in below.items())
     columns = {node: zip(*found) for node, found in above.items()}
@@ -45,6 +54,6 @@ def test_a_chain_of_ten_thousand_lists_no_closure(spark):
     size = 10_000
     edges = spark.range(size - 1).selectExpr("id AS src", "id + 1 AS dst")
     counter = chains.counter(edges, spark.range(size).selectExpr("id AS origin", "1L AS weight", "-id AS mark"))
-    assert counter.paths.listed.count() == 3
+    assert counter.reach.paths.listed.count() == 3
     assert rows_of(counter.descendants()) == [(node, size - node, size - node - 1) for node in range(size)]
     assert rows_of(counter.ancestors()) == [(node, node + 1, -node, 0) for node in range(size)]
