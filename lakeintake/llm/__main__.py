@@ -37,6 +37,7 @@ COMMANDS = {
         quality_rules.filter_by_rules,
         collocations.mine_collocations,
         conversation_repair.repair_conversations,
+        conversation_repair.repaired_turns,
         conversation_repair.audit_conversations,
     )
 }

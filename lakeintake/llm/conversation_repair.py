@@ -49,6 +49,7 @@ LEGAL_PAIRS = frozenset({"su", "ua", "au"})
 # Turn numbers pass through pandas as text, because it would make floats of whole numbers among nulls.
 _EDITS = """
     position long, turn string, role string, text string, fault string, edit string, cost long, repaired_role string"""
+_TURNS = "turn long, role string, text string, source_turn string"
 _REPORTS = """
     gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string,
     repaired_sha256 string"""
@@ -83,6 +84,18 @@ def repair_conversations(
     return edits.withColumn("turn", F.col("turn").cast("long"))
 
 
+def repaired_turns(
+    turns: DataFrame, costs: EditCosts = EditCosts(), id_column: str = "conv_id", page_chars: int = PAGE_CHARS
+) -> DataFrame:
+    """The conversations as ``repair_conversations`` leaves them: the id, ``turn`` from 0, ``role`` and ``text``.
+
+    ``source_turn`` is the number that a turn came with; an inserted one has none, and an empty text. Turns are
+    numbered as they stream by, so there is no second shuffle. A conversation of which nothing is left has no rows.
+    """
+    repaired = _streamed(turns, costs, id_column, page_chars, _turn_rows, _TURNS)
+    return repaired.withColumn("source_turn", F.col("source_turn").cast("long"))
+
+
 def audit_conversations(
     turns: DataFrame, costs: EditCosts = EditCosts(), id_column: str = "conv_id", page_chars: int = PAGE_CHARS
 ) -> DataFrame:
@@ -223,6 +236,12 @@ def _edit_rows(repair: _Repair) -> Iterator[tuple]:
         yield position, number, role, text, fault, edit.initial, edit.cost, role if edit.initial == KEEP else edit.role
 
 
+def _turn_rows(repair: _Repair) -> Iterator[tuple]:
+    staying = ((turn, edit) for turn, edit in repair if edit.initial != DELETE)
+    for position, ((number, role, text, *_), edit) in enumerate(staying):
+        yield position, edit.role or role, text, number
+
+
 def _report_rows(repair: _Repair) -> Iterator[tuple]:
     counts, audit, digest = Counter(), bytearray(), hashlib.sha256()
     last_number, last_role, separator = None, None, ""

@@ -9,7 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from lakeintake.llm.conversation_repair import _Backlog, _repair, audit_conversations, repair_conversations
+from lakeintake.llm.conversation_repair import (
+    _Backlog,
+    _repair,
+    audit_conversations,
+    repair_conversations,
+    repaired_turns,
+)
 from lakeintake.llm.role_paths import EditCosts, RolePaths
 from lakeintake.runtime import shared_folder
 from tests.llm.samples import bag, with_clashing_columns
@@ -121,6 +127,18 @@ def test_the_edits_add_up_to_the_audit(spark):
         assert (*summary, sha256(lines.encode()).hexdigest()) == reports[conv][-3:]
 
 
+def test_the_repaired_turns_are_those_of_the_brute_force_and_are_numbered_without_gaps(spark):
+    rows = random_turns(3, 40, 12)
+    found = repaired_turns(spark.createDataFrame(rows, TURNS), page_chars=700).orderBy("conv_id", "turn").collect()
+    for conv, *_, digest in brute_force(rows):
+        turns = [row for row in found if row.conv_id == conv]
+        assert [row.turn for row in turns] == list(range(len(turns)))
+        assert sha256("\n".join(f"{row.role}:{row.text}" for row in turns).encode()).hexdigest() == digest
+    given = {(conv, number, text) for conv, number, _, text in rows}
+    assert {(row.conv_id, row.source_turn, row.text) for row in found if row.text} <= given
+    assert {row.source_turn for row in found if not row.text} == {None}
+
+
 def test_a_giant_conversation_is_held_a_page_at_a_time(tmp_path):
     turns = ((str(n), "tool", "x" * 744, None, "") for n in range(20_001))
     repair = _repair(turns, RolePaths(EditCosts()), _Backlog(f"file:{tmp_path}/backlog", 100_000))
