@@ -163,6 +163,31 @@ def filter_by_rules(docs: DataFrame, rules: Mapping[str, str] = STANDARD_RULES,
     return apply_cascade(wrapped, plan_cascade(wrapped, rules)).where("kept").select("row.*")
 
 
+def cascade_report(docs: DataFrame, cascade: Cascade, text_column: str = "text") -> DataFrame:
+    """One row per ``stage``, from 1: how many of all texts have ``reached`` its ``rule`` and were ``rejected`` by it.
+
+    ``selectivity`` is their ratio, null if no text got that far. Where it is far from the ``estimated_selectivity``,
+    the sample that the cascade was planned on does not stand for these texts. Repeated rows count again.
+    """
+    names = [stage.name for stage in cascade.stages]
+    if not names:
+        raise ValueError("A cascade without rules has nothing to report")
+    judged = apply_cascade(docs.select(F.col(text_column).alias("text")), Cascade(cascade.stages))
+    tallies = [
+        F.struct(
+            F.lit(place + 1).alias("stage"),
+            F.lit(stage.name).alias("rule"),
+            F.count(F.when(F.col("kept") | F.col("rejected_by").isin(names[place:]), 1)).alias("reached"),
+            F.count(F.when(F.col("rejected_by") == stage.name, 1)).alias("rejected"),
+            F.lit(float(stage.nanoseconds)).alias("estimated_nanoseconds"),
+            F.lit(float(stage.selectivity)).alias("estimated_selectivity"),
+        )
+        for place, stage in enumerate(cascade.stages)
+    ]
+    stages = judged.agg(F.array(*tallies).alias("stages")).select(F.inline("stages"))
+    return stages.withColumn("selectivity", F.try_divide("rejected", "reached"))
+
+
 def _measures_for(expressions: Iterable[str]) -> list[str]:
     """The measures that ``expressions`` name and those that these build on, each after its own ingredients."""
     named = set(re.findall(r"\w+", " ".join(expressions).lower()))

@@ -9,6 +9,7 @@ from lakeintake.llm.quality_rules import (
     Cascade,
     Stage,
     apply_cascade,
+    cascade_report,
     filter_by_rules,
     order_rules,
     plan_cascade,
@@ -91,3 +92,14 @@ def test_filtering_keeps_all_columns_and_repeated_rows(spark):
     assert filter_by_rules(docs).collect() == docs.collect()[:3]
     assert filter_by_rules(docs, {}).count() == filter_by_rules(docs, {"unknown": "NULL = 1"}).count() == 5
     assert not filter_by_rules(docs.limit(0)).collect()
+
+
+def test_the_report_counts_what_reaches_each_rule_among_all_texts(spark):
+    stages = Stage("short", "n_words < 2", 0.5), Stage("signs", "n_symbols > 0", 0.1), Stage("long", "n_words > 9")
+    texts = [None, "", "#", "a #", "a #", "a b", "a b c", "b c"]
+    docs = spark.createDataFrame([(text, "extra") for text in texts], "text string, kept string")
+    columns = ["stage", "rule", "reached", "rejected", "estimated_selectivity", "selectivity"]
+    expected = [(1, "short", 8, 3, 0.5, 0.375), (2, "signs", 5, 2, 0.1, 0.4), (3, "long", 3, 0, 0, 0)]
+    assert cascade_report(docs, Cascade(stages)).select(columns).collect() == expected
+    nothing = cascade_report(docs.limit(0), Cascade(stages)).select("reached", "selectivity").collect()
+    assert nothing == [(0, None)] * 3
