@@ -39,7 +39,8 @@ def test_no_link_is_lost_among_many_texts_near_the_threshold(spark, block_size):
     assert bag(found.collect()) == bag(expected)
 
 
-def test_pages_on_one_template_cost_a_few_blocks_of_comparisons_each(spark):
+@pytest.mark.parametrize("pages", [2000, 20_000])
+def test_pages_on_one_template_cost_a_few_blocks_of_comparisons_each(spark, pages):
     compared = spark.sparkContext.accumulator(0)
 
     class Counting(MinHash):
@@ -48,10 +49,11 @@ def test_pages_on_one_template_cost_a_few_blocks_of_comparisons_each(spark):
             return lambda one, others: compared.add(len(others)) or are_similar(one, others)
 
     # Any two pages have a similarity of 0.66, and every fiftieth has a near copy.
-    rows = [(n, prose(1, 84) + "".join(f" own{n}x{place}" for place in range(21))) for n in range(2000)]
-    rows += [(2000 + n, f"{text} more") for n, text in rows[::50]]
+    template = prose(1, 84)
+    rows = [(n, template + "".join(f" own{n}x{place}" for place in range(21))) for n in range(pages)]
+    rows += [(pages + n, f"{text} more") for n, text in rows[::50]]
     groups = group_near_copies(spark.createDataFrame(rows, DOCS), Counting(block_size=40)).collect()
-    assert {row.doc_id: row.component_id for row in groups} == {doc_id: doc_id % 2000 for doc_id, _ in rows}
+    assert {row.doc_id: row.component_id for row in groups} == {doc_id: doc_id % pages for doc_id, _ in rows}
     assert 0 < compared.value < 2 * 40 * len(rows)
 
 
