@@ -1,14 +1,21 @@
 """The operators that shuffle the corpus give their usual rows although shuffle output keeps getting lost."""
 
 from lakeintake.llm import jobs
+from lakeintake.llm.conversation_repair import audit_conversations
+from lakeintake.sources.tables import read_table
 from tests.comparing import assert_same_rows, data_dir, run_side_by_side
 from tests.losing import losing_shuffle_output
 
 JOBS = (jobs.near_copies, jobs.near_vectors, jobs.repeated_bytes, jobs.repeated_words, jobs.document_shards)
 
 
+def conversation_audits(spark, folder):
+    return audit_conversations(read_table(spark, folder, "conversations"))
+
+
 def test_jobs_survive_lost_shuffle_output(spark):
-    by_name, folder = {job.__name__: job for job in JOBS}, data_dir("sf0.01")
+    by_name = {job.__name__: job for job in (*JOBS, jobs.top_collocations, conversation_audits)}
+    folder = data_dir("sf0.01")
     undisturbed = run_side_by_side(spark, by_name, folder)
     with losing_shuffle_output(spark):
         disturbed = run_side_by_side(spark, by_name, folder)
