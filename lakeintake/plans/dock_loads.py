@@ -105,7 +105,7 @@ class _Run(StandardLoad):
         PARQUET.write_partitions(good.select(*LINE, "field_values", "line_text"), folder, DELIVERY)
         if any_reloaded:
             emptied = self._partitions(orders, "good_count = 0 AND last_state IS NOT NULL")
-            PARQUET.empty_partitions(emptied, folder, RECORDS_SCHEMA)
+            PARQUET.empty_partitions(emptied, folder)
         if self._switches.distribution is not False:
             self._distribute(orders.where(F.col("load_status") == ledger.FINISHED))
 
@@ -198,7 +198,7 @@ def load_sources(
     emptied = accepted.where("record_count = 0").withColumns(at_load_time).select(*DELIVERY)
     with lake.attempting(accepted.withColumns(at_load_time), started):
         store_records(lake, drift.as_landed(loaded.withColumns(at_load_time), history), text_format)
-        PARQUET.empty_partitions(drift.as_landed(emptied, history), lake.path("records"), RECORDS_SCHEMA)
+        PARQUET.empty_partitions(drift.as_landed(emptied, history), lake.path("records"))
     lake.record(orders.withColumns(at_load_time), started)
 
 

@@ -31,7 +31,7 @@ from lakeintake.plans.dock_loads import store_records, typed_columns
 from lakeintake.runtime import in_parallel, materialize, materialize_with
 from lakeintake.schemas import DELIVERY, LINE, SCHEMAS
 from lakeintake.sources.formats import PARQUET
-from lakeintake.sources.lake import RECORDS_SCHEMA, Lake, new_run_id, now_millis
+from lakeintake.sources.lake import Lake, new_run_id, now_millis
 from lakeintake.sources.tables import Catalog, conform
 
 _HISTORY = "schema_history"
@@ -67,7 +67,7 @@ def load_evolving(lake: Lake, lines: DataFrame, text_format: TextFormat = QUOTED
                 store_records(lake, loaded, text_format)
                 if resent or any_stored:
                     emptied = unstored.where("record_count = 0").select(*DELIVERY)
-                    PARQUET.empty_partitions(emptied, lake.path("records"), RECORDS_SCHEMA)
+                    PARQUET.empty_partitions(emptied, lake.path("records"))
                 if any_stored:
                     replaced = unstored.where("was_finished").selectExpr("current_nid AS entity_nid", "delivery_key")
                     reject_logs.empty_all(lake, replaced)

@@ -47,9 +47,8 @@ class FeedStore:
 
     def empty(self, deliveries: DataFrame, format_name: str) -> None:
         """Replace by no records whatever one format holds of ``deliveries``."""
-        is_typed = STORED_FORMATS[format_name] is PARQUET
-        stored_as, schema = (PARQUET, TYPED_SCHEMA) if is_typed else (_LINES, "value string")
-        stored_as.empty_partitions(deliveries.select(*DELIVERY), self.folder(format_name), schema)
+        stored_as = PARQUET if STORED_FORMATS[format_name] is PARQUET else _LINES
+        stored_as.empty_partitions(deliveries.select(*DELIVERY), self.folder(format_name))
 
     def values(self, width: int) -> DataFrame:
         """Every record's ``stored_format`` and its first ``width`` ``field_values`` as text, padded with nulls."""
