@@ -13,6 +13,7 @@ single commit of the index.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from lakeintake.functions.digests import column, row_hash
 from lakeintake.functions.widening import merged_schema, under_schema, union_widened
 from lakeintake.operators.joins import lookup
 from lakeintake.operators.ordering import running_totals
-from lakeintake.runtime import materialize
+from lakeintake.runtime import materialize, materialize_with
 from lakeintake.sources import folders
 from lakeintake.sources.formats import PARQUET
 from lakeintake.sources.sql_catalog import identifier, register_table
@@ -33,6 +34,8 @@ from lakeintake.sources.typed_tables import GOOD, TypedTable, keyed, schema_id
 from lakeintake.sources.versions import CurrentTable, Versions
 
 TARGET_BYTES = 256 * 1024 * 1024
+# A pack is also full at this many rows. One task sorts it, and there a narrow row takes several times its bytes.
+TARGET_ROWS = 500_000
 # ``loaded_in`` numbers the run that sent a delivery, and ``stale_batches`` still hold earlier copies of it.
 INDEX_SCHEMA = """
     delivery_key string, loaded_in int, record_count bigint, order_size bigint, content_digest string,
@@ -156,13 +159,14 @@ class Packs:
             "revision": F.zeroifnull("revision") + 1,
         }
         entries = _laid_out(deliveries, target_bytes).join(past, "delivery_key", "left").withColumns(own)
-        entries = materialize(conform(entries, INDEX_SCHEMA))
+        entries, n_packs = materialize_with(conform(entries, INDEX_SCHEMA), F.expr("max(first_pack + pack_count)"))
         places = entries.selectExpr("delivery_key", "(first_pack, pack_count) AS lake_pack")
         salt = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), F.col("lake_pack.pack_count"))
         packed = lookup(rows, places, ["delivery_key"]).withColumn("lake_pack", F.col("lake_pack.first_pack") + salt)
         file = ["lake_zone", "lake_pack"]
         packed = packed.select(*map(column, schema.names), "delivery_key", *file)
-        in_order = packed.repartition(*file).sortWithinPartitions(*file, "delivery_key")
+        task_each = packed.repartitionById(n_packs or 1, F.col("lake_pack").cast("int"))
+        in_order = task_each.sortWithinPartitions(*file, "delivery_key")
         folder = f"{self._data(schema_id(schema))}/lake_batch={batch}"
         self.table.stored_as().writer(in_order).save(folder, partitionBy=file)
         self.table.register(schema)
@@ -236,19 +240,22 @@ def _columns_as(given: StructType, wanted: StructType) -> str:
 
 
 def _laid_out(deliveries: DataFrame, target_bytes: int) -> DataFrame:
-    """Each delivery's packs. A small one goes to that in which it begins, so none holds twice the target."""
-    size = F.col("order_size")
+    """Each delivery's packs. A small one goes to that in which it begins, so none holds twice the target.
+
+    A row takes up at least its share of a pack of ``TARGET_ROWS``.
+    """
+    size = F.greatest("order_size", F.col("record_count") * math.ceil(target_bytes / TARGET_ROWS))
     is_large = size > target_bytes
     sized = deliveries.select(*_DESCRIPTION, F.greatest(F.ceil(size / target_bytes), F.lit(1)).alias("pack_count"))
     totals = running_totals(
-        sized,
+        sized.withColumn("room", size),
         [],
         "delivery_key",
         block=F.substring("delivery_key", 1, 8),
-        batch=size,
+        batch=F.col("order_size"),
         shared=F.when(is_large, 0).otherwise(size),
         own=F.when(is_large, F.col("pack_count")).otherwise(0),
     )
     after_shared = F.expr(f"shared_total div {int(target_bytes)} + 1 + own - pack_count")
-    first_pack = F.when(is_large, after_shared).otherwise(F.expr(f"(shared - order_size) div {int(target_bytes)}"))
+    first_pack = F.when(is_large, after_shared).otherwise(F.expr(f"(shared - room) div {int(target_bytes)}"))
     return totals.select(*sized.columns, F.col("batch_total").alias("batch_size"), first_pack.alias("first_pack"))
