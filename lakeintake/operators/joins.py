@@ -59,6 +59,10 @@ class FanOut:
         """The table with more rows, of which no key has many."""
         return replace(self, calm=self.calm.unionByName(calm))
 
+    def shuffled(self) -> FanOut:
+        """The table, to be joined by a shuffle unless the other side asks to be broadcast."""
+        return replace(self, calm=self.calm.hint("merge"))
+
 
 def fan_out(table: DataFrame, key: str) -> FanOut:
     """Cut the rows of each crowded ``key`` of a stored ``table`` into slices, which are joined by a task each."""
