@@ -74,7 +74,8 @@ def vanished_fields(catalog: Catalog, scans: DataFrame) -> DataFrame:
     entities = _entities_as_scanned(catalog, scans)
     still_there = entities.selectExpr("entity_nid", "explode(columns.field_name) AS sname")
     scanned_fields = lookup(catalog.fields, entities, ["entity_nid"], "left_semi")
-    return scanned_fields.join(still_there, ["entity_nid", "sname"], "left_anti")
+    # Spark takes the exploded lists for as small as the stored ones, and would broadcast every column's name.
+    return scanned_fields.join(still_there.hint("merge"), ["entity_nid", "sname"], "left_anti")
 
 
 def _entities_as_scanned(catalog: Catalog, scans: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def field_graph(catalog: Catalog, relations: DataFrame) -> DataFrame:
     """Those of ``relations`` that join two different existing fields, as a graph of nids."""
     links = relations.selectExpr("parent_field_nid AS src", "child_field_nid AS dst").where("src != dst").distinct()
     for end in ("src", "dst"):
-        links = links.join(catalog.fields.selectExpr(f"nid AS {end}"), end, "left_semi")
+        links = links.join(_all_fields(catalog, f"nid AS {end}"), end, "left_semi")
     return links.select("src", "dst")
 
 
@@ -82,7 +82,7 @@ def broken_fields(catalog: Catalog, dropped: DataFrame) -> DataFrame:
     """Each field whose ``nid`` is in ``dropped``, with itself and every field derived from it."""
     starts = dropped.selectExpr("nid AS origin", "nid AS node")
     paths = graph.shortest_hops(field_graph(catalog, catalog.relations), starts)
-    return paths.join(catalog.fields.selectExpr("nid AS node", "entity_nid"), "node").selectExpr(
+    return paths.join(_all_fields(catalog, "nid AS node", "entity_nid"), "node").selectExpr(
         "origin AS dropped_field_nid", "node AS affected_field_nid", "entity_nid AS affected_entity_nid", "hops"
     )
 
@@ -105,3 +105,11 @@ def copy_groups(catalog: Catalog) -> DataFrame:
         )
     )
     return lookup(members, groups, ["component"]).drop("component").withColumnRenamed("node", "field_nid")
+
+
+def _all_fields(catalog: Catalog, *columns: str) -> DataFrame:
+    """``columns`` of every field, to be joined by a shuffle.
+
+    Spark sizes a few columns as their share of the compressed files, and so would broadcast millions of rows.
+    """
+    return catalog.fields.selectExpr(*columns).hint("merge")

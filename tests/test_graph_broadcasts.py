@@ -2,8 +2,8 @@
 
 import pytest
 
-from lakeintake.operators import graph
-from tests.building import rows_of, table
+from lakeintake.operators import graph, impact
+from tests.building import catalog_of, rows_of, table
 
 
 @pytest.fixture
@@ -52,3 +52,16 @@ def test_a_cycle_beside_a_long_chain_adds_few_passes(spark, monkeypatch):
     edges = [(node, node + 1) for node in range(30)] + [(100, 101), (101, 100), (101, 102)]
     lengths = graph.longest_paths(table(spark, "src bigint, dst bigint", edges))
     assert dict(lengths.collect()) == {node: node for node in range(31)} | dict.fromkeys([100, 101, 102])
+
+
+@pytest.fixture
+def paired_fields(spark):
+    """A catalog of 1,000 fields, in which each of the first 100 has one copy."""
+    fields = [{"nid": nid, "entity_nid": nid // 100, "sname": f"f{nid}", "field_position": 1} for nid in range(1000)]
+    return catalog_of(spark, cat_fields=fields, field_relations=[(nid, nid + 100, "copy") for nid in range(100)])
+
+
+def test_broken_fields_are_found_without_broadcasting_all_fields(spark, paired_fields, broadcast_sizes):
+    broken = impact.broken_fields(paired_fields, table(spark, "nid bigint", [(7,)]))
+    assert rows_of(broken) == [(7, 7, 0, 0), (7, 107, 1, 1)]
+    assert max(broadcast_sizes(), default=0) <= 100
