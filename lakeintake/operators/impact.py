@@ -69,10 +69,10 @@ def stale_tables(catalog: Catalog, failures: DataFrame) -> DataFrame:
 
 def field_origins(catalog: Catalog) -> DataFrame:
     """Every derived field with each field that it comes from and that is itself derived from nothing."""
-    links = field_graph(catalog, catalog.relations)
-    origins = links.selectExpr("src AS node").join(links.selectExpr("dst AS node"), "node", "left_anti")
+    links = materialize(field_graph(catalog, catalog.relations))
+    origins = links.selectExpr("src AS node").join(links.selectExpr("dst AS node").hint("merge"), "node", "left_anti")
     paths = graph.shortest_hops(links, origins.withColumn("origin", F.col("node"))).where("hops > 0")
-    fields = catalog.fields.selectExpr("nid AS origin", "entity_nid AS origin_entity_nid", "sname AS origin_name")
+    fields = _all_fields(catalog, "nid AS origin", "entity_nid AS origin_entity_nid", "sname AS origin_name")
     return paths.join(fields, "origin").selectExpr(
         "node AS field_nid", "origin AS origin_nid", "hops", "origin_entity_nid", "origin_name"
     )

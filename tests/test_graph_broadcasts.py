@@ -65,3 +65,9 @@ def test_broken_fields_are_found_without_broadcasting_all_fields(spark, paired_f
     broken = impact.broken_fields(paired_fields, table(spark, "nid bigint", [(7,)]))
     assert rows_of(broken) == [(7, 7, 0, 0), (7, 107, 1, 1)]
     assert max(broadcast_sizes(), default=0) <= 100
+
+
+def test_origins_are_traced_without_broadcasting_all_fields_or_links(paired_fields, monkeypatch, broadcast_sizes):
+    monkeypatch.setattr(graph, "MAX_ROWS_SENT_PER_PASS", 20)
+    assert rows_of(impact.field_origins(paired_fields)) == [(nid + 100, nid, 1, 0, f"f{nid}") for nid in range(100)]
+    assert max(broadcast_sizes(), default=0) <= 20
