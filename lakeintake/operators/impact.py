@@ -92,7 +92,7 @@ def copy_groups(catalog: Catalog) -> DataFrame:
     copies = catalog.relations.where("coalesce(relation_info, '') IN ('', 'copy')")
     members = materialize(graph.connected_components(field_graph(catalog, copies)))
     groups = (
-        members.join(catalog.fields.selectExpr("nid AS node", "business_name"), "node")
+        members.join(_all_fields(catalog, "nid AS node", "business_name"), "node")
         .groupBy("component", "business_name")
         .agg(F.count("*").alias("fields"), F.min("node").alias("least_nid"))
         .groupBy("component")

@@ -71,3 +71,9 @@ def test_origins_are_traced_without_broadcasting_all_fields_or_links(paired_fiel
     monkeypatch.setattr(graph, "MAX_ROWS_SENT_PER_PASS", 20)
     assert rows_of(impact.field_origins(paired_fields)) == [(nid + 100, nid, 1, 0, f"f{nid}") for nid in range(100)]
     assert max(broadcast_sizes(), default=0) <= 20
+
+
+def test_copies_are_grouped_without_broadcasting_all_fields(paired_fields, broadcast_sizes):
+    groups = impact.copy_groups(paired_fields)
+    assert rows_of(groups, "field_nid", "group_nid", "group_size") == [(nid, nid % 100, 2) for nid in range(200)]
+    assert max(broadcast_sizes(), default=0) <= 200
