@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeintake.operators import profiling, records
+from lakeintake.operators import portions, profiling, records
 from lakeintake.operators.joins import lookup
 from lakeintake.plans import reject_logs
 from lakeintake.plans.switches import LoadSwitches
@@ -53,8 +53,9 @@ class StandardLoad(ABC):
 
         def profile() -> None:
             shapes = records.layouts(self._catalog.fields, orders, self._max_fields)
-            cells = records.cells(self._where("profiling", judged, orders), shapes)
-            profiling.field_profiles(cells).write.parquet(self._place("profiles"))
+            chosen = self._where("profiling", judged, orders)
+            profiles = portions.per_delivery(chosen, lambda some: profiling.field_profiles(records.cells(some, shapes)))
+            profiles.write.parquet(self._place("profiles"))
 
         rejected = lines.where(records.is_rejected())
         steps = [
