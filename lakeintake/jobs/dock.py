@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeintake.operators import drift, framing, manifests, profiling, records, snapshots
+from lakeintake.operators import drift, framing, manifests, portions, profiling, records, snapshots
 from lakeintake.operators.fixed_length import FixedField, cut_records
 from lakeintake.plans import summaries
 from lakeintake.runtime import store, work_folder
@@ -87,7 +87,9 @@ def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the nulls, distinct values, extremes and lengths of every field of every delivery."""
-    return store(profiling.field_profiles(_values(spark, data_dir)), out_dir or work_folder(spark, "profiles"))
+    lines, fields = records.data_lines(_lines(spark, data_dir)), read_table(spark, data_dir, "cat_fields")
+    profiles = portions.per_delivery(lines, lambda some: profiling.field_profiles(records.field_values(some, fields)))
+    return store(profiles, out_dir or work_folder(spark, "profiles"))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeintake.jobs import dock
 from lakeintake.operators import portions, profiling, records
 from lakeintake.plans import dock_loads
 from lakeintake.plans.switches import LoadSwitches
@@ -41,3 +42,10 @@ def test_a_load_profiles_large_and_small_deliveries_in_small_tasks(known_lake, l
     stored = dock_loads.by_product(known_lake, "profiles")
     assert rows_of(stored, *table(lines.sparkSession, profiling.PROFILE_SCHEMA, []).columns) == expected
     assert sum(values_per_task) == 14_000 and max(values_per_task) < 3500
+
+
+def test_the_dock_is_profiled_in_small_tasks(spark, tmp_path, known_lake, lines, expected, values_per_task):
+    lines.write.parquet(str(tmp_path / "landed_lines.parquet"))
+    known_lake.catalog().fields.write.parquet(str(tmp_path / "cat_fields.parquet"))
+    assert rows_of(dock.profile_fields(spark, str(tmp_path))) == expected
+    assert sum(values_per_task) == 14_000 and max(values_per_task) < 3500
