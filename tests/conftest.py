@@ -43,6 +43,31 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def broadcast_sizes(spark):
+    """A function that lists the number of rows of each broadcast since the test began."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(store.executionsList())}
+
+    def sizes():
+        found = [
+            store.executionMetrics(execution).mkString("|", "|", "|").partition(f"|{metric.accumulatorId()} -> ")[2]
+            for execution in executions() - earlier
+            for node in as_list(store.planGraph(execution).allNodes())
+            if node.name() == "BroadcastExchange"
+            for metric in as_list(node.metrics())
+            if metric.name() == "number of output rows"
+        ]
+        return [int(text.partition("|")[0].replace(",", "")) for text in found if text]
+
+    earlier = executions()
+    return sizes
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake.open(spark, str(tmp_path / "lake"))
